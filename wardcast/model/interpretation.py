@@ -1,0 +1,101 @@
+"""What drives risk: across the whole population, and for each patient."""
+
+import math
+
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardcast.model.training import WEIGHT, RiskModel, count_patterns, spread, to_patterns
+from wardcast.schema import FEATURES, LABEL, NUMERIC_PREDICTORS, PREDICTORS, STAY_KEY
+from wardcast.scratch import staged
+
+# Weight of the sum of squared coefficients against the mean log loss.
+RIDGE_PENALTY = 0.0005
+YEARS_PER_AGE_UNIT = 10
+
+
+def odds_ratios(examples: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
+    """The adjusted odds ratio of each numeric predictor, with age in decades, and the base odds.
+
+    There are no rows unless ``examples`` has both labels.
+    """
+    terms = {}
+    with staged(to_patterns(examples, NUMERIC_PREDICTORS)) as patterns:
+        n_patterns, n_negative, n_positive = count_patterns(patterns)
+        if n_negative and n_positive:
+            rows = spread(patterns, n_patterns).withColumn("age", F.col("age") / YEARS_PER_AGE_UNIT)
+            assembler = VectorAssembler(inputCols=NUMERIC_PREDICTORS, outputCol="features")
+            # MLlib halves regParam. With no tolerance it stops only when the loss no longer falls.
+            fitted = LogisticRegression(
+                labelCol=LABEL,
+                weightCol=WEIGHT,
+                regParam=2 * penalty,
+                standardization=False,
+                tol=0.0,
+                maxIter=1_000,
+            ).fit(assembler.transform(rows))
+            terms = dict(zip(NUMERIC_PREDICTORS, fitted.coefficients.toArray(), strict=True))
+            terms["intercept"] = fitted.intercept
+    table = {
+        "term": pa.array(list(terms), pa.string()),
+        "odds_ratio": pa.array([math.exp(value) for value in terms.values()], pa.float64()),
+    }
+    return examples.sparkSession.createDataFrame(pa.table(table))
+
+
+def typical_patient(rows: DataFrame) -> dict:
+    """The median of each numeric predictor among ``rows``, and their commonest postcode."""
+    medians = [
+        F.percentile_approx(F.col(name).cast("int"), 0.5).cast(FEATURES[name].dataType).alias(name)
+        for name in NUMERIC_PREDICTORS
+    ]
+    commonest = rows.groupBy("postcode").count().orderBy(F.desc("count"), "postcode").first()
+    return {**rows.agg(*medians).first().asDict(), "postcode": commonest.postcode}
+
+
+def explain_risk(model: RiskModel, subjects: DataFrame, baseline: dict) -> DataFrame:
+    """Share out the gap between each subject's risk and the ``baseline`` patient's by predictor.
+
+    The baseline is turned into the subject one predictor at a time, then turned back in the same
+    order, and a predictor's ``contribution`` is the mean of its two steps. This works for any kind
+    of model, adds up to the gap exactly, and gives the Shapley values whenever predictors interact
+    in pairs at most (antithetic sampling, see Mitchell et al., JMLR 2022).
+    """
+    n = len(PREDICTORS)
+    step, risks = F.col("step"), F.col("risks")
+
+    def value_at_step(i: int, name: str) -> Column:
+        return F.when(step.between(i + 1, i + n), F.col(name)).otherwise(F.lit(baseline[name]))
+
+    def explanation(i: int, name: str) -> Column:
+        switching_on = risks[i + 1] - risks[i]
+        switching_off = risks[i + n] - risks[(i + n + 1) % (2 * n)]
+        return F.struct(
+            F.lit(name).alias("predictor"),
+            F.col(name).cast("string").alias("predictor_value"),
+            F.lit(baseline[name]).cast("string").alias("baseline_value"),
+            ((switching_on + switching_off) / 2).alias("contribution"),
+        )
+
+    journey = subjects.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(2 * n - 1)))).select(
+        *STAY_KEY, "step", *(value_at_step(i, name).alias(name) for i, name in enumerate(PREDICTORS))
+    )
+    risks_by_step = F.sort_array(F.collect_list(F.struct("step", "risk")))["risk"]
+    scored = model.score(journey).groupBy(STAY_KEY).agg(risks_by_step.alias("risks"))
+
+    contribution = F.col("contribution")
+    effect = F.when(contribution > 0, "raises").when(contribution < 0, "lowers").otherwise("none")
+    by_size = Window.partitionBy(STAY_KEY).orderBy(F.abs(contribution).desc(), "predictor")
+    return (
+        subjects.join(scored, STAY_KEY)
+        .select(
+            *STAY_KEY,
+            risks[n].alias("risk"),
+            risks[0].alias("baseline_risk"),
+            F.inline(F.array(*(explanation(i, name) for i, name in enumerate(PREDICTORS)))),
+        )
+        .withColumns({"effect": effect, "contribution_rank": F.row_number().over(by_size)})
+    )
