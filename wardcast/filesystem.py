@@ -1,5 +1,8 @@
 """The few folder operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +12,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -31,6 +32,14 @@ class Folder:
         """Total bytes of the files under this folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
 
 class TemporaryFolder(Folder):
     """A folder that is created here and now, and removed when the application ends at the latest.

@@ -66,8 +66,9 @@ class PredictorEncoding:
 
         rescaled = ", ".join(f"{formula} AS scaled_{name}" for name, formula in _RESCALED.items())
         numbers = [f"scaled_{name}" if name in _RESCALED else name for name in NUMERIC_PREDICTORS]
+        derive = f"SELECT *, {rescaled}, array(postcode) AS home FROM __THIS__"
         return [
-            SQLTransformer(statement=f"SELECT *, {rescaled}, array(postcode) AS home FROM __THIS__"),
+            SQLTransformer(statement=derive),
             CountVectorizerModel.from_vocabulary(postcodes, "home", "home_indicators"),
             VectorAssembler(inputCols=[*numbers, "home_indicators"], outputCol="features"),
         ]

@@ -9,13 +9,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.model.training import WEIGHT, RiskModel, count_patterns, spread, to_patterns
-from wardcast.schema import FEATURES, LABEL, NUMERIC_PREDICTORS, PREDICTORS, STAY_KEY
+from wardcast.schema import (
+    DOUBLE,
+    FEATURES,
+    INT,
+    LABEL,
+    NUMERIC_PREDICTORS,
+    PREDICTORS,
+    STAY_ID,
+    STAY_KEY,
+    STRING,
+    columns,
+)
 from wardcast.scratch import staged
 
 # Weight of the sum of squared coefficients against the mean log loss.
 RIDGE_PENALTY = 0.0005
 YEARS_PER_AGE_UNIT = 10
 
+EXPLANATION = columns(
+    STAY_ID,
+    risk=DOUBLE,
+    baseline_risk=DOUBLE,
+    predictor=STRING,
+    predictor_value=STRING,
+    baseline_value=STRING,
+    contribution=DOUBLE,
+    effect=STRING,
+    contribution_rank=INT,
+)
+
 
 def odds_ratios(examples: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """The adjusted odds ratio of each numeric predictor, with age in decades, and the base odds.
@@ -80,9 +103,8 @@ def explain_risk(model: RiskModel, subjects: DataFrame, baseline: dict) -> DataF
             ((switching_on + switching_off) / 2).alias("contribution"),
         )
 
-    journey = subjects.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(2 * n - 1)))).select(
-        *STAY_KEY, "step", *(value_at_step(i, name).alias(name) for i, name in enumerate(PREDICTORS))
-    )
+    steps = subjects.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(2 * n - 1))))
+    journey = steps.withColumns({name: value_at_step(i, name) for i, name in enumerate(PREDICTORS)})
     risks_by_step = F.sort_array(F.collect_list(F.struct("step", "risk")))["risk"]
     scored = model.score(journey).groupBy(STAY_KEY).agg(risks_by_step.alias("risks"))
 

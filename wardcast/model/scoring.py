@@ -1,7 +1,6 @@
 """Training on the stored stays and scoring the patients who are in hospital."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardcast.model.selection import train_model
 from wardcast.model.store import ModelStore
@@ -11,8 +10,8 @@ from wardcast.operators.constraints import SCORE_CONSTRAINTS
 from wardcast.operators.history import subject_features
 from wardcast.operators.scores import rescored_stays
 from wardcast.operators.stays import open_stays
+from wardcast.schema import SCORED_FEATURES, no_rows
 from wardcast.scratch import materialise
-from wardcast.sources.table import Table
 
 
 def train_on_stays(stays: DataFrame, tune: bool = False) -> RiskModel:
@@ -39,17 +38,15 @@ def train_and_score(
 
     Given a ``store``, the model is saved there, and it is the reloaded copy that scores.
     """
-    subjects = subject_features(stays)
     if open_stays(stays).isEmpty():
-        return subjects.select(F.lit(None).cast("double").alias("risk"), "*").limit(0)
+        return no_rows(stays.sparkSession, SCORED_FEATURES)
     model = train_on_stays(stays, tune)
     if store is not None:
         store.save(model)
         model = store.load()
-    return score_subjects(model, subjects)
+    return score_subjects(model, subject_features(stays))
 
 
-def refresh_risk(admissions: Table, tune: bool = False, tag: str | None = None) -> None:
-    """Retrain and rescore from one state of the table, and store the risks in one commit."""
-    stays = admissions.read()
-    admissions.upsert(rescored_stays(open_stays(stays), train_and_score(stays, tune)), tag)
+def refreshed_stays(stays: DataFrame, tune: bool = False) -> DataFrame:
+    """Retrain on ``stays``, and return those open ones whose risk changes, with the new risk."""
+    return rescored_stays(open_stays(stays), train_and_score(stays, tune))

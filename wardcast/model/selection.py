@@ -83,7 +83,8 @@ def train_model(
         encoded.persist()
         try:
             areas = _cross_validate(encoded, candidates, testable, seed)
-            ranking = sorted(zip(areas, candidates, strict=True), key=lambda r: (-r[0], r[1].family))
+            results = zip(areas, candidates, strict=True)
+            ranking = sorted(results, key=lambda result: (-result[0], result[1].family))
             winner = ranking[0][1]
             classifier = winner.estimator(seed).fit(encoded)
         finally:

@@ -6,14 +6,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.operators.skew import with_presence
 from wardcast.policy import POSTCODE_MAX_LENGTH
-from wardcast.schema import FEATURES, STAY, STAY_KEY
+from wardcast.schema import SCORED_FEATURES, STAY, STAY_KEY
 
 NOT_NULL = "not_null"
 MAX_LENGTH = "max_length"
 DUPLICATE_KEY = "duplicate_key"
 STORED_KEY = "stored_key"
 
+_REASONS = {NOT_NULL: "missing_{}", MAX_LENGTH: "{}_too_long"}
+
 Breaches = dict[tuple[str, str], int]
 
 
@@ -37,32 +40,30 @@ class Constraints:
 
     def refusal_reason(self) -> Column:
         """The first rule that a row breaks on its own, such as ``missing_age``; else null."""
-        reasons = [
-            F.when(is_broken, f"missing_{column}" if rule == NOT_NULL else f"{column}_too_long")
-            for (rule, column), is_broken in self._row_rules().items()
-        ]
-        return F.coalesce(*reasons)
+        clauses = (
+            f"WHEN NOT ({check}) THEN '{_REASONS[rule].format(column)}'"
+            for (rule, column), check in self._row_checks().items()
+        )
+        return F.expr(f"CASE {' '.join(clauses)} END")
 
     def is_met(self) -> Column:
         """The row breaks no rule on its own. Plain enough to be pushed into a scan."""
-        met = F.lit(True)
-        for is_broken in self._row_rules().values():
-            met &= ~is_broken
-        return met
+        return F.expr(" AND ".join(f"({check})" for check in self._row_checks().values()))
 
     def violations(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """How many rows break each rule, as ``rule, column_name, n_rows``, zeros included.
 
-        Given the ``stored`` table, rows whose key is taken there are counted too.
+        Given the ``stored`` table, rows whose key is taken there are counted too. Only the key
+        columns are shuffled.
         """
         key, key_name = list(self.key), ",".join(self.key)
-        row_counts = {rule: F.count_if(is_broken) for rule, is_broken in self._row_rules().items()}
+        row_counts = {rule: f"count_if(NOT ({ok}))" for rule, ok in self._row_checks().items()}
 
         keys = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("copies"))
-        key_counts = {(DUPLICATE_KEY, key_name): F.sum(F.col("copies") - 1)}
+        key_counts = {(DUPLICATE_KEY, key_name): "sum(copies - 1)"}
         if stored is not None:
-            keys = keys.join(stored.select(*key, F.lit(True).alias("is_stored")), key, "left")
-            key_counts[STORED_KEY, key_name] = F.sum(F.when(F.col("is_stored"), F.col("copies")))
+            keys = with_presence(keys, stored, key, "is_stored")
+            key_counts[STORED_KEY, key_name] = "sum(copies) FILTER (WHERE is_stored)"
         return _tally(rows, row_counts).unionByName(_tally(keys, key_counts))
 
     def breaches(self, rows: DataFrame, stored: DataFrame | None = None) -> Breaches:
@@ -75,20 +76,21 @@ class Constraints:
         if breaches := self.breaches(rows, stored):
             raise ConstraintError(breaches)
 
-    def _row_rules(self) -> dict[tuple[str, str], Column]:
-        rules = {(NOT_NULL, name): F.col(name).isNull() for name in self.required}
+    def _row_checks(self) -> dict[tuple[str, str], str]:
+        """For each rule and column, an SQL condition that a good row meets and is never null."""
+        checks = {(NOT_NULL, name): f"`{name}` IS NOT NULL" for name in self.required}
         for name, limit in self.max_lengths.items():
-            rules[MAX_LENGTH, name] = F.col(name).isNotNull() & (F.char_length(name) > limit)
-        return rules
+            checks[MAX_LENGTH, name] = f"`{name}` IS NULL OR char_length(`{name}`) <= {limit:d}"
+        return checks
 
 
-def _tally(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
-    entries = [
-        F.struct(F.lit(rule), F.lit(column), F.coalesce(count, F.lit(0)))
+def _tally(rows: DataFrame, counts: Mapping[tuple[str, str], str]) -> DataFrame:
+    """One row for each of the SQL aggregates in ``counts``, from a single pass."""
+    entries = (
+        f"struct('{rule}' AS rule, '{column}' AS column_name, coalesce({count}, 0) AS n_rows)"
         for (rule, column), count in counts.items()
-    ]
-    totals = rows.agg(F.array(*entries).alias("entries"))
-    return totals.select(F.inline("entries")).toDF("rule", "column_name", "n_rows")
+    )
+    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
 
 
 STAY_CONSTRAINTS = Constraints(
@@ -96,4 +98,4 @@ STAY_CONSTRAINTS = Constraints(
     key=STAY_KEY,
     max_lengths={"postcode": POSTCODE_MAX_LENGTH},
 )
-SCORE_CONSTRAINTS = Constraints(required=["risk", *FEATURES.names], key=STAY_KEY)
+SCORE_CONSTRAINTS = Constraints(required=SCORED_FEATURES.names, key=STAY_KEY)

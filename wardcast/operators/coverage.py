@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardcast.operators.skew import lookup_join
 from wardcast.schema import STAY_KEY
 
-SCORE_DEADLINE = timedelta(hours=48)
+SCORE_DEADLINE = timedelta(days=2)
 _SLOT_KEY = [*STAY_KEY, "slot"]
 
 
@@ -46,7 +46,4 @@ def with_coverage(messages: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def _slot(time: str) -> Column:
-    # Counted on the wall clock from its very beginning, so neither time zones nor signs interfere.
-    origin = F.lit("0001-01-01").cast("timestamp_ntz")
-    minutes = F.timestamp_diff("MINUTE", origin, F.col(time))
-    return F.floor(minutes / (SCORE_DEADLINE // timedelta(minutes=1))).alias("slot")
+    return F.floor(F.unix_date(F.col(time).cast("date")) / SCORE_DEADLINE.days).alias("slot")

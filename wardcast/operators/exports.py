@@ -4,24 +4,19 @@ Spark's CSV reader trims, unquotes and accepts several spellings of dates and nu
 say which field of a bad line is at fault. So lines are split and checked with plain expressions.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from wardcast.operators.constraints import STAY_CONSTRAINTS
 from wardcast.operators.skew import last_per_key
 from wardcast.schema import ADMISSIONS, BOOLEAN, DATE, DOUBLE, INT, LONG, STAY_KEY, STRING
 
-SEPARATOR = ","
-NULL_SPELLINGS = ["", "NULL"]
-
 # How a value of each type must be written. The cast then checks its range.
 _SPELLINGS = {
-    LONG: r"-?[0-9]+",
-    INT: r"-?[0-9]+",
-    DOUBLE: r"-?[0-9]+(\.[0-9]+)?",
-    DATE: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    BOOLEAN: r"[01]",
+    LONG: "-?[0-9]+",
+    INT: "-?[0-9]+",
+    DOUBLE: "-?[0-9]+([.][0-9]+)?",
+    DATE: "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
 
@@ -30,54 +25,54 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The reason is ``field_count``, or else ``missing`` or ``bad_value`` for the first bad column.
     """
-    fields = F.col("fields")
-    texts = {field.name: _text(F.get(fields, i), field) for i, field in enumerate(ADMISSIONS)}
-    values = [_value(F.col("texts")[field.name], field).alias(field.name) for field in ADMISSIONS]
-
-    split = _with_computed(lines, F.split("line_text", SEPARATOR).alias("fields"))
-    named = _with_computed(
-        split, F.struct(*(text.alias(name) for name, text in texts.items())).alias("texts")
-    )
-    fault = F.coalesce(
-        F.when(F.size(fields) != len(ADMISSIONS), _fault(F.lit("field_count"), None)),
-        *(_column_fault(name) for name in ADMISSIONS.names),
+    first_fault = f"""
+        CASE WHEN size(fields) <> {len(ADMISSIONS)} THEN array('field_count', NULL)
+        {" ".join(map(_fault_clauses, ADMISSIONS.names))} END AS fault
+    """
+    split = _with_computed(lines, "split(line_text, ',') AS fields")
+    texts = _with_computed(split, *(_text(i, field) for i, field in enumerate(ADMISSIONS)))
+    judged = _with_computed(_with_computed(texts, *map(_value, ADMISSIONS)), first_fault)
+    return judged.selectExpr(
+        *lines.columns, *ADMISSIONS.names, "fault[0] AS reason", "fault[1] AS column_name"
     )
-    judged = _with_computed(_with_computed(named, *values), fault.alias("fault"))
-    return judged.select(*lines.columns, *ADMISSIONS.names, "fault.*")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).drop(*ADMISSIONS.names)
+    return parsed.where("reason IS NOT NULL").drop(*ADMISSIONS.names)
 
 
 def exported_stays(parsed: DataFrame) -> DataFrame:
     """One row per stay on a good line. A later line corrects an earlier one."""
-    good = parsed.where(F.col("reason").isNull()).select("line_id", *ADMISSIONS.names)
+    good = parsed.where("reason IS NULL").select("line_id", *ADMISSIONS.names)
     return last_per_key(good, STAY_KEY, ["line_id"]).drop("line_id")
 
 
-def _text(raw: Column, field: StructField) -> Column:
-    text = F.rtrim(raw) if field.dataType == STRING else raw
-    return F.when(~text.isin(NULL_SPELLINGS), text)
+def _text(position: int, field: StructField) -> str:
+    """The field as written; null if it is empty or says NULL."""
+    raw = f"get(fields, {position})"
+    text = f"rtrim({raw})" if field.dataType == STRING else raw
+    return f"if({text} IN ('', 'NULL'), NULL, {text}) AS {field.name}_text"
 
 
-def _value(text: Column, field: StructField) -> Column:
+def _value(field: StructField) -> str:
+    """The typed field; null unless it is well formed."""
+    text = f"{field.name}_text"
     if field.dataType == STRING:
-        return F.when(F.char_length(text) <= STAY_CONSTRAINTS.max_lengths[field.name], text)
-    return F.when(text.rlike(rf"\A{_SPELLINGS[field.dataType]}\z"), text.try_cast(field.dataType))
-
-
-def _column_fault(name: str) -> Column:
-    is_given = F.col("texts")[name].isNotNull()
-    is_needed = is_given | F.lit(name in STAY_CONSTRAINTS.required)
-    reason = F.when(is_given, "bad_value").otherwise("missing")
-    return F.when(is_needed & F.col(name).isNull(), _fault(reason, name))
+        is_well_formed = f"char_length({text}) <= {STAY_CONSTRAINTS.max_lengths[field.name]}"
+    elif field.dataType == BOOLEAN:
+        is_well_formed = f"{text} IN ('0', '1')"
+    else:
+        is_well_formed = rf"{text} RLIKE r'\A{_SPELLINGS[field.dataType]}\z'"
+    typed = f"try_cast({text} AS {field.dataType.simpleString()})"
+    return f"if({is_well_formed}, {typed}, NULL) AS {field.name}"
 
 
-def _fault(reason: Column, column_name: str | None) -> Column:
-    return F.struct(reason.alias("reason"), F.lit(column_name).cast(STRING).alias("column_name"))
+def _fault_clauses(name: str) -> str:
+    bad = f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN array('bad_value', '{name}')"
+    missing = f"WHEN {name}_text IS NULL THEN array('missing', '{name}')"
+    return f"{bad} {missing}" if name in STAY_CONSTRAINTS.required else bad
 
 
-def _with_computed(rows: DataFrame, *columns: Column) -> DataFrame:
+def _with_computed(rows: DataFrame, *expressions: str) -> DataFrame:
     """Add columns through a one-row generator, so that later filters do not compute them again."""
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(expressions)})))")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.timeline import timeline
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, STORED_KEY
-from wardcast.operators.skew import first_per_key, last_per_key
+from wardcast.operators.skew import first_per_key, last_per_key, left_join_larger, with_presence
 from wardcast.policy import READMISSION_DAYS
 from wardcast.schema import ADMISSIONS, STAY, STAY_KEY
 
@@ -44,11 +44,10 @@ def changed_stays(stored: DataFrame, latest: DataFrame) -> DataFrame:
     A stored stay keeps its risk. A message that repeats what is stored gives no row.
     """
     details = F.struct(*(name for name in STAY.names if name not in STAY_KEY))
-    # An outer join cannot broadcast its outer side. The semi join can, when the messages are few.
-    mentioned = stored.join(latest, STAY_KEY, "left_semi")
+    before = stored.select(*STAY_KEY, "risk", details.alias("before"))
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     return (
-        latest.join(mentioned.select(*STAY_KEY, "risk", details.alias("before")), STAY_KEY, "left")
+        left_join_larger(latest, before, STAY_KEY)
         .where(~F.col("before").eqNullSafe(details))
         .select(*ADMISSIONS.names, action.alias("merge_action"))
     )
@@ -62,10 +61,7 @@ def judge_inserts(stored: DataFrame, messages: DataFrame) -> DataFrame:
     first = first_per_key(
         valid_messages(messages).select(*STAY_KEY, *SENDING_ORDER), STAY_KEY, SENDING_ORDER
     )
-    taken = stored.join(first, STAY_KEY, "left_semi").select(*STAY_KEY, F.lit(True).alias("taken"))
-    verdicts = first.join(taken, STAY_KEY, "left").select(
-        "message_id", F.col("taken").isNotNull().alias("is_stored")
-    )
+    verdicts = with_presence(first, stored, STAY_KEY, "is_stored").select("message_id", "is_stored")
     is_stored = F.col("is_stored")
     key_reason = F.when(is_stored.isNull(), DUPLICATE_KEY).when(is_stored, STORED_KEY)
     return (

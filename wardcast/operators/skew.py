@@ -28,6 +28,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return rows.join(broadcast_if_small(lookup, lookup.count()), list(on), how)
 
 
+def left_join_larger(rows: DataFrame, larger: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a table that may be far larger.
+
+    An outer join cannot broadcast its outer side, so it would always shuffle all of ``larger``. A
+    semi join can, whenever Spark finds ``rows`` small enough, and leaves only the matches.
+    """
+    key = list(key)
+    return rows.join(larger.join(rows.select(key), key, "left_semi"), key, "left")
+
+
+def with_presence(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the flag ``name``: whether the row's ``key`` is among the unique keys of ``table``."""
+    found = left_join_larger(rows, table.select(*key, F.lit(True).alias(name)), key)
+    return found.fillna({name: False})
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``. Also works on a stream.
 

@@ -21,7 +21,7 @@ def discharged_stays(stays: DataFrame) -> DataFrame:
 
 def of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """The ``rows`` whose patient occurs in ``patients``."""
-    return rows.join(patients.select("patient_id"), "patient_id", "left_semi")
+    return rows.join(patients.select("patient_id").distinct(), "patient_id", "left_semi")
 
 
 def stay_anomalies(stays: DataFrame) -> DataFrame:

@@ -14,14 +14,22 @@ def live_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(
-    spark: SparkSession, data_dir: str, *, per_class: int = TRAINING_ROWS_PER_CLASS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    per_class: int = TRAINING_ROWS_PER_CLASS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Draw the stays that the model is trained on, with their predictors and labels."""
     return cohorts.training_set(read_admissions(spark, data_dir), per_class, seed=seed)
 
 
 def training_set_fanout(
-    spark: SparkSession, data_dir: str, *, per_class: int = TRAINING_ROWS_PER_CLASS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    per_class: int = TRAINING_ROWS_PER_CLASS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Draw the training set with the inflated emergency count of a join-based training query.
 

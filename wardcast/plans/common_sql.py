@@ -41,13 +41,13 @@ LATEST_SCORES = """(
 
 
 def with_history(rows: str, history: str | None = None) -> str:
-    """A subquery that adds the history features to ``rows``, from ``history`` or from themselves."""
+    """A subquery that adds history features to ``rows``, from ``history`` or from themselves."""
 
     def flagged(flag: str, interval: str) -> str:
         in_reach = f"past.admission_date >= stay.admission_date - INTERVAL {interval}"
         return f"count(*) FILTER (past.{flag} AND {in_reach})"
 
-    conditions = (f"({flagged(name, '24 MONTH')} > 0)::INT AS history_{name}" for name in CONDITIONS)
+    conditions = (f"({flagged(c, '24 MONTH')} > 0)::INT AS history_{c}" for c in CONDITIONS)
     return f"""(
         SELECT * FROM {rows} JOIN (
             SELECT stay.patient_id, stay.admission_date,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.operators import feed, history, labels, pairs
 from wardcast.operators.stays import of_patients
 from wardcast.policy import AS_OF
-from wardcast.scratch import materialise, staged
+from wardcast.scratch import staged
 from wardcast.sources.inputs import read_admissions, read_feed
 from wardcast.sources.warehouse import Warehouse
 
@@ -39,9 +39,8 @@ def incremental_feature_refresh(
         table.replace(history.with_history_and_label(stored))
     with staged(feed.latest_messages(read_feed(spark, data_dir))) as latest:
         current = feed.apply_messages(of_patients(stored, latest), latest)
-        changes = materialise(history.changed_features(of_patients(table.read(), latest), current))
-    table.upsert(changes)
-    return changes
+        changes = history.changed_features(of_patients(table.read(), latest), current)
+        return table.upsert(changes, notes=["is_new"]).select(changes.columns)
 
 
 def readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:

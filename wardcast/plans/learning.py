@@ -9,9 +9,9 @@ from wardcast.model.store import ModelStore
 from wardcast.model.training import MissingLabelError
 from wardcast.operators.cohorts import discharged_examples, training_set
 from wardcast.operators.history import subject_features
-from wardcast.operators.stays import discharged_stays
+from wardcast.operators.stays import discharged_stays, open_stays
 from wardcast.policy import AS_OF, SEED
-from wardcast.schema import LABEL, STAY_KEY
+from wardcast.schema import LABEL, STAY_KEY, no_rows
 from wardcast.scratch import staged
 from wardcast.sources.inputs import read_admissions
 from wardcast.sources.warehouse import Warehouse
@@ -79,7 +79,7 @@ def predictor_importance(
     try:
         model, test = validation.fit_before(read_admissions(spark, data_dir), year)
     except MissingLabelError:
-        return spark.createDataFrame([], validation.IMPORTANCE)
+        return no_rows(spark, validation.IMPORTANCE)
     return validation.permutation_importance(model, test, seed)
 
 
@@ -97,6 +97,8 @@ def explain_subject_risk(
     in ``out_dir``, or else the winner of a fresh cross-validation.
     """
     stays, store = read_admissions(spark, data_dir), _model_store(spark, out_dir)
+    if open_stays(stays).isEmpty():
+        return no_rows(spark, interpretation.EXPLANATION)
     with staged(training_set(stays)) as examples:
         model = train_model(examples)[0] if store.is_empty() else store.load()
         baseline = interpretation.typical_patient(examples)

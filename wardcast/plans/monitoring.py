@@ -16,7 +16,7 @@ def rag_outcomes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
 
 
 def score_calibration(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Set the stored risks against the observed readmission rate, a tenth of the scale at a time."""
+    """Set stored risks against the observed readmission rate, a tenth of the scale at a time."""
     return accuracy.score_calibration(read_admissions(spark, data_dir), as_of)
 
 

@@ -30,5 +30,5 @@ def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_to_readmission(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Estimate the share of patients still without a further emergency after each number of days."""
+    """Estimate, day by day after admission, the share of patients without a further emergency."""
     return outcomes.time_to_readmission(read_admissions(spark, data_dir), as_of)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.model import scoring
+from wardcast.model.scoring import refreshed_stays
 from wardcast.operators.reports import rated_open_stays
 from wardcast.operators.stays import open_stays
 from wardcast.scratch import staged
-from wardcast.sources.admissions import merge_messages, overwrite_admissions, working_copy
+from wardcast.sources.admissions import merge_messages, overwrite_admissions
 from wardcast.sources.inputs import read_admissions, read_feed
 from wardcast.sources.views import REPORTS
 from wardcast.sources.warehouse import Warehouse
@@ -19,10 +19,16 @@ def refresh_risk(
     """Retrain, give every open stay a new risk, and return the updated admissions table.
 
     Discharged stays keep the risk they left with. With ``tune``, the model is chosen by
-    cross-validation; otherwise it is a logistic regression.
+    cross-validation; otherwise it is a logistic regression. Training and scoring see one state of
+    the table, and nothing is written until both have succeeded.
     """
-    table = working_copy(Warehouse(spark, out_dir), data_dir)
-    scoring.refresh_risk(table, tune)
+    table = Warehouse(spark, out_dir)["admissions"]
+    is_first_run = not table.exists()
+    stays = read_admissions(spark, data_dir) if is_first_run else table.read()
+    refreshed = refreshed_stays(stays, tune)
+    if is_first_run:
+        table.replace(stays)
+    table.upsert(refreshed)
     return table.read()
 
 
@@ -45,7 +51,9 @@ def end_to_end_risk_run(
     if not admissions.has(merged):
         merge_messages(warehouse, messages, merged)
     if not admissions.has(scored):
-        scoring.refresh_risk(admissions, tune, scored)
+        # Training and scoring read the whole table three times; this spares each a join.
+        admissions.compact()
+        admissions.upsert(refreshed_stays(admissions.read(), tune), scored)
     with staged(open_stays(admissions.read())) as in_hospital:
         for name, report in REPORTS.items():
             warehouse[name].replace(report(in_hospital))

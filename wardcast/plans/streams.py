@@ -1,8 +1,8 @@
 """Jobs that read the feed or the scores as streams and keep tables in ``out_dir`` current.
 
-Each works through the files that it has not seen yet and returns its table. With ``poll_seconds``
-it runs on instead, looking for new files at that interval. The outcome never depends on the order
-of the rows, on how they are split into batches, or on stops along the way.
+By default each works through the files that it has not seen yet and returns its table; ``pace`` can
+make it run on instead. The outcome never depends on the order of the rows, on how they are split
+into batches, or on stops along the way.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +15,34 @@ from wardcast.sources.admissions import working_copy
 from wardcast.sources.inputs import read_admissions
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming import messages, scores, stays
-from wardcast.streaming.runner import Stream
+from wardcast.streaming.runner import CATCH_UP, Pace, Stream
 
 FEED, SCORES = "admission_feed", "risk_scores"
 
 
 def stream_ingest_admissions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Sort the ward messages into clean and quarantined ones, and say where each went."""
     warehouse = Warehouse(spark, out_dir)
-    stream = Stream("ingest", warehouse, **pace)
+    stream = Stream("ingest", warehouse, pace)
     messages.land_messages(stream, stream.read(data_dir, FEED))
 
-    clean = warehouse["clean_messages"].read().withColumn("destination", F.lit("clean"))
-    refused = warehouse["quarantined_messages"].read().withColumn("destination", F.lit("quarantine"))
-    landed = clean.unionByName(refused, allowMissingColumns=True)
+    clean, refused = warehouse["clean_messages"].read(), warehouse["quarantined_messages"].read()
+    landed = clean.withColumn("destination", F.lit("clean")).unionByName(
+        refused.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True
+    )
     return landed.select("message_id", "sent_at", *STAY_KEY, "destination", "reason")
 
 
 def stream_upsert_admissions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Apply ward messages to the admissions table as they come.
 
     Returns the stays that the feed has reported, each with the id of the message that holds.
     """
-    stream = Stream("upsert", Warehouse(spark, out_dir), **pace)
+    stream = Stream("upsert", Warehouse(spark, out_dir), pace)
     table = working_copy(stream.warehouse, data_dir)
     stays.upsert_admissions(stream, stream.read(data_dir, FEED))
 
@@ -50,41 +51,41 @@ def stream_upsert_admissions(
 
 
 def stream_live_postcodes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track how many open stays, and how many open emergencies, each postcode has."""
-    stream = Stream("census", Warehouse(spark, out_dir), **pace)
+    stream = Stream("census", Warehouse(spark, out_dir), pace)
     stays.count_by_postcode(stream, stream.read(data_dir, FEED), read_admissions(spark, data_dir))
     return stream.warehouse["census_by_postcode"].read()
 
 
 def stream_subject_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track the features of the open stays, which a stay entered late can also change."""
-    stream = Stream("subjects", Warehouse(spark, out_dir), **pace)
+    stream = Stream("subjects", Warehouse(spark, out_dir), pace)
     stored = read_admissions(spark, data_dir)
     stays.maintain_subject_features(stream, stream.read(data_dir, FEED), stored)
     return stream.warehouse["subject_features"].read()
 
 
 def stream_readmission_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Alert on each new emergency stay that comes within 30 days of an earlier admission."""
-    stream = Stream("alerts", Warehouse(spark, out_dir), **pace)
+    stream = Stream("alerts", Warehouse(spark, out_dir), pace)
     stays.raise_alerts(stream, stream.read(data_dir, FEED), read_admissions(spark, data_dir))
     return stream.warehouse["readmission_alerts"].read()
 
 
 def stream_score_admissions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Score patients as soon as a ward reports them in hospital.
 
     The model is trained and saved at the first start, and every restart loads that same one.
     """
-    stream = Stream("arrivals", Warehouse(spark, out_dir), **pace)
+    stream = Stream("arrivals", Warehouse(spark, out_dir), pace)
     stored, store = read_admissions(spark, data_dir), ModelStore(stream.private.folder / "models")
     if store.is_empty():
         store.save(train_on_stays(stored))
@@ -93,28 +94,28 @@ def stream_score_admissions(
 
 
 def stream_risk_by_postcode(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track the mean risk and rating of each postcode's open stays as they are rescored."""
-    stream = Stream("postcode_risk", Warehouse(spark, out_dir), **pace)
+    stream = Stream("postcode_risk", Warehouse(spark, out_dir), pace)
     stored = read_admissions(spark, data_dir)
     scores.report_by_postcode(stream, stream.read(data_dir, SCORES), stored)
     return stream.warehouse["current_risk_by_postcode"].read()
 
 
 def stream_score_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track the number, ratings and mean of the scores in every seven days running."""
-    stream = Stream("score_windows", Warehouse(spark, out_dir), **pace)
+    stream = Stream("score_windows", Warehouse(spark, out_dir), pace)
     scores.watch_windows(stream, stream.read(data_dir, SCORES))
     return stream.warehouse["score_windows"].read()
 
 
 def stream_unscored_admissions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track the patients reported in hospital and not scored within 48 hours, who look Green."""
-    stream = Stream("unscored", Warehouse(spark, out_dir), **pace)
+    stream = Stream("unscored", Warehouse(spark, out_dir), pace)
     scores.flag_unscored(stream, stream.read(data_dir, FEED), stream.read(data_dir, SCORES))
     return stream.warehouse["unscored_admissions"].read()

@@ -7,7 +7,8 @@ _LAST_DAY = "greatest(admission_date, coalesce(discharge_date, DATE 'infinity'))
 ENDPOINT_OVERLAPS = """
 SELECT * FROM candidate_stays proposed
 WHERE EXISTS (
-    SELECT 1 FROM (SELECT patient_id, unnest([admission_date, discharge_date]) AS day FROM admissions)
+    SELECT 1
+    FROM (SELECT patient_id, unnest([admission_date, discharge_date]) AS day FROM admissions)
     WHERE patient_id = proposed.patient_id
         AND day BETWEEN proposed.admission_date AND proposed.discharge_date
 )
@@ -75,7 +76,8 @@ starts AS (
 )
 SELECT stays.patient_id, spell_start, nullif(max(last_day), DATE 'infinity') AS spell_end,
     count(*) AS n_stays, starts_as_emergency
-FROM stays ASOF JOIN starts ON stays.patient_id = starts.patient_id AND admission_date >= spell_start
+FROM stays ASOF JOIN starts
+    ON stays.patient_id = starts.patient_id AND admission_date >= spell_start
 GROUP BY stays.patient_id, spell_start, starts_as_emergency
 """
 

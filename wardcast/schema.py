@@ -1,5 +1,6 @@
 """Column names and the declared schemas of the input and feature tables."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -30,6 +31,12 @@ def columns(*leading: StructType, **types: DataType) -> StructType:
     return StructType(fields + [StructField(name, kind) for name, kind in types.items()])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the planner knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 # The long-term conditions that are flagged on each stay, in table order.
 CONDITIONS = [
     "heart_failure",
@@ -61,6 +68,7 @@ STAY = columns(
 )
 HISTORY = columns(**dict.fromkeys(HISTORY_FEATURES, INT))
 FEATURES = columns(STAY_ID, columns(age=INT, postcode=STRING, is_emergency=BOOLEAN), HISTORY)
+SCORED_FEATURES = columns(columns(risk=DOUBLE), FEATURES)
 
 ADMISSIONS = columns(STAY, risk=DOUBLE)
 ADMISSION_FEED = columns(columns(message_id=LONG, sent_at=TIMESTAMP), STAY)

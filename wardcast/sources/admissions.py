@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wardcast.operators import feed, scores
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, ConstraintError
-from wardcast.scratch import materialise, staged
+from wardcast.schema import STAY_KEY
+from wardcast.scratch import staged
 from wardcast.sources.inputs import read_admissions, trim_postcodes
 from wardcast.sources.table import Table
 from wardcast.sources.warehouse import Warehouse
@@ -66,12 +67,18 @@ def insert_messages(warehouse: Warehouse, messages: DataFrame) -> None:
 
 
 def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None = None) -> DataFrame:
-    """Bring each stay to its latest valid message, and return the rows that this changed."""
-    table = warehouse["admissions"]
+    """Bring each stay to its latest valid message, and return the rows that this changed.
+
+    ``latest_messages`` remembers what has been applied, so that a delayed message in a later feed
+    cannot undo a newer one.
+    """
+    table, applied = warehouse["admissions"], warehouse["latest_messages"]
     warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages), tag)
-    changes = materialise(feed.changed_stays(table.read(), feed.latest_messages(messages)))
-    table.upsert(changes, tag)
-    return changes
+    if applied.exists():
+        mentioned = messages.select(STAY_KEY).distinct()
+        messages = messages.unionByName(applied.read().join(mentioned, STAY_KEY, "left_semi"))
+    latest = applied.upsert(feed.latest_messages(messages), tag)
+    return table.upsert(feed.changed_stays(table.read(), latest), tag, notes=["merge_action"])
 
 
 def write_back_risk(warehouse: Warehouse, raw_scores: DataFrame) -> None:

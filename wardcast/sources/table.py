@@ -18,12 +18,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.filesystem import Folder
 from wardcast.operators.skew import last_per_key
-from wardcast.schema import BOOLEAN, LONG, columns
+from wardcast.schema import BOOLEAN, LONG, columns, no_rows
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
@@ -32,13 +31,13 @@ REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 COMPACTION_COMMITS = 8
 COMPACTION_SHARE = 0.2
 
-_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>replace|append|upsert)(-(?P<tag>[\w.-]+))?")
+_TAG = r"[\w.-]+"
+_COMMIT_PATH = re.compile(rf".*/(?P<number>\d+)-(?P<kind>{REPLACE}|{APPEND}|{UPSERT})(-{_TAG})?")
 
 
 class Commit(NamedTuple):
     number: int
     kind: str
-    tag: str | None
     path: str
 
 
@@ -58,7 +57,7 @@ class Table:
         return bool(self._commits())
 
     def has(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self._commits())
+        return bool(self._commits(tag))
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has never been written."""
@@ -69,8 +68,7 @@ class Table:
         changed = self._scan(changes, columns(self.schema, _commit=LONG, _deleted=BOOLEAN))
         newest = last_per_key(changed, self.key, ["_commit"]) if len(changes) > 1 else changed
         untouched = rows.join(changed.select(self.key), self.key, "left_anti")
-        names = self.schema.names
-        return untouched.select(names).union(newest.where(~F.col("_deleted")).select(names))
+        return newest.where("NOT _deleted").drop("_commit", "_deleted").unionByName(untouched)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -78,21 +76,31 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``, whose keys the caller knows to be new."""
-        self._commit(APPEND, self._as_change(rows), tag)
+        self._commit(APPEND, _as_change(rows, self.schema), tag)
 
     def upsert(
-        self, rows: DataFrame, tag: str | None = None, delete: DataFrame | None = None
-    ) -> None:
-        """Replace or add ``rows`` by key and drop the keys in ``delete``. No key may come twice."""
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        delete: DataFrame | None = None,
+        notes: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace or add ``rows`` by key and drop the keys in ``delete``. No key may come twice.
+
+        Returns ``rows`` as they were written. ``notes`` names further columns of theirs, which are
+        kept in the commit as a record of the change without becoming part of the table.
+        """
         if not self.key:
             raise ValueError(f"The table {self.folder.path} has no key.")
-        change = self._as_change(rows)
+        schema = columns(self.schema, rows.select(list(notes)).schema) if notes else self.schema
+        change = _as_change(rows, schema)
         if delete is not None:
-            deletions = delete.select(*self.key, F.lit(True).alias("_deleted"))
+            deletions = delete.selectExpr(*self.key, "true AS _deleted")
             change = change.unionByName(deletions, allowMissingColumns=True)
         if self._is_compaction_due():
             self.compact()
-        self._commit(UPSERT, change, tag)
+        written = self._scan([self._commit(UPSERT, change, tag)], columns(schema, _deleted=BOOLEAN))
+        return written.where("NOT _deleted").drop("_deleted")
 
     def compact(self) -> None:
         """Write the current rows as one full copy, so that reading them needs no join."""
@@ -103,33 +111,29 @@ class Table:
         """Folders that new readers no longer need. Their owner may remove them between jobs."""
         plain, changes = self._current_commits()
         oldest_needed = min((commit.number for commit in plain + changes), default=0)
-        return [commit.path for commit in self._list("") if commit.number < oldest_needed]
+        return [commit.path for commit in self._attempts() if commit.number < oldest_needed]
 
-    def _as_change(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema).withColumn("_deleted", F.lit(False))
-
-    def _commit(self, kind: str, rows: DataFrame, tag: str | None) -> None:
-        if tag and self.has(tag):
-            return
-        number = max((commit.number for commit in self._list("")), default=0) + 1
-        name = f"{number:08d}-{kind}-{tag}" if tag else f"{number:08d}-{kind}"
-        if not _NAME.fullmatch(name):
-            raise ValueError(f"A tag consists of letters, digits, '_', '.' and '-', not {tag!r}.")
+    def _commit(self, kind: str, rows: DataFrame, tag: str | None) -> Commit:
+        if tag is not None and (done := self._commits(tag)):
+            return done[0]
+        number = max((commit.number for commit in self._attempts()), default=0) + 1
+        path = f"{self.folder.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if kind != REPLACE:
-            rows = rows.withColumn("_commit", F.lit(number).cast(LONG))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder.path}/{name}")
+            rows = rows.selectExpr("*", f"{number}L AS _commit")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return Commit(number, kind, path)
 
-    def _list(self, marker: str) -> list[Commit]:
-        paths = [path.removesuffix(marker) for path in self.folder.glob(f"*{marker}")]
-        return sorted(
-            Commit(int(name["number"]), name["kind"], name["tag"], path)
-            for path in paths
-            if (name := _NAME.fullmatch(path.rpartition("/")[2]))
-        )
+    def _attempts(self) -> list[Commit]:
+        """All commits that were begun, whether or not they finished."""
+        return _parse(self.folder.glob("*"))
 
-    def _commits(self) -> list[Commit]:
-        return self._list("/_SUCCESS")
+    def _commits(self, tag: str | None = None) -> list[Commit]:
+        """The finished commits, or only the one with ``tag``."""
+        if tag is not None and not re.fullmatch(_TAG, tag):
+            raise ValueError(f"A tag consists of letters, digits, '_', '.' and '-', not {tag!r}.")
+        name = "*" if tag is None else f"*-{{{REPLACE},{APPEND},{UPSERT}}}-{tag}"
+        markers = self.folder.glob(f"{name}/_SUCCESS")
+        return _parse([marker.removesuffix("/_SUCCESS") for marker in markers])
 
     def _current_commits(self) -> tuple[list[Commit], list[Commit]]:
         """The commits since the last replace, split before the first upsert."""
@@ -143,8 +147,7 @@ class Table:
     def _scan(self, commits: list[Commit], schema: StructType) -> DataFrame:
         spark = self.folder.spark
         if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return spark.range(0).select(*nulls)
+            return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(*(commit.path for commit in commits))
 
     def _is_compaction_due(self) -> bool:
@@ -155,3 +158,12 @@ class Table:
 
     def _size(self, commits: list[Commit]) -> int:
         return sum(Folder(self.folder.spark, commit.path).size() for commit in commits)
+
+
+def _as_change(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.to(schema).selectExpr("*", "false AS _deleted")
+
+
+def _parse(paths: list[str]) -> list[Commit]:
+    matches = filter(None, map(_COMMIT_PATH.fullmatch, paths))
+    return sorted(Commit(int(match["number"]), match["kind"], match[0]) for match in matches)

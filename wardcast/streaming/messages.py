@@ -26,7 +26,9 @@ def land_messages(stream: Stream, messages: DataFrame) -> None:
     stream.run(with_refusal_reason(messages.dropDuplicates(["message_id"])), "append", land)
 
 
-def score_arrivals(stream: Stream, messages: DataFrame, stored: DataFrame, model: RiskModel) -> None:
+def score_arrivals(
+    stream: Stream, messages: DataFrame, stored: DataFrame, model: RiskModel
+) -> None:
     """Append to ``arrival_scores`` a risk for each message that has its patient in hospital.
 
     History comes from ``stored`` alone, so a score never depends on the order of the messages.

@@ -11,7 +11,7 @@ from wardcast.operators.history import LOOK_BACK_MONTHS
 
 
 def earliest_admission(batch: DataFrame) -> Column:
-    """The batch's first admission date as a literal; null, which nothing follows, if it is empty."""
+    """The batch's first admission date as a literal. If it has none, null selects no stays."""
     day_number = batch.agg(F.unix_date(F.min("admission_date"))).first()[0]
     return F.date_from_unix_date(F.lit(day_number).cast("int"))
 

@@ -14,8 +14,6 @@ from wardcast.scratch import staged
 from wardcast.sources.inputs import read_stream
 from wardcast.sources.warehouse import Warehouse
 
-FILES_PER_BATCH = 1_000
-
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,18 +22,35 @@ _STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in its files.
+
+    It stops after those that are present, or with ``poll_seconds`` keeps looking for more.
+    """
+
+    files_per_batch: int = 1_000
+    poll_seconds: int | None = None
+
+    def trigger(self) -> dict:
+        if self.poll_seconds is None:
+            return {"availableNow": True}
+        return {"processingTime": f"{self.poll_seconds} seconds"}
+
+
+CATCH_UP = Pace()
+
+
 @dataclass(frozen=True)
 class Stream:
     """A named query that writes to ``warehouse`` and records its progress there.
 
-    It stops after the files that are present, or with ``poll_seconds`` keeps looking for more.
     Run again on the same warehouse, it continues where it left off.
     """
 
     name: str
     warehouse: Warehouse
-    files_per_batch: int = FILES_PER_BATCH
-    poll_seconds: int | None = None
+    pace: Pace = CATCH_UP
 
     @property
     def private(self) -> Warehouse:
@@ -43,7 +58,7 @@ class Stream:
         return Warehouse(self.warehouse.spark, self.warehouse.path(f"streams/{self.name}"))
 
     def read(self, data_dir: str, table: str) -> DataFrame:
-        options = {"maxFilesPerTrigger": self.files_per_batch}
+        options = {"maxFilesPerTrigger": self.pace.files_per_batch}
         return read_stream(self.warehouse.spark, data_dir, table, options)
 
     def run(self, rows: DataFrame, mode: str, apply: Callable[[DataFrame, str], None]) -> None:
@@ -61,10 +76,7 @@ class Stream:
                 apply(written, f"{query_id}.{batch_id}")
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_staged)
-        if self.poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        writer = writer.trigger(**self.pace.trigger())
         with _defaults(spark, _STATE_DEFAULTS):
             query = writer.start(checkpointLocation=self.private.path("checkpoint"))
         try:
