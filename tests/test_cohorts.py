@@ -29,6 +29,17 @@ def test_training_set_is_a_capped_subset_of_the_candidates(spark, request, data)
     assert label_counts(chosen) == {y: min(n, 500) for y, n in label_counts(candidates).items()}
 
 
+@pytest.mark.parametrize("fanout_count", [False, True])
+def test_the_shortlist_never_changes_the_sample(spark, small_dir, monkeypatch, fanout_count):
+    stays, samples = read_admissions(spark, small_dir), []
+    too_short, long_enough, everything = 1, 50, 10**9
+    for factor in (too_short, long_enough, everything):
+        monkeypatch.setattr(cohorts, "SHORTLIST_FACTOR", factor)
+        samples.append(tuples(cohorts.training_set(stays, 30, fanout_count)))
+    assert len(samples[0]) == 60
+    assert samples[0] == samples[1] == samples[2]
+
+
 def test_fanout_training_set_differs_only_where_the_audit_says(spark, small_dir):
     audit = run_sql(small_dir, cohorts_sql.INFLATED_COUNTS)
     inflated = {row[:2]: row[2] for row in tuples(audit, *STAY_KEY, "fanout_count")}

@@ -72,6 +72,8 @@ STATEMENTS = {
     monitoring.rag_outcomes: monitoring_sql.RAG_OUTCOMES,
     monitoring.score_calibration: monitoring_sql.CALIBRATION_BINS,
     monitoring.score_roc_area: monitoring_sql.ROC_AREA_BY_YEAR,
+    monitoring.roc_area_by_patient_group: monitoring_sql.ROC_AREA_BY_PATIENT_GROUP,
+    monitoring.risk_threshold_tradeoffs: monitoring_sql.THRESHOLD_TRADEOFFS,
     monitoring.predictor_drift: monitoring_sql.PREDICTOR_DRIFT,
     learning.encode_predictors: learning_sql.ENCODED_SUBJECTS,
     streams.stream_ingest_admissions: streams_sql.LANDED_MESSAGES,

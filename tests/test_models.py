@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -101,6 +102,12 @@ def test_default_model_finds_the_signal_also_in_unseen_postcodes(spark, model):
         assert roc_area_by_ranks(rows[LABEL], rows["risk"]) > 0.85
 
 
+def test_linear_scoring_in_sql_agrees_with_mllib(model, held_out):
+    probability = vector_to_array("probability")[1].alias("risk")
+    expected = model.fitted.transform(held_out).select(probability, *held_out.columns)
+    assert_same_rows(model.score(held_out), expected)
+
+
 @pytest.mark.parametrize("candidate", SMALL_CANDIDATES, ids=lambda candidate: candidate.family)
 def test_every_family_learns_and_survives_saving(spark, examples, held_out, out_dir, candidate):
     fitted, _ = train_model(examples, [candidate], folds=2)
@@ -309,6 +316,29 @@ def test_recalibration_matches_pooling_in_one_pass(spark, request, data):
     assert_same_rows(monitoring.recalibrate_stored_risk(spark, data_dir), expected)
 
 
+def test_expected_readmissions_add_up_the_rates_seen_at_each_risk(spark, tmp_path):
+    # One in four stays came back at a risk of 0.5, and two in four at 0.9.
+    past = [stay(i, "2024-01-01", "2024-01-02", risk=0.5 if i < 4 else 0.9) for i in range(8)]
+    returns = [stay(i, "2024-01-09", "2024-01-10", is_emergency=True) for i in (0, 4, 5)]
+    risks = [-1.0, 0.7, 0.9, None]
+    present = [stay(10 + i, "2024-12-30", risk=risk) for i, risk in enumerate(risks)]
+
+    def forecast(name: str, stays: list[dict]) -> list[tuple]:
+        data_dir = write_tables(tmp_path / name, admissions=stays)
+        return tuples(monitoring.expected_readmissions_by_postcode(spark, data_dir))
+
+    chances = np.array([0.25, 0.375, 0.5])
+    expected = ("DT1 1", 4, 3, chances.sum(), np.sqrt(chances @ (1 - chances)))
+    assert forecast("with_history", past + returns + present) == [pytest.approx(expected)]
+    assert forecast("without_history", present) == [("DT1 1", 4, 3, None, None)]
+
+
+def test_a_risk_on_a_threshold_is_flagged_by_it(spark):
+    stays = frame(spark, [stay(i, "2024-01-01", "2024-01-02", risk=i / 100) for i in range(100)])
+    found = tuples(accuracy.threshold_tradeoffs(stays), "threshold", "n_flagged")
+    assert found == [(i / 100, 100 - i) for i in range(100)]
+
+
 @pytest.mark.parametrize("risks_per_slice", [7, 100_000])
 def test_roc_area_counts_every_pair_however_it_is_sliced(spark, risks_per_slice):
     rng = random.Random(5)

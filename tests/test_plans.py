@@ -11,7 +11,7 @@ from wardcast.operators import history, skew
 from wardcast.plans import cohorts, cohorts_sql, features, outcomes, quality, reports, wards
 from wardcast.sources.bucketed import save_bucketed
 from wardcast.sources.inputs import read_admissions
-from wardcast.streaming.pruning import earliest_admission, history_from
+from wardcast.streaming.pruning import earliest, history_from
 
 # Makes Spark treat a few kilobytes the way it treats gigabytes on a cluster.
 AS_IF_LARGE = {
@@ -79,7 +79,7 @@ def test_reports_read_three_columns_of_open_stays(spark, small_dir, plan_of):
 def test_a_micro_batch_pushes_its_date_limit_into_the_scan(spark, small_dir, plan_of):
     stays = read_admissions(spark, small_dir)
     batch = spark.sql("SELECT DATE '2025-01-10' AS admission_date")
-    plan = plan_of(history_from(stays, earliest_admission(batch)))
+    plan = plan_of(history_from(stays, earliest(batch)))
     assert "GreaterThanOrEqual(admission_date,2023-01-10)" in plan
 
 
@@ -97,7 +97,7 @@ def skewed(spark):
 
 def test_a_small_lookup_is_broadcast(spark, skewed, plan_of):
     with configured(spark, AS_IF_LARGE):
-        plan = plan_of(skew.lookup_join(skewed, skewed.groupBy("key").count(), ["key"], "left"))
+        plan = plan_of(skewed.join(skew.as_lookup(skewed.groupBy("key").count()), "key", "left"))
     assert shuffles(plan) == 0
 
 
@@ -105,7 +105,7 @@ def test_a_small_lookup_is_broadcast(spark, skewed, plan_of):
 def test_a_large_lookup_has_its_hot_key_split(spark, skewed, plan_of, monkeypatch, how):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
     with configured(spark, AS_IF_LARGE):
-        plan = plan_of(skew.lookup_join(skewed, skewed.groupBy("key").count(), ["key"], how))
+        plan = plan_of(skewed.join(skew.as_lookup(skewed.groupBy("key").count()), "key", how))
     assert "skew=true" in plan
     assert "Broadcast" not in plan
 

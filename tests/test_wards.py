@@ -6,11 +6,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import candidate, day, frame, stay, tuples
+from tests.support import assert_same_rows, candidate, day, frame, run_sql, stay, tuples
 from wardcast.operators import acceptance, beds, overlaps
-from wardcast.plans import wards
+from wardcast.plans import wards, wards_sql
 from wardcast.schema import CANDIDATE_KEY, CANDIDATE_STAYS
-from wardcast.sources.inputs import read_candidates
+from wardcast.sources.inputs import read_admissions, read_candidates
 
 # Days of a month for the stored and the proposed stay, then the rules under which they clash.
 OVERLAPS = [
@@ -42,6 +42,15 @@ def test_overlap_rules(spark, rule):
     assert tuples(clashing, "patient_id") == [(i,) for i, c in enumerate(OVERLAPS) if rule in c[2]]
 
 
+def test_overlaps_do_not_depend_on_the_block_size(spark, awkward_dir):
+    tables = read_candidates(spark, awkward_dir), read_admissions(spark, awkward_dir)
+    for check, sql in [
+        (overlaps.overlapping_stays, wards_sql.ENDPOINT_OVERLAPS),
+        (overlaps.screen_stays, wards_sql.SCREENING_VERDICTS),
+    ]:
+        assert_same_rows(check(*tables, block_size=7), run_sql(awkward_dir, sql))
+
+
 def test_unknown_overlap_rule_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="endpoints"):
         wards.overlapping_stays(spark, empty_dir, rule="loose")

@@ -1,7 +1,5 @@
 """What a single stay's dates say about it."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +18,11 @@ def has_reversed_dates() -> Column:
     return is_discharged() & (F.col("discharge_date") < F.col("admission_date"))
 
 
-def last_covered_day() -> Column:
-    """The last day that the stay takes up.
+def open_end() -> Column:
+    """The last day of the calendar, which stands for an end that has not come."""
+    return F.lit("9999-12-31").cast("date")
 
-    An open stay runs to the end of the calendar; one with reversed dates covers its first day.
-    """
-    end = F.coalesce("discharge_date", F.lit(date.max.isoformat()).cast("date"))
-    return F.greatest("admission_date", end)
+
+def last_covered_day() -> Column:
+    """The last day that the stay takes up. With reversed dates, it takes up only its first."""
+    return F.greatest("admission_date", F.coalesce("discharge_date", open_end()))

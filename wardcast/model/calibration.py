@@ -1,26 +1,58 @@
 """Mapping risks that rank patients well onto probabilities that can be believed."""
 
-from pyspark.ml.regression import IsotonicRegression
+from dataclasses import dataclass
+
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.risk import is_probability
 from wardcast.operators.outcomes import readmission_counts, with_readmission_rate
+from wardcast.operators.stays import open_stays
 from wardcast.scratch import materialise
 
 
-def isotonic_calibration(outcomes: DataFrame) -> DataFrame:
-    """Each distinct valid risk with its ``calibrated_risk``, the best fit that never falls.
+@dataclass(frozen=True)
+class Calibration:
+    """The never-falling function of risk that fits the outcomes best.
+
+    ``counts`` holds the stays and readmissions at each distinct risk that it was fitted to.
+    """
+
+    counts: DataFrame
+    fitted: IsotonicRegressionModel
+
+    @classmethod
+    def fit(cls, outcomes: DataFrame) -> "Calibration":
+        """MLlib pools neighbouring risks within range partitions, then merges only the pools."""
+        usable = outcomes.where(is_probability(F.col("risk")))
+        counts = materialise(usable.groupBy("risk").agg(*readmission_counts()))
+        regression = IsotonicRegression(
+            featuresCol="risk", labelCol="readmission_rate", weightCol="n_stays"
+        )
+        return cls(counts, regression.fit(with_readmission_rate(counts)))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``calibrated_risk``; null without a risk, or if there was nothing to fit to."""
+        is_fitted = F.lit(len(self.fitted.boundaries) > 0)
+        calibrated = F.when(is_fitted & F.col("risk").isNotNull(), F.col("prediction"))
+        predicted = self.fitted.transform(rows)
+        return predicted.select(*rows.columns, calibrated.alias("calibrated_risk"))
+
+
+def expected_readmissions(stays: DataFrame, calibration: Calibration) -> DataFrame:
+    """For each postcode, the expected number of its scored open stays to be readmitted.
 
-    MLlib pools neighbouring risks within range partitions, and then merges only the pooled steps.
+    ``standard_deviation`` is the chance variation of that number if patients fare independently.
     """
-    usable = outcomes.where(is_probability(F.col("risk")))
-    counts = materialise(usable.groupBy("risk").agg(*readmission_counts()))
-    rates = with_readmission_rate(counts)
-    regression = IsotonicRegression(
-        featuresCol="risk",
-        labelCol="readmission_rate",
-        weightCol="n_stays",
-        predictionCol="calibrated_risk",
+    chance = F.col("calibrated_risk")
+    return (
+        calibration.apply(open_stays(stays))
+        .groupBy("postcode")
+        .agg(
+            F.count("*").alias("n_open"),
+            F.count("risk").alias("n_scored"),
+            F.sum(chance).alias("n_expected"),
+            F.sqrt(F.sum(chance * (1 - chance))).alias("standard_deviation"),
+        )
     )
-    return regression.fit(rates).transform(counts)

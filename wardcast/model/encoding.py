@@ -4,14 +4,16 @@ Only the postcode has anything to fit: which values occur, and how often. That v
 table, so it can be of any size.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.skew import lookup_join
+from wardcast.operators.skew import as_lookup, broadcast_if_small
 from wardcast.schema import NUMERIC_PREDICTORS, STAY_KEY
 
 # A model gets an indicator for a postcode with enough stays to learn from, and has room for this
@@ -19,9 +21,9 @@ from wardcast.schema import NUMERIC_PREDICTORS, STAY_KEY
 MIN_STAYS_PER_POSTCODE = 10
 MAX_POSTCODE_INDICATORS = 2_000
 
-# Models see these two on the scale of the flags, so that one penalty suits all predictors and
-# neither an absurd age nor a patient who attends daily dominates the fit.
-_RESCALED = {
+# Models see age and emergency count on the scale of the flags, so that one penalty suits all
+# predictors and neither an absurd age nor a patient who attends daily dominates the fit.
+_NUMBERS = {name: f"double({name})" for name in NUMERIC_PREDICTORS} | {
     "age": "least(greatest(age, 0), 120) / 40",
     "emergencies_12m": "log1p(emergencies_12m)",
 }
@@ -51,7 +53,7 @@ class PredictorEncoding:
         values = F.array(*(F.col(name).cast("double") for name in NUMERIC_PREDICTORS), F.lit(1.0))
         features = F.inline(F.arrays_zip(names, values)).alias("feature_name", "feature_value")
         return (
-            lookup_join(rows, self.vocabulary, ["postcode"], "left")
+            rows.join(as_lookup(self.vocabulary), "postcode", "left")
             .select(*STAY_KEY, features)
             .where(F.col("feature_value") != 0)
         )
@@ -64,11 +66,28 @@ class PredictorEncoding:
         # The vectoriser cannot do without a vocabulary.
         postcodes = [row.postcode for row in chosen or candidates[:1]]
 
-        rescaled = ", ".join(f"{formula} AS scaled_{name}" for name, formula in _RESCALED.items())
-        numbers = [f"scaled_{name}" if name in _RESCALED else name for name in NUMERIC_PREDICTORS]
-        derive = f"SELECT *, {rescaled}, array(postcode) AS home FROM __THIS__"
+        numbers = {f"{name}_number": formula for name, formula in _NUMBERS.items()}
+        derived = ", ".join(f"{formula} AS {name}" for name, formula in numbers.items())
         return [
-            SQLTransformer(statement=derive),
+            SQLTransformer(statement=f"SELECT *, {derived}, array(postcode) AS home FROM __THIS__"),
             CountVectorizerModel.from_vocabulary(postcodes, "home", "home_indicators"),
             VectorAssembler(inputCols=[*numbers, "home_indicators"], outputCol="features"),
         ]
+
+
+def with_dot_product(
+    rows: DataFrame, vector_stages: Sequence[Transformer], weights: Sequence[float], name: str
+) -> DataFrame:
+    """Add the product of each row's ``features`` with ``weights``, without building the vectors.
+
+    MLlib's stages are JVM functions that box and unbox every row. This stays in generated code.
+    """
+    derive, vectoriser, assembler = vector_stages
+    numbers = assembler.getInputCols()[:-1]
+    by_postcode = pa.table(
+        {"postcode": vectoriser.vocabulary, "postcode_weight": weights[len(numbers) :]}
+    )
+    terms = [f"{weight!r}D * {number}" for number, weight in zip(numbers, weights, strict=False)]
+    lookup = broadcast_if_small(rows.sparkSession.createDataFrame(by_postcode), len(by_postcode))
+    product = F.expr(" + ".join([*terms, "coalesce(postcode_weight, 0)"]))
+    return derive.transform(rows).join(lookup, "postcode", "left").withColumn(name, product)

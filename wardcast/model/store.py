@@ -20,7 +20,7 @@ class ModelStore:
     def save(self, model: RiskModel) -> None:
         numbers = [int(path.rpartition("/")[2]) for path in self.folder.glob("[0-9]" * 8)]
         target = self.folder / f"{max(numbers, default=0) + 1:08d}"
-        model.stages.save(target.path)
+        model.fitted.save(target.path)
         target.touch(_MARKER)
 
     def load(self) -> RiskModel:

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.model.encoding import PredictorEncoding
+from wardcast.model.encoding import PredictorEncoding, with_dot_product
 from wardcast.schema import LABEL, PREDICTORS
 from wardcast.scratch import staged
 
@@ -21,7 +21,6 @@ WEIGHT = "weight"
 # Strength of the ridge penalty in stays: it shrinks what rests on few stays and fades with many.
 PRIOR_STAYS = 10
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
 
 
 class MissingLabelError(ValueError):
@@ -32,13 +31,19 @@ class MissingLabelError(ValueError):
 class RiskModel:
     """A classifier together with the encoding that it was fitted with."""
 
-    stages: PipelineModel
+    fitted: PipelineModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Put ``risk``, the probability of readmission, before the columns of ``rows``."""
         rows = rows.drop("risk")
-        risk = vector_to_array("probability")[1]
-        return self.stages.transform(rows).select(risk.alias("risk"), *rows.columns)
+        *encoder, classifier = self.fitted.stages
+        if isinstance(classifier, LogisticRegressionModel):
+            weights = classifier.coefficients.toArray().tolist()
+            scored = with_dot_product(rows, encoder, weights, "margin")
+            risk = 1 / (1 + F.exp(-classifier.intercept - F.col("margin")))
+        else:
+            scored, risk = self.fitted.transform(rows), vector_to_array("probability")[1]
+        return scored.select(risk.alias("risk"), *rows.columns)
 
 
 def fit_logistic(examples: DataFrame) -> RiskModel:
@@ -86,10 +91,8 @@ def require_both_labels(n_negative: int, n_positive: int) -> None:
 
 
 def spread(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Split ``rows`` for an iterative fit, in which every task is paid for on every pass."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return rows.repartition(max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1))
+    """Keep ``rows`` in few enough tasks for an iterative fit, which pays for each on every pass."""
+    return rows.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
 
 
 def in_parallel(spark: SparkSession, fit: Callable, tasks: Sequence, threads: int = 8) -> list:

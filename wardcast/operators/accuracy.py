@@ -54,6 +54,44 @@ def score_calibration(stays: DataFrame, as_of: date = AS_OF, bins: int = 10) ->
     )
 
 
+def threshold_tradeoffs(stays: DataFrame, as_of: date = AS_OF, steps: int = 100) -> DataFrame:
+    """What acting on every stored risk from a ``threshold`` upwards would have achieved.
+
+    Thresholds are the multiples of 1 / ``steps`` below 1 at which the flagged stays change.
+    ``net_benefit`` is true positives per stay, less false ones weighted by the threshold's odds
+    (Vickers and Elkin, 2006).
+    """
+    risk, threshold = F.col("risk"), F.col("threshold")
+    # Multiplying can land just beside a whole number, so the nearest step is checked by dividing.
+    nearest = F.floor(risk * steps + 0.5)
+    step = F.least(nearest - (risk < nearest / steps).cast("int"), F.lit(steps - 1))
+    counts = (
+        final_outcomes(stays, as_of)
+        .where(is_probability(risk))
+        .groupBy((step / steps).alias("threshold"))
+        .agg(*readmission_counts())
+    )
+    all_steps, upwards = Window.partitionBy(), Window.orderBy(threshold.desc())
+    flagged, caught = F.sum("n_stays").over(upwards), F.sum("n_readmitted").over(upwards)
+    n_stays, n_readmitted = F.sum("n_stays").over(all_steps), F.sum("n_readmitted").over(all_steps)
+    harm = (flagged - caught) * threshold / (1 - threshold)
+    return counts.select(
+        threshold,
+        flagged.alias("n_flagged"),
+        (flagged / n_stays).alias("share_flagged"),
+        F.try_divide(caught, n_readmitted).alias("sensitivity"),
+        (caught / flagged).alias("positive_predictive_value"),
+        ((caught - harm) / n_stays).alias("net_benefit"),
+    )
+
+
+def roc_area_by_patient_group(stays: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """The :func:`roc_area` of stored risks for each decade of age and kind of admission."""
+    scored = final_outcomes(stays, as_of).where(F.col("risk").isNotNull())
+    banded = scored.withColumn("age_from", F.floor(F.col("age") / 10) * 10)
+    return roc_area(banded, ["age_from", "is_emergency"])
+
+
 def roc_area_by_year(stays: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The :func:`roc_area` of stored risks for each admission year."""
     scored = final_outcomes(stays, as_of).where(F.col("risk").isNotNull())

@@ -13,14 +13,18 @@ from wardcast.functions.stays import is_discharged, is_open
 from wardcast.functions.timeline import emergency_count, later_stay_count
 from wardcast.operators.history import with_history_and_label
 from wardcast.operators.labels import labelled_discharges, with_readmission_label
-from wardcast.operators.sampling import balance_classes, cap_per_class
-from wardcast.operators.skew import broadcast_if_small, lookup_join
-from wardcast.operators.stays import discharged_stays, open_stays
+from wardcast.operators.sampling import balance_classes, cap_per_class, class_sizes, sample_draw
+from wardcast.operators.skew import with_keys_in
+from wardcast.operators.stays import discharged_stays, of_patients, open_stays
 from wardcast.policy import SEED, TRAINING_ROWS_PER_CLASS
 from wardcast.schema import FEATURES, LABEL, STAY_KEY
+from wardcast.scratch import materialise
 
 TRAINING_COLUMNS = [*FEATURES.names, LABEL]
 
+# A shortlist of this many stays per wanted row suffices while 1 in 20 is an eligible readmission.
+SHORTLIST_FACTOR = 25
+
 
 def live_postcodes(stays: DataFrame) -> DataFrame:
     return open_stays(stays).select("postcode").distinct()
@@ -28,7 +32,7 @@ def live_postcodes(stays: DataFrame) -> DataFrame:
 
 def in_live_postcodes(rows: DataFrame, stays: DataFrame) -> DataFrame:
     """The ``rows`` whose postcode is live according to ``stays``."""
-    return lookup_join(rows, live_postcodes(stays), ["postcode"], "left_semi").select(rows.columns)
+    return with_keys_in(rows, live_postcodes(stays), ["postcode"])
 
 
 def live_postcode_counts(stays: DataFrame) -> DataFrame:
@@ -63,25 +67,33 @@ def training_set(
 ) -> DataFrame:
     """The predictors and label of at most ``per_class`` random eligible stays of each label.
 
-    Stays are chosen on their labels alone, so the whole table is shuffled without its condition
-    columns, and features are computed for the chosen patients only. ``fanout_count`` replaces
-    ``emergencies_12m`` with the inflated count that :func:`fanout_count_audit` describes.
+    The sample is each label's lowest draws. A draw depends on the key alone, so the stays with the
+    lowest can be described first, which takes only their patients' histories and no shuffle of the
+    table. If they fill both classes, no other stay could have got in. If not, all are described.
+
+    ``fanout_count`` inflates ``emergencies_12m`` in the way that :func:`fanout_count_audit` shows.
     """
-    chosen = cap_per_class(_eligible_labels(stays), LABEL, STAY_KEY, per_class, seed)
-    dates = chosen.groupBy("patient_id").agg(F.collect_list("admission_date").alias("chosen_dates"))
-    histories = stays.join(broadcast_if_small(dates, 2 * per_class), "patient_id").withColumn(
-        "is_chosen", F.array_contains("chosen_dates", F.col("admission_date"))
-    )
-    examples = with_history_and_label(histories)
-    if fanout_count:
-        inflated = _fanout(F.col("emergencies_12m"), later_stay_count())
-        examples = examples.withColumn("emergencies_12m", inflated.cast("int"))
-    return examples.where("is_chosen").select(TRAINING_COLUMNS)
+
+    def describe(histories: DataFrame) -> DataFrame:
+        examples = with_history_and_label(histories)
+        if fanout_count:
+            inflated = _fanout(F.col("emergencies_12m"), later_stay_count())
+            examples = examples.withColumn("emergencies_12m", inflated.cast("int"))
+        return in_live_postcodes(discharged_stays(examples).select(TRAINING_COLUMNS), stays)
+
+    share = SHORTLIST_FACTOR * per_class / max(stays.count(), 1)
+    if share < 1:
+        is_low = sample_draw(STAY_KEY, seed) < share
+        shortlist = materialise(describe(of_patients(stays, stays.where(is_low))).where(is_low))
+        if min(class_sizes(shortlist, LABEL)) >= per_class:
+            return cap_per_class(shortlist, LABEL, STAY_KEY, per_class, seed)
+    return cap_per_class(describe(stays), LABEL, STAY_KEY, per_class, seed)
 
 
 def balanced_sample(stays: DataFrame, seed: int = SEED) -> DataFrame:
     """The keys and labels of the largest eligible sample with equally many stays of each label."""
-    return balance_classes(_eligible_labels(stays), LABEL, STAY_KEY, seed)
+    eligible = in_live_postcodes(labelled_discharges(stays), stays)
+    return balance_classes(eligible.select(*STAY_KEY, LABEL), LABEL, STAY_KEY, seed)
 
 
 def stack_cohorts(*cohorts: DataFrame) -> DataFrame:
@@ -105,9 +117,5 @@ def fanout_count_audit(stays: DataFrame) -> DataFrame:
     )
 
 
-def _eligible_labels(stays: DataFrame) -> DataFrame:
-    return in_live_postcodes(labelled_discharges(stays), stays).select(*STAY_KEY, LABEL)
-
-
 def _fanout(emergencies: Column, n_later_stays: Column) -> Column:
     return emergencies.cast("long") * F.greatest(n_later_stays, F.lit(1))

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.skew import lookup_join
+from wardcast.operators.skew import as_lookup
 from wardcast.schema import STAY_KEY
 
 SCORE_DEADLINE = timedelta(days=2)
@@ -40,7 +40,7 @@ def with_coverage(messages: DataFrame, times: DataFrame) -> DataFrame:
     sent_at = F.col("sent_at")
     in_time = (F.col("latest") >= sent_at) | (F.col("next") <= sent_at + F.lit(SCORE_DEADLINE))
     slotted = messages.select("*", _slot("sent_at"))
-    return lookup_join(slotted, reach, _SLOT_KEY, "left").select(
+    return slotted.join(as_lookup(reach), _SLOT_KEY, "left").select(
         *messages.columns, F.coalesce(in_time, F.lit(False)).alias("is_covered")
     )
 

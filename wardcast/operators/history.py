@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions import timeline
+from wardcast.operators.skew import as_lookup
 from wardcast.operators.stays import open_stays
 from wardcast.policy import CONDITION_HISTORY_MONTHS, EMERGENCY_COUNT_MONTHS, RECENT_EMERGENCY_DAYS
 from wardcast.schema import (
@@ -106,4 +107,4 @@ def _within_look_back(stays: DataFrame, anchors: DataFrame) -> DataFrame:
     )
     same_patient = F.col("patient_id") == F.col("anchor_patient")
     in_span = F.col("admission_date").between(F.col("first_day"), F.col("last_day"))
-    return stays.join(spans, same_patient & in_span, "left_semi")
+    return stays.join(as_lookup(spans), same_patient & in_span, "left_semi")

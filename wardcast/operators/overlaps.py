@@ -1,26 +1,35 @@
 """Checking proposed stays (*candidates*) against the stored table.
 
 No candidate is ever compared with a stored stay. Each check is a difference of two running counts
-along the patient's timeline, one at the candidate's start and one at its end. Only distinct days
-are placed on that timeline, so it stays within the calendar however many candidates a patient has.
+along the patient's timeline, one at the candidate's start and one at its end.
+
+The calendar limits a patient's stored stays, but nothing limits the candidates. Those are therefore
+taken in blocks of consecutive ``stay_no``, each block with its own copy of the timeline.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.stays import has_reversed_dates, is_discharged, last_covered_day
-from wardcast.operators.skew import lookup_join
-from wardcast.operators.stays import of_patients, open_stays
+from wardcast.operators.skew import as_lookup
+from wardcast.operators.stays import open_stays
 from wardcast.schema import CANDIDATE_KEY
 
+BLOCK_SIZE = 20_000
+_LANE = ["patient_id", "block"]
+
+# A first and a last day.
+Span = tuple[Column, Column]
+
 
 def without_open_stay(candidates: DataFrame, stays: DataFrame) -> DataFrame:
     """The candidates of patients who are not in hospital."""
-    return candidates.join(open_stays(stays).select("patient_id"), "patient_id", "left_anti")
+    in_hospital = open_stays(stays).select("patient_id")
+    return candidates.join(as_lookup(in_hospital), "patient_id", "left_anti")
 
 
 def overlapping_stays(
-    candidates: DataFrame, stays: DataFrame, rule: str = "endpoints"
+    candidates: DataFrame, stays: DataFrame, rule: str = "endpoints", block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The candidates that clash with a stored stay of the patient.
 
@@ -29,19 +38,19 @@ def overlapping_stays(
     an open end. Under the rule ``full`` any shared day is a clash.
     """
     if rule == "full":
-        counted = _with_overlap_counts(candidates, stays, _covered_days())
+        spans = [_covered_days()]
     elif rule == "endpoints":
-        closed = candidates.where(is_discharged() & ~has_reversed_dates())
-        admission, discharge = F.col("admission_date"), F.col("discharge_date")
-        counted = _with_overlap_counts(
-            closed, stays, [_event(admission, 1, 1), _event(discharge, 1, 1)]
-        )
+        spans = [(F.col(day), F.col(day)) for day in ("admission_date", "discharge_date")]
+        candidates = candidates.where(is_discharged() & ~has_reversed_dates())
     else:
         raise ValueError(f"The rule must be 'endpoints' or 'full', not {rule!r}.")
+    counted = _with_overlap_counts(candidates, stays, spans, block_size)
     return counted.where(F.col("n_overlaps") > 0).select(candidates.columns)
 
 
-def screen_stays(candidates: DataFrame, stays: DataFrame) -> DataFrame:
+def screen_stays(
+    candidates: DataFrame, stays: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For each candidate, the number of stored stays that share a day with it, and a verdict."""
     verdict = (
         F.when(has_reversed_dates(), "bad_dates")
@@ -49,64 +58,55 @@ def screen_stays(candidates: DataFrame, stays: DataFrame) -> DataFrame:
         .when(F.col("n_overlaps") > 0, "overlap")
         .otherwise("accepted")
     )
-    counted = _with_overlap_counts(candidates, stays, _covered_days())
+    counted = _with_overlap_counts(candidates, stays, [_covered_days()], block_size)
     return counted.select(*CANDIDATE_KEY, "n_overlaps", verdict.alias("verdict"))
 
 
-def _event(day: Column, starts: int, ends: int) -> Column:
-    """A day on which ``starts`` stored spans begin and ``ends`` finish."""
-    return F.struct(day.alias("day"), F.lit(starts).alias("starts"), F.lit(ends).alias("ends"))
-
-
-def _covered_days() -> list[Column]:
-    return [_event(F.col("admission_date"), 1, 0), _event(last_covered_day(), 0, 1)]
+def _covered_days() -> Span:
+    return F.col("admission_date"), last_covered_day()
 
 
 def _with_overlap_counts(
-    candidates: DataFrame, stays: DataFrame, events: list[Column]
+    candidates: DataFrame, stays: DataFrame, spans: list[Span], block_size: int
 ) -> DataFrame:
-    """Add ``n_overlaps`` and ``shares_start`` with respect to the spans that ``events`` mark.
+    """Add ``n_overlaps`` and ``shares_start`` with respect to each stored stay's ``spans``.
 
-    A span overlaps a candidate if it starts by the candidate's last day, unless it also ends before
+    A span overlaps a candidate if it has begun by the candidate's last day, unless it was over by
     the candidate's first day.
     """
-    bounds = F.array("admission_date", last_covered_day())
-    probes = candidates.select("*", F.posexplode(bounds).alias("side", "day"))
-    stored = of_patients(stays, candidates).select("patient_id", F.inline(F.array(*events)))
-    counts = _running_counts(stored, probes.select("patient_id", "day").distinct())
-
-    at_start = F.col("side") == 0
-    signed_count = F.when(at_start, -F.col("ended_before")).otherwise(F.col("started_by"))
+    blocked = candidates.withColumn("block", F.floor(F.col("stay_no") / block_size))
+    probes = blocked.select("*", F.posexplode(F.array(*_covered_days())).alias("side", "day"))
+    events = _span_events(stays, spans, probes)
+
+    so_far = Window.partitionBy(_LANE).orderBy("day")
+    begins, at_start = F.col("begins"), F.col("side") == 0
+    n_begun, n_over = F.count_if(begins).over(so_far), F.count_if(~begins).over(so_far)
+    last_beginning = F.max(F.when(begins, F.col("day"))).over(so_far)
+    readings = {
+        "signed_count": F.when(at_start, -n_over).otherwise(n_begun),
+        "on_beginning": at_start & last_beginning.eqNullSafe(F.col("day")),
+    }
     return (
-        lookup_join(probes, counts, ["patient_id", "day"], "inner")
-        .groupBy(candidates.columns)
+        probes.unionByName(events, allowMissingColumns=True)
+        .withColumns(readings)
+        .where(begins.isNull())
+        .groupBy(blocked.columns)
         .agg(
-            F.sum(signed_count).alias("n_overlaps"),
-            F.bool_or(at_start & (F.col("starts") > 0)).alias("shares_start"),
+            F.sum("signed_count").alias("n_overlaps"),
+            F.bool_or("on_beginning").alias("shares_start"),
         )
     )
 
 
-def _running_counts(events: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each asked patient and day: spans that start on it, start by it and end before it."""
-    blanks = asked.withColumns({"starts": F.lit(0), "ends": F.lit(0), "is_asked": F.lit(True)})
-    so_far = Window.partitionBy("patient_id").orderBy("day")
+def _span_events(stays: DataFrame, spans: list[Span], probes: DataFrame) -> DataFrame:
+    """For each block, the days on which spans near its ``probes`` begin and are over."""
+    reach = probes.groupBy(_LANE).agg(F.min("day").alias("since"), F.max("day").alias("until"))
+    bounds = F.array(*(F.struct(first.alias("first"), last.alias("last")) for first, last in spans))
+    edges = F.posexplode(F.array("first", F.date_add("last", 1))).alias("edge", "day")
     return (
-        events.where(F.col("day").isNotNull())
-        .unionByName(blanks, allowMissingColumns=True)
-        .repartition("patient_id")
-        .groupBy("patient_id", "day")
-        .agg(
-            F.sum("starts").alias("starts"),
-            F.sum("ends").alias("ends"),
-            F.bool_or("is_asked").alias("is_asked"),
-        )
-        .withColumns(
-            {
-                "started_by": F.sum("starts").over(so_far),
-                "ended_before": F.sum("ends").over(so_far) - F.col("ends"),
-            }
-        )
-        .where("is_asked")
-        .select("patient_id", "day", "starts", "started_by", "ended_before")
+        stays.join(as_lookup(reach), "patient_id")
+        .select(*reach.columns, F.inline(bounds))
+        .where("last >= since AND first <= until")
+        .select(*_LANE, edges)
+        .select(*_LANE, "day", (F.col("edge") == 0).alias("begins"))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.draws import Draws
@@ -14,6 +14,11 @@ ROWS_PER_BUCKET = 10_000
 MAX_BUCKETS = 250_000
 
 
+def sample_draw(key: Sequence[str], seed: int = SEED) -> Column:
+    """A row's place in the queue, from 0 to 1. Every sample takes the lowest of each class."""
+    return Draws(seed, key).uniform("sample")
+
+
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     """The numbers of rows labelled 0 and 1."""
     return tuple(rows.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
@@ -23,7 +28,7 @@ def cap_per_class(
     rows: DataFrame, label: str, key: Sequence[str], n: int, seed: int = SEED
 ) -> DataFrame:
     """At most ``n`` random rows for each value of a 0/1 label. A smaller class is kept whole."""
-    drawn = _with_draw(rows, key, seed)
+    drawn = rows.withColumn("draw", sample_draw(key, seed))
     if is_ranked_before_shuffle(rows, n):
         return top_per_group(drawn, [label], ["draw", *key], n).select(rows.columns)
     drawn = materialise(drawn)
@@ -32,15 +37,11 @@ def cap_per_class(
 
 def balance_classes(rows: DataFrame, label: str, key: Sequence[str], seed: int = SEED) -> DataFrame:
     """All rows with the rarer value of a 0/1 label, and as many random rows with the other."""
-    drawn = materialise(_with_draw(rows, key, seed))
+    drawn = materialise(rows.withColumn("draw", sample_draw(key, seed)))
     sizes = class_sizes(drawn, label)
     return _lowest_draws(drawn, label, key, min(sizes), sum(sizes)).select(rows.columns)
 
 
-def _with_draw(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
-    return rows.withColumn("draw", Draws(seed, key).uniform("sample"))
-
-
 def _lowest_draws(
     drawn: DataFrame, label: str, key: Sequence[str], n: int, n_rows: int
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.risk import is_missing, is_out_of_range, is_storable, rag
-from wardcast.operators.skew import last_per_key
+from wardcast.operators.skew import as_lookup, last_per_key, with_presence
 from wardcast.schema import STAY_KEY
 
 SCORE_KEY = [*STAY_KEY, "scored_at"]
@@ -32,8 +32,9 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 def rescored_stays(stays: DataFrame, scores: DataFrame) -> DataFrame:
     """The stays whose risk ``scores`` changes, with the new risk. A stay has one score at most."""
+    new_risks = scores.select(*STAY_KEY, F.col("risk").alias("new_risk"))
     return (
-        stays.join(scores.select(*STAY_KEY, F.col("risk").alias("new_risk")), STAY_KEY)
+        stays.join(as_lookup(new_risks), STAY_KEY)
         .where(~F.col("risk").eqNullSafe(F.col("new_risk")))
         .withColumn("risk", F.col("new_risk"))
         .select(stays.columns)
@@ -55,7 +56,7 @@ def score_run_violations(scores: DataFrame, stays: DataFrame) -> DataFrame:
         "n_unknown_stay": F.when(F.col("is_known"), 0).otherwise(F.col("copies")),
     }
     return (
-        per_stay.join(stays.select(*STAY_KEY, F.lit(True).alias("is_known")), STAY_KEY, "left")
+        with_presence(per_stay, stays, STAY_KEY, "is_known")
         .groupBy("scored_at")
         .agg(F.sum("copies").alias("n_rows"), *(F.sum(n).alias(name) for name, n in faults.items()))
         .withColumn("is_clean", F.greatest(*faults) == 0)

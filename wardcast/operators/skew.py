@@ -17,25 +17,40 @@ def broadcast_if_small(lookup: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(lookup) if most_rows <= MAX_BROADCAST_ROWS else lookup
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join skewed ``rows`` to an aggregated ``lookup`` of unknown size.
+def as_lookup(side: DataFrame) -> DataFrame:
+    """Prepare the narrow and usually smaller ``side`` of a join, whose size is not known.
 
-    The lookup is written out and counted. A small one is broadcast, so ``rows`` is not shuffled. A
-    large one is joined by shuffle, and adaptive execution splits the hot partitions, which it
-    cannot do while a join side comes straight out of an aggregation on the join key.
+    Spark sizes a filtered or aggregated table by its input files. Unless that is small already, it
+    would shuffle the other side of the join before finding out that there was no need. So the rows
+    are written out and counted first, and broadcast if they are few.
+
+    If they are many the join shuffles, and adaptive execution splits its hot partitions, which it
+    cannot do while a side comes straight out of an aggregation on the join key.
     """
-    lookup = materialise(lookup)
-    return rows.join(broadcast_if_small(lookup, lookup.count()), list(on), how)
+    if _is_broadcast_anyway(side):
+        return side
+    side = materialise(side)
+    return broadcast_if_small(side, side.count())
+
+
+def _is_broadcast_anyway(side: DataFrame) -> bool:
+    plan = side._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``other``; not shuffled if those keys are few."""
+    keys = as_lookup(other.select(*key).distinct())
+    return rows.join(keys, list(key), "left_semi").select(rows.columns)
 
 
 def left_join_larger(rows: DataFrame, larger: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to a table that may be far larger.
 
     An outer join cannot broadcast its outer side, so it would always shuffle all of ``larger``. A
-    semi join can, whenever Spark finds ``rows`` small enough, and leaves only the matches.
+    semi join can, and leaves only the matches.
     """
-    key = list(key)
-    return rows.join(larger.join(rows.select(key), key, "left_semi"), key, "left")
+    return rows.join(with_keys_in(larger, rows, key), list(key), "left")
 
 
 def with_presence(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:

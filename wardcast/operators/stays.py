@@ -4,8 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.risk import is_out_of_range
-from wardcast.functions.stays import has_reversed_dates, is_discharged, is_open, last_covered_day
+from wardcast.functions.stays import (
+    has_reversed_dates,
+    is_discharged,
+    is_open,
+    last_covered_day,
+    open_end,
+)
 from wardcast.functions.timeline import earlier_stays, timeline
+from wardcast.operators.skew import with_keys_in
 from wardcast.policy import READMISSION_DAYS
 from wardcast.schema import STAY_KEY
 
@@ -21,7 +28,7 @@ def discharged_stays(stays: DataFrame) -> DataFrame:
 
 def of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """The ``rows`` whose patient occurs in ``patients``."""
-    return rows.join(patients.select("patient_id").distinct(), "patient_id", "left_semi")
+    return with_keys_in(rows, patients, ["patient_id"])
 
 
 def stay_anomalies(stays: DataFrame) -> DataFrame:
@@ -44,29 +51,31 @@ def without_overlaps(stays: DataFrame) -> DataFrame:
 
 def continuous_spells(stays: DataFrame) -> DataFrame:
     """One row for each unbroken period in hospital, made of stays that share a day."""
-    return (
-        _with_run_start(stays, continues=_overlaps_earlier(), name="spell_start")
-        .groupBy("patient_id", "spell_start")
-        .agg(
-            F.when(~F.bool_or(is_open()), F.max(last_covered_day())).alias("spell_end"),
-            F.count("*").alias("n_stays"),
-            F.min_by("is_emergency", "admission_date").alias("starts_as_emergency"),
-        )
+    covered_until = F.max(last_covered_day()).over(timeline())
+    marked = stays.withColumns({"continues": _overlaps_earlier(), "until": covered_until})
+    return _last_of_each_run(marked).select(
+        "patient_id",
+        F.col("first.admission_date").alias("spell_start"),
+        F.nullif("until", open_end()).alias("spell_end"),
+        "n_stays",
+        F.col("first.is_emergency").alias("starts_as_emergency"),
     )
 
 
 def readmission_chains(stays: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """One row for each run of emergency returns, each within ``days`` of the previous admission."""
     gap = F.datediff("admission_date", F.lag("admission_date").over(timeline()))
+    continues = F.col("is_emergency") & F.coalesce(gap <= days, F.lit(False))
     return (
-        _with_run_start(stays, continues=F.col("is_emergency") & (gap <= days), name="chain_start")
-        .groupBy("patient_id", "chain_start")
-        .agg(
-            F.max("admission_date").alias("last_admission_date"),
-            (F.count("*") - 1).alias("n_readmissions"),
-            F.max_by(is_open(), "admission_date").alias("ends_open"),
+        _last_of_each_run(stays.withColumn("continues", continues))
+        .where(F.col("n_stays") > 1)
+        .select(
+            "patient_id",
+            F.col("first.admission_date").alias("chain_start"),
+            F.col("admission_date").alias("last_admission_date"),
+            (F.col("n_stays") - 1).alias("n_readmissions"),
+            is_open().alias("ends_open"),
         )
-        .where(F.col("n_readmissions") > 0)
     )
 
 
@@ -75,7 +84,20 @@ def _overlaps_earlier() -> Column:
     return F.coalesce(covered_until >= F.col("admission_date"), F.lit(False))
 
 
-def _with_run_start(stays: DataFrame, continues: Column, name: str) -> DataFrame:
-    """Add the first admission date of each stay's run; a stay that ``continues`` joins the last."""
-    own_start = F.when(continues, None).otherwise(F.col("admission_date"))
-    return stays.withColumn(name, own_start).withColumn(name, F.max(name).over(timeline()))
+def _last_of_each_run(stays: DataFrame) -> DataFrame:
+    """The last stay of each run, with the run's ``first`` stay and its ``n_stays``.
+
+    A stay marked ``continues`` belongs to the run of the one before it. Most runs are a single
+    stay, so carrying values along the timeline is much cheaper than grouping by run.
+    """
+    own = F.struct("position", "admission_date", "is_emergency")
+    run = {
+        "first": F.last(F.when(~F.col("continues"), own), ignorenulls=True).over(timeline()),
+        "is_last": ~F.lead("continues", default=False).over(timeline()),
+    }
+    return (
+        stays.withColumn("position", F.row_number().over(timeline()))
+        .withColumns(run)
+        .where("is_last")
+        .withColumn("n_stays", (F.col("position") - F.col("first.position") + 1).cast("long"))
+    )

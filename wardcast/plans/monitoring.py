@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.model.calibration import isotonic_calibration
+from wardcast.model.calibration import Calibration, expected_readmissions
 from wardcast.operators import accuracy, predictors, sketches
 from wardcast.policy import AS_OF
 from wardcast.sources.inputs import read_admissions, read_scores
@@ -25,11 +25,34 @@ def score_roc_area(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -
     return accuracy.roc_area_by_year(read_admissions(spark, data_dir), as_of)
 
 
+def roc_area_by_patient_group(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Check whether stored risks rank some ages or kinds of admission worse than others."""
+    return accuracy.roc_area_by_patient_group(read_admissions(spark, data_dir), as_of)
+
+
+def risk_threshold_tradeoffs(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Weigh workload against readmissions caught for every possible Amber or Red limit."""
+    return accuracy.threshold_tradeoffs(read_admissions(spark, data_dir), as_of)
+
+
 def recalibrate_stored_risk(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Translate each stored risk into the readmission rate that it has really stood for."""
-    return isotonic_calibration(accuracy.final_outcomes(read_admissions(spark, data_dir), as_of))
+    calibration = Calibration.fit(accuracy.final_outcomes(read_admissions(spark, data_dir), as_of))
+    return calibration.apply(calibration.counts)
+
+
+def expected_readmissions_by_postcode(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Forecast each postcode's readmissions from the recalibrated risks of its open stays."""
+    stays = read_admissions(spark, data_dir)
+    return expected_readmissions(stays, Calibration.fit(accuracy.final_outcomes(stays, as_of)))
 
 
 def predictor_drift(spark: SparkSession, data_dir: str) -> DataFrame:

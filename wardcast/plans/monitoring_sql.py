@@ -18,18 +18,43 @@ SELECT least(floor(risk * 10), 9)::INT AS risk_bin, count(*) AS n_stays, avg(ris
 FROM {FINAL_OUTCOMES} WHERE risk BETWEEN 0 AND 1 GROUP BY risk_bin
 """
 
-ROC_AREA_BY_YEAR = f"""
-WITH ranked AS (
-    SELECT year(admission_date)::INT AS admission_year, readmitted_30d,
-        (rank() OVER by_risk + count(*) OVER by_risk) / 2 AS midrank
-    FROM {FINAL_OUTCOMES} WHERE risk IS NOT NULL
-    WINDOW by_risk AS (PARTITION BY year(admission_date) ORDER BY risk)
+
+def _roc_area_by(**groups: str) -> str:
+    names = ", ".join(groups)
+    return f"""
+        WITH scored AS (
+            SELECT {", ".join(f"{value} AS {name}" for name, value in groups.items())},
+                risk, readmitted_30d
+            FROM {FINAL_OUTCOMES} WHERE risk IS NOT NULL
+        ),
+        ranked AS (
+            SELECT *, (rank() OVER by_risk + count(*) OVER by_risk) / 2 AS midrank FROM scored
+            WINDOW by_risk AS (PARTITION BY {names} ORDER BY risk)
+        )
+        SELECT {names}, sum(readmitted_30d)::BIGINT AS n_positive,
+            count(*) - n_positive AS n_negative,
+            (sum(midrank * readmitted_30d) - n_positive * (n_positive + 1) / 2)
+                / nullif(n_positive * n_negative, 0) AS roc_area
+        FROM ranked GROUP BY {names}
+    """
+
+
+ROC_AREA_BY_YEAR = _roc_area_by(admission_year="year(admission_date)::INT")
+
+ROC_AREA_BY_PATIENT_GROUP = _roc_area_by(
+    age_from="floor(age / 10)::BIGINT * 10", is_emergency="is_emergency"
 )
-SELECT admission_year, sum(readmitted_30d)::BIGINT AS n_positive,
-    count(*) - n_positive AS n_negative,
-    (sum(midrank * readmitted_30d) - n_positive * (n_positive + 1) / 2)
-        / nullif(n_positive * n_negative, 0) AS roc_area
-FROM ranked GROUP BY admission_year
+
+THRESHOLD_TRADEOFFS = f"""
+WITH scored AS (SELECT risk, readmitted_30d FROM {FINAL_OUTCOMES} WHERE risk BETWEEN 0 AND 1)
+SELECT step / 100 AS threshold, count(*) AS n_flagged,
+    count(*) / (SELECT count(*) FROM scored) AS share_flagged,
+    sum(readmitted_30d) / (SELECT nullif(sum(readmitted_30d), 0) FROM scored) AS sensitivity,
+    avg(readmitted_30d) AS positive_predictive_value,
+    (sum(readmitted_30d) - sum(1 - readmitted_30d) * step / (100 - step))
+        / (SELECT count(*) FROM scored) AS net_benefit
+FROM range(100) steps(step) JOIN scored ON risk >= step / 100
+GROUP BY step HAVING step = 99 OR min(risk) < (step + 1) / 100
 """
 
 _LIVE = f"(SELECT * FROM {STAYS} WHERE postcode IN (SELECT postcode FROM {OPEN_STAYS}))"

@@ -74,9 +74,9 @@ class Table:
         """Make ``rows`` the whole table."""
         self._commit(REPLACE, rows.to(self.schema), tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows``, whose keys the caller knows to be new."""
-        self._commit(APPEND, _as_change(rows, self.schema), tag)
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add ``rows``, whose keys the caller knows to be new, and return them as written."""
+        return self._scan([self._commit(APPEND, _as_change(rows, self.schema), tag)], self.schema)
 
     def upsert(
         self,

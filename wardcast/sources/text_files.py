@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.operators.skew import lookup_join
+from wardcast.operators.skew import as_lookup
 from wardcast.scratch import materialise
 
 _SPLIT = ["file_path", "file_block_start"]
@@ -28,6 +28,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
         .select(*_SPLIT, (lines_so_far - F.col("last_position")).alias("offset"))
     )
-    return lookup_join(lines, offsets, _SPLIT, "inner").select(
+    return lines.join(as_lookup(offsets), _SPLIT).select(
         (F.col("position") + F.col("offset")).alias("line_id"), "file_name", "line_text"
     )

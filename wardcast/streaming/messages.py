@@ -11,7 +11,7 @@ from wardcast.operators.feed import valid_messages, with_refusal_reason
 from wardcast.operators.history import with_history_from
 from wardcast.operators.reports import with_rag
 from wardcast.operators.stays import open_stays
-from wardcast.streaming.pruning import earliest_admission, history_from
+from wardcast.streaming.pruning import earliest, history_from
 from wardcast.streaming.runner import Stream
 
 
@@ -35,7 +35,7 @@ def score_arrivals(
     """
 
     def score(batch: DataFrame, tag: str) -> None:
-        subjects = with_history_from(batch, history_from(stored, earliest_admission(batch)))
+        subjects = with_history_from(batch, history_from(stored, earliest(batch)))
         stream.warehouse["arrival_scores"].append(with_rag(model.score(subjects)), tag)
 
     arrivals = open_stays(valid_messages(messages)).select(

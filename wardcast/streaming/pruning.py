@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wardcast.operators.history import LOOK_BACK_MONTHS
 
 
-def earliest_admission(batch: DataFrame) -> Column:
-    """The batch's first admission date as a literal. If it has none, null selects no stays."""
-    day_number = batch.agg(F.unix_date(F.min("admission_date"))).first()[0]
-    return F.date_from_unix_date(F.lit(day_number).cast("int"))
+def earliest(batch: DataFrame, name: str = "admission_date") -> Column:
+    """The batch's first date or time as a literal. If it has none, null selects no rows."""
+    text = batch.agg(F.min(name).cast("string")).first()[0]
+    return F.lit(text).cast(batch.schema[name].dataType)
 
 
 def admitted_from(stays: DataFrame, day: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from wardcast.operators.reports import with_rag
 from wardcast.operators.scores import latest_scores, storable_scores
 from wardcast.operators.stays import open_stays
 from wardcast.schema import STAY_KEY
-from wardcast.scratch import staged
+from wardcast.streaming.pruning import earliest
 from wardcast.streaming.runner import Stream
 
 WINDOW_DAYS = 7
@@ -86,16 +86,13 @@ def flag_unscored(stream: Stream, messages: DataFrame, scores: DataFrame) -> Non
 
     def update(batch: DataFrame, tag: str) -> None:
         is_message = F.col("message_id").isNotNull()
-        times.append(score_times(batch.where(~is_message)), tag)
-
-        arrived = batch.where(is_message).select(*names, F.lit(False).alias("is_listed"))
-        listed = flagged.read().withColumn("is_listed", F.lit(True))
-        pending = arrived.union(listed).groupBy(names).agg(F.max("is_listed").alias("is_listed"))
-        relevant_times = times.read().join(pending, STAY_KEY, "left_semi")
-        with staged(with_coverage(pending, relevant_times)) as judged:
-            is_listed, is_covered = F.col("is_listed"), F.col("is_covered")
-            struck_off = judged.where(is_listed & is_covered)
-            flagged.upsert(judged.where(~is_listed & ~is_covered), tag, delete=struck_off)
+        new_times = times.append(score_times(batch.where(~is_message)), tag)
+        struck_off = with_coverage(flagged.read(), new_times).where("is_covered")
+
+        arrived = batch.where(is_message).select(names)
+        recent_times = times.read().where(F.col("latest") >= earliest(arrived, "sent_at"))
+        unscored = with_coverage(arrived.distinct(), recent_times).where("NOT is_covered")
+        flagged.upsert(unscored, tag, delete=struck_off)
 
     in_hospital = open_stays(valid_messages(messages)).select(names)
     scored = storable_scores(scores).select(*STAY_KEY, "scored_at")

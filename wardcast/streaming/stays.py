@@ -16,7 +16,7 @@ from wardcast.operators.feed import (
 from wardcast.operators.history import subject_features
 from wardcast.operators.stays import discharged_stays, of_patients, open_stays
 from wardcast.policy import READMISSION_DAYS
-from wardcast.streaming.pruning import admitted_from, earliest_admission, history_from
+from wardcast.streaming.pruning import admitted_from, earliest, history_from
 from wardcast.streaming.runner import Stream
 
 
@@ -26,7 +26,7 @@ def upsert_admissions(stream: Stream, messages: DataFrame) -> None:
 
     def upsert(batch: DataFrame, tag: str) -> None:
         stream.private["latest_messages"].upsert(batch, tag)
-        recent = admitted_from(admissions.read(), earliest_admission(batch))
+        recent = admitted_from(admissions.read(), earliest(batch))
         admissions.upsert(changed_stays(recent, batch), tag)
 
     stream.run(latest_messages(messages), "update", upsert)
@@ -59,7 +59,7 @@ def maintain_subject_features(stream: Stream, messages: DataFrame, stored: DataF
 
     def update(batch: DataFrame, tag: str) -> None:
         reported.upsert(batch, tag)
-        since = earliest_admission(batch)
+        since = earliest(batch)
         known, latest = (
             of_patients(history_from(rows, since), batch) for rows in (stored, reported.read())
         )
@@ -81,7 +81,7 @@ def raise_alerts(stream: Stream, messages: DataFrame, stored: DataFrame) -> None
 
     def update(batch: DataFrame, tag: str) -> None:
         reported.upsert(batch, tag)
-        since = earliest_admission(batch)
+        since = earliest(batch)
         known, latest = (
             of_patients(admitted_from(rows, F.date_sub(since, READMISSION_DAYS)), batch)
             for rows in (stored, reported.read())
