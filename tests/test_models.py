@@ -179,7 +179,7 @@ def test_subjects_are_scored_beside_their_true_features(spark, awkward_dir, out_
     scored = learning.score_subjects(spark, awkward_dir, out_dir)
     assert_same_rows(scored.drop("risk"), run_sql(awkward_dir, features_sql.SUBJECT_FEATURES))
     assert as_pandas(scored)["risk"].between(0, 1).all()
-    assert not ModelStore(Folder(spark, f"{out_dir}/models")).is_empty()
+    assert_same_rows(learning.score_subjects(spark, awkward_dir, out_dir, reuse_model=True), scored)
 
 
 def test_a_stored_encoding_applies_to_other_rows(spark, awkward_dir, held_out, out_dir):
@@ -336,7 +336,7 @@ def test_expected_readmissions_add_up_the_rates_seen_at_each_risk(spark, tmp_pat
 def test_a_risk_on_a_threshold_is_flagged_by_it(spark):
     stays = frame(spark, [stay(i, "2024-01-01", "2024-01-02", risk=i / 100) for i in range(100)])
     found = tuples(accuracy.threshold_tradeoffs(stays), "threshold", "n_flagged")
-    assert found == [(i / 100, 100 - i) for i in range(100)]
+    assert sorted(found) == [(i / 100, 100 - i) for i in range(100)]
 
 
 @pytest.mark.parametrize("risks_per_slice", [7, 100_000])

@@ -78,6 +78,13 @@ def test_a_tagged_write_happens_once_even_after_compaction(table, rows):
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_replacing_the_table_forgets_the_work_done_on_it(table, rows):
+    table.append(rows((1, "a")), "batch.1")
+    table.replace(rows((2, "b")))
+    table.append(rows((1, "a")), "batch.1")
+    assert tuples(table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_a_tag_cannot_leave_the_folder(table, rows):
     with pytest.raises(ValueError, match="tag"):
         table.append(rows((1, "a")), "../elsewhere")

@@ -2,9 +2,11 @@
 
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_MARKER = "_SUCCESS"
+
 
 class Folder:
     """A path on HDFS, an object store or a local disk. It need not exist."""
@@ -19,22 +21,33 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """Paths under this folder that match ``pattern``, in name order."""
-        matches = self._fs.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(match.getPath().toString() for match in matches)
+    def names(self) -> list[str]:
+        """The sorted names of what this folder holds; none if it does not exist."""
+        if not self.exists():
+            return []
+        # Joined in the JVM, because fetching entries one by one takes a round trip for each.
+        entries = self._fs.listStatus(self._hadoop_path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def is_complete(self) -> bool:
+        """Whether the folder has the marker that is written last."""
+        return (self / _MARKER).exists()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in this folder."""
-        self._fs.createNewFile((self / name)._hadoop_path)
+    def mark_complete(self) -> None:
+        self._fs.createNewFile((self / _MARKER)._hadoop_path)
 
     def size(self) -> int:
         """Total bytes of the files under this folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _fs(self) -> JavaObject:

@@ -5,8 +5,6 @@ from pyspark.ml import PipelineModel
 from wardcast.filesystem import Folder
 from wardcast.model.training import RiskModel
 
-_MARKER = "_SUCCESS"
-
 
 class ModelStore:
     """Each model gets a new folder, and counts only once it has been saved completely."""
@@ -15,20 +13,23 @@ class ModelStore:
         self.folder = folder
 
     def is_empty(self) -> bool:
-        return not self._saved()
+        return self._newest() is None
 
     def save(self, model: RiskModel) -> None:
-        numbers = [int(path.rpartition("/")[2]) for path in self.folder.glob("[0-9]" * 8)]
-        target = self.folder / f"{max(numbers, default=0) + 1:08d}"
+        target = self.folder / f"{max(map(int, self._numbers()), default=0) + 1:08d}"
         model.fitted.save(target.path)
-        target.touch(_MARKER)
+        target.mark_complete()
 
     def load(self) -> RiskModel:
         """The model that was saved last."""
-        saved = self._saved()
-        if not saved:
+        newest = self._newest()
+        if newest is None:
             raise FileNotFoundError(f"No model has been saved in {self.folder.path}.")
-        return RiskModel(PipelineModel.load(saved[-1]))
+        return RiskModel(PipelineModel.load(newest.path))
+
+    def _numbers(self) -> list[str]:
+        return [name for name in self.folder.names() if name.isdecimal()]
 
-    def _saved(self) -> list[str]:
-        return [path.removesuffix(f"/{_MARKER}") for path in self.folder.glob(f"*/{_MARKER}")]
+    def _newest(self) -> Folder | None:
+        folders = (self.folder / number for number in reversed(self._numbers()))
+        return next((folder for folder in folders if folder.is_complete()), None)

@@ -12,6 +12,8 @@ from wardcast.operators.scores import highest_per_run
 PATIENT_SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
+# Sketches of a whole table are merged in two steps, so that no task receives them all.
+MERGE_BRANCHES = 256
 
 
 def patient_sketches(stays: DataFrame) -> DataFrame:
@@ -84,12 +86,23 @@ def frequent_patients(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """
     # The sketch's error is below 3.5 over the number of ids it tracks: an eighth of the share.
     n_tracked, n_listed = math.ceil(28 / share), math.ceil(2 / share)
-    summary = rows.where(F.col("patient_id").isNotNull()).agg(
-        F.count("*").alias("n_rows"),
-        F.expr(f"approx_top_k(patient_id, {n_listed}, {n_tracked})").alias("top"),
+    partial_summaries = (
+        rows.where(F.col("patient_id").isNotNull())
+        .withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr(f"approx_top_k_accumulate(patient_id, {n_tracked})").alias("sketch"),
+        )
+    )
+    # Combining no sketches is an error, so the total is a group that only exists if there are any.
+    summary = partial_summaries.groupBy(F.lit("all")).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"),
     )
+    top = F.expr(f"approx_top_k_estimate(sketch, {n_listed})")
     return (
-        summary.select("n_rows", F.inline("top").alias("patient_id", "approx_rows"))
+        summary.select("n_rows", F.inline(top).alias("patient_id", "approx_rows"))
         .where(F.col("approx_rows") >= F.col("n_rows") * (0.75 * share))
         .drop("n_rows")
     )

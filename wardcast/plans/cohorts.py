@@ -49,7 +49,7 @@ def training_candidates(
 ) -> DataFrame:
     """Write ``training_candidates``: every stay that the training set could be drawn from."""
     candidates = cohorts.training_candidates(read_admissions(spark, data_dir))
-    return Warehouse(spark, out_dir).publish("training_candidates", candidates)
+    return Warehouse(spark, out_dir)["training_candidates"].replace(candidates)
 
 
 def balanced_training_sample(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:

@@ -22,7 +22,7 @@ def stay_history_features(
 ) -> DataFrame:
     """Write ``stay_history``: the features that every stay had on its day of admission."""
     features = history.stay_features(read_admissions(spark, data_dir))
-    return Warehouse(spark, out_dir).publish("stay_history", features)
+    return Warehouse(spark, out_dir)["stay_history"].replace(features)
 
 
 def incremental_feature_refresh(

@@ -24,7 +24,7 @@ def encode_predictors(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     stays = read_admissions(spark, data_dir)
     fitted = PredictorEncoding.fit(discharged_stays(stays))
-    vocabulary = Warehouse(spark, out_dir).publish("postcode_vocabulary", fitted.vocabulary)
+    vocabulary = Warehouse(spark, out_dir)["postcode_vocabulary"].replace(fitted.vocabulary)
     return PredictorEncoding(vocabulary).named_features(subject_features(stays))
 
 
@@ -44,11 +44,21 @@ def model_leaderboard(
 
 
 def score_subjects(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tune: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tune: bool = False,
+    reuse_model: bool = False,
 ) -> DataFrame:
-    """Train a model, save it in ``models``, and score the open stays with the saved copy."""
-    stays = read_admissions(spark, data_dir)
-    return scoring.train_and_score(stays, tune, _model_store(spark, out_dir))
+    """Train a model, save it in ``models``, and score the open stays with the saved copy.
+
+    With ``reuse_model`` nothing is trained, and the model that was saved last does the scoring.
+    """
+    stays, store = read_admissions(spark, data_dir), _model_store(spark, out_dir)
+    if reuse_model:
+        return scoring.score_subjects(store.load(), subject_features(stays))
+    return scoring.train_and_score(stays, tune, store)
 
 
 def score_with_full_history(spark: SparkSession, data_dir: str) -> DataFrame:

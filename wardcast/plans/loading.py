@@ -67,4 +67,4 @@ def load_admissions_export(
     warehouse = Warehouse(spark, out_dir)
     with staged(exports.parse_lines(read_export_lines(spark, data_dir, text_files))) as parsed:
         warehouse["quarantined_lines"].replace(exports.rejected_lines(parsed))
-        return warehouse.publish("admissions", exports.exported_stays(parsed))
+        return warehouse["admissions"].replace(exports.exported_stays(parsed))

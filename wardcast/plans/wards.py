@@ -70,7 +70,7 @@ def approx_patients_by_postcode(
     other set of years or postcodes without the stays.
     """
     yearly = sketches.patient_sketches(read_admissions(spark, data_dir))
-    stored = Warehouse(spark, out_dir).publish("patient_sketches", yearly)
+    stored = Warehouse(spark, out_dir)["patient_sketches"].replace(yearly)
     return sketches.patients_by_postcode(stored)
 
 

@@ -6,11 +6,11 @@ few rows without rewriting all. Here every write instead goes to a new numbered
     admissions/00000001-replace/        all rows
     admissions/00000002-append/         further rows
     admissions/00000003-upsert-<tag>/   rows that replace or delete those with their key
+    admissions/00000004-compact/        all of the above, folded together
 
 A commit counts once Spark has put its ``_SUCCESS`` marker there, so a stopped write changes
-nothing. Readers combine the last ``replace`` with the commits after it, and nothing is ever
-removed, so a DataFrame keeps showing the table as it was when it was read. A table has one writer
-at a time.
+nothing. Readers combine the last full copy with the commits after it. Nothing is ever removed, so
+a DataFrame keeps showing the table as it was when it was read. A table has one writer at a time.
 """
 
 import re
@@ -24,28 +24,28 @@ from wardcast.filesystem import Folder
 from wardcast.operators.skew import last_per_key
 from wardcast.schema import BOOLEAN, LONG, columns, no_rows
 
-REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
+REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 
 # Upserts are folded into a new full copy once there are this many and they have reached this share
 # of its bytes. The share keeps the cost of rewriting in proportion to the changes.
 COMPACTION_COMMITS = 8
 COMPACTION_SHARE = 0.2
 
-_TAG = r"[\w.-]+"
-_COMMIT_PATH = re.compile(rf".*/(?P<number>\d+)-(?P<kind>{REPLACE}|{APPEND}|{UPSERT})(-{_TAG})?")
+_COMMIT_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(-(?P<tag>[\w.-]+))?")
 
 
 class Commit(NamedTuple):
     number: int
     kind: str
-    path: str
+    tag: str | None
+    folder: Folder
 
 
 class Table:
     """The table in ``folder``. Only :meth:`upsert` needs a ``key``.
 
-    Each write may carry a ``tag`` that names the piece of work. A write whose tag has been
-    committed is skipped, which makes it safe to repeat after a stop.
+    Each write may carry a ``tag`` that names the piece of work. A write is skipped if the table
+    already :meth:`has` its tag, which makes it safe to repeat after a stop.
     """
 
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str] = ()):
@@ -54,10 +54,11 @@ class Table:
         self.key = list(key)
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return any(commit.folder.is_complete() for commit in self._newest_first())
 
     def has(self, tag: str) -> bool:
-        return bool(self._commits(tag))
+        """Whether work with this tag was committed, and the table not replaced since."""
+        return self._find(tag) is not None
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has never been written."""
@@ -70,9 +71,9 @@ class Table:
         untouched = rows.join(changed.select(self.key), self.key, "left_anti")
         return newest.where("NOT _deleted").drop("_commit", "_deleted").unionByName(untouched)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(REPLACE, rows.to(self.schema), tag)
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
+        return self._scan([self._commit(REPLACE, rows.to(self.schema), tag)], self.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, whose keys the caller knows to be new, and return them as written."""
@@ -87,12 +88,12 @@ class Table:
     ) -> DataFrame:
         """Replace or add ``rows`` by key and drop the keys in ``delete``. No key may come twice.
 
-        Returns ``rows`` as they were written. ``notes`` names further columns of theirs, which are
-        kept in the commit as a record of the change without becoming part of the table.
+        Returns ``rows`` as written. ``notes`` names further columns of theirs, which are kept in
+        the commit as a record of the change without becoming part of the table.
         """
         if not self.key:
             raise ValueError(f"The table {self.folder.path} has no key.")
-        schema = columns(self.schema, rows.select(list(notes)).schema) if notes else self.schema
+        schema = columns(self.schema, **{name: rows.schema[name].dataType for name in notes})
         change = _as_change(rows, schema)
         if delete is not None:
             deletions = delete.selectExpr(*self.key, "true AS _deleted")
@@ -103,67 +104,69 @@ class Table:
         return written.where("NOT _deleted").drop("_deleted")
 
     def compact(self) -> None:
-        """Write the current rows as one full copy, so that reading them needs no join."""
-        if self._current_commits()[1]:
-            self.replace(self.read())
+        """Write the current rows as one full copy, so that reading them is a plain scan."""
+        plain, changes = self._current_commits()
+        if changes or len(plain) > 1:
+            self._commit(COMPACT, self.read(), None)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. Their owner may remove them between jobs."""
         plain, changes = self._current_commits()
         oldest_needed = min((commit.number for commit in plain + changes), default=0)
-        return [commit.path for commit in self._attempts() if commit.number < oldest_needed]
+        return [old.folder.path for old in self._newest_first() if old.number < oldest_needed]
 
     def _commit(self, kind: str, rows: DataFrame, tag: str | None) -> Commit:
-        if tag is not None and (done := self._commits(tag)):
-            return done[0]
-        number = max((commit.number for commit in self._attempts()), default=0) + 1
-        path = f"{self.folder.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
-        if kind != REPLACE:
-            rows = rows.selectExpr("*", f"{number}L AS _commit")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return Commit(number, kind, path)
-
-    def _attempts(self) -> list[Commit]:
-        """All commits that were begun, whether or not they finished."""
-        return _parse(self.folder.glob("*"))
-
-    def _commits(self, tag: str | None = None) -> list[Commit]:
-        """The finished commits, or only the one with ``tag``."""
-        if tag is not None and not re.fullmatch(_TAG, tag):
+        if tag and (done := self._find(tag)):
+            return done
+        number = max((commit.number for commit in self._newest_first()), default=0) + 1
+        name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A tag consists of letters, digits, '_', '.' and '-', not {tag!r}.")
-        name = "*" if tag is None else f"*-{{{REPLACE},{APPEND},{UPSERT}}}-{tag}"
-        markers = self.folder.glob(f"{name}/_SUCCESS")
-        return _parse([marker.removesuffix("/_SUCCESS") for marker in markers])
+        if kind in (APPEND, UPSERT):
+            rows = rows.selectExpr("*", f"{number}L AS _commit")
+        target = self.folder / name
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(target.path)
+        return Commit(number, kind, tag, target)
+
+    def _newest_first(self) -> list[Commit]:
+        """All commits that were begun, whether or not they are complete."""
+        names = filter(None, map(_COMMIT_NAME.fullmatch, reversed(self.folder.names())))
+        return [Commit(int(n["number"]), n["kind"], n["tag"], self.folder / n[0]) for n in names]
+
+    def _find(self, tag: str) -> Commit | None:
+        for commit in self._newest_first():
+            if (commit.tag == tag or commit.kind == REPLACE) and commit.folder.is_complete():
+                return commit if commit.tag == tag else None
+        return None
 
     def _current_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The commits since the last replace, split before the first upsert."""
-        plain, changes = [], []
-        for commit in self._commits():
-            if commit.kind == REPLACE:
-                plain, changes = [], []
-            (changes if changes or commit.kind == UPSERT else plain).append(commit)
-        return plain, changes
+        """The complete commits from the last full copy on, split before the first upsert."""
+        current = []
+        for commit in self._newest_first():
+            if commit.folder.is_complete():
+                current.insert(0, commit)
+                if commit.kind in (REPLACE, COMPACT):
+                    break
+        split = next((i for i, commit in enumerate(current) if commit.kind == UPSERT), len(current))
+        return current[:split], current[split:]
 
     def _scan(self, commits: list[Commit], schema: StructType) -> DataFrame:
         spark = self.folder.spark
         if not commits:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+        return spark.read.schema(schema).parquet(*(commit.folder.path for commit in commits))
 
     def _is_compaction_due(self) -> bool:
         plain, changes = self._current_commits()
         if len(changes) < COMPACTION_COMMITS:
             return False
-        return self._size(changes) >= COMPACTION_SHARE * self._size(plain)
-
-    def _size(self, commits: list[Commit]) -> int:
-        return sum(Folder(self.folder.spark, commit.path).size() for commit in commits)
+        return _size(changes) >= COMPACTION_SHARE * _size(plain)
 
 
 def _as_change(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema).selectExpr("*", "false AS _deleted")
 
 
-def _parse(paths: list[str]) -> list[Commit]:
-    matches = filter(None, map(_COMMIT_PATH.fullmatch, paths))
-    return sorted(Commit(int(match["number"]), match["kind"], match[0]) for match in matches)
+def _size(commits: list[Commit]) -> int:
+    return sum(commit.folder.size() for commit in commits)

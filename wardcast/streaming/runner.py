@@ -55,7 +55,7 @@ class Stream:
     @property
     def private(self) -> Warehouse:
         """Where the checkpoint goes, and any table that only this stream needs."""
-        return Warehouse(self.warehouse.spark, self.warehouse.path(f"streams/{self.name}"))
+        return Warehouse(self.warehouse.spark, (self.warehouse.folder / "streams" / self.name).path)
 
     def read(self, data_dir: str, table: str) -> DataFrame:
         options = {"maxFilesPerTrigger": self.pace.files_per_batch}
@@ -78,7 +78,7 @@ class Stream:
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_staged)
         writer = writer.trigger(**self.pace.trigger())
         with _defaults(spark, _STATE_DEFAULTS):
-            query = writer.start(checkpointLocation=self.private.path("checkpoint"))
+            query = writer.start(checkpointLocation=(self.private.folder / "checkpoint").path)
         try:
             query.awaitTermination()
         finally:
