@@ -20,7 +20,7 @@ from tests.support import (
     write_tables,
 )
 from wardcast.filesystem import Folder
-from wardcast.model import interpretation, validation
+from wardcast.model import explanation, odds, validation
 from wardcast.model.encoding import PredictorEncoding
 from wardcast.model.selection import Candidate, train_model
 from wardcast.model.store import ModelStore
@@ -156,13 +156,13 @@ def test_leaderboard_hands_on_a_model_whose_risks_are_explained(spark, medium_di
     winner = ModelStore(Folder(spark, f"{out_dir}/models")).load()
     scored = winner.score(features.subject_features(spark, medium_dir)).select(*STAY_KEY, "risk")
     explained = learning.explain_subject_risk(spark, medium_dir, out_dir)
-    assert explained.dtypes == no_rows(spark, interpretation.EXPLANATION).dtypes
+    assert explained.dtypes == no_rows(spark, explanation.EXPLANATION).dtypes
     assert_same_rows(explained.where("contribution_rank = 1").select(*STAY_KEY, "risk"), scored)
 
 
 def test_contributions_add_up_and_point_to_the_planted_cause(model, examples, held_out):
-    baseline = interpretation.typical_patient(examples)
-    parts = as_pandas(interpretation.explain_risk(model, held_out.drop(LABEL), baseline))
+    baseline = explanation.typical_patient(examples)
+    parts = as_pandas(explanation.explain_risk(model, held_out.drop(LABEL), baseline))
     per_stay = parts.groupby("patient_id")
 
     assert per_stay["contribution_rank"].apply(sorted).eq([list(range(1, 17))] * 400).all()
@@ -286,11 +286,11 @@ def test_odds_ratios_match_newtons_method(spark, request, data):
     beta = ridge_by_newton(inputs, rows[LABEL].to_numpy(), 0.0005)
     expected = dict(zip([*NUMERIC_PREDICTORS, "intercept"], np.exp(beta), strict=True))
     found = dict(tuples(learning.readmission_odds_ratios(spark, data_dir)))
-    assert found == pytest.approx(expected, rel=1e-6)
+    assert found == pytest.approx(expected, rel=1e-11)
 
 
 def test_a_constant_predictor_has_odds_ratio_one(examples):
-    found = dict(tuples(interpretation.odds_ratios(examples.withColumn("age", F.lit(73)))))
+    found = dict(tuples(odds.odds_ratios(examples.withColumn("age", F.lit(73)))))
     assert found["age"] == found["history_dementia"] == 1
 
 

@@ -1,19 +1,13 @@
-"""What drives risk: across the whole population, and for each patient."""
+"""Which predictors drive the risk of each patient, and by how much."""
 
-import math
-
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.model.training import WEIGHT, RiskModel, count_patterns, spread, to_patterns
+from wardcast.model.training import RiskModel
 from wardcast.schema import (
     DOUBLE,
     FEATURES,
     INT,
-    LABEL,
     NUMERIC_PREDICTORS,
     PREDICTORS,
     STAY_ID,
@@ -21,11 +15,6 @@ from wardcast.schema import (
     STRING,
     columns,
 )
-from wardcast.scratch import staged
-
-# Weight of the sum of squared coefficients against the mean log loss.
-RIDGE_PENALTY = 0.0005
-YEARS_PER_AGE_UNIT = 10
 
 EXPLANATION = columns(
     STAY_ID,
@@ -40,35 +29,6 @@ EXPLANATION = columns(
 )
 
 
-def odds_ratios(examples: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
-    """The adjusted odds ratio of each numeric predictor, with age in decades, and the base odds.
-
-    There are no rows unless ``examples`` has both labels.
-    """
-    terms = {}
-    with staged(to_patterns(examples, NUMERIC_PREDICTORS)) as patterns:
-        n_patterns, n_negative, n_positive = count_patterns(patterns)
-        if n_negative and n_positive:
-            rows = spread(patterns, n_patterns).withColumn("age", F.col("age") / YEARS_PER_AGE_UNIT)
-            assembler = VectorAssembler(inputCols=NUMERIC_PREDICTORS, outputCol="features")
-            # MLlib halves regParam. With no tolerance it stops only when the loss no longer falls.
-            fitted = LogisticRegression(
-                labelCol=LABEL,
-                weightCol=WEIGHT,
-                regParam=2 * penalty,
-                standardization=False,
-                tol=0.0,
-                maxIter=1_000,
-            ).fit(assembler.transform(rows))
-            terms = dict(zip(NUMERIC_PREDICTORS, fitted.coefficients.toArray(), strict=True))
-            terms["intercept"] = fitted.intercept
-    table = {
-        "term": pa.array(list(terms), pa.string()),
-        "odds_ratio": pa.array([math.exp(value) for value in terms.values()], pa.float64()),
-    }
-    return examples.sparkSession.createDataFrame(pa.table(table))
-
-
 def typical_patient(rows: DataFrame) -> dict:
     """The median of each numeric predictor among ``rows``, and their commonest postcode."""
     medians = [

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.model import interpretation, scoring, validation
+from wardcast.model import explanation, odds, scoring, validation
 from wardcast.model.encoding import PredictorEncoding
 from wardcast.model.selection import FOLDS, train_model
 from wardcast.model.store import ModelStore
@@ -95,7 +95,7 @@ def predictor_importance(
 
 def readmission_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate by what factor each predictor multiplies the odds of readmission, all else equal."""
-    return interpretation.odds_ratios(discharged_examples(read_admissions(spark, data_dir)))
+    return odds.odds_ratios(discharged_examples(read_admissions(spark, data_dir)))
 
 
 def explain_subject_risk(
@@ -108,11 +108,11 @@ def explain_subject_risk(
     """
     stays, store = read_admissions(spark, data_dir), _model_store(spark, out_dir)
     if open_stays(stays).isEmpty():
-        return no_rows(spark, interpretation.EXPLANATION)
+        return no_rows(spark, explanation.EXPLANATION)
     with staged(training_set(stays)) as examples:
         model = train_model(examples)[0] if store.is_empty() else store.load()
-        baseline = interpretation.typical_patient(examples)
-    return interpretation.explain_risk(model, subject_features(stays), baseline)
+        baseline = explanation.typical_patient(examples)
+    return explanation.explain_risk(model, subject_features(stays), baseline)
 
 
 def _model_store(spark: SparkSession, out_dir: str | None) -> ModelStore:

@@ -69,6 +69,10 @@ TABLES = {
         columns(postcode=STRING, n_open=LONG, n_rescored=LONG, mean_risk=DOUBLE, rag=STRING),
         ["postcode"],
     ),
+    "daily_score_totals": (
+        columns(day=DATE, n_scores=LONG, n_red=LONG, n_amber=LONG, risk_total=DOUBLE),
+        ["day"],
+    ),
     "score_windows": (
         columns(window_start=DATE, n_scores=LONG, n_red=LONG, n_amber=LONG, mean_risk=DOUBLE),
         ["window_start"],
@@ -89,4 +93,6 @@ class Warehouse:
         self.folder = scratch_folder(spark) if root is None else Folder(spark, root)
 
     def __getitem__(self, name: str) -> Table:
+        if name not in TABLES:
+            raise KeyError(f"There is no table {name!r}. The tables are: {', '.join(TABLES)}.")
         return Table(self.folder / name, *TABLES[name])

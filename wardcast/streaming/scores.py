@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.risk import is_probability, rag
+from wardcast.functions.risk import is_probability
 from wardcast.operators.coverage import score_times, with_coverage
 from wardcast.operators.feed import valid_messages
 from wardcast.operators.reports import with_rag
+from wardcast.operators.score_windows import add_to_daily_totals, sliding_windows
 from wardcast.operators.scores import latest_scores, storable_scores
 from wardcast.operators.stays import open_stays
 from wardcast.schema import STAY_KEY
+from wardcast.streaming.deliveries import first_deliveries
 from wardcast.streaming.pruning import earliest
 from wardcast.streaming.runner import Stream
 
@@ -44,35 +46,18 @@ def report_by_postcode(stream: Stream, scores: DataFrame, stored: DataFrame) ->
 def watch_windows(stream: Stream, scores: DataFrame, days: int = WINDOW_DAYS) -> None:
     """Keep ``score_windows`` current, with one window of ``days`` days starting at each midnight.
 
-    The state has one total per day. Windows are added up from those, so that a score is counted
-    once and not once for each window that it falls in.
+    Each batch adds its new scores to one running total per day. Windows are made from those, so
+    that a score is counted once and not once for each window that it falls in.
     """
-    risk = F.col("risk")
-    counts = {
-        "n_scores": F.count("*"),
-        "n_red": F.count_if(rag(risk) == "Red"),
-        "n_amber": F.count_if(rag(risk) == "Amber"),
-    }
+    daily, windows = stream.private["daily_score_totals"], stream.warehouse["score_windows"]
+
+    def update(batch: DataFrame, tag: str) -> None:
+        totals = daily.replace(add_to_daily_totals(daily.read(), batch), tag)
+        windows.replace(sliding_windows(totals, days), tag)
+
     # The state store compares bytes, so without abs it would tell -0.0 from 0.0.
-    daily = (
-        scores.where(is_probability(risk))
-        .withColumn("risk", F.abs(risk))
-        .dropDuplicates()
-        .groupBy(F.col("scored_at").cast("date").alias("day"))
-        .agg(*(n.alias(name) for name, n in counts.items()), F.sum(risk).alias("risk_total"))
-    )
-
-    def publish(totals: DataFrame, tag: str) -> None:
-        starts = F.array(*(F.date_sub("day", back) for back in range(days)))
-        mean_risk = F.sum("risk_total") / F.sum("n_scores")
-        windows = (
-            totals.withColumn("window_start", F.explode(starts))
-            .groupBy("window_start")
-            .agg(*(F.sum(name).alias(name) for name in counts), mean_risk.alias("mean_risk"))
-        )
-        stream.warehouse["score_windows"].replace(windows, tag)
-
-    stream.run(daily, "complete", publish)
+    valid = scores.where(is_probability(F.col("risk"))).withColumn("risk", F.abs("risk"))
+    stream.run(first_deliveries(valid), "update", update)
 
 
 def flag_unscored(stream: Stream, messages: DataFrame, scores: DataFrame) -> None:
