@@ -110,6 +110,14 @@ def test_a_large_lookup_has_its_hot_key_split(spark, skewed, plan_of, monkeypatc
     assert "Broadcast" not in plan
 
 
+def test_looking_up_keys_in_a_large_table_splits_the_hot_one(spark, skewed, plan_of, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    with configured(spark, AS_IF_LARGE):
+        flagged = skew.with_presence(skewed, spark.range(250).toDF("key"), ["key"], "is_known")
+        assert "skew=true" in plan_of(flagged)
+    assert flagged.where("is_known <> (key < 250)").isEmpty()
+
+
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch):
     usual = tuples(cohorts.training_set(spark, awkward_dir, per_class=20))
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)

@@ -1,6 +1,7 @@
 """A table changes in whole steps, and repeating a step is harmless."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -98,6 +99,16 @@ def test_many_upserts_are_folded_together_and_nothing_is_removed(table, rows, ou
     assert len(list(Path(out_dir).iterdir())) == COMPACTION_COMMITS + 2
 
 
+def test_compaction_sorts_each_file(spark, out_dir):
+    table = Table(Folder(spark, out_dir), SCHEMA, ["id"], order=["value"])
+    for start in (0, 100):
+        table.append(spark.range(start, start + 100).withColumn("value", F.md5(F.bin("id"))))
+    table.compact()
+    for file in table.read().inputFiles():
+        values = [row.value for row in spark.read.parquet(file).collect()]
+        assert values == sorted(values)
+
+
 def test_staged_rows_live_in_the_checkpoint_folder_until_the_block_ends(spark, rows):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with scratch.staged(rows((1, "a"))) as written:
@@ -107,6 +118,21 @@ def test_staged_rows_live_in_the_checkpoint_folder_until_the_block_ends(spark, r
     assert not file.exists()
 
 
+def test_a_scope_removes_only_the_scratch_files_made_within_it(spark, rows):
+    before = scratch.materialise(rows((1, "a")))
+    with scratch.scratch_scope():
+        within = Folder(spark, scratch.materialise(before).inputFiles()[0])
+        assert within.exists()
+    assert not within.exists()
+    assert tuples(before) == [(1, "a")]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_an_existing_folder_cannot_become_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, str(tmp_path))

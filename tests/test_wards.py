@@ -77,6 +77,13 @@ def test_acceptance_matches_brute_force(spark, request, data):
     assert tuples(wards.accept_stays_in_order(spark, data_dir)) == expected
 
 
+@pytest.mark.parametrize("block_size", [1, 40])
+def test_acceptance_does_not_depend_on_the_block_size(spark, awkward_dir, block_size):
+    candidates = read_candidates(spark, awkward_dir)
+    expected = accept_one_by_one(tuples(candidates))
+    assert tuples(acceptance.accept_in_order(candidates, block_size)) == expected
+
+
 def test_acceptance_of_a_patient_with_more_candidates_than_fit_in_a_batch(spark):
     rng = random.Random(3)
     starts = [date(2024, 1, 1) + timedelta(rng.randrange(150)) for _ in range(25_000)]

@@ -56,6 +56,7 @@ _HELP = {
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wardcast").setLevel(logging.INFO)
     job = JOBS[options.job]
     result = job(build_session(f"wardcast {options.job}"), **_arguments(job, options))
     if options.save:

@@ -1,5 +1,6 @@
 """Choosing among linear, forest and boosted models by cross-validation."""
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from wardcast.policy import SEED
 from wardcast.schema import LABEL, STAY_KEY
 from wardcast.scratch import staged
 
+log = logging.getLogger(__name__)
+
 FOLDS = 5
 CHANCE_ROC_AREA = 0.5
 
@@ -85,7 +88,8 @@ def train_model(
             areas = _cross_validate(encoded, candidates, testable, seed)
             results = zip(areas, candidates, strict=True)
             ranking = sorted(results, key=lambda result: (-result[0], result[1].family))
-            winner = ranking[0][1]
+            best_area, winner = ranking[0]
+            log.info("Selected %s with a ROC area of %.3f", winner, best_area)
             classifier = winner.estimator(seed).fit(encoded)
         finally:
             encoded.unpersist()

@@ -10,10 +10,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.schema import CANDIDATE_KEY
+from wardcast.operators.overlaps import BLOCK_SIZE
+from wardcast.operators.skew import as_lookup
+from wardcast.operators.stays import of_patients
+from wardcast.schema import CANDIDATE_KEY, INT, columns
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,39 +24,68 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Stands for a missing last day. It precedes every real day, so it ends a range that holds nothing
 # and lies in no range itself.
 _NO_DAY = -(2**31)
-_RANGE = ["patient_id", "first_day", "last_day"]
+_PROPOSAL = ["patient_id", "block", "stay_no", "first_day", "last_day"]
 
 
-def accept_in_order(candidates: DataFrame) -> DataFrame:
+def accept_in_order(candidates: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Decide each patient's candidates by rising ``stay_no``, giving ``accepted``, ``blocked_by``.
 
     An accepted candidate blocks a later one that starts on the same day, or whose two dates
     enclose its admission or discharge. Refused candidates block nothing.
 
-    Candidates with equal dates share one fate: all are blocked by whatever blocks the first, or
-    else by the first. So only distinct date ranges are decided in sequence, and their number per
-    patient is bounded by the calendar, not by the table. They stream through the task, which holds
-    no more than the accepted days of one patient.
+    A task decides one block of consecutive ``stay_no``. For the rare patient with several blocks,
+    the accepted candidates, at most one a day, are found beforehand and replayed at the start of
+    each later block, so that all blocks can be decided at once.
     """
-    ranges = candidates.select(
-        *CANDIDATE_KEY,
-        F.unix_date("admission_date").alias("first_day"),
-        F.coalesce(F.unix_date("discharge_date"), F.lit(_NO_DAY)).alias("last_day"),
+    block = F.floor(F.greatest("stay_no", F.lit(0)) / block_size)
+    proposals = candidates.withColumns(
+        {
+            "block": block,
+            "first_day": F.unix_date("admission_date"),
+            "last_day": F.coalesce(F.unix_date("discharge_date"), F.lit(_NO_DAY)),
+        }
+    ).select(_PROPOSAL)
+
+    beyond_first = proposals.where(F.col("stay_no") >= block_size)
+    later_blocks = as_lookup(beyond_first.select("patient_id", "block").distinct())
+    contenders = _contenders(of_patients(proposals, later_blocks))
+    replayed = (
+        _decided(contenders.withColumn("block", F.lit(0)))
+        .where("blocked_by IS NULL")
+        .drop("block", "blocked_by")
+        .join(later_blocks, "patient_id")
+        .where(block < F.col("block"))
     )
-    decided = (
-        ranges.groupBy(_RANGE)
-        .agg(F.min("stay_no").alias("first_no"))
-        .repartition("patient_id")
-        .sortWithinPartitions("patient_id", "first_no")
-        .mapInArrow(
-            _decide, "patient_id long, first_day int, last_day int, first_no int, blocker int"
-        )
+    return (
+        _decided(proposals.unionByName(replayed))
+        .where(block == F.col("block"))
+        .select(*CANDIDATE_KEY, F.col("blocked_by").isNull().alias("accepted"), "blocked_by")
     )
-    earlier_twin = F.when(F.col("first_no") < F.col("stay_no"), F.col("first_no"))
-    blocked_by = F.coalesce("blocker", earlier_twin)
-    return ranges.join(decided, _RANGE).select(
-        *CANDIDATE_KEY, blocked_by.isNull().alias("accepted"), blocked_by.alias("blocked_by")
+
+
+def _contenders(proposals: DataFrame) -> DataFrame:
+    """The proposals that stand a chance: a handful per patient and day, however many there are.
+
+    One that is no shorter than an earlier one with the same first day has none. It is blocked by
+    that one, or by whatever blocked that one.
+    """
+    same_start = Window.partitionBy("patient_id", "first_day").orderBy("stay_no")
+    return (
+        proposals.groupBy("patient_id", "first_day", "last_day")
+        .agg(F.min("stay_no").alias("stay_no"))
+        .withColumn("shortest_so_far", F.min("last_day").over(same_start))
+        .where("last_day = shortest_so_far")
+    )
+
+
+def _decided(proposals: DataFrame) -> DataFrame:
+    """Add ``blocked_by``, taking each block by itself."""
+    ordered = (
+        proposals.select(_PROPOSAL)
+        .repartition("patient_id", "block")
+        .sortWithinPartitions("patient_id", "block", "stay_no")
     )
+    return ordered.mapInArrow(_decide_batches, columns(ordered.schema, blocked_by=INT))
 
 
 class _AcceptedDays:
@@ -81,13 +113,13 @@ class _AcceptedDays:
         return None
 
 
-def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_patient, accepted = None, _AcceptedDays()
+def _decide_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, accepted = None, _AcceptedDays()
     for batch in batches:
         blockers = []
         values = (column.to_numpy().tolist() for column in batch.columns)
-        for patient, first_day, last_day, stay_no in zip(*values, strict=True):
-            if patient != current_patient:
-                current_patient, accepted = patient, _AcceptedDays()
+        for patient, block, stay_no, first_day, last_day in zip(*values, strict=True):
+            if (patient, block) != current:
+                current, accepted = (patient, block), _AcceptedDays()
             blockers.append(accepted.propose(stay_no, first_day, last_day))
-        yield batch.append_column("blocker", pa.array(blockers, pa.int32()))
+        yield batch.append_column("blocked_by", pa.array(blockers, pa.int32()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.timeline import timeline
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, STORED_KEY
-from wardcast.operators.skew import first_per_key, last_per_key, left_join_larger, with_presence
+from wardcast.operators.skew import first_per_key, last_per_key, with_keys_in, with_presence
 from wardcast.policy import READMISSION_DAYS
 from wardcast.schema import ADMISSIONS, STAY, STAY_KEY
 
@@ -44,10 +44,11 @@ def changed_stays(stored: DataFrame, latest: DataFrame) -> DataFrame:
     A stored stay keeps its risk. A message that repeats what is stored gives no row.
     """
     details = F.struct(*(name for name in STAY.names if name not in STAY_KEY))
-    before = stored.select(*STAY_KEY, "risk", details.alias("before"))
+    mentioned = with_keys_in(stored, latest, STAY_KEY)
+    before = mentioned.select(*STAY_KEY, "risk", details.alias("before"))
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     return (
-        left_join_larger(latest, before, STAY_KEY)
+        latest.join(before, STAY_KEY, "left")
         .where(~F.col("before").eqNullSafe(details))
         .select(*ADMISSIONS.names, action.alias("merge_action"))
     )

@@ -44,19 +44,13 @@ def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(keys, list(key), "left_semi").select(rows.columns)
 
 
-def left_join_larger(rows: DataFrame, larger: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` to a table that may be far larger.
+def with_presence(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the flag ``name``: whether the row's ``key`` is among the unique keys of ``table``.
 
-    An outer join cannot broadcast its outer side, so it would always shuffle all of ``larger``. A
-    semi join can, and leaves only the matches.
+    The table may be far larger, and an outer join would shuffle it all. It is cut down first.
     """
-    return rows.join(with_keys_in(larger, rows, key), list(key), "left")
-
-
-def with_presence(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Add the flag ``name``: whether the row's ``key`` is among the unique keys of ``table``."""
-    found = left_join_larger(rows, table.select(*key, F.lit(True).alias(name)), key)
-    return found.fillna({name: False})
+    present = with_keys_in(table.select(*key), rows, key).withColumn(name, F.lit(True))
+    return rows.join(as_lookup(present), list(key), "left").fillna({name: False})
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -31,7 +31,8 @@ def incremental_feature_refresh(
     """Update ``labelled_history`` for the feed, and return the rows that are new or different.
 
     The table is built from the stored stays if it does not exist. After that, only the patients
-    that the feed mentions are recomputed, and only the differences are written.
+    that the feed mentions are recomputed, and only the differences are written. The stored stays
+    must include every earlier feed that the table was updated for.
     """
     stored = read_admissions(spark, data_dir)
     table = Warehouse(spark, out_dir)["labelled_history"]

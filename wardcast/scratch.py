@@ -8,15 +8,36 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.filesystem import Folder, TemporaryFolder
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder that all executors can reach."""
-    return TemporaryFolder(spark, f"{_shared_root(spark)}/wardcast-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, f"{_shared_root(spark)}/wardcast-{uuid.uuid4().hex}")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, when the block ends.
+
+    Otherwise they last as long as the application, which for a stream may be months.
+    """
+    folders = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialise(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ nothing. Readers combine the last full copy with the commits after it. Nothing i
 a DataFrame keeps showing the table as it was when it was read. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from wardcast.filesystem import Folder
 from wardcast.operators.skew import last_per_key
 from wardcast.schema import BOOLEAN, LONG, columns, no_rows
 
+log = logging.getLogger(__name__)
+
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 
 # Upserts are folded into a new full copy once there are this many and they have reached this share
@@ -48,10 +51,13 @@ class Table:
     already :meth:`has` its tag, which makes it safe to repeat after a stop.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str] = ()):
+    def __init__(
+        self, folder: Folder, schema: StructType, key: Sequence[str] = (), order: Sequence[str] = ()
+    ):
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self.order = list(order)
 
     def exists(self) -> bool:
         return any(commit.folder.is_complete() for commit in self._newest_first())
@@ -104,10 +110,14 @@ class Table:
         return written.where("NOT _deleted").drop("_deleted")
 
     def compact(self) -> None:
-        """Write the current rows as one full copy, so that reading them is a plain scan."""
+        """Write the current rows as one full copy, so that reading them is a plain scan.
+
+        Each file is sorted by ``order``, which lets Parquet skip pages on those columns.
+        """
         plain, changes = self._current_commits()
         if changes or len(plain) > 1:
-            self._commit(COMPACT, self.read(), None)
+            rows = self.read()
+            self._commit(COMPACT, rows.sortWithinPartitions(self.order) if self.order else rows)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. Their owner may remove them between jobs."""
@@ -115,7 +125,7 @@ class Table:
         oldest_needed = min((commit.number for commit in plain + changes), default=0)
         return [old.folder.path for old in self._newest_first() if old.number < oldest_needed]
 
-    def _commit(self, kind: str, rows: DataFrame, tag: str | None) -> Commit:
+    def _commit(self, kind: str, rows: DataFrame, tag: str | None = None) -> Commit:
         if tag and (done := self._find(tag)):
             return done
         number = max((commit.number for commit in self._newest_first()), default=0) + 1
@@ -127,6 +137,7 @@ class Table:
         target = self.folder / name
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(target.path)
+        log.info("Committed %s", target.path)
         return Commit(number, kind, tag, target)
 
     def _newest_first(self) -> list[Commit]:

@@ -29,9 +29,10 @@ _MESSAGE_ID = columns(message_id=LONG)
 _MESSAGE_KEY = ["message_id"]
 _RATING = columns(risk_percent=STRING, rag=STRING)
 
-# Name: schema and key.
+# Name: schema, key and, optionally, the order of compacted files.
 TABLES = {
-    "admissions": (ADMISSIONS, STAY_KEY),
+    # This order brings the open stays together, and the recent ones.
+    "admissions": (ADMISSIONS, STAY_KEY, ["discharge_date"]),
     # Messages, and input that was set aside.
     "clean_messages": (ADMISSION_FEED, _MESSAGE_KEY),
     "latest_messages": (ADMISSION_FEED, STAY_KEY),

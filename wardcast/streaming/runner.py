@@ -4,16 +4,19 @@ No stream sets a watermark, because a ward may correct a stay weeks later and th
 still count. State is therefore kept in RocksDB, on disk, unless the session chooses a store itself.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.scratch import staged
+from wardcast.scratch import scratch_scope, staged
 from wardcast.sources.inputs import read_stream
 from wardcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,8 +75,9 @@ class Stream:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Staging runs the stateful plan once, however often the batch is used, and moves the
             # rows out of the stream's session, in which adaptive execution is off.
-            with staged(batch, spark) as written:
+            with scratch_scope(), staged(batch, spark) as written:
                 apply(written, f"{query_id}.{batch_id}")
+            log.info("Stream %s applied batch %d", self.name, batch_id)
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_staged)
         writer = writer.trigger(**self.pace.trigger())
