@@ -4,15 +4,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import configured, write_tables
 
 # The tests run thousands of tiny queries, so compiling them costs far more than running them.
 QUICK_START = {
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
     ),
     "spark.sql.codegen.cache.maxEntries": 5_000,
+    "spark.sql.leafNodeDefaultParallelism": 2,
     "spark.sql.artifact.isolation.enabled": False,
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
@@ -48,19 +50,22 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    from tests.awkward import awkward_tables
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(autouse=True)
+def few_state_stores(spark, request):
+    """Streams open one store per shuffle partition, which adaptive execution cannot reduce."""
+    is_stream = "stream" in request.node.nodeid
+    with configured(spark, {"spark.sql.shuffle.partitions": 2} if is_stream else {}):
+        yield

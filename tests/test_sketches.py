@@ -26,7 +26,7 @@ def test_distinct_patients_by_year_and_overall(spark, request, data):
 
 
 def test_a_patient_of_many_years_counts_once_in_a_large_postcode(spark):
-    stays = spark.range(600_000).selectExpr(
+    stays = spark.range(600_000, numPartitions=8).selectExpr(
         "id % 200000 AS patient_id",
         "make_date(2010 + int(id % 7), 1, 1) AS admission_date",
         "'DT1 1' AS postcode",
@@ -56,7 +56,7 @@ def test_risk_quantiles_of_each_run(spark, request, data):
 
 
 def test_risk_quantiles_of_a_run_that_spans_many_tasks(spark):
-    scores = spark.range(400_000).selectExpr(
+    scores = spark.range(400_000, numPartitions=8).selectExpr(
         "id AS patient_id",
         "DATE '2024-01-01' AS admission_date",
         "TIMESTAMP_NTZ '2024-01-02' AS scored_at",
@@ -82,6 +82,6 @@ def test_frequent_patients_of_the_feed(spark, request, data):
 def test_frequent_patients_are_found_among_far_more_ids_than_are_tracked(spark):
     row = F.col("id")
     patient = F.when(row < 5_000, -1).when(row % 3 == 0, -2).when(row % 202 == 1, -3).otherwise(row)
-    messages = spark.range(500_000).select(patient.alias("patient_id"))
+    messages = spark.range(500_000, numPartitions=8).select(patient.alias("patient_id"))
     found = dict(tuples(sketches.frequent_patients(messages)))
     assert found == pytest.approx({-1: 5_000, -2: 165_000}, abs=0.00125 * 500_000)

@@ -11,7 +11,6 @@ from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
     assert_same_rows,
-    configured,
     message,
     run_sql,
     score,
@@ -46,12 +45,6 @@ STREAMS = {
 }
 
 
-@pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield
-
-
 @pytest.mark.parametrize("job", STREAMS)
 def test_shuffled_batches_with_a_stop_in_the_middle(spark, tmp_path, out_dir, job):
     last_table, sql = STREAMS[job]

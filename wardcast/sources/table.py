@@ -79,7 +79,7 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._scan([self._commit(REPLACE, rows.to(self.schema), tag)], self.schema)
+        return self._scan([self._commit(REPLACE, _conform(rows, self.schema), tag)], self.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, whose keys the caller knows to be new, and return them as written."""
@@ -175,8 +175,13 @@ class Table:
         return _size(changes) >= COMPACTION_SHARE * _size(plain)
 
 
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Order and cast the columns. Selecting first makes a missing one an error instead of null."""
+    return rows.selectExpr(*schema.names).to(schema)
+
+
 def _as_change(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.to(schema).selectExpr("*", "false AS _deleted")
+    return _conform(rows, schema).selectExpr("*", "false AS _deleted")
 
 
 def _size(commits: list[Commit]) -> int:
