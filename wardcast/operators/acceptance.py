@@ -64,7 +64,7 @@ def accept_in_order(candidates: DataFrame, block_size: int = BLOCK_SIZE) -> Data
 
 
 def _contenders(proposals: DataFrame) -> DataFrame:
-    """The proposals that stand a chance: a handful per patient and day, however many there are.
+    """The proposals that stand a chance: usually a handful per patient and day, out of any number.
 
     One that is no shorter than an earlier one with the same first day has none. It is blocked by
     that one, or by whatever blocked that one.

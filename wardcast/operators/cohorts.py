@@ -24,6 +24,7 @@ TRAINING_COLUMNS = [*FEATURES.names, LABEL]
 
 # A shortlist of this many stays per wanted row suffices while 1 in 20 is an eligible readmission.
 SHORTLIST_FACTOR = 25
+SHORTLIST_GROWTH = 50
 
 
 def live_postcodes(stays: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def training_set(
 
     The sample is each label's lowest draws. A draw depends on the key alone, so the stays with the
     lowest can be described first, which takes only their patients' histories and no shuffle of the
-    table. If they fill both classes, no other stay could have got in. If not, all are described.
+    table. If they fill both classes, no other stay could have got in. If not, the shortlist
+    grows, at the most to all stays.
 
     ``fanout_count`` inflates ``emergencies_12m`` in the way that :func:`fanout_count_audit` shows.
     """
@@ -82,11 +84,12 @@ def training_set(
         return in_live_postcodes(discharged_stays(examples).select(TRAINING_COLUMNS), stays)
 
     share = SHORTLIST_FACTOR * per_class / max(stays.count(), 1)
-    if share < 1:
+    while share < 1:
         is_low = sample_draw(STAY_KEY, seed) < share
         shortlist = materialise(describe(of_patients(stays, stays.where(is_low))).where(is_low))
         if min(class_sizes(shortlist, LABEL)) >= per_class:
             return cap_per_class(shortlist, LABEL, STAY_KEY, per_class, seed)
+        share *= SHORTLIST_GROWTH
     return cap_per_class(describe(stays), LABEL, STAY_KEY, per_class, seed)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions import timeline
+from wardcast.functions.stays import is_open
 from wardcast.operators.skew import as_lookup
 from wardcast.operators.stays import open_stays
 from wardcast.policy import CONDITION_HISTORY_MONTHS, EMERGENCY_COUNT_MONTHS, RECENT_EMERGENCY_DAYS
@@ -56,7 +57,7 @@ def with_history_and_label(stays: DataFrame) -> DataFrame:
 
 def subject_features(stays: DataFrame) -> DataFrame:
     """The key and predictors of every open stay: the rows that the model scores."""
-    relevant = _within_look_back(stays, open_stays(stays))
+    relevant = _within_look_back(stays.where(is_open() | _has_flag()), open_stays(stays))
     return open_stays(relevant.withColumns(history_columns())).select(FEATURES.names)
 
 
@@ -67,7 +68,7 @@ def with_history_from(rows: DataFrame, stays: DataFrame) -> DataFrame:
     keys are placed on the timeline.
     """
     asked = rows.select(STAY_KEY).distinct()
-    known = _within_look_back(stays, asked).select(*STAY_KEY, *FLAGS)
+    known = _within_look_back(stays.where(_has_flag()), asked).select(*STAY_KEY, *FLAGS)
     answers = (
         known.unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
         .withColumns(history_columns())
@@ -99,12 +100,16 @@ def _condition_columns(months: int) -> dict[str, Column]:
     }
 
 
+def _has_flag() -> Column:
+    """A planned stay without any condition leaves no trace in the features of others."""
+    return F.expr(" OR ".join(FLAGS))
+
+
 def _within_look_back(stays: DataFrame, anchors: DataFrame) -> DataFrame:
     """The few stays that can shape the features of ``anchors``; only these need windowing."""
-    spans = anchors.groupBy(F.col("patient_id").alias("anchor_patient")).agg(
+    spans = anchors.groupBy(F.col("patient_id").alias("anchor")).agg(
         F.add_months(F.min("admission_date"), -LOOK_BACK_MONTHS).alias("first_day"),
         F.max("admission_date").alias("last_day"),
     )
-    same_patient = F.col("patient_id") == F.col("anchor_patient")
-    in_span = F.col("admission_date").between(F.col("first_day"), F.col("last_day"))
-    return stays.join(as_lookup(spans), same_patient & in_span, "left_semi")
+    in_span = F.expr("patient_id = anchor AND admission_date BETWEEN first_day AND last_day")
+    return stays.join(as_lookup(spans), in_span, "left_semi")
