@@ -60,6 +60,8 @@ def _patient(rng: random.Random) -> int:
 
 
 def _discharge(rng: random.Random, admitted: date) -> date | None:
+    if rng.random() < 0.02:
+        return rng.choice([date(1900, 1, 1), date.max])
     length = rng.choice([None, -40, -1, 0, 0, 1, 1, 2, 28, 30, 150])
     return None if length is None else admitted + timedelta(length)
 

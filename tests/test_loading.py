@@ -91,10 +91,11 @@ def test_refused_inserts_are_quarantined_with_their_reason(spark, tmp_path, ware
         message(4, "2025-01-02", 2, "2025-01-01", age=4),
     ]
     data_dir = write_tables(tmp_path, admissions=[stay(1, "2024-01-01")], admission_feed=feed * 2)
-    table = loading.append_admissions(spark, data_dir, out_dir)
-    refused = tuples(warehouse["quarantined_messages"].read(), "message_id", "reason")
-    assert tuples(table, "patient_id", "age") == [(1, 70), (2, 4)]
-    assert refused == [(1, "stored_key"), (2, "missing_renal"), (3, "duplicate_key")]
+    for _ in range(2):
+        table = loading.append_admissions(spark, data_dir, out_dir)
+        refused = tuples(warehouse["quarantined_messages"].read(), "message_id", "reason")
+        assert tuples(table, "patient_id", "age") == [(1, 70), (2, 4)]
+        assert refused == [(1, "stored_key"), (2, "missing_renal"), (3, "duplicate_key")]
 
 
 def test_write_back_quarantines_scores_that_are_not_numbers(spark, tmp_path, warehouse, out_dir):
@@ -104,7 +105,8 @@ def test_write_back_quarantines_scores_that_are_not_numbers(spark, tmp_path, war
     data_dir = write_tables(tmp_path, admissions=stays, risk_scores=scores)
     table = loading.write_back_risk(spark, data_dir, out_dir)
     assert tuples(table, "patient_id", "risk") == [(1, 0.8), (2, 0.2), (3, 0.2)]
-    assert tuples(warehouse["quarantined_scores"].read(), "patient_id") == [(2,)]
+    refused = tuples(warehouse["quarantined_scores"].read(), "patient_id", "reason")
+    assert refused == [(2, "missing_risk")]
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,8 @@ def test_risk_quantiles_of_each_run(spark, request, data):
     data_dir = request.getfixturevalue(data)
     sql = """
         SELECT scored_at, list(risk) AS risks FROM (
-            SELECT scored_at, max(risk) AS risk FROM risk_scores WHERE risk BETWEEN 0 AND 1
+            SELECT scored_at, max(risk) AS risk FROM risk_scores
+            WHERE isfinite(risk) AND risk BETWEEN 0 AND 1
             GROUP BY scored_at, patient_id, admission_date
         ) GROUP BY scored_at
     """

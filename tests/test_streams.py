@@ -11,6 +11,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
     assert_same_rows,
+    frame,
     message,
     run_sql,
     score,
@@ -103,6 +104,18 @@ def test_a_score_counts_from_the_message_until_48_hours_later(spark, tmp_path):
     assert tuples(streams.stream_unscored_admissions(spark, data_dir), "message_id") == [(0,), (3,)]
 
 
+def test_a_restarted_postcode_report_follows_the_stored_table(spark, tmp_path, out_dir):
+    scores = [score(patient, "2025-01-01", "2025-01-02", 1.0) for patient in (1, 2)]
+    before = [stay(1, "2025-01-01"), stay(2, "2025-01-01")]
+    data_dir = write_tables(tmp_path / "in", admissions=before, risk_scores=scores)
+    streams.stream_risk_by_postcode(spark, data_dir, out_dir)
+
+    after = [before[0], stay(2, "2025-01-01", "2025-01-03"), stay(3, "2025-01-03", risk=0.0)]
+    Warehouse(spark, data_dir)["admissions"].replace(frame(spark, after))
+    report = streams.stream_risk_by_postcode(spark, data_dir, out_dir)
+    assert tuples(report) == [("DT1 1", 2, 1, 0.5, "Amber")]
+
+
 def test_arrivals_are_scored_by_the_first_model_after_a_restart(spark, tmp_path, out_dir):
     tables = awkward_tables()
     stays, feed = tables["admissions"], tables["admission_feed"]

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, candidate, day, frame, run_sql, stay, tuples
 from wardcast.operators import acceptance, beds, overlaps
+from wardcast.operators.stays import continuous_spells
 from wardcast.plans import wards, wards_sql
 from wardcast.schema import CANDIDATE_KEY, CANDIDATE_STAYS
 from wardcast.sources.inputs import read_admissions, read_candidates
@@ -113,6 +114,22 @@ def test_beds_run_out_in_order_of_patient(spark):
     assert found == [(*case[:2], day(case[3]), case[4]) for case in cases]
 
 
+def test_only_an_open_stay_leaves_a_spell_without_an_end(spark):
+    rows = [
+        stay(1, "2024-01-01", "2024-01-09", is_emergency=True),
+        stay(1, "2024-01-02", "2024-01-03"),
+        stay(1, "2024-01-09", "2024-01-10"),
+        stay(1, "2024-01-11", "9999-12-31"),
+        stay(2, "2024-01-01"),
+        stay(2, "2024-06-01", "2024-06-02"),
+    ]
+    assert tuples(continuous_spells(frame(spark, rows))) == [
+        (1, *january(1, 10), 3, True),
+        (1, *january(11), date.max, 1, False),
+        (2, *january(1, None), 2, False),
+    ]
+
+
 def test_occupancy_carries_over_stays_from_before_the_period(spark):
     rows = [
         stay(1, "2023-06-01", "2024-01-02"),

@@ -19,8 +19,8 @@ def has_reversed_dates() -> Column:
 
 
 def open_end() -> Column:
-    """The last day of the calendar, which stands for an end that has not come."""
-    return F.lit("9999-12-31").cast("date")
+    """Stands for an end that has not come. It is later even than a discharge in the year 9999."""
+    return F.lit("99999-12-31").cast("date")
 
 
 def last_covered_day() -> Column:

@@ -31,8 +31,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     split = _with_computed(lines, "split(line_text, ',') AS fields")
     texts = _with_computed(split, *(_text(i, field) for i, field in enumerate(ADMISSIONS)))
-    judged = _with_computed(_with_computed(texts, *map(_value, ADMISSIONS)), first_fault)
-    return judged.selectExpr(
+    vetted = _with_computed(_with_computed(texts, *map(_value, ADMISSIONS)), first_fault)
+    return vetted.selectExpr(
         *lines.columns, *ADMISSIONS.names, "fault[0] AS reason", "fault[1] AS column_name"
     )
 

@@ -32,6 +32,13 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return last_per_key(valid_messages(messages), STAY_KEY, SENDING_ORDER)
 
 
+def fingerprint(messages: DataFrame) -> str:
+    """A short name for a feed that depends on which messages it has, but not on their order."""
+    checksum = F.sum(F.xxhash64("message_id").cast("decimal(38)"))
+    n_messages, total = messages.agg(F.count("*"), checksum).first()
+    return f"{n_messages}.{int(total or 0) % 2**64:016x}"
+
+
 def apply_messages(stays: DataFrame, latest: DataFrame) -> DataFrame:
     """The stays, without risk, after each of the ``latest`` messages replaces or adds its own."""
     untouched = stays.join(latest, STAY_KEY, "left_anti")
@@ -54,7 +61,7 @@ def changed_stays(stored: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def judge_inserts(stored: DataFrame, messages: DataFrame) -> DataFrame:
+def vet_inserts(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """Each distinct message, taken as an insert, with the ``reason`` to refuse it or null.
 
     Only the first valid message about a stay can be inserted, and only if the stay is not stored.

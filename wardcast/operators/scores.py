@@ -16,8 +16,9 @@ def storable_scores(scores: DataFrame) -> DataFrame:
 
 
 def unstorable_scores(scores: DataFrame) -> DataFrame:
-    """The scores whose risk is null, NaN or infinite."""
-    return scores.where(~is_storable(F.col("risk")))
+    """The scores whose risk is null, NaN or infinite, with a ``reason``."""
+    reason = F.when(is_missing(F.col("risk")), "missing_risk").otherwise("infinite_risk")
+    return scores.where(~is_storable(F.col("risk"))).withColumn("reason", reason)
 
 
 def highest_per_run(scores: DataFrame) -> DataFrame:

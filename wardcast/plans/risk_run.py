@@ -1,9 +1,9 @@
 """The production jobs: from stays and messages to fresh risks and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardcast.model.scoring import refreshed_stays
+from wardcast.operators.feed import fingerprint
 from wardcast.operators.reports import rated_open_stays
 from wardcast.operators.stays import open_stays
 from wardcast.scratch import staged
@@ -43,7 +43,7 @@ def end_to_end_risk_run(
     """
     warehouse = Warehouse(spark, out_dir)
     admissions, messages = warehouse["admissions"], read_feed(spark, data_dir)
-    run = _fingerprint(messages)
+    run = fingerprint(messages)
     merged, scored = f"merge.{run}", f"risk.{run}"
 
     if not admissions.exists():
@@ -51,17 +51,10 @@ def end_to_end_risk_run(
     if not admissions.has(merged):
         merge_messages(warehouse, messages, merged)
     if not admissions.has(scored):
-        # Training and scoring read the whole table three times; this spares each a join.
+        # Training and scoring scan the table several times; this spares each scan a join.
         admissions.compact()
         admissions.upsert(refreshed_stays(admissions.read(), tune), scored)
     with staged(open_stays(admissions.read())) as in_hospital:
         for name, report in REPORTS.items():
             warehouse[name].replace(report(in_hospital))
     return rated_open_stays(admissions.read())
-
-
-def _fingerprint(messages: DataFrame) -> str:
-    """A short text that depends on which messages there are, but not on their order."""
-    checksum = F.sum(F.xxhash64("message_id").cast("decimal(38)"))
-    n_messages, total = messages.agg(F.count("*"), checksum).first()
-    return f"{n_messages}.{int(total or 0) % 2**64:016x}"

@@ -66,7 +66,7 @@ SELECT window_start, count(*) AS n_scores, count(*) FILTER (risk >= 0.75) AS n_r
     count(*) FILTER (risk >= 0.5 AND risk < 0.75) AS n_amber, avg(risk) AS mean_risk
 FROM (
     SELECT risk, scored_at::DATE - unnest(range(7))::INT AS window_start
-    FROM (SELECT DISTINCT * FROM risk_scores WHERE risk BETWEEN 0 AND 1)
+    FROM (SELECT DISTINCT * FROM risk_scores WHERE isfinite(risk) AND risk BETWEEN 0 AND 1)
 )
 GROUP BY window_start
 """

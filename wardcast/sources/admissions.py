@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardcast.operators import feed, scores
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, ConstraintError
+from wardcast.operators.skew import with_keys_in
 from wardcast.schema import STAY_KEY
 from wardcast.scratch import staged
 from wardcast.sources.inputs import read_admissions, trim_postcodes
@@ -58,12 +59,17 @@ def append_admissions(warehouse: Warehouse, stays: DataFrame) -> None:
 
 
 def insert_messages(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Insert the first report of each new stay, unscored, and quarantine all other messages."""
-    table = warehouse["admissions"]
+    """Insert the first report of each new stay, unscored, and quarantine all other messages.
+
+    A feed that has been inserted before is skipped, rather than refused as repeating its own keys.
+    """
+    table, tag = warehouse["admissions"], f"insert.{feed.fingerprint(messages)}"
+    if table.has(tag):
+        return
     is_refused = F.col("reason").isNotNull()
-    with staged(feed.judge_inserts(table.read(), messages)) as judged:
-        warehouse["quarantined_messages"].upsert(judged.where(is_refused))
-        table.append(_unscored(judged.where(~is_refused)))
+    with staged(feed.vet_inserts(table.read(), messages)) as vetted:
+        warehouse["quarantined_messages"].upsert(vetted.where(is_refused))
+        table.append(_unscored(vetted.where(~is_refused)), tag)
 
 
 def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None = None) -> DataFrame:
@@ -75,8 +81,7 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None =
     table, applied = warehouse["admissions"], warehouse["latest_messages"]
     warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages), tag)
     if applied.exists():
-        mentioned = messages.select(STAY_KEY).distinct()
-        messages = messages.unionByName(applied.read().join(mentioned, STAY_KEY, "left_semi"))
+        messages = messages.unionByName(with_keys_in(applied.read(), messages, STAY_KEY))
     latest = applied.upsert(feed.latest_messages(messages), tag)
     return table.upsert(feed.changed_stays(table.read(), latest), tag, notes=["merge_action"])
 

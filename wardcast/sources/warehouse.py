@@ -38,7 +38,7 @@ TABLES = {
     "latest_messages": (ADMISSION_FEED, STAY_KEY),
     "quarantined_messages": (columns(ADMISSION_FEED, reason=STRING), _MESSAGE_KEY),
     "quarantined_stays": (columns(ADMISSIONS, reason=STRING), []),
-    "quarantined_scores": (RISK_SCORES, []),
+    "quarantined_scores": (columns(RISK_SCORES, reason=STRING), []),
     "quarantined_lines": (columns(EXPORT_LINES, reason=STRING, column_name=STRING), ["line_id"]),
     # Features.
     "stay_history": (FEATURES, STAY_KEY),

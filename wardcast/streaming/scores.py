@@ -19,9 +19,10 @@ WINDOW_DAYS = 7
 
 
 def report_by_postcode(stream: Stream, scores: DataFrame, stored: DataFrame) -> None:
-    """Keep ``current_risk_by_postcode`` current for the stays that are open at the first start.
+    """Keep ``current_risk_by_postcode`` current for the stays that are open in ``stored``.
 
-    ``current_risks`` has one row for each of them, so no batch reads the stored table.
+    ``current_risks`` has one row for each of them, so no batch reads the stored table. Every start
+    brings that list up to date and keeps the scores received so far.
     """
     risks, report = stream.warehouse["current_risks"], stream.warehouse["current_risk_by_postcode"]
 
@@ -37,9 +38,11 @@ def report_by_postcode(stream: Stream, scores: DataFrame, stored: DataFrame) ->
         risks.upsert(risks.read().select(*STAY_KEY, "postcode").join(batch, STAY_KEY), tag)
         rebuild_report(tag)
 
-    if not report.exists():
-        risks.replace(open_stays(stored).withColumn("scored_at", F.lit(None).cast("timestamp_ntz")))
-        rebuild_report()
+    rescored = risks.read().where("scored_at IS NOT NULL")
+    received = rescored.select(*STAY_KEY, "scored_at", F.col("risk").alias("new_risk"))
+    in_hospital = open_stays(stored).join(received, STAY_KEY, "left")
+    risks.replace(in_hospital.withColumn("risk", F.coalesce("new_risk", "risk")))
+    rebuild_report()
     stream.run(latest_scores(scores), "update", update)
 
 
