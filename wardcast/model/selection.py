@@ -85,6 +85,8 @@ def train_model(
         encoded = PipelineModel(encoder).transform(ordered).select("fold", LABEL, "features")
         encoded.persist()
         try:
+            # Fills the cache before the parallel fits race each other to do so.
+            encoded.count()
             areas = _cross_validate(encoded, candidates, testable, seed)
             results = zip(areas, candidates, strict=True)
             ranking = sorted(results, key=lambda result: (-result[0], result[1].family))
