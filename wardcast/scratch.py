@@ -6,9 +6,10 @@ let later steps read only the columns they need.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,24 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         folder.remove()
 
 
+class Relay:
+    """Saves a series of results that each rest on the one before, and keeps only the latest."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Materialise ``step(*arguments)``, then remove its own scratch and the earlier result."""
+        folder = scratch_folder(self._spark)
+        with scratch_scope():
+            rows = _round_trip(step(*arguments), folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return rows
+
+
 def _round_trip(rows: DataFrame, folder: Folder) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
@@ -71,5 +90,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardcast-"))
-    return context.getCheckpointDir()
+    # With a local master the one machine is the whole cluster.
+    return f"file:{_private_local_folder()}"
+
+
+@cache
+def _private_local_folder() -> str:
+    return tempfile.mkdtemp(prefix="wardcast-")
