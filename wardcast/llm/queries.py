@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm import bpe, exact_dedup, examples, line_dedup
+from wardcast.llm import bpe, exact_dedup, examples, language_id, line_dedup, quality, simhash
 from wardcast.llm.tables import read_table
 from wardcast.llm.word_cache import vocabulary_path
 
@@ -26,6 +26,26 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints are linked by steps of three bits or fewer."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by its perplexity under models of the documents labelled as good."""
+    docs = read_table(spark, data_dir, "documents")
+    trusted = quality.trusted_documents(docs, read_table(spark, data_dir, "labels"))
+    return quality.score_quality(docs, trusted)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of each document, having learned from all but a ``held_out`` third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predictions = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
