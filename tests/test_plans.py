@@ -1,16 +1,28 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, run_sql, tuples
+from tests.support import assert_same_rows, configured, message, run_sql, stay, tuples, write_tables
 from wardcast.operators import history, skew
-from wardcast.plans import cohorts, cohorts_sql, features, outcomes, quality, reports, wards
+from wardcast.plans import (
+    cohorts,
+    cohorts_sql,
+    features,
+    loading,
+    outcomes,
+    quality,
+    reports,
+    risk_run,
+    wards,
+)
 from wardcast.sources.bucketed import save_bucketed
 from wardcast.sources.inputs import read_admissions
+from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.pruning import earliest, history_from
 
 # Makes Spark treat a few kilobytes the way it treats gigabytes on a cluster.
@@ -83,6 +95,27 @@ def test_a_micro_batch_pushes_its_date_limit_into_the_scan(spark, small_dir, pla
     assert "GreaterThanOrEqual(admission_date,2023-01-10)" in plan
 
 
+def test_an_update_neither_shuffles_nor_rewrites_other_months(spark, tmp_path, out_dir, plan_of):
+    stays = [stay(month, f"2024-{month:02d}-01", "2024-12-31") for month in range(1, 13)]
+    feed = [message(1, "2025-01-01", 3, "2024-03-01", "2024-03-09")]
+    data_dir = write_tables(tmp_path, admissions=stays, admission_feed=feed)
+    with configured(spark, AS_IF_LARGE):
+        plan = plan_of(loading.merge_admission_feed(spark, data_dir, out_dir))
+    scanned, joined = (set(re.findall(r"part=([\w-]+)", part)) for part in plan.split("Join"))
+    assert joined == {"2024-03", "open"} and len(scanned) > 2
+
+    table = Warehouse(spark, out_dir)["admissions"]
+    table.compact()
+    written = {path.name for path in Path(out_dir).glob("admissions/*-compact/part=*")}
+    assert written == {"part=2024-03", "part=open"}
+    assert shuffles(plan_of(table.read())) == 0 and table.read().count() == 12
+
+
+def test_new_risks_touch_only_the_open_stays_partition(spark, awkward_dir, out_dir):
+    risk_run.refresh_risk(spark, awkward_dir, out_dir)
+    assert [path.name for path in Path(out_dir).glob("admissions/*-upsert*/part=*")] == ["part=open"]
+
+
 def test_export_lines_are_split_once_and_not_shuffled(spark, small_dir, plan_of):
     plan = plan_of(quality.export_rejected_lines(spark, small_dir))
     assert (plan.count("split("), shuffles(plan)) == (1, 0)

@@ -1,5 +1,6 @@
 """A table changes in whole steps, and repeating a step is harmless."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,8 @@ from tests.support import frame, tuples
 from wardcast import scratch
 from wardcast.filesystem import Folder, TemporaryFolder
 from wardcast.schema import LONG, STRING, columns
-from wardcast.sources.table import COMPACTION_COMMITS, Table
+from wardcast.sources import table as tables
+from wardcast.sources.table import COMPACTION_COMMITS, Partitioning, Table
 
 SCHEMA = columns(id=LONG, value=STRING)
 
@@ -99,6 +101,44 @@ def test_many_upserts_are_folded_together_and_nothing_is_removed(table, rows, ou
     assert len(list(Path(out_dir).iterdir())) == COMPACTION_COMMITS + 2
 
 
+def test_the_folders_to_read_stay_few_however_many_small_appends_come(
+    spark, table, rows, monkeypatch
+):
+    monkeypatch.setattr(tables, "COMPACTION_COMMITS", 3)
+    base = table.replace(spark.range(-5_000, 0).withColumn("value", F.md5(F.bin("id"))))
+    for i in range(10):
+        table.append(rows((i, "new")), f"batch.{i}")
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    table.append(rows((0, "new")), "batch.0")
+    assert tuples(table.read().where("id >= 0")) == [(i, "new") for i in range(10)]
+    assert set(base.inputFiles()) <= set(table.read().inputFiles())
+
+
+def test_rows_that_move_between_partitions_match_a_dictionary(spark, rows, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_COMMITS", 3)
+    by_state = Partitioning("nvl2(value, string(id % 3), 'x')", "nvl2(value, 'x', string(id % 3))")
+    table, draw = Table(Folder(spark, out_dir), SCHEMA, ["id"], [], by_state), random.Random(0)
+    expected = {i: draw.randbytes(40).hex() for i in range(0, 3_000, 3)}
+    large = table.replace(rows(*expected.items())).inputFiles()
+    for step in range(12):
+        gone, *changed = draw.sample(range(7), 3)
+        change = {i: draw.choice([None, str(step)]) for i in changed}
+        table.upsert(rows(*change.items()), delete=rows((gone, None)))
+        expected = {i: value for i, value in (expected | change).items() if i != gone}
+        assert tuples(table.read()) == sorted(expected.items())
+    files = table.read().inputFiles()
+    assert set(large) <= set(files)
+    assert not any(f"{folder}/" in file for folder in table.superseded() for file in files)
+
+
+def test_a_partition_that_was_emptied_stays_empty_after_compaction(spark, rows, out_dir):
+    table = Table(Folder(spark, out_dir), SCHEMA, ["id"], [], Partitioning("string(id)"))
+    table.replace(rows((1, "a"), (2, "a")))
+    table.upsert(rows(), delete=rows((1, None)))
+    table.compact()
+    assert tuples(table.read()) == [(2, "a")]
+
+
 def test_compaction_sorts_each_file(spark, out_dir):
     table = Table(Folder(spark, out_dir), SCHEMA, ["id"], order=["value"])
     for start in (0, 100):

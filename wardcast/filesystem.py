@@ -21,7 +21,14 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
+    def location(self) -> str:
+        """The full address, which is the same however the path was spelled."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
+
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names of what this folder holds; none if it does not exist."""
         if not self.exists():
             return []
@@ -29,7 +36,8 @@ class Folder:
         entries = self._fs.listStatus(self._hadoop_path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if name.startswith(prefix))
 
     def is_complete(self) -> bool:
         """Whether the folder has the marker that is written last."""
@@ -64,7 +72,7 @@ class TemporaryFolder(Folder):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
-        self._fs.mkdirs(self._hadoop_path)
+        self.create()
         self._fs.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:

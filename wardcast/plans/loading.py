@@ -7,7 +7,6 @@ input's stays. Each job can be stopped at any point and run again.
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.operators import exports
-from wardcast.schema import STAY_KEY
 from wardcast.scratch import staged
 from wardcast.sources import admissions
 from wardcast.sources.inputs import read_admissions, read_export_lines, read_feed, read_scores
@@ -43,9 +42,8 @@ def merge_admission_feed(
     """
     warehouse = Warehouse(spark, out_dir)
     table = admissions.working_copy(warehouse, data_dir)
-    changes = admissions.merge_messages(warehouse, read_feed(spark, data_dir))
-    actions = changes.select(*STAY_KEY, "merge_action")
-    return table.read().join(actions, STAY_KEY, "left").fillna({"merge_action": "unchanged"})
+    admissions.merge_messages(warehouse, read_feed(spark, data_dir))
+    return table.read(note="merge_action").fillna({"merge_action": "unchanged"})
 
 
 def write_back_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def refresh_risk(
     refreshed = refreshed_stays(stays, tune)
     if is_first_run:
         table.replace(stays)
-    table.upsert(refreshed)
+    table.upsert(refreshed, in_place=True)
     return table.read()
 
 
@@ -51,9 +51,7 @@ def end_to_end_risk_run(
     if not admissions.has(merged):
         merge_messages(warehouse, messages, merged)
     if not admissions.has(scored):
-        # Training and scoring scan the table several times; this spares each scan a join.
-        admissions.compact()
-        admissions.upsert(refreshed_stays(admissions.read(), tune), scored)
+        admissions.upsert(refreshed_stays(admissions.read(), tune), scored, in_place=True)
     with staged(open_stays(admissions.read())) as in_hospital:
         for name, report in REPORTS.items():
             warehouse[name].replace(report(in_hospital))

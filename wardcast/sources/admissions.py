@@ -90,7 +90,8 @@ def write_back_risk(warehouse: Warehouse, raw_scores: DataFrame) -> None:
     """Store each stay's latest score as its risk, and quarantine scores that are not numbers."""
     table = warehouse["admissions"]
     warehouse["quarantined_scores"].replace(scores.unstorable_scores(raw_scores))
-    table.upsert(scores.rescored_stays(table.read(), scores.latest_scores(raw_scores)))
+    rescored = scores.rescored_stays(table.read(), scores.latest_scores(raw_scores))
+    table.upsert(rescored, in_place=True)
 
 
 def _unscored(stays: DataFrame) -> DataFrame:

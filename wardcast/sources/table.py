@@ -6,36 +6,47 @@ few rows without rewriting all. Here every write instead goes to a new numbered
     admissions/00000001-replace/        all rows
     admissions/00000002-append/         further rows
     admissions/00000003-upsert-<tag>/   rows that replace or delete those with their key
-    admissions/00000004-compact/        all of the above, folded together
+    admissions/00000004-upserts-2/      the changes from commit 2 on, gathered in one folder
+    admissions/00000005-compact/        all rows again, of the partitions that it has
 
 A commit counts once Spark has put its ``_SUCCESS`` marker there, so a stopped write changes
-nothing. Readers combine the last full copy with the commits after it. Nothing is ever removed, so
-a DataFrame keeps showing the table as it was when it was read. A table has one writer at a time.
+nothing. Readers lay each partition's changes over its last full copy; a partition without any is
+just scanned. Nothing is ever removed, so a DataFrame keeps showing the table as it was when it was
+read. A table has one writer at a time.
 """
 
 import logging
+import math
 import re
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.filesystem import Folder
 from wardcast.operators.skew import last_per_key
-from wardcast.schema import BOOLEAN, LONG, columns, no_rows
+from wardcast.schema import BOOLEAN, LONG, STRING, columns, no_rows
 
 log = logging.getLogger(__name__)
 
-REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
+REPLACE, COMPACT = FULL_COPIES = "replace", "compact"
+APPEND, UPSERT = "append", "upsert"
+APPENDS, UPSERTS = GATHERINGS = "appends", "upserts"
 
-# Upserts are folded into a new full copy once there are this many and they have reached this share
-# of its bytes. The share keeps the cost of rewriting in proportion to the changes.
+# A table is tidied once this many commits of changes are pending. Older rows are only ever written
+# again along with at least this share of newer bytes, so the cost is in proportion to the changes.
 COMPACTION_COMMITS = 8
 COMPACTION_SHARE = 0.2
 
 _COMMIT_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(-(?P<tag>[\w.-]+))?")
 
+# For each session, its view names and the locations of the tables that they stand for.
+_exposed: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 class Commit(NamedTuple):
     number: int
@@ -44,6 +55,17 @@ class Commit(NamedTuple):
     folder: Folder
 
 
+class Partitioning(NamedTuple):
+    """SQL for a row's partition and, if rows can move, for the other one that its key may be in."""
+
+    home: str
+    former: str | None = None
+
+
+# What makes up one partition, oldest first. The folders are that partition's within the commits.
+Layers = list[Commit]
+
+
 class Table:
     """The table in ``folder``. Only :meth:`upsert` needs a ``key``.
 
@@ -52,38 +74,68 @@ class Table:
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str] = (), order: Sequence[str] = ()
+        self,
+        folder: Folder,
+        schema: StructType,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ):
         self.folder = folder
         self.schema = schema
         self.key = list(key)
         self.order = list(order)
+        self.partitioning = partitioning
+        self._home = partitioning.home if partitioning else "''"
+        self._listed: dict[int, dict[str, Commit]] = {}
 
     def exists(self) -> bool:
-        return any(commit.folder.is_complete() for commit in self._newest_first())
+        return any(map(self._is_complete, self._newest_first()))
 
     def has(self, tag: str) -> bool:
         """Whether work with this tag was committed, and the table not replaced since."""
-        return self._find(tag) is not None
+        return self.last_tagged(re.escape(tag)) is not None
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table has never been written."""
-        plain, changes = self._current_commits()
-        rows = self._scan(plain, self.schema)
-        if not changes:
-            return rows
-        changed = self._scan(changes, columns(self.schema, _commit=LONG, _deleted=BOOLEAN))
-        newest = last_per_key(changed, self.key, ["_commit"]) if len(changes) > 1 else changed
-        untouched = rows.join(changed.select(self.key), self.key, "left_anti")
-        return newest.where("NOT _deleted").drop("_commit", "_deleted").unionByName(untouched)
+    def last_tagged(self, pattern: str) -> Commit | None:
+        """The newest commit whose tag matches ``pattern``, unless the table was replaced since."""
+        for commit in self._newest_first():
+            matches = commit.kind not in GATHERINGS and re.fullmatch(pattern, commit.tag or "")
+            if (matches or commit.kind == REPLACE) and self._is_complete(commit):
+                return commit if matches else None
+        return None
+
+    def annex(self) -> Folder:
+        """A place for what only holds until the table is next replaced, when another takes over."""
+        loads = (commit for commit in self._newest_first() if commit.kind == REPLACE)
+        return self.folder / f"annex-{next((c.number for c in loads if self._is_complete(c)), 0)}"
+
+    def read(self, note: str | None = None) -> DataFrame:
+        """The current rows; none if the table has never been written.
+
+        ``note`` adds that one of the last upsert's notes, which is null on all other rows.
+        """
+        if note is None:
+            return self._merged(self._layers().values(), self.schema).select(self.schema.names)
+        last = next((c.number for c in self._newest_first() if self._is_complete(c)), 0)
+        rows = self._merged(self._layers().values(), columns(self.schema, **{note: STRING}))
+        own = F.when(F.col("_commit") == last, F.col(note))
+        return rows.select(*self.schema.names, own.alias(note))
+
+    def expose(self, name: str) -> None:
+        """Let SQL read the table under ``name``, as it stands after each write by this application.
+
+        As with Spark's own tables, writes by others show once it is exposed again.
+        """
+        self.read().createOrReplaceTempView(name)
+        _exposed.setdefault(self.folder.spark, {})[name] = self.folder.location()
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._scan([self._commit(REPLACE, _conform(rows, self.schema), tag)], self.schema)
+        return self._written(self._commit(REPLACE, _conform(rows, self.schema), tag), self.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, whose keys the caller knows to be new, and return them as written."""
-        return self._scan([self._commit(APPEND, _as_change(rows, self.schema), tag)], self.schema)
+        return self._change(APPEND, self._as_change(rows, self.schema), tag, self.schema)
 
     def upsert(
         self,
@@ -91,88 +143,194 @@ class Table:
         tag: str | None = None,
         delete: DataFrame | None = None,
         notes: Sequence[str] = (),
+        in_place: bool = False,
     ) -> DataFrame:
         """Replace or add ``rows`` by key and drop the keys in ``delete``. No key may come twice.
 
         Returns ``rows`` as written. ``notes`` names further columns of theirs, which are kept in
-        the commit as a record of the change without becoming part of the table.
+        the commit as a record of the change without becoming part of the table. ``in_place``
+        promises that no row changes its partition, so that no other one is touched.
         """
         if not self.key:
             raise ValueError(f"The table {self.folder.path} has no key.")
         schema = columns(self.schema, **{name: rows.schema[name].dataType for name in notes})
-        change = _as_change(rows, schema)
-        if delete is not None:
-            deletions = delete.selectExpr(*self.key, "true AS _deleted")
-            change = change.unionByName(deletions, allowMissingColumns=True)
-        if self._is_compaction_due():
-            self.compact()
-        written = self._scan([self._commit(UPSERT, change, tag)], columns(schema, _deleted=BOOLEAN))
-        return written.where("NOT _deleted").drop("_deleted")
+        change = self._as_change(rows, schema, delete)
+        if self.partitioning and self.partitioning.former and not in_place:
+            places = f"stack(2, _deleted, _home, true, {self.partitioning.former})"
+            change = change.selectExpr(*schema.names, f"{places} AS (_deleted, _home)")
+        return self._change(UPSERT, change, tag, schema)
 
-    def compact(self) -> None:
-        """Write the current rows as one full copy, so that reading them is a plain scan.
+    def compact(self, least_share: float = 0) -> None:
+        """Write a full copy of each partition whose changes have ``least_share`` of its bytes.
 
-        Each file is sorted by ``order``, which lets Parquet skip pages on those columns.
+        Reading it is then a plain scan. Files are sorted by ``order``, so Parquet can skip pages.
         """
-        plain, changes = self._current_commits()
-        if changes or len(plain) > 1:
-            rows = self.read()
-            self._commit(COMPACT, rows.sortWithinPartitions(self.order) if self.order else rows)
+        due = {
+            part: layers
+            for part, layers in self._layers().items()
+            if (changes := _changes(layers))
+            and _size(changes) >= least_share * _size(layers[: -len(changes)])
+        }
+        if due:
+            rows = self._merged(due.values(), self.schema).select(self.schema.names)
+            self._commit(COMPACT, rows, None, due)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. Their owner may remove them between jobs."""
-        plain, changes = self._current_commits()
-        oldest_needed = min((commit.number for commit in plain + changes), default=0)
-        return [old.folder.path for old in self._newest_first() if old.number < oldest_needed]
+        needed = {layer.folder.path for layers in self._layers().values() for layer in layers}
+        oldest = min((layers[0].number for layers in self._layers().values()), default=0)
+        unused = []
+        for commit in self._newest_first():
+            if commit.number < oldest:
+                unused.append(commit)
+            elif self._is_complete(commit):
+                unused += self._listed[commit.number].values()
+        return [commit.folder.path for commit in unused if commit.folder.path not in needed]
+
+    def _as_change(
+        self, rows: DataFrame, schema: StructType, delete: DataFrame | None = None
+    ) -> DataFrame:
+        change = _conform(rows, schema).selectExpr("*", "false AS _deleted")
+        if delete is not None:
+            deletions = delete.selectExpr(*self.key, "true AS _deleted")
+            change = change.unionByName(deletions, allowMissingColumns=True)
+        return change.selectExpr("*", f"{self._home} AS _home")
+
+    def _change(self, kind: str, rows: DataFrame, tag: str | None, schema: StructType) -> DataFrame:
+        if self._is_untidy():
+            self.compact(COMPACTION_SHARE)
+            if self._is_untidy():
+                self._gather_changes()
+        written = self._written(self._commit(kind, rows, tag), columns(schema, _deleted=BOOLEAN))
+        return written.where("NOT _deleted").drop("_deleted")
 
-    def _commit(self, kind: str, rows: DataFrame, tag: str | None = None) -> Commit:
-        if tag and (done := self._find(tag)):
+    def _pending(self) -> Layers:
+        return [layer for layers in self._layers().values() for layer in _changes(layers)]
+
+    def _is_untidy(self) -> bool:
+        return len({layer.number for layer in self._pending()}) >= COMPACTION_COMMITS
+
+    def _gather_changes(self) -> None:
+        """Put the newest commits of changes into one, going back until a far larger one."""
+        pending, sizes = self._pending(), Counter()
+        for layer in pending:
+            sizes[layer.number] += layer.folder.size()
+        chosen = []
+        for number in sorted(sizes, reverse=True):
+            if len(chosen) > 1 and sum(map(sizes.get, chosen)) < COMPACTION_SHARE * sizes[number]:
+                break
+            chosen.append(number)
+        layers = [layer for layer in pending if layer.number in chosen]
+        first = str(min(int(c.tag) if c.kind in GATHERINGS else c.number for c in layers))
+        if _has_upsert(layers):
+            self._commit(UPSERTS, self._newest_changes(layers, self.schema), first)
+        else:
+            self._commit(APPENDS, self._scan(layers, _as_stored(self.schema)), first)
+
+    def _commit(
+        self, kind: str, rows: DataFrame, tag: str | None = None, parts: Iterable[str] = ()
+    ) -> Commit:
+        """The commit gets the partitions ``parts`` even if no row is left in them."""
+        if tag and kind not in GATHERINGS and (done := self.last_tagged(re.escape(tag))):
             return done
         number = max((commit.number for commit in self._newest_first()), default=0) + 1
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A tag consists of letters, digits, '_', '.' and '-', not {tag!r}.")
-        if kind in (APPEND, UPSERT):
-            rows = rows.selectExpr("*", f"{number}L AS _commit")
+        if kind not in FULL_COPIES:
+            rows = rows.withColumn("_commit", F.lit(number).cast("long"))
+        by = ["part"] if self.partitioning else []
+        if by:
+            part = F.expr(self._home if kind in FULL_COPIES else "_home")
+            rows = rows.withColumn("part", part).hint("rebalance", "part")
+        if self.order and kind not in (APPEND, UPSERT):
+            rows = rows.sortWithinPartitions(*by, *self.order)
+
         target = self.folder / name
+        for part in parts:
+            (target / part).create()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(target.path)
+        writer.parquet(target.path, "append" if parts else "errorifexists", by or None)
         log.info("Committed %s", target.path)
+        self._refresh_views()
         return Commit(number, kind, tag, target)
 
+    def _refresh_views(self) -> None:
+        for session, names in list(_exposed.items()):
+            is_alive = session.sparkContext is self.folder.spark.sparkContext
+            for name, location in list(names.items()):
+                if is_alive and location == self.folder.location():
+                    layout = self.schema, self.key, self.order, self.partitioning
+                    Table(Folder(session, location), *layout).expose(name)
+
     def _newest_first(self) -> list[Commit]:
         """All commits that were begun, whether or not they are complete."""
         names = filter(None, map(_COMMIT_NAME.fullmatch, reversed(self.folder.names())))
         return [Commit(int(n["number"]), n["kind"], n["tag"], self.folder / n[0]) for n in names]
 
-    def _find(self, tag: str) -> Commit | None:
+    def _is_complete(self, commit: Commit) -> bool:
+        """A complete commit never changes, so its partitions are noted and not listed again."""
+        if commit.number not in self._listed and commit.folder.is_complete():
+            parts = commit.folder.names("part=") if self.partitioning else [""]
+            layers = {part: commit._replace(folder=commit.folder / part) for part in parts}
+            self._listed[commit.number] = layers
+        return commit.number in self._listed
+
+    def _layers(self) -> dict[str, Layers]:
+        """For each partition, its last full copy and the changes since."""
+        layers, gathered_from = defaultdict(list), math.inf
         for commit in self._newest_first():
-            if (commit.tag == tag or commit.kind == REPLACE) and commit.folder.is_complete():
-                return commit if commit.tag == tag else None
-        return None
-
-    def _current_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The complete commits from the last full copy on, split before the first upsert."""
-        current = []
-        for commit in self._newest_first():
-            if commit.folder.is_complete():
-                current.insert(0, commit)
-                if commit.kind in (REPLACE, COMPACT):
-                    break
-        split = next((i for i, commit in enumerate(current) if commit.kind == UPSERT), len(current))
-        return current[:split], current[split:]
-
-    def _scan(self, commits: list[Commit], schema: StructType) -> DataFrame:
+            is_gathered = commit.number >= gathered_from and commit.kind not in FULL_COPIES
+            if is_gathered or not self._is_complete(commit):
+                continue
+            for part, layer in self._listed[commit.number].items():
+                if not layers[part] or layers[part][0].kind != COMPACT:
+                    layers[part].insert(0, layer)
+            if commit.kind in GATHERINGS:
+                gathered_from = int(commit.tag)
+            elif commit.kind == REPLACE or (commit.kind == COMPACT and not self.partitioning):
+                break
+        return layers
+
+    def _merged(self, partitions: Collection[Layers], schema: StructType) -> DataFrame:
+        plain, overlaid, changes = [], [], []
+        for layers in partitions:
+            split = next((n for n, layer in enumerate(layers) if _has_upsert([layer])), len(layers))
+            (overlaid if layers[split:] else plain).extend(layers[:split])
+            changes += layers[split:]
+        stored, key = _as_stored(schema), [*self.key, "_home"]
+        rows = self._scan(plain, stored)
+        if not changes:
+            return rows
+        untouched = (
+            self._scan(overlaid, stored)
+            .withColumn("_home", F.expr(self._home))
+            .join(self._scan(changes, stored).select(key), key, "left_anti")
+        )
+        newest = self._newest_changes(changes, schema).where("NOT _deleted")
+        return rows.unionByName(newest).unionByName(untouched)
+
+    def _newest_changes(self, layers: Layers, schema: StructType) -> DataFrame:
+        changes = self._scan(layers, _as_stored(schema))
+        if len({layer.number for layer in layers}) == 1:
+            return changes
+        return last_per_key(changes, [*self.key, "_home"], ["_commit"])
+
+    def _written(self, commit: Commit, schema: StructType) -> DataFrame:
+        return self._scan([commit], schema).select(schema.names)
+
+    def _scan(self, layers: Layers, schema: StructType) -> DataFrame:
         spark = self.folder.spark
-        if not commits:
+        if not layers:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*(commit.folder.path for commit in commits))
+        return spark.read.schema(schema).parquet(
+            *(layer.folder.path for layer in layers), recursiveFileLookup=True
+        )
 
-    def _is_compaction_due(self) -> bool:
-        plain, changes = self._current_commits()
-        if len(changes) < COMPACTION_COMMITS:
-            return False
-        return _size(changes) >= COMPACTION_SHARE * _size(plain)
+
+def withdraw(spark: SparkSession, name: str) -> None:
+    """Stop keeping the view ``name`` current, for it to be used otherwise."""
+    _exposed.get(spark, {}).pop(name, None)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -180,9 +338,18 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*schema.names).to(schema)
 
 
-def _as_change(rows: DataFrame, schema: StructType) -> DataFrame:
-    return _conform(rows, schema).selectExpr("*", "false AS _deleted")
+def _as_stored(schema: StructType) -> StructType:
+    """With the bookkeeping of a change, which reads as null from a full copy."""
+    return columns(schema, _deleted=BOOLEAN, _home=STRING, _commit=LONG)
+
+
+def _changes(layers: Layers) -> Layers:
+    return [layer for layer in layers if layer.kind not in FULL_COPIES]
+
+
+def _has_upsert(layers: Layers) -> bool:
+    return any(layer.kind in (UPSERT, UPSERTS) for layer in layers)
 
 
-def _size(commits: list[Commit]) -> int:
-    return sum(commit.folder.size() for commit in commits)
+def _size(layers: Layers) -> int:
+    return sum(layer.folder.size() for layer in layers)

@@ -23,16 +23,25 @@ from wardcast.schema import (
     columns,
 )
 from wardcast.scratch import scratch_folder
-from wardcast.sources.table import Table
+from wardcast.sources.table import Partitioning, Table
 
 _MESSAGE_ID = columns(message_id=LONG)
 _MESSAGE_KEY = ["message_id"]
 _RATING = columns(risk_percent=STRING, rag=STRING)
 
-# Name: schema, key and, optionally, the order of compacted files.
+# Stays are filed by month of admission, except that the archive, which seldom changes, is filed by
+# year. Written tables depend on this rule, so they must be loaded again if it is altered.
+_PERIOD = """CASE WHEN admission_date >= DATE '2024-01-01' THEN date_format(admission_date, 'y-MM')
+    ELSE string(year(admission_date)) END"""
+# Open stays get a new risk every night, however old they are, so they are filed apart.
+_OPEN_OR_PERIOD = Partitioning(
+    home=f"nvl2(discharge_date, {_PERIOD}, 'open')",
+    former=f"nvl2(discharge_date, 'open', {_PERIOD})",
+)
+
+# Name: schema, key and, optionally, the order within files and the partitioning.
 TABLES = {
-    # This order brings the open stays together, and the recent ones.
-    "admissions": (ADMISSIONS, STAY_KEY, ["discharge_date"]),
+    "admissions": (ADMISSIONS, STAY_KEY, ["patient_id"], _OPEN_OR_PERIOD),
     # Messages, and input that was set aside.
     "clean_messages": (ADMISSION_FEED, _MESSAGE_KEY),
     "latest_messages": (ADMISSION_FEED, STAY_KEY),
