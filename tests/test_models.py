@@ -102,6 +102,21 @@ def test_default_model_finds_the_signal_also_in_unseen_postcodes(spark, model):
         assert roc_area_by_ranks(rows[LABEL], rows["risk"]) > 0.85
 
 
+def test_a_rare_postcode_among_thousands_has_its_own_effect(spark):
+    home = F.hex(F.col("patient_id") % 2_500)
+    everyone = planted(spark, 12_500, seed=3).withColumn("postcode", home)
+    calm = everyone.where("emergencies_12m = 0").orderBy("patient_id").limit(4)
+    rare = calm.withColumns({"postcode": F.lit("rare"), LABEL: F.lit(1)})
+    fitted = fit_logistic(everyone.union(rare))
+
+    def mean_risk(rows) -> float:
+        return fitted.score(rows).agg(F.avg("risk")).first()[0]
+
+    assert len(fitted.fitted.stages[1].vocabulary) == 2_501
+    assert mean_risk(rare) > 1.2 * mean_risk(rare.withColumn("postcode", F.lit("unseen")))
+    assert len({mean_risk(rare.withColumn("age", F.lit(age))) for age in (120, 150)}) == 2
+
+
 def test_linear_scoring_in_sql_agrees_with_mllib(model, held_out):
     probability = vector_to_array("probability")[1].alias("risk")
     expected = model.fitted.transform(held_out).select(probability, *held_out.columns)

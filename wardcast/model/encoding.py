@@ -1,7 +1,7 @@
 """Turning the sixteen predictors into numbers.
 
-Only the postcode has anything to fit: which values occur, and how often. That vocabulary is a
-table, so it can be of any size.
+Only the postcode has anything to fit: which values occur, and how often. None is left out,
+however rare: it is for the model's penalty to shrink what rests on few stays.
 """
 
 from collections.abc import Sequence
@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 from wardcast.operators.skew import as_lookup, broadcast_if_small
 from wardcast.schema import NUMERIC_PREDICTORS, STAY_KEY
 
-# A model gets an indicator for a postcode with enough stays to learn from, and has room for this
-# many. All other postcodes, including unseen ones, form the baseline.
-MIN_STAYS_PER_POSTCODE = 10
-MAX_POSTCODE_INDICATORS = 2_000
-
 # Models see age and emergency count on the scale of the flags, so that one penalty suits all
-# predictors and neither an absurd age nor a patient who attends daily dominates the fit.
+# predictors and a patient who attends daily does not dominate the fit.
 _NUMBERS = {name: f"double({name})" for name in NUMERIC_PREDICTORS} | {
-    "age": "least(greatest(age, 0), 120) / 40",
+    "age": "age / 40",
     "emergencies_12m": "log1p(emergencies_12m)",
 }
 
@@ -59,13 +54,12 @@ class PredictorEncoding:
         )
 
     def vector_stages(self) -> list[Transformer]:
-        """MLlib stages that add the column ``features`` and can be saved as part of a model."""
-        commonest = self.vocabulary.orderBy(F.desc("n_stays"), "postcode")
-        candidates = commonest.limit(MAX_POSTCODE_INDICATORS).collect()
-        chosen = [row for row in candidates if row.n_stays >= MIN_STAYS_PER_POSTCODE]
-        # The vectoriser cannot do without a vocabulary.
-        postcodes = [row.postcode for row in chosen or candidates[:1]]
+        """MLlib stages that add the column ``features`` and can be saved as part of a model.
 
+        Every fitted postcode gets an indicator, and an unseen one none. The vocabulary is as large
+        as the model's coefficients, and like them is held in memory.
+        """
+        postcodes = sorted(self.vocabulary.select("postcode").toArrow()["postcode"].to_pylist())
         numbers = {f"{name}_number": formula for name, formula in _NUMBERS.items()}
         derived = ", ".join(f"{formula} AS {name}" for name, formula in numbers.items())
         return [
