@@ -29,15 +29,14 @@ def test_training_set_is_a_capped_subset_of_the_candidates(spark, request, data)
     assert label_counts(chosen) == {y: min(n, 500) for y, n in label_counts(candidates).items()}
 
 
-@pytest.mark.parametrize("fanout_count", [False, True])
-def test_the_shortlist_never_changes_the_sample(spark, small_dir, monkeypatch, fanout_count):
+def test_the_shortlist_never_changes_the_sample(spark, small_dir, monkeypatch):
     stays, samples = read_admissions(spark, small_dir), []
     too_short, long_enough, everything = 1, 50, 10**9
     for factor in (too_short, long_enough, everything):
         monkeypatch.setattr(cohorts, "SHORTLIST_FACTOR", factor)
-        samples.append(tuples(cohorts.training_set(stays, 30, fanout_count)))
+        samples.append(tuples(cohorts.training_snapshot(stays, 30)))
     assert len(samples[0]) == 60
-    assert samples[0] == samples[1] == samples[2]
+    assert samples[0] == samples[1] == samples[2] == tuples(cohorts.training_set(stays, 30))
 
 
 def test_fanout_training_set_differs_only_where_the_audit_says(spark, small_dir):

@@ -1,12 +1,10 @@
-"""Ratings, percent texts and views."""
+"""Ratings and percent texts."""
 
 from datetime import date
 
-from tests.support import assert_same_rows, frame, score, stay, tuples
+from tests.support import frame, score, stay, tuples
 from wardcast.operators import reports, scores
 from wardcast.schema import RISK_SCORES
-from wardcast.sources.inputs import read_admissions
-from wardcast.sources.views import VIEWS, register_views
 
 RATINGS = [
     (None, None, "Green"),
@@ -75,11 +73,3 @@ def test_rating_changes_are_found_across_long_gaps(spark):
     raw = frame(spark, [score(1, "2024-01-01", *pair) for pair in times_and_risks], RISK_SCORES)
     found = tuples(scores.rag_changes(raw), "previous_scored_at", "previous_rag", "rag")
     assert [(t.month, *rags) for t, *rags in found] == [(1, "Green", "Red"), (3, "Red", "Amber")]
-
-
-def test_publishing_again_replaces_the_views(spark, small_dir, awkward_dir):
-    register_views(read_admissions(spark, small_dir))
-    stays = read_admissions(spark, awkward_dir)
-    register_views(stays)
-    for name, define in VIEWS.items():
-        assert_same_rows(spark.sql(f"SELECT * FROM {name}"), define(stays))

@@ -18,11 +18,11 @@ from tests.support import (
 )
 from wardcast.model.training import MissingLabelError
 from wardcast.operators.history import subject_features
+from wardcast.operators.reports import REPORTS
 from wardcast.operators.stays import discharged_stays, open_stays
 from wardcast.plans import risk_run, streams_sql
 from wardcast.schema import STAY_KEY
 from wardcast.sources.inputs import read_admissions
-from wardcast.sources.views import REPORTS
 from wardcast.sources.warehouse import Warehouse
 
 

@@ -22,12 +22,15 @@ class Draws:
 
     def bits(self, purpose: str) -> Column:
         """A uniform 64-bit integer; sorting by it shuffles the rows."""
-        return F.xxhash64(F.lit(self.seed).cast("long"), F.lit(purpose), *self.key)
+        return F.expr(self._bits_sql(purpose))
 
     def uniform(self, purpose: str) -> Column:
         """A uniform number strictly between 0 and 1."""
-        fraction = F.shiftrightunsigned(self.bits(purpose), 64 - _FRACTION_BITS)
-        return (fraction + 0.5) / float(2**_FRACTION_BITS)
+        return F.expr(self.uniform_sql(purpose))
+
+    def uniform_sql(self, purpose: str) -> str:
+        fraction = f"shiftrightunsigned({self._bits_sql(purpose)}, {64 - _FRACTION_BITS})"
+        return f"({fraction} + 0.5D) / {2**_FRACTION_BITS}D"
 
     def below(self, purpose: str, limit: Column | int) -> Column:
         """A uniform integer from 0 to ``limit - 1``."""
@@ -40,3 +43,7 @@ class Draws:
     def day(self, purpose: str, first: Column, last: Column) -> Column:
         """A uniform date from ``first`` to ``last``, both included."""
         return F.date_add(first, self.below(purpose, F.datediff(last, first) + 1))
+
+    def _bits_sql(self, purpose: str) -> str:
+        key = ", ".join(f"`{name}`" for name in self.key)
+        return f"xxhash64({self.seed:d}L, '{purpose}', {key})"

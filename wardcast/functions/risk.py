@@ -6,16 +6,23 @@ from pyspark.sql import functions as F
 from wardcast.policy import AMBER_FROM, RED_FROM
 
 
-def rag(risk: Column, amber: float = AMBER_FROM, red: float = RED_FROM) -> Column:
+def rag_sql(risk: str, amber: float = AMBER_FROM, red: float = RED_FROM) -> str:
     """Red, Amber or Green by the unrounded risk. Beware that a missing risk is Green."""
-    return F.when(risk >= red, "Red").when(risk >= amber, "Amber").otherwise("Green")
+    return f"if({risk} >= {float(red)}D, 'Red', if({risk} >= {float(amber)}D, 'Amber', 'Green'))"
 
 
-def risk_percent(risk: Column) -> Column:
+def rag(risk: str, amber: float = AMBER_FROM, red: float = RED_FROM) -> Column:
+    return F.expr(rag_sql(risk, amber, red))
+
+
+def risk_percent_sql(risk: str) -> str:
     """The risk as text such as ``62.5%``: at most two decimals, halves rounded away from zero."""
     # Rounding comes first because the product can fall just short of a half that the risk is on.
-    digits = F.call_function("format_number", F.round(risk, 4) * 100, F.lit("0.##"))
-    return F.concat(digits, F.lit("%"))
+    return f"concat(format_number(round({risk}, 4) * 100, '0.##'), '%')"
+
+
+def risk_percent(risk: str) -> Column:
+    return F.expr(risk_percent_sql(risk))
 
 
 def is_storable(risk: Column) -> Column:

@@ -1,8 +1,10 @@
-"""What a single stay's dates say about it."""
+"""What a single stay's dates and flags say about it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardcast.schema import FLAGS
+
 
 def is_open() -> Column:
     """The patient is still in hospital."""
@@ -13,6 +15,11 @@ def is_discharged() -> Column:
     return F.col("discharge_date").isNotNull()
 
 
+def has_flag() -> Column:
+    """A planned stay without any condition leaves no trace in the features of others."""
+    return F.expr(" OR ".join(FLAGS))
+
+
 def has_reversed_dates() -> Column:
     """The stay ends before it starts. False, not null, for an open stay."""
     return is_discharged() & (F.col("discharge_date") < F.col("admission_date"))

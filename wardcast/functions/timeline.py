@@ -20,8 +20,9 @@ from wardcast.policy import (
     RECENT_EMERGENCY_DAYS,
 )
 
-# WindowSpec has no range frames on dates and no IGNORE NULLS for lead, so those are written in SQL.
+# The rules are SQL text, which views can use too. Besides, WindowSpec has no range frames on dates.
 _TIMELINE = "PARTITION BY patient_id ORDER BY admission_date"
+_NEXT_EMERGENCY = f"lead(if(is_emergency, admission_date, NULL)) IGNORE NULLS OVER ({_TIMELINE})"
 
 
 def timeline() -> WindowSpec:
@@ -32,37 +33,40 @@ def earlier_stays() -> WindowSpec:
     return timeline().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def recent_emergency(days: int = RECENT_EMERGENCY_DAYS) -> Column:
+def recent_emergency_sql(days: int = RECENT_EMERGENCY_DAYS) -> str:
     """1 if the patient was admitted as an emergency 1 to ``days`` days earlier, else 0."""
     return _flagged_since("is_emergency", f"date_sub(admission_date, {days:d})")
 
 
-def condition_history(condition: str, months: int = CONDITION_HISTORY_MONTHS) -> Column:
+def condition_history_sql(condition: str, months: int = CONDITION_HISTORY_MONTHS) -> str:
     """1 if an earlier stay at most ``months`` calendar months back has the condition, else 0."""
     return _flagged_since(condition, _months_back(months))
 
 
-def emergency_count(months: int = EMERGENCY_COUNT_MONTHS) -> Column:
+def emergency_count_sql(months: int = EMERGENCY_COUNT_MONTHS) -> str:
     """The number of earlier emergency admissions at most ``months`` calendar months back."""
     through_cutoff = _frame_up_to(f"INTERVAL {months:d} MONTHS")
     all_earlier = f"count_if(is_emergency) {_frame_up_to('1')}"
     up_to_cutoff = f"count_if(is_emergency) {through_cutoff}"
     on_cutoff = f"int({_last_flagged('is_emergency')} {through_cutoff} <=> {_months_back(months)})"
-    return F.expr(f"int({all_earlier} - {up_to_cutoff} + {on_cutoff})")
+    return f"int({all_earlier} - {up_to_cutoff} + {on_cutoff})"
 
 
-def next_emergency_date() -> Column:
-    """The date of the patient's next emergency admission; null if there is none."""
-    return F.expr(f"lead(if(is_emergency, admission_date, NULL)) IGNORE NULLS OVER ({_TIMELINE})")
-
-
-def readmitted(days: int = READMISSION_DAYS) -> Column:
+def readmitted_sql(days: int = READMISSION_DAYS) -> str:
     """1 if an emergency admission follows within ``days`` days, else 0.
 
     The days run from admission, so a prompt return after a long stay is not a readmission.
     """
-    gap = F.datediff(next_emergency_date(), "admission_date")
-    return F.when(gap <= days, 1).otherwise(0)
+    return f"if(datediff({_NEXT_EMERGENCY}, admission_date) <= {days:d}, 1, 0)"
+
+
+def readmitted(days: int = READMISSION_DAYS) -> Column:
+    return F.expr(readmitted_sql(days))
+
+
+def next_emergency_date() -> Column:
+    """The date of the patient's next emergency admission; null if there is none."""
+    return F.expr(_NEXT_EMERGENCY)
 
 
 def later_stay_count() -> Column:
@@ -70,8 +74,8 @@ def later_stay_count() -> Column:
     return (F.count("*").over(whole) - F.row_number().over(timeline())).cast("int")
 
 
-def _flagged_since(flag: str, cutoff: str) -> Column:
-    return F.expr(f"if({_last_flagged(flag)} {_frame_up_to('1')} >= {cutoff}, 1, 0)")
+def _flagged_since(flag: str, cutoff: str) -> str:
+    return f"if({_last_flagged(flag)} {_frame_up_to('1')} >= {cutoff}, 1, 0)"
 
 
 def _last_flagged(flag: str) -> str:

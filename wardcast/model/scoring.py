@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from wardcast.model.selection import train_model
 from wardcast.model.store import ModelStore
 from wardcast.model.training import RiskModel, fit_logistic
-from wardcast.operators.cohorts import training_set
+from wardcast.operators.cohorts import training_snapshot
 from wardcast.operators.constraints import SCORE_CONSTRAINTS
 from wardcast.operators.history import subject_features
 from wardcast.operators.scores import rescored_stays
@@ -20,7 +20,7 @@ def train_on_stays(stays: DataFrame, tune: bool = False) -> RiskModel:
     The training set has about as many readmitted stays as others, so the risks rank patients but
     overstate the real chance of readmission.
     """
-    examples = training_set(stays)
+    examples = training_snapshot(stays)
     return train_model(examples)[0] if tune else fit_logistic(examples)
 
 

@@ -29,7 +29,7 @@ def rag_outcomes(stays: DataFrame, as_of: date = AS_OF) -> DataFrame:
     risk = F.col("risk")
     counts = (
         final_outcomes(stays, as_of)
-        .groupBy(rag(risk).alias("rag"), risk.isNotNull().alias("is_scored"))
+        .groupBy(rag("risk").alias("rag"), risk.isNotNull().alias("is_scored"))
         .agg(*readmission_counts())
     )
     all_four_groups = Window.partitionBy()

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.stays import is_discharged, is_open
-from wardcast.functions.timeline import emergency_count, later_stay_count
+from wardcast.functions.timeline import emergency_count_sql, later_stay_count
 from wardcast.operators.history import with_history_and_label
 from wardcast.operators.labels import labelled_discharges, with_readmission_label
 from wardcast.operators.sampling import balance_classes, cap_per_class, class_sizes, sample_draw
-from wardcast.operators.skew import with_keys_in
+from wardcast.operators.skew import broadcast_if_small, with_keys_in
 from wardcast.operators.stays import discharged_stays, of_patients, open_stays
 from wardcast.policy import SEED, TRAINING_ROWS_PER_CLASS
 from wardcast.schema import FEATURES, LABEL, STAY_KEY
@@ -68,29 +68,32 @@ def training_set(
 ) -> DataFrame:
     """The predictors and label of at most ``per_class`` random eligible stays of each label.
 
-    The sample is each label's lowest draws. A draw depends on the key alone, so the stays with the
-    lowest can be described first, which takes only their patients' histories and no shuffle of the
-    table. If they fill both classes, no other stay could have got in. If not, the shortlist
-    grows, at the most to all stays.
+    The sample is each label's lowest draws. Choosing it shuffles only the columns that the label
+    needs; the features are then worked out for the chosen patients alone.
 
     ``fanout_count`` inflates ``emergencies_12m`` in the way that :func:`fanout_count_audit` shows.
     """
+    chosen = cap_per_class(_eligible(stays), LABEL, STAY_KEY, per_class, seed)
+    return _described(chosen, stays, 2 * per_class, fanout_count)
 
-    def describe(histories: DataFrame) -> DataFrame:
-        examples = with_history_and_label(histories)
-        if fanout_count:
-            inflated = _fanout(F.col("emergencies_12m"), later_stay_count())
-            examples = examples.withColumn("emergencies_12m", inflated.cast("int"))
-        return in_live_postcodes(discharged_stays(examples).select(TRAINING_COLUMNS), stays)
 
+def training_snapshot(
+    stays: DataFrame, per_class: int = TRAINING_ROWS_PER_CLASS, seed: int = SEED
+) -> DataFrame:
+    """The rows that :func:`training_set` has now, found without a shuffle of the table.
+
+    A draw depends on the key alone, so the stays with the lowest can be labelled first, which takes
+    only their patients' histories. If they fill both classes, no other stay could have got in. If
+    not, the shortlist grows, at the most to all stays.
+    """
     share = SHORTLIST_FACTOR * per_class / max(stays.count(), 1)
-    while share < 1:
+    while True:
         is_low = sample_draw(STAY_KEY, seed) < share
-        shortlist = materialise(describe(of_patients(stays, stays.where(is_low))).where(is_low))
-        if min(class_sizes(shortlist, LABEL)) >= per_class:
+        examples = discharged_examples(of_patients(stays, stays.where(is_low))).where(is_low)
+        shortlist = materialise(in_live_postcodes(examples, stays))
+        if share >= 1 or min(class_sizes(shortlist, LABEL)) >= per_class:
             return cap_per_class(shortlist, LABEL, STAY_KEY, per_class, seed)
         share *= SHORTLIST_GROWTH
-    return cap_per_class(describe(stays), LABEL, STAY_KEY, per_class, seed)
 
 
 def balanced_sample(stays: DataFrame, seed: int = SEED) -> DataFrame:
@@ -111,7 +114,7 @@ def fanout_count_audit(stays: DataFrame) -> DataFrame:
     every earlier emergency once per later stay. That leaks the future into a predictor, and makes
     it mean something else in training than in scoring.
     """
-    counts = {"emergencies_12m": emergency_count(), "n_later_stays": later_stay_count()}
+    counts = {"emergencies_12m": F.expr(emergency_count_sql()), "n_later_stays": later_stay_count()}
     return (
         discharged_stays(stays.withColumns(counts))
         .select(*STAY_KEY, *counts)
@@ -120,5 +123,23 @@ def fanout_count_audit(stays: DataFrame) -> DataFrame:
     )
 
 
+def _eligible(stays: DataFrame) -> DataFrame:
+    """The keys and labels of eligible stays.
+
+    The live postcodes are known before the labels are, so Spark can see whether to broadcast them.
+    """
+    live = live_postcodes(stays).hint("rebalance")
+    return labelled_discharges(stays).join(live, "postcode", "left_semi").select(*STAY_KEY, LABEL)
+
+
+def _described(chosen: DataFrame, stays: DataFrame, most_rows: int, fanout: bool) -> DataFrame:
+    days = chosen.groupBy("patient_id").agg(F.collect_list("admission_date").alias("chosen_days"))
+    examples = with_history_and_label(stays.join(broadcast_if_small(days, most_rows), "patient_id"))
+    if fanout:
+        inflated = _fanout(F.col("emergencies_12m"), later_stay_count())
+        examples = examples.withColumn("emergencies_12m", inflated.cast("int"))
+    return examples.where("array_contains(chosen_days, admission_date)").select(TRAINING_COLUMNS)
+
+
 def _fanout(emergencies: Column, n_later_stays: Column) -> Column:
     return emergencies.cast("long") * F.greatest(n_later_stays, F.lit(1))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions import timeline
-from wardcast.functions.stays import is_open
+from wardcast.functions.stays import has_flag, is_open
 from wardcast.operators.skew import as_lookup
 from wardcast.operators.stays import open_stays
 from wardcast.policy import CONDITION_HISTORY_MONTHS, EMERGENCY_COUNT_MONTHS, RECENT_EMERGENCY_DAYS
@@ -20,29 +20,32 @@ from wardcast.schema import (
 
 LOOK_BACK_MONTHS = max(CONDITION_HISTORY_MONTHS, EMERGENCY_COUNT_MONTHS)
 
+HISTORY_SQL = {
+    "emergency_30d": timeline.recent_emergency_sql(),
+    "emergencies_12m": timeline.emergency_count_sql(),
+    **dict(zip(CONDITION_FEATURES, map(timeline.condition_history_sql, CONDITIONS), strict=True)),
+}
+
 
 def with_recent_emergency(stays: DataFrame, days: int = RECENT_EMERGENCY_DAYS) -> DataFrame:
     """Add ``emergency_<days>d``: 1 after an emergency admission in the last ``days`` days."""
-    return stays.withColumn(f"emergency_{days}d", timeline.recent_emergency(days))
+    return stays.withColumn(f"emergency_{days}d", F.expr(timeline.recent_emergency_sql(days)))
 
 
 def with_emergency_count(stays: DataFrame, months: int = EMERGENCY_COUNT_MONTHS) -> DataFrame:
     """Add ``emergencies_<months>m``: the emergency admissions of the last ``months`` months."""
-    return stays.withColumn(f"emergencies_{months}m", timeline.emergency_count(months))
+    return stays.withColumn(f"emergencies_{months}m", F.expr(timeline.emergency_count_sql(months)))
 
 
 def with_condition_history(stays: DataFrame, months: int = CONDITION_HISTORY_MONTHS) -> DataFrame:
     """Add ``history_<condition>`` for each condition. A stay's own flags do not count."""
-    return stays.withColumns(_condition_columns(months))
+    rules = (F.expr(timeline.condition_history_sql(condition, months)) for condition in CONDITIONS)
+    return stays.withColumns(dict(zip(CONDITION_FEATURES, rules, strict=True)))
 
 
 def history_columns() -> dict[str, Column]:
     """The model's thirteen history features by name, to be computed in one window pass."""
-    return {
-        "emergency_30d": timeline.recent_emergency(),
-        "emergencies_12m": timeline.emergency_count(),
-        **_condition_columns(CONDITION_HISTORY_MONTHS),
-    }
+    return {name: F.expr(sql) for name, sql in HISTORY_SQL.items()}
 
 
 def stay_features(stays: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def with_history_and_label(stays: DataFrame) -> DataFrame:
 
 def subject_features(stays: DataFrame) -> DataFrame:
     """The key and predictors of every open stay: the rows that the model scores."""
-    relevant = _within_look_back(stays.where(is_open() | _has_flag()), open_stays(stays))
+    relevant = _within(stays.where(is_open() | has_flag()), _look_backs(open_stays(stays)))
     return open_stays(relevant.withColumns(history_columns())).select(FEATURES.names)
 
 
@@ -68,7 +71,8 @@ def with_history_from(rows: DataFrame, stays: DataFrame) -> DataFrame:
     keys are placed on the timeline.
     """
     asked = rows.select(STAY_KEY).distinct()
-    known = _within_look_back(stays.where(_has_flag()), asked).select(*STAY_KEY, *FLAGS)
+    flagged = stays.where(has_flag()).select(*STAY_KEY, *FLAGS)
+    known = _within(flagged, as_lookup(_look_backs(asked)))
     answers = (
         known.unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
         .withColumns(history_columns())
@@ -93,23 +97,14 @@ def changed_features(stored: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def _condition_columns(months: int) -> dict[str, Column]:
-    return {
-        feature: timeline.condition_history(condition, months)
-        for feature, condition in zip(CONDITION_FEATURES, CONDITIONS, strict=True)
-    }
-
-
-def _has_flag() -> Column:
-    """A planned stay without any condition leaves no trace in the features of others."""
-    return F.expr(" OR ".join(FLAGS))
-
-
-def _within_look_back(stays: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The few stays that can shape the features of ``anchors``; only these need windowing."""
-    spans = anchors.groupBy(F.col("patient_id").alias("anchor")).agg(
+def _look_backs(anchors: DataFrame) -> DataFrame:
+    """Per patient, the days that can shape the features of ``anchors``."""
+    return anchors.groupBy(F.col("patient_id").alias("anchor")).agg(
         F.add_months(F.min("admission_date"), -LOOK_BACK_MONTHS).alias("first_day"),
         F.max("admission_date").alias("last_day"),
     )
+
+
+def _within(stays: DataFrame, look_backs: DataFrame) -> DataFrame:
     in_span = F.expr("patient_id = anchor AND admission_date BETWEEN first_day AND last_day")
-    return stays.join(as_lookup(spans), in_span, "left_semi")
+    return stays.join(look_backs, in_span, "left_semi")

@@ -20,11 +20,11 @@ from wardcast.schema import STAY_KEY
 def with_rag(
     rows: DataFrame, risk: str = "risk", amber: float = AMBER_FROM, red: float = RED_FROM
 ) -> DataFrame:
-    return rows.withColumn("rag", rag(F.col(risk), amber, red))
+    return rows.withColumn("rag", rag(risk, amber, red))
 
 
 def with_risk_percent(rows: DataFrame, risk: str = "risk") -> DataFrame:
-    return rows.withColumn("risk_percent", risk_percent(F.col(risk)))
+    return rows.withColumn("risk_percent", risk_percent(risk))
 
 
 def mean_risk_by(stays: DataFrame, key: str) -> DataFrame:
@@ -49,14 +49,17 @@ def risk_by_postcode(stays: DataFrame) -> DataFrame:
     return _rated(mean_risk_by(stays, "postcode")).drop("risk")
 
 
+REPORTS = {report.__name__: report for report in (risk_report, risk_by_age, risk_by_postcode)}
+
+
 def risk_rollup(stays: DataFrame) -> DataFrame:
     """Ratings and mean risk of open stays by postcode, district, area and overall."""
     risk, postcode = F.col("risk"), F.col("postcode")
     counts = {
         "n_open": F.count("*"),
-        "n_red": F.count_if(rag(risk) == "Red"),
-        "n_amber": F.count_if(rag(risk) == "Amber"),
-        "n_green": F.count_if(rag(risk) == "Green"),
+        "n_red": F.count_if(rag("risk") == "Red"),
+        "n_amber": F.count_if(rag("risk") == "Amber"),
+        "n_green": F.count_if(rag("risk") == "Green"),
         "n_unscored": F.count_if(risk.isNull()),
     }
     by_postcode = (

@@ -14,9 +14,13 @@ ROWS_PER_BUCKET = 10_000
 MAX_BUCKETS = 250_000
 
 
-def sample_draw(key: Sequence[str], seed: int = SEED) -> Column:
+def sample_draw_sql(key: Sequence[str], seed: int = SEED) -> str:
     """A row's place in the queue, from 0 to 1. Every sample takes the lowest of each class."""
-    return Draws(seed, key).uniform("sample")
+    return Draws(seed, key).uniform_sql("sample")
+
+
+def sample_draw(key: Sequence[str], seed: int = SEED) -> Column:
+    return F.expr(sample_draw_sql(key, seed))
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:

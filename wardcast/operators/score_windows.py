@@ -14,8 +14,8 @@ def add_to_daily_totals(totals: DataFrame, scores: DataFrame) -> DataFrame:
     singles = scores.select(
         F.col("scored_at").cast("date").alias("day"),
         F.lit(1).alias("n_scores"),
-        (rag(risk) == "Red").cast("int").alias("n_red"),
-        (rag(risk) == "Amber").cast("int").alias("n_amber"),
+        (rag("risk") == "Red").cast("int").alias("n_red"),
+        (rag("risk") == "Amber").cast("int").alias("n_amber"),
         risk.alias("risk_total"),
     )
     return _add_up(totals.unionByName(singles), "day")

@@ -74,7 +74,7 @@ def rag_changes(scores: DataFrame) -> DataFrame:
     week = F.trunc(F.col("scored_at").cast("date"), "week")
     in_week = Window.partitionBy(*STAY_KEY, "week").orderBy("scored_at")
     whole_week = in_week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_change = rag(F.col("risk")) != rag(F.col("previous.risk"))
+    is_change = rag("risk") != rag("previous.risk")
     opens_week = F.col("previous").isNull()
     candidates = (
         highest_per_run(storable_scores(scores))
@@ -95,8 +95,8 @@ def rag_changes(scores: DataFrame) -> DataFrame:
         .select(
             *SCORE_KEY,
             "risk",
-            rag(F.col("risk")).alias("rag"),
+            rag("risk").alias("rag"),
             F.col("previous.scored_at").alias("previous_scored_at"),
-            rag(F.col("previous.risk")).alias("previous_rag"),
+            rag("previous.risk").alias("previous_rag"),
         )
     )

@@ -1,14 +1,14 @@
 """Joins and per-group selections that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.scratch import materialise
-
 # Lookup rows are a few short columns, so this many stay well under 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
+ROWS_PER_TASK = 5_000_000
 RANKING_SALTS = 256
 
 
@@ -20,22 +20,17 @@ def broadcast_if_small(lookup: DataFrame, most_rows: int) -> DataFrame:
 def as_lookup(side: DataFrame) -> DataFrame:
     """Prepare the narrow and usually smaller ``side`` of a join, whose size is not known.
 
-    Spark sizes a filtered or aggregated table by its input files. Unless that is small already, it
-    would shuffle the other side of the join before finding out that there was no need. So the rows
-    are written out and counted first, and broadcast if they are few.
+    Spark sizes a filtered or aggregated table by its input files, and would shuffle the other side
+    of the join before finding out that there was no need. So the rows are counted first, and
+    broadcast if they are few. The count picks the kind of join, and nothing is stored.
 
-    If they are many the join shuffles, and adaptive execution splits its hot partitions, which it
-    cannot do while a side comes straight out of an aggregation on the join key.
+    If they are many the join shuffles, and adaptive execution splits its hot partitions. It cannot
+    do so while a side is still partitioned by the join key, so the rows are dealt out anew.
     """
-    if _is_broadcast_anyway(side):
-        return side
-    side = materialise(side)
-    return broadcast_if_small(side, side.count())
-
-
-def _is_broadcast_anyway(side: DataFrame) -> bool:
-    plan = side._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    n_rows = side.count()
+    if n_rows <= MAX_BROADCAST_ROWS:
+        return F.broadcast(side)
+    return side.repartition(math.ceil(n_rows / ROWS_PER_TASK) + 1)
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from wardcast.model.encoding import PredictorEncoding
 from wardcast.model.selection import FOLDS, train_model
 from wardcast.model.store import ModelStore
 from wardcast.model.training import MissingLabelError
-from wardcast.operators.cohorts import discharged_examples, training_set
+from wardcast.operators.cohorts import discharged_examples, training_snapshot
 from wardcast.operators.history import subject_features
 from wardcast.operators.stays import discharged_stays, open_stays
 from wardcast.policy import AS_OF, SEED
@@ -37,7 +37,7 @@ def model_leaderboard(
     seed: int = SEED,
 ) -> DataFrame:
     """Compare three families of models on the training set, and save the winner in ``models``."""
-    examples = training_set(read_admissions(spark, data_dir), seed=seed)
+    examples = training_snapshot(read_admissions(spark, data_dir), seed=seed)
     model, leaderboard = train_model(examples, folds=folds, seed=seed)
     _model_store(spark, out_dir).save(model)
     return leaderboard
@@ -109,7 +109,7 @@ def explain_subject_risk(
     stays, store = read_admissions(spark, data_dir), _model_store(spark, out_dir)
     if open_stays(stays).isEmpty():
         return no_rows(spark, explanation.EXPLANATION)
-    with staged(training_set(stays)) as examples:
+    with staged(training_snapshot(stays)) as examples:
         model = train_model(examples)[0] if store.is_empty() else store.load()
         baseline = explanation.typical_patient(examples)
     return explanation.explain_risk(model, subject_features(stays), baseline)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.operators import reports, scores
 from wardcast.policy import AS_OF
 from wardcast.sources.inputs import read_admissions, read_scores
-from wardcast.sources.views import VIEWS, register_views
+from wardcast.sources.views import VIEWS, open_views
 
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,11 @@ def risk_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the feature and report views in the session, and measure each through SQL."""
-    register_views(read_admissions(spark, data_dir))
+    """Register the feature and report views in the session, and measure each through SQL.
+
+    Given the ``out_dir`` of other jobs, the views follow the table that those write.
+    """
+    open_views(spark, data_dir)
     measures = [
         f"SELECT '{name}' AS view_name, {len(spark.table(name).columns)} AS n_columns,"
         f" count(*) AS n_rows FROM {name}"

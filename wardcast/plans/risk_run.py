@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.model.scoring import refreshed_stays
 from wardcast.operators.feed import fingerprint
-from wardcast.operators.reports import rated_open_stays
+from wardcast.operators.reports import REPORTS, rated_open_stays
 from wardcast.operators.stays import open_stays
 from wardcast.scratch import staged
 from wardcast.sources.admissions import merge_messages, overwrite_admissions
 from wardcast.sources.inputs import read_admissions, read_feed
-from wardcast.sources.views import REPORTS
 from wardcast.sources.warehouse import Warehouse
 
 

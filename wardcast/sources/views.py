@@ -1,22 +1,93 @@
-"""The feature and report views that analysts query with SQL."""
+"""The feature and report views that analysts query with SQL.
 
-from pyspark.sql import DataFrame
+Spark fixes the files behind a view that is made from a DataFrame, but looks up the names in a view
+that is made from SQL at every query. These are therefore SQL over the one name ``stored_stays``,
+and show whatever that stands for when they are read. Defining them runs no job and writes nothing.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardcast.functions import timeline
+from wardcast.functions.risk import rag_sql, risk_percent_sql
+from wardcast.operators.history import HISTORY_SQL
+from wardcast.operators.sampling import sample_draw_sql
+from wardcast.policy import TRAINING_ROWS_PER_CLASS
+from wardcast.schema import FEATURES, LABEL, STAY_KEY
+from wardcast.sources.inputs import read_admissions
+from wardcast.sources.table import Table, withdraw
+from wardcast.sources.warehouse import Warehouse
+
+STORED_STAYS = "stored_stays"
+
+_OPEN = f"{STORED_STAYS} WHERE discharge_date IS NULL"
+_FEATURES = ", ".join(FEATURES.names)
+_HISTORY = ", ".join(f"{sql} AS {name}" for name, sql in HISTORY_SQL.items())
+
+
+def _rating(risk: str) -> str:
+    return f"{risk_percent_sql(risk)} AS risk_percent, {rag_sql(risk)} AS rag"
 
-from wardcast.operators import cohorts, history, reports
 
-REPORTS = {
-    "risk_report": reports.risk_report,
-    "risk_by_age": reports.risk_by_age,
-    "risk_by_postcode": reports.risk_by_postcode,
-}
 VIEWS = {
-    "subject_features": history.subject_features,
-    "training_set": cohorts.training_set,
-    **REPORTS,
+    "subject_features": f"""
+        WITH described AS (
+            SELECT *, {_HISTORY} FROM {STORED_STAYS}
+            WHERE patient_id IN (SELECT patient_id FROM {_OPEN})
+        )
+        SELECT {_FEATURES} FROM described WHERE discharge_date IS NULL
+    """,
+    "training_set": f"""
+        WITH described AS (
+            SELECT *, {_HISTORY}, {timeline.readmitted_sql()} AS {LABEL} FROM {STORED_STAYS}
+        ), queued AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY {LABEL} ORDER BY {sample_draw_sql(STAY_KEY)}, {", ".join(STAY_KEY)}
+            ) AS place
+            FROM described
+            WHERE discharge_date IS NOT NULL AND postcode IN (SELECT DISTINCT postcode FROM {_OPEN})
+        )
+        SELECT {_FEATURES}, {LABEL} FROM queued WHERE place <= {TRAINING_ROWS_PER_CLASS}
+    """,
+    "risk_report": f"SELECT {', '.join(STAY_KEY)}, age, postcode, {_rating('risk')} FROM {_OPEN}",
+    "risk_by_age": f"SELECT age, {_rating('avg(risk)')} FROM {_OPEN} GROUP BY age",
+    "risk_by_postcode": f"SELECT postcode, {_rating('avg(risk)')} FROM {_OPEN} GROUP BY postcode",
 }
 
 
-def register_views(stays: DataFrame) -> None:
-    """Publish every view over ``stays`` in their session, replacing any of the same name."""
-    for name, define in VIEWS.items():
-        define(stays).createOrReplaceTempView(name)
+def register_views(stays: DataFrame | Table) -> None:
+    """Publish every view over ``stays`` in their session, replacing any of the same name.
+
+    Over a written table the views follow its loads, merges and write-backs.
+    """
+    if isinstance(stays, Table):
+        spark = stays.folder.spark
+        stays.expose(STORED_STAYS)
+    else:
+        spark = stays.sparkSession
+        withdraw(spark, STORED_STAYS)
+        stays.createOrReplaceTempView(STORED_STAYS)
+    for name, query in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+
+
+def open_views(spark: SparkSession, data_dir: str) -> None:
+    """Publish the views over the table that jobs write in ``data_dir``, or else over its input."""
+    table = Warehouse(spark, data_dir)["admissions"]
+    register_views(table if table.exists() else read_admissions(spark, data_dir))
+
+
+def view_totals(spark: SparkSession) -> DataFrame:
+    """Each published view's rows, ratings and earlier emergencies, as far as it has them."""
+
+    def totals(name: str) -> str:
+        is_report = "rag" in spark.table(name).columns
+        measures = {
+            "n_red": is_report and "count_if(rag = 'Red')",
+            "n_amber": is_report and "count_if(rag = 'Amber')",
+            "n_unscored": is_report and "count_if(risk_percent IS NULL)",
+            "n_prior_emergencies": name == "subject_features" and "nvl(sum(emergencies_12m), 0)",
+        }
+        values = ", ".join(f"bigint({sql or 'NULL'}) AS {own}" for own, sql in measures.items())
+        return f"SELECT '{name}' AS view_name, count(*) AS n_rows, {values} FROM {name}"
+
+    return spark.sql(" UNION ALL ".join(map(totals, VIEWS)))
