@@ -175,3 +175,38 @@ def test_one_job_reads_what_another_wrote_also_after_compaction(spark, tmp_path,
 
     assert upkeep.compact_table(spark, out_dir, "admissions").count() == 2
     assert tuples(upkeep.read_table(spark, out_dir, "admissions"), "risk") == [(0.75,)]
+
+
+@pytest.mark.parametrize("load", [loading.create_admissions_table, loading.load_admissions_export])
+def test_a_reload_forgets_the_messages_that_were_merged_before(spark, tmp_path, out_dir, load):
+    feeds = [
+        write_tables(tmp_path / day, admission_feed=[message(1, day, 1, "2024-01-01", age=age)])
+        for day, age in [("2025-02-01", 99), ("2025-01-01", 11)]
+    ]
+    loading.merge_admission_feed(spark, feeds[0], out_dir)
+    load(spark, feeds[1], out_dir)
+    merged = loading.merge_admission_feed(spark, feeds[1], out_dir)
+    assert tuples(merged, "age", "merge_action") == [(11, "inserted")]
+
+
+def test_two_feeds_refresh_the_features_like_a_full_rebuild(spark, tmp_path, warehouse, out_dir):
+    stays = [stay(1, "2024-12-20", "2024-12-21")]
+    first = [message(1, "2025-01-06", 1, "2025-01-05", is_emergency=True)]
+    delayed = message(2, "2025-01-05", 1, "2025-01-05")
+    for name, feed in [("a", first), ("b", [message(1, "2025-01-25", 1, "2025-01-25"), delayed])]:
+        data_dir = write_tables(tmp_path / name, admissions=stays, admission_feed=feed)
+        features.incremental_feature_refresh(spark, data_dir, out_dir)
+    table = warehouse["labelled_history"]
+    final = [*stays, stay(1, "2025-01-05", is_emergency=True), stay(1, "2025-01-25")]
+    rebuilt = with_history_and_label(frame(spark, final))
+    assert_same_rows(table.read(), rebuilt.select(table.schema.names))
+
+
+def test_another_feed_with_the_same_ids_is_not_skipped(spark, tmp_path, warehouse, out_dir):
+    for patient in (1, 2):
+        feed = [message(n, "2025-01-01", patient, "2025-01-01") for n in (1, 2)]
+        data_dir = write_tables(tmp_path / str(patient), admission_feed=feed)
+        loading.append_admissions(spark, data_dir, out_dir)
+    assert patients_in(warehouse) == [1, 2]
+    refused = tuples(warehouse["quarantined_messages"].read(), "message_id", "patient_id")
+    assert refused == [(2, 1), (2, 2)]

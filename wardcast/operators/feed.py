@@ -7,11 +7,17 @@ from wardcast.functions.timeline import timeline
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, STORED_KEY
 from wardcast.operators.skew import first_per_key, last_per_key, with_keys_in, with_presence
 from wardcast.policy import READMISSION_DAYS
-from wardcast.schema import ADMISSIONS, STAY, STAY_KEY
+from wardcast.schema import ADMISSION_FEED, ADMISSIONS, STAY, STAY_KEY
 
 SENDING_ORDER = ["sent_at", "message_id"]
 
 
+def with_checksum(messages: DataFrame) -> DataFrame:
+    """Add ``checksum``, a hash of all that a message says: ids are unique only within a feed."""
+    values = ", ".join(f"{name}, isnull({name})" for name in ADMISSION_FEED.names)
+    return messages.withColumn("checksum", F.expr(f"xxhash64({values})"))
+
+
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The messages whose stay could be stored. Also works on a stream."""
     return messages.where(STAY_CONSTRAINTS.is_met())
@@ -24,7 +30,7 @@ def with_refusal_reason(rows: DataFrame) -> DataFrame:
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Each invalid message once, with its ``reason``."""
-    return with_refusal_reason(messages.where(~STAY_CONSTRAINTS.is_met()).distinct())
+    return with_refusal_reason(with_checksum(messages.where(~STAY_CONSTRAINTS.is_met()).distinct()))
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -33,9 +39,9 @@ def latest_messages(messages: DataFrame) -> DataFrame:
 
 
 def fingerprint(messages: DataFrame) -> str:
-    """A short name for a feed that depends on which messages it has, but not on their order."""
-    checksum = F.sum(F.xxhash64("message_id").cast("decimal(38)"))
-    n_messages, total = messages.agg(F.count("*"), checksum).first()
+    """A short name for a feed that depends on what its messages say, but not on their order."""
+    checksum = F.sum(F.col("checksum").cast("decimal(38)"))
+    n_messages, total = with_checksum(messages).agg(F.count("*"), checksum).first()
     return f"{n_messages}.{int(total or 0) % 2**64:016x}"
 
 
@@ -73,7 +79,7 @@ def vet_inserts(stored: DataFrame, messages: DataFrame) -> DataFrame:
     is_stored = F.col("is_stored")
     key_reason = F.when(is_stored.isNull(), DUPLICATE_KEY).when(is_stored, STORED_KEY)
     return (
-        with_refusal_reason(messages.distinct())
+        with_refusal_reason(with_checksum(messages.distinct()))
         .join(verdicts, "message_id", "left")
         .withColumn("reason", F.coalesce("reason", key_reason))
         .drop("is_stored")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.operators import feed, history, labels, pairs
 from wardcast.operators.stays import of_patients
 from wardcast.policy import AS_OF
-from wardcast.scratch import staged
+from wardcast.sources.admissions import applied_messages, remember_latest
 from wardcast.sources.inputs import read_admissions, read_feed
 from wardcast.sources.warehouse import Warehouse
 
@@ -31,17 +31,18 @@ def incremental_feature_refresh(
     """Update ``labelled_history`` for the feed, and return the rows that are new or different.
 
     The table is built from the stored stays if it does not exist. After that, only the patients
-    that the feed mentions are recomputed, and only the differences are written. The stored stays
-    must include every earlier feed that the table was updated for.
+    that the feed mentions are recomputed, and only the differences are written. The messages of
+    earlier feeds are kept beside the table, and go on counting.
     """
     stored = read_admissions(spark, data_dir)
     table = Warehouse(spark, out_dir)["labelled_history"]
     if not table.exists():
         table.replace(history.with_history_and_label(stored))
-    with staged(feed.latest_messages(read_feed(spark, data_dir))) as latest:
-        current = feed.apply_messages(of_patients(stored, latest), latest)
-        changes = history.changed_features(of_patients(table.read(), latest), current)
-        return table.upsert(changes, notes=["is_new"]).select(changes.columns)
+    latest = remember_latest(table, read_feed(spark, data_dir))
+    reported = of_patients(applied_messages(table).read(), latest)
+    current = feed.apply_messages(of_patients(stored, latest), reported)
+    changes = history.changed_features(of_patients(table.read(), latest), current)
+    return table.upsert(changes, notes=["is_new"]).select(changes.columns)
 
 
 def readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,7 @@ FLAGS = ["is_emergency", *CONDITIONS]
 
 STAY_KEY = ["patient_id", "admission_date"]
 CANDIDATE_KEY = ["patient_id", "stay_no"]
+MESSAGE_IDENTITY = ["message_id", "checksum"]
 
 CONDITION_FEATURES = [f"history_{condition}" for condition in CONDITIONS]
 HISTORY_FEATURES = ["emergency_30d", "emergencies_12m", *CONDITION_FEATURES]

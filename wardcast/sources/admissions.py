@@ -73,17 +73,27 @@ def insert_messages(warehouse: Warehouse, messages: DataFrame) -> None:
 
 
 def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None = None) -> DataFrame:
-    """Bring each stay to its latest valid message, and return the rows that this changed.
+    """Bring each stay to its latest valid message, and return the rows that this changed."""
+    table = warehouse["admissions"]
+    warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages), tag)
+    latest = remember_latest(table, messages, tag)
+    return table.upsert(feed.changed_stays(table.read(), latest), tag, notes=["merge_action"])
+
+
+def applied_messages(table: Table) -> Table:
+    """The latest message about each stay since ``table`` was loaded. A new load forgets them."""
+    return Warehouse(table.folder.spark, table.annex().path)["latest_messages"]
 
-    ``latest_messages`` remembers what has been applied, so that a delayed message in a later feed
-    cannot undo a newer one.
+
+def remember_latest(table: Table, messages: DataFrame, tag: str | None = None) -> DataFrame:
+    """Note and return the message that now holds for each stay that ``messages`` mention.
+
+    It may be from an earlier feed, so that a delayed message cannot undo a newer one.
     """
-    table, applied = warehouse["admissions"], warehouse["latest_messages"]
-    warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages), tag)
+    applied = applied_messages(table)
     if applied.exists():
         messages = messages.unionByName(with_keys_in(applied.read(), messages, STAY_KEY))
-    latest = applied.upsert(feed.latest_messages(messages), tag)
-    return table.upsert(feed.changed_stays(table.read(), latest), tag, notes=["merge_action"])
+    return applied.upsert(feed.latest_messages(messages), tag)
 
 
 def write_back_risk(warehouse: Warehouse, raw_scores: DataFrame) -> None:

@@ -15,6 +15,7 @@ from wardcast.schema import (
     HISTORY,
     INT,
     LONG,
+    MESSAGE_IDENTITY,
     RISK_SCORES,
     STAY_ID,
     STAY_KEY,
@@ -27,6 +28,7 @@ from wardcast.sources.table import Partitioning, Table
 
 _MESSAGE_ID = columns(message_id=LONG)
 _MESSAGE_KEY = ["message_id"]
+_CHECKED_MESSAGE = columns(ADMISSION_FEED, checksum=LONG)
 _RATING = columns(risk_percent=STRING, rag=STRING)
 
 # Stays are filed by month of admission, except that the archive, which seldom changes, is filed by
@@ -45,7 +47,7 @@ TABLES = {
     # Messages, and input that was set aside.
     "clean_messages": (ADMISSION_FEED, _MESSAGE_KEY),
     "latest_messages": (ADMISSION_FEED, STAY_KEY),
-    "quarantined_messages": (columns(ADMISSION_FEED, reason=STRING), _MESSAGE_KEY),
+    "quarantined_messages": (columns(_CHECKED_MESSAGE, reason=STRING), MESSAGE_IDENTITY),
     "quarantined_stays": (columns(ADMISSIONS, reason=STRING), []),
     "quarantined_scores": (columns(RISK_SCORES, reason=STRING), []),
     "quarantined_lines": (columns(EXPORT_LINES, reason=STRING, column_name=STRING), ["line_id"]),

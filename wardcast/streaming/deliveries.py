@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.operators.feed import with_checksum
+from wardcast.schema import MESSAGE_IDENTITY
+
+LANES = 64
+
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it. Use in update mode.
@@ -20,3 +25,13 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
+
+
+def first_messages(messages: DataFrame) -> DataFrame:
+    """Like :func:`first_deliveries`, but the state holds only each message's id and checksum.
+
+    Copies are thinned out in several lanes first, so that no task receives all of them.
+    """
+    laned = with_checksum(messages).withColumn("lane", F.spark_partition_id() % LANES)
+    thinned = laned.dropDuplicates([*MESSAGE_IDENTITY, "lane"]).drop("lane")
+    return thinned.dropDuplicates(MESSAGE_IDENTITY)

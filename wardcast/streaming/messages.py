@@ -1,6 +1,6 @@
 """Streams that handle each ward message once, by itself.
 
-Their state is the set of messages seen so far, which is what recognises a redelivery.
+Their state is the ids of the messages seen so far, which is what recognises a redelivery.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from wardcast.operators.feed import valid_messages, with_refusal_reason
 from wardcast.operators.history import with_history_from
 from wardcast.operators.reports import with_rag
 from wardcast.operators.stays import open_stays
-from wardcast.streaming.deliveries import first_deliveries
+from wardcast.streaming.deliveries import first_messages
 from wardcast.streaming.pruning import earliest, history_from
 from wardcast.streaming.runner import Stream
 
@@ -24,7 +24,7 @@ def land_messages(stream: Stream, messages: DataFrame) -> None:
         stream.warehouse["quarantined_messages"].upsert(batch.where(~is_valid), tag)
         stream.warehouse["clean_messages"].append(batch.where(is_valid), tag)
 
-    stream.run(with_refusal_reason(first_deliveries(messages)), "update", land)
+    stream.run(with_refusal_reason(first_messages(messages)), "update", land)
 
 
 def score_arrivals(
@@ -39,7 +39,7 @@ def score_arrivals(
         subjects = with_history_from(batch, history_from(stored, earliest(batch)))
         stream.warehouse["arrival_scores"].append(with_rag(model.score(subjects)), tag)
 
-    arrivals = open_stays(valid_messages(messages)).select(
+    arrivals = first_messages(open_stays(valid_messages(messages))).select(
         "message_id", "patient_id", "admission_date", "age", "postcode", "is_emergency"
     )
-    stream.run(first_deliveries(arrivals), "update", score)
+    stream.run(arrivals, "update", score)
