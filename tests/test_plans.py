@@ -23,7 +23,7 @@ from wardcast.plans import (
 from wardcast.sources.bucketed import save_bucketed
 from wardcast.sources.inputs import read_admissions
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.pruning import earliest, history_from
+from wardcast.streaming.pruning import Reach
 
 # Makes Spark treat a few kilobytes the way it treats gigabytes on a cluster.
 AS_IF_LARGE = {
@@ -88,11 +88,16 @@ def test_reports_read_three_columns_of_open_stays(spark, small_dir, plan_of):
     assert "ReadSchema: struct<discharge_date:date,age:int,risk:double>" in plan
 
 
-def test_a_micro_batch_pushes_its_date_limit_into_the_scan(spark, small_dir, plan_of):
-    stays = read_admissions(spark, small_dir)
-    batch = spark.sql("SELECT DATE '2025-01-10' AS admission_date")
-    plan = plan_of(history_from(stays, earliest(batch)))
-    assert "GreaterThanOrEqual(admission_date,2023-01-10)" in plan
+def test_a_back_dated_message_widens_the_scan_for_its_own_patient_only(spark, tmp_path, plan_of):
+    days = ["2012-03-31", "2012-04-01", "2012-06-01", "2018-01-01", "2024-12-01"]
+    stays = [stay(patient, admitted) for patient in (1, 2) for admitted in days]
+    batch = frame(spark, [stay(1, "2025-01-10"), stay(2, "2012-05-05")])
+    stored = read_admissions(spark, write_tables(tmp_path, admissions=stays))
+    reached = Reach(batch, months_before=1).within(stored)
+    pushed = plan_of(reached).partition("PushedFilters")[2].partition("ReadSchema")[0]
+    bounds = re.findall(r",([\d-]+)\)", pushed)
+    assert bounds == ["2012-04-01", "2012-06-01", "2", "2", "2024-12-01", "2025-02-01", "1", "1"]
+    assert [(row[0], str(row[1])) for row in tuples(reached)] == [(1, days[4]), (2, days[1])]
 
 
 def test_an_update_neither_shuffles_nor_rewrites_other_months(spark, tmp_path, out_dir, plan_of):

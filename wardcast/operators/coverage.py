@@ -45,5 +45,24 @@ def with_coverage(messages: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
+def times_near(times: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``times`` that can cover any of ``messages``, by a filter that reaches the scan."""
+    return times.where(F.col("slot").isin(_slots(messages.select(_slot("sent_at")), also=1)))
+
+
+def messages_near(messages: DataFrame, times: DataFrame) -> DataFrame:
+    """The ``messages`` that any of ``times`` can cover."""
+    slots = _slots(times, also=-1)
+    start = F.date_from_unix_date(F.lit(min(slots, default=0) * SCORE_DEADLINE.days))
+    is_recent = F.col("sent_at") >= start.cast("timestamp_ntz")
+    return messages.where(is_recent & _slot("sent_at").isin(slots))
+
+
+def _slots(rows: DataFrame, also: int) -> list[int]:
+    """The slots of ``rows`` and their neighbours on one side; the calendar bounds their number."""
+    own = {row.slot for row in rows.select("slot").distinct().collect()}
+    return sorted(own | {slot + also for slot in own})
+
+
 def _slot(time: str) -> Column:
     return F.floor(F.unix_date(F.col(time).cast("date")) / SCORE_DEADLINE.days).alias("slot")

@@ -46,7 +46,7 @@ TABLES = {
     "admissions": (ADMISSIONS, STAY_KEY, ["patient_id"], _OPEN_OR_PERIOD),
     # Messages, and input that was set aside.
     "clean_messages": (ADMISSION_FEED, _MESSAGE_KEY),
-    "latest_messages": (ADMISSION_FEED, STAY_KEY),
+    "latest_messages": (ADMISSION_FEED, STAY_KEY, ["admission_date"]),
     "quarantined_messages": (columns(_CHECKED_MESSAGE, reason=STRING), MESSAGE_IDENTITY),
     "quarantined_stays": (columns(ADMISSIONS, reason=STRING), []),
     "quarantined_scores": (columns(RISK_SCORES, reason=STRING), []),
@@ -89,10 +89,15 @@ TABLES = {
         columns(window_start=DATE, n_scores=LONG, n_red=LONG, n_amber=LONG, mean_risk=DOUBLE),
         ["window_start"],
     ),
-    "score_times": (columns(STAY_ID, slot=LONG, earliest=TIMESTAMP, latest=TIMESTAMP), []),
+    "score_times": (
+        columns(STAY_ID, slot=LONG, earliest=TIMESTAMP, latest=TIMESTAMP),
+        [],
+        ["slot"],
+    ),
     "unscored_admissions": (
         columns(_MESSAGE_ID, columns(sent_at=TIMESTAMP), STAY_ID),
-        _MESSAGE_KEY,
+        ["sent_at", *_MESSAGE_KEY],
+        ["sent_at"],
     ),
 }
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from wardcast.model.training import RiskModel
 from wardcast.operators.feed import valid_messages, with_refusal_reason
-from wardcast.operators.history import with_history_from
+from wardcast.operators.history import LOOK_BACK_MONTHS, with_history_from
 from wardcast.operators.reports import with_rag
 from wardcast.operators.stays import open_stays
 from wardcast.streaming.deliveries import first_messages
-from wardcast.streaming.pruning import earliest, history_from
+from wardcast.streaming.pruning import Reach
 from wardcast.streaming.runner import Stream
 
 
@@ -36,7 +36,7 @@ def score_arrivals(
     """
 
     def score(batch: DataFrame, tag: str) -> None:
-        subjects = with_history_from(batch, history_from(stored, earliest(batch)))
+        subjects = with_history_from(batch, Reach(batch, LOOK_BACK_MONTHS).within(stored))
         stream.warehouse["arrival_scores"].append(with_rag(model.score(subjects)), tag)
 
     arrivals = first_messages(open_stays(valid_messages(messages))).select(

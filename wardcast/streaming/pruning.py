@@ -1,25 +1,50 @@
-"""Keeping a micro-batch from reading the whole history.
+"""Keeping a micro-batch from reading more of a table than its own rows call for."""
 
-Messages are mostly about recent stays, and stored stays lie roughly in order of admission. A
-literal lower bound on the date therefore lets Parquet skip most row groups.
-"""
+from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.history import LOOK_BACK_MONTHS
+from wardcast.operators.skew import broadcast_if_small
 
+# Calendar months are numbered from January of the year 0.
+_MONTH = "year(admission_date) * 12 + month(admission_date) - 1"
 
-def earliest(batch: DataFrame, name: str = "admission_date") -> Column:
-    """The batch's first date or time as a literal. If it has none, null selects no rows."""
-    text = batch.agg(F.min(name).cast("string")).first()[0]
-    return F.lit(text).cast(batch.schema[name].dataType)
 
+class Reach:
+    """For each of the ``anchors``, its patient's stays from so many calendar months around it.
 
-def admitted_from(stays: DataFrame, day: Column) -> DataFrame:
-    return stays.where(F.col("admission_date") >= day)
+    Each run of months becomes a literal range of dates and of the patients who need it, by which
+    Parquet skips files and pages. A back-dated stay thus adds its own months for its own patient,
+    and nothing for the others. What is collected is one row per month.
+    """
 
+    def __init__(self, anchors: DataFrame, months_before: int = 0, months_after: int = 0):
+        months = f"explode(sequence({_MONTH} - {months_before:d}, {_MONTH} + {months_after:d}))"
+        wanted = anchors.selectExpr("patient_id AS anchor", f"{months} AS month").distinct()
+        patients = F.struct(F.min("anchor"), F.max("anchor")).alias("patients")
+        needs = sorted(wanted.groupBy("month").agg(patients, F.count("*").alias("n")).collect())
 
-def history_from(stays: DataFrame, day: Column) -> DataFrame:
-    """The stays that the features of admissions from ``day`` onwards can depend on."""
-    return admitted_from(stays, F.add_months(day, -LOOK_BACK_MONTHS))
+        runs = groupby(enumerate(needs), lambda item: (item[1].month - item[0], item[1].patients))
+        self._ranges = _any([_range([need for _, need in run]) for _, run in runs])
+        self._wanted = broadcast_if_small(wanted, sum(need.n for need in needs))
+
+    def within(self, stays: DataFrame) -> DataFrame:
+        is_wanted = F.expr(f"patient_id = anchor AND {_MONTH} = month")
+        return stays.where(self._ranges).join(self._wanted, is_wanted, "left_semi")
+
+
+def _range(needs: Sequence) -> Column:
+    bounds = (divmod(month, 12) for month in (needs[0].month, needs[-1].month + 1))
+    start, end = (f"make_date({year}, {month + 1}, 1)" for year, month in bounds)
+    in_months = F.expr(f"admission_date >= {start} AND admission_date < {end}")
+    return in_months & F.col("patient_id").between(*needs[0].patients)
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """A balanced tree, as a long chain would overflow the planner's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.risk import is_probability
-from wardcast.operators.coverage import score_times, with_coverage
+from wardcast.operators.coverage import messages_near, score_times, times_near, with_coverage
 from wardcast.operators.feed import valid_messages
 from wardcast.operators.reports import with_rag
 from wardcast.operators.score_windows import add_to_daily_totals, sliding_windows
@@ -12,7 +12,6 @@ from wardcast.operators.scores import latest_scores, storable_scores
 from wardcast.operators.stays import open_stays
 from wardcast.schema import STAY_KEY
 from wardcast.streaming.deliveries import first_deliveries
-from wardcast.streaming.pruning import earliest
 from wardcast.streaming.runner import Stream
 
 WINDOW_DAYS = 7
@@ -75,11 +74,12 @@ def flag_unscored(stream: Stream, messages: DataFrame, scores: DataFrame) -> Non
     def update(batch: DataFrame, tag: str) -> None:
         is_message = F.col("message_id").isNotNull()
         new_times = times.append(score_times(batch.where(~is_message)), tag)
-        struck_off = with_coverage(flagged.read(), new_times).where("is_covered")
+        waiting = messages_near(flagged.read(), new_times)
+        struck_off = with_coverage(waiting, new_times).where("is_covered")
 
         arrived = batch.where(is_message).select(names)
-        recent_times = times.read().where(F.col("latest") >= earliest(arrived, "sent_at"))
-        unscored = with_coverage(arrived.distinct(), recent_times).where("NOT is_covered")
+        known = times_near(times.read(), arrived)
+        unscored = with_coverage(arrived.distinct(), known).where("NOT is_covered")
         flagged.upsert(unscored, tag, delete=struck_off)
 
     in_hospital = open_stays(valid_messages(messages)).select(names)

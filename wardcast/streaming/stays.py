@@ -4,6 +4,8 @@ The state store holds each stay's latest message, and a micro-batch consists of
 that it touched. An overtaken message that arrives late thus only repeats the current state.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,17 @@ from wardcast.operators.feed import (
     latest_messages,
     readmission_alerts,
 )
-from wardcast.operators.history import subject_features
-from wardcast.operators.stays import discharged_stays, of_patients, open_stays
+from wardcast.operators.history import LOOK_BACK_MONTHS, subject_features, with_history_from
+from wardcast.operators.stays import discharged_stays, open_stays
 from wardcast.policy import READMISSION_DAYS
-from wardcast.streaming.pruning import admitted_from, earliest, history_from
+from wardcast.schema import FEATURES, HISTORY_FEATURES, STAY_KEY
+from wardcast.scratch import materialise
+from wardcast.streaming.pruning import Reach
 from wardcast.streaming.runner import Stream
 
+# The most calendar months by which an admission and a readmission can differ.
+ALERT_MONTHS = math.ceil(READMISSION_DAYS / 28)
+
 
 def upsert_admissions(stream: Stream, messages: DataFrame) -> None:
     """Apply the messages to the warehouse's ``admissions``, keeping stored risks."""
@@ -26,8 +33,7 @@ def upsert_admissions(stream: Stream, messages: DataFrame) -> None:
 
     def upsert(batch: DataFrame, tag: str) -> None:
         stream.private["latest_messages"].upsert(batch, tag)
-        recent = admitted_from(admissions.read(), earliest(batch))
-        admissions.upsert(changed_stays(recent, batch), tag)
+        admissions.upsert(changed_stays(Reach(batch).within(admissions.read()), batch), tag)
 
     stream.run(latest_messages(messages), "update", upsert)
 
@@ -54,17 +60,18 @@ def count_by_postcode(stream: Stream, messages: DataFrame, stored: DataFrame) ->
 
 
 def maintain_subject_features(stream: Stream, messages: DataFrame, stored: DataFrame) -> None:
-    """Keep ``subject_features`` current, recomputing only the patients that a batch mentions."""
+    """Keep ``subject_features`` current, recomputing only the open stays that a batch bears on."""
     subjects, reported = stream.warehouse["subject_features"], stream.private["latest_messages"]
+    details = [name for name in FEATURES.names if name not in HISTORY_FEATURES]
 
     def update(batch: DataFrame, tag: str) -> None:
         reported.upsert(batch, tag)
-        since = earliest(batch)
-        known, latest = (
-            of_patients(history_from(rows, since), batch) for rows in (stored, reported.read())
-        )
-        affected = admitted_from(subject_features(apply_messages(known, latest)), since)
-        subjects.upsert(affected, tag, delete=discharged_stays(batch))
+        later = Reach(batch, months_after=LOOK_BACK_MONTHS).within(subjects.read())
+        unmentioned = later.join(batch, STAY_KEY, "left_anti").select(details)
+        affected = materialise(unmentioned.union(open_stays(batch).select(details)))
+        past = Reach(affected, months_before=LOOK_BACK_MONTHS)
+        history = apply_messages(past.within(stored), past.within(reported.read()))
+        subjects.upsert(with_history_from(affected, history), tag, delete=discharged_stays(batch))
 
     if not subjects.exists():
         subjects.replace(subject_features(stored))
@@ -81,12 +88,9 @@ def raise_alerts(stream: Stream, messages: DataFrame, stored: DataFrame) -> None
 
     def update(batch: DataFrame, tag: str) -> None:
         reported.upsert(batch, tag)
-        since = earliest(batch)
-        known, latest = (
-            of_patients(admitted_from(rows, F.date_sub(since, READMISSION_DAYS)), batch)
-            for rows in (stored, reported.read())
-        )
-        affected = admitted_from(readmission_alerts(known, latest), since)
+        around = Reach(batch, ALERT_MONTHS, ALERT_MONTHS)
+        raised = readmission_alerts(around.within(stored), around.within(reported.read()))
+        affected = Reach(batch, months_after=ALERT_MONTHS).within(raised)
         alerts.upsert(affected, tag, delete=batch.where(~F.col("is_emergency")))
 
     stream.run(latest_messages(messages), "update", update)
