@@ -140,3 +140,12 @@ def test_occupancy_carries_over_stays_from_before_the_period(spark):
     census = beds.daily_occupancy(frame(spark, rows), *january(1, 3), capacity=1)
     found = [row[1:] for row in tuples(census)]
     assert found == [(1, 0, 2, True), (0, 1, 1, False), (1, 1, 1, False)]
+
+
+def test_sparse_numbers_need_no_more_blocks_than_dense_ones(spark):
+    def n_blocks(step: int) -> int:
+        rows = [candidate(1, n * step, "2024-01-01", None) for n in range(300)]
+        blocked = overlaps.with_blocks(frame(spark, rows, CANDIDATE_STAYS), block_size=100, few=100)
+        return blocked.select("block").distinct().count()
+
+    assert n_blocks(1) == n_blocks(1_000_000) == 3

@@ -1,7 +1,8 @@
 """Accepting a patient's proposed stays one after another.
 
 Whether a proposal is accepted depends on which earlier ones were, which no window or join can
-state. This is therefore the one operator that runs Python inside tasks.
+state. An ordinary patient's proposals are folded over by Spark's ``aggregate``. That compares each
+with all accepted ones, so for the rare patient with very many, Python keeps those in sorted order.
 """
 
 import sys
@@ -10,17 +11,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.operators.overlaps import BLOCK_SIZE
-from wardcast.operators.skew import as_lookup
-from wardcast.operators.stays import of_patients
+from wardcast.operators.overlaps import BLOCK_SIZE, with_blocks
 from wardcast.schema import CANDIDATE_KEY, INT, columns
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MOST_FOLDED = 256
+
 # Stands for a missing last day. It precedes every real day, so it ends a range that holds nothing
 # and lies in no range itself.
 _NO_DAY = -(2**31)
@@ -33,34 +34,59 @@ def accept_in_order(candidates: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     An accepted candidate blocks a later one that starts on the same day, or whose two dates
     enclose its admission or discharge. Refused candidates block nothing.
 
-    A task decides one block of consecutive ``stay_no``. For the rare patient with several blocks,
-    the accepted candidates, at most one a day, are found beforehand and replayed at the start of
-    each later block, so that all blocks can be decided at once.
+    A crowded patient's accepted candidates, at most one a day, are found beforehand and replayed in
+    each block of their candidates, so that all blocks can be decided at once.
     """
-    block = F.floor(F.greatest("stay_no", F.lit(0)) / block_size)
-    proposals = candidates.withColumns(
+    proposals = with_blocks(candidates, block_size, min(MOST_FOLDED, block_size)).withColumns(
         {
-            "block": block,
             "first_day": F.unix_date("admission_date"),
             "last_day": F.coalesce(F.unix_date("discharge_date"), F.lit(_NO_DAY)),
         }
-    ).select(_PROPOSAL)
+    )
+    is_crowded = F.isnotnull("n_blocks")
+    verdicts = _folded(proposals.where(~is_crowded)).union(_in_blocks(proposals.where(is_crowded)))
+    return verdicts.select(*CANDIDATE_KEY, F.isnull("blocked_by").alias("accepted"), "blocked_by")
+
+
+def _folded(proposals: DataFrame) -> DataFrame:
+    def blockers(accepted: Column, own: Column) -> Column:
+        def blocks(other: Column) -> Column:
+            first, last = own.first_day, own.last_day
+            enclosed = other.first_day.between(first, last) | other.last_day.between(first, last)
+            return (other.stay_no < own.stay_no) & ((other.first_day == first) | enclosed)
+
+        return F.filter(accepted, blocks)
+
+    def consider(accepted: Column, own: Column) -> Column:
+        is_free = F.size(blockers(accepted, own)) == 0
+        return F.when(is_free, F.concat(accepted, F.array(own))).otherwise(accepted)
+
+    def verdicts(accepted: Column) -> Column:
+        def verdict(own: Column) -> Column:
+            return F.struct(own.stay_no, F.get(blockers(accepted, own), 0).stay_no)
+
+        return F.transform("queue", verdict)
 
-    beyond_first = proposals.where(F.col("stay_no") >= block_size)
-    later_blocks = as_lookup(beyond_first.select("patient_id", "block").distinct())
-    contenders = _contenders(of_patients(proposals, later_blocks))
+    queue = F.sort_array(F.collect_list(F.struct("stay_no", "first_day", "last_day")))
+    decided = F.aggregate("queue", F.slice("queue", 1, 0), consider, verdicts)
+    return (
+        proposals.groupBy("patient_id")
+        .agg(queue.alias("queue"))
+        .select("patient_id", F.inline(decided).alias("stay_no", "blocked_by"))
+    )
+
+
+def _in_blocks(proposals: DataFrame) -> DataFrame:
     replayed = (
-        _decided(contenders.withColumn("block", F.lit(0)))
+        _decided(_contenders(proposals).withColumn("block", F.lit(0)))
         .where("blocked_by IS NULL")
-        .drop("block", "blocked_by")
-        .join(later_blocks, "patient_id")
-        .where(block < F.col("block"))
-    )
-    return (
-        _decided(proposals.unionByName(replayed))
-        .where(block == F.col("block"))
-        .select(*CANDIDATE_KEY, F.col("blocked_by").isNull().alias("accepted"), "blocked_by")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select(*_PROPOSAL, F.lit(True).alias("is_replayed"))
     )
+    own = proposals.select(*_PROPOSAL, F.lit(False).alias("is_replayed"))
+    # An accepted candidate meets its own replay, which does not count as blocking it.
+    blocked_by = F.nullif("blocked_by", "stay_no")
+    return _decided(own.union(replayed)).where("NOT is_replayed").select(*CANDIDATE_KEY, blocked_by)
 
 
 def _contenders(proposals: DataFrame) -> DataFrame:
@@ -71,7 +97,7 @@ def _contenders(proposals: DataFrame) -> DataFrame:
     """
     same_start = Window.partitionBy("patient_id", "first_day").orderBy("stay_no")
     return (
-        proposals.groupBy("patient_id", "first_day", "last_day")
+        proposals.groupBy("patient_id", "n_blocks", "first_day", "last_day")
         .agg(F.min("stay_no").alias("stay_no"))
         .withColumn("shortest_so_far", F.min("last_day").over(same_start))
         .where("last_day = shortest_so_far")
@@ -80,11 +106,8 @@ def _contenders(proposals: DataFrame) -> DataFrame:
 
 def _decided(proposals: DataFrame) -> DataFrame:
     """Add ``blocked_by``, taking each block by itself."""
-    ordered = (
-        proposals.select(_PROPOSAL)
-        .repartition("patient_id", "block")
-        .sortWithinPartitions("patient_id", "block", "stay_no")
-    )
+    lane = ["patient_id", "block"]
+    ordered = proposals.repartition(*lane).sortWithinPartitions(*lane, "stay_no")
     return ordered.mapInArrow(_decide_batches, columns(ordered.schema, blocked_by=INT))
 
 
@@ -117,7 +140,7 @@ def _decide_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     current, accepted = None, _AcceptedDays()
     for batch in batches:
         blockers = []
-        values = (column.to_numpy().tolist() for column in batch.columns)
+        values = (column.to_numpy().tolist() for column in batch.select(_PROPOSAL).columns)
         for patient, block, stay_no, first_day, last_day in zip(*values, strict=True):
             if (patient, block) != current:
                 current, accepted = (patient, block), _AcceptedDays()

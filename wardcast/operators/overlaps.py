@@ -4,7 +4,7 @@ No candidate is ever compared with a stored stay. Each check is a difference of
 along the patient's timeline, one at the candidate's start and one at its end.
 
 The calendar limits a patient's stored stays, but nothing limits the candidates. Those are therefore
-taken in blocks of consecutive ``stay_no``, each block with its own copy of the timeline.
+dealt into as many blocks as their number calls for, each with its own copy of the timeline.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +62,15 @@ def screen_stays(
     return counted.select(*CANDIDATE_KEY, "n_overlaps", verdict.alias("verdict"))
 
 
+def with_blocks(candidates: DataFrame, block_size: int, few: int) -> DataFrame:
+    """Add ``block`` and ``n_blocks``. A patient with ``few`` candidates or less has 0 and null."""
+    n_blocks = F.ceil(F.col("count") / block_size).alias("n_blocks")
+    sizes = candidates.groupBy("patient_id").count()
+    crowded = as_lookup(sizes.where(F.col("count") > few).select("patient_id", n_blocks))
+    block = F.zeroifnull(F.pmod(F.xxhash64("stay_no"), "n_blocks"))
+    return candidates.join(crowded, "patient_id", "left").withColumn("block", block)
+
+
 def _covered_days() -> Span:
     return F.col("admission_date"), last_covered_day()
 
@@ -74,7 +83,7 @@ def _with_overlap_counts(
     A span overlaps a candidate if it has begun by the candidate's last day, unless it was over by
     the candidate's first day.
     """
-    blocked = candidates.withColumn("block", F.floor(F.col("stay_no") / block_size))
+    blocked = with_blocks(candidates, block_size, block_size).drop("n_blocks")
     probes = blocked.select("*", F.posexplode(F.array(*_covered_days())).alias("side", "day"))
     events = _span_events(stays, spans, probes)
 
