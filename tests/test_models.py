@@ -22,12 +22,13 @@ from tests.support import (
 from wardcast.filesystem import Folder
 from wardcast.model import explanation, odds, validation
 from wardcast.model.encoding import PredictorEncoding
-from wardcast.model.selection import Candidate, train_model
+from wardcast.model.selection import Candidate, train_model, with_folds
 from wardcast.model.store import ModelStore
 from wardcast.model.training import MissingLabelError, fit_logistic
 from wardcast.operators import accuracy
 from wardcast.plans import common_sql, features, features_sql, learning, monitoring, monitoring_sql
 from wardcast.schema import (
+    EXPLANATION,
     FEATURES,
     HISTORY_FEATURES,
     INT,
@@ -148,9 +149,22 @@ def test_selection_prefers_the_setting_that_learns(examples):
     assert tuples(leaderboard, "settings", "is_selected") == [("regParam=0.01", True)]
 
 
-def test_selection_without_a_testable_fold_falls_back_on_the_alphabet(examples):
-    one_patient = examples.withColumn("patient_id", F.lit(1))
-    _, leaderboard = train_model(one_patient, SMALL_CANDIDATES[::-1])
+def test_five_readmitted_patients_are_dealt_to_five_folds(examples):
+    few = examples.where(f"{LABEL} = 1").orderBy("patient_id").limit(5)
+    dealt = with_folds(examples.where(f"{LABEL} = 0").union(few))
+    assert set(tuples(dealt, "fold", LABEL)) == {(fold, y) for fold in range(5) for y in (0, 1)}
+
+
+@pytest.mark.parametrize(("n_patients", "basis"), [(1, "the training rows"), (2, "2 of 5 folds")])
+def test_too_few_patients_for_the_folds_are_measured_and_said_so(examples, n_patients, basis):
+    few = examples.withColumn("patient_id", F.col("patient_id") % n_patients)
+    ((_, settings, area, *_),) = train_model(few, SMALL_CANDIDATES[2:])[1].collect()
+    assert settings == f"regParam=0.01 (measured on {basis})" and area > 0.85
+
+
+def test_a_tie_goes_to_the_first_family_in_the_alphabet(examples):
+    alike = examples.withColumns({name: F.lit(1) for name in ["patient_id", *NUMERIC_PREDICTORS]})
+    _, leaderboard = train_model(alike.withColumn("postcode", F.lit("")), SMALL_CANDIDATES[::-1])
     found = tuples(leaderboard, "model_family", "is_selected", "cv_roc_area")
     assert found == [("boosted", True, 0.5), ("forest", False, 0.5), ("linear", False, 0.5)]
 
@@ -171,7 +185,7 @@ def test_leaderboard_hands_on_a_model_whose_risks_are_explained(spark, medium_di
     winner = ModelStore(Folder(spark, f"{out_dir}/models")).load()
     scored = winner.score(features.subject_features(spark, medium_dir)).select(*STAY_KEY, "risk")
     explained = learning.explain_subject_risk(spark, medium_dir, out_dir)
-    assert explained.dtypes == no_rows(spark, explanation.EXPLANATION).dtypes
+    assert explained.dtypes == no_rows(spark, EXPLANATION).dtypes
     assert_same_rows(explained.where("contribution_rank = 1").select(*STAY_KEY, "risk"), scored)
 
 

@@ -1,5 +1,6 @@
 """The production jobs from input to report, including stops and later runs."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,16 +17,29 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from wardcast.model import scoring
+from wardcast.model.selection import Candidate, train_model
+from wardcast.model.store import ModelStore
 from wardcast.model.training import MissingLabelError
 from wardcast.operators.history import subject_features
 from wardcast.operators.reports import REPORTS
 from wardcast.operators.stays import discharged_stays, open_stays
-from wardcast.plans import risk_run, streams_sql
+from wardcast.plans import learning, risk_run, streams_sql
 from wardcast.schema import STAY_KEY
 from wardcast.sources.inputs import read_admissions
 from wardcast.sources.warehouse import Warehouse
 
 
+@pytest.fixture
+def quick_selection(monkeypatch):
+    two = [Candidate("forest", {"numTrees": 5}), Candidate("linear", {"regParam": 0.1})]
+    monkeypatch.setattr(scoring, "train_model", partial(train_model, candidates=two, folds=2))
+
+
+def risks(rows):
+    return rows.select(*STAY_KEY, "risk").distinct()
+
+
 def test_refresh_changes_nothing_but_the_risks_of_open_stays(spark, medium_dir):
     before, after = read_admissions(spark, medium_dir), risk_run.refresh_risk(spark, medium_dir)
     assert_same_rows(open_stays(after).drop("risk"), open_stays(before).drop("risk"))
@@ -85,3 +99,20 @@ def test_the_next_feed_continues_from_the_last_run(spark, tmp_path, out_dir):
     result = risk_run.end_to_end_risk_run(spark, str(second_night), out_dir)
     newcomers = result.where("patient_id IN (500, 501) AND risk IS NOT NULL")
     assert tuples(newcomers, "patient_id", "age") == [(500, 70), (501, 70)]
+
+
+def test_the_stored_risks_are_the_ones_explained(spark, awkward_dir, out_dir, quick_selection):
+    stored = risk_run.end_to_end_risk_run(spark, awkward_dir, out_dir, tune=True)
+    store = ModelStore.of(Warehouse(spark, out_dir))
+    assert store.records(store.newest())["leaderboard"].read().count() == 2
+    # This saves a newer model whose risks never reach the table.
+    with stopping_before_write("admissions"):
+        risk_run.refresh_risk(spark, awkward_dir, out_dir)
+    explained = learning.explain_subject_risk(spark, awkward_dir, out_dir)
+    assert_same_rows(risks(explained), risks(stored))
+
+
+def test_a_model_selected_for_explaining_is_handed_on(spark, awkward_dir, out_dir, quick_selection):
+    explained = learning.explain_subject_risk(spark, awkward_dir, out_dir)
+    scored = learning.score_subjects(spark, awkward_dir, out_dir, reuse_model=True)
+    assert_same_rows(risks(explained), risks(scored))

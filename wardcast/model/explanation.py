@@ -4,29 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.model.training import RiskModel
-from wardcast.schema import (
-    DOUBLE,
-    FEATURES,
-    INT,
-    NUMERIC_PREDICTORS,
-    PREDICTORS,
-    STAY_ID,
-    STAY_KEY,
-    STRING,
-    columns,
-)
+from wardcast.operators.cohorts import training_snapshot
+from wardcast.operators.history import subject_features
+from wardcast.schema import FEATURES, NUMERIC_PREDICTORS, PREDICTORS, STAY_KEY
+from wardcast.scratch import scratch_scope
 
-EXPLANATION = columns(
-    STAY_ID,
-    risk=DOUBLE,
-    baseline_risk=DOUBLE,
-    predictor=STRING,
-    predictor_value=STRING,
-    baseline_value=STRING,
-    contribution=DOUBLE,
-    effect=STRING,
-    contribution_rank=INT,
-)
+
+def explain_subjects(model: RiskModel, stays: DataFrame) -> DataFrame:
+    """:func:`explain_risk` for the open stays, against a typical patient of the training set."""
+    with scratch_scope():
+        baseline = typical_patient(training_snapshot(stays))
+    return explain_risk(model, subject_features(stays), baseline)
 
 
 def typical_patient(rows: DataFrame) -> dict:

@@ -1,5 +1,7 @@
 """Training on the stored stays and scoring the patients who are in hospital."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from wardcast.model.selection import train_model
@@ -10,8 +12,8 @@ from wardcast.operators.constraints import SCORE_CONSTRAINTS
 from wardcast.operators.history import subject_features
 from wardcast.operators.scores import rescored_stays
 from wardcast.operators.stays import open_stays
-from wardcast.schema import SCORED_FEATURES, no_rows
-from wardcast.scratch import materialise
+from wardcast.scratch import materialise, scratch_scope
+from wardcast.sources.table import Table
 
 
 def train_on_stays(stays: DataFrame, tune: bool = False) -> RiskModel:
@@ -20,8 +22,13 @@ def train_on_stays(stays: DataFrame, tune: bool = False) -> RiskModel:
     The training set has about as many readmitted stays as others, so the risks rank patients but
     overstate the real chance of readmission.
     """
-    examples = training_snapshot(stays)
-    return train_model(examples)[0] if tune else fit_logistic(examples)
+    return _train(stays, tune)[0]
+
+
+def train_and_save(stays: DataFrame, store: ModelStore, tune: bool) -> tuple[RiskModel, str]:
+    """Like :func:`train_on_stays`, but the model is also saved. Returns it with its id."""
+    model, leaderboard = _train(stays, tune)
+    return model, store.save(model, leaderboard)
 
 
 def score_subjects(model: RiskModel, subjects: DataFrame) -> DataFrame:
@@ -31,22 +38,23 @@ def score_subjects(model: RiskModel, subjects: DataFrame) -> DataFrame:
     return scores
 
 
-def train_and_score(
-    stays: DataFrame, tune: bool = False, store: ModelStore | None = None
-) -> DataFrame:
-    """Score every open stay with a freshly trained model.
+def write_risks(admissions: Table, scores: DataFrame, model_id: str, run: str = "") -> None:
+    """Store the risks of open stays. The same commit records the model and the ``run``."""
+    rescored = rescored_stays(open_stays(admissions.read()), scores)
+    admissions.upsert(rescored, f"risk.{model_id}.{run}".rstrip("."), in_place=True)
 
-    Given a ``store``, the model is saved there, and it is the reloaded copy that scores.
-    """
-    if open_stays(stays).isEmpty():
-        return no_rows(stays.sparkSession, SCORED_FEATURES)
-    model = train_on_stays(stays, tune)
-    if store is not None:
-        store.save(model)
-        model = store.load()
-    return score_subjects(model, subject_features(stays))
-
-
-def refreshed_stays(stays: DataFrame, tune: bool = False) -> DataFrame:
-    """Retrain on ``stays``, and return those open ones whose risk changes, with the new risk."""
-    return rescored_stays(open_stays(stays), train_and_score(stays, tune))
+
+def has_risks_of(admissions: Table, run: str) -> bool:
+    return admissions.last_tagged(rf"risk\.\d+\.{re.escape(run)}") is not None
+
+
+def model_in_use(admissions: Table) -> str | None:
+    """The id of the model that last gave the open stays their risks."""
+    commit = admissions.last_tagged(r"risk\.\d+.*")
+    return commit and commit.tag.split(".")[1]
+
+
+def _train(stays: DataFrame, tune: bool) -> tuple[RiskModel, DataFrame | None]:
+    with scratch_scope():
+        examples = training_snapshot(stays)
+        return train_model(examples) if tune else (fit_logistic(examples), None)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.draws import Draws
 from wardcast.model.encoding import PredictorEncoding
 from wardcast.model.training import RiskModel, in_parallel, require_both_labels, spread
+from wardcast.operators.skew import top_per_group
 from wardcast.policy import SEED
 from wardcast.schema import LABEL, STAY_KEY
 from wardcast.scratch import staged
@@ -24,7 +25,6 @@ from wardcast.scratch import staged
 log = logging.getLogger(__name__)
 
 FOLDS = 5
-CHANCE_ROC_AREA = 0.5
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,23 @@ def patient_fold(folds: int = FOLDS, seed: int = SEED) -> Column:
     return Draws(seed, ["patient_id"]).below("fold", folds)
 
 
+def with_folds(examples: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add a ``fold`` by patient, such that as many folds as possible have both labels.
+
+    A few patients with both labels are dealt out first, then a few with only one, and the rest fall
+    where :func:`patient_fold` puts them.
+    """
+    patients = examples.groupBy("patient_id").agg((F.min(LABEL) + F.max(LABEL)).alias("mix"))
+    firsts = top_per_group(patients, ["mix"], [Draws(seed, ["patient_id"]).bits("deal")], folds)
+    dealt = firsts.collect()
+    n_mixed = sum(patient.mix == 1 for patient in dealt)
+    fold = patient_fold(folds, seed)
+    for patient in dealt:
+        place = patient.rank - 1 + (0 if patient.mix == 1 else n_mixed)
+        fold = F.when(F.col("patient_id") == patient.patient_id, place % folds).otherwise(fold)
+    return examples.withColumn("fold", fold)
+
+
 def train_model(
     examples: DataFrame,
     candidates: Sequence[Candidate] = CANDIDATES,
@@ -70,9 +87,11 @@ def train_model(
     """The candidate with the best mean held-out ROC area, refitted on all ``examples``.
 
     Also returns a leaderboard with each family's best candidate. Ties go to the family that comes
-    first in the alphabet.
+    first in the alphabet. If too few patients have a label for every fold to get one, ``settings``
+    says what the ROC area was measured on instead.
     """
-    with staged(examples.withColumn("fold", patient_fold(folds, seed))) as rows:
+    with staged(examples) as stored:
+        rows = with_folds(stored, folds, seed)
         counts = rows.groupBy("fold", LABEL).count().collect()
         sizes = Counter({(fold, label): n for fold, label, n in counts})
         totals = [sum(sizes[fold, label] for fold in range(folds)) for label in (0, 1)]
@@ -96,12 +115,14 @@ def train_model(
         finally:
             encoded.unpersist()
 
+    measured_on = f"{len(testable)} of {folds} folds" if testable else "the training rows"
+    caveat = f" (measured on {measured_on})" if len(testable) < folds else ""
     best_of_family = {candidate.family: (area, candidate) for area, candidate in reversed(ranking)}
     leaderboard = pa.Table.from_pylist(
         [
             {
                 "model_family": candidate.family,
-                "settings": candidate.describe(),
+                "settings": candidate.describe() + caveat,
                 "cv_roc_area": area,
                 "is_selected": candidate is winner,
                 "n_rows": sum(totals),
@@ -117,16 +138,15 @@ def train_model(
 def _cross_validate(
     encoded: DataFrame, candidates: Sequence[Candidate], folds: Sequence[int], seed: int
 ) -> list[float]:
-    """The mean held-out ROC area of each candidate."""
-    if not folds:
-        return [CHANCE_ROC_AREA] * len(candidates)
+    """The mean held-out ROC area of each candidate; without ``folds``, that on its own rows."""
 
-    def held_out_area(trial: tuple[Candidate, int]) -> float:
+    def held_out_area(trial: tuple[Candidate, int | None]) -> float:
         candidate, fold = trial
-        is_held_out = F.col("fold") == fold
-        fitted = candidate.estimator(seed).fit(encoded.where(~is_held_out))
+        rest = encoded.where(~F.col("fold").eqNullSafe(fold))
+        tested = rest if fold is None else encoded.where(F.col("fold") == fold)
         evaluator = BinaryClassificationEvaluator(labelCol=LABEL, numBins=0)
-        return evaluator.evaluate(fitted.transform(encoded.where(is_held_out)))
+        return evaluator.evaluate(candidate.estimator(seed).fit(rest).transform(tested))
 
+    folds = folds or [None]
     areas = in_parallel(encoded.sparkSession, held_out_area, list(product(candidates, folds)))
     return [fmean(areas[start : start + len(folds)]) for start in range(0, len(areas), len(folds))]

@@ -1,9 +1,11 @@
 """Saved risk models, numbered in the order in which they were trained."""
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
 from wardcast.filesystem import Folder
 from wardcast.model.training import RiskModel
+from wardcast.sources.warehouse import Warehouse
 
 
 class ModelStore:
@@ -12,24 +14,36 @@ class ModelStore:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def is_empty(self) -> bool:
-        return self._newest() is None
-
-    def save(self, model: RiskModel) -> None:
-        target = self.folder / f"{max(map(int, self._numbers()), default=0) + 1:08d}"
-        model.fitted.save(target.path)
-        target.mark_complete()
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "ModelStore":
+        return cls(warehouse.folder / "models")
 
-    def load(self) -> RiskModel:
-        """The model that was saved last."""
-        newest = self._newest()
-        if newest is None:
+    def is_empty(self) -> bool:
+        return self.newest() is None
+
+    def newest(self) -> str | None:
+        """The id of the model that was saved last."""
+        return next((n for n in reversed(self._ids()) if (self.folder / n).is_complete()), None)
+
+    def save(self, model: RiskModel, leaderboard: DataFrame | None = None) -> str:
+        """Save ``model``, with the ``leaderboard`` that it won if any, and return its id."""
+        model_id = f"{max(map(int, self._ids()), default=0) + 1:08d}"
+        model.fitted.save((self.folder / model_id).path)
+        if leaderboard is not None:
+            self.records(model_id)["leaderboard"].replace(leaderboard.coalesce(1))
+        (self.folder / model_id).mark_complete()
+        return model_id
+
+    def load(self, model_id: str | None = None) -> RiskModel:
+        """The model with that id, or else the newest."""
+        model_id = model_id or self.newest()
+        if model_id is None:
             raise FileNotFoundError(f"No model has been saved in {self.folder.path}.")
-        return RiskModel(PipelineModel.load(newest.path))
+        return RiskModel(PipelineModel.load((self.folder / model_id).path))
 
-    def _numbers(self) -> list[str]:
-        return [name for name in self.folder.names() if name.isdecimal()]
+    def records(self, model_id: str) -> Warehouse:
+        """The tables that are kept with one model."""
+        return Warehouse(self.folder.spark, (self.folder / model_id).path)
 
-    def _newest(self) -> Folder | None:
-        folders = (self.folder / number for number in reversed(self._numbers()))
-        return next((folder for folder in folders if folder.is_complete()), None)
+    def _ids(self) -> list[str]:
+        return [name for name in self.folder.names() if name.isdecimal()]

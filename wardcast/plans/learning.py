@@ -11,8 +11,7 @@ from wardcast.operators.cohorts import discharged_examples, training_snapshot
 from wardcast.operators.history import subject_features
 from wardcast.operators.stays import discharged_stays, open_stays
 from wardcast.policy import AS_OF, SEED
-from wardcast.schema import LABEL, STAY_KEY, no_rows
-from wardcast.scratch import staged
+from wardcast.schema import EXPLANATION, LABEL, SCORED_FEATURES, STAY_KEY, no_rows
 from wardcast.sources.inputs import read_admissions
 from wardcast.sources.warehouse import Warehouse
 
@@ -39,7 +38,7 @@ def model_leaderboard(
     """Compare three families of models on the training set, and save the winner in ``models``."""
     examples = training_snapshot(read_admissions(spark, data_dir), seed=seed)
     model, leaderboard = train_model(examples, folds=folds, seed=seed)
-    _model_store(spark, out_dir).save(model)
+    _model_store(spark, out_dir).save(model, leaderboard)
     return leaderboard
 
 
@@ -56,9 +55,11 @@ def score_subjects(
     With ``reuse_model`` nothing is trained, and the model that was saved last does the scoring.
     """
     stays, store = read_admissions(spark, data_dir), _model_store(spark, out_dir)
-    if reuse_model:
-        return scoring.score_subjects(store.load(), subject_features(stays))
-    return scoring.train_and_score(stays, tune, store)
+    if open_stays(stays).isEmpty():
+        return no_rows(spark, SCORED_FEATURES)
+    if not reuse_model:
+        scoring.train_and_save(stays, store, tune)
+    return scoring.score_subjects(store.load(), subject_features(stays))
 
 
 def score_with_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +104,19 @@ def explain_subject_risk(
 ) -> DataFrame:
     """Show how much each predictor adds to or takes from the risk of each open stay.
 
-    The comparison is with a typical patient of the training set. The model is the last one saved
-    in ``out_dir``, or else the winner of a fresh cross-validation.
+    The comparison is with a typical patient of the training set. If a run has stored risks in
+    ``out_dir``, those are explained, by its model and its table. Otherwise the model is the last
+    one saved there, or else the winner of a fresh cross-validation, which is then saved.
     """
-    stays, store = read_admissions(spark, data_dir), _model_store(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir)
+    store, model_id = ModelStore.of(warehouse), scoring.model_in_use(warehouse["admissions"])
+    stays = warehouse["admissions"].read() if model_id else read_admissions(spark, data_dir)
     if open_stays(stays).isEmpty():
-        return no_rows(spark, explanation.EXPLANATION)
-    with staged(training_snapshot(stays)) as examples:
-        model = train_model(examples)[0] if store.is_empty() else store.load()
-        baseline = explanation.typical_patient(examples)
-    return explanation.explain_risk(model, subject_features(stays), baseline)
+        return no_rows(spark, EXPLANATION)
+    if store.is_empty():
+        scoring.train_and_save(stays, store, tune=True)
+    return explanation.explain_subjects(store.load(model_id), stays)
 
 
 def _model_store(spark: SparkSession, out_dir: str | None) -> ModelStore:
-    return ModelStore(Warehouse(spark, out_dir).folder / "models")
+    return ModelStore.of(Warehouse(spark, out_dir))

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.model.scoring import refreshed_stays
+from wardcast.model import scoring
+from wardcast.model.store import ModelStore
 from wardcast.operators.feed import fingerprint
+from wardcast.operators.history import subject_features
 from wardcast.operators.reports import REPORTS, rated_open_stays
 from wardcast.operators.stays import open_stays
 from wardcast.scratch import staged
-from wardcast.sources.admissions import merge_messages, overwrite_admissions
+from wardcast.sources.admissions import merge_messages, overwrite_admissions, working_copy
 from wardcast.sources.inputs import read_admissions, read_feed
 from wardcast.sources.warehouse import Warehouse
 
@@ -18,16 +20,16 @@ def refresh_risk(
     """Retrain, give every open stay a new risk, and return the updated admissions table.
 
     Discharged stays keep the risk they left with. With ``tune``, the model is chosen by
-    cross-validation; otherwise it is a logistic regression. Training and scoring see one state of
-    the table, and nothing is written until both have succeeded.
+    cross-validation; otherwise it is a logistic regression. Either way it is saved in ``models``.
+    Training and scoring see one state of the table, which changes only once both have succeeded.
     """
-    table = Warehouse(spark, out_dir)["admissions"]
-    is_first_run = not table.exists()
-    stays = read_admissions(spark, data_dir) if is_first_run else table.read()
-    refreshed = refreshed_stays(stays, tune)
-    if is_first_run:
-        table.replace(stays)
-    table.upsert(refreshed, in_place=True)
+    warehouse = Warehouse(spark, out_dir)
+    stays = _current_stays(warehouse, data_dir)
+    if open_stays(stays).isEmpty():
+        return working_copy(warehouse, data_dir).read()
+    scores, model_id = _fresh_scores(warehouse, stays, tune)
+    table = working_copy(warehouse, data_dir)
+    scoring.write_risks(table, scores, model_id)
     return table.read()
 
 
@@ -43,15 +45,26 @@ def end_to_end_risk_run(
     warehouse = Warehouse(spark, out_dir)
     admissions, messages = warehouse["admissions"], read_feed(spark, data_dir)
     run = fingerprint(messages)
-    merged, scored = f"merge.{run}", f"risk.{run}"
 
     if not admissions.exists():
         overwrite_admissions(warehouse, read_admissions(spark, data_dir))
-    if not admissions.has(merged):
-        merge_messages(warehouse, messages, merged)
-    if not admissions.has(scored):
-        admissions.upsert(refreshed_stays(admissions.read(), tune), scored, in_place=True)
+    if not admissions.has(f"merge.{run}"):
+        merge_messages(warehouse, messages, f"merge.{run}")
+    stays = admissions.read()
+    if not scoring.has_risks_of(admissions, run) and not open_stays(stays).isEmpty():
+        scoring.write_risks(admissions, *_fresh_scores(warehouse, stays, tune), run)
     with staged(open_stays(admissions.read())) as in_hospital:
         for name, report in REPORTS.items():
             warehouse[name].replace(report(in_hospital))
     return rated_open_stays(admissions.read())
+
+
+def _current_stays(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    table = warehouse["admissions"]
+    return table.read() if table.exists() else read_admissions(warehouse.spark, data_dir)
+
+
+def _fresh_scores(warehouse: Warehouse, stays: DataFrame, tune: bool) -> tuple[DataFrame, str]:
+    """The open stays scored by a newly trained and saved model, and that model's id."""
+    model, model_id = scoring.train_and_save(stays, ModelStore.of(warehouse), tune)
+    return scoring.score_subjects(model, subject_features(stays)), model_id

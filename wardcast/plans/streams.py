@@ -86,7 +86,7 @@ def stream_score_admissions(
     The model is trained and saved at the first start, and every restart loads that same one.
     """
     stream = Stream("arrivals", Warehouse(spark, out_dir), pace)
-    stored, store = read_admissions(spark, data_dir), ModelStore(stream.private.folder / "models")
+    stored, store = read_admissions(spark, data_dir), ModelStore.of(stream.private)
     if store.is_empty():
         store.save(train_on_stays(stored))
     messages.score_arrivals(stream, stream.read(data_dir, FEED), stored, store.load())

@@ -70,6 +70,25 @@ STAY = columns(
 HISTORY = columns(**dict.fromkeys(HISTORY_FEATURES, INT))
 FEATURES = columns(STAY_ID, columns(age=INT, postcode=STRING, is_emergency=BOOLEAN), HISTORY)
 SCORED_FEATURES = columns(columns(risk=DOUBLE), FEATURES)
+EXPLANATION = columns(
+    STAY_ID,
+    risk=DOUBLE,
+    baseline_risk=DOUBLE,
+    predictor=STRING,
+    predictor_value=STRING,
+    baseline_value=STRING,
+    contribution=DOUBLE,
+    effect=STRING,
+    contribution_rank=INT,
+)
+LEADERBOARD = columns(
+    model_family=STRING,
+    settings=STRING,
+    cv_roc_area=DOUBLE,
+    is_selected=BOOLEAN,
+    n_rows=LONG,
+    n_positive=LONG,
+)
 
 ADMISSIONS = columns(STAY, risk=DOUBLE)
 ADMISSION_FEED = columns(columns(message_id=LONG, sent_at=TIMESTAMP), STAY)

@@ -10,10 +10,12 @@ from wardcast.schema import (
     BOOLEAN,
     DATE,
     DOUBLE,
+    EXPLANATION,
     EXPORT_LINES,
     FEATURES,
     HISTORY,
     INT,
+    LEADERBOARD,
     LONG,
     MESSAGE_IDENTITY,
     RISK_SCORES,
@@ -57,6 +59,9 @@ TABLES = {
     "labelled_history": (columns(STAY_ID, HISTORY, readmitted_30d=INT), STAY_KEY),
     "training_candidates": (columns(FEATURES, readmitted_30d=INT), STAY_KEY),
     "postcode_vocabulary": (columns(postcode=STRING, n_stays=LONG), ["postcode"]),
+    # Kept with each saved model.
+    "leaderboard": (LEADERBOARD, ["model_family"]),
+    "explanations": (EXPLANATION, [*STAY_KEY, "predictor"]),
     # Reports.
     "risk_report": (columns(STAY_ID, columns(age=INT, postcode=STRING), _RATING), STAY_KEY),
     "risk_by_age": (columns(columns(age=INT), _RATING), ["age"]),
