@@ -33,25 +33,24 @@ ROWS_PER_RING = 5_000
 def full_history_risk(stays: DataFrame) -> DataFrame:
     """The risk of every stay from a model of all discharged stays. Open stays have no label."""
     known_label = F.when(is_discharged(), F.col(LABEL))
-    rows = materialise(
-        with_history_and_label(stays).withColumn(LABEL, known_label).select(TRAINING_COLUMNS)
-    )
-    model = fit_logistic(rows.where(F.col(LABEL).isNotNull()))
-    return model.score(rows).select(*STAY_KEY, LABEL, "risk")
+    described = with_history_and_label(stays).withColumn(LABEL, known_label)
+    with staged(described.select(TRAINING_COLUMNS)) as rows:
+        model = fit_logistic(rows.where(F.col(LABEL).isNotNull()))
+        return materialise(model.score(rows).select(*STAY_KEY, LABEL, "risk"))
 
 
 def out_of_fold_risk(stays: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """The risk of every discharged stay from a model of the patients in the other folds."""
     fold = F.col("fold")
-    rows = materialise(discharged_examples(stays).withColumn("fold", patient_fold(folds, seed)))
-    with staged(to_patterns(rows, ["fold", *PREDICTORS])) as patterns:
+    examples = discharged_examples(stays).withColumn("fold", patient_fold(folds, seed))
+    with staged(examples) as rows, staged(to_patterns(rows, ["fold", *PREDICTORS])) as patterns:
 
         def fit_without(held_out: int) -> RiskModel:
             return fit_logistic_to_patterns(patterns.where(fold != held_out))
 
         models = in_parallel(stays.sparkSession, fit_without, range(folds))
-    scored = (model.score(rows.where(fold == held_out)) for held_out, model in enumerate(models))
-    return stack_cohorts(*scored).select(*STAY_KEY, "fold", LABEL, "risk")
+        scored = (model.score(rows.where(fold == own)) for own, model in enumerate(models))
+        return materialise(stack_cohorts(*scored).select(*STAY_KEY, "fold", LABEL, "risk"))
 
 
 def fit_before(stays: DataFrame, year: int) -> tuple[RiskModel, DataFrame]:
@@ -59,9 +58,9 @@ def fit_before(stays: DataFrame, year: int) -> tuple[RiskModel, DataFrame]:
 
     Both leave out the last days of their period, whose labels were still open at its end.
     """
-    examples = materialise(followed_up(discharged_examples(stays), date(year, 12, 31)))
-    model = fit_logistic(followed_up(examples, date(year - 1, 12, 31)))
-    return model, examples.where(F.col("admission_date") >= date(year, 1, 1))
+    with staged(followed_up(discharged_examples(stays), date(year, 12, 31))) as examples:
+        model = fit_logistic(followed_up(examples, date(year - 1, 12, 31)))
+        return model, materialise(examples.where(F.col("admission_date") >= date(year, 1, 1)))
 
 
 def permutation_importance(model: RiskModel, test: DataFrame, seed: int = SEED) -> DataFrame:
