@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, message, run_sql, stay, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    configured,
+    frame,
+    message,
+    run_sql,
+    stay,
+    tuples,
+    write_tables,
+)
 from wardcast.operators import history, skew
 from wardcast.plans import (
     cohorts,
@@ -136,7 +145,8 @@ def skewed(spark):
 def test_a_small_lookup_is_broadcast(spark, skewed, plan_of):
     with configured(spark, AS_IF_LARGE):
         plan = plan_of(skewed.join(skew.as_lookup(skewed.groupBy("key").count()), "key", "left"))
-    assert shuffles(plan) == 0
+    large_side, broadcast, _ = plan.partition("BroadcastExchange")
+    assert broadcast and shuffles(large_side) == 0
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
