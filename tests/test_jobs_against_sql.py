@@ -33,6 +33,8 @@ STATEMENTS = {
     loading.append_admissions: loading_sql.TABLE_AFTER_INSERTS,
     loading.merge_admission_feed: loading_sql.TABLE_AFTER_MERGE,
     loading.write_back_risk: loading_sql.TABLE_AFTER_WRITE_BACK,
+    loading.stay_version_history: loading_sql.STAY_VERSIONS,
+    loading.views_follow_table: loading_sql.VIEW_TOTALS_BY_STAGE,
     loading.load_admissions_export: loading_sql.EXPORTED_STAYS,
     quality.export_rejected_lines: quality_sql.REJECTED_LINES,
     quality.feed_constraint_violations: quality_sql.FEED_VIOLATIONS,
@@ -41,6 +43,7 @@ STATEMENTS = {
     features.subject_features: features_sql.SUBJECT_FEATURES,
     features.stay_history_features: features_sql.STAY_FEATURES,
     features.incremental_feature_refresh: features_sql.CHANGED_FEATURES,
+    features.late_history_audit: features_sql.HISTORY_AS_FIRST_KNOWN,
     features.readmission_labels: features_sql.READMISSION_LABELS,
     features.discharge_based_labels: features_sql.DISCHARGE_BASED_LABELS,
     features.prior_stays: features_sql.PRIOR_STAYS,
@@ -67,12 +70,14 @@ STATEMENTS = {
     outcomes.readmission_rate_by_month: outcomes_sql.RATE_BY_MONTH,
     outcomes.readmission_rate_by_predictor: outcomes_sql.RATE_BY_PREDICTOR,
     outcomes.standardised_readmission_ratio: outcomes_sql.STANDARDISED_RATIOS,
+    outcomes.condition_combinations: outcomes_sql.CONDITION_SETS,
     outcomes.readmission_chains: outcomes_sql.READMISSION_CHAINS,
     outcomes.time_to_readmission: outcomes_sql.SURVIVAL_CURVES,
     monitoring.rag_outcomes: monitoring_sql.RAG_OUTCOMES,
     monitoring.score_calibration: monitoring_sql.CALIBRATION_BINS,
     monitoring.score_roc_area: monitoring_sql.ROC_AREA_BY_YEAR,
     monitoring.roc_area_by_patient_group: monitoring_sql.ROC_AREA_BY_PATIENT_GROUP,
+    monitoring.compare_scorers: monitoring_sql.SCORER_COMPARISON,
     monitoring.risk_threshold_tradeoffs: monitoring_sql.THRESHOLD_TRADEOFFS,
     monitoring.predictor_drift: monitoring_sql.PREDICTOR_DRIFT,
     learning.encode_predictors: learning_sql.ENCODED_SUBJECTS,

@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_rows,
     configured,
@@ -210,3 +211,16 @@ def test_another_feed_with_the_same_ids_is_not_skipped(spark, tmp_path, warehous
     assert patients_in(warehouse) == [1, 2]
     refused = tuples(warehouse["quarantined_messages"].read(), "message_id", "patient_id")
     assert refused == [(2, 1), (2, 2)]
+
+
+def test_versions_from_two_feeds_and_a_stop_equal_a_rebuild(spark, awkward_dir, tmp_path, out_dir):
+    tables = awkward_tables()
+    stays, feed = tables["admissions"], tables["admission_feed"]
+    first, second = (
+        write_tables(tmp_path / str(n), admissions=stays, admission_feed=feed[n::2]) for n in (0, 1)
+    )
+    loading.stay_version_history(spark, first, out_dir)
+    with stopping_before_write("stay_versions"):
+        loading.stay_version_history(spark, second, out_dir)
+    result = loading.stay_version_history(spark, second, out_dir)
+    assert_same_rows(result, run_sql(awkward_dir, loading_sql.STAY_VERSIONS))

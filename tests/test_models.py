@@ -39,7 +39,7 @@ from wardcast.schema import (
     columns,
     no_rows,
 )
-from wardcast.sources.inputs import read_admissions
+from wardcast.sources.inputs import read_admissions, read_scores
 from wardcast.sources.warehouse import Warehouse
 
 SMALL_CANDIDATES = [
@@ -382,3 +382,9 @@ def test_roc_area_counts_every_pair_however_it_is_sliced(spark, risks_per_slice)
 
     found = tuples(accuracy.roc_area(scored, ["ward"], risks_per_slice), "ward", "roc_area")
     assert found == [(0, share_of_pairs_won(0)), (1, share_of_pairs_won(1)), (2, None)]
+
+
+def test_the_comparison_of_scorers_does_not_depend_on_the_slices(spark, medium_dir):
+    tables = read_admissions(spark, medium_dir), read_scores(spark, medium_dir)
+    expected = run_sql(medium_dir, monitoring_sql.SCORER_COMPARISON)
+    assert_same_rows(accuracy.compare_scorers(*tables, risks_per_slice=100), expected)

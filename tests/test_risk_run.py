@@ -116,3 +116,46 @@ def test_a_model_selected_for_explaining_is_handed_on(spark, awkward_dir, out_di
     explained = learning.explain_subject_risk(spark, awkward_dir, out_dir)
     scored = learning.score_subjects(spark, awkward_dir, out_dir, reuse_model=True)
     assert_same_rows(risks(explained), risks(scored))
+
+
+def test_the_selected_model_scores_and_explains(spark, awkward_dir, out_dir, quick_selection):
+    result = risk_run.selected_model_risk_run(spark, awkward_dir, out_dir).toArrow()
+    given, warehouse = read_admissions(spark, awkward_dir), Warehouse(spark, out_dir)
+    assert tuples(result, *STAY_KEY, "previous_risk") == tuples(risks(given))
+    assert tuples(result, *STAY_KEY, "risk") == tuples(risks(warehouse["admissions"].read()))
+
+    model_id = scoring.model_in_use(warehouse["admissions"])
+    board = ModelStore.of(warehouse).records(model_id)["leaderboard"].read()
+    (winner,) = tuples(board.where("is_selected"), "model_family", "cv_roc_area")
+    in_hospital = set(tuples(open_stays(given), *STAY_KEY))
+    for patient, admitted, previous, risk, *details in tuples(result):
+        if (patient, admitted) in in_hospital:
+            assert details == [model_id, *winner, pytest.approx(risk, abs=1e-9)]
+        else:
+            assert (risk, details) == (previous, [None] * 4)
+
+
+def test_backfilled_runs_see_their_own_months_and_survive_a_stop(spark, tmp_path, out_dir):
+    feed = [
+        message(1, "2025-01-31 23:59", 500, "2025-01-20"),
+        message(2, "2025-02-01", 500, "2025-01-20", "2025-02-01"),
+        message(3, "2025-02-02", 500, "2025-01-10", "2025-01-11", is_emergency=True),
+        message(4, "2025-04-09", 500, "2025-01-20"),
+    ]
+    stays = awkward_tables()["admissions"]
+    data_dir = write_tables(tmp_path, admissions=stays, admission_feed=feed)
+    # After the load and the first merge, when the first run is recorded but not written back.
+    with stopping_before_write("admissions", after=2):
+        risk_run.backfill_risk_runs(spark, data_dir, out_dir)
+    history = risk_run.backfill_risk_runs(spark, data_dir, out_dir)
+
+    january, march = history.where("patient_id = 500").orderBy("run_date").collect()
+    assert (str(january.run_date), january.emergency_30d) == ("2025-01-31", 0)
+    assert (str(march.run_date), march.emergency_30d) == ("2025-03-31", 1)
+    assert (january.previous_risk, march.previous_risk) == (None, january.risk)
+
+    last_run, warehouse = history.where("month(run_date) = 3"), Warehouse(spark, out_dir)
+    expected = run_sql(data_dir, streams_sql.SUBJECTS_AFTER_FEED)
+    assert_same_rows(last_run.select(expected.column_names), expected)
+    assert_same_rows(risks(last_run), risks(open_stays(warehouse["admissions"].read())))
+    assert int(ModelStore.of(warehouse).newest()) == 3

@@ -5,18 +5,24 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.risk import is_probability, rag
 from wardcast.operators.labels import followed_up, labelled_discharges
 from wardcast.operators.outcomes import readmission_counts, with_readmission_rate
+from wardcast.operators.scores import latest_scores
+from wardcast.operators.stays import of_patients
 from wardcast.policy import AS_OF
-from wardcast.schema import LABEL
+from wardcast.schema import LABEL, STAY_KEY
 from wardcast.scratch import materialise
 
 RISKS_PER_SLICE = 100_000
 MAX_SLICES = 10_000
+# A lead of this many standard errors is significant at 5%.
+Z_95 = 1.96
+
+_SCORERS = ["stored", "new"]
 
 
 def final_outcomes(stays: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -110,16 +116,86 @@ def roc_area(
     """
     n_positive, n_negative = F.col("n_positive"), F.col("n_negative")
     pairs = n_positive.cast("double") * n_negative
-    ties = materialise(
+    sliced = _with_slice(_ties(scored, group), risks_per_slice).withColumn("wins", pairs / 2)
+    totals = _add_wins(_add_wins(sliced, [*group, "slice"], "risk"), group, "slice")
+    area = F.try_divide("wins", pairs)
+    return totals.select(*group, n_positive, n_negative, area.alias("roc_area"))
+
+
+def compare_scorers(
+    stays: DataFrame, scores: DataFrame, as_of: date = AS_OF, risks_per_slice: int = RISKS_PER_SLICE
+) -> DataFrame:
+    """The paired test of DeLong et al. (1988) between stored risks and the latest ``scores``.
+
+    There is a row for all stays that have both, for the emergencies and for the planned ones. A
+    stay's *placement*, the share of its pairs with the other label that are ranked rightly, comes
+    from running counts over the distinct risks, so no pair is ever formed.
+    """
+    new_risks = latest_scores(scores).select(*STAY_KEY, F.col("risk").alias("new"))
+    cohorts = F.array(F.lit("all"), F.when(F.col("is_emergency"), "emergency").otherwise("planned"))
+    paired = materialise(
+        final_outcomes(of_patients(stays, scores), as_of)
+        .where(F.isnotnull("risk"))
+        .join(new_risks, STAY_KEY)
+        .select(F.explode(cohorts).alias("cohort"), LABEL, F.col("risk").alias("stored"), "new")
+    )
+    placements = materialise(
+        _placements(paired.unpivot(["cohort", LABEL], _SCORERS, "scorer", "risk"), risks_per_slice)
+    )
+    for scorer in _SCORERS:
+        own = placements.where(F.col("scorer") == scorer).withColumnRenamed("risk", scorer)
+        placement = F.col("by_label")[F.col(LABEL)].alias(f"{scorer}_placement")
+        paired = paired.join(own, ["cohort", scorer]).select(*paired.columns, placement)
+
+    is_positive, gain = F.col(LABEL) == 1, F.col("new_placement") - F.col("stored_placement")
+    counts = [F.count_if(is_positive), F.count_if(~is_positive)]
+    spreads = [F.var_samp(F.when(is_positive, gain)), F.var_samp(F.when(~is_positive, gain))]
+    measures = {
+        f"{scorer}_roc_area": F.avg(F.when(is_positive, F.col(f"{scorer}_placement")))
+        for scorer in _SCORERS
+    }
+    measures["standard_error"] = F.sqrt(sum(map(F.try_divide, spreads, counts)))
+    lead, margin = F.col("new_roc_area") - F.col("stored_roc_area"), Z_95 * F.col("standard_error")
+    winner = F.when(lead > margin, "new").when(-lead > margin, "stored").otherwise("undecided")
+    every_cohort = stays.sparkSession.sql("VALUES ('all'), ('emergency'), ('planned') t(cohort)")
+    return (
+        paired.unionByName(every_cohort, allowMissingColumns=True)
+        .groupBy("cohort")
+        .agg(
+            counts[0].alias("n_positive"),
+            counts[1].alias("n_negative"),
+            *(F.when(F.least(*counts) > 1, value).alias(name) for name, value in measures.items()),
+        )
+        .withColumn("winner", winner)
+    )
+
+
+def _placements(scored: DataFrame, risks_per_slice: int) -> DataFrame:
+    """For each cohort, scorer and risk, ``by_label``: a negative's and a positive's placement."""
+    group, counts = ["cohort", "scorer"], ["n_positive", "n_negative"]
+    ties = _with_slice(_ties(scored, group), risks_per_slice)
+    whole, in_slice = Window.partitionBy(group), Window.partitionBy(*group, "slice").orderBy("risk")
+
+    def standing(n: str) -> Column:
+        below = F.sum(F.sum(n)).over(whole.orderBy("slice")) - F.sum(n)
+        return F.struct(below.alias("below"), F.sum(F.sum(n)).over(whole).alias("total"))
+
+    def share_below(n: str) -> Column:
+        below = F.col(f"{n}_slice.below") + F.sum(n).over(in_slice) - F.col(n) / 2
+        return F.try_divide(below, f"{n}_slice.total")
+
+    slices = ties.groupBy(*group, "slice").agg(*(standing(n).alias(f"{n}_slice") for n in counts))
+    by_label = F.array(1 - share_below("n_positive"), share_below("n_negative")).alias("by_label")
+    return ties.join(slices, [*group, "slice"]).select(*group, "risk", by_label)
+
+
+def _ties(scored: DataFrame, group: Sequence[str]) -> DataFrame:
+    return materialise(
         scored.groupBy(*group, "risk").agg(
             F.count_if(F.col(LABEL) == 1).alias("n_positive"),
             F.count_if(F.col(LABEL) == 0).alias("n_negative"),
         )
     )
-    sliced = _with_slice(ties, risks_per_slice).withColumn("wins", pairs / 2)
-    totals = _add_wins(_add_wins(sliced, [*group, "slice"], "risk"), group, "slice")
-    area = F.try_divide("wins", pairs)
-    return totals.select(*group, n_positive, n_negative, area.alias("roc_area"))
 
 
 def _with_slice(ties: DataFrame, risks_per_slice: int) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.operators import feed, history, labels, pairs
+from wardcast.operators import feed, history, labels, pairs, versions
 from wardcast.operators.stays import of_patients
 from wardcast.policy import AS_OF
 from wardcast.sources.admissions import applied_messages, remember_latest
@@ -45,6 +45,11 @@ def incremental_feature_refresh(
     return table.upsert(changes, notes=["is_new"]).select(changes.columns)
 
 
+def late_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the history known when each stay was reported open, and what later messages changed."""
+    return versions.late_history_audit(read_admissions(spark, data_dir), read_feed(spark, data_dir))
+
+
 def readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each discharged stay when the next emergency came, and whether within 30 days."""
     return labels.readmission_labels(read_admissions(spark, data_dir))

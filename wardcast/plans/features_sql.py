@@ -6,6 +6,7 @@ from wardcast.plans.common_sql import (
     OPEN_STAYS,
     STAYS,
     STAYS_AFTER_FEED,
+    VALID_MESSAGES,
     with_history,
     with_label,
 )
@@ -29,6 +30,35 @@ SELECT patient_id, admission_date, admissions.age IS NULL AS is_new, {_VALUES}
 FROM changed LEFT JOIN admissions USING (patient_id, admission_date)
 """
 
+_DIFFERING = (f"if(known.{name} <> final.{name}, '{name}', NULL)" for name in HISTORY_FEATURES)
+
+# Each first report gets a copy of its patient's stays as then known, under its own message id.
+HISTORY_AS_FIRST_KNOWN = f"""
+WITH reports AS MATERIALIZED (
+    SELECT patient_id, admission_date, message_id, sent_at
+    FROM {VALID_MESSAGES} WHERE discharge_date IS NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY patient_id, admission_date ORDER BY sent_at, message_id) = 1
+), states AS (
+    FROM {VALID_MESSAGES} UNION ALL BY NAME FROM admissions
+), copies AS MATERIALIZED (
+    SELECT states.* REPLACE (reports.message_id AS patient_id)
+    FROM reports JOIN states ON states.patient_id = reports.patient_id
+    WHERE states.sent_at IS NULL
+        OR (states.sent_at, states.message_id) <= (reports.sent_at, reports.message_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY reports.message_id, states.admission_date
+        ORDER BY states.sent_at DESC NULLS LAST, states.message_id DESC) = 1
+), asked AS (
+    SELECT message_id AS patient_id, admission_date FROM reports
+)
+SELECT final.patient_id, final.admission_date, message_id, sent_at,
+    known.* EXCLUDE (patient_id, admission_date),
+    concat_ws(',', {", ".join(_DIFFERING)}) AS changed_features
+FROM {with_history("reports", STAYS_AFTER_FEED)} final
+JOIN {with_history("asked", "copies")} known ON known.patient_id = message_id
+"""
+
 READMISSION_LABELS = f"""
 SELECT patient_id, admission_date, (
         SELECT min(later.admission_date) FROM admissions later

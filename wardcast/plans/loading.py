@@ -4,12 +4,16 @@ The input is never modified. Changes go to the table in ``out_dir``, which start
 input's stays. Each job can be stopped at any point and run again.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.operators import exports
-from wardcast.scratch import staged
+from wardcast.operators import exports, feed, versions
+from wardcast.operators.skew import with_keys_in
+from wardcast.schema import STAY_KEY
+from wardcast.scratch import scratch_scope, staged
 from wardcast.sources import admissions
 from wardcast.sources.inputs import read_admissions, read_export_lines, read_feed, read_scores
+from wardcast.sources.views import register_views, view_totals
 from wardcast.sources.warehouse import Warehouse
 
 
@@ -54,6 +58,50 @@ def write_back_risk(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table.read()
 
 
+def stay_version_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep in ``stay_versions`` every state that a stay has had, with the time for which it held.
+
+    All valid messages are kept beside the table, and the versions of the stays that a feed mentions
+    are worked out anew, so a delayed message takes its proper place. It can only add versions.
+    """
+    warehouse, stored = Warehouse(spark, out_dir), read_admissions(spark, data_dir)
+    table, messages = warehouse["stay_versions"], read_feed(spark, data_dir)
+    if not table.exists():
+        table.replace(versions.first_versions(stored))
+    warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages))
+    received = Warehouse(spark, table.annex().path)["valid_messages"]
+    arrived = received.upsert(feed.with_checksum(feed.valid_messages(messages).distinct()))
+    with scratch_scope():
+        originals = table.read().where("message_id IS NULL")
+        mentioned = (with_keys_in(rows, arrived, STAY_KEY) for rows in (originals, received.read()))
+        table.upsert(versions.stay_versions(*mentioned))
+    return table.read()
+
+
+def views_follow_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the views over an empty table, and total them after a load, a merge and a write-back.
+
+    A later session gets the same views by running ``publish_views`` on ``out_dir``.
+    """
+    warehouse, stays = Warehouse(spark, out_dir), read_admissions(spark, data_dir)
+    warehouse["admissions"].replace(stays.limit(0))
+    register_views(warehouse["admissions"])
+
+    def totals(stage: str) -> pa.Table:
+        return view_totals(spark).selectExpr(f"'{stage}' AS stage", "*").toArrow()
+
+    readings = [totals("empty")]
+    admissions.overwrite_admissions(warehouse, stays)
+    readings.append(totals("loaded"))
+    admissions.merge_messages(warehouse, read_feed(spark, data_dir))
+    readings.append(totals("merged"))
+    admissions.write_back_risk(warehouse, read_scores(spark, data_dir))
+    readings.append(totals("scored"))
+    return spark.createDataFrame(pa.concat_tables(readings, promote_options="default"))
+
+
 def load_admissions_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, text_files: bool = False
 ) -> DataFrame:

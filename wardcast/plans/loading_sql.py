@@ -8,6 +8,8 @@ from wardcast.plans.common_sql import (
     STAY_COLUMNS,
     STAYS,
     VALID_MESSAGES,
+    with_history,
+    with_label,
 )
 from wardcast.schema import ADMISSIONS, FLAGS, STAY
 
@@ -38,6 +40,61 @@ SELECT stay.* REPLACE (coalesce(score.risk, stay.risk) AS risk)
 FROM {STAYS} stay LEFT JOIN {LATEST_SCORES} score USING (patient_id, admission_date)
 """
 
+_DETAILS = f"({STAY_COLUMNS})"
+
+STAY_VERSIONS = f"""
+WITH states AS (
+    SELECT {STAY_COLUMNS}, message_id, sent_at FROM {VALID_MESSAGES}
+    UNION ALL SELECT {STAY_COLUMNS}, NULL, NULL FROM {STAYS}
+), changes AS (
+    SELECT * FROM states
+    QUALIFY {_DETAILS} IS DISTINCT FROM lag({_DETAILS}) OVER (
+        PARTITION BY patient_id, admission_date ORDER BY sent_at NULLS FIRST, message_id)
+)
+SELECT {STAY_COLUMNS}, (row_number() OVER in_order)::INT AS version_no, message_id,
+    sent_at AS valid_from, lead(sent_at) OVER in_order AS valid_to
+FROM changes
+WINDOW in_order AS (
+    PARTITION BY patient_id, admission_date ORDER BY sent_at NULLS FIRST, message_id)
+"""
+
+
+def _view_totals(stays: str) -> str:
+    in_hospital = f"(FROM {stays} WHERE discharge_date IS NULL)"
+    ratings = """count(*), count(*) FILTER (risk >= 0.75),
+        count(*) FILTER (risk >= 0.5 AND risk < 0.75), count(*) - count(risk), NULL"""
+    return f"""
+    SELECT '{stays}' AS stage, 'subject_features' AS view_name, count(*) AS n_rows,
+        NULL::BIGINT AS n_red, NULL::BIGINT AS n_amber, NULL::BIGINT AS n_unscored,
+        coalesce(sum(emergencies_12m), 0)::BIGINT AS n_prior_emergencies
+    FROM {with_history(in_hospital, stays)}
+    UNION ALL
+    SELECT '{stays}', 'training_set', least(500, count(*) FILTER (readmitted_30d = 1))
+        + least(500, count(*) FILTER (readmitted_30d = 0)), NULL, NULL, NULL, NULL
+    FROM {with_label(stays, stays)}
+    WHERE discharge_date IS NOT NULL AND postcode IN (SELECT postcode FROM {in_hospital})
+    UNION ALL
+    SELECT '{stays}', 'risk_report', {ratings} FROM {in_hospital}
+    UNION ALL
+    SELECT '{stays}', 'risk_by_age', {ratings}
+    FROM (SELECT avg(risk) AS risk FROM {in_hospital} GROUP BY age)
+    UNION ALL
+    SELECT '{stays}', 'risk_by_postcode', {ratings}
+    FROM (SELECT avg(risk) AS risk FROM {in_hospital} GROUP BY postcode)
+    """
+
+
+VIEW_TOTALS_BY_STAGE = f"""
+WITH loaded AS {STAYS},
+empty AS (FROM loaded LIMIT 0),
+merged AS MATERIALIZED ({TABLE_AFTER_MERGE}),
+scored AS MATERIALIZED (
+    SELECT stay.* REPLACE (coalesce(score.risk, stay.risk) AS risk)
+    FROM merged stay LEFT JOIN {LATEST_SCORES} score USING (patient_id, admission_date)
+)
+{"UNION ALL".join(map(_view_totals, ["empty", "loaded", "merged", "scored"]))}
+"""
+
 _DAY = ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")
 _FORMATS = {
     "patient_id": ("-?[0-9]+", "BIGINT"),

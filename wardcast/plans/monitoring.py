@@ -32,6 +32,12 @@ def roc_area_by_patient_group(
     return accuracy.roc_area_by_patient_group(read_admissions(spark, data_dir), as_of)
 
 
+def compare_scorers(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Test whether the outside scorer ranks readmissions better than the risks it would replace."""
+    stays = read_admissions(spark, data_dir)
+    return accuracy.compare_scorers(stays, read_scores(spark, data_dir), as_of)
+
+
 def risk_threshold_tradeoffs(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:

@@ -1,6 +1,14 @@
 """What the monitoring jobs return, as DuckDB SQL."""
 
-from wardcast.plans.common_sql import DISCHARGES, OPEN_STAYS, STAYS, by_predictor, rag, with_history
+from wardcast.plans.common_sql import (
+    DISCHARGES,
+    LATEST_SCORES,
+    OPEN_STAYS,
+    STAYS,
+    by_predictor,
+    rag,
+    with_history,
+)
 from wardcast.schema import PREDICTORS
 
 FINAL_OUTCOMES = f"(SELECT * FROM {DISCHARGES} WHERE admission_date <= DATE '2024-12-01')"
@@ -73,3 +81,28 @@ SELECT predictor, coalesce(sum(n_subjects) FILTER (n_pool = 0), 0)::BIGINT AS n_
 FROM (SELECT unnest({PREDICTORS}) AS predictor) LEFT JOIN shares USING (predictor)
 GROUP BY predictor
 """
+
+SCORER_COMPARISON = f"""
+WITH stays AS MATERIALIZED (
+    SELECT unnest(['all', if(is_emergency, 'emergency', 'planned')]) AS cohort,
+        patient_id, admission_date, readmitted_30d AS y, stay.risk AS stored, score.risk AS latest
+    FROM {FINAL_OUTCOMES} stay JOIN {LATEST_SCORES} score USING (patient_id, admission_date)
+    WHERE stay.risk IS NOT NULL
+), placements AS (
+    SELECT own.cohort, own.y,
+        avg((1 + sign(own.stored - other.stored) * (own.y - other.y)) / 2) AS stored,
+        avg((1 + sign(own.latest - other.latest) * (own.y - other.y)) / 2) AS latest
+    FROM stays own LEFT JOIN stays other ON other.cohort = own.cohort AND other.y = 1 - own.y
+    GROUP BY own.cohort, own.y, own.patient_id, own.admission_date
+)
+SELECT cohort, count(*) FILTER (y = 1) AS n_positive, count(*) FILTER (y = 0) AS n_negative,
+    if(least(n_positive, n_negative) > 1, avg(stored) FILTER (y = 1), NULL) AS stored_roc_area,
+    if(least(n_positive, n_negative) > 1, avg(latest) FILTER (y = 1), NULL) AS new_roc_area,
+    sqrt(var_samp(latest - stored) FILTER (y = 1) / n_positive
+        + var_samp(latest - stored) FILTER (y = 0) / n_negative) AS standard_error,
+    CASE WHEN new_roc_area - stored_roc_area > 1.96 * standard_error THEN 'new'
+        WHEN stored_roc_area - new_roc_area > 1.96 * standard_error THEN 'stored'
+        ELSE 'undecided' END AS winner
+FROM unnest(['all', 'emergency', 'planned']) cohorts(cohort) LEFT JOIN placements USING (cohort)
+GROUP BY cohort
+"""

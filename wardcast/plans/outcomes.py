@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.operators import outcomes, predictors, stays
+from wardcast.operators import combinations, outcomes, predictors, stays
 from wardcast.policy import AS_OF
 from wardcast.sources.inputs import read_admissions
 
@@ -19,6 +19,11 @@ def readmission_rate_by_predictor(spark: SparkSession, data_dir: str) -> DataFra
     return predictors.readmission_rate_by_predictor(read_admissions(spark, data_dir))
 
 
+def condition_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find past conditions that occur together, and sets that are riskier than their parts."""
+    return combinations.condition_combinations(read_admissions(spark, data_dir))
+
+
 def standardised_readmission_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find postcodes with more or fewer readmissions than their kind of patients accounts for."""
     return outcomes.standardised_readmission_ratio(read_admissions(spark, data_dir))

@@ -1,6 +1,7 @@
 """What the outcome jobs return, as DuckDB SQL."""
 
 from wardcast.plans.common_sql import DISCHARGES, EXAMPLES, by_predictor
+from wardcast.schema import CONDITIONS
 
 _COUNTS = "count(*) AS n_stays, sum(readmitted_30d)::BIGINT AS n_readmitted"
 
@@ -73,3 +74,27 @@ SELECT *, product(1 - n_events / n_at_risk) OVER (PARTITION BY is_emergency ORDE
     AS survival
 FROM steps
 """
+
+_HELD = ", ".join(f"if(history_{name} = 1, '{name}', NULL)" for name in CONDITIONS)
+
+CONDITION_SETS = f"""
+WITH RECURSIVE stays AS MATERIALIZED (
+    SELECT [{_HELD}] AS held, readmitted_30d FROM {EXAMPLES}
+), subsets AS (
+    SELECT *, []::VARCHAR[] AS names, 0::BIGINT AS reached FROM stays
+    UNION ALL
+    SELECT held, readmitted_30d, list_append(names, held[n]), n
+    FROM subsets, range(1, 12) places(n) WHERE n > reached AND held[n] IS NOT NULL
+), support AS MATERIALIZED (
+    SELECT names, {_COUNTS}, n_readmitted / n_stays AS readmission_rate,
+        n_stays / (SELECT count(*) FROM stays) AS share
+    FROM subsets WHERE len(names) > 0 GROUP BY names
+)
+SELECT array_to_string(own.names, ',') AS conditions, len(own.names)::INT AS n_conditions,
+    own.n_stays, own.n_readmitted, own.readmission_rate,
+    any_value(own.share) / product(part.share) FILTER (len(part.names) = 1) AS lift,
+    own.readmission_rate / nullif(
+        max(part.readmission_rate) FILTER (len(part.names) = len(own.names) - 1), 0) AS rate_ratio
+FROM support own JOIN support part ON list_has_all(own.names, part.names)
+GROUP BY own.names, own.n_stays, own.n_readmitted, own.readmission_rate
+"""

@@ -1,18 +1,36 @@
 """The production jobs: from stays and messages to fresh risks and reports."""
 
+from datetime import date, timedelta
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.model import scoring
+from wardcast.model.explanation import explain_subjects
 from wardcast.model.store import ModelStore
 from wardcast.operators.feed import fingerprint
 from wardcast.operators.history import subject_features
 from wardcast.operators.reports import REPORTS, rated_open_stays
-from wardcast.operators.stays import open_stays
-from wardcast.scratch import staged
+from wardcast.operators.skew import with_keys_in
+from wardcast.operators.stays import discharged_stays, open_stays
+from wardcast.policy import AS_OF
+from wardcast.schema import DOUBLE, STAY_ID, STAY_KEY, STRING, columns, no_rows
+from wardcast.scratch import scratch_scope, staged
 from wardcast.sources.admissions import merge_messages, overwrite_admissions, working_copy
 from wardcast.sources.inputs import read_admissions, read_feed
 from wardcast.sources.warehouse import Warehouse
 
+_MODEL_RUN = columns(
+    STAY_ID,
+    previous_risk=DOUBLE,
+    risk=DOUBLE,
+    model_id=STRING,
+    model_family=STRING,
+    cv_roc_area=DOUBLE,
+    explained_risk=DOUBLE,
+)
+
 
 def refresh_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tune: bool = False
@@ -59,6 +77,82 @@ def end_to_end_risk_run(
     return rated_open_stays(admissions.read())
 
 
+def selected_model_risk_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Select and save a model, and store its risks and explanations for the open stays.
+
+    Returns every stay's risk before and after. An open stay also has the model's details, and as
+    ``explained_risk`` what the reloaded model's explanation adds up to. The leaderboard and the
+    explanations are kept with the model, and the risks are written last.
+    """
+    warehouse, given = Warehouse(spark, out_dir), read_admissions(spark, data_dir)
+    stays, store = _current_stays(warehouse, data_dir), ModelStore.of(warehouse)
+    if open_stays(stays).isEmpty():
+        return _unscored_rows(working_copy(warehouse, data_dir).read())
+
+    scores, model_id = _fresh_scores(warehouse, stays, tune=True)
+    records = store.records(model_id)
+    explanations = records["explanations"].replace(explain_subjects(store.load(model_id), stays))
+    table = working_copy(warehouse, data_dir)
+    scoring.write_risks(table, scores, model_id)
+
+    winner = records["leaderboard"].read().where("is_selected").first()
+    explained = explanations.groupBy(STAY_KEY).agg(
+        F.lit(model_id).alias("model_id"),
+        F.lit(winner.model_family).alias("model_family"),
+        F.lit(winner.cv_roc_area).alias("cv_roc_area"),
+        (F.max("baseline_risk") + F.sum("contribution")).alias("explained_risk"),
+    )
+    before = with_keys_in(given, scores, STAY_KEY).selectExpr(*STAY_KEY, "risk AS previous_risk")
+    scored = open_stays(table.read()).join(before, STAY_KEY, "left").join(explained, STAY_KEY)
+    return scored.to(_MODEL_RUN).union(_unscored_rows(discharged_stays(table.read())))
+
+
+def backfill_risk_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    months: int = 3,
+    tune: bool = False,
+) -> DataFrame:
+    """Make up for the month-end runs after ``as_of``, each with only the messages sent by then.
+
+    The last run takes all messages. Each adds its features and risks to ``score_history`` before it
+    writes them back, so after a stop the finished runs stay as they are and no row is repeated.
+    """
+    warehouse, messages = Warehouse(spark, out_dir), read_feed(spark, data_dir)
+    admissions, history = working_copy(warehouse, data_dir), warehouse["score_history"]
+    run_dates = pd.date_range(as_of + timedelta(1), periods=months, freq="ME").date
+    for run_date in run_dates:
+        run = run_date.isoformat()
+        if not admissions.has(f"merge.{run}"):
+            is_sent = (F.to_date("sent_at") <= run_date) | F.lit(run_date == run_dates[-1])
+            merge_messages(warehouse, messages.where(is_sent), f"merge.{run}")
+        if not history.has(run):
+            with scratch_scope():
+                rows = _run_rows(warehouse, admissions.read(), tune)
+                history.append(rows.withColumn("run_date", F.lit(run_date)), run)
+        scores = history.read().where(F.col("run_date") == run_date)
+        if not scoring.has_risks_of(admissions, run) and (some := scores.first()):
+            scoring.write_risks(admissions, scores, some.model_id, run)
+    return history.read().drop("model_id")
+
+
+def _unscored_rows(stays: DataFrame) -> DataFrame:
+    return stays.withColumn("previous_risk", F.col("risk")).to(_MODEL_RUN)
+
+
+def _run_rows(warehouse: Warehouse, stays: DataFrame, tune: bool) -> DataFrame:
+    if open_stays(stays).isEmpty():
+        return no_rows(warehouse.spark, warehouse["score_history"].schema)
+    scores, model_id = _fresh_scores(warehouse, stays, tune)
+    before = open_stays(stays).selectExpr(*STAY_KEY, "risk AS previous_risk")
+    return scores.join(before, STAY_KEY).withColumn("model_id", F.lit(model_id))
+
+
 def _current_stays(warehouse: Warehouse, data_dir: str) -> DataFrame:
     table = warehouse["admissions"]
     return table.read() if table.exists() else read_admissions(warehouse.spark, data_dir)

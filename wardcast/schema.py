@@ -92,6 +92,9 @@ LEADERBOARD = columns(
 
 ADMISSIONS = columns(STAY, risk=DOUBLE)
 ADMISSION_FEED = columns(columns(message_id=LONG, sent_at=TIMESTAMP), STAY)
+STAY_VERSIONS = columns(
+    STAY, version_no=INT, message_id=LONG, valid_from=TIMESTAMP, valid_to=TIMESTAMP
+)
 RISK_SCORES = columns(STAY_ID, scored_at=TIMESTAMP, risk=DOUBLE)
 CANDIDATE_STAYS = columns(patient_id=LONG, stay_no=INT, admission_date=DATE, discharge_date=DATE)
 PATIENTS = columns(patient_id=LONG, age=INT, postcode=STRING)

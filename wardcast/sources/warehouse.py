@@ -21,6 +21,7 @@ from wardcast.schema import (
     RISK_SCORES,
     STAY_ID,
     STAY_KEY,
+    STAY_VERSIONS,
     STRING,
     TIMESTAMP,
     columns,
@@ -31,6 +32,8 @@ from wardcast.sources.table import Partitioning, Table
 _MESSAGE_ID = columns(message_id=LONG)
 _MESSAGE_KEY = ["message_id"]
 _CHECKED_MESSAGE = columns(ADMISSION_FEED, checksum=LONG)
+_VERSION_KEY = [*STAY_KEY, "version_no"]
+_RUN = columns(run_date=DATE)
 _RATING = columns(risk_percent=STRING, rag=STRING)
 
 # Stays are filed by month of admission, except that the archive, which seldom changes, is filed by
@@ -46,8 +49,14 @@ _OPEN_OR_PERIOD = Partitioning(
 # Name: schema, key and, optionally, the order within files and the partitioning.
 TABLES = {
     "admissions": (ADMISSIONS, STAY_KEY, ["patient_id"], _OPEN_OR_PERIOD),
+    "stay_versions": (STAY_VERSIONS, _VERSION_KEY, _VERSION_KEY, Partitioning(_PERIOD)),
+    "score_history": (
+        columns(_RUN, FEATURES, previous_risk=DOUBLE, risk=DOUBLE, model_id=STRING),
+        ["run_date", *STAY_KEY],
+    ),
     # Messages, and input that was set aside.
     "clean_messages": (ADMISSION_FEED, _MESSAGE_KEY),
+    "valid_messages": (_CHECKED_MESSAGE, MESSAGE_IDENTITY),
     "latest_messages": (ADMISSION_FEED, STAY_KEY, ["admission_date"]),
     "quarantined_messages": (columns(_CHECKED_MESSAGE, reason=STRING), MESSAGE_IDENTITY),
     "quarantined_stays": (columns(ADMISSIONS, reason=STRING), []),
