@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.support import documents, prose, sample_rows, table, with_clashing_columns
+from tests.llm.support import documents, plan_of, prose, sample_rows, table, with_clashing_columns
 from wardcast.llm import packing, queries
 from wardcast.llm.examples import ByteLevelTokenizer, pack_documents
 from wardcast.llm.packing import Limits, assemble_sequences, pack_examples, place_by_dot_product
@@ -56,7 +56,7 @@ def test_every_id_lies_in_one_piece_and_little_is_padding(spark, request, folder
 
 def test_placement_equals_the_heuristic_written_out():
     draw = np.random.default_rng(0)
-    demands = np.column_stack([draw.integers(1, 90, 150), np.ones(150, int), draw.integers(0, 41, 150)])
+    demands = np.column_stack([draw.integers(*span, 150) for span in [(1, 90), (1, 2), (0, 41)]])
     capacity = np.array([128, 5, 47])
     weights = (demands / capacity).sum(axis=0)
     expected, waiting, current, room = {}, list(range(150)), 0, capacity
@@ -81,7 +81,9 @@ def test_long_prompts_are_paired_with_long_answers():
 def test_shards_keep_the_limits_however_the_rows_are_partitioned(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_EXAMPLES", 100)
     draw, limits = random.Random(0), Limits(tokens=100, segments=4, loss_tokens=40)
-    examples = table(spark, SIZES, [(n, draw.randint(20, 60), draw.randint(0, 20)) for n in range(500)])
+    sizes = [(n, draw.randint(20, 60), draw.randint(0, 20)) for n in range(500)]
+    examples = table(spark, SIZES, sizes)
+    assert plan_of(pack_examples(examples, ["n"], limits)).count("Exchange") == 1
     placed = pack_examples(examples, ["n"], limits).collect()
     assert sorted(row.n for row in placed) == list(range(500))
     assert len(checked_sequences(placed, limits)) < 1.15 * sum(row.length for row in placed) / 100
@@ -89,10 +91,9 @@ def test_shards_keep_the_limits_however_the_rows_are_partitioned(spark, monkeypa
 
 
 def test_odd_examples(spark):
-    rows = [(1, 5, 5), (1, 5, 5), (None, 3, None), (2, None, None), (3, 11, 0), (4, 9, 9), (5, -1, 0)]
-    examples = with_clashing_columns(table(spark, "n long", [])).drop("length").unionByName(
-        table(spark, SIZES, rows), allowMissingColumns=True
-    )
+    rows = [*[(1, 5, 5)] * 2, (None, 3, None), (2, None, None), (3, 11, 0), (4, 9, 9), (5, -1, 0)]
+    others = with_clashing_columns(table(spark, "n long", [])).drop("length")
+    examples = table(spark, SIZES, rows).unionByName(others, allowMissingColumns=True)
     placed = pack_examples(examples, ["n"], Limits(10, 8, 8)).collect()
     assert len(placed) == len(rows)
     assert {row.n for row in placed if row.sequence_id is None} == {3, 4}

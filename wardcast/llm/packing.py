@@ -58,13 +58,13 @@ def pack_examples(
     most_examples = examples.count() if most_examples is None else most_examples
     shards = max(1, math.ceil(most_examples / SHARD_EXAMPLES))
     dealt = examples.select(
-        F.pmod(F.xxhash64(*key, "length"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64(*key, "length"), F.lit(shards)).cast("int").alias("shard"),
         *(F.greatest(name, F.lit(0)).alias(name) for name in ("length", "loss_tokens")),
         F.struct("*").alias("example"),
     )
     order = [(f"example.{name}", "ascending") for name in key]
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
+    def pack(shard: pa.Table) -> pa.Table:
         shard = shard.take(pc.sort_indices(shard.flatten(), order))
         demands = np.column_stack([shard["length"], np.ones(len(shard), int), shard["loss_tokens"]])
         sequence, offset = place_by_dot_product(demands, np.array(astuple(limits)))
@@ -76,7 +76,9 @@ def pack_examples(
         return pa.table(columns)
 
     schema = StructType([dealt.schema["example"]]).add("sequence_id", "long").add("offset", "long")
-    placed = dealt.groupBy("shard").applyInArrow(pack_shard, schema)
+    # Shards are dealt to tasks in turn, as hashing so few of them would load tasks unevenly.
+    n_tasks = min(shards, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = dealt.repartitionById(n_tasks, "shard").groupBy("shard").applyInArrow(pack, schema)
     return placed.select("example.*", "sequence_id", "offset")
 
 
