@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.graphs import chain_positions
 from wardcast.llm.tables import text_or_empty
-from wardcast.scratch import materialise, staged
+from wardcast.operators.numbering import with_sequence
+from wardcast.scratch import Relay, materialise
 
 MESSAGES_PER_PART = 256
 
@@ -33,30 +34,29 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
     ``quote_depth`` is the level at which it quotes that parent, or null if it only follows it.
     """
-    parsed = _with_passages(messages).select(_key(), "passages")
-    with staged(_in_order(parsed)) as ordered:
-        numbered = _numbered(ordered)
-        passages = numbered.select("key.conv_id", "message_id", F.inline("passages"))
-        passages = passages.withColumn("passage", F.struct("conv_id", "hash"))
-        # Written out, because Spark cannot split a hot key in a join that reads an aggregation.
-        originals = materialise(
-            passages.where("depth = 0").groupBy("passage").agg(F.min("message_id").alias("source"))
-        )
-        quoted = (
-            passages.where("depth > 0")
-            .join(originals, "passage")
-            .where("source < message_id")
-            .groupBy("message_id", "source", "depth")
-            .agg(F.sum("n_chars").alias("n_chars"))
-            .groupBy("message_id")
-            .agg(F.max(F.struct(-F.col("depth"), "n_chars", "source", "depth")).alias("best"))
-        )
-        before = numbered.selectExpr("message_id + 1 AS message_id", "key AS before")
-        follows = F.isnotnull("before") & F.expr("before.conv_id <=> key.conv_id")
-        parent = F.coalesce("best.source", F.when(follows, F.col("message_id") - 1))
-        linked = numbered.join(quoted, "message_id", "left").join(before, "message_id", "left")
-        depth = F.col("best.depth").alias("quote_depth")
-        return materialise(linked.select("key", "message_id", parent.alias("parent_id"), depth))
+    parsed = _with_passages(messages).select(_key(), "passages").dropDuplicates(["key"])
+    numbered = with_sequence(parsed, [F.asc_nulls_last(f"key.{n}") for n in _KEY], "message_id")
+    passages = numbered.select("key.conv_id", "message_id", F.inline("passages"))
+    passages = passages.withColumn("passage", F.struct("conv_id", "hash"))
+    # Written out, because Spark cannot split a hot key in a join that reads an aggregation.
+    originals = materialise(
+        passages.where("depth = 0").groupBy("passage").agg(F.min("message_id").alias("source"))
+    )
+    quoted = (
+        passages.where("depth > 0")
+        .join(originals, "passage")
+        .where("source < message_id")
+        .groupBy("message_id", "source", "depth")
+        .agg(F.sum("n_chars").alias("n_chars"))
+        .groupBy("message_id")
+        .agg(F.max(F.struct(-F.col("depth"), "n_chars", "source", "depth")).alias("best"))
+    )
+    before = numbered.selectExpr("message_id + 1 AS message_id", "key AS before")
+    follows = F.isnotnull("before") & F.expr("before.conv_id <=> key.conv_id")
+    parent = F.coalesce("best.source", F.when(follows, F.col("message_id") - 1))
+    linked = numbered.join(quoted, "message_id", "left").join(before, "message_id", "left")
+    depth = F.col("best.depth").alias("quote_depth")
+    return linked.select("key", "message_id", parent.alias("parent_id"), depth)
 
 
 def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART) -> DataFrame:
@@ -66,7 +66,7 @@ def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART)
     a copy of that message, marked ``is_context``. Otherwise each message appears exactly once, with
     its ``content`` freed of quotations. A long branch comes in parts of ``part_size`` messages.
     """
-    links = reply_links(messages)
+    links = Relay(messages.sparkSession).advance(reply_links, messages)
     replies = links.where(F.isnotnull("parent_id"))
     continuing = replies.groupBy(F.col("parent_id").alias("previous")).agg(
         F.min("message_id").alias("node")
@@ -136,26 +136,3 @@ def _with_passages(messages: DataFrame) -> DataFrame:
     )
     parsed = messages.select(*_KEY[:-1], "text", lines.alias("lines"))
     return parsed.withColumn("passages", F.transform(texts, hashed))
-
-
-def _in_order(rows: DataFrame) -> DataFrame:
-    """One row for each key, sorted across partitions by thread and turn."""
-    order = [F.col("key")[name].asc_nulls_last() for name in _KEY]
-    return (
-        rows.dropDuplicates(["key"])
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"partition": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
-    )
-
-
-def _numbered(ordered: DataFrame) -> DataFrame:
-    """Add a consecutive ``message_id``. The window and broadcast hold one row per partition."""
-    n_before = F.sum("n").over(Window.orderBy("partition")) - F.col("n")
-    shifts = (
-        ordered.groupBy("partition")
-        .agg(F.count("*").alias("n"), F.min("id").alias("first"))
-        .select("partition", (n_before - F.col("first")).alias("shift"))
-    )
-    numbered = ordered.join(F.broadcast(materialise(shifts)), "partition")
-    return numbered.withColumn("message_id", F.col("id") + F.col("shift"))
