@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "Two words",
     "ends in spaces  ",
     "  it's   we'll 12 34.5 !!! \t tab\r\nwindows\x0b\x0c",
-    "ÄÖÜ äöü ß İ ǅ     x   y   z \x85 \x1c \x00",
-    "漢字かな 🙂🙂 é \U0010ffff",
+    "ÄÖÜ äöü ß İ ǅ \u00a0 \u2003 x\u00a0  y  \u00a0z \x85 \x1c \x00",
+    "漢字かな 🙂🙂 e\u0301 \U0010ffff",
     "<|endoftext|> is only text here",
 ]
 

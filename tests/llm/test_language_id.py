@@ -6,7 +6,6 @@ from statistics import fmean
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -90,10 +89,9 @@ def test_odd_rows(spark, model):
     mostly_bb = prose(1, 2_000, SYLLABLES["aa"]) + prose(2, 100_000, SYLLABLES["bb"])
     known = [(1, "sha shata"), (1, "sha shata"), (None, mostly_bb)]
     docs = with_clashing_columns(documents(spark, [*known, (2, None), (3, ""), (4, "12 + 3 ½")]))
-    found = Counter((r.doc_id, r.lang_pred, r.score > 0) for r in language_id.identify(docs, model).collect())
-    assert found == {(1, "aa", True): 2, (None, "bb", True): 1} | {
-        (n, "und", False): 1 for n in (2, 3, 4)
-    }
+    rows = language_id.identify(docs, model).collect()
+    assert Counter(row[:2] for row in rows if row.score) == {(1, "aa"): 2, (None, "bb"): 1}
+    assert sorted(row[:2] for row in rows if not row.score) == [(n, "und") for n in (2, 3, 4)]
     kept = language_id.drop_unidentified(docs, model)
     assert plan_of(kept).count("predict_language(") == 1
     assert Counter(row[:2] for row in assert_columns_untouched(kept, docs)) == Counter(known)
@@ -108,6 +106,6 @@ def test_without_examples_everything_is_undetermined(spark):
 
 
 def test_a_column_of_ids_is_not_taken_for_languages(spark):
-    docs = spark.range(300).select(F.col("id").cast("string").alias("lang"), F.lit("a").alias("text"))
+    docs = spark.range(300).selectExpr("string(id) AS lang", "'a' AS text")
     with pytest.raises(ValueError, match="different values"):
         language_id.train(docs)

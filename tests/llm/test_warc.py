@@ -93,7 +93,8 @@ def test_metadata_keeps_the_headers_of_the_response(by_name):
     metadata = json.loads(by_name["plain", "metadata"].content)
     lines = [f"{field['name']}: {field['value']}" for field in metadata["warc_headers"]]
     assert lines == RECORDS[0].split(b"\r\n\r\n")[0].decode().splitlines()[1:]
-    assert [field["value"] for field in metadata["http_headers"]] == ["a=1", "b=2; path=/", "caf�"]
+    values = [field["value"] for field in metadata["http_headers"]]
+    assert values == ["a=1", "b=2; path=/", "caf\ufffd"]
     assert metadata["http_status"] == 200
     assert metadata["page"] == {
         "title": "Café list",

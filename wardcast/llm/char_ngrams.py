@@ -69,7 +69,7 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[SparseRows, np.nd
 
 
 def _ngram_counts(texts: pa.Array) -> Iterator[tuple[SparseRows, np.ndarray]]:
-    """Count the n-grams of whole, lower-cased texts, in which all but letters and marks is blank."""
+    """Count the n-grams of whole, lower-cased texts, with all but letters and marks blanked."""
     texts, (folded, is_letter) = as_bytes(texts), _characters()
     for span in spans(flat_bytes(texts)[1] + 16 * np.arange(len(texts) + 1), _SLICE_BYTES):
         padded = [t.decode(errors="replace").lower() + _PADDING for t in texts[span].to_pylist()]

@@ -2,7 +2,7 @@
 
 Misra-Gries summaries nominate the frequent digests, and an exact count confirms them and picks the
 document that stays. These winners are broadcast, so their copies are settled where they lie. Every
-other digest is on at most ``1 / (counters + 1)`` of the rows, and is grouped by an ordinary shuffle.
+other digest is on at most ``1 / (counters + 1)`` of the rows, and goes through a plain shuffle.
 
 Texts are equal if they are identical once A-Z are lower-cased, and a null text is an empty one. Of
 equal texts the row with the largest ``doc_id`` stays; a null id ranks lowest, and of repeated rows

@@ -73,7 +73,7 @@ class Ring:
 
 
 def spanning_links(fingerprints: DataFrame, ring: Ring, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Links ``a``, ``b`` that connect distinct values of ``fingerprint`` just as all close pairs do.
+    """Links ``a``, ``b`` that connect the distinct ``fingerprint`` values as all close pairs do.
 
     Each task reduces the pairs that it finds to stars, so a dense group yields few links.
     """
