@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.llm import examples, language_id, line_dedup, quality, simhash
 from wardcast.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE
-from wardcast.llm.tables import read_table
+from wardcast.llm.tables import expect_long_rows, read_table
 from wardcast.llm.word_cache import vocabulary_path
 from wardcast.scratch import Relay
 from wardcast.session import build_session
@@ -26,21 +26,25 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is not clearly in one of the corpus's languages."""
+    expect_long_rows(spark)
     return language_id.drop_unidentified(docs, language_id.train(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that many documents share in only one of them."""
+    expect_long_rows(spark)
     return line_dedup.remove_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact or near copies."""
+    expect_long_rows(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place them in sequences of 2,048 tokens."""
+    expect_long_rows(spark)
     tokenizer = examples.ByteLevelTokenizer(vocabulary_path(TOKENIZER_FILE))
     return examples.pack_documents(docs, tokenizer, END_OF_DOCUMENT)
 
