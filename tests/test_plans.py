@@ -127,7 +127,8 @@ def test_an_update_neither_shuffles_nor_rewrites_other_months(spark, tmp_path, o
 
 def test_new_risks_touch_only_the_open_stays_partition(spark, awkward_dir, out_dir):
     risk_run.refresh_risk(spark, awkward_dir, out_dir)
-    assert [path.name for path in Path(out_dir).glob("admissions/*-upsert*/part=*")] == ["part=open"]
+    (touched,) = Path(out_dir).glob("admissions/*-upsert*/part=*")
+    assert touched.name == "part=open"
 
 
 def test_export_lines_are_split_once_and_not_shuffled(spark, small_dir, plan_of):
