@@ -30,7 +30,7 @@ LINES_PER_SHARD = 1 << 20
 # A line takes 21 bytes, so a broadcast index stays under 64 MB.
 MAX_BROADCAST_LINES = 3_000_000
 # A very common line sends all its probes to one shard, so each shard is served by several tasks.
-SHARD_COPIES = 16
+SHARD_COPIES = 13
 
 # The arrays of a shard, each stored as a binary column.
 _ARRAYS = {
@@ -46,6 +46,7 @@ _NO_ID = -(1 << 63)
 
 # What is looked up for one line. The id and the hash of its text tell which document it is from.
 _PROBE = np.dtype([("hash", "<u8", 2), ("doc_id", "<i8"), ("content", "<i8"), ("line", "<i4")])
+_PARCEL = pa.struct({"shard": pa.int32(), "copy": pa.int32(), "probes": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -184,7 +185,7 @@ def _cleaned_in_place(index: LineIndex, min_documents: int) -> Column:
     def probe_and_clean(keys: pa.Array, texts: pa.Array) -> pa.Array:
         probes, row = _probes(keys, texts, min_chars)
         is_dropped = np.zeros(len(probes), bool)
-        for number, own in _by_shard(probes, n_shards):
+        for number, own in _positions_by_value(_shard_of(probes, n_shards)):
             if number in shards.value:
                 is_dropped[own] = shards.value[number].is_dropped(probes[own], min_documents)
         offsets = np.searchsorted(row[is_dropped], np.arange(len(texts) + 1))
@@ -200,9 +201,11 @@ def _drops_from_shards(docs: DataFrame, index: LineIndex, min_documents: int) ->
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             probes, _ = _probes(batch["key"], batch["text"], min_chars)
-            parcels = {n: probes[own].tobytes() for n, own in _by_shard(probes, n_shards)}
-            columns = [pa.array(list(parcels), pa.int32()), pa.array(parcels.values(), pa.binary())]
-            yield pa.record_batch(columns, ["shard", "probes"])
+            # The copy depends on the document alone, so a repeated task sends each probe alike.
+            copy = (probes["doc_id"] ^ probes["content"]) % SHARD_COPIES
+            routes = _positions_by_value(_shard_of(probes, n_shards) * SHARD_COPIES + copy)
+            rows = [(*divmod(route, SHARD_COPIES), probes[own].tobytes()) for route, own in routes]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _PARCEL))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard arrives ahead of its parcels, which are streamed past it."""
@@ -217,10 +220,9 @@ def _drops_from_shards(docs: DataFrame, index: LineIndex, min_documents: int) ->
                     hits = probes[shard.is_dropped(probes, min_documents)]
                     yield pa.record_batch({name: hits[name].copy() for name in _PROBE.names[1:]})
 
-    parcels = _keyed(docs).mapInArrow(send, "shard int, probes binary")
-    copy = F.pmod(F.xxhash64("probes"), F.lit(SHARD_COPIES))
+    parcels = _keyed(docs).mapInArrow(send, "shard int, copy int, probes binary")
     copies = index.shards.withColumn("copy", F.explode(F.lit(list(range(SHARD_COPIES)))))
-    together = copies.unionByName(parcels.withColumn("copy", copy), allowMissingColumns=True)
+    together = copies.unionByName(parcels, allowMissingColumns=True)
     queued = together.repartition("shard", "copy").sortWithinPartitions("shard", F.isnull("words"))
     hits = queued.mapInArrow(answer, "doc_id long, content long, line int")
     return hits.groupBy("doc_id", "content").agg(F.collect_set("line").alias("lines"))
@@ -244,12 +246,14 @@ def _probes(keys: pa.StructArray, texts: pa.Array, min_chars: int) -> tuple[np.n
     return probes, rows
 
 
-def _by_shard(probes: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that is asked for, with the positions of its probes."""
-    shard = probes["hash"][:, 0].astype(np.int64) % n_shards
-    order = np.argsort(shard, kind="stable")
-    numbers, starts = np.unique(shard[order], return_index=True)
-    return zip(numbers.tolist(), np.split(order, starts[1:]))
+def _shard_of(probes: np.ndarray, n_shards: int) -> np.ndarray:
+    return probes["hash"][:, 0].astype(np.int64) % n_shards
+
+
+def _positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
 def _without_lines(texts: pa.Array, dropped: pa.ListArray) -> pa.StructArray:

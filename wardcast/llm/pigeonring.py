@@ -94,7 +94,7 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, block_size: int = BLOCK_
         F.expr("collect_list(fingerprint) FILTER (WHERE own >= other)").alias("right"),
     )
 
-    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start_of = np.array(starts)[batch["key"].to_numpy()]
             links = np.zeros((2, 0), np.int64)
@@ -103,7 +103,8 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, block_size: int = BLOCK_
                     links = _as_stars(np.hstack([links, pairs]))
             yield pa.record_batch(list(links), ["a", "b"])
 
-    return tiles.select("key", "left", "right").mapInArrow(link_tiles, "a long, b long")
+    # A repeated task may choose other stars, so each task's are stored whole before any shuffle.
+    return materialise(tiles.select("key", "left", "right").mapInArrow(link, "a long, b long"))
 
 
 def _close_pairs(tiles: pa.RecordBatch, ring: Ring, start: int) -> Iterator[np.ndarray]:
