@@ -14,9 +14,10 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
+from tests.support import assert_same_rows
 from wardcast.llm import kneser_ney, queries
 from wardcast.llm.kneser_ney import BEGIN, END, REPEAT, STUCK, symbols_of
-from wardcast.llm.quality import Band, drop_low_quality, score_quality
+from wardcast.llm.quality import Band, drop_low_quality, score_quality, trusted_documents
 
 DOCS = "doc_id long, lang string, text string"
 
@@ -132,3 +133,14 @@ def test_odd_rows(spark):
 def test_an_empty_table_gives_no_verdicts(spark):
     nothing = table(spark, DOCS, [])
     assert score_quality(nothing, nothing).collect() == []
+
+
+def test_a_large_group_of_copies_sways_neither_model_nor_limits(spark):
+    rows = [(n, "aa", prose(min(n, 20), 100)) for n in range(400)]
+    labels = table(spark, "doc_id long, quality int, toxic int", [(n, 1, 0) for n in range(400)])
+
+    def verdicts(n_docs: int):
+        docs = table(spark, DOCS, rows[:n_docs])
+        return score_quality(docs, trusted_documents(docs, labels), order=2).where("doc_id <= 20")
+
+    assert_same_rows(verdicts(400), verdicts(21))

@@ -1,7 +1,7 @@
 """A quality filter: how surprising is a document to a model of trusted text in its language?
 
 Noise, markup and shouting have a far higher perplexity than prose, and filler a far lower one. What
-is far depends on the language, so the limits come from quantiles of each language's own documents.
+is far depends on the language, so the limits come from quantiles of each language's distinct texts.
 
 Texts are split into two folds by their hash, and each is scored by a model of the other fold. No
 document is thus judged by a model that has seen it or an exact copy, which would flatter it.
@@ -35,9 +35,18 @@ class Band:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are labelled as of good quality, and not as toxic."""
-    trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return with_keys_in(docs.select("doc_id", "lang", "text"), trusted, ["doc_id"])
+    """The documents that are labelled as of good quality, and not as toxic.
+
+    Of exact copies only the first is taken, or a large group of them would be all a model knows.
+    """
+    approved = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    firsts = (
+        docs.select("doc_id", F.xxhash64("lang", "text").alias("content"))
+        .join(approved, "doc_id", "left_semi")
+        .groupBy("content")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return with_keys_in(docs.select("doc_id", "lang", "text"), materialise(firsts), ["doc_id"])
 
 
 def score_quality(
@@ -72,6 +81,8 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, band: Band, order: int) -> Da
     has_words, level = F.col("n_symbols") > 1, F.round(F.log("perplexity"), 3)
     quantiles = (
         scored.where(has_words)
+        .select("lang", "row.content", "perplexity")
+        .distinct()
         .groupBy(F.col("lang").alias("language"))
         .agg(F.percentile(level, [band.low, band.high]).alias("quantiles"))
     )
