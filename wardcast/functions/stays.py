@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from wardcast.schema import FLAGS
 
+# The month of admission, numbered from January of the year 0.
+MONTH = "year(admission_date) * 12 + month(admission_date) - 1"
+
 
 def is_open() -> Column:
     """The patient is still in hospital."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardcast.operators import feed, scores
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, ConstraintError
 from wardcast.operators.skew import with_keys_in
+from wardcast.operators.stays import in_months_of
 from wardcast.schema import STAY_KEY
 from wardcast.scratch import staged
 from wardcast.sources.inputs import read_admissions, trim_postcodes
@@ -77,7 +78,8 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None =
     table = warehouse["admissions"]
     warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages), tag)
     latest = remember_latest(table, messages, tag)
-    return table.upsert(feed.changed_stays(table.read(), latest), tag, notes=["merge_action"])
+    changes = feed.changed_stays(in_months_of(table.read(), latest), latest)
+    return table.upsert(changes, tag, notes=["merge_action"])
 
 
 def applied_messages(table: Table) -> Table:
@@ -100,8 +102,9 @@ def write_back_risk(warehouse: Warehouse, raw_scores: DataFrame) -> None:
     """Store each stay's latest score as its risk, and quarantine scores that are not numbers."""
     table = warehouse["admissions"]
     warehouse["quarantined_scores"].replace(scores.unstorable_scores(raw_scores))
-    rescored = scores.rescored_stays(table.read(), scores.latest_scores(raw_scores))
-    table.upsert(rescored, in_place=True)
+    with staged(scores.latest_scores(raw_scores)) as latest:
+        rescored = scores.rescored_stays(in_months_of(table.read(), latest), latest)
+        table.upsert(rescored, in_place=True)
 
 
 def _unscored(stays: DataFrame) -> DataFrame:

@@ -107,7 +107,9 @@ class Table:
     def annex(self) -> Folder:
         """A place for what only holds until the table is next replaced, when another takes over."""
         loads = (commit for commit in self._newest_first() if commit.kind == REPLACE)
-        return self.folder / f"annex-{next((c.number for c in loads if self._is_complete(c)), 0)}"
+        last_load = next((commit.number for commit in loads if self._is_complete(commit)), 0)
+        # The load's own folder may have been cleared away since it was compacted.
+        return self.folder / max([f"annex-{last_load:08d}", *self.folder.names("annex-")])
 
     def read(self, note: str | None = None) -> DataFrame:
         """The current rows; none if the table has never been written.
@@ -177,15 +179,16 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. Their owner may remove them between jobs."""
-        needed = {layer.folder.path for layers in self._layers().values() for layer in layers}
-        oldest = min((layers[0].number for layers in self._layers().values()), default=0)
-        unused = []
+        current = [layer for layers in self._layers().values() for layer in layers]
+        needed = {self.annex().path, *(layer.folder.path for layer in current)}
+        oldest = min((layer.number for layer in current), default=0)
+        unused = [self.folder / name for name in self.folder.names("annex-")]
         for commit in self._newest_first():
             if commit.number < oldest:
-                unused.append(commit)
+                unused.append(commit.folder)
             elif self._is_complete(commit):
-                unused += self._listed[commit.number].values()
-        return [commit.folder.path for commit in unused if commit.folder.path not in needed]
+                unused += [layer.folder for layer in self._listed[commit.number].values()]
+        return [folder.path for folder in unused if folder.path not in needed]
 
     def _as_change(
         self, rows: DataFrame, schema: StructType, delete: DataFrame | None = None

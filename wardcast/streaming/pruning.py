@@ -1,15 +1,16 @@
 """Keeping a micro-batch from reading more of a table than its own rows call for."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.stays import MONTH
 from wardcast.operators.skew import broadcast_if_small
 
-# Calendar months are numbered from January of the year 0.
-_MONTH = "year(admission_date) * 12 + month(admission_date) - 1"
+# More ranges of patients than this would cost more to test on each row than they save.
+MOST_PATIENT_RANGES = 16
 
 
 class Reach:
@@ -21,25 +22,28 @@ class Reach:
     """
 
     def __init__(self, anchors: DataFrame, months_before: int = 0, months_after: int = 0):
-        months = f"explode(sequence({_MONTH} - {months_before:d}, {_MONTH} + {months_after:d}))"
+        months = f"explode(sequence({MONTH} - {months_before:d}, {MONTH} + {months_after:d}))"
         wanted = anchors.selectExpr("patient_id AS anchor", f"{months} AS month").distinct()
         patients = F.struct(F.min("anchor"), F.max("anchor")).alias("patients")
         needs = sorted(wanted.groupBy("month").agg(patients, F.count("*").alias("n")).collect())
 
-        runs = groupby(enumerate(needs), lambda item: (item[1].month - item[0], item[1].patients))
-        self._ranges = _any([_range([need for _, need in run]) for _, run in runs])
+        is_few = len({need.patients for need in needs}) <= MOST_PATIENT_RANGES
+        runs = defaultdict(list)
+        for place, need in enumerate(needs):
+            runs[need.month - place, need.patients if is_few else None].append(need.month)
+        self._ranges = _any([_range(months, patients) for (_, patients), months in runs.items()])
         self._wanted = broadcast_if_small(wanted, sum(need.n for need in needs))
 
     def within(self, stays: DataFrame) -> DataFrame:
-        is_wanted = F.expr(f"patient_id = anchor AND {_MONTH} = month")
+        is_wanted = F.expr(f"patient_id = anchor AND {MONTH} = month")
         return stays.where(self._ranges).join(self._wanted, is_wanted, "left_semi")
 
 
-def _range(needs: Sequence) -> Column:
-    bounds = (divmod(month, 12) for month in (needs[0].month, needs[-1].month + 1))
+def _range(months: Sequence[int], patients: tuple[int, int] | None) -> Column:
+    bounds = (divmod(month, 12) for month in (months[0], months[-1] + 1))
     start, end = (f"make_date({year}, {month + 1}, 1)" for year, month in bounds)
     in_months = F.expr(f"admission_date >= {start} AND admission_date < {end}")
-    return in_months & F.col("patient_id").between(*needs[0].patients)
+    return in_months & F.col("patient_id").between(*patients) if patients else in_months
 
 
 def _any(conditions: Sequence[Column]) -> Column:
