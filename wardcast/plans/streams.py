@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardcast.model.scoring import train_on_stays
 from wardcast.model.store import ModelStore
+from wardcast.operators.stays import in_months_of
 from wardcast.schema import STAY_KEY
 from wardcast.sources.admissions import working_copy
 from wardcast.sources.inputs import read_admissions
@@ -47,7 +48,7 @@ def stream_upsert_admissions(
     stays.upsert_admissions(stream, stream.read(data_dir, FEED))
 
     applied = stream.private["latest_messages"].read().select(*STAY_KEY, "message_id")
-    return table.read().join(applied, STAY_KEY)
+    return in_months_of(table.read(), applied).join(applied, STAY_KEY)
 
 
 def stream_live_postcodes(

@@ -68,7 +68,7 @@ def insert_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     if table.has(tag):
         return
     is_refused = F.col("reason").isNotNull()
-    with staged(feed.vet_inserts(table.read(), messages)) as vetted:
+    with staged(feed.vet_inserts(in_months_of(table.read(), messages), messages)) as vetted:
         warehouse["quarantined_messages"].upsert(vetted.where(is_refused))
         table.append(_unscored(vetted.where(~is_refused)), tag)
 
