@@ -9,7 +9,6 @@ from wardcast.model.store import ModelStore
 from wardcast.model.training import RiskModel, fit_logistic
 from wardcast.operators.cohorts import training_snapshot
 from wardcast.operators.constraints import SCORE_CONSTRAINTS
-from wardcast.operators.history import subject_features
 from wardcast.operators.scores import rescored_stays
 from wardcast.operators.stays import open_stays
 from wardcast.scratch import materialise, scratch_scope
