@@ -50,13 +50,13 @@ def test_round_trip_matches_tiktoken(spark, request, folder, expected_ids):
 
     data_dir = request.getfixturevalue(folder)
     result = queries.bpe_round_trip(spark, data_dir)
-    assert "Exchange" not in plan_of(result) and plan_of(result).count("bpe_ids(") == 1
+    assert "Exchange" not in plan_of(result)
     expected = {row["doc_id"]: digests(row["text"]) for row in sample_rows(data_dir)}
     assert {row[0]: row[1:] for row in result.collect()} == expected
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(" \n\t  \x85'stlabe1.é漢🙂", max_size=30), max_size=6))
+@given(st.lists(st.text(" \n\t\u00a0\u2003\x85'stlabe1.é漢🙂", max_size=30), max_size=6))
 def test_texts_in_one_batch_do_not_affect_each_other(vocabulary, expected_ids, texts):
     ids = WordCache(vocabulary.encode).encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(expected_ids, texts))
@@ -101,9 +101,10 @@ def test_unknown_ids_decode_to_null(spark):
 
 def test_repeated_rows_other_columns_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, [(None, "a"), (None, "a")]))
-    encoded = bpe.encode(docs, bpe.Vocabulary(BYTES))
-    assert encoded.columns == [*docs.columns, "token_ids"]
-    assert [row.token_ids for row in encoded.collect()] == [[97], [97]]
+    result = bpe.decode(bpe.encode(docs, bpe.Vocabulary(BYTES)), bpe.Vocabulary(BYTES))
+    assert result.columns == [*docs.columns, "token_ids", "decoded"]
+    assert plan_of(result).count("bpe_ids(") == 1
+    assert [row[-2:] for row in result.collect()] == [([97], b"a")] * 2
     assert bpe.encode(documents(spark, []), bpe.Vocabulary(BYTES)).collect() == []
 
 

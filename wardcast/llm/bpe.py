@@ -7,6 +7,7 @@ changes three of its leaves, so a piece of n bytes takes O(n log n) steps.
 """
 
 import base64
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -173,3 +174,21 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, into: str = "decoded") -> Da
         return shared.value.decode(ids)
 
     return rows.withColumn(into, bpe_bytes("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``token_ids`` and ``decoded``, as from :func:`encode` and then :func:`decode`.
+
+    Both happen in one pass, so the ids are not sent to Python a second time.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((WordCache(vocabulary.encode), vocabulary))
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = shared.value
+        for batch in batches:
+            ids = encoder.encode(batch["text"])
+            columns = {"doc_id": batch["doc_id"], "token_ids": ids, "decoded": decoder.decode(ids)}
+            yield pa.record_batch(columns)
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(there_and_back, "doc_id long, token_ids array<int>, decoded binary")

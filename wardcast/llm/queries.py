@@ -51,9 +51,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and report digests of the ids and of the decoded bytes."""
     vocabulary = bpe.Vocabulary.from_file(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
     decimal_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
