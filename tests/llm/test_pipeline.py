@@ -1,10 +1,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import prose
+from tests.llm.support import assert_columns_untouched, prose, table, with_clashing_columns
 from wardcast.llm.queries import TOKENIZER_FILE
+from wardcast.llm.tables import SCHEMAS
 from wardcast.llm.word_cache import vocabulary_path
 
 
@@ -30,3 +32,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_odd_documents_pass_through_all_stages(spark, odd_text_dir):
     pieces = corpus_pipeline.run(spark, odd_text_dir).collect()
     assert pieces and all(len(piece.token_ids) == piece.length <= 2048 for piece in pieces)
+
+
+@pytest.mark.parametrize("n_rows", [0, 5])
+def test_each_stage_takes_nulls_repeats_and_further_columns(spark, odd_text_dir, n_rows):
+    rows = [*[(1, prose(1, 40), "aa", None, None)] * 2, (None, prose(2, 40), None, "test", 1)]
+    rows += [(2, "", "aa", "test", 0), (None,) * 5]
+    docs = with_clashing_columns(table(spark, SCHEMAS["documents"], rows[:n_rows]))
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    kept = [assert_columns_untouched(step(spark, docs, odd_text_dir), docs) for _, step in filters]
+    assert list(map(len, kept)) == ([3, 3, 5, 3] if n_rows else [0] * 4)
+    assert pack(spark, docs, odd_text_dir).count() == n_rows

@@ -138,16 +138,17 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """``docs`` with their texts cleaned by :func:`with_lines_removed`; a null text stays null.
 
-    A column ``n_chars`` is brought up to date where lines have gone.
+    An integer column ``n_chars`` is brought up to date where lines have gone.
     """
     name = unused_name(docs, "cleaned")
     cleaned = with_lines_removed(docs, build_line_index(docs, min_chars), name, min_documents)
     result = F.col(name)
-    changes = {"text": result.text, "n_chars": F.length(result.text)}
+    changes = {"text": result.text}
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
+        changes["n_chars"] = F.length(result.text)
     updates = {
         column: F.when(result.n_dropped > 0, value).otherwise(F.col(column))
         for column, value in changes.items()
-        if column in docs.columns
     }
     return cleaned.withColumns(updates).drop(name)
 
