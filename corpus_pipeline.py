@@ -4,6 +4,11 @@
 
 Each stage takes all that the one before it kept, and returns documents with the same columns. The
 last returns their tokens in pieces, each with its place in a sequence.
+
+Null and blank texts go in the first stage, and texts without a letter in the second; later stages
+take a null text as an empty one. A null ``lang`` is judged like any other language, a null
+``doc_id`` loses every tie, and repeated rows stay until near-deduplication leaves one. Texts of any
+length are read whole, further columns pass through untouched, and an empty table stays empty.
 """
 
 import argparse
