@@ -5,7 +5,6 @@ import re
 from pyspark.sql import DataFrame
 
 from wardcast.model.selection import train_model
-from wardcast.model.store import ModelStore
 from wardcast.model.training import RiskModel, fit_logistic
 from wardcast.operators.cohorts import training_snapshot
 from wardcast.operators.constraints import SCORE_CONSTRAINTS
@@ -21,13 +20,14 @@ def train_on_stays(stays: DataFrame, tune: bool = False) -> RiskModel:
     The training set has about as many readmitted stays as others, so the risks rank patients but
     overstate the real chance of readmission.
     """
-    return _train(stays, tune)[0]
+    return train_with_leaderboard(stays, tune)[0]
 
 
-def train_and_save(stays: DataFrame, store: ModelStore, tune: bool) -> tuple[RiskModel, str]:
-    """Like :func:`train_on_stays`, but the model is also saved. Returns it with its id."""
-    model, leaderboard = _train(stays, tune)
-    return model, store.save(model, leaderboard)
+def train_with_leaderboard(stays: DataFrame, tune: bool) -> tuple[RiskModel, DataFrame | None]:
+    """Like :func:`train_on_stays`, with the leaderboard too if ``tune`` gave one."""
+    with scratch_scope():
+        examples = training_snapshot(stays)
+        return train_model(examples) if tune else (fit_logistic(examples), None)
 
 
 def score_subjects(model: RiskModel, subjects: DataFrame) -> DataFrame:
@@ -51,9 +51,3 @@ def model_in_use(admissions: Table) -> str | None:
     """The id of the model that last gave the open stays their risks."""
     commit = admissions.last_tagged(r"risk\.\d+.*")
     return commit and commit.tag.split(".")[1]
-
-
-def _train(stays: DataFrame, tune: bool) -> tuple[RiskModel, DataFrame | None]:
-    with scratch_scope():
-        examples = training_snapshot(stays)
-        return train_model(examples) if tune else (fit_logistic(examples), None)

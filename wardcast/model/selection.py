@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.draws import Draws
 from wardcast.model.encoding import PredictorEncoding
-from wardcast.model.training import RiskModel, in_parallel, require_both_labels, spread
+from wardcast.model.training import RiskModel, require_both_labels, spread
 from wardcast.operators.skew import top_per_group
+from wardcast.parallel import in_parallel
 from wardcast.policy import SEED
 from wardcast.schema import LABEL, STAY_KEY
 from wardcast.scratch import staged

@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from wardcast.functions.draws import Draws
 from wardcast.functions.stays import is_discharged
 from wardcast.model.selection import FOLDS, patient_fold
-from wardcast.model.training import (
-    RiskModel,
-    fit_logistic,
-    fit_logistic_to_patterns,
-    in_parallel,
-    to_patterns,
-)
+from wardcast.model.training import RiskModel, fit_logistic, fit_logistic_to_patterns, to_patterns
 from wardcast.operators.accuracy import roc_area
 from wardcast.operators.cohorts import TRAINING_COLUMNS, discharged_examples, stack_cohorts
 from wardcast.operators.history import with_history_and_label
 from wardcast.operators.labels import followed_up
+from wardcast.parallel import in_parallel
 from wardcast.policy import SEED
 from wardcast.schema import DOUBLE, INT, LABEL, LONG, PREDICTORS, STAY_KEY, STRING, columns
 from wardcast.scratch import materialise, staged

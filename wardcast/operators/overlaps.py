@@ -66,7 +66,8 @@ def with_blocks(candidates: DataFrame, block_size: int, few: int) -> DataFrame:
     """Add ``block`` and ``n_blocks``. A patient with ``few`` candidates or less has 0 and null."""
     n_blocks = F.ceil(F.col("count") / block_size).alias("n_blocks")
     sizes = candidates.groupBy("patient_id").count()
-    crowded = as_lookup(sizes.where(F.col("count") > few).select("patient_id", n_blocks))
+    crowded = sizes.where(F.col("count") > few).select("patient_id", n_blocks)
+    crowded = as_lookup(crowded, candidates.count() / few)
     block = F.zeroifnull(F.pmod(F.xxhash64("stay_no"), "n_blocks"))
     return candidates.join(crowded, "patient_id", "left").withColumn("block", block)
 
@@ -85,7 +86,8 @@ def _with_overlap_counts(
     """
     blocked = with_blocks(candidates, block_size, block_size).drop("n_blocks")
     probes = blocked.select("*", F.posexplode(F.array(*_covered_days())).alias("side", "day"))
-    events = _span_events(stays, spans, probes)
+    reach = probes.groupBy(_LANE).agg(F.min("day").alias("since"), F.max("day").alias("until"))
+    events = _span_events(stays, spans, as_lookup(reach, candidates.count()))
 
     so_far = Window.partitionBy(_LANE).orderBy("day")
     begins, at_start = F.col("begins"), F.col("side") == 0
@@ -107,13 +109,12 @@ def _with_overlap_counts(
     )
 
 
-def _span_events(stays: DataFrame, spans: list[Span], probes: DataFrame) -> DataFrame:
-    """For each block, the days on which spans near its ``probes`` begin and are over."""
-    reach = probes.groupBy(_LANE).agg(F.min("day").alias("since"), F.max("day").alias("until"))
+def _span_events(stays: DataFrame, spans: list[Span], reach: DataFrame) -> DataFrame:
+    """For each block, the days on which spans within its ``reach`` begin and are over."""
     bounds = F.array(*(F.struct(first.alias("first"), last.alias("last")) for first, last in spans))
     edges = F.posexplode(F.array("first", F.date_add("last", 1))).alias("edge", "day")
     return (
-        stays.join(as_lookup(reach), "patient_id")
+        stays.join(reach, "patient_id")
         .select(*reach.columns, F.inline(bounds))
         .where("last >= since AND first <= until")
         .select(*_LANE, edges)

@@ -17,17 +17,18 @@ def broadcast_if_small(lookup: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(lookup) if most_rows <= MAX_BROADCAST_ROWS else lookup
 
 
-def as_lookup(side: DataFrame) -> DataFrame:
+def as_lookup(side: DataFrame, most_rows: float = math.inf) -> DataFrame:
     """Prepare the narrow and usually smaller ``side`` of a join, whose size is not known.
 
     Spark sizes a filtered or aggregated table by its input files, and would shuffle the other side
     of the join before finding out that there was no need. So the rows are counted first, and
-    broadcast if they are few. The count picks the kind of join, and nothing is stored.
+    broadcast if they are few. The count picks the kind of join, and nothing is stored. It is
+    skipped if ``most_rows``, a bound that the caller has, is low enough.
 
     If they are many the join shuffles, and adaptive execution splits its hot partitions. It cannot
     do so while a side is still partitioned by the join key, so the rows are dealt out anew.
     """
-    n_rows = side.count()
+    n_rows = most_rows if most_rows <= MAX_BROADCAST_ROWS else side.count()
     if n_rows <= MAX_BROADCAST_ROWS:
         return F.broadcast(side)
     return side.repartition(math.ceil(n_rows / ROWS_PER_TASK) + 1)
@@ -35,7 +36,7 @@ def as_lookup(side: DataFrame) -> DataFrame:
 
 def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``other``; not shuffled if those keys are few."""
-    keys = as_lookup(other.select(*key).distinct())
+    keys = as_lookup(other.select(*key).distinct(), other.count())
     return rows.join(keys, list(key), "left_semi").select(rows.columns)
 
 

@@ -58,7 +58,7 @@ def score_subjects(
     if open_stays(stays).isEmpty():
         return no_rows(spark, SCORED_FEATURES)
     if not reuse_model:
-        scoring.train_and_save(stays, store, tune)
+        store.save(*scoring.train_with_leaderboard(stays, tune))
     return scoring.score_subjects(store.load(), subject_features(stays))
 
 
@@ -114,7 +114,7 @@ def explain_subject_risk(
     if open_stays(stays).isEmpty():
         return no_rows(spark, EXPLANATION)
     if store.is_empty():
-        scoring.train_and_save(stays, store, tune=True)
+        store.save(*scoring.train_with_leaderboard(stays, tune=True))
     return explanation.explain_subjects(store.load(model_id), stays)
 
 

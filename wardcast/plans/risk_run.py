@@ -14,6 +14,7 @@ from wardcast.operators.history import subject_features
 from wardcast.operators.reports import REPORTS, rated_open_stays
 from wardcast.operators.skew import with_keys_in
 from wardcast.operators.stays import discharged_stays, open_stays
+from wardcast.parallel import together
 from wardcast.policy import AS_OF
 from wardcast.schema import DOUBLE, STAY_ID, STAY_KEY, STRING, columns, no_rows
 from wardcast.scratch import scratch_scope, staged
@@ -39,15 +40,14 @@ def refresh_risk(
 
     Discharged stays keep the risk they left with. With ``tune``, the model is chosen by
     cross-validation; otherwise it is a logistic regression. Either way it is saved in ``models``.
-    Training and scoring see one state of the table, which changes only once both have succeeded.
+    Training and scoring see one state of the table, and no risk changes until both have succeeded.
     """
     warehouse = Warehouse(spark, out_dir)
     stays = _current_stays(warehouse, data_dir)
     if open_stays(stays).isEmpty():
         return working_copy(warehouse, data_dir).read()
-    scores, model_id = _fresh_scores(warehouse, stays, tune)
-    table = working_copy(warehouse, data_dir)
-    scoring.write_risks(table, scores, model_id)
+    table = warehouse["admissions"]
+    scoring.write_risks(table, *_fresh_scores(warehouse, stays, tune))
     return table.read()
 
 
@@ -94,7 +94,7 @@ def selected_model_risk_run(
     scores, model_id = _fresh_scores(warehouse, stays, tune=True)
     records = store.records(model_id)
     explanations = records["explanations"].replace(explain_subjects(store.load(model_id), stays))
-    table = working_copy(warehouse, data_dir)
+    table = warehouse["admissions"]
     scoring.write_risks(table, scores, model_id)
 
     winner = records["leaderboard"].read().where("is_selected").first()
@@ -159,6 +159,15 @@ def _current_stays(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 
 def _fresh_scores(warehouse: Warehouse, stays: DataFrame, tune: bool) -> tuple[DataFrame, str]:
-    """The open stays scored by a newly trained and saved model, and that model's id."""
-    model, model_id = scoring.train_and_save(stays, ModelStore.of(warehouse), tune)
-    return scoring.score_subjects(model, subject_features(stays)), model_id
+    """The open stays scored by a newly trained and saved model, and that model's id.
+
+    If the warehouse has no admissions table yet, ``stays`` become it once training has succeeded.
+    """
+    model, leaderboard = scoring.train_with_leaderboard(stays, tune)
+    scores, model_id, _ = together(
+        warehouse.spark,
+        lambda: scoring.score_subjects(model, subject_features(stays)),
+        lambda: ModelStore.of(warehouse).save(model, leaderboard),
+        lambda: warehouse["admissions"].exists() or warehouse["admissions"].replace(stays),
+    )
+    return scores, model_id

@@ -13,8 +13,9 @@ from wardcast.operators import feed, scores
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, ConstraintError
 from wardcast.operators.skew import with_keys_in
 from wardcast.operators.stays import in_months_of
+from wardcast.parallel import together
 from wardcast.schema import STAY_KEY
-from wardcast.scratch import staged
+from wardcast.scratch import materialise, scratch_scope, staged
 from wardcast.sources.inputs import read_admissions, trim_postcodes
 from wardcast.sources.table import Table
 from wardcast.sources.warehouse import Warehouse
@@ -76,8 +77,11 @@ def insert_messages(warehouse: Warehouse, messages: DataFrame) -> None:
 def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None = None) -> DataFrame:
     """Bring each stay to its latest valid message, and return the rows that this changed."""
     table = warehouse["admissions"]
-    warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages), tag)
-    latest = remember_latest(table, messages, tag)
+    latest, _ = together(
+        warehouse.spark,
+        lambda: remember_latest(table, messages, tag),
+        lambda: warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages), tag),
+    )
     changes = feed.changed_stays(in_months_of(table.read(), latest), latest)
     return table.upsert(changes, tag, notes=["merge_action"])
 
@@ -101,8 +105,12 @@ def remember_latest(table: Table, messages: DataFrame, tag: str | None = None) -
 def write_back_risk(warehouse: Warehouse, raw_scores: DataFrame) -> None:
     """Store each stay's latest score as its risk, and quarantine scores that are not numbers."""
     table = warehouse["admissions"]
-    warehouse["quarantined_scores"].replace(scores.unstorable_scores(raw_scores))
-    with staged(scores.latest_scores(raw_scores)) as latest:
+    with scratch_scope():
+        latest, _ = together(
+            warehouse.spark,
+            lambda: materialise(scores.latest_scores(raw_scores)),
+            lambda: warehouse["quarantined_scores"].replace(scores.unstorable_scores(raw_scores)),
+        )
         rescored = scores.rescored_stays(in_months_of(table.read(), latest), latest)
         table.upsert(rescored, in_place=True)
 
