@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,12 +106,13 @@ def perplexities(texts: DataFrame, models: NgramModels) -> DataFrame:
     A null text is an empty one, which has the closing mark as its only symbol. The perplexity is
     null if the model had no text to learn from.
     """
-    order, block = models.order, ["model", "block"]
+    order = models.order
 
     def ask(docs: pa.Table) -> pa.Table:
         seen = [pc.unique(grams) for grams, _ in _block_grams(docs, order)]
         wanted = pc.unique(pa.chunked_array(seen))
-        return pa.table({n: pa.repeat(docs[n][0], len(wanted)) for n in block} | {"gram": wanted})
+        asker = {name: pa.repeat(docs[name][0], len(wanted)) for name in ("model", "block")}
+        return pa.table(asker | {"gram": wanted})
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         place = pd.Index(answers["gram"].to_numpy()).get_indexer
@@ -121,10 +122,11 @@ def perplexities(texts: DataFrame, models: NgramModels) -> DataFrame:
         result = docs.select(["key", "n_symbols"])
         return result.append_column("perplexity", pa.array(perplexity, from_pandas=True))
 
-    blocks = _blocks(texts)
+    # A task for each block. The asking and the scoring share this one shuffle of the text.
+    blocks, n_blocks = _blocks(texts)
+    blocks = blocks.repartitionById(n_blocks, "block").groupBy("block")
     requests = (
-        blocks.groupBy(block)
-        .applyInArrow(ask, "model long, block long, gram long")
+        blocks.applyInArrow(ask, "model long, block int, gram long")
         .groupBy("model", "gram", F.floor(F.col("block") / BLOCKS_PER_REQUEST))
         .agg(F.collect_list("block").alias("blocks"))
         .select("model", "gram", "blocks")
@@ -133,7 +135,8 @@ def perplexities(texts: DataFrame, models: NgramModels) -> DataFrame:
         "model", "explode(blocks) AS block", "gram", "CAST(-ln(probability) AS float) AS surprise"
     )
     schema = StructType([texts.schema["key"]]).add("n_symbols", "long").add("perplexity", "double")
-    return blocks.groupBy(block).cogroup(answers.groupBy(block)).applyInArrow(score, schema)
+    answers = answers.repartitionById(n_blocks, "block").groupBy("block")
+    return blocks.cogroup(answers).applyInArrow(score, schema)
 
 
 def _last(n_symbols: int) -> Column:
@@ -171,8 +174,8 @@ def _contexts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    """The texts as compressed symbols, shuffled once for both the asking and the scoring.
+def _blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The texts as compressed symbols, each with its ``block``, and the number of blocks.
 
     A model gets blocks in proportion to its text, and the keys spread copies over them.
     """
@@ -185,15 +188,17 @@ def _blocks(texts: DataFrame) -> DataFrame:
 
     # A row's key and bookkeeping weigh about as much as 64 bytes of text.
     n_bytes = F.sum(F.zeroifnull(F.octet_length("text")) + 64)
-    sizes = materialise(texts.groupBy("model").agg(F.ceil(n_bytes / BLOCK_BYTES).alias("n_blocks")))
+    n_own = F.ceil(n_bytes / BLOCK_BYTES)
+    first = (F.sum(n_own).over(Window.orderBy("model")) - n_own).alias("first")
+    sizes = materialise(texts.groupBy("model").agg(n_own.alias("n_blocks"), first))
     n_models, n_blocks = sizes.agg(F.count("*"), F.sum("n_blocks")).first()
     dealt = texts.join(broadcast_if_small(sizes, n_models), "model").select(
         "model",
-        F.pmod(F.xxhash64("key"), "n_blocks").alias("block"),
+        (F.col("first") + F.pmod(F.xxhash64("key"), "n_blocks")).cast("int").alias("block"),
         "key",
         compressed_symbols("text").alias("packed"),
     )
-    return dealt.select(*dealt.columns[:3], "packed.*").repartition(n_blocks or 1, "model", "block")
+    return dealt.select("model", "block", "key", "packed.*"), n_blocks or 1
 
 
 def _block_grams(docs: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
