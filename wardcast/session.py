@@ -10,8 +10,6 @@ def build_session(app_name: str = "wardcast") -> SparkSession:
         # Joins on hot keys rely on adaptive execution to split them.
         .config("spark.sql.adaptive.enabled", True)
         .config("spark.sql.adaptive.skewJoin.enabled", True)
-        # Loopback TCP can stall when a task streams much data to and from Python at once.
-        .config("spark.python.unix.domain.socket.enabled", True)
         .config("spark.ui.enabled", False)
         .getOrCreate()
     )
