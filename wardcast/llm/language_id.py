@@ -97,12 +97,7 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     Without any, the model finds every text undetermined.
     """
     labelled = docs.select("lang", "text").dropna()
-    draws = labelled.select("lang", _draw()).distinct()
-    lowest = top_per_group(draws, ["lang"], ["draw"], training.per_language)
-    cut_offs = dict(lowest.groupBy("lang").max("draw").orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(cut_offs) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
-
+    cut_offs = _cut_offs(labelled, training.per_language)
     languages, idf = list(cut_offs) or [UNDETERMINED], inverse_document_frequencies(labelled)
     state = np.zeros((2, len(languages), N_FEATURES), np.float32)
     with staged(_examples(labelled, cut_offs, idf)) as examples:
@@ -155,6 +150,27 @@ def _draw() -> Column:
     return F.xxhash64("text").alias("draw")
 
 
+def _cut_offs(labelled: DataFrame, most: int) -> dict[str, int]:
+    """For each language, in order of name, the highest of its ``most`` lowest draws.
+
+    Draws are uniform, so the number of texts tells about where that lies. Only those below twice as
+    far are ranked, however large the language is.
+    """
+    with staged(labelled.select("lang", _draw()).distinct()) as draws:
+        sizes = draws.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
+        limits = {lang: min(2**64 * (2 * most + 50) // n, 2**64 - 1) - 2**63 for lang, n in sizes}
+        low = draws.where(F.col("draw") <= _by_language(limits))
+        lowest = top_per_group(low, ["lang"], ["draw"], most)
+        return dict(sorted(lowest.groupBy("lang").max("draw").collect()))
+
+
+def _by_language(values: dict[str, int]) -> Column:
+    entries = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
+    return entries.cast("map<string, long>")[F.col("lang")]
+
+
 def _examples(labelled: DataFrame, cut_offs: dict[str, int], idf: np.ndarray) -> DataFrame:
     """The texts with the lowest draws, as vectors. Each language's last is never held back."""
 
@@ -162,16 +178,13 @@ def _examples(labelled: DataFrame, cut_offs: dict[str, int], idf: np.ndarray) ->
     def vectorise(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_as_arrow(rows) for rows, _ in tf_idf(texts, idf)])
 
-    def by_language(values) -> Column:
-        entries = F.create_map(*map(F.lit, chain.from_iterable(zip(cut_offs, values))))
-        return entries.cast("map<string, long>")[F.col("lang")]
-
-    draw, cut_off = F.col("draw"), by_language(cut_offs.values())
+    labels = {language: label for label, language in enumerate(cut_offs)}
+    draw, cut_off = F.col("draw"), _by_language(cut_offs)
     sample = labelled.select("*", _draw()).where(draw <= cut_off).dropDuplicates(["lang", "draw"])
     return sample.select(
         draw,
         ((draw % HELD_BACK_ONE_IN == 0) & (draw < cut_off)).alias("is_held_back"),
-        by_language(range(len(cut_offs))).alias("label"),
+        _by_language(labels).alias("label"),
         vectorise("text").alias("vector"),
     )
 
