@@ -1,8 +1,8 @@
 """Rebuilding conversations from messages that quote each other with ``>``, as e-mails do.
 
 Messages have ``conv_id`` (their thread), ``turn`` (their order in it), ``role`` and ``text``. Each
-paragraph and each line is normalised and hashed: paragraphs survive rewrapping, and lines survive
-trimming. A quoted passage belongs to the first message of the thread that has it unquoted. A
+paragraph and each line is hashed without its case and spacing: paragraphs survive rewrapping, and
+lines trimming. A quoted passage belongs to the first message of the thread that has it unquoted. A
 message replies to the one that it quotes at the shallowest level; of several, to the most quoted,
 then the latest. If it quotes nothing that is known, it replies to the message before it.
 
@@ -13,7 +13,7 @@ a thread like any other, a null ``turn`` comes last, and equal turns are ordered
 a hash of the text. Other columns are ignored, and an empty table gives an empty result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.graphs import chain_positions
@@ -25,40 +25,11 @@ MESSAGES_PER_PART = 256
 
 _KEY = ["conv_id", "turn", "role", "text_hash"]
 # A line such as "On Monday, Sam wrote:" that introduces a quotation.
-_ATTRIBUTION = r"(?md)^.*\bwrote:[ \t]*\n(?=\s*>)"
+_ATTRIBUTION = r"(?md)^.*+(?<=wrote: ?)\n(?=\s*>)"
+_SPACES = " \t\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
-    """Each distinct message's ``key``, its ``message_id`` and the ``parent_id`` that it replies to.
-
-    ``quote_depth`` is the level at which it quotes that parent, or null if it only follows it.
-    """
-    parsed = _with_passages(messages).select(_key(), "passages").dropDuplicates(["key"])
-    numbered = with_sequence(parsed, [F.asc_nulls_last(f"key.{n}") for n in _KEY], "message_id")
-    passages = numbered.select("key.conv_id", "message_id", F.inline("passages"))
-    passages = passages.withColumn("passage", F.struct("conv_id", "hash"))
-    # Written out, because Spark cannot split a hot key in a join that reads an aggregation.
-    originals = materialise(
-        passages.where("depth = 0").groupBy("passage").agg(F.min("message_id").alias("source"))
-    )
-    quoted = (
-        passages.where("depth > 0")
-        .join(originals, "passage")
-        .where("source < message_id")
-        .groupBy("message_id", "source", "depth")
-        .agg(F.sum("n_chars").alias("n_chars"))
-        .groupBy("message_id")
-        .agg(F.max(F.struct(-F.col("depth"), "n_chars", "source", "depth")).alias("best"))
-    )
-    before = numbered.selectExpr("message_id + 1 AS message_id", "key AS before")
-    follows = F.isnotnull("before") & F.expr("before.conv_id <=> key.conv_id")
-    parent = F.coalesce("best.source", F.when(follows, F.col("message_id") - 1))
-    linked = numbered.join(quoted, "message_id", "left").join(before, "message_id", "left")
-    depth = F.col("best.depth").alias("quote_depth")
-    return linked.select("key", "message_id", parent.alias("parent_id"), depth)
-
-
 def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART) -> DataFrame:
     """Rows of ``conv_id``, ``branch_id``, ``part`` and ``messages``, each answering the one before.
 
@@ -66,7 +37,8 @@ def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART)
     a copy of that message, marked ``is_context``. Otherwise each message appears exactly once, with
     its ``content`` freed of quotations. A long branch comes in parts of ``part_size`` messages.
     """
-    links = Relay(messages.sparkSession).advance(reply_links, messages)
+    parsed = materialise(_parse(messages).withColumn("row", F.monotonically_increasing_id()))
+    links = Relay(messages.sparkSession).advance(_reply_links, parsed)
     replies = links.where(F.isnotnull("parent_id"))
     continuing = replies.groupBy(F.col("parent_id").alias("previous")).agg(
         F.min("message_id").alias("node")
@@ -78,39 +50,55 @@ def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART)
     )
     placed = materialise(places.unionByName(openings).join(links, "message_id"))
 
-    own_text = without_quotations(text_or_empty()).alias("content")
-    contents = materialise(messages.select(_key(), own_text).distinct())
     is_context = (F.col("position") < 0).alias("is_context")
     message = F.struct("key.turn", "key.role", "content", "quote_depth", is_context)
     in_order = F.sort_array(F.collect_list(F.struct("position", message.alias("message")))).message
     part = F.floor(F.greatest("position", F.lit(0)) / part_size).alias("part")
     return (
-        placed.join(contents, "key")
+        placed.join(parsed.select("row", "content"), "row")
         .groupBy("key.conv_id", F.col("head").alias("branch_id"), part)
         .agg(in_order.alias("messages"))
     )
 
 
-def without_quotations(text: Column) -> Column:
-    """The text less its quoted lines and their attributions, and less white space at its ends."""
-    own = F.regexp_replace(_tidy(text), _QUOTED_LINE, "")
-    return F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
-
+def _reply_links(parsed: DataFrame) -> DataFrame:
+    """Each distinct message's ``key``, ``row`` and ``message_id``, and its ``parent_id``.
 
-def _tidy(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
-
-
-def _key() -> Column:
-    return F.struct(*_KEY[:-1], F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
+    ``quote_depth`` is the level at which it quotes that parent, or null if it only follows it.
+    """
+    distinct = parsed.drop("content").dropDuplicates(["key"])
+    numbered = with_sequence(distinct, [F.asc_nulls_last(f"key.{n}") for n in _KEY], "message_id")
+    passages = numbered.select("key.conv_id", "message_id", F.inline("passages"))
+    passages = passages.withColumn("passage", F.struct("conv_id", "hash"))
+    # Written out, because Spark cannot split a hot key in a join that reads an aggregation.
+    originals = materialise(
+        passages.where("depth = 0").groupBy("passage").agg(F.min("message_id").alias("source"))
+    )
+    quoted = (
+        passages.where("depth > 0")
+        .join(originals, "passage")
+        .where("source < message_id")
+        .groupBy("message_id", "source", "depth")
+        .agg(F.sum("n_chars").alias("n_chars"))
+        .groupBy("message_id")
+        .agg(F.max(F.struct(-F.col("depth"), "n_chars", "source", "depth")).alias("best"))
+    )
+    before = numbered.selectExpr("message_id + 1 AS message_id", "key AS before")
+    follows = F.isnotnull("before") & F.expr("before.conv_id <=> key.conv_id")
+    parent = F.coalesce("best.source", F.when(follows, F.col("message_id") - 1))
+    linked = numbered.join(quoted, "message_id", "left").join(before, "message_id", "left")
+    depth = F.col("best.depth").alias("quote_depth")
+    return linked.select("key", "row", "message_id", parent.alias("parent_id"), depth)
 
 
-def _with_passages(messages: DataFrame) -> DataFrame:
-    """Add ``passages``: the quote ``depth``, ``hash`` and ``n_chars`` of lines and paragraphs."""
+def _parse(messages: DataFrame) -> DataFrame:
+    """A row's ``key``, its own ``content``, and its lines and paragraphs as ``passages``."""
 
     def parse(line: Column) -> Column:
         depth = F.regexp_count(F.regexp_extract(line, r"\A[ \t>]*", 0), F.lit(">"))
-        words = F.trim(F.regexp_replace(F.lower(line), r"(?U)\A[\s>]+|\s{2,}|[^\S ]", " "))
+        words = F.lower(F.ltrim(line, F.lit(" \t>")))
+        for space in _SPACES:
+            words = F.replace(words, F.lit(space))
         return F.struct(depth.alias("depth"), words.alias("words"))
 
     def ends_run(step: int) -> Column:
@@ -122,17 +110,26 @@ def _with_passages(messages: DataFrame) -> DataFrame:
         return F.filter(F.sequence(F.lit(0), F.size("lines") - 1), is_edge)
 
     def paragraph(first: Column, last: Column) -> Column:
-        words = F.array_join(F.slice("lines", first + 1, last - first + 1).words, " ")
+        words = F.array_join(F.slice("lines", first + 1, last - first + 1).words, "")
         return F.struct(F.get("lines", first).depth.alias("depth"), words.alias("words"))
 
     def hashed(passage: Column) -> Column:
         sizes = [F.xxhash64(passage.words).alias("hash"), F.length(passage.words).alias("n_chars")]
         return F.struct(passage.depth.alias("depth"), *sizes)
 
-    lines = F.transform(F.split(_tidy(text_or_empty()), "\n"), parse)
     texts = F.concat(
         F.filter("lines", lambda line: line.words != ""),
         F.zip_with(ends_run(-1), ends_run(1), paragraph),
     )
-    parsed = messages.select(*_KEY[:-1], "text", lines.alias("lines"))
-    return parsed.withColumn("passages", F.transform(texts, hashed))
+    key = F.struct(*_KEY[:-1], F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
+    text = F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n"))
+    own = F.regexp_replace(F.regexp_replace("tidy", _QUOTED_LINE, ""), r"\n\n\n+", "\n\n")
+    return (
+        messages.select(key, F.regexp_replace(text, _ATTRIBUTION, "").alias("tidy"))
+        .withColumn("lines", F.transform(F.split("tidy", "\n"), parse))
+        .select(
+            "key",
+            F.btrim(own, F.lit(" \t\n")).alias("content"),
+            F.transform(texts, hashed).alias("passages"),
+        )
+    )
