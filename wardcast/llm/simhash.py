@@ -47,8 +47,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, ring: Ring = R
     name = unused_name(docs, "key")
     grouped = _with_first_of_group(docs, shingle_words, ring)
     firsts = grouped.where("key = first").select(F.col("key").alias(name))
-    kept = docs.withColumn(name, row_key("text")).join(firsts, name, "left_semi")
-    return kept.dropDuplicates([name]).drop(name)
+    firsts = materialise(firsts.groupBy(name).count())
+    kept = docs.withColumn(name, row_key("text")).join(firsts.select(name), name, "left_semi")
+    # Only rows that are repeated whole share a key, and only they call for a second shuffle.
+    has_repeats = firsts.where("count > 1").count() > 0
+    return (kept.dropDuplicates([name]) if has_repeats else kept).drop(name)
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
