@@ -75,6 +75,20 @@ def test_overwrite_with_a_repeated_key_keeps_the_old_table(spark, warehouse):
     assert patients_in(warehouse) == [1]
 
 
+@pytest.mark.parametrize("bad", [stay(2, "2024-01-01"), stay(3, "2024-01-01", age=None)])
+def test_a_replacement_that_fails_its_audit_is_never_seen(spark, warehouse, bad):
+    first = [stay(1, "2024-01-01"), stay(9, "2024-01-01", age=None)]
+    admissions.overwrite_admissions(warehouse, frame(spark, first))
+    with pytest.raises(ConstraintError):
+        admissions.replace_admissions(warehouse, frame(spark, [stay(2, "2024-01-01"), bad]))
+    assert patients_in(warehouse) == [1]
+    assert warehouse["quarantined_stays"].read().count() == 1
+
+    admissions.replace_admissions(warehouse, frame(spark, [stay(2, "2024-01-01")]))
+    assert patients_in(warehouse) == [2]
+    assert warehouse["quarantined_stays"].read().count() == 0
+
+
 def test_append_takes_all_stays_or_none(spark, warehouse):
     admissions.append_admissions(warehouse, frame(spark, [stay(1, "2024-01-01")], STAY))
     with pytest.raises(ConstraintError, match="stored_key"):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.operators import exports, feed, versions
 from wardcast.operators.skew import with_keys_in
+from wardcast.parallel import together
 from wardcast.schema import STAY_KEY
 from wardcast.scratch import scratch_scope, staged
 from wardcast.sources import admissions
@@ -53,8 +54,13 @@ def merge_admission_feed(
 def write_back_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the outside scorer's latest risk on each stay that it has scored."""
     warehouse = Warehouse(spark, out_dir)
-    table = admissions.working_copy(warehouse, data_dir)
-    admissions.write_back_risk(warehouse, read_scores(spark, data_dir))
+    with scratch_scope():
+        table, latest = together(
+            spark,
+            lambda: admissions.working_copy(warehouse, data_dir),
+            lambda: admissions.vet_scores(warehouse, read_scores(spark, data_dir)),
+        )
+        admissions.store_risks(table, latest)
     return table.read()
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.operators import synthetic
 from wardcast.policy import AS_OF, BED_CAPACITY, FIRST_DAY, SEED
-from wardcast.scratch import staged
-from wardcast.sources.admissions import overwrite_admissions
+from wardcast.sources.admissions import replace_admissions
 from wardcast.sources.inputs import read_candidates, read_patients
 from wardcast.sources.warehouse import Warehouse
 
@@ -61,6 +60,5 @@ def seed_test_admissions(
     else:
         patients = synthetic.synth_patients(spark, n_patients, seed)
     warehouse = Warehouse(spark, out_dir)
-    with staged(synthetic.synth_table(patients, first_day, as_of, capacity, seed)) as stays:
-        overwrite_admissions(warehouse, stays)
+    replace_admissions(warehouse, synthetic.synth_table(patients, first_day, as_of, capacity, seed))
     return warehouse["admissions"].read()

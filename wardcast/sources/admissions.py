@@ -47,11 +47,24 @@ def overwrite_admissions(warehouse: Warehouse, stays: DataFrame) -> None:
         log.warning("Stays refused, see %s: %s", quarantine.folder.path, ConstraintError(breaches))
         quarantine.replace(feed.with_refusal_reason(stays.where(~STAY_CONSTRAINTS.is_met())))
         stays = stays.where(STAY_CONSTRAINTS.is_met())
-    elif quarantine.exists():
-        quarantine.replace(quarantine.read().limit(0))
+    else:
+        _clear(quarantine)
     warehouse["admissions"].replace(stays)
 
 
+def replace_admissions(warehouse: Warehouse, stays: DataFrame) -> None:
+    """Replace the table with all of ``stays``, or raise and keep it as it is.
+
+    The stays are checked as written, so those that are costly to compute are computed only once.
+    """
+
+    def audit(written: DataFrame) -> None:
+        STAY_CONSTRAINTS.enforce(written)
+        _clear(warehouse["quarantined_stays"])
+
+    warehouse["admissions"].replace(trim_postcodes(stays), audit=audit)
+
+
 def append_admissions(warehouse: Warehouse, stays: DataFrame) -> None:
     """Insert all of ``stays``, unscored unless they have a risk, or raise and insert none."""
     table = warehouse["admissions"]
@@ -104,15 +117,28 @@ def remember_latest(table: Table, messages: DataFrame, tag: str | None = None) -
 
 def write_back_risk(warehouse: Warehouse, raw_scores: DataFrame) -> None:
     """Store each stay's latest score as its risk, and quarantine scores that are not numbers."""
-    table = warehouse["admissions"]
     with scratch_scope():
-        latest, _ = together(
-            warehouse.spark,
-            lambda: materialise(scores.latest_scores(raw_scores)),
-            lambda: warehouse["quarantined_scores"].replace(scores.unstorable_scores(raw_scores)),
-        )
-        rescored = scores.rescored_stays(in_months_of(table.read(), latest), latest)
-        table.upsert(rescored, in_place=True)
+        store_risks(warehouse["admissions"], vet_scores(warehouse, raw_scores))
+
+
+def vet_scores(warehouse: Warehouse, raw_scores: DataFrame) -> DataFrame:
+    """Quarantine scores that are not numbers, and return each stay's latest of the others."""
+    latest, _ = together(
+        warehouse.spark,
+        lambda: materialise(scores.latest_scores(raw_scores)),
+        lambda: warehouse["quarantined_scores"].replace(scores.unstorable_scores(raw_scores)),
+    )
+    return latest
+
+
+def store_risks(table: Table, latest: DataFrame) -> None:
+    """Give the stays the risks in ``latest``, which has at most one for each."""
+    table.upsert(scores.rescored_stays(in_months_of(table.read(), latest), latest), in_place=True)
+
+
+def _clear(table: Table) -> None:
+    if table.exists():
+        table.replace(table.read().limit(0))
 
 
 def _unscored(stays: DataFrame) -> DataFrame:

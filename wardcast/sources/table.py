@@ -9,7 +9,7 @@ few rows without rewriting all. Here every write instead goes to a new numbered
     admissions/00000004-upserts-2/      the changes from commit 2 on, gathered in one folder
     admissions/00000005-compact/        all rows again, of the partitions that it has
 
-A commit counts once Spark has put its ``_SUCCESS`` marker there, so a stopped write changes
+A commit counts once its ``_SUCCESS`` marker is there, so a stopped or refused write changes
 nothing. Readers lay each partition's changes over its last full copy; a partition without any is
 just scanned. Nothing is ever removed, so a DataFrame keeps showing the table as it was when it was
 read. A table has one writer at a time.
@@ -19,7 +19,7 @@ import logging
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -64,6 +64,7 @@ class Partitioning(NamedTuple):
 
 # What makes up one partition, oldest first. The folders are that partition's within the commits.
 Layers = list[Commit]
+Audit = Callable[[DataFrame], None]
 
 
 class Table:
@@ -131,9 +132,15 @@ class Table:
         self.read().createOrReplaceTempView(name)
         _exposed.setdefault(self.folder.spark, {})[name] = self.folder.location()
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        return self._written(self._commit(REPLACE, _conform(rows, self.schema), tag), self.schema)
+    def replace(
+        self, rows: DataFrame, tag: str | None = None, audit: Audit | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written.
+
+        ``audit`` gets the written rows before any reader does. If it raises, none ever sees them.
+        """
+        commit = self._commit(REPLACE, _conform(rows, self.schema), tag, (), audit)
+        return self._written(commit, self.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, whose keys the caller knows to be new, and return them as written."""
@@ -231,7 +238,12 @@ class Table:
             self._commit(APPENDS, self._scan(layers, _as_stored(self.schema)), first)
 
     def _commit(
-        self, kind: str, rows: DataFrame, tag: str | None = None, parts: Iterable[str] = ()
+        self,
+        kind: str,
+        rows: DataFrame,
+        tag: str | None = None,
+        parts: Iterable[str] = (),
+        audit: Audit | None = None,
     ) -> Commit:
         """The commit gets the partitions ``parts`` even if no row is left in them."""
         if tag and kind not in GATHERINGS and (done := self.last_tagged(re.escape(tag))):
@@ -252,11 +264,15 @@ class Table:
         target = self.folder / name
         for part in parts:
             (target / part).create()
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not audit)
         writer.parquet(target.path, "append" if parts else "errorifexists", by or None)
+        commit = Commit(number, kind, tag, target)
+        if audit:
+            audit(self._written(commit, self.schema))
+            target.mark_complete()
         log.info("Committed %s", target.path)
         self._refresh_views()
-        return Commit(number, kind, tag, target)
+        return commit
 
     def _refresh_views(self) -> None:
         for session, names in list(_exposed.items()):
