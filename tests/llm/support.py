@@ -1,6 +1,8 @@
 """Small tables of text. All of it is made up for the tests."""
 
 import random
+import tracemalloc
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -76,3 +78,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy take at once during ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

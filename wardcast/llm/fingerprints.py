@@ -27,6 +27,8 @@ MIN_BLOCK_SIZE = 3
 CHUNKS = 64
 # Signatures without so long a run in common agree only by chance. Short ones need less.
 COMMON_RUN = 7
+# Bounds the memory that a long text takes, and has no effect on its fingerprint.
+BYTES_AT_ONCE = 1 << 16
 
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 # 2 ** 64 over the golden ratio, the usual factor of multiplicative hashing.
@@ -59,13 +61,12 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def fingerprint_of(text: bytes) -> str:
-    rolling = _rolling_hashes(text)
     size = MIN_BLOCK_SIZE
     while size * CHUNKS < len(text):
         size *= 2
-    while size > MIN_BLOCK_SIZE and np.count_nonzero(rolling < 2**64 // size) < CHUNKS // 2:
+    while len(ends := _chunk_ends(text, size)) < CHUNKS // 2 and size > MIN_BLOCK_SIZE:
         size //= 2
-    return f"{size}:{_signature(text, rolling, size)}:{_signature(text, rolling, 2 * size)}"
+    return f"{size}:{_signature(text, ends)}:{_signature(text, _chunk_ends(text, 2 * size))}"
 
 
 def likeness_of(first: str | None, second: str | None) -> float | None:
@@ -101,10 +102,19 @@ def _rolling_hashes(text: bytes) -> np.ndarray:
     return (windows + 1) * _SPREAD
 
 
-def _signature(text: bytes, rolling: np.ndarray, size: int) -> str:
-    """In text that triggers far too often, the last chunk takes all that is left."""
-    ends = np.flatnonzero(rolling[:-1] < 2**64 // size)[: 2 * CHUNKS] + 1
-    bounds = pairwise([0, *ends.tolist(), len(text)] if text else [])
+def _chunk_ends(text: bytes, size: int) -> list[int]:
+    """In text that triggers far too often, the last chunk is left to take all the rest."""
+    ends = []
+    for start in range(0, len(text), BYTES_AT_ONCE):
+        lead = min(start, WINDOW - 1)
+        rolling = _rolling_hashes(text[start - lead : start + BYTES_AT_ONCE])[lead:]
+        triggers = np.flatnonzero(rolling < 2**64 // size)[: 2 * CHUNKS - len(ends)]
+        ends += (start + 1 + triggers).tolist()
+    return ends
+
+
+def _signature(text: bytes, ends: list[int]) -> str:
+    bounds = pairwise(dict.fromkeys([0, *ends, len(text)]))
     signature = "".join([_ALPHABET[zlib.crc32(text[start:end]) & 63] for start, end in bounds])
     return _LONG_REPEAT.sub(r"\1\1\1", signature)
 
