@@ -70,23 +70,39 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[SparseRows, np.nd
 
 def _ngram_counts(texts: pa.Array) -> Iterator[tuple[SparseRows, np.ndarray]]:
     """Count the n-grams of whole, lower-cased texts, with all but letters and marks blanked."""
-    texts, (folded, is_letter) = as_bytes(texts), _characters()
+    texts = as_bytes(texts)
     for span in spans(flat_bytes(texts)[1] + 16 * np.arange(len(texts) + 1), _SLICE_BYTES):
         padded = [t.decode(errors="replace").lower() + _PADDING for t in texts[span].to_pylist()]
-        lengths = np.fromiter(map(len, padded), np.int64)
-        points = np.frombuffer("".join([_PADDING, *padded]).encode("utf-32-le"), "<u4").astype(int)
-        starts = len(_PADDING) + offsets_of(lengths)[:-1]
-        has_letter = np.logical_or.reduceat(is_letter[points], starts)
-
-        firsts = np.arange(len(padded) + 1, dtype=np.uint32) << FEATURE_BITS
-        points, owners = folded[points], np.repeat(firsts[:-1], lengths)
-        keys, hashes = np.empty((LONGEST, len(owners)), np.uint32), np.zeros_like(owners)
-        for back in range(LONGEST):
-            hashes = (hashes ^ hashes >> 15 ^ points[LONGEST - 1 - back :][: len(owners)]) * _SPREAD
-            keys[back] = owners | hashes >> 32 - FEATURE_BITS
-        keys, counts = np.unique(keys, return_counts=True)
-        features = (keys & N_FEATURES - 1).astype(int)
-        yield SparseRows(np.searchsorted(keys, firsts), features, counts), has_letter
+        yield _count_in_pieces(*padded) if len(padded[0]) > _SLICE_BYTES else _count(padded)
+
+
+def _count_in_pieces(text: str) -> tuple[SparseRows, np.ndarray]:
+    """The same as :func:`_count` gives for one text, without arrays as long as the text."""
+    totals, has_letter = np.zeros(N_FEATURES, np.int64), np.zeros(1, bool)
+    for start in range(0, len(text), _SLICE_BYTES):
+        before = text[start - len(_PADDING) : start] if start else _PADDING
+        counts, piece_has_letter = _count([text[start : start + _SLICE_BYTES]], before)
+        totals[counts.features] += counts.values
+        has_letter |= piece_has_letter
+    features = np.flatnonzero(totals)
+    return SparseRows(np.array([0, len(features)]), features, totals[features]), has_letter
+
+
+def _count(texts: list[str], before: str = _PADDING) -> tuple[SparseRows, np.ndarray]:
+    """The n-grams that end in each text. Those of the first may begin in ``before``."""
+    (folded, is_letter), lengths = _characters(), np.fromiter(map(len, texts), np.int64)
+    points = np.frombuffer("".join([before, *texts]).encode("utf-32-le"), "<u4").astype(int)
+    has_letter = np.logical_or.reduceat(is_letter[points], len(before) + offsets_of(lengths)[:-1])
+
+    firsts = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
+    points, owners = folded[points], np.repeat(firsts[:-1], lengths)
+    keys, hashes = np.empty((LONGEST, len(owners)), np.uint32), np.zeros_like(owners)
+    for back in range(LONGEST):
+        hashes = (hashes ^ hashes >> 15 ^ points[LONGEST - 1 - back :][: len(owners)]) * _SPREAD
+        keys[back] = owners | hashes >> 32 - FEATURE_BITS
+    keys, counts = np.unique(keys, return_counts=True)
+    features = (keys & N_FEATURES - 1).astype(int)
+    return SparseRows(np.searchsorted(keys, firsts), features, counts), has_letter
 
 
 @cache
