@@ -6,19 +6,21 @@ lines trimming. A quoted passage belongs to the first message of the thread that
 message replies to the one that it quotes at the shallowest level; of several, to the most quoted,
 then the latest. If it quotes nothing that is known, it replies to the message before it.
 
-Only Spark's own functions are used, and no step gathers a thread, which may be of any size.
+Only Spark's own functions are used. A thread may be of any size: no step gathers more of its
+messages than one part of the result holds.
 
 A null text is empty. Rows that are equal in all four columns are one message. A null ``conv_id`` is
 a thread like any other, a null ``turn`` comes last, and equal turns are ordered by role and then by
 a hash of the text. Other columns are ignored, and an empty table gives an empty result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.llm.graphs import chain_positions
 from wardcast.llm.tables import text_or_empty
 from wardcast.operators.numbering import with_sequence
+from wardcast.operators.skew import as_lookup
 from wardcast.scratch import Relay, materialise
 
 MESSAGES_PER_PART = 256
@@ -48,17 +50,38 @@ def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART)
     openings = replies.join(places.where("position = 0"), "message_id").selectExpr(
         "parent_id AS message_id", "head", "-1L AS position"
     )
-    placed = materialise(places.unionByName(openings).join(links, "message_id"))
+    placed = places.unionByName(openings).join(links, "message_id")
+    placed = placed.select("key.*", "row", "head", "position", "quote_depth").drop("text_hash")
+    return _assemble(materialise(placed), parsed.select("key.conv_id", "row", "content"), part_size)
 
-    is_context = (F.col("position") < 0).alias("is_context")
-    message = F.struct("key.turn", "key.role", "content", "quote_depth", is_context)
-    in_order = F.sort_array(F.collect_list(F.struct("position", message.alias("message")))).message
-    part = F.floor(F.greatest("position", F.lit(0)) / part_size).alias("part")
-    return (
-        placed.join(parsed.select("row", "content"), "row")
-        .groupBy("key.conv_id", F.col("head").alias("branch_id"), part)
-        .agg(in_order.alias("messages"))
+
+def _assemble(placed: DataFrame, contents: DataFrame, part_size: int) -> DataFrame:
+    """Give each place the content of its ``row``, and list the places of each part in order.
+
+    A thread that would fit in one part does both after a single shuffle. Only the text of longer
+    ones moves twice, first to its places and then to its part.
+    """
+
+    def as_parts(messages: DataFrame) -> DataFrame:
+        is_context = (F.col("position") < 0).alias("is_context")
+        message = F.struct("turn", "role", "content", "quote_depth", is_context).alias("message")
+        in_order = F.sort_array(F.collect_list(F.struct("position", message))).message
+        part = F.floor(F.greatest("position", F.lit(0)) / part_size).alias("part")
+        parts = messages.groupBy("conv_id", F.col("head").alias("branch_id"), part)
+        return parts.agg(in_order.alias("messages"))
+
+    sizes = contents.groupBy(F.col("conv_id").alias("thread")).count()
+    long_threads = as_lookup(materialise(sizes.where(F.col("count") > part_size).drop("count")))
+    is_listed = F.expr("conv_id <=> thread")
+    of_short_threads = (
+        placed.unionByName(contents, allowMissingColumns=True)
+        .join(long_threads, is_listed, "left_anti")
+        .repartition("conv_id")
+        .withColumn("content", F.max("content").over(Window.partitionBy("conv_id", "row")))
+        .where(F.isnotnull("position"))
     )
+    places, texts = (rows.join(long_threads, is_listed, "left_semi") for rows in (placed, contents))
+    return as_parts(of_short_threads).union(as_parts(places.join(texts.drop("conv_id"), "row")))
 
 
 def _reply_links(parsed: DataFrame) -> DataFrame:
