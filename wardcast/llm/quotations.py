@@ -29,7 +29,7 @@ _KEY = ["conv_id", "turn", "role", "text_hash"]
 # A line such as "On Monday, Sam wrote:" that introduces a quotation.
 _ATTRIBUTION = r"(?md)^.*+(?<=wrote: ?)\n(?=\s*>)"
 _SPACES = " \t\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
+_QUOTED_LINE = rf"(?md)^[{_SPACES}]*+>.*+\n?"
 
 
 def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART) -> DataFrame:
@@ -118,10 +118,8 @@ def _parse(messages: DataFrame) -> DataFrame:
     """A row's ``key``, its own ``content``, and its lines and paragraphs as ``passages``."""
 
     def parse(line: Column) -> Column:
-        depth = F.regexp_count(F.regexp_extract(line, r"\A[ \t>]*", 0), F.lit(">"))
-        words = F.lower(F.ltrim(line, F.lit(" \t>")))
-        for space in _SPACES:
-            words = F.replace(words, F.lit(space))
+        words = F.ltrim(line, F.lit(">"))
+        depth = F.octet_length(line) - F.octet_length(words)
         return F.struct(depth.alias("depth"), words.alias("words"))
 
     def ends_run(step: int) -> Column:
@@ -147,9 +145,12 @@ def _parse(messages: DataFrame) -> DataFrame:
     key = F.struct(*_KEY[:-1], F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
     text = F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n"))
     own = F.regexp_replace(F.regexp_replace("tidy", _QUOTED_LINE, ""), r"\n\n\n+", "\n\n")
+    bare = F.lower("tidy")
+    for space in _SPACES:
+        bare = F.replace(bare, F.lit(space))
     return (
         messages.select(key, F.regexp_replace(text, _ATTRIBUTION, "").alias("tidy"))
-        .withColumn("lines", F.transform(F.split("tidy", "\n"), parse))
+        .withColumn("lines", F.transform(F.split(bare, "\n"), parse))
         .select(
             "key",
             F.btrim(own, F.lit(" \t\n")).alias("content"),
