@@ -7,12 +7,19 @@ one character of a signature, and signatures of the same block size are compared
 A fingerprint reads ``size:signature:signature``, the second being for twice the block size, so that
 texts of somewhat different length still have a size in common. Every byte of a text lies in one
 chunk of each signature. Both functions work on one row at a time and shuffle nothing.
+
+A signature is kept short in ways that treat all parts of a text alike. What comes over three times
+in a row counts three times. If few chunks are then left, the fingerprint starts at a smaller size
+and has a further signature for each doubling, so it can be compared with texts as long as the whole
+and with texts as long as the rest. If too many are left, the block size grows or, where the next
+size would give too few, neighbouring chunks are joined throughout.
 """
 
 import re
 import string
 import zlib
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +32,19 @@ WINDOW = 7
 MIN_BLOCK_SIZE = 3
 # The block size aims at between half this many chunks and this many.
 CHUNKS = 64
+LONGEST_SIGNATURE = 2 * CHUNKS
 # Signatures without so long a run in common agree only by chance. Short ones need less.
 COMMON_RUN = 7
 # Bounds the memory that a long text takes, and has no effect on its fingerprint.
 BYTES_AT_ONCE = 1 << 16
 
-_ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+_ALPHABET = (string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode()
 # 2 ** 64 over the golden ratio, the usual factor of multiplicative hashing.
 _SPREAD = 0x9E3779B97F4A7C15
-_LONG_REPEAT = re.compile(r"(.)\1{3,}")
-_FINGERPRINT = re.compile(r"([0-9]{1,18}):([^:]*):([^:]*)")
+# A repeated line can be several chunks long.
+_TRIPLE = re.compile(rf"(.{{1,{CHUNKS}}}?)\1\1")
+_LONG_REPEAT = re.compile(rf"{_TRIPLE.pattern}\1++")
+_FINGERPRINT = re.compile(r"([0-9]{1,18}):([^:]*(?::[^:]*)+)")
 
 
 def piecewise_hash(text: Column | str) -> Column:
@@ -64,9 +74,17 @@ def fingerprint_of(text: bytes) -> str:
     size = MIN_BLOCK_SIZE
     while size * CHUNKS < len(text):
         size *= 2
-    while len(ends := _chunk_ends(text, size)) < CHUNKS // 2 and size > MIN_BLOCK_SIZE:
+    while sum(1 for _ in _chunk_ends(text, size)) < CHUNKS // 2 and size > MIN_BLOCK_SIZE:
+        size //= 2
+    signatures = [_signature(text, size), _signature(text, 2 * size)]
+    while len(signatures[0]) > LONGEST_SIGNATURE and len(signatures[1]) >= CHUNKS // 2:
+        size *= 2
+        signatures = [signatures[1], _signature(text, 2 * size)]
+    # The copies of a repeat must not pass for detail that the rest of the text lacks.
+    while len(_TRIPLE.sub(r"\1", signatures[0])) < CHUNKS // 2 and size > MIN_BLOCK_SIZE:
         size //= 2
-    return f"{size}:{_signature(text, ends)}:{_signature(text, _chunk_ends(text, 2 * size))}"
+        signatures.insert(0, _signature(text, size))
+    return ":".join([str(size), *map(_condensed, signatures)])
 
 
 def likeness_of(first: str | None, second: str | None) -> float | None:
@@ -75,7 +93,9 @@ def likeness_of(first: str | None, second: str | None) -> float | None:
         return None
     if first == second:
         return 1.0
-    return max((_compare(ours[size], theirs[size]) for size in ours.keys() & theirs), default=0.0)
+    # At any larger size in common, a shared repeat would outweigh the few chunks of all the rest.
+    sizes = sorted(ours.keys() & theirs)[:2]
+    return max((_compare(ours[size], theirs[size]) for size in sizes), default=0.0)
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -102,26 +122,31 @@ def _rolling_hashes(text: bytes) -> np.ndarray:
     return (windows + 1) * _SPREAD
 
 
-def _chunk_ends(text: bytes, size: int) -> list[int]:
-    """In text that triggers far too often, the last chunk is left to take all the rest."""
-    ends = []
+def _chunk_ends(text: bytes, size: int) -> Iterator[int]:
     for start in range(0, len(text), BYTES_AT_ONCE):
         lead = min(start, WINDOW - 1)
         rolling = _rolling_hashes(text[start - lead : start + BYTES_AT_ONCE])[lead:]
-        triggers = np.flatnonzero(rolling < 2**64 // size)[: 2 * CHUNKS - len(ends)]
-        ends += (start + 1 + triggers).tolist()
-    return ends
+        yield from (start + 1 + np.flatnonzero(rolling < 2**64 // size)).tolist()
+
+
+def _signature(text: bytes, size: int) -> str:
+    bounds = pairwise(chain([0], _chunk_ends(text, size), [len(text)]))
+    chunks = (text[start:end] for start, end in bounds if start < end)
+    signature = bytes(_ALPHABET[zlib.crc32(chunk) & 63] for chunk in chunks)
+    return _LONG_REPEAT.sub(r"\1\1\1", signature.decode())
 
 
-def _signature(text: bytes, ends: list[int]) -> str:
-    bounds = pairwise(dict.fromkeys([0, *ends, len(text)]))
-    signature = "".join([_ALPHABET[zlib.crc32(text[start:end]) & 63] for start, end in bounds])
-    return _LONG_REPEAT.sub(r"\1\1\1", signature)
+def _condensed(signature: str) -> str:
+    """Hash too long a signature piecewise in its turn, which about halves it each time."""
+    while len(signature) > LONGEST_SIGNATURE:
+        signature = _signature(signature.encode(), 2)
+    return signature
 
 
 def _signatures(fingerprint: str | None) -> dict[int, str]:
     parts = _FINGERPRINT.fullmatch(fingerprint or "")
-    return {int(parts[1]): parts[2], 2 * int(parts[1]): parts[3]} if parts else {}
+    signatures = parts[2].split(":") if parts else []
+    return {int(parts[1]) << n: signature for n, signature in enumerate(signatures)}
 
 
 def _compare(first: str, second: str) -> float:
