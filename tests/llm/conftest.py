@@ -27,4 +27,7 @@ def odd_text_dir(tmp_path_factory) -> str:
     flags = pa.array([1, None, 1], pa.int32())
     labels = {"doc_id": columns["doc_id"][-3:], "quality": flags, "toxic": pa.nulls(3, pa.int32())}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
+    asked = [*ODD_TEXTS, shared, prose(2, 20)]
+    items = {"item_id": range(len(asked)), "text": asked}
+    pq.write_table(pa.table(items), folder / "benchmark.parquet")
     return str(folder)

@@ -31,6 +31,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = [
     *"key row digest kept keep_id group_size fingerprint component_id cleaned shard".split(),
     *"score lang_pred perplexity model block length offset sequence_id verdict".split(),
+    *"node size signature root term m query rank found runs collapsed".split(),
     "with.dot",
 ]
 
@@ -72,7 +73,8 @@ def sample_rows(data_dir: str, name: str = "documents") -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(data_dir) / "documents.parquet")).to_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(str(Path(data_dir) / f"{name}.parquet")).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
