@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm import bpe, exact_dedup, examples, language_id, line_dedup, quality, simhash
+from wardcast.llm.lexical_index import build_index
+from wardcast.llm.lexical_search import search
+from wardcast.llm.minhash import Resemblance, minhash_groups
 from wardcast.llm.tables import read_table
 from wardcast.llm.word_cache import vocabulary_path
 
@@ -66,3 +69,14 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = line_dedup.with_lines_removed(docs, line_dedup.build_line_index(docs), "cleaned")
     sha256 = F.sha2("cleaned.text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "cleaned.n_lines", "cleaned.n_dropped", sha256)
+
+
+def resembling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 80% or more of their four-word shingles."""
+    return minhash_groups(read_table(spark, data_dir, "documents"), Resemblance(shingle_words=4))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each benchmark item the ten documents that BM25 ranks highest."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return search(index, read_table(spark, data_dir, "benchmark"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
