@@ -77,18 +77,18 @@ def test_a_crowd_on_both_sides_of_the_threshold_loses_no_link(spark, monkeypatch
         assert found(minhash_groups(documents(spark, rows))) == expected
 
 
-def test_a_large_group_of_near_copies_takes_a_few_comparisons_each(spark, monkeypatch):
-    confirm, n_tried = minhash._confirmed_links, []
-
-    def counting(pairs, *others):
-        n_tried.append(pairs.count())
-        return confirm(pairs, *others)
-
-    monkeypatch.setattr(minhash, "_confirmed_links", counting)
-    original = prose(0, 300)
-    result = minhash_groups(documents(spark, [edited(original, n, 2) for n in range(3_000)]))
-    assert {row.component_id for row in result.collect()} == {0}
-    assert sum(n_tried) < 3 * 3_000
+def test_a_large_group_of_near_copies_is_merged_without_comparing_blocks(spark, monkeypatch):
+    compare, n_strays = minhash._links_around_hubs, []
+
+    def counting(doubts, *others):
+        n_strays.append(doubts.where("root <> hub").count())
+        return compare(doubts, *others)
+
+    monkeypatch.setattr(minhash, "_links_around_hubs", counting)
+    versions = [prose(0, 400), edited(prose(0, 400), -1, 3)]
+    texts = [edited(versions[n % 2], n, 2) for n in range(3_000)]
+    assert {row.component_id for row in minhash_groups(documents(spark, texts)).collect()} == {0}
+    assert sum(n_strays) < 10
 
 
 def test_a_region_goes_only_as_deep_as_its_crowding_demands():

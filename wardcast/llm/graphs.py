@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,18 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
     return jumped.drop("is_final")
 
 
+def as_stars(links: np.ndarray) -> np.ndarray:
+    """Within a task, the fewest links with the same components: each value to its smallest."""
+    values, ends = np.unique(links, return_inverse=True)
+    root = np.arange(len(values))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return np.stack([values, values[root]])[:, root != np.arange(len(values))].copy()
+
+
 def _repeat(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
 ) -> DataFrame:

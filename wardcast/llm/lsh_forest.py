@@ -8,7 +8,7 @@ have. So the depth adapts: it grows where near copies or boilerplate crowd a pre
 the few sets of a region, and the neighbours in sorted order, which share the longest prefixes.
 
 *Ascent.* Going deeper parts sets that ``min_depth`` would have brought together. Once the descent's
-links have merged the near copies, crowded prefixes are revisited for the pairs that are still in
+links have merged the near copies, each shortest prefix is revisited for the sets that are still in
 different groups. Crowding therefore does not raise :meth:`Forest.miss_chance`.
 
 Sets are rows of ``node``, ``size``, ``signature`` and ``sketch``.
@@ -95,7 +95,7 @@ class Forest:
         return planted.select("stem", label, item, "is_crowded", "n_crowded")
 
     def descend(self, entries: DataFrame, min_percent: int) -> DataFrame:
-        """The plausible pairs among region mates and sorted neighbours."""
+        """Plausible region mates and sorted neighbours ``a``, ``b``, with their ``distance``."""
 
         def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             carried = []
@@ -105,53 +105,53 @@ class Forest:
                 for places in self._neighbours(rows):
                     yield pa.record_batch([rows["item"].take(side) for side in places], ["a", "b"])
 
+        # Each tree orders equal labels in its own way, so that near copies get many neighbours.
+        order = [F.col("label"), F.xxhash64("stem", "item.node")]
         # Only a crowded stem may be cut between tasks, and the ascent makes up for that.
-        order = [F.col("label"), F.col("item.node")]
         cuts = (F.when(F.col("is_crowded"), column) for column in order)
         trees = entries.repartitionByRange("stem", *cuts).sortWithinPartitions("stem", *order)
-        schema = entries.selectExpr("item AS a", "item AS b").schema
-        return self._plausible(trees.mapInArrow(propose, schema), min_percent)
+        pairs = trees.mapInArrow(propose, entries.selectExpr("item AS a", "item AS b").schema)
+        ends = (F.col(f"{end}.node").alias(end) for end in "ab")
+        return pairs.where(self._is_plausible(min_percent)).select(*ends, self._distance())
 
     def ascend(self, entries: DataFrame, roots: DataFrame, min_percent: int) -> DataFrame:
-        """The plausible pairs that share a crowded stem, but not yet one of the ``roots``.
+        """Each ``node`` that shares a stem with a plausible partner under another ``root``.
 
-        A stem's largest group is never compared with itself, so merged near copies cost nothing.
+        It comes with the root of that stem's largest group as ``hub``, and so does the partner.
+        A hub's group is never compared with itself, so merged near copies cost little.
         """
-        crowded = entries.where(F.col("is_crowded") & (F.col("n_crowded") >= self.crowded_trees))
-        members = materialise(
-            crowded.join(roots, F.col("item.node") == F.col("node"), "left").selectExpr(
-                "stem", "item", "nvl(root, item.node) AS root"
-            )
-        )
+        is_needed = ~F.col("is_crowded") | (F.col("n_crowded") >= self.crowded_trees)
+        rooted = entries.where(is_needed).join(roots, F.col("item.node") == F.col("node"), "left")
+        members = materialise(rooted.selectExpr("stem", "item", "nvl(root, item.node) AS root"))
         groups = members.groupBy("stem", "root").count()
         stems = groups.groupBy("stem").agg(
             F.count("*").alias("n_groups"),
-            F.max(F.struct("count", "root")).root.alias("largest"),
+            F.max(F.struct("count", "root")).root.alias("hub"),
             F.ceil(F.sum("count") / BLOCK_SIZE).alias("n_blocks"),
         )
-        mixed = members.join(materialise(stems.where("n_groups > 1")), "stem")
-        strays = mixed.where("root <> largest").selectExpr(
-            "stem", "explode(sequence(0, n_blocks - 1)) AS block", "item AS a", "root AS own"
+        mixed = materialise(members.join(materialise(stems.where("n_groups > 1")), "stem"))
+        every_block = "explode(sequence(0, n_blocks - 1)) AS block"
+        own_block = "pmod(xxhash64(item.node), n_blocks) AS block"
+        side = "struct(item.*, root, hub)"
+        strays = mixed.where("root <> hub").selectExpr("stem", every_block, f"{side} AS a")
+        others = mixed.selectExpr("stem", own_block, f"{side} AS b").toDF("b_stem", "b_block", "b")
+        is_partner = F.expr("stem = b_stem AND block = b_block AND a.root <> b.root")
+        is_partner &= self._is_plausible(min_percent)
+        found = strays.join(others.hint("merge"), is_partner, "left_semi").union(
+            others.join(strays.hint("merge"), is_partner, "left_semi")
         )
-        block = "pmod(xxhash64(item.node), n_blocks) AS block"
-        others = mixed.selectExpr("stem", block, "item AS b", "root", "largest")
-        met = strays.join(others.hint("merge"), ["stem", "block"])
-        return self._plausible(met.where("root = largest OR own < root"), min_percent)
+        return found.select("a.hub", "a.node", "a.root", "a.size").distinct()
 
-    def _plausible(self, pairs: DataFrame, min_percent: int) -> DataFrame:
-        """Distinct nodes ``a`` < ``b``, their sizes, and the ``distance`` of their sketches."""
-        chances = accumulate(_binomial(len(self._factors), (100 - min_percent) / 200))
-        most = sum(chance < 1 - SKETCH_MISS_CHANCE for chance in chances)
+    def _distance(self) -> Column:
+        """The number of bits in which the sketches of ``a`` and ``b`` differ."""
         words = (f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(self._sketch_words))
-        ends = "struct(a.node, a.size), struct(b.node, b.size)"
-        sizes = ["a.size", "b.size"]
-        return (
-            pairs.where(100 * F.least(*sizes) >= min_percent * F.greatest(*sizes))
-            .selectExpr(f"least({ends}) a", f"greatest({ends}) b", f"{' + '.join(words)} distance")
-            .where(F.col("distance") <= most)
-            .selectExpr("a.node a", "b.node b", "a.size a_size", "b.size b_size", "distance")
-            .distinct()
-        )
+        return F.expr(" + ".join(words)).alias("distance")
+
+    def _is_plausible(self, min_percent: int) -> Column:
+        chances = accumulate(_binomial(len(self._factors), (100 - min_percent) / 200))
+        most, sizes = sum(c < 1 - SKETCH_MISS_CHANCE for c in chances), ["a.size", "b.size"]
+        sizes_fit = 100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)
+        return sizes_fit & (self._distance() <= most)
 
     def _neighbours(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places in sorted ``rows`` of the candidates that lie 1, 2, 3 and so on apart."""

@@ -4,33 +4,29 @@ Words are what lies between ASCII white space, with A-Z lower-cased. A document'
 distinct run of ``shingle_words`` of them, as a 64-bit hash; a shorter text is a single shingle.
 Documents with equal sets are one *node*, so a group of copies costs no more than one document.
 
-An LSH forest proposes pairs of nodes, and each link is confirmed on the two full sets. Pairs are
-tried in rounds, the most promising first, until each is confirmed, refuted, or needless because its
-ends are connected already. A group of near copies thus takes a few comparisons for each member.
+An LSH forest proposes partners, and each link is confirmed on the two full sets. First every node
+tries two partners from the descent, which merges most of a group of near copies at linear cost. The
+ascent then names all nodes that may still have a link to another group. Those are compared exactly,
+block against block, and only links that merge groups leave a task.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wardcast.llm.arrays import as_bytes
-from wardcast.llm.graphs import connected_components
+from wardcast.llm.arrays import as_bytes, ranges
+from wardcast.llm.graphs import as_stars, connected_components
 from wardcast.llm.lsh_forest import Forest
 from wardcast.llm.tables import row_key
-from wardcast.operators.skew import top_per_group, with_keys_in
-from wardcast.schema import LONG, columns, no_rows
-from wardcast.scratch import Relay, materialise
+from wardcast.operators.skew import with_keys_in
+from wardcast.scratch import materialise
 
-# How many pairs each group may try in the first round, and the factor from round to round.
-FIRST_QUOTA = 2
-QUOTA_GROWTH = 16
 # Texts are compared in blocks of about this many shingles, a text counting as some more.
 BLOCK_SHINGLES = 1 << 19
 ROW_SHINGLES = 256
@@ -61,9 +57,9 @@ class Resemblance:
         hashes.sort()
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
-    def links(self, first: np.ndarray, second: np.ndarray) -> bool:
-        shared = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
-        return 100 * shared >= self.min_percent * (len(first) + len(second) - shared)
+    def is_link(self, n_shared, first_size, second_size):
+        """Whether sets of these sizes are linked. Works on numbers and on arrays of them."""
+        return 100 * n_shared >= self.min_percent * (first_size + second_size - n_shared)
 
 
 def minhash_groups(
@@ -83,15 +79,25 @@ def minhash_groups(
     values = (F.first(name).alias(name) for name in ("size", "signature", "sketch"))
     sets = rows.where("size > 0").groupBy("digest").agg(F.min("key").alias("key"), *values)
     sets = materialise(sets.withColumn("node", F.monotonically_increasing_id()))
-
-    groups = _Groups(texts, sets.select("key", "node"), resemblance)
     entries = forest.plant(sets.drop("digest", "key"))
-    groups.settle(forest.descend(entries, resemblance.min_percent))
-    groups.settle(forest.ascend(entries, groups.roots, resemblance.min_percent))
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = materialise(sets.select("key", "node").join(nodes, "node", "left_semi"))
+        found = with_keys_in(texts, wanted, ["key"]).dropDuplicates(["key"])
+        return materialise(found.join(wanted, "key").select("node", "text"))
+
+    pairs = materialise(_first_choices(forest.descend(entries, resemblance.min_percent)))
+    ends = texts_of(pairs.selectExpr("stack(2, a, b) AS node"))
+    roots = connected_components(_confirmed(pairs, ends, resemblance))
+    doubts = materialise(forest.ascend(entries, roots, resemblance.min_percent))
+    merged = connected_components(_links_around_hubs(doubts, texts_of(doubts), resemblance))
 
     # Both sides of each join are plain files, so that Spark can split a group that is hot.
-    rooted = sets.join(groups.roots, "node", "left")
-    rooted = materialise(rooted.selectExpr("digest", "key.doc_id", "nvl(root, node) AS root"))
+    rooted = sets.selectExpr("digest", "key.doc_id", "node AS root")
+    for step in (roots, merged):
+        joined = rooted.join(step.toDF("root", "above"), "root", "left")
+        rooted = joined.selectExpr("digest", "doc_id", "nvl(above, root) AS root")
+    rooted = materialise(rooted)
     firsts = materialise(rooted.groupBy("root").agg(F.min("doc_id").alias("first")))
     named = materialise(rooted.join(firsts, "root").select("digest", "first"))
     return rows.join(named, "digest", "left").selectExpr(
@@ -114,77 +120,79 @@ def _signed(texts: DataFrame, resemblance: Resemblance, forest: Forest) -> DataF
     return texts.select("key", minhash("text").alias("signed")).select("key", "signed.*")
 
 
-class _Groups:
-    """The nodes that confirmed links have connected so far, each with its group's ``root``."""
-
-    def __init__(self, texts: DataFrame, nodes: DataFrame, resemblance: Resemblance):
-        self.roots = no_rows(texts.sparkSession, columns(node=LONG, root=LONG))
-        self._texts, self._nodes, self._resemblance = texts, nodes, resemblance
-        self._saved_roots = Relay(texts.sparkSession)
-
-    def settle(self, pairs: DataFrame) -> None:
-        """Merge the groups between which any of ``pairs`` is a link."""
-        saved_pairs, quota = Relay(pairs.sparkSession), FIRST_QUOTA
-        pairs = saved_pairs.advance(self._unsettled, pairs)
-        if pairs.isEmpty():
-            return
-        texts = self._texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
-        while not pairs.isEmpty():
-            proposed = pairs.withColumn("group", F.greatest("a_root", "b_root"))
-            tried = materialise(top_per_group(proposed, ["group"], ["distance", "a", "b"], quota))
-            self.roots = self._saved_roots.advance(self._merged, tried, texts)
-            pairs = saved_pairs.advance(self._unsettled, pairs.join(tried, ["a", "b"], "left_anti"))
-            quota *= QUOTA_GROWTH
-
-    def _unsettled(self, pairs: DataFrame) -> DataFrame:
-        for end in "ab":
-            joined = pairs.join(self.roots.toDF(end, "root"), end, "left")
-            pairs = joined.withColumn(f"{end}_root", F.coalesce("root", end)).drop("root")
-        return pairs.where("a_root <> b_root")
-
-    def _texts_of(self, nodes: DataFrame) -> DataFrame:
-        wanted = materialise(self._nodes.join(nodes.distinct(), "node"))
-        texts = with_keys_in(self._texts, wanted, ["key"]).dropDuplicates(["key"])
-        return materialise(texts.join(wanted, "key").drop("key"))
-
-    def _merged(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        links = materialise(_confirmed_links(pairs, texts, self._resemblance))
-        return connected_components(links.union(self.roots))
-
-
-def _confirmed_links(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Links between roots that connect them as the true links among ``pairs`` do.
-
-    The nodes are dealt into blocks, and all pairs between two blocks go to one batch. A text is
-    sent once to each batch that needs it, so no more often than it has pairs or there are blocks.
-    """
+def _first_choices(pairs: DataFrame) -> DataFrame:
+    """Each node's closest partner, and a random one, which bridges tight clusters in a group."""
+    both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (node, partner)", "distance")
+    draw = F.xxhash64("node", "partner")
+    closest = F.min_by("partner", F.col("distance") + draw / 2.0**64)
+    chosen = both_ways.groupBy("node").agg(F.array(closest, F.min_by("partner", draw)).alias("two"))
+    ends = chosen.selectExpr("node", "explode(two) AS partner")
+    return ends.selectExpr("least(node, partner) AS a", "greatest(node, partner) AS b").distinct()
+
 
-    def confirm(own: pa.Table, ends: pa.Table) -> pa.Table:
-        sets = map(resemblance.shingles, as_bytes(ends["text"]).to_pylist())
-        sets, merged = dict(zip(ends["node"].to_pylist(), sets)), {}
+def _confirmed(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    def compare(*both: bytes) -> bool:
+        sets = list(map(resemblance.shingles, both))
+        return resemblance.is_link(len(np.intersect1d(*sets, assume_unique=True)), *map(len, sets))
 
-        def root_of(node: int) -> int:
-            while (above := merged.get(node, node)) != node:
-                merged[node] = node = merged.get(above, above)
-            return node
+    @F.arrow_udf("boolean")
+    def is_link(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        sides = (as_bytes(side).to_pylist() for side in (firsts, seconds))
+        return pa.array(map(compare, *sides), pa.bool_())
 
-        for a, b, *roots in zip(*(own[name].to_numpy() for name in names)):
-            low, high = sorted(map(root_of, roots))
-            if low != high and resemblance.links(sets[a], sets[b]):
-                merged[high] = low
-        links = [list(merged), list(map(root_of, merged))]
-        return pa.table([pa.array(side, pa.int64()) for side in links], ["a", "b"])
+    for end in "ab":
+        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
+    return pairs.where(is_link("a_text", "b_text")).select("a", "b")
 
-    names, both = ["a", "b", "a_root", "b_root"], "stack(2, a, a_size, b, b_size) AS (node, size)"
-    degrees = pairs.selectExpr(both).groupBy("node", "size").count()
+
+def _links_around_hubs(doubts: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Links between roots that connect them as all links between nodes of one ``hub`` do.
+
+    A tile has one block of a hub's nodes, and one block of those that are not in the hub's group.
+    """
+
+    def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
+        links = [np.zeros((2, 0), np.int64)]
+        if len(others):
+            block = _Block(others, resemblance)
+            for root, text in zip(strays["root"].to_pylist(), as_bytes(strays["text"]).to_pylist()):
+                links.append(np.stack(np.broadcast_arrays(root, block.linked_roots(text))))
+        return pa.table(list(as_stars(np.hstack(links))), ["a", "b"])
+
+    def tiled(nodes: DataFrame, own: str, every: str) -> GroupedData:
+        blocks = {
+            own: F.pmod(F.xxhash64("node"), f"n_{own}s"),
+            every: F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)),
+        }
+        return nodes.withColumns(blocks).groupBy("hub", "row", "column")
+
+    is_stray = F.col("root") != F.col("hub")
     weight = (F.col("size") + ROW_SHINGLES) / BLOCK_SHINGLES
-    once, per_pair = degrees.agg(F.sum(weight), F.sum(weight * F.col("count"))).first()
-    n_blocks = math.ceil(once)
-    n_batches = math.ceil(min(per_pair, n_blocks * once))
-    blocks = F.array(*(F.pmod(F.xxhash64(end), F.lit(n_blocks)) for end in "ab"))
-    batch = F.pmod(F.xxhash64(F.sort_array(blocks)), F.lit(n_batches))
-
-    dealt = pairs.select(batch.alias("batch"), *names)
-    needs = materialise(pairs.select(batch.alias("batch"), F.expr(both)).drop("size").distinct())
-    supplied = needs.join(texts, "node").groupBy("batch")
-    return dealt.groupBy("batch").cogroup(supplied).applyInArrow(confirm, "a long, b long")
+    shapes = doubts.groupBy("hub").agg(
+        F.ceil(F.sum(F.when(is_stray, weight))).alias("n_rows"),
+        F.ceil(F.sum(weight)).alias("n_columns"),
+    )
+    nodes = doubts.join(materialise(shapes), "hub").join(texts, "node")
+    # Spark cannot tell the two sides of a cogroup apart unless their columns are made anew.
+    strays = nodes.where(is_stray).toDF(*nodes.columns)
+    tiles = tiled(strays, "row", "column").cogroup(tiled(nodes, "column", "row"))
+    return tiles.applyInArrow(compare, "a long, b long")
+
+
+class _Block:
+    """Some texts by their shingles, to intersect another text with all of them at once."""
+
+    def __init__(self, rows: pa.Table, resemblance: Resemblance):
+        sets = list(map(resemblance.shingles, as_bytes(rows["text"]).to_pylist()))
+        shingles, self._sizes = np.concatenate(sets), np.array(list(map(len, sets)))
+        order = np.argsort(shingles)
+        self._shingles = shingles[order]
+        self._holders = np.arange(len(sets)).repeat(self._sizes)[order]
+        self._roots, self._resemblance = rows["root"].to_numpy(), resemblance
+
+    def linked_roots(self, text: bytes) -> np.ndarray:
+        own = self._resemblance.shingles(text)
+        starts, ends = (self._shingles.searchsorted(own, side) for side in ("left", "right"))
+        holders = self._holders[ranges(starts, ends - starts)]
+        n_shared = np.bincount(holders, minlength=len(self._sizes))
+        return np.unique(self._roots[self._resemblance.is_link(n_shared, len(own), self._sizes)])

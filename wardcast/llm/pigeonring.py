@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import flat_lists, offsets_of, ranges, spans
+from wardcast.llm.graphs import as_stars
 from wardcast.scratch import materialise
 
 # A larger bucket is cut into blocks of about this size, and each two blocks meet in some task.
@@ -100,7 +101,7 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, block_size: int = BLOCK_
             links = np.zeros((2, 0), np.int64)
             for start in np.unique(start_of).tolist():
                 for pairs in _close_pairs(batch.filter(start_of == start), ring, start):
-                    links = _as_stars(np.hstack([links, pairs]))
+                    links = as_stars(np.hstack([links, pairs]))
             yield pa.record_batch(list(links), ["a", "b"])
 
     # A repeated task may choose other stars, so each task's are stored whole before any shuffle.
@@ -119,15 +120,3 @@ def _close_pairs(tiles: pa.RecordBatch, ring: Ring, start: int) -> Iterator[np.n
         close = candidates[np.bitwise_count(differences[candidates]) <= ring.max_distance]
         close = close[differences[close] != 0]
         yield np.stack([a[close], b[close]])
-
-
-def _as_stars(links: np.ndarray) -> np.ndarray:
-    """The fewest links with the same components: each value to its component's smallest."""
-    values, ends = np.unique(links, return_inverse=True)
-    root = np.arange(len(values))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-    return np.stack([values, values[root]])[:, root != np.arange(len(values))].copy()
