@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.stays import has_reversed_dates, is_discharged, last_covered_day
-from wardcast.operators.skew import as_lookup
+from wardcast.operators.skew import as_lookup, without_keys_in
 from wardcast.operators.stays import open_stays
 from wardcast.schema import CANDIDATE_KEY
 
@@ -24,8 +24,7 @@ Span = tuple[Column, Column]
 
 def without_open_stay(candidates: DataFrame, stays: DataFrame) -> DataFrame:
     """The candidates of patients who are not in hospital."""
-    in_hospital = open_stays(stays).select("patient_id")
-    return candidates.join(as_lookup(in_hospital), "patient_id", "left_anti")
+    return without_keys_in(candidates, open_stays(stays), ["patient_id"])
 
 
 def overlapping_stays(

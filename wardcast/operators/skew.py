@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.operators import bloom
+
 # Lookup rows are a few short columns, so this many stay well under 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_TASK = 5_000_000
@@ -28,18 +30,48 @@ def as_lookup(side: DataFrame, most_rows: float = math.inf) -> DataFrame:
     If they are many the join shuffles, and adaptive execution splits its hot partitions. It cannot
     do so while a side is still partitioned by the join key, so the rows are dealt out anew.
     """
-    n_rows = most_rows if most_rows <= MAX_BROADCAST_ROWS else side.count()
+    return _prepared(side, most_rows if most_rows <= MAX_BROADCAST_ROWS else side.count())
+
+
+def with_keys_in(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], n_other: int | None = None
+) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``other``, which is counted unless ``n_other`` says.
+
+    Few keys are broadcast. Of more, a Bloom filter is, and only the rows that pass it are shuffled.
+    """
+    return _check_keys(rows, other, list(key), n_other, "left_semi")
+
+
+def without_keys_in(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], n_other: int | None = None
+) -> DataFrame:
+    """The rows that :func:`with_keys_in` leaves out, with as little shuffled."""
+    return _check_keys(rows, other, list(key), n_other, "left_anti")
+
+
+def _check_keys(
+    rows: DataFrame, other: DataFrame, key: list[str], n_other: int | None, how: str
+) -> DataFrame:
+    keys, n_keys = other.select(key).distinct(), other.count() if n_other is None else n_other
+    if n_keys > MAX_BROADCAST_ROWS:
+        n_keys = keys.count()
+
+    def exactly(some: DataFrame) -> DataFrame:
+        return some.join(_prepared(keys, n_keys), key, how).select(rows.columns)
+
+    if not MAX_BROADCAST_ROWS < n_keys <= bloom.MAX_KEYS:
+        return exactly(rows)
+    possible, absent = bloom.split_by_filter(rows, other, key, n_keys)
+    return exactly(possible) if how == "left_semi" else exactly(possible).union(absent)
+
+
+def _prepared(side: DataFrame, n_rows: float) -> DataFrame:
     if n_rows <= MAX_BROADCAST_ROWS:
         return F.broadcast(side)
     return side.repartition(math.ceil(n_rows / ROWS_PER_TASK) + 1)
 
 
-def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``other``; not shuffled if those keys are few."""
-    keys = as_lookup(other.select(*key).distinct(), other.count())
-    return rows.join(keys, list(key), "left_semi").select(rows.columns)
-
-
 def with_presence(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add the flag ``name``: whether the row's ``key`` is among the unique keys of ``table``.
 
