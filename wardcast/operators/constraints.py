@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardcast.operators.skew import with_presence
+from wardcast.operators.skew import with_keys_in
 from wardcast.policy import POSTCODE_MAX_LENGTH
 from wardcast.schema import SCORED_FEATURES, STAY, STAY_KEY
 
@@ -50,26 +51,44 @@ class Constraints:
         """The row breaks no rule on its own. Plain enough to be pushed into a scan."""
         return F.expr(" AND ".join(f"({check})" for check in self._row_checks().values()))
 
-    def violations(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """How many rows break each rule, as ``rule, column_name, n_rows``, zeros included.
+    def count(self, rows: DataFrame, stored: DataFrame | None = None) -> Breaches:
+        """How many rows break each rule, zeros included.
 
-        Given the ``stored`` table, rows whose key is taken there are counted too. Only the key
-        columns are shuffled.
+        Given the ``stored`` table, rows whose key is taken there are counted too. The rules for
+        single rows are observed as the rows go by on their way to the shuffle of their keys.
         """
-        key, key_name = list(self.key), ",".join(self.key)
-        row_counts = {rule: f"count_if(NOT ({ok}))" for rule, ok in self._row_checks().items()}
-
-        keys = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("copies"))
-        key_counts = {(DUPLICATE_KEY, key_name): "sum(copies - 1)"}
+        key, checks = list(self.key), self._row_checks()
+        faults = F.array(*(F.expr(f"count_if(NOT ({ok}))") for ok in checks.values()))
+        metrics, seen = [F.count("*").alias("n_rows"), faults.alias("faults")], Observation()
+        keys = rows.observe(seen, *metrics).select(*key, F.lit(1).alias("n"))
+        key_rules = {DUPLICATE_KEY: "greatest(copies - 1, 0)"}
         if stored is not None:
-            keys = with_presence(keys, stored, key, "is_stored")
-            key_counts[STORED_KEY, key_name] = "sum(copies) FILTER (WHERE is_stored)"
-        return _tally(rows, row_counts).unionByName(_tally(keys, key_counts))
+            keys = keys.union(with_keys_in(stored.select(key), rows, key).select(*key, F.lit(0)))
+            key_rules[STORED_KEY] = "if(is_stored, copies, 0)"
+        per_key = keys.groupBy(key).agg(F.expr("sum(n) AS copies"), F.expr("min(n) = 0 is_stored"))
+        is_whole = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+        sums = (f"sum({n}) FILTER (WHERE {is_whole})" for n in key_rules.values())
+        ((n_rows, *by_key),) = per_key.selectExpr("sum(copies)", *sums).collect()
+
+        if not n_rows:
+            by_row = [0] * len(checks)
+        elif seen.get.get("n_rows") == n_rows:
+            by_row = seen.get["faults"]
+        else:
+            # A task that was run again, after its executor was lost, has been observed twice.
+            by_row = rows.agg(*metrics).first().faults
+        rules = [*checks, *((rule, ",".join(key)) for rule in key_rules)]
+        return {rule: n or 0 for rule, n in zip(rules, [*by_row, *by_key], strict=True)}
+
+    def violations(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The result of :meth:`count` as a table of ``rule``, ``column_name`` and ``n_rows``."""
+        entries = [(*rule, n) for rule, n in self.count(rows, stored).items()]
+        table = pa.table(list(zip(*entries, strict=True)), ["rule", "column_name", "n_rows"])
+        return rows.sparkSession.createDataFrame(table)
 
     def breaches(self, rows: DataFrame, stored: DataFrame | None = None) -> Breaches:
-        """The non-zero :meth:`violations`, of which there is at most one per rule."""
-        counts = self.violations(rows, stored).collect()
-        return {(row.rule, row.column_name): row.n_rows for row in counts if row.n_rows}
+        """The rules that are broken, each with its :meth:`count`."""
+        return {rule: n for rule, n in self.count(rows, stored).items() if n}
 
     def enforce(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
         """Raise :class:`ConstraintError` if any rule is broken."""
@@ -84,15 +103,6 @@ class Constraints:
         return checks
 
 
-def _tally(rows: DataFrame, counts: Mapping[tuple[str, str], str]) -> DataFrame:
-    """One row for each of the SQL aggregates in ``counts``, from a single pass."""
-    entries = (
-        f"struct('{rule}' AS rule, '{column}' AS column_name, coalesce({count}, 0) AS n_rows)"
-        for (rule, column), count in counts.items()
-    )
-    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
-
-
 STAY_CONSTRAINTS = Constraints(
     required=[name for name in STAY.names if name != "discharge_date"],
     key=STAY_KEY,
