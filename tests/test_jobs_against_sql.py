@@ -32,6 +32,7 @@ STATEMENTS = {
     loading.create_admissions_table: loading_sql.CREATED_TABLE,
     loading.append_admissions: loading_sql.TABLE_AFTER_INSERTS,
     loading.merge_admission_feed: loading_sql.TABLE_AFTER_MERGE,
+    loading.lookup_stays_by_key: loading_sql.REQUESTED_STAYS,
     loading.write_back_risk: loading_sql.TABLE_AFTER_WRITE_BACK,
     loading.stay_version_history: loading_sql.STAY_VERSIONS,
     loading.views_follow_table: loading_sql.VIEW_TOTALS_BY_STAGE,
@@ -88,6 +89,7 @@ STATEMENTS = {
     streams.stream_readmission_alerts: streams_sql.READMISSION_ALERTS,
     streams.stream_risk_by_postcode: streams_sql.CURRENT_RISK_BY_POSTCODE,
     streams.stream_score_windows: streams_sql.SCORE_WINDOWS,
+    streams.stream_score_outcomes: streams_sql.SCORE_OUTCOMES,
     streams.stream_unscored_admissions: streams_sql.UNSCORED_ADMISSIONS,
 }
 

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import Observation
 
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -51,6 +52,19 @@ def test_each_breach_is_counted_under_its_rule(spark):
     }
 
 
+def test_rows_that_a_repeated_task_observed_twice_are_counted_again(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {"n_rows": 2, "faults": [2] * 17})
+    stays = frame(spark, [stay(1, "2024-01-01", age=None)])
+    assert STAY_CONSTRAINTS.breaches(stays) == {("not_null", "age"): 1}
+
+
+def test_lookups_in_batches_see_the_last_write(spark, awkward_dir, warehouse, out_dir):
+    merged = loading.merge_admission_feed(spark, awkward_dir, out_dir).drop("merge_action")
+    batches = (merged.where(f"pmod(patient_id, 2) = {n}") for n in (0, 1))
+    first, second = (admissions.look_up_stays(warehouse["admissions"], b) for b in batches)
+    assert_same_rows(first.union(second).where("is_stored").drop("is_stored"), merged)
+
+
 def test_overwrite_sets_bad_stays_aside_until_a_clean_load(spark, warehouse, caplog):
     rows = [
         stay(1, "2024-01-01", postcode="DT1 10   "),
@@ -188,7 +202,7 @@ def test_one_job_reads_what_another_wrote_also_after_compaction(spark, tmp_path,
     loading.write_back_risk(spark, data_dir, out_dir)
     assert tuples(reports.risk_by_age(spark, out_dir)) == [(70, "75%", "Red")]
 
-    assert upkeep.compact_table(spark, out_dir, "admissions").count() == 2
+    assert upkeep.compact_table(spark, out_dir, "admissions").count() == 1
     assert tuples(upkeep.read_table(spark, out_dir, "admissions"), "risk") == [(0.75,)]
 
 

@@ -13,11 +13,15 @@ from tests.support import (
     frame,
     message,
     run_sql,
+    score,
     stay,
     tuples,
     write_tables,
 )
-from wardcast.operators import history, skew
+from wardcast.operators import bloom, history, skew
+from wardcast.operators.cohorts import in_live_postcodes
+from wardcast.operators.constraints import STAY_CONSTRAINTS
+from wardcast.operators.overlaps import without_open_stay
 from wardcast.plans import (
     cohorts,
     cohorts_sql,
@@ -27,10 +31,12 @@ from wardcast.plans import (
     quality,
     reports,
     risk_run,
+    streams,
     wards,
 )
 from wardcast.sources.bucketed import save_bucketed
 from wardcast.sources.inputs import read_admissions
+from wardcast.sources.views import open_views
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.pruning import Reach
 
@@ -109,20 +115,76 @@ def test_a_back_dated_message_widens_the_scan_for_its_own_patient_only(spark, tm
     assert [(row[0], str(row[1])) for row in tuples(reached)] == [(1, days[4]), (2, days[1])]
 
 
-def test_an_update_neither_shuffles_nor_rewrites_other_months(spark, tmp_path, out_dir, plan_of):
-    stays = [stay(month, f"2024-{month:02d}-01", "2024-12-31") for month in range(1, 13)]
-    feed = [message(1, "2025-01-01", 3, "2024-03-01", "2024-03-09")]
-    data_dir = write_tables(tmp_path, admissions=stays, admission_feed=feed)
+def measured(result: DataFrame, node_name: str, metric: str) -> int:
+    """Run ``result``, and add up a metric over the nodes of its plan that have this name."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().strip() == node_name else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.fixture
+def year_dir(spark, tmp_path, out_dir):
+    """Twelve months and an open stay, loaded. The feed and the scores are all about March."""
+    stays = [stay(month, f"2019-{month:02d}-01", "2019-12-31") for month in range(1, 13)]
+    data_dir = write_tables(
+        tmp_path,
+        admissions=[*stays, stay(13, "2019-07-01")],
+        admission_feed=[message(n, "2025-01-01", n, "2019-03-01", "2019-03-09") for n in (3, 14)],
+        risk_scores=[score(3, "2019-03-01", "2019-03-02", 0.5)],
+    )
+    loading.create_admissions_table(spark, data_dir, out_dir)
+    return data_dir
+
+
+def test_a_lookup_opens_only_its_month_and_the_open_stays(spark, year_dir, out_dir, plan_of):
+    written = sorted(Path(out_dir).rglob("*"))
+    answers = loading.lookup_stays_by_key(spark.newSession(), year_dir, out_dir)
+    assert sum("/admissions/" in file for file in answers.inputFiles()) == 2
+    found = Warehouse(spark, out_dir)["admissions"].lookup(frame(spark, [stay(3, "2019-03-01")]))
+    assert measured(found, "Scan parquet", "numFiles") == 2
+    assert re.search(r"PartitionFilters: \[part#\d+ IN .*EqualTo\(patient_id,3\)", plan_of(found))
+    assert tuples(answers, "patient_id", "is_stored", "age") == [(3, True, 70), (14, False, None)]
+    assert sorted(Path(out_dir).rglob("*")) == written
+
+
+def test_reports_and_their_views_open_only_the_open_stays(spark, year_dir, out_dir):
+    open_views(spark, out_dir)
+    for report in (spark.table("risk_by_age"), reports.risk_by_age(spark, out_dir)):
+        assert measured(report, "Scan parquet", "numFiles") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "parts"),
+    [
+        (loading.merge_admission_feed, {"part=2019-03", "part=open"}),
+        (streams.stream_upsert_admissions, {"part=2019-03", "part=open"}),
+        (loading.append_admissions, {"part=2019-03"}),
+        (loading.write_back_risk, {"part=2019-03"}),
+    ],
+)
+def test_an_update_neither_reads_nor_rewrites_other_months(
+    spark, year_dir, out_dir, plan_of, job, parts
+):
+    # The other months are corrupted on purpose, so that opening one fails the job.
+    files = Path(out_dir).glob("admissions/*/part=2019-*/*.parquet")
+    others = {file: file.read_bytes() for file in files if file.parent.name != "part=2019-03"}
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
     with configured(spark, AS_IF_LARGE):
-        plan = plan_of(loading.merge_admission_feed(spark, data_dir, out_dir))
-    scanned, joined = (set(re.findall(r"part=([\w-]+)", part)) for part in plan.split("Join"))
-    assert joined == {"2024-03", "open"} and len(scanned) > 2
+        job(spark, year_dir, out_dir)
+    for file, content in others.items():
+        file.write_bytes(content)
 
-    table = Warehouse(spark, out_dir)["admissions"]
-    table.compact()
-    written = {path.name for path in Path(out_dir).glob("admissions/*-compact/part=*")}
-    assert written == {"part=2024-03", "part=open"}
-    assert shuffles(plan_of(table.read())) == 0 and table.read().count() == 12
+    assert len(others) == 11
+    assert {part.name for part in Path(out_dir).glob("admissions/commit=00000002*/part=*")} == parts
+    plan = plan_of(Warehouse(spark, out_dir)["admissions"].read())
+    assert plan.count("FileScan") == 1 and not re.search("Join|Exchange|Union", plan)
 
 
 def test_new_risks_touch_only_the_open_stays_partition(spark, awkward_dir, out_dir):
@@ -167,6 +229,34 @@ def test_looking_up_keys_in_a_large_table_splits_the_hot_one(spark, skewed, plan
     assert flagged.where("is_known <> (key < 250)").isEmpty()
 
 
+@pytest.mark.parametrize("check", [in_live_postcodes, without_open_stay])
+def test_a_bloom_filter_keeps_most_rows_out_of_a_large_key_check(spark, monkeypatch, check):
+    home = "if(id % 999 = 0, NULL, string(id)) AS postcode"
+    rows = spark.range(50_000).selectExpr("int(id) AS patient_id", home)
+    stays = spark.range(0, 50_000, 25).selectExpr("id patient_id", home, "NULL discharge_date")
+    expected, shuffled = tuples(check(rows, stays)), []
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    for most_keys in (0, bloom.MAX_KEYS):
+        monkeypatch.setattr(bloom, "MAX_KEYS", most_keys)
+        with configured(spark, AS_IF_LARGE):
+            shuffled.append(measured(check(rows, stays), "Exchange", "shuffleRecordsWritten"))
+            assert tuples(check(rows, stays)) == expected
+    assert shuffled[1] < shuffled[0] - 47_000
+
+
+def test_row_and_key_rules_are_counted_in_one_pass(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    stays = frame(spark, [stay(1, "2024-01-01"), stay(1, "2024-01-01", age=None)])
+    assert len(STAY_CONSTRAINTS.breaches(stays.mapInArrow(counting, stays.schema))) == 2
+    assert n_read.value == 2
+
+
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch):
     usual = tuples(cohorts.training_set(spark, awkward_dir, per_class=20))
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)

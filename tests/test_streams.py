@@ -3,7 +3,8 @@
 import random
 import threading
 import time
-from itertools import product
+from itertools import permutations, product
+from pathlib import Path
 
 import pytest
 
@@ -25,11 +26,12 @@ from wardcast.model.store import ModelStore
 from wardcast.operators.reports import with_rag
 from wardcast.plans import loading, streams, streams_sql
 from wardcast.sources.warehouse import Warehouse
+from wardcast.streaming import totals
 from wardcast.streaming.runner import Pace
 
 ONE_FILE = Pace(files_per_batch=1)
 
-# Each job, the table that it writes last in a batch, and its final result.
+# Each job, a table that it writes late in a batch, and its final result.
 STREAMS = {
     streams.stream_ingest_admissions: ("clean_messages", streams_sql.LANDED_MESSAGES),
     streams.stream_upsert_admissions: ("admissions", streams_sql.REPORTED_STAYS),
@@ -42,6 +44,7 @@ STREAMS = {
         streams_sql.CURRENT_RISK_BY_POSTCODE,
     ),
     streams.stream_score_windows: ("score_windows", streams_sql.SCORE_WINDOWS),
+    streams.stream_score_outcomes: ("outcome_totals", streams_sql.SCORE_OUTCOMES),
     streams.stream_unscored_admissions: ("unscored_admissions", streams_sql.UNSCORED_ADMISSIONS),
 }
 
@@ -80,6 +83,89 @@ def test_streamed_table_equals_the_batch_merge(spark, awkward_dir, out_dir):
     assert_same_rows(Warehouse(spark, out_dir)["admissions"].read(), merged)
 
 
+@pytest.mark.parametrize(
+    "jobs", list(permutations([loading.merge_admission_feed, streams.stream_upsert_admissions]))
+)
+def test_an_older_message_never_undoes_what_the_other_job_applied(spark, tmp_path, out_dir, jobs):
+    for job, (sent, age) in zip(jobs, [("2025-01-20", 99), ("2025-01-05", 11)], strict=True):
+        feed = [message(age, sent, 1, "2025-01-01", age=age)]
+        job(spark, write_tables(tmp_path / sent, admission_feed=feed), out_dir)
+    assert tuples(Warehouse(spark, out_dir)["admissions"].read(), "age") == [(99,)]
+
+
+def test_after_a_reload_the_stream_applies_its_messages_again(spark, tmp_path, out_dir):
+    stored, feed = stay(1, "2024-01-01", age=77), message(5, "2025-01-01", 1, "2024-01-01", age=99)
+    data_dir = write_tables(tmp_path / "in", admissions=[stored], admission_feed=[feed])
+    for _ in range(2):
+        assert tuples(loading.create_admissions_table(spark, data_dir, out_dir), "age") == [(77,)]
+        result = streams.stream_upsert_admissions(spark, data_dir, out_dir)
+        assert tuples(result, "age", "message_id") == [(99, 5)]
+
+
+def test_the_census_follows_moves_and_discharges_by_deltas(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(totals, "MOST_APPENDS", 2)
+    data_dir = write_tables(tmp_path / "in", admissions=[stay(n, "2024-12-01") for n in range(99)])
+    moved = {"postcode": "BH2 2", "is_emergency": True}
+    steps = [
+        (message(1, "2025-01-02", 1, "2024-12-01", **moved), [-1, 1]),
+        (message(2, "2025-01-04", 1, "2024-12-01", "2025-01-04", **moved), [-1]),
+        (message(3, "2025-01-03", 1, "2024-12-01"), []),
+        (message(4, "2025-01-05", 1, "2024-12-01"), [1]),
+    ]
+    for arrival, deltas in steps:
+        add_file(data_dir, "admission_feed", [arrival])
+        counts = streams.stream_live_postcodes(spark, data_dir, out_dir)
+        assert_same_rows(counts, run_sql(data_dir, streams_sql.CENSUS_BY_POSTCODE))
+        appended = max(Path(out_dir).glob("streams/census/census_ledger/*-append-*"))
+        entries = spark.read.schema("n_open long").parquet(str(appended))
+        assert [n for (n,) in tuples(entries, "n_open")] == deltas
+
+
+def test_an_absurd_score_leaves_no_trace_once_it_is_corrected(spark, tmp_path, out_dir):
+    stays = [stay(1, "2025-01-01", risk=0.9), stay(2, "2025-01-01", risk=5e-324)]
+    data_dir = write_tables(tmp_path / "in", admissions=[*stays, stay(3, "2025-01-01")])
+    for day, risk in enumerate([-1e300, 0.1], 2):
+        add_file(data_dir, "risk_scores", [score(2, "2025-01-01", f"2025-01-0{day}", risk)])
+        with stopping_before_write("risk_totals", after=1):
+            streams.stream_risk_by_postcode(spark, data_dir, out_dir)
+        report = streams.stream_risk_by_postcode(spark, data_dir, out_dir)
+        assert tuples(report, "n_open", "n_rescored", "mean_risk") == [(3, 1, (0.9 + risk) / 2)]
+
+
+def test_features_need_no_stored_stay_once_the_histories_are_held(spark, tmp_path, out_dir):
+    stays = [stay(1, "2024-01-01", "2024-01-02", renal=True), stay(1, "2024-12-20")]
+    feed = [message(1, "2025-01-01", 2, "2025-01-01")]
+    data_dir = write_tables(tmp_path / "in", admissions=stays, admission_feed=feed)
+    streams.stream_subject_features(spark, data_dir, out_dir)
+    for file in Path(data_dir).glob("admissions.parquet/*"):
+        file.write_bytes(b"corrupted on purpose")
+
+    back_dated = message(2, "2025-01-02", 1, "2024-12-01", "2024-12-02", is_emergency=True)
+    discharge = message(3, "2025-01-02", 2, "2025-01-01", "2025-01-02")
+    add_file(data_dir, "admission_feed", [back_dated, discharge])
+    subjects = streams.stream_subject_features(spark, data_dir, out_dir)
+    assert tuples(subjects, "patient_id", "emergency_30d", "history_renal") == [(1, 1, 1)]
+
+
+def test_an_outcome_is_awaited_settled_and_withdrawn(spark, tmp_path, out_dir):
+    early = score(1, "2025-01-01", "2025-01-01", 0.75)
+    data_dir = write_tables(tmp_path / "in", risk_scores=[early])
+    left = message(1, "2025-01-03", 1, "2025-01-01", "2025-01-03")
+    came_back = message(2, "2025-01-30", 1, "2025-01-30", is_emergency=True)
+    pending = [("Red", 0, 1, 0, None, None)]
+    steps = [
+        ([], []),
+        ([left, came_back], pending),
+        ([message(3, "2025-01-31", 2, "2025-01-31")], [("Red", 1, 0, 1, 0.75, 0.25**2)]),
+        ([message(4, "2025-02-01", 1, "2025-01-30")], [("Red", 1, 0, 0, 0.75, 0.75**2)]),
+        ([message(5, "2025-02-02", 1, "2025-01-01")], pending),
+    ]
+    for arrivals, expected in steps:
+        add_file(data_dir, "admission_feed", arrivals)
+        figures = streams.stream_score_outcomes(spark, data_dir, out_dir)
+        assert tuples(figures.drop("admission_month")) == expected
+
+
 def test_an_alert_is_raised_moved_and_withdrawn(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "in", admissions=[stay(1, "2024-12-20", "2024-12-21")])
     steps = [

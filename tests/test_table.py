@@ -12,8 +12,7 @@ from tests.support import frame, tuples
 from wardcast import scratch
 from wardcast.filesystem import Folder, TemporaryFolder
 from wardcast.schema import LONG, STRING, columns
-from wardcast.sources import table as tables
-from wardcast.sources.table import COMPACTION_COMMITS, Partitioning, Table
+from wardcast.sources.table import Partitioning, Table
 
 SCHEMA = columns(id=LONG, value=STRING)
 
@@ -69,7 +68,7 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table, rows, write):
 def test_files_without_a_marker_are_ignored(table, rows, out_dir):
     table.replace(rows((1, "a")))
     table.replace(rows((1, "b")))
-    (Path(out_dir) / "00000002-replace" / "_SUCCESS").unlink()
+    (Path(out_dir) / "commit=00000002-replace" / "_SUCCESS").unlink()
     assert tuples(table.read()) == [(1, "a")]
 
 
@@ -93,33 +92,33 @@ def test_a_tag_cannot_leave_the_folder(table, rows):
         table.append(rows((1, "a")), "../elsewhere")
 
 
-def test_many_upserts_are_folded_together_and_nothing_is_removed(table, rows, out_dir):
-    for i in range(COMPACTION_COMMITS + 1):
+def test_each_upsert_supersedes_the_version_before_and_nothing_is_removed(table, rows, out_dir):
+    for i in range(5):
         table.upsert(rows((i % 3, str(i))))
-    assert tuples(table.read()) == [(0, "6"), (1, "7"), (2, "8")]
-    assert len(table.superseded()) == COMPACTION_COMMITS
-    assert len(list(Path(out_dir).iterdir())) == COMPACTION_COMMITS + 2
+    assert tuples(table.read()) == [(0, "3"), (1, "4"), (2, "2")]
+    assert len(table.superseded()) == 4
+    assert len(list(Path(out_dir).iterdir())) == 5
 
 
-def test_the_folders_to_read_stay_few_however_many_small_appends_come(
-    spark, table, rows, monkeypatch
-):
-    monkeypatch.setattr(tables, "COMPACTION_COMMITS", 3)
+def test_appends_and_compaction_leave_untouched_partitions_their_files(spark, rows, out_dir):
+    table = Table(Folder(spark, out_dir), SCHEMA, ["id"], [], Partitioning("string(id < 0)"))
     base = table.replace(spark.range(-5_000, 0).withColumn("value", F.md5(F.bin("id"))))
-    for i in range(10):
+    for i in [0, 1, 2, 0]:
         table.append(rows((i, "new")), f"batch.{i}")
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
-    table.append(rows((0, "new")), "batch.0")
-    assert tuples(table.read().where("id >= 0")) == [(i, "new") for i in range(10)]
+    table.append_new(rows((2, "again"), (3, "new")))
+    table.compact()
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert tuples(table.read().where("id >= 0")) == [(i, "new") for i in range(4)]
     assert set(base.inputFiles()) <= set(table.read().inputFiles())
 
 
-def test_rows_that_move_between_partitions_match_a_dictionary(spark, rows, out_dir, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_COMMITS", 3)
-    by_state = Partitioning("nvl2(value, string(id % 3), 'x')", "nvl2(value, 'x', string(id % 3))")
+def test_rows_that_move_between_partitions_match_a_dictionary(spark, rows, out_dir):
+    own = "if(id < 7, string(id % 3), 'large')"
+    by_state = Partitioning(f"nvl2(value, {own}, 'x')", [own, "'x'"])
     table, draw = Table(Folder(spark, out_dir), SCHEMA, ["id"], [], by_state), random.Random(0)
     expected = {i: draw.randbytes(40).hex() for i in range(0, 3_000, 3)}
-    large = table.replace(rows(*expected.items())).inputFiles()
+    table.replace(rows(*expected.items()))
+    large = table.read(["large"]).inputFiles()
     for step in range(12):
         gone, *changed = draw.sample(range(7), 3)
         change = {i: draw.choice([None, str(step)]) for i in changed}
@@ -127,7 +126,7 @@ def test_rows_that_move_between_partitions_match_a_dictionary(spark, rows, out_d
         expected = {i: value for i, value in (expected | change).items() if i != gone}
         assert tuples(table.read()) == sorted(expected.items())
     files = table.read().inputFiles()
-    assert set(large) <= set(files)
+    assert large and set(large) <= set(files)
     assert not any(f"{folder}/" in file for folder in table.superseded() for file in files)
 
 
@@ -137,6 +136,7 @@ def test_a_partition_that_was_emptied_stays_empty_after_compaction(spark, rows,
     table.upsert(rows(), delete=rows((1, None)))
     table.compact()
     assert tuples(table.read()) == [(2, "a")]
+    assert tuples(table.lookup(rows((1, None)))) == []
 
 
 def test_compaction_sorts_each_file(spark, out_dir):

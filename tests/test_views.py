@@ -66,6 +66,8 @@ def test_views_follow_a_written_table_in_every_session(spark, tmp_path, out_dir)
     loading.write_back_risk(spark, data_dir, out_dir)
     for session in sessions:
         assert tuples(session.table("risk_by_age")) == [(70, "75%", "Red")]
+    assert tuples(spark.newSession().table("global_temp.risk_by_age")) == [(70, "75%", "Red")]
+    assert spark.newSession().table("global_temp.subject_features").count() == 1
 
     open_views(spark, data_dir)
     loading.write_back_risk(spark, data_dir, out_dir)

@@ -9,9 +9,9 @@ from wardcast.model.training import RiskModel, fit_logistic
 from wardcast.operators.cohorts import training_snapshot
 from wardcast.operators.constraints import SCORE_CONSTRAINTS
 from wardcast.operators.scores import rescored_stays
-from wardcast.operators.stays import open_stays
 from wardcast.scratch import materialise, scratch_scope
 from wardcast.sources.table import Table
+from wardcast.sources.warehouse import OPEN
 
 
 def train_on_stays(stays: DataFrame, tune: bool = False) -> RiskModel:
@@ -39,8 +39,9 @@ def score_subjects(model: RiskModel, subjects: DataFrame) -> DataFrame:
 
 def write_risks(admissions: Table, scores: DataFrame, model_id: str, run: str = "") -> None:
     """Store the risks of open stays. The same commit records the model and the ``run``."""
-    rescored = rescored_stays(open_stays(admissions.read()), scores)
-    admissions.upsert(rescored, f"risk.{model_id}.{run}".rstrip("."), in_place=True)
+    rescored = rescored_stays(admissions.read([OPEN]), scores)
+    with scratch_scope():
+        admissions.upsert(rescored, f"risk.{model_id}.{run}".rstrip("."), in_place=True)
 
 
 def has_risks_of(admissions: Table, run: str) -> bool:

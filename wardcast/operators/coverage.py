@@ -45,9 +45,9 @@ def with_coverage(messages: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
-def times_near(times: DataFrame, messages: DataFrame) -> DataFrame:
-    """The ``times`` that can cover any of ``messages``, by a filter that reaches the scan."""
-    return times.where(F.col("slot").isin(_slots(messages.select(_slot("sent_at")), also=1)))
+def slots_near(messages: DataFrame) -> list[int]:
+    """The slots whose scores can cover any of ``messages``."""
+    return _slots(messages.select(_slot("sent_at")), also=1)
 
 
 def messages_near(messages: DataFrame, times: DataFrame) -> DataFrame:

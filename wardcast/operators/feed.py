@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.timeline import timeline
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, STORED_KEY
-from wardcast.operators.skew import first_per_key, last_per_key, with_keys_in, with_presence
+from wardcast.operators.skew import first_per_key, last_per_key, with_presence
 from wardcast.policy import READMISSION_DAYS
 from wardcast.schema import ADMISSION_FEED, ADMISSIONS, STAY, STAY_KEY
 
@@ -51,13 +51,13 @@ def apply_messages(stays: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.select(STAY.names).unionByName(latest.select(STAY.names))
 
 
-def changed_stays(stored: DataFrame, latest: DataFrame) -> DataFrame:
+def changed_stays(mentioned: DataFrame, latest: DataFrame) -> DataFrame:
     """The rows that the ``latest`` messages insert or update, with ``merge_action`` saying which.
 
-    A stored stay keeps its risk. A message that repeats what is stored gives no row.
+    ``mentioned`` has the stored stays with their keys, which keep their risks. A message that
+    repeats what is stored gives no row.
     """
     details = F.struct(*(name for name in STAY.names if name not in STAY_KEY))
-    mentioned = with_keys_in(stored, latest, STAY_KEY)
     before = mentioned.select(*STAY_KEY, "risk", details.alias("before"))
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     return (

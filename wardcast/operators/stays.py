@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.risk import is_out_of_range
 from wardcast.functions.stays import (
-    MONTH,
     has_reversed_dates,
     is_discharged,
     is_open,
@@ -32,15 +31,6 @@ def of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     return with_keys_in(rows, patients, ["patient_id"])
 
 
-def in_months_of(stays: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``stays`` from months in which one of the ``others`` began.
-
-    A join on the key then leaves all other months unshuffled, however many the ``others`` are.
-    """
-    months = others.selectExpr(MONTH).dropna().distinct().collect()
-    return stays.where(f"{MONTH} IN ({', '.join(str(month) for (month,) in months) or 'NULL'})")
-
-
 def stay_anomalies(stays: DataFrame) -> DataFrame:
     """Stays that the table's constraints allow but that cannot be right, with a flag per fault."""
     has_later_stay = F.lead("admission_date").over(timeline()).isNotNull()

@@ -41,8 +41,7 @@ def incremental_feature_refresh(
     latest = remember_latest(table, read_feed(spark, data_dir))
     reported = of_patients(applied_messages(table).read(), latest)
     current = feed.apply_messages(of_patients(stored, latest), reported)
-    changes = history.changed_features(of_patients(table.read(), latest), current)
-    return table.upsert(changes, notes=["is_new"]).select(changes.columns)
+    return table.upsert(history.changed_features(of_patients(table.read(), latest), current))
 
 
 def late_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ input's stays. Each job can be stopped at any point and run again.
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.operators import exports, feed, versions
-from wardcast.operators.skew import with_keys_in
+from wardcast.operators import feed, versions
+from wardcast.operators.skew import without_keys_in
 from wardcast.parallel import together
 from wardcast.schema import STAY_KEY
-from wardcast.scratch import scratch_scope, staged
+from wardcast.scratch import scratch_scope
 from wardcast.sources import admissions
 from wardcast.sources.inputs import read_admissions, read_export_lines, read_feed, read_scores
 from wardcast.sources.views import register_views, view_totals
@@ -47,8 +47,23 @@ def merge_admission_feed(
     """
     warehouse = Warehouse(spark, out_dir)
     table = admissions.working_copy(warehouse, data_dir)
-    admissions.merge_messages(warehouse, read_feed(spark, data_dir))
-    return table.read(note="merge_action").fillna({"merge_action": "unchanged"})
+    changes = admissions.merge_messages(warehouse, read_feed(spark, data_dir))
+    unchanged = without_keys_in(table.read(), changes, STAY_KEY)
+    return unchanged.selectExpr("*", "'unchanged' AS merge_action").unionByName(changes)
+
+
+def lookup_stays_by_key(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give the stored state and risk of every stay that the wards' messages name.
+
+    The table is loaded if ``out_dir`` has none. Otherwise nothing is written, and only the open
+    stays and the months of admission that are asked about are read.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    if not warehouse["admissions"].exists():
+        admissions.overwrite_admissions(warehouse, read_admissions(spark, data_dir))
+    return admissions.look_up_stays(warehouse["admissions"], read_feed(spark, data_dir))
 
 
 def write_back_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,13 +91,12 @@ def stay_version_history(
     table, messages = warehouse["stay_versions"], read_feed(spark, data_dir)
     if not table.exists():
         table.replace(versions.first_versions(stored))
-    warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages))
-    received = Warehouse(spark, table.annex().path)["valid_messages"]
-    arrived = received.upsert(feed.with_checksum(feed.valid_messages(messages).distinct()))
+    warehouse["quarantined_messages"].append_new(feed.invalid_messages(messages))
+    received, arrived = Warehouse.beside(table)["valid_messages"], feed.valid_messages(messages)
+    received.append_new(feed.with_checksum(arrived.distinct()))
     with scratch_scope():
-        originals = table.read().where("message_id IS NULL")
-        mentioned = (with_keys_in(rows, arrived, STAY_KEY) for rows in (originals, received.read()))
-        table.upsert(versions.stay_versions(*mentioned))
+        originals = table.lookup(arrived, STAY_KEY).where("message_id IS NULL")
+        table.upsert(versions.stay_versions(originals, received.lookup(arrived, STAY_KEY)))
     return table.read()
 
 
@@ -116,7 +130,5 @@ def load_admissions_export(
     With ``text_files``, ``data_dir`` is the folder of exported files itself. Bad lines are kept in
     ``quarantined_lines``.
     """
-    warehouse = Warehouse(spark, out_dir)
-    with staged(exports.parse_lines(read_export_lines(spark, data_dir, text_files))) as parsed:
-        warehouse["quarantined_lines"].replace(exports.rejected_lines(parsed))
-        return warehouse["admissions"].replace(exports.exported_stays(parsed))
+    lines = read_export_lines(spark, data_dir, text_files)
+    return admissions.load_export(Warehouse(spark, out_dir), lines)

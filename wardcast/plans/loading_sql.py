@@ -141,3 +141,11 @@ EXPORTED_STAYS = f"""
 SELECT {ADMISSION_COLUMNS} FROM {PARSED_LINES} WHERE fault IS NULL
 QUALIFY line_id = max(line_id) OVER (PARTITION BY patient_id, admission_date)
 """
+
+REQUESTED_STAYS = f"""
+SELECT patient_id, admission_date, age IS NOT NULL AS is_stored,
+    stay.* EXCLUDE (patient_id, admission_date)
+FROM (SELECT DISTINCT patient_id, admission_date FROM admission_feed)
+LEFT JOIN {STAYS} stay USING (patient_id, admission_date)
+WHERE patient_id IS NOT NULL AND admission_date IS NOT NULL
+"""

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.operators import reports, scores
 from wardcast.policy import AS_OF
-from wardcast.sources.inputs import read_admissions, read_scores
+from wardcast.sources.inputs import read_admissions, read_open_stays, read_scores
 from wardcast.sources.views import VIEWS, open_views
 
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored risk and rating of each open stay."""
-    return reports.risk_report(read_admissions(spark, data_dir))
+    return reports.risk_report(read_open_stays(spark, data_dir))
 
 
 def risk_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean risk of open stays, and its rating, for each year of age."""
-    return reports.risk_by_age(read_admissions(spark, data_dir))
+    return reports.risk_by_age(read_open_stays(spark, data_dir))
 
 
 def risk_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean risk of open stays, and its rating, for each postcode."""
-    return reports.risk_by_postcode(read_admissions(spark, data_dir))
+    return reports.risk_by_postcode(read_open_stays(spark, data_dir))
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_rollup_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ratings of open stays by postcode, district and area, and for the hospital."""
-    return reports.risk_rollup(read_admissions(spark, data_dir))
+    return reports.risk_rollup(read_open_stays(spark, data_dir))
 
 
 def top_risk_per_postcode(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """Draw up each postcode's list of the patients in hospital who are most likely to return."""
-    return reports.top_risk_per_postcode(read_admissions(spark, data_dir), top)
+    return reports.top_risk_per_postcode(read_open_stays(spark, data_dir), top)
 
 
 def risk_by_postcode_history(

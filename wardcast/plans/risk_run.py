@@ -11,16 +11,21 @@ from wardcast.model.explanation import explain_subjects
 from wardcast.model.store import ModelStore
 from wardcast.operators.feed import fingerprint
 from wardcast.operators.history import subject_features
-from wardcast.operators.reports import REPORTS, rated_open_stays
+from wardcast.operators.reports import rated_open_stays
 from wardcast.operators.skew import with_keys_in
 from wardcast.operators.stays import discharged_stays, open_stays
 from wardcast.parallel import together
 from wardcast.policy import AS_OF
 from wardcast.schema import DOUBLE, STAY_ID, STAY_KEY, STRING, columns, no_rows
-from wardcast.scratch import scratch_scope, staged
-from wardcast.sources.admissions import merge_messages, overwrite_admissions, working_copy
+from wardcast.scratch import scratch_scope
+from wardcast.sources.admissions import (
+    merge_messages,
+    overwrite_admissions,
+    working_copy,
+    write_reports,
+)
 from wardcast.sources.inputs import read_admissions, read_feed
-from wardcast.sources.warehouse import Warehouse
+from wardcast.sources.warehouse import OPEN, Warehouse
 
 _MODEL_RUN = columns(
     STAY_ID,
@@ -71,10 +76,8 @@ def end_to_end_risk_run(
     stays = admissions.read()
     if not scoring.has_risks_of(admissions, run) and not open_stays(stays).isEmpty():
         scoring.write_risks(admissions, *_fresh_scores(warehouse, stays, tune), run)
-    with staged(open_stays(admissions.read())) as in_hospital:
-        for name, report in REPORTS.items():
-            warehouse[name].replace(report(in_hospital))
-    return rated_open_stays(admissions.read())
+    write_reports(warehouse)
+    return rated_open_stays(admissions.read([OPEN]))
 
 
 def selected_model_risk_run(
@@ -105,7 +108,7 @@ def selected_model_risk_run(
         (F.max("baseline_risk") + F.sum("contribution")).alias("explained_risk"),
     )
     before = with_keys_in(given, scores, STAY_KEY).selectExpr(*STAY_KEY, "risk AS previous_risk")
-    scored = open_stays(table.read()).join(before, STAY_KEY, "left").join(explained, STAY_KEY)
+    scored = table.read([OPEN]).join(before, STAY_KEY, "left").join(explained, STAY_KEY)
     return scored.to(_MODEL_RUN).union(_unscored_rows(discharged_stays(table.read())))
 
 

@@ -5,17 +5,19 @@ make it run on instead. The outcome never depends on the order of the rows, on h
 into batches, or on stops along the way.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.model.scoring import train_on_stays
 from wardcast.model.store import ModelStore
-from wardcast.operators.stays import in_months_of
+from wardcast.policy import AS_OF
 from wardcast.schema import STAY_KEY
-from wardcast.sources.admissions import working_copy
-from wardcast.sources.inputs import read_admissions
+from wardcast.sources.admissions import applied_messages, working_copy
+from wardcast.sources.inputs import read_admissions, read_open_stays
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming import messages, scores, stays
+from wardcast.streaming import messages, outcomes, scores, stays
 from wardcast.streaming.runner import CATCH_UP, Pace, Stream
 
 FEED, SCORES = "admission_feed", "risk_scores"
@@ -41,14 +43,16 @@ def stream_upsert_admissions(
 ) -> DataFrame:
     """Apply ward messages to the admissions table as they come.
 
-    Returns the stays that the feed has reported, each with the id of the message that holds.
+    Returns the stays that have been reported, each with the id of the message that holds. The
+    stream's progress is kept with the table's load, so after a new load it starts from the top.
     """
-    stream = Stream("upsert", Warehouse(spark, out_dir), pace)
-    table = working_copy(stream.warehouse, data_dir)
-    stays.upsert_admissions(stream, stream.read(data_dir, FEED))
+    warehouse = Warehouse(spark, out_dir)
+    table = working_copy(warehouse, data_dir)
+    stream = Stream("upsert", Warehouse.beside(table), pace)
+    stays.upsert_admissions(stream, stream.read(data_dir, FEED), warehouse)
 
-    applied = stream.private["latest_messages"].read().select(*STAY_KEY, "message_id")
-    return in_months_of(table.read(), applied).join(applied, STAY_KEY)
+    applied = applied_messages(table).read().select(*STAY_KEY, "message_id")
+    return table.lookup(applied).join(applied, STAY_KEY)
 
 
 def stream_live_postcodes(
@@ -56,7 +60,7 @@ def stream_live_postcodes(
 ) -> DataFrame:
     """Track how many open stays, and how many open emergencies, each postcode has."""
     stream = Stream("census", Warehouse(spark, out_dir), pace)
-    stays.count_by_postcode(stream, stream.read(data_dir, FEED), read_admissions(spark, data_dir))
+    stays.count_by_postcode(stream, stream.read(data_dir, FEED), read_open_stays(spark, data_dir))
     return stream.warehouse["census_by_postcode"].read()
 
 
@@ -99,7 +103,7 @@ def stream_risk_by_postcode(
 ) -> DataFrame:
     """Track the mean risk and rating of each postcode's open stays as they are rescored."""
     stream = Stream("postcode_risk", Warehouse(spark, out_dir), pace)
-    stored = read_admissions(spark, data_dir)
+    stored = read_open_stays(spark, data_dir)
     scores.report_by_postcode(stream, stream.read(data_dir, SCORES), stored)
     return stream.warehouse["current_risk_by_postcode"].read()
 
@@ -120,3 +124,18 @@ def stream_unscored_admissions(
     stream = Stream("unscored", Warehouse(spark, out_dir), pace)
     scores.flag_unscored(stream, stream.read(data_dir, FEED), stream.read(data_dir, SCORES))
     return stream.warehouse["unscored_admissions"].read()
+
+
+def stream_score_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Track how each month's ratings turn out, as their 30 days of follow-up come to an end."""
+    stream = Stream("outcomes", Warehouse(spark, out_dir), pace)
+    sources = stream.read(data_dir, FEED), stream.read(data_dir, SCORES)
+    outcomes.track_outcomes(stream, *sources, read_admissions(spark, data_dir), as_of)
+    return stream.warehouse["score_outcomes"].read()

@@ -11,6 +11,7 @@ from wardcast.plans.common_sql import (
     VALID_MESSAGES,
     rag,
     with_history,
+    with_label,
 )
 
 _ARRIVALS = f"(SELECT * FROM {VALID_MESSAGES} WHERE discharge_date IS NULL)"
@@ -79,3 +80,22 @@ WHERE NOT EXISTS (
         AND isfinite(risk) AND scored_at BETWEEN sent_at AND sent_at + INTERVAL 48 HOUR
 )
 """
+
+SCORE_OUTCOMES = f"""
+WITH merged AS {STAYS_AFTER_FEED}, risks AS (
+    SELECT * FROM risk_scores WHERE isfinite(risk) AND risk BETWEEN 0 AND 1
+    QUALIFY row_number() OVER (
+        PARTITION BY patient_id, admission_date ORDER BY scored_at DESC, risk DESC) = 1
+), scored AS (
+    SELECT *, discharge_date IS NOT NULL AND admission_date + 30 <= (
+        SELECT greatest(max(sent_at)::DATE, DATE '2024-12-31') FROM {VALID_MESSAGES}
+    ) AS settled
+    FROM {with_label("merged", "merged")} JOIN risks USING (patient_id, admission_date)
+)
+SELECT date_trunc('month', admission_date)::DATE AS admission_month, {rag("risk")} AS rag,
+    count(*) FILTER (settled) AS n_settled, count(*) FILTER (NOT settled) AS n_pending,
+    count(*) FILTER (settled AND readmitted_30d = 1) AS n_readmitted,
+    avg(risk) FILTER (settled) AS mean_risk,
+    avg((risk - readmitted_30d) ** 2) FILTER (settled) AS brier_score
+FROM scored GROUP BY ALL
+"""

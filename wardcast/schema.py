@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,6 +20,7 @@ BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
+FRACTION = DecimalType(38, 22)
 INT = IntegerType()
 LONG = LongType()
 STRING = StringType()

@@ -1,5 +1,8 @@
 """A Spark session for the command line. The library itself works with any session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -13,3 +16,16 @@ def build_session(app_name: str = "wardcast") -> SparkSession:
         .config("spark.ui.enabled", False)
         .getOrCreate()
     )
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply those ``settings`` that the session leaves unset, for the length of the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

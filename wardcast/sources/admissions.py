@@ -5,20 +5,21 @@ that stops therefore leaves the table as it was, and can simply be repeated.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators import feed, scores
+from wardcast.operators import exports, feed, scores
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, ConstraintError
-from wardcast.operators.skew import with_keys_in
-from wardcast.operators.stays import in_months_of
+from wardcast.operators.reports import REPORTS
+from wardcast.operators.skew import last_per_key
 from wardcast.parallel import together
 from wardcast.schema import STAY_KEY
 from wardcast.scratch import materialise, scratch_scope, staged
 from wardcast.sources.inputs import read_admissions, trim_postcodes
 from wardcast.sources.table import Table
-from wardcast.sources.warehouse import Warehouse
+from wardcast.sources.warehouse import OPEN, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ def append_admissions(warehouse: Warehouse, stays: DataFrame) -> None:
     """Insert all of ``stays``, unscored unless they have a risk, or raise and insert none."""
     table = warehouse["admissions"]
     stays = trim_postcodes(stays if "risk" in stays.columns else _unscored(stays))
-    STAY_CONSTRAINTS.enforce(stays, stored=table.read())
+    STAY_CONSTRAINTS.enforce(stays, stored=table.lookup(stays))
     table.append(stays)
 
 
@@ -82,8 +83,8 @@ def insert_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     if table.has(tag):
         return
     is_refused = F.col("reason").isNotNull()
-    with staged(feed.vet_inserts(in_months_of(table.read(), messages), messages)) as vetted:
-        warehouse["quarantined_messages"].upsert(vetted.where(is_refused))
+    with staged(feed.vet_inserts(table.lookup(messages), messages)) as vetted:
+        warehouse["quarantined_messages"].append_new(vetted.where(is_refused))
         table.append(_unscored(vetted.where(~is_refused)), tag)
 
 
@@ -93,26 +94,44 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None =
     latest, _ = together(
         warehouse.spark,
         lambda: remember_latest(table, messages, tag),
-        lambda: warehouse["quarantined_messages"].upsert(feed.invalid_messages(messages), tag),
+        lambda: warehouse["quarantined_messages"].append_new(feed.invalid_messages(messages), tag),
     )
-    changes = feed.changed_stays(in_months_of(table.read(), latest), latest)
-    return table.upsert(changes, tag, notes=["merge_action"])
+    return table.upsert(feed.changed_stays(table.lookup(latest), latest), tag)
 
 
 def applied_messages(table: Table) -> Table:
-    """The latest message about each stay since ``table`` was loaded. A new load forgets them."""
-    return Warehouse(table.folder.spark, table.annex().path)["latest_messages"]
+    """The latest message about each stay since ``table`` was loaded, by whichever job it came."""
+    return Warehouse.beside(table)["latest_messages"]
 
 
 def remember_latest(table: Table, messages: DataFrame, tag: str | None = None) -> DataFrame:
-    """Note and return the message that now holds for each stay that ``messages`` mention.
+    """Note and return the message that now holds for each stay that ``messages`` mention."""
+    valid = feed.valid_messages(messages)
+    return keep_latest(applied_messages(table), valid, feed.SENDING_ORDER, tag)
 
-    It may be from an earlier feed, so that a delayed message cannot undo a newer one.
+
+def keep_latest(table: Table, rows: DataFrame, order: Sequence[str], tag: str | None) -> DataFrame:
+    """Store and return the last row by ``order`` for each key in ``rows``.
+
+    It may be one that is stored already, so that a delayed row cannot undo a newer one.
     """
-    applied = applied_messages(table)
-    if applied.exists():
-        messages = messages.unionByName(with_keys_in(applied.read(), messages, STAY_KEY))
-    return applied.upsert(feed.latest_messages(messages), tag)
+    contenders = rows.select(table.schema.names).union(table.lookup(rows))
+    return table.upsert(last_per_key(contenders, table.key, order), tag)
+
+
+def look_up_stays(table: Table, requests: DataFrame) -> DataFrame:
+    """For each distinct whole key in ``requests``, ``is_stored`` and the stored values, if any."""
+    keys = requests.select(STAY_KEY).dropna()
+    found = table.lookup(keys).withColumn("is_stored", F.lit(True))
+    answers = keys.distinct().join(found, STAY_KEY, "left").fillna({"is_stored": False})
+    return answers.select(*STAY_KEY, "is_stored", *table.schema.names[len(STAY_KEY) :])
+
+
+def load_export(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Make the good ``lines`` of a text export the whole table, and quarantine the others."""
+    with staged(exports.parse_lines(lines)) as parsed:
+        warehouse["quarantined_lines"].replace(exports.rejected_lines(parsed))
+        return warehouse["admissions"].replace(exports.exported_stays(parsed))
 
 
 def write_back_risk(warehouse: Warehouse, raw_scores: DataFrame) -> None:
@@ -133,7 +152,14 @@ def vet_scores(warehouse: Warehouse, raw_scores: DataFrame) -> DataFrame:
 
 def store_risks(table: Table, latest: DataFrame) -> None:
     """Give the stays the risks in ``latest``, which has at most one for each."""
-    table.upsert(scores.rescored_stays(in_months_of(table.read(), latest), latest), in_place=True)
+    table.upsert(scores.rescored_stays(table.lookup(latest), latest), in_place=True)
+
+
+def write_reports(warehouse: Warehouse) -> None:
+    """Write the three reports on the patients in hospital, from their risks as stored."""
+    in_hospital = warehouse["admissions"].read([OPEN])
+    for name, report in REPORTS.items():
+        warehouse[name].replace(report(in_hospital))
 
 
 def _clear(table: Table) -> None:

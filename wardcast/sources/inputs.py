@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast import schema
+from wardcast.operators.stays import open_stays
 from wardcast.sources.text_files import read_text_lines
-from wardcast.sources.warehouse import Warehouse
+from wardcast.sources.warehouse import OPEN, Warehouse
 
 INPUT_SCHEMAS = {
     "admissions": schema.ADMISSIONS,
@@ -29,6 +30,12 @@ def read_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintained.read() if maintained.exists() else _read(spark, data_dir, "admissions")
 
 
+def read_open_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open ones among :func:`read_admissions`. A written table keeps them in one partition."""
+    table = Warehouse(spark, data_dir)["admissions"]
+    return open_stays(table.read([OPEN]) if table.exists() else read_admissions(spark, data_dir))
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "admission_feed")
 

@@ -1,51 +1,44 @@
-"""A Parquet table that changes in whole steps.
+"""A Parquet table whose partitions are written in numbered versions.
 
-Overwriting Parquet in place destroys the old rows before the new ones exist, and cannot update a
-few rows without rewriting all. Here every write instead goes to a new numbered folder, a *commit*::
+Overwriting Parquet in place destroys the old rows before the new ones exist. Here every write goes
+to a new folder instead, a *commit*::
 
-    admissions/00000001-replace/        all rows
-    admissions/00000002-append/         further rows
-    admissions/00000003-upsert-<tag>/   rows that replace or delete those with their key
-    admissions/00000004-upserts-2/      the changes from commit 2 on, gathered in one folder
-    admissions/00000005-compact/        all rows again, of the partitions that it has
+    admissions/commit=00000001-replace/part=2024-03/     every partition
+    admissions/commit=00000002-append/part=2024-03/      further rows
+    admissions/commit=00000003-upsert-<tag>/part=open/   the partitions that changed, in full
 
 A commit counts once its ``_SUCCESS`` marker is there, so a stopped or refused write changes
-nothing. Readers lay each partition's changes over its last full copy; a partition without any is
-just scanned. Nothing is ever removed, so a DataFrame keeps showing the table as it was when it was
-read. A table has one writer at a time.
+nothing. Reading is one plain scan of each partition's newest folders, with ``part`` as a column
+that Spark discovers and prunes by. Nothing is ever removed, so a DataFrame keeps showing the table
+as it was when it was read. A table has one writer at a time.
 """
 
+import hashlib
 import logging
-import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.filesystem import Folder
-from wardcast.operators.skew import last_per_key
-from wardcast.schema import BOOLEAN, LONG, STRING, columns, no_rows
+from wardcast.operators.skew import with_keys_in, without_keys_in
+from wardcast.schema import STRING, columns, no_rows
+from wardcast.scratch import materialise
+from wardcast.session import defaults
 
 log = logging.getLogger(__name__)
 
-REPLACE, COMPACT = FULL_COPIES = "replace", "compact"
-APPEND, UPSERT = "append", "upsert"
-APPENDS, UPSERTS = GATHERINGS = "appends", "upserts"
+REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
+# Up to this many keys are also looked up by value, which lets Parquet skip most pages of a file.
+FEW_KEYS = 200
 
-# A table is tidied once this many commits of changes are pending. Older rows are only ever written
-# again along with at least this share of newer bytes, so the cost is in proportion to the changes.
-COMPACTION_COMMITS = 8
-COMPACTION_SHARE = 0.2
+_COMMIT_NAME = re.compile(r"commit=(?P<number>\d{8})-(?P<kind>[a-z]+)(-(?P<tag>[\w.-]+))?")
 
-_COMMIT_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(-(?P<tag>[\w.-]+))?")
-
-# For each session, its view names and the locations of the tables that they stand for.
-_exposed: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+Audit = Callable[[DataFrame], None]
 
 
 class Commit(NamedTuple):
@@ -56,19 +49,14 @@ class Commit(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """SQL for a row's partition and, if rows can move, for the other one that its key may be in."""
+    """SQL for a row's partition and, if its key alone does not fix that, for all it may be in."""
 
     home: str
-    former: str | None = None
-
-
-# What makes up one partition, oldest first. The folders are that partition's within the commits.
-Layers = list[Commit]
-Audit = Callable[[DataFrame], None]
+    places: Sequence[str] = ()
 
 
 class Table:
-    """The table in ``folder``. Only :meth:`upsert` needs a ``key``.
+    """The table in ``folder``, with files sorted by ``order``. Replacing needs no ``key``.
 
     Each write may carry a ``tag`` that names the piece of work. A write is skipped if the table
     already :meth:`has` its tag, which makes it safe to repeat after a stop.
@@ -87,8 +75,7 @@ class Table:
         self.key = list(key)
         self.order = list(order)
         self.partitioning = partitioning
-        self._home = partitioning.home if partitioning else "''"
-        self._listed: dict[int, dict[str, Commit]] = {}
+        self._parts_of: dict[int, list[str]] = {}
 
     def exists(self) -> bool:
         return any(map(self._is_complete, self._newest_first()))
@@ -100,7 +87,7 @@ class Table:
     def last_tagged(self, pattern: str) -> Commit | None:
         """The newest commit whose tag matches ``pattern``, unless the table was replaced since."""
         for commit in self._newest_first():
-            matches = commit.kind not in GATHERINGS and re.fullmatch(pattern, commit.tag or "")
+            matches = re.fullmatch(pattern, commit.tag or "")
             if (matches or commit.kind == REPLACE) and self._is_complete(commit):
                 return commit if matches else None
         return None
@@ -109,28 +96,42 @@ class Table:
         """A place for what only holds until the table is next replaced, when another takes over."""
         loads = (commit for commit in self._newest_first() if commit.kind == REPLACE)
         last_load = next((commit.number for commit in loads if self._is_complete(commit)), 0)
-        # The load's own folder may have been cleared away since it was compacted.
+        # The load's own folder may have been cleared away since it was superseded.
         return self.folder / max([f"annex-{last_load:08d}", *self.folder.names("annex-")])
 
-    def read(self, note: str | None = None) -> DataFrame:
-        """The current rows; none if the table has never been written.
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions; none if the table was never written."""
+        return self._current_rows(parts).select(self.schema.names)
 
-        ``note`` adds that one of the last upsert's notes, which is null on all other rows.
-        """
-        if note is None:
-            return self._merged(self._layers().values(), self.schema).select(self.schema.names)
-        last = next((c.number for c in self._newest_first() if self._is_complete(c)), 0)
-        rows = self._merged(self._layers().values(), columns(self.schema, **{note: STRING}))
-        own = F.when(F.col("_commit") == last, F.col(note))
-        return rows.select(*self.schema.names, own.alias(note))
+    def locate(self, keys: DataFrame, at_home: bool = False) -> tuple[set[str] | None, int]:
+        """The partitions in which ``keys`` can lie, and how many rows they have."""
+        if not self.partitioning:
+            return None, keys.count()
+        home, places = self.partitioning
+        places = [home] if at_home or not places else places
+        counts = keys.groupBy(*map(F.expr, places)).count().collect()
+        return {part for *parts, _ in counts for part in parts}, sum(n for *_, n in counts)
 
-    def expose(self, name: str) -> None:
-        """Let SQL read the table under ``name``, as it stands after each write by this application.
+    def lookup(self, keys: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key, or a leading part of it, is in ``keys``.
 
-        As with Spark's own tables, writes by others show once it is exposed again.
+        Only the partitions in which they can lie are read.
         """
-        self.read().createOrReplaceTempView(name)
-        _exposed.setdefault(self.folder.spark, {})[name] = self.folder.location()
+        if not self.exists():
+            return self.read()
+        parts, n_keys = self.locate(keys)
+        rows, key = self.read(parts), key or self.key
+        if n_keys <= FEW_KEYS and self.order[:1] == key[:1]:
+            rows = rows.where(F.col(key[0]).isin({value for (value,) in keys[key[:1]].collect()}))
+        return with_keys_in(rows, keys, key, n_keys)
+
+    def share(self) -> str:
+        """The name of a view by which every session of the application sees each write at once.
+
+        As with Spark's own tables, writes by other applications show once it is shared again.
+        """
+        self._current_rows().createOrReplaceGlobalTempView(self._view_name())
+        return f"global_temp.{self._view_name()}"
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, audit: Audit | None = None
@@ -139,148 +140,101 @@ class Table:
 
         ``audit`` gets the written rows before any reader does. If it raises, none ever sees them.
         """
-        commit = self._commit(REPLACE, _conform(rows, self.schema), tag, (), audit)
-        return self._written(commit, self.schema)
+        return self._written(self._commit(REPLACE, rows, tag, (), audit))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add ``rows``, whose keys the caller knows to be new, and return them as written."""
-        return self._change(APPEND, self._as_change(rows, self.schema), tag, self.schema)
+        """Add ``rows`` without reading or rewriting any, and return them as written."""
+        return self._written(self._commit(APPEND, rows, tag))
+
+    def append_new(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add those of the ``rows`` whose key is not stored yet."""
+        new = without_keys_in(rows, self.lookup(rows), self.key) if self.exists() else rows
+        self._commit(APPEND, new, tag)
 
     def upsert(
         self,
         rows: DataFrame,
         tag: str | None = None,
         delete: DataFrame | None = None,
-        notes: Sequence[str] = (),
         in_place: bool = False,
     ) -> DataFrame:
         """Replace or add ``rows`` by key and drop the keys in ``delete``. No key may come twice.
 
-        Returns ``rows`` as written. ``notes`` names further columns of theirs, which are kept in
-        the commit as a record of the change without becoming part of the table. ``in_place``
-        promises that no row changes its partition, so that no other one is touched.
+        Writes a new version of each partition that can hold one of the keys; ``in_place`` promises
+        that no row changes its partition. Returns ``rows``, which are computed only once.
         """
         if not self.key:
             raise ValueError(f"The table {self.folder.path} has no key.")
-        schema = columns(self.schema, **{name: rows.schema[name].dataType for name in notes})
-        change = self._as_change(rows, schema, delete)
-        if self.partitioning and self.partitioning.former and not in_place:
-            places = f"stack(2, _deleted, _home, true, {self.partitioning.former})"
-            change = change.selectExpr(*schema.names, f"{places} AS (_deleted, _home)")
-        return self._change(UPSERT, change, tag, schema)
-
-    def compact(self, least_share: float = 0) -> None:
-        """Write a full copy of each partition whose changes have ``least_share`` of its bytes.
-
-        Reading it is then a plain scan. Files are sorted by ``order``, so Parquet can skip pages.
-        """
-        due = {
-            part: layers
-            for part, layers in self._layers().items()
-            if (changes := _changes(layers))
-            and _size(changes) >= least_share * _size(layers[: -len(changes)])
-        }
-        if due:
-            rows = self._merged(due.values(), self.schema).select(self.schema.names)
-            self._commit(COMPACT, rows, None, due)
+        change = rows.selectExpr("*", "true AS _stays")
+        if delete is not None:
+            change = change.unionByName(delete.select(self.key), allowMissingColumns=True)
+        change = materialise(change)
+        parts, n_keys = self.locate(change, in_place)
+        untouched = without_keys_in(self.read(parts), change, self.key, n_keys)
+        rows = change.where("_stays").drop("_stays")
+        self._commit(UPSERT, untouched.union(rows.select(self.schema.names)), tag, parts or ())
+        return rows
+
+    def compact(
+        self, most_folders: int = 1, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite the partitions that appends have spread over more than ``most_folders``."""
+        if due := [part for part, own in self._current().items() if len(own) > most_folders]:
+            self._commit(COMPACT, merge(self.read(due)) if merge else self.read(due), None, due)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. Their owner may remove them between jobs."""
-        current = [layer for layers in self._layers().values() for layer in layers]
-        needed = {self.annex().path, *(layer.folder.path for layer in current)}
-        oldest = min((layer.number for layer in current), default=0)
+        current = self._current()
+        oldest = min((commits[-1].number for commits in current.values()), default=0)
         unused = [self.folder / name for name in self.folder.names("annex-")]
         for commit in self._newest_first():
             if commit.number < oldest:
                 unused.append(commit.folder)
             elif self._is_complete(commit):
-                unused += [layer.folder for layer in self._listed[commit.number].values()]
-        return [folder.path for folder in unused if folder.path not in needed]
-
-    def _as_change(
-        self, rows: DataFrame, schema: StructType, delete: DataFrame | None = None
-    ) -> DataFrame:
-        change = _conform(rows, schema).selectExpr("*", "false AS _deleted")
-        if delete is not None:
-            deletions = delete.selectExpr(*self.key, "true AS _deleted")
-            change = change.unionByName(deletions, allowMissingColumns=True)
-        return change.selectExpr("*", f"{self._home} AS _home")
-
-    def _change(self, kind: str, rows: DataFrame, tag: str | None, schema: StructType) -> DataFrame:
-        if self._is_untidy():
-            self.compact(COMPACTION_SHARE)
-            if self._is_untidy():
-                self._gather_changes()
-        written = self._written(self._commit(kind, rows, tag), columns(schema, _deleted=BOOLEAN))
-        return written.where("NOT _deleted").drop("_deleted")
-
-    def _pending(self) -> Layers:
-        return [layer for layers in self._layers().values() for layer in _changes(layers)]
-
-    def _is_untidy(self) -> bool:
-        return len({layer.number for layer in self._pending()}) >= COMPACTION_COMMITS
-
-    def _gather_changes(self) -> None:
-        """Put the newest commits of changes into one, going back until a far larger one."""
-        pending, sizes = self._pending(), Counter()
-        for layer in pending:
-            sizes[layer.number] += layer.folder.size()
-        chosen = []
-        for number in sorted(sizes, reverse=True):
-            if len(chosen) > 1 and sum(map(sizes.get, chosen)) < COMPACTION_SHARE * sizes[number]:
-                break
-            chosen.append(number)
-        layers = [layer for layer in pending if layer.number in chosen]
-        first = str(min(int(c.tag) if c.kind in GATHERINGS else c.number for c in layers))
-        if _has_upsert(layers):
-            self._commit(UPSERTS, self._newest_changes(layers, self.schema), first)
-        else:
-            self._commit(APPENDS, self._scan(layers, _as_stored(self.schema)), first)
+                parts = self._parts_of[commit.number]
+                old = (p for p in parts if not current[p] or commit.number < current[p][-1].number)
+                unused += [self._folder_of(commit, part) for part in old]
+        annex = self.annex().path
+        return [folder.path for folder in unused if folder.path != annex]
 
     def _commit(
         self,
         kind: str,
         rows: DataFrame,
-        tag: str | None = None,
-        parts: Iterable[str] = (),
+        tag: str | None,
+        parts: Collection[str] = (),
         audit: Audit | None = None,
     ) -> Commit:
         """The commit gets the partitions ``parts`` even if no row is left in them."""
-        if tag and kind not in GATHERINGS and (done := self.last_tagged(re.escape(tag))):
+        if tag and (done := self.last_tagged(re.escape(tag))):
             return done
         number = max((commit.number for commit in self._newest_first()), default=0) + 1
-        name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        name = f"commit={number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A tag consists of letters, digits, '_', '.' and '-', not {tag!r}.")
-        if kind not in FULL_COPIES:
-            rows = rows.withColumn("_commit", F.lit(number).cast("long"))
-        by = ["part"] if self.partitioning else []
-        if by:
-            part = F.expr(self._home if kind in FULL_COPIES else "_home")
-            rows = rows.withColumn("part", part).hint("rebalance", "part")
-        if self.order and kind not in (APPEND, UPSERT):
+        commit = Commit(number, kind, tag, self.folder / name)
+
+        # Selecting first makes a missing column an error instead of null.
+        rows, by = rows.select(self.schema.names).to(self.schema), []
+        if self.partitioning:
+            rows = rows.withColumn("part", F.expr(self.partitioning.home)).hint("rebalance", "part")
+            by = ["part"]
+        if self.order:
             rows = rows.sortWithinPartitions(*by, *self.order)
-
-        target = self.folder / name
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(commit.folder.path, partitionBy=by or None)
         for part in parts:
-            (target / part).create()
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not audit)
-        writer.parquet(target.path, "append" if parts else "errorifexists", by or None)
-        commit = Commit(number, kind, tag, target)
+            self._folder_of(commit, part).create()
         if audit:
-            audit(self._written(commit, self.schema))
-            target.mark_complete()
-        log.info("Committed %s", target.path)
-        self._refresh_views()
+            audit(self._written(commit))
+        commit.folder.mark_complete()
+        log.info("Committed %s", commit.folder.path)
+        if self.folder.spark.catalog.tableExists(f"global_temp.{self._view_name()}"):
+            self.share()
         return commit
 
-    def _refresh_views(self) -> None:
-        for session, names in list(_exposed.items()):
-            is_alive = session.sparkContext is self.folder.spark.sparkContext
-            for name, location in list(names.items()):
-                if is_alive and location == self.folder.location():
-                    layout = self.schema, self.key, self.order, self.partitioning
-                    Table(Folder(session, location), *layout).expose(name)
+    def _view_name(self) -> str:
+        return f"table_{hashlib.sha256(self.folder.location().encode()).hexdigest()}"
 
     def _newest_first(self) -> list[Commit]:
         """All commits that were begun, whether or not they are complete."""
@@ -289,86 +243,40 @@ class Table:
 
     def _is_complete(self, commit: Commit) -> bool:
         """A complete commit never changes, so its partitions are noted and not listed again."""
-        if commit.number not in self._listed and commit.folder.is_complete():
-            parts = commit.folder.names("part=") if self.partitioning else [""]
-            layers = {part: commit._replace(folder=commit.folder / part) for part in parts}
-            self._listed[commit.number] = layers
-        return commit.number in self._listed
-
-    def _layers(self) -> dict[str, Layers]:
-        """For each partition, its last full copy and the changes since."""
-        layers, gathered_from = defaultdict(list), math.inf
-        for commit in self._newest_first():
-            is_gathered = commit.number >= gathered_from and commit.kind not in FULL_COPIES
-            if is_gathered or not self._is_complete(commit):
-                continue
-            for part, layer in self._listed[commit.number].items():
-                if not layers[part] or layers[part][0].kind != COMPACT:
-                    layers[part].insert(0, layer)
-            if commit.kind in GATHERINGS:
-                gathered_from = int(commit.tag)
-            elif commit.kind == REPLACE or (commit.kind == COMPACT and not self.partitioning):
+        if commit.number not in self._parts_of and commit.folder.is_complete():
+            names = commit.folder.names("part=") if self.partitioning else [""]
+            self._parts_of[commit.number] = [name.removeprefix("part=") for name in names]
+        return commit.number in self._parts_of
+
+    def _current(self) -> dict[str, list[Commit]]:
+        """For each partition, newest first, its appends and the version that they add to."""
+        current = defaultdict(list)
+        for commit in filter(self._is_complete, self._newest_first()):
+            for part in self._parts_of[commit.number]:
+                if not current[part] or current[part][-1].kind == APPEND:
+                    current[part].append(commit)
+            if commit.kind == REPLACE:
                 break
-        return layers
-
-    def _merged(self, partitions: Collection[Layers], schema: StructType) -> DataFrame:
-        plain, overlaid, changes = [], [], []
-        for layers in partitions:
-            split = next((n for n, layer in enumerate(layers) if _has_upsert([layer])), len(layers))
-            (overlaid if layers[split:] else plain).extend(layers[:split])
-            changes += layers[split:]
-        stored, key = _as_stored(schema), [*self.key, "_home"]
-        rows = self._scan(plain, stored)
-        if not changes:
-            return rows
-        untouched = (
-            self._scan(overlaid, stored)
-            .withColumn("_home", F.expr(self._home))
-            .join(self._scan(changes, stored).select(key), key, "left_anti")
-        )
-        newest = self._newest_changes(changes, schema).where("NOT _deleted")
-        return rows.unionByName(newest).unionByName(untouched)
-
-    def _newest_changes(self, layers: Layers, schema: StructType) -> DataFrame:
-        changes = self._scan(layers, _as_stored(schema))
-        if len({layer.number for layer in layers}) == 1:
-            return changes
-        return last_per_key(changes, [*self.key, "_home"], ["_commit"])
-
-    def _written(self, commit: Commit, schema: StructType) -> DataFrame:
-        return self._scan([commit], schema).select(schema.names)
-
-    def _scan(self, layers: Layers, schema: StructType) -> DataFrame:
-        spark = self.folder.spark
-        if not layers:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(
-            *(layer.folder.path for layer in layers), recursiveFileLookup=True
-        )
-
-
-def withdraw(spark: SparkSession, name: str) -> None:
-    """Stop keeping the view ``name`` current, for it to be used otherwise."""
-    _exposed.get(spark, {}).pop(name, None)
+        return current
 
+    def _current_rows(self, parts: Collection[str] | None = None) -> DataFrame:
+        # Spark would prune the other folders too, but only after listing their files.
+        wanted = {p: own for p, own in self._current().items() if parts is None or p in parts}
+        rows = self._scan([self._folder_of(c, part) for part, own in wanted.items() for c in own])
+        return rows.where(F.col("part").isin(*parts)) if parts and self.partitioning else rows
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Order and cast the columns. Selecting first makes a missing one an error instead of null."""
-    return rows.selectExpr(*schema.names).to(schema)
+    def _folder_of(self, commit: Commit, part: str) -> Folder:
+        return commit.folder / f"part={part}" if self.partitioning else commit.folder
 
+    def _written(self, commit: Commit) -> DataFrame:
+        return self._scan([commit.folder]).select(self.schema.names)
 
-def _as_stored(schema: StructType) -> StructType:
-    """With the bookkeeping of a change, which reads as null from a full copy."""
-    return columns(schema, _deleted=BOOLEAN, _home=STRING, _commit=LONG)
-
-
-def _changes(layers: Layers) -> Layers:
-    return [layer for layer in layers if layer.kind not in FULL_COPIES]
-
-
-def _has_upsert(layers: Layers) -> bool:
-    return any(layer.kind in (UPSERT, UPSERTS) for layer in layers)
-
-
-def _size(layers: Layers) -> int:
-    return sum(layer.folder.size() for layer in layers)
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        spark, schema = self.folder.spark, columns(self.schema, commit=STRING, part=STRING)
+        if not folders:
+            return no_rows(spark, schema)
+        # Spark would otherwise start a task for every single folder that it lists.
+        tasks = spark.sparkContext.defaultParallelism
+        with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            reader = spark.read.schema(schema).option("basePath", self.folder.path)
+            return reader.parquet(*(folder.path for folder in folders))

@@ -1,8 +1,9 @@
 """The feature and report views that analysts query with SQL.
 
 Spark fixes the files behind a view that is made from a DataFrame, but looks up the names in a view
-that is made from SQL at every query. These are therefore SQL over the one name ``stored_stays``,
-and show whatever that stands for when they are read. Defining them runs no job and writes nothing.
+that is made from SQL at every query. These are therefore SQL over ``stored_stays`` and its part
+``open_stays``, and show whatever those stand for when they are read. For a written table that is a
+view in Spark's global temporary database, which each write renews. Defining them reads no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,12 @@ from wardcast.operators.sampling import sample_draw_sql
 from wardcast.policy import TRAINING_ROWS_PER_CLASS
 from wardcast.schema import FEATURES, LABEL, STAY_KEY
 from wardcast.sources.inputs import read_admissions
-from wardcast.sources.table import Table, withdraw
-from wardcast.sources.warehouse import Warehouse
+from wardcast.sources.table import Table
+from wardcast.sources.warehouse import OPEN, Warehouse
 
 STORED_STAYS = "stored_stays"
 
-_OPEN = f"{STORED_STAYS} WHERE discharge_date IS NULL"
+_OPEN = "open_stays"
 _FEATURES = ", ".join(FEATURES.names)
 _HISTORY = ", ".join(f"{sql} AS {name}" for name, sql in HISTORY_SQL.items())
 
@@ -57,17 +58,26 @@ VIEWS = {
 def register_views(stays: DataFrame | Table) -> None:
     """Publish every view over ``stays`` in their session, replacing any of the same name.
 
-    Over a written table the views follow its loads, merges and write-backs.
+    Over a written table the views follow its loads, merges and write-backs. The application's other
+    sessions then find them too, as ``global_temp.<name>``.
     """
     if isinstance(stays, Table):
-        spark = stays.folder.spark
-        stays.expose(STORED_STAYS)
+        spark, shared = stays.folder.spark, stays.share()
+        everything = f"SELECT {', '.join(stays.schema.names)} FROM {shared}"
+        bases = {STORED_STAYS: everything, _OPEN: f"{everything} WHERE part = '{OPEN}'"}
+        definitions = ", ".join(f"{name} AS ({query})" for name, query in bases.items())
+        for name, query in VIEWS.items():
+            _define(spark, name, f"WITH {definitions} SELECT * FROM ({query})", "GLOBAL TEMPORARY")
     else:
         spark = stays.sparkSession
-        withdraw(spark, STORED_STAYS)
+        bases = {_OPEN: f"SELECT * FROM {STORED_STAYS} WHERE discharge_date IS NULL"}
         stays.createOrReplaceTempView(STORED_STAYS)
-    for name, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    for name, query in (bases | VIEWS).items():
+        _define(spark, name, query, "TEMPORARY")
+
+
+def _define(spark: SparkSession, name: str, query: str, scope: str) -> None:
+    spark.sql(f"CREATE OR REPLACE {scope} VIEW {name} AS {query}")
 
 
 def open_views(spark: SparkSession, data_dir: str) -> None:

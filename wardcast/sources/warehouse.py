@@ -1,8 +1,10 @@
 """The tables that jobs write, each in a folder of its own name under one root."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from wardcast.filesystem import Folder
+from wardcast.functions.exact_sums import UNITS
 from wardcast.schema import (
     ADMISSION_FEED,
     ADMISSIONS,
@@ -13,6 +15,7 @@ from wardcast.schema import (
     EXPLANATION,
     EXPORT_LINES,
     FEATURES,
+    FRACTION,
     HISTORY,
     INT,
     LEADERBOARD,
@@ -32,40 +35,58 @@ from wardcast.sources.table import Partitioning, Table
 _MESSAGE_ID = columns(message_id=LONG)
 _MESSAGE_KEY = ["message_id"]
 _CHECKED_MESSAGE = columns(ADMISSION_FEED, checksum=LONG)
+_REFUSED_MESSAGE = columns(_CHECKED_MESSAGE, reason=STRING)
 _VERSION_KEY = [*STAY_KEY, "version_no"]
 _RUN = columns(run_date=DATE)
 _RATING = columns(risk_percent=STRING, rag=STRING)
 
-# Stays are filed by month of admission, except that the archive, which seldom changes, is filed by
-# year. Written tables depend on this rule, so they must be loaded again if it is altered.
-_PERIOD = """CASE WHEN admission_date >= DATE '2024-01-01' THEN date_format(admission_date, 'y-MM')
-    ELSE string(year(admission_date)) END"""
+OPEN = "open"
+# Tables of the patients in hospital lie nearly all in one month, so they are filed by patient.
+PATIENT_GROUPS = 16
+
+
+def _monthly(column: str) -> Partitioning:
+    return Partitioning(f"nvl(left(string({column}), 7), 'undated')")
+
+
+# The order within files and the partitioning. Written tables must be loaded again if these change.
+_MONTH = _monthly("admission_date").home
+_BY_ADMISSION = (["patient_id"], _monthly("admission_date"))
+_BY_SENDING = (_MESSAGE_KEY, _monthly("sent_at"))
+_BY_PATIENT = (["patient_id"], Partitioning(f"string(pmod(hash(patient_id), {PATIENT_GROUPS}))"))
 # Open stays get a new risk every night, however old they are, so they are filed apart.
-_OPEN_OR_PERIOD = Partitioning(
-    home=f"nvl2(discharge_date, {_PERIOD}, 'open')",
-    former=f"nvl2(discharge_date, 'open', {_PERIOD})",
-)
+_OPEN_OR_MONTH = Partitioning(f"nvl2(discharge_date, {_MONTH}, '{OPEN}')", [_MONTH, f"'{OPEN}'"])
+
+
+def _running_totals(name: str, group: StructType, **measures: DataType) -> dict[str, tuple]:
+    others = StructType([field for field in group if field.name not in STAY_KEY])
+    return {
+        f"{name}_ledger": (columns(STAY_ID, others, **measures), STAY_KEY, *_BY_PATIENT),
+        f"{name}_totals": (columns(group, **measures), group.names),
+    }
+
 
 # Name: schema, key and, optionally, the order within files and the partitioning.
 TABLES = {
-    "admissions": (ADMISSIONS, STAY_KEY, ["patient_id"], _OPEN_OR_PERIOD),
-    "stay_versions": (STAY_VERSIONS, _VERSION_KEY, _VERSION_KEY, Partitioning(_PERIOD)),
+    "admissions": (ADMISSIONS, STAY_KEY, ["patient_id"], _OPEN_OR_MONTH),
+    "stay_versions": (STAY_VERSIONS, _VERSION_KEY, *_BY_ADMISSION),
     "score_history": (
         columns(_RUN, FEATURES, previous_risk=DOUBLE, risk=DOUBLE, model_id=STRING),
         ["run_date", *STAY_KEY],
     ),
     # Messages, and input that was set aside.
-    "clean_messages": (ADMISSION_FEED, _MESSAGE_KEY),
-    "valid_messages": (_CHECKED_MESSAGE, MESSAGE_IDENTITY),
-    "latest_messages": (ADMISSION_FEED, STAY_KEY, ["admission_date"]),
-    "quarantined_messages": (columns(_CHECKED_MESSAGE, reason=STRING), MESSAGE_IDENTITY),
+    "clean_messages": (ADMISSION_FEED, _MESSAGE_KEY, *_BY_SENDING),
+    "valid_messages": (_CHECKED_MESSAGE, MESSAGE_IDENTITY, *_BY_ADMISSION),
+    "latest_messages": (ADMISSION_FEED, STAY_KEY, *_BY_ADMISSION),
+    "latest_scores": (RISK_SCORES, STAY_KEY, *_BY_ADMISSION),
+    "quarantined_messages": (_REFUSED_MESSAGE, MESSAGE_IDENTITY, *_BY_SENDING),
     "quarantined_stays": (columns(ADMISSIONS, reason=STRING), []),
     "quarantined_scores": (columns(RISK_SCORES, reason=STRING), []),
     "quarantined_lines": (columns(EXPORT_LINES, reason=STRING, column_name=STRING), ["line_id"]),
     # Features.
     "stay_history": (FEATURES, STAY_KEY),
-    "subject_features": (FEATURES, STAY_KEY),
-    "labelled_history": (columns(STAY_ID, HISTORY, readmitted_30d=INT), STAY_KEY),
+    "subject_features": (FEATURES, STAY_KEY, *_BY_PATIENT),
+    "labelled_history": (columns(STAY_ID, HISTORY, readmitted_30d=INT), STAY_KEY, *_BY_ADMISSION),
     "training_candidates": (columns(FEATURES, readmitted_30d=INT), STAY_KEY),
     "postcode_vocabulary": (columns(postcode=STRING, n_stays=LONG), ["postcode"]),
     # Kept with each saved model.
@@ -80,17 +101,38 @@ TABLES = {
         ["postcode", "admission_year"],
     ),
     # Kept current by streams.
-    "census": (columns(STAY_ID, postcode=STRING, is_emergency=BOOLEAN), STAY_KEY),
+    **_running_totals("census", columns(postcode=STRING), n_open=LONG, n_emergency=LONG),
+    **_running_totals(
+        "risk",
+        columns(postcode=STRING, scale=INT),
+        n_open=LONG,
+        n_rescored=LONG,
+        n_risks=LONG,
+        units=UNITS,
+    ),
+    **_running_totals(
+        "outcome",
+        columns(admission_date=DATE, rag=STRING, is_discharged=BOOLEAN),
+        n_stays=LONG,
+        n_readmitted=LONG,
+        risk=FRACTION,
+        squared_error=FRACTION,
+    ),
+    "clock": (columns(today=DATE), []),
+    "score_outcomes": (
+        columns(
+            columns(admission_month=DATE, rag=STRING, n_settled=LONG, n_pending=LONG),
+            columns(n_readmitted=LONG, mean_risk=DOUBLE, brier_score=DOUBLE),
+        ),
+        ["admission_month", "rag"],
+    ),
     "census_by_postcode": (columns(postcode=STRING, n_open=LONG, n_emergency=LONG), ["postcode"]),
     "readmission_alerts": (
         columns(STAY_ID, previous_admission_date=DATE, days_between=INT),
         STAY_KEY,
+        *_BY_ADMISSION,
     ),
     "arrival_scores": (columns(_MESSAGE_ID, FEATURES, risk=DOUBLE, rag=STRING), _MESSAGE_KEY),
-    "current_risks": (
-        columns(STAY_ID, postcode=STRING, scored_at=TIMESTAMP, risk=DOUBLE),
-        STAY_KEY,
-    ),
     "current_risk_by_postcode": (
         columns(postcode=STRING, n_open=LONG, n_rescored=LONG, mean_risk=DOUBLE, rag=STRING),
         ["postcode"],
@@ -106,12 +148,14 @@ TABLES = {
     "score_times": (
         columns(STAY_ID, slot=LONG, earliest=TIMESTAMP, latest=TIMESTAMP),
         [],
-        ["slot"],
+        [],
+        Partitioning("string(slot)"),
     ),
     "unscored_admissions": (
         columns(_MESSAGE_ID, columns(sent_at=TIMESTAMP), STAY_ID),
         ["sent_at", *_MESSAGE_KEY],
         ["sent_at"],
+        _monthly("sent_at"),
     ),
 }
 
@@ -122,8 +166,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = scratch_folder(spark) if root is None else Folder(spark, root)
+        self._opened: dict[str, Table] = {}
+
+    @classmethod
+    def beside(cls, table: Table) -> "Warehouse":
+        """Tables that go with the present load of ``table``, and are forgotten with it."""
+        return cls(table.folder.spark, table.annex().path)
 
     def __getitem__(self, name: str) -> Table:
         if name not in TABLES:
             raise KeyError(f"There is no table {name!r}. The tables are: {', '.join(TABLES)}.")
-        return Table(self.folder / name, *TABLES[name])
+        return self._opened.setdefault(name, Table(self.folder / name, *TABLES[name]))

@@ -21,7 +21,7 @@ def land_messages(stream: Stream, messages: DataFrame) -> None:
 
     def land(batch: DataFrame, tag: str) -> None:
         is_valid = F.col("reason").isNull()
-        stream.warehouse["quarantined_messages"].upsert(batch.where(~is_valid), tag)
+        stream.warehouse["quarantined_messages"].append_new(batch.where(~is_valid), tag)
         stream.warehouse["clean_messages"].append(batch.where(is_valid), tag)
 
     stream.run(with_refusal_reason(first_messages(messages)), "update", land)

@@ -1,5 +1,6 @@
 """Keeping a micro-batch from reading more of a table than its own rows call for."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.stays import MONTH
 from wardcast.operators.skew import broadcast_if_small
+from wardcast.policy import READMISSION_DAYS
+from wardcast.sources.table import Table
 
+# The most calendar months by which an admission and a readmission can differ.
+READMISSION_MONTHS = math.ceil(READMISSION_DAYS / 28)
 # More ranges of patients than this would cost more to test on each row than they save.
 MOST_PATIENT_RANGES = 16
 
@@ -34,7 +39,11 @@ class Reach:
         self._ranges = _any([_range(months, patients) for (_, patients), months in runs.items()])
         self._wanted = broadcast_if_small(wanted, sum(need.n for need in needs))
 
-    def within(self, stays: DataFrame) -> DataFrame:
+    def within(self, stays: DataFrame | Table) -> DataFrame:
+        """A table must be filed by month of admission. Its other months are not even listed."""
+        if isinstance(stays, Table):
+            first_day = "make_date(floor(month / 12), pmod(month, 12) + 1, 1) AS admission_date"
+            stays = stays.read(stays.locate(self._wanted.selectExpr(first_day))[0])
         is_wanted = F.expr(f"patient_id = anchor AND {MONTH} = month")
         return stays.where(self._ranges).join(self._wanted, is_wanted, "left_semi")
 

@@ -5,13 +5,13 @@ still count. State is therefore kept in RocksDB, on disk, unless the session cho
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wardcast.scratch import scratch_scope, staged
+from wardcast.session import defaults
 from wardcast.sources.inputs import read_stream
 from wardcast.sources.warehouse import Warehouse
 
@@ -64,7 +64,13 @@ class Stream:
         options = {"maxFilesPerTrigger": self.pace.files_per_batch}
         return read_stream(self.warehouse.spark, data_dir, table, options)
 
-    def run(self, rows: DataFrame, mode: str, apply: Callable[[DataFrame, str], None]) -> None:
+    def run(
+        self,
+        rows: DataFrame,
+        mode: str,
+        apply: Callable[[DataFrame, str], object],
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
         """Call ``apply(batch, tag)`` on each micro-batch of ``rows`` in the output ``mode``.
 
         A batch that is replayed after a stop has the same tag, so writes that carry it happen once.
@@ -81,22 +87,9 @@ class Stream:
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_staged)
         writer = writer.trigger(**self.pace.trigger())
-        with _defaults(spark, _STATE_DEFAULTS):
+        with defaults(spark, {**_STATE_DEFAULTS, **(settings or {})}):
             query = writer.start(checkpointLocation=(self.private.folder / "checkpoint").path)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves unset, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,18 +1,21 @@
 """Streams over the scorer's results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.exact_sums import as_units, total_of_units
 from wardcast.functions.risk import is_probability
-from wardcast.operators.coverage import messages_near, score_times, times_near, with_coverage
+from wardcast.operators.coverage import messages_near, score_times, slots_near, with_coverage
 from wardcast.operators.feed import valid_messages
 from wardcast.operators.reports import with_rag
 from wardcast.operators.score_windows import add_to_daily_totals, sliding_windows
 from wardcast.operators.scores import latest_scores, storable_scores
 from wardcast.operators.stays import open_stays
 from wardcast.schema import STAY_KEY
+from wardcast.scratch import materialise
 from wardcast.streaming.deliveries import first_deliveries
 from wardcast.streaming.runner import Stream
+from wardcast.streaming.totals import RunningTotals
 
 WINDOW_DAYS = 7
 
@@ -20,28 +23,34 @@ WINDOW_DAYS = 7
 def report_by_postcode(stream: Stream, scores: DataFrame, stored: DataFrame) -> None:
     """Keep ``current_risk_by_postcode`` current for the stays that are open in ``stored``.
 
-    ``current_risks`` has one row for each of them, so no batch reads the stored table. Every start
-    brings that list up to date and keeps the scores received so far.
+    A batch takes its stays' old risks out of the sums and puts the new ones in. Every start brings
+    the list of open stays up to date, and keeps the scores received so far.
     """
-    risks, report = stream.warehouse["current_risks"], stream.warehouse["current_risk_by_postcode"]
+    sums = RunningTotals(stream.private, "risk")
 
-    def rebuild_report(tag: str | None = None) -> None:
-        totals = [
-            F.count("*").alias("n_open"),
-            F.count("scored_at").alias("n_rescored"),
-            F.avg("risk").alias("mean_risk"),
-        ]
-        report.replace(with_rag(risks.read().groupBy("postcode").agg(*totals), "mean_risk"), tag)
+    def counted(stays: DataFrame, is_rescored: Column) -> DataFrame:
+        counts = {"n_open": F.lit(True), "n_rescored": is_rescored, "n_risks": F.isnotnull("risk")}
+        ones = (flag.cast("long").alias(name) for name, flag in counts.items())
+        return stays.select(*STAY_KEY, "postcode", *ones, *as_units(F.col("risk")))
+
+    def publish(totals: DataFrame, tag: str | None = None) -> None:
+        report = totals.groupBy("postcode").agg(
+            F.sum("n_open").alias("n_open"),
+            F.sum("n_rescored").alias("n_rescored"),
+            F.try_divide(total_of_units(), F.sum("n_risks")).alias("mean_risk"),
+        )
+        stream.warehouse["current_risk_by_postcode"].replace(with_rag(report, "mean_risk"), tag)
 
     def update(batch: DataFrame, tag: str) -> None:
-        risks.upsert(risks.read().select(*STAY_KEY, "postcode").join(batch, STAY_KEY), tag)
-        rebuild_report(tag)
-
-    rescored = risks.read().where("scored_at IS NOT NULL")
-    received = rescored.select(*STAY_KEY, "scored_at", F.col("risk").alias("new_risk"))
-    in_hospital = open_stays(stored).join(received, STAY_KEY, "left")
-    risks.replace(in_hospital.withColumn("risk", F.coalesce("new_risk", "risk")))
-    rebuild_report()
+        known = materialise(counted(sums.contributions(batch).join(batch, STAY_KEY), F.lit(True)))
+        publish(sums.revise(known, known, tag), tag)
+
+    rescored = sums.contributions().where("n_rescored > 0").groupBy(STAY_KEY)
+    in_hospital = open_stays(stored).join(
+        rescored.agg(total_of_units().alias("received")), STAY_KEY, "left"
+    )
+    current = in_hospital.withColumn("risk", F.coalesce("received", "risk"))
+    publish(sums.reset(counted(current, F.isnotnull("received"))))
     stream.run(latest_scores(scores), "update", update)
 
 
@@ -78,7 +87,7 @@ def flag_unscored(stream: Stream, messages: DataFrame, scores: DataFrame) -> Non
         struck_off = with_coverage(waiting, new_times).where("is_covered")
 
         arrived = batch.where(is_message).select(names)
-        known = times_near(times.read(), arrived)
+        known = times.read([str(slot) for slot in slots_near(arrived)])
         unscored = with_coverage(arrived.distinct(), known).where("NOT is_covered")
         flagged.upsert(unscored, tag, delete=struck_off)
 

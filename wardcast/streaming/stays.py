@@ -4,78 +4,59 @@ The state store holds each stay's latest message, and a micro-batch consists of
 that it touched. An overtaken message that arrives late thus only repeats the current state.
 """
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.feed import (
-    apply_messages,
-    changed_stays,
-    latest_messages,
-    readmission_alerts,
-)
-from wardcast.operators.history import LOOK_BACK_MONTHS, subject_features, with_history_from
-from wardcast.operators.stays import discharged_stays, open_stays
-from wardcast.policy import READMISSION_DAYS
-from wardcast.schema import FEATURES, HISTORY_FEATURES, STAY_KEY
-from wardcast.scratch import materialise
-from wardcast.streaming.pruning import Reach
+from wardcast.operators.feed import latest_messages, readmission_alerts
+from wardcast.operators.history import subject_features
+from wardcast.operators.stays import open_stays
+from wardcast.schema import STAY_KEY
+from wardcast.sources.admissions import merge_messages
+from wardcast.sources.warehouse import Warehouse
+from wardcast.streaming import histories
+from wardcast.streaming.pruning import READMISSION_MONTHS, Reach
 from wardcast.streaming.runner import Stream
+from wardcast.streaming.totals import RunningTotals
 
-# The most calendar months by which an admission and a readmission can differ.
-ALERT_MONTHS = math.ceil(READMISSION_DAYS / 28)
 
+def upsert_admissions(stream: Stream, messages: DataFrame, warehouse: Warehouse) -> None:
+    """Apply the messages to the ``admissions`` of ``warehouse``, keeping stored risks.
 
-def upsert_admissions(stream: Stream, messages: DataFrame) -> None:
-    """Apply the messages to the warehouse's ``admissions``, keeping stored risks."""
-    admissions = stream.warehouse["admissions"]
-
-    def upsert(batch: DataFrame, tag: str) -> None:
-        stream.private["latest_messages"].upsert(batch, tag)
-        admissions.upsert(changed_stays(Reach(batch).within(admissions.read()), batch), tag)
-
-    stream.run(latest_messages(messages), "update", upsert)
+    This stream has no state of its own. Each batch is an ordinary merge, and so shares its memory
+    of earlier messages with all other merges into that table.
+    """
+    stream.run(messages, "append", partial(merge_messages, warehouse))
 
 
 def count_by_postcode(stream: Stream, messages: DataFrame, stored: DataFrame) -> None:
-    """Keep ``census_by_postcode`` current.
+    """Keep ``census_by_postcode`` current, by what each batch's own stays add and take away."""
+    census, counts = RunningTotals(stream.private, "census"), stream.warehouse["census_by_postcode"]
 
-    It is counted from ``census``, the list of open stays, so no batch reads a discharged stay.
-    """
-    census, counts = stream.warehouse["census"], stream.warehouse["census_by_postcode"]
-
-    def recount(tag: str | None = None) -> None:
-        totals = [F.count("*").alias("n_open"), F.count_if("is_emergency").alias("n_emergency")]
-        counts.replace(census.read().groupBy("postcode").agg(*totals), tag)
+    def counted(stays: DataFrame) -> DataFrame:
+        ones = ["1 AS n_open", "int(is_emergency) AS n_emergency"]
+        return open_stays(stays).selectExpr(*STAY_KEY, "postcode", *ones)
 
     def update(batch: DataFrame, tag: str) -> None:
-        census.upsert(open_stays(batch), tag, delete=discharged_stays(batch))
-        recount(tag)
+        counts.replace(census.revise(batch, counted(batch), tag), tag)
 
     if not counts.exists():
-        census.replace(open_stays(stored))
-        recount()
+        counts.replace(census.reset(counted(stored)))
     stream.run(latest_messages(messages), "update", update)
 
 
 def maintain_subject_features(stream: Stream, messages: DataFrame, stored: DataFrame) -> None:
     """Keep ``subject_features`` current, recomputing only the open stays that a batch bears on."""
-    subjects, reported = stream.warehouse["subject_features"], stream.private["latest_messages"]
-    details = [name for name in FEATURES.names if name not in HISTORY_FEATURES]
+    subjects = stream.warehouse["subject_features"]
 
     def update(batch: DataFrame, tag: str) -> None:
-        reported.upsert(batch, tag)
-        later = Reach(batch, months_after=LOOK_BACK_MONTHS).within(subjects.read())
-        unmentioned = later.join(batch, STAY_KEY, "left_anti").select(details)
-        affected = materialise(unmentioned.union(open_stays(batch).select(details)))
-        past = Reach(affected, months_before=LOOK_BACK_MONTHS)
-        history = apply_messages(past.within(stored), past.within(reported.read()))
-        subjects.upsert(with_history_from(affected, history), tag, delete=discharged_stays(batch))
+        subjects.upsert(histories.revised_subjects(batch), tag, histories.closed_stays(batch))
 
     if not subjects.exists():
         subjects.replace(subject_features(stored))
-    stream.run(latest_messages(messages), "update", update)
+    revisions = histories.revised_histories(latest_messages(messages), stored)
+    stream.run(revisions, "update", update, histories.CHAINED_STATE)
 
 
 def raise_alerts(stream: Stream, messages: DataFrame, stored: DataFrame) -> None:
@@ -88,9 +69,9 @@ def raise_alerts(stream: Stream, messages: DataFrame, stored: DataFrame) -> None
 
     def update(batch: DataFrame, tag: str) -> None:
         reported.upsert(batch, tag)
-        around = Reach(batch, ALERT_MONTHS, ALERT_MONTHS)
-        raised = readmission_alerts(around.within(stored), around.within(reported.read()))
-        affected = Reach(batch, months_after=ALERT_MONTHS).within(raised)
+        around = Reach(batch, READMISSION_MONTHS, READMISSION_MONTHS)
+        raised = readmission_alerts(around.within(stored), around.within(reported))
+        affected = Reach(batch, months_after=READMISSION_MONTHS).within(raised)
         alerts.upsert(affected, tag, delete=batch.where(~F.col("is_emergency")))
 
     stream.run(latest_messages(messages), "update", update)
