@@ -82,6 +82,7 @@ STATEMENTS = {
     monitoring.risk_threshold_tradeoffs: monitoring_sql.THRESHOLD_TRADEOFFS,
     monitoring.predictor_drift: monitoring_sql.PREDICTOR_DRIFT,
     learning.encode_predictors: learning_sql.ENCODED_SUBJECTS,
+    learning.postcode_outcome_encoding: learning_sql.POSTCODE_RATES,
     streams.stream_ingest_admissions: streams_sql.LANDED_MESSAGES,
     streams.stream_upsert_admissions: streams_sql.REPORTED_STAYS,
     streams.stream_live_postcodes: streams_sql.CENSUS_BY_POSTCODE,

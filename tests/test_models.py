@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -21,8 +22,8 @@ from tests.support import (
 )
 from wardcast.filesystem import Folder
 from wardcast.model import explanation, odds, validation
-from wardcast.model.encoding import PredictorEncoding
-from wardcast.model.selection import Candidate, train_model, with_folds
+from wardcast.model.encoding import PredictorEncoding, with_vectors
+from wardcast.model.selection import Candidate, grid, successive_halving, train_model, with_folds
 from wardcast.model.store import ModelStore
 from wardcast.model.training import MissingLabelError, fit_logistic
 from wardcast.operators import accuracy
@@ -113,15 +114,16 @@ def test_a_rare_postcode_among_thousands_has_its_own_effect(spark):
     def mean_risk(rows) -> float:
         return fitted.score(rows).agg(F.avg("risk")).first()[0]
 
-    assert len(fitted.fitted.stages[1].vocabulary) == 2_501
+    assert fitted.encoding.n_postcodes == fitted.effects.count() == 2_501
     assert mean_risk(rare) > 1.2 * mean_risk(rare.withColumn("postcode", F.lit("unseen")))
     assert len({mean_risk(rare.withColumn("age", F.lit(age))) for age in (120, 150)}) == 2
 
 
 def test_linear_scoring_in_sql_agrees_with_mllib(model, held_out):
     probability = vector_to_array("probability")[1].alias("risk")
-    expected = model.fitted.transform(held_out).select(probability, *held_out.columns)
-    assert_same_rows(model.score(held_out), expected)
+    vectors = with_vectors(model.encoding.with_rates(held_out))
+    expected = model.classifier.transform(vectors).select(probability, *held_out.columns)
+    assert_same_rows(replace(model, effects=None).score(held_out), expected)
 
 
 @pytest.mark.parametrize("candidate", SMALL_CANDIDATES, ids=lambda candidate: candidate.family)
@@ -149,6 +151,26 @@ def test_selection_prefers_the_setting_that_learns(examples):
     assert tuples(leaderboard, "settings", "is_selected") == [("regParam=0.01", True)]
 
 
+def test_halving_spends_its_folds_on_the_promising_settings():
+    candidates, tried = grid("linear", regParam=range(8)), []
+
+    def measure(trials):
+        tried.extend((candidate.settings["regParam"], fold) for candidate, fold in trials)
+        return [0.0 if trial == (7, 4) else trial[0] / 10 for trial in tried[-len(trials) :]]
+
+    assert successive_halving(candidates, range(5), measure) == (candidates[6], 0.6)
+    assert list(Counter(setting for setting, _ in tried).values()) == [1, 1, 1, 1, 2, 2, 5, 5]
+    assert len(set(tried)) == len(tried)
+
+
+def test_boosting_stops_early_and_is_then_refitted_on_all_rows(model, examples):
+    rows = with_vectors(model.encoding.with_rates(with_folds(examples))).coalesce(1)
+    boosted = Candidate("boosted", {"maxIter": 200, "maxDepth": 2})
+    watched, final = boosted.fit_watching(rows, 0, seed=1), boosted.fit_to_all(rows, 0, seed=1)
+    assert watched.getNumTrees == final.getNumTrees < 20
+    assert not final.isSet("validationIndicatorCol")
+
+
 def test_five_readmitted_patients_are_dealt_to_five_folds(examples):
     few = examples.where(f"{LABEL} = 1").orderBy("patient_id").limit(5)
     dealt = with_folds(examples.where(f"{LABEL} = 0").union(few))

@@ -23,6 +23,12 @@ def district(postcode: Column) -> Column:
     return F.substring(postcode, 1, 3)
 
 
+def places(postcode: Column) -> dict[str, Column]:
+    """The code of each ever larger place that the postcode lies in. That of all places is empty."""
+    larger = {"district": district(postcode), "area": area(postcode)}
+    return {"postcode": postcode, **larger, "all": F.substring(postcode, 1, 0)}
+
+
 def postcode_bias(postcode: Column) -> Column:
     """Area weight times district number over sector number; null if the postcode is malformed."""
     is_healthier = area(postcode) == HEALTHIER_AREA

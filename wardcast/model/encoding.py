@@ -1,26 +1,26 @@
 """Turning the sixteen predictors into numbers.
 
-Only the postcode has anything to fit: which values occur, and how often. None is left out,
-however rare: it is for the model's penalty to shrink what rests on few stays.
+Only the postcode has anything to fit. The risk models see it as a readmission rate, which
+:mod:`wardcast.model.postcodes` learns. For other tools there is one indicator for each postcode.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.skew import as_lookup, broadcast_if_small
+from wardcast.operators.skew import as_lookup
 from wardcast.schema import NUMERIC_PREDICTORS, STAY_KEY
 
+_LOG_ODDS = "ln((0.001D + {0}) / (1.001D - {0}))"
 # Models see age and emergency count on the scale of the flags, so that one penalty suits all
 # predictors and a patient who attends daily does not dominate the fit.
 _NUMBERS = {name: f"double({name})" for name in NUMERIC_PREDICTORS} | {
     "age": "age / 40",
     "emergencies_12m": "log1p(emergencies_12m)",
+    "postcode": f"{_LOG_ODDS.format('postcode_rate')} - {_LOG_ODDS.format('all_rate')}",
 }
 
 
@@ -31,10 +31,8 @@ class PredictorEncoding:
     vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, weight: str | None = None) -> "PredictorEncoding":
-        """Learn the postcodes of ``rows``, each row standing for ``weight`` stays or for one."""
-        n_stays = F.sum(weight) if weight else F.count("*")
-        return cls(rows.groupBy("postcode").agg(n_stays.alias("n_stays")))
+    def fit(cls, rows: DataFrame) -> "PredictorEncoding":
+        return cls(rows.groupBy("postcode").agg(F.count("*").alias("n_stays")))
 
     def named_features(self, rows: DataFrame) -> DataFrame:
         """The unscaled, non-zero features of each stay as ``feature_name`` and ``feature_value``.
@@ -53,35 +51,16 @@ class PredictorEncoding:
             .where(F.col("feature_value") != 0)
         )
 
-    def vector_stages(self) -> list[Transformer]:
-        """MLlib stages that add the column ``features`` and can be saved as part of a model.
 
-        Every fitted postcode gets an indicator, and an unseen one none. The vocabulary is as large
-        as the model's coefficients, and like them is held in memory.
-        """
-        postcodes = sorted(self.vocabulary.select("postcode").toArrow()["postcode"].to_pylist())
-        numbers = {f"{name}_number": formula for name, formula in _NUMBERS.items()}
-        derived = ", ".join(f"{formula} AS {name}" for name, formula in numbers.items())
-        return [
-            SQLTransformer(statement=f"SELECT *, {derived}, array(postcode) AS home FROM __THIS__"),
-            CountVectorizerModel.from_vocabulary(postcodes, "home", "home_indicators"),
-            VectorAssembler(inputCols=[*numbers, "home_indicators"], outputCol="features"),
-        ]
-
-
-def with_dot_product(
-    rows: DataFrame, vector_stages: Sequence[Transformer], weights: Sequence[float], name: str
-) -> DataFrame:
-    """Add the product of each row's ``features`` with ``weights``, without building the vectors.
-
-    MLlib's stages are JVM functions that box and unbox every row. This stays in generated code.
+def with_vectors(rated: DataFrame) -> DataFrame:
+    """Add MLlib's ``features`` to rows that have the predictors and their postcode's rates."""
+    return rated.withColumn("features", array_to_vector(F.array(*map(F.expr, _NUMBERS.values()))))
+
+
+def dot_product(weights: Sequence[float]) -> Column:
+    """The product of a row's ``features`` with ``weights``, without building the vector.
+
+    MLlib's models are JVM functions that box and unbox every row. This stays in generated code.
     """
-    derive, vectoriser, assembler = vector_stages
-    numbers = assembler.getInputCols()[:-1]
-    by_postcode = pa.table(
-        {"postcode": vectoriser.vocabulary, "postcode_weight": weights[len(numbers) :]}
-    )
-    terms = [f"{weight!r}D * {number}" for number, weight in zip(numbers, weights, strict=False)]
-    lookup = broadcast_if_small(rows.sparkSession.createDataFrame(by_postcode), len(by_postcode))
-    product = F.expr(" + ".join([*terms, "coalesce(postcode_weight, 0)"]))
-    return derive.transform(rows).join(lookup, "postcode", "left").withColumn(name, product)
+    terms = zip(weights, _NUMBERS.values(), strict=True)
+    return F.expr(" + ".join(f"{weight!r}D * ({number})" for weight, number in terms))

@@ -1,61 +1,88 @@
-"""Choosing among linear, forest and boosted models by cross-validation."""
+"""Choosing among linear, forest and boosted models by successive halving.
+
+Every setting is tried on one fold, the better half on two, and so on, so that little time goes to
+the hopeless ones (Jamieson and Talwalkar, 2016). Each family keeps two finalists, which meet on all
+folds. Boosting needs no setting for its number of trees: it stops when a further fold, which is
+neither fitted nor tested on, no longer improves.
+"""
 
 import logging
-from collections import Counter
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.draws import Draws
-from wardcast.model.encoding import PredictorEncoding
+from wardcast.model.encoding import with_vectors
+from wardcast.model.postcodes import PostcodeEncoding, evidence_fold
 from wardcast.model.training import RiskModel, require_both_labels, spread
 from wardcast.operators.skew import top_per_group
 from wardcast.parallel import in_parallel
 from wardcast.policy import SEED
 from wardcast.schema import LABEL, STAY_KEY
-from wardcast.scratch import staged
+from wardcast.scratch import materialise, scratch_scope, staged
 
 log = logging.getLogger(__name__)
 
 FOLDS = 5
+FINALISTS = 2
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Candidate:
     """One family of models with one choice of MLlib parameters."""
 
     family: str
     settings: dict
 
-    def estimator(self, seed: int) -> Estimator:
+    def fit(self, rows: DataFrame, seed: int, **further) -> Model:
         if self.family == "linear":
-            return LogisticRegression(
-                labelCol=LABEL, standardization=False, tol=1e-4, **self.settings
-            )
-        ensemble = {"forest": RandomForestClassifier, "boosted": GBTClassifier}[self.family]
-        return ensemble(labelCol=LABEL, seed=seed, minInstancesPerNode=5, **self.settings)
+            estimator = LogisticRegression(standardization=False, tol=1e-4)
+        else:
+            ensemble = {"forest": RandomForestClassifier, "boosted": GBTClassifier}[self.family]
+            estimator = ensemble(seed=seed, minInstancesPerNode=5)
+        return estimator.setParams(labelCol=LABEL, **(self.settings | further)).fit(rows)
+
+    def fit_watching(self, rows: DataFrame, fold: int | None, seed: int) -> Model:
+        """Boosting sets the rows of ``fold`` aside, and stops once a tree does not help them."""
+        if self.family != "boosted" or fold is None:
+            return self.fit(rows, seed)
+        marked = rows.withColumn("is_watched", F.col("fold") == fold)
+        return self.fit(marked, seed, validationIndicatorCol="is_watched")
+
+    def fit_to_all(self, rows: DataFrame, fold: int | None, seed: int) -> Model:
+        """Boosting first finds its number of trees by watching ``fold``."""
+        fitted = self.fit_watching(rows, fold, seed)
+        is_partial = self.family == "boosted" and fold is not None
+        return self.fit(rows, seed, maxIter=fitted.getNumTrees) if is_partial else fitted
 
     def describe(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in self.settings.items())
 
 
+def grid(family: str, **choices: Sequence) -> list[Candidate]:
+    return [Candidate(family, dict(zip(choices, values))) for values in product(*choices.values())]
+
+
 CANDIDATES = (
-    Candidate("boosted", {"maxIter": 10, "maxDepth": 3, "stepSize": 0.2}),
-    Candidate("boosted", {"maxIter": 15, "maxDepth": 2, "stepSize": 0.3}),
-    Candidate("forest", {"numTrees": 50, "maxDepth": 6}),
-    Candidate("forest", {"numTrees": 50, "maxDepth": 4}),
-    Candidate("linear", {"regParam": 0.005, "elasticNetParam": 0.5}),
-    Candidate("linear", {"regParam": 0.02, "elasticNetParam": 0.0}),
+    *grid("boosted", maxIter=[50], maxDepth=[2, 3], stepSize=[0.2, 0.4]),
+    *grid("forest", numTrees=[50], maxDepth=[3, 5, 7], minInstancesPerNode=[5, 20]),
+    *grid("linear", regParam=[0.002, 0.01, 0.05], elasticNetParam=[0.0, 0.5]),
 )
 
+# A candidate, and the fold that it is tested on. Without one it is tested on its own rows.
+Trial = tuple[Candidate, int | None]
+
 
 def patient_fold(folds: int = FOLDS, seed: int = SEED) -> Column:
     """A fold number that all stays of a patient share, so that nobody is tested on themselves."""
@@ -85,12 +112,13 @@ def train_model(
     folds: int = FOLDS,
     seed: int = SEED,
 ) -> tuple[RiskModel, DataFrame]:
-    """The candidate with the best mean held-out ROC area, refitted on all ``examples``.
+    """The finalist with the best mean held-out ROC area, refitted on all ``examples``.
 
     Also returns a leaderboard with each family's best candidate. Ties go to the family that comes
     first in the alphabet. If too few patients have a label for every fold to get one, ``settings``
     says what the ROC area was measured on instead.
     """
+    spark = examples.sparkSession
     with staged(examples) as stored:
         rows = with_folds(stored, folds, seed)
         counts = rows.groupBy("fold", LABEL).count().collect()
@@ -99,26 +127,32 @@ def train_model(
         require_both_labels(*totals)
         # A ROC area needs both labels among the held-out rows and among the rest.
         testable = [f for f in range(folds) if all(0 < sizes[f, y] < totals[y] for y in (0, 1))]
-
-        encoder = PredictorEncoding.fit(rows).vector_stages()
-        ordered = spread(rows, sum(totals)).sortWithinPartitions(STAY_KEY)
-        encoded = PipelineModel(encoder).transform(ordered).select("fold", LABEL, "features")
-        encoded.persist()
-        try:
-            # Fills the cache before the parallel fits race each other to do so.
-            encoded.count()
-            areas = _cross_validate(encoded, candidates, testable, seed)
-            results = zip(areas, candidates, strict=True)
-            ranking = sorted(results, key=lambda result: (-result[0], result[1].family))
-            best_area, winner = ranking[0]
-            log.info("Selected %s with a ROC area of %.3f", winner, best_area)
-            classifier = winner.estimator(seed).fit(encoded)
-        finally:
-            encoded.unpersist()
+        watched = dict(zip([None, *testable], testable * 2)) if len(testable) > 2 else {}
+
+        encoding = PostcodeEncoding(materialise(PostcodeEncoding.fit(rows).evidence))
+        with _encoded_for_each(rows, [None, *testable], sum(totals)) as encoded:
+
+            def held_out_area(trial: Trial) -> float:
+                candidate, fold = trial
+                rest = encoded[fold].where(~F.col("fold").eqNullSafe(fold))
+                tested = rest if fold is None else encoded[fold].where(F.col("fold") == fold)
+                scored = candidate.fit_watching(rest, watched.get(fold), seed).transform(tested)
+                return BinaryClassificationEvaluator(labelCol=LABEL, numBins=0).evaluate(scored)
+
+            def best_of(family: str) -> tuple[Candidate, float]:
+                return successive_halving(
+                    [candidate for candidate in candidates if candidate.family == family],
+                    testable or [None],
+                    lambda trials: in_parallel(spark, held_out_area, trials),
+                )
+
+            best = dict(in_parallel(spark, best_of, sorted({c.family for c in candidates})))
+            winner = max(best, key=best.get)
+            log.info("Selected %s with a ROC area of %.3f", winner, best[winner])
+            classifier = winner.fit_to_all(encoded[None], watched.get(None), seed)
 
     measured_on = f"{len(testable)} of {folds} folds" if testable else "the training rows"
     caveat = f" (measured on {measured_on})" if len(testable) < folds else ""
-    best_of_family = {candidate.family: (area, candidate) for area, candidate in reversed(ranking)}
     leaderboard = pa.Table.from_pylist(
         [
             {
@@ -129,25 +163,50 @@ def train_model(
                 "n_rows": sum(totals),
                 "n_positive": totals[1],
             }
-            for area, candidate in best_of_family.values()
+            for candidate, area in best.items()
         ]
     )
-    model = RiskModel(PipelineModel([*encoder, classifier]))
-    return model, examples.sparkSession.createDataFrame(leaderboard)
-
+    return RiskModel(classifier, encoding), spark.createDataFrame(leaderboard)
 
-def _cross_validate(
-    encoded: DataFrame, candidates: Sequence[Candidate], folds: Sequence[int], seed: int
-) -> list[float]:
-    """The mean held-out ROC area of each candidate; without ``folds``, that on its own rows."""
 
-    def held_out_area(trial: tuple[Candidate, int | None]) -> float:
-        candidate, fold = trial
-        rest = encoded.where(~F.col("fold").eqNullSafe(fold))
-        tested = rest if fold is None else encoded.where(F.col("fold") == fold)
-        evaluator = BinaryClassificationEvaluator(labelCol=LABEL, numBins=0)
-        return evaluator.evaluate(candidate.estimator(seed).fit(rest).transform(tested))
+def successive_halving(
+    candidates: Sequence[Candidate],
+    folds: Sequence[int | None],
+    measure: Callable[[list[Trial]], list[float]],
+) -> tuple[Candidate, float]:
+    """The best candidate that lasts to the end, and its mean over all ``folds``.
 
-    folds = folds or [None]
-    areas = in_parallel(encoded.sparkSession, held_out_area, list(product(candidates, folds)))
-    return [fmean(areas[start : start + len(folds)]) for start in range(0, len(areas), len(folds))]
+    The budget of folds doubles while the field halves. No trial is run twice.
+    """
+    areas, n_used = defaultdict(list), 0
+    while n_used < len(folds):
+        budget = max(1, 2 * n_used) if len(candidates) > FINALISTS else len(folds)
+        trials = list(product(candidates, folds[n_used:budget]))
+        for (candidate, _), area in zip(trials, measure(trials), strict=True):
+            areas[candidate].append(area)
+        ranking = sorted(candidates, key=lambda candidate: -fmean(areas[candidate]))
+        candidates, n_used = ranking[: max(FINALISTS, math.ceil(len(ranking) / 2))], budget
+    return candidates[0], fmean(areas[candidates[0]])
+
+
+@contextmanager
+def _encoded_for_each(rows: DataFrame, folds: Sequence[int | None], n_rows: int) -> Iterator[dict]:
+    """For each fold, all rows as cached vectors whose postcode rates know nothing of that fold."""
+
+    def encode(fold: int | None) -> DataFrame:
+        is_fitted = ~F.col("fold").eqNullSafe(fold)
+        evidence = materialise(PostcodeEncoding.fit(rows.where(is_fitted)).evidence)
+        rated = PostcodeEncoding(evidence).with_rates(rows, F.when(is_fitted, evidence_fold()))
+        ordered = spread(materialise(rated), n_rows).sortWithinPartitions(STAY_KEY)
+        vectors = with_vectors(ordered).select("fold", LABEL, "features").persist()
+        # Fills the cache before the parallel fits race each other to do so.
+        vectors.count()
+        return vectors
+
+    with scratch_scope():
+        encoded = in_parallel(rows.sparkSession, encode, folds)
+        try:
+            yield dict(zip(folds, encoded, strict=True))
+        finally:
+            for vectors in encoded:
+                vectors.unpersist()

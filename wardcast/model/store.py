@@ -1,10 +1,14 @@
 """Saved risk models, numbered in the order in which they were trained."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from wardcast.filesystem import Folder
+from wardcast.model.postcodes import PostcodeEncoding
 from wardcast.model.training import RiskModel
+from wardcast.parallel import together
 from wardcast.sources.warehouse import Warehouse
 
 
@@ -28,10 +32,18 @@ class ModelStore:
     def save(self, model: RiskModel, leaderboard: DataFrame | None = None) -> str:
         """Save ``model``, with the ``leaderboard`` that it won if any, and return its id."""
         model_id = f"{max(map(int, self._ids()), default=0) + 1:08d}"
-        model.fitted.save((self.folder / model_id).path)
-        if leaderboard is not None:
-            self.records(model_id)["leaderboard"].replace(leaderboard.coalesce(1))
-        (self.folder / model_id).mark_complete()
+        folder, records = self.folder / model_id, self.records(model_id)
+        tables = {
+            "postcode_evidence": model.encoding.evidence,
+            "postcode_effects": model.effects,
+            "leaderboard": leaderboard,
+        }
+        together(
+            folder.spark,
+            partial(PipelineModel([model.classifier]).save, (folder / "classifier").path),
+            *(partial(records[n].replace, rows) for n, rows in tables.items() if rows is not None),
+        )
+        folder.mark_complete()
         return model_id
 
     def load(self, model_id: str | None = None) -> RiskModel:
@@ -39,7 +51,10 @@ class ModelStore:
         model_id = model_id or self.newest()
         if model_id is None:
             raise FileNotFoundError(f"No model has been saved in {self.folder.path}.")
-        return RiskModel(PipelineModel.load((self.folder / model_id).path))
+        records = self.records(model_id)
+        (classifier,) = PipelineModel.load((records.folder / "classifier").path).stages
+        evidence, effects = records["postcode_evidence"].read(), records["postcode_effects"].read()
+        return RiskModel(classifier, PostcodeEncoding(evidence), effects)
 
     def records(self, model_id: str) -> Warehouse:
         """The tables that are kept with one model."""

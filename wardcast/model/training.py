@@ -2,19 +2,21 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.model.encoding import PredictorEncoding, with_dot_product
+from wardcast.model.encoding import dot_product, with_vectors
+from wardcast.model.postcodes import PostcodeEncoding, evidence_fold
+from wardcast.operators.skew import broadcast_if_small
 from wardcast.schema import LABEL, PREDICTORS
-from wardcast.scratch import staged
+from wardcast.scratch import materialise, staged
 
-WEIGHT = "weight"
+WEIGHT, EVIDENCE_FOLD = "weight", "evidence_fold"
 
 # Strength of the ridge penalty in stays: it shrinks what rests on few stays and fades with many.
 PRIOR_STAYS = 10
@@ -27,20 +29,29 @@ class MissingLabelError(ValueError):
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A classifier together with the encoding that it was fitted with."""
+    """A classifier together with the encoding that it was fitted with.
 
-    fitted: PipelineModel
+    A linear one may also have ``effects``: for each ``postcode``, an ``effect`` on the log-odds.
+    """
+
+    classifier: Model
+    encoding: PostcodeEncoding
+    effects: DataFrame | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Put ``risk``, the probability of readmission, before the columns of ``rows``."""
         rows = rows.drop("risk")
-        *encoder, classifier = self.fitted.stages
+        scored, classifier = self.encoding.with_rates(rows), self.classifier
         if isinstance(classifier, LogisticRegressionModel):
-            weights = classifier.coefficients.toArray().tolist()
-            scored = with_dot_product(rows, encoder, weights, "margin")
-            risk = 1 / (1 + F.exp(-classifier.intercept - F.col("margin")))
+            margin = classifier.intercept + dot_product(classifier.coefficients.toArray().tolist())
+            if self.effects is not None:
+                effects = broadcast_if_small(self.effects, self.encoding.n_postcodes)
+                scored = scored.join(effects, "postcode", "left")
+                margin += F.zeroifnull("effect")
+            risk = 1 / (1 + F.exp(-margin))
         else:
-            scored, risk = self.fitted.transform(rows), vector_to_array("probability")[1]
+            scored = classifier.transform(with_vectors(scored))
+            risk = vector_to_array("probability")[1]
         return scored.select(risk.alias("risk"), *rows.columns)
 
 
@@ -51,19 +62,22 @@ def fit_logistic(examples: DataFrame) -> RiskModel:
 
 
 def to_patterns(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Merge examples with equal ``inputs`` and label into one row with a ``weight``.
+    """Merge examples with equal ``inputs``, label and fold into one row with a ``weight``.
 
     The fit comes out the same, but each of its passes reads the distinct patterns, whose number
     levels off as the stays grow.
     """
-    return examples.groupBy(*inputs, LABEL).agg(F.count("*").alias(WEIGHT))
+    fold = evidence_fold().alias(EVIDENCE_FOLD)
+    return examples.groupBy(*inputs, LABEL, fold).agg(F.count("*").alias(WEIGHT))
 
 
 def fit_logistic_to_patterns(patterns: DataFrame) -> RiskModel:
     """As :func:`fit_logistic`, for materialised output of :func:`to_patterns`."""
     n_patterns, n_negative, n_positive = count_patterns(patterns)
     require_both_labels(n_negative, n_positive)
-    encoder = PredictorEncoding.fit(patterns, WEIGHT).vector_stages()
+    fold = F.col(EVIDENCE_FOLD)
+    evidence = PostcodeEncoding.fit(patterns, fold, F.col(WEIGHT)).evidence
+    encoding = PostcodeEncoding(materialise(evidence))
     regression = LogisticRegression(
         labelCol=LABEL,
         weightCol=WEIGHT,
@@ -71,8 +85,20 @@ def fit_logistic_to_patterns(patterns: DataFrame) -> RiskModel:
         standardization=False,
         tol=1e-4,
     )
-    fitted = regression.fit(PipelineModel(encoder).transform(spread(patterns, n_patterns)))
-    return RiskModel(PipelineModel([*encoder, fitted]))
+    vectors = with_vectors(encoding.with_rates(patterns, fold))
+    model = RiskModel(regression.fit(spread(vectors, n_patterns)), encoding)
+    return replace(model, effects=materialise(_postcode_effects(model.score(patterns))))
+
+
+def _postcode_effects(scored: DataFrame) -> DataFrame:
+    """What one coefficient for all rates leaves unexplained in each postcode.
+
+    This is a Newton step for a penalised indicator of each. No stay has two of those, so the step
+    is an aggregation, and its result can stay a table.
+    """
+    risk, weight = F.col("risk"), F.col(WEIGHT)
+    slope, curvature = F.sum(weight * (F.col(LABEL) - risk)), F.sum(weight * risk * (1 - risk))
+    return scored.groupBy("postcode").agg((slope / (curvature + PRIOR_STAYS)).alias("effect"))
 
 
 def count_patterns(patterns: DataFrame) -> tuple[int, int, int]:

@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.draws import Draws
-from wardcast.functions.stays import is_discharged
 from wardcast.model.selection import FOLDS, patient_fold
 from wardcast.model.training import RiskModel, fit_logistic, fit_logistic_to_patterns, to_patterns
 from wardcast.operators.accuracy import roc_area
-from wardcast.operators.cohorts import TRAINING_COLUMNS, discharged_examples, stack_cohorts
-from wardcast.operators.history import with_history_and_label
+from wardcast.operators.cohorts import all_examples, discharged_examples, stack_cohorts
 from wardcast.operators.labels import followed_up
 from wardcast.parallel import in_parallel
 from wardcast.policy import SEED
@@ -27,9 +25,7 @@ ROWS_PER_RING = 5_000
 
 def full_history_risk(stays: DataFrame) -> DataFrame:
     """The risk of every stay from a model of all discharged stays. Open stays have no label."""
-    known_label = F.when(is_discharged(), F.col(LABEL))
-    described = with_history_and_label(stays).withColumn(LABEL, known_label)
-    with staged(described.select(TRAINING_COLUMNS)) as rows:
+    with staged(all_examples(stays)) as rows:
         model = fit_logistic(rows.where(F.col(LABEL).isNotNull()))
         return materialise(model.score(rows).select(*STAY_KEY, LABEL, "risk"))
 

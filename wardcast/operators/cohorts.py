@@ -55,6 +55,12 @@ def discharged_examples(stays: DataFrame) -> DataFrame:
     return discharged_stays(with_history_and_label(stays)).select(TRAINING_COLUMNS)
 
 
+def all_examples(stays: DataFrame) -> DataFrame:
+    """The predictors of every stay, and its label, which is null while the stay is open."""
+    known_label = F.when(is_discharged(), F.col(LABEL))
+    return with_history_and_label(stays).withColumn(LABEL, known_label).select(TRAINING_COLUMNS)
+
+
 def training_candidates(stays: DataFrame) -> DataFrame:
     """The predictors and label of every eligible stay."""
     return in_live_postcodes(discharged_examples(stays), stays)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.model import explanation, odds, scoring, validation
 from wardcast.model.encoding import PredictorEncoding
+from wardcast.model.postcodes import PostcodeEncoding
 from wardcast.model.selection import FOLDS, train_model
 from wardcast.model.store import ModelStore
 from wardcast.model.training import MissingLabelError
 from wardcast.operators.cohorts import discharged_examples, training_snapshot
 from wardcast.operators.history import subject_features
+from wardcast.operators.labels import labelled_discharges
 from wardcast.operators.stays import discharged_stays, open_stays
 from wardcast.policy import AS_OF, SEED
 from wardcast.schema import EXPLANATION, LABEL, SCORED_FEATURES, STAY_KEY, no_rows
@@ -27,6 +29,19 @@ def encode_predictors(spark: SparkSession, data_dir: str, out_dir: str | None =
     return PredictorEncoding(vocabulary).named_features(subject_features(stays))
 
 
+def postcode_outcome_encoding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give each stay the readmission rates of its area, district and postcode in other patients.
+
+    The counts are kept in ``postcode_evidence``, from which the same encoding can be restored.
+    """
+    stays = read_admissions(spark, data_dir)
+    fitted = PostcodeEncoding.fit(labelled_discharges(stays))
+    evidence = Warehouse(spark, out_dir)["postcode_evidence"].replace(fitted.evidence)
+    return PostcodeEncoding(evidence).rates_of_stays(stays)
+
+
 def model_leaderboard(
     spark: SparkSession,
     data_dir: str,

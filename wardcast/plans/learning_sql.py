@@ -1,6 +1,6 @@
-"""What the one learning job that fits no classifier returns, as DuckDB SQL."""
+"""What the learning jobs that fit no classifier return, as DuckDB SQL."""
 
-from wardcast.plans.common_sql import STAYS
+from wardcast.plans.common_sql import DISCHARGES, STAYS
 from wardcast.plans.features_sql import SUBJECT_FEATURES
 from wardcast.schema import NUMERIC_PREDICTORS
 
@@ -19,3 +19,28 @@ SELECT patient_id, admission_date,
     1
 FROM subjects
 """
+
+
+def _shrunk(same_place: str, larger: str) -> str:
+    n_readmitted, n_stays = (f"coalesce(sum({n}) FILTER ({same_place}), 0)" for n in ("s", "n"))
+    return f"({n_readmitted} + 20 * {larger}) / ({n_stays} + 20)"
+
+
+POSTCODE_RATES = f"""
+WITH evidence AS (
+    SELECT postcode AS home, (patient_id % 5 + 5) % 5 AS own_fold, count(*) n, sum(readmitted_30d) s
+    FROM {DISCHARGES} GROUP BY ALL
+), asked AS (
+    SELECT *, if(discharge_date IS NULL, -1, (patient_id % 5 + 5) % 5) AS left_out FROM {STAYS}
+), rates AS (
+    SELECT postcode, left_out, coalesce(sum(s) / sum(n), 0.5) AS all_rate,
+        {_shrunk("home[:2] = postcode[:2]", "all_rate")} AS area_rate,
+        {_shrunk("home[:3] = postcode[:3]", "area_rate")} AS district_rate,
+        {_shrunk("home = postcode", "district_rate")} AS postcode_rate
+    FROM (SELECT DISTINCT postcode, left_out FROM asked) LEFT JOIN evidence ON own_fold <> left_out
+    GROUP BY postcode, left_out
+)
+SELECT patient_id, admission_date, postcode, nullif(left_out, -1)::INT AS fold,
+    area_rate, district_rate, postcode_rate
+FROM asked JOIN rates USING (postcode, left_out)
+"""

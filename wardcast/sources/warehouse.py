@@ -1,7 +1,7 @@
 """The tables that jobs write, each in a folder of its own name under one root."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from wardcast.filesystem import Folder
 from wardcast.functions.exact_sums import UNITS
@@ -37,6 +37,8 @@ _MESSAGE_KEY = ["message_id"]
 _CHECKED_MESSAGE = columns(ADMISSION_FEED, checksum=LONG)
 _REFUSED_MESSAGE = columns(_CHECKED_MESSAGE, reason=STRING)
 _VERSION_KEY = [*STAY_KEY, "version_no"]
+_LABEL = columns(readmitted_30d=INT)
+_PLACE = columns(geo_level=STRING, geo_code=STRING)
 _RUN = columns(run_date=DATE)
 _RATING = columns(risk_percent=STRING, rag=STRING)
 
@@ -92,6 +94,32 @@ TABLES = {
     # Kept with each saved model.
     "leaderboard": (LEADERBOARD, ["model_family"]),
     "explanations": (EXPLANATION, [*STAY_KEY, "predictor"]),
+    "postcode_evidence": (
+        columns(_PLACE, n_stays=ArrayType(LONG), n_readmitted=ArrayType(LONG)),
+        _PLACE.names,
+    ),
+    "postcode_effects": (columns(postcode=STRING, effect=DOUBLE), ["postcode"]),
+    "odds_factor": (columns(factor=DOUBLE), []),
+    "site_scores": (columns(FEATURES, _LABEL, risk=DOUBLE, local_risk=DOUBLE), STAY_KEY),
+    "site_validation": (
+        columns(
+            columns(stage=STRING, n_stays=LONG, readmitted_share=DOUBLE),
+            columns(mean_risk=DOUBLE, brier_score=DOUBLE, roc_area=DOUBLE),
+        ),
+        ["stage"],
+    ),
+    # For outside analysts, and what its owner keeps.
+    "stay_release": (
+        columns(
+            columns(pseudonym=STRING, admission_year=INT, age_band=INT),
+            columns(_PLACE, is_emergency=BOOLEAN),
+            columns(HISTORY, _LABEL),
+        ),
+        [],
+        ["pseudonym"],
+    ),
+    "withheld_stays": (STAY_ID, STAY_KEY),
+    "release_counts": (columns(geo_level=STRING, n_stays=LONG), ["geo_level"]),
     # Reports.
     "risk_report": (columns(STAY_ID, columns(age=INT, postcode=STRING), _RATING), STAY_KEY),
     "risk_by_age": (columns(columns(age=INT), _RATING), ["age"]),
