@@ -19,6 +19,7 @@ from wardcast.plans import (
     reports,
     risk_run,
     seeding,
+    sharing,
     streams,
     upkeep,
     wards,
@@ -32,6 +33,7 @@ _MODULES = [
     features,
     cohorts,
     learning,
+    sharing,
     reports,
     outcomes,
     monitoring,

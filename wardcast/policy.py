@@ -16,6 +16,7 @@ RED_FROM = 0.75
 TRAINING_ROWS_PER_CLASS = 500
 BED_CAPACITY = 500
 POSTCODE_MAX_LENGTH = 6
+MIN_RELEASED_PATIENTS = 5
 
 # The first and last day on record. Jobs never read the clock, so that reruns agree.
 FIRST_DAY = date(2010, 1, 1)
