@@ -31,7 +31,7 @@ def split_by_filter(
         for n in range(WORDS)
     }
     # Equal values of different types have different hashes.
-    alike = keys.select(*(F.col(n).try_cast(rows.schema[n].dataType).alias(n) for n in key))
+    alike = keys.select(*(F.col(n).try_cast(kind).alias(n) for n, kind in rows[list(key)].dtypes))
     blocks = alike.groupBy(F.expr(f"{block} AS _block")).agg(
         *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
     )

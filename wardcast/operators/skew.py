@@ -50,6 +50,16 @@ def without_keys_in(
     return _check_keys(rows, other, list(key), n_other, "left_anti")
 
 
+def left_join_few(rows: DataFrame, side: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join that few ``rows`` find a match in. Those that cannot are not shuffled."""
+    n_side = side.count()
+    if not MAX_BROADCAST_ROWS < n_side <= bloom.MAX_KEYS:
+        return rows.join(_prepared(side, n_side), list(key), "left")
+    possible, absent = bloom.split_by_filter(rows, side, key, n_side)
+    joined = possible.join(_prepared(side, n_side), list(key), "left")
+    return joined.unionByName(absent, allowMissingColumns=True)
+
+
 def _check_keys(
     rows: DataFrame, other: DataFrame, key: list[str], n_other: int | None, how: str
 ) -> DataFrame:
