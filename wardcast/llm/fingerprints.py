@@ -11,15 +11,19 @@ chunk of each signature. Both functions work on one row at a time and shuffle no
 A signature is kept short in ways that treat all parts of a text alike. What comes over three times
 in a row counts three times. If few chunks are then left, the fingerprint starts at a smaller size
 and has a further signature for each doubling, so it can be compared with texts as long as the whole
-and with texts as long as the rest. If too many are left, the block size grows or, where the next
-size would give too few, neighbouring chunks are joined throughout.
+and with texts as long as the rest. If too many are left, the block size grows.
+
+In a text of very few different words, many sizes give the same chunks and the next far too few.
+Such sizes count as one, and all but the first read ``=``. A long signature is also hashed piecewise
+in its turn, level by level, each about half as long as the last. Commas part the levels, and one
+that is too long is left blank. Only equal sizes and levels are compared.
 """
 
 import re
 import string
 import zlib
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,7 @@ COMMON_RUN = 7
 BYTES_AT_ONCE = 1 << 16
 
 _ALPHABET = (string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode()
+_SAME = "="
 # 2 ** 64 over the golden ratio, the usual factor of multiplicative hashing.
 _SPREAD = 0x9E3779B97F4A7C15
 # A repeated line can be several chunks long.
@@ -48,7 +53,10 @@ _FINGERPRINT = re.compile(r"([0-9]{1,18}):([^:]*(?::[^:]*)+)")
 
 
 def piecewise_hash(text: Column | str) -> Column:
-    """The fingerprint of the whole text. A null text is an empty one, which gives ``3::``."""
+    """The fingerprint of the whole text. A null text is an empty one, which gives ``3::``.
+
+    Like any column function it gives repeated rows repeated results, and an empty table none.
+    """
 
     @F.arrow_udf("string")
     def piecewise_hashes(texts: pa.Array) -> pa.Array:
@@ -80,11 +88,17 @@ def fingerprint_of(text: bytes) -> str:
     while len(signatures[0]) > LONGEST_SIGNATURE and len(signatures[1]) >= CHUNKS // 2:
         size *= 2
         signatures = [signatures[1], _signature(text, 2 * size)]
+    while len(signatures[-1]) > 1:
+        coarser = _signature(text, size << len(signatures))
+        if signatures[-1] not in (signatures[0], coarser):
+            break
+        signatures.append(coarser)
     # The copies of a repeat must not pass for detail that the rest of the text lacks.
     while len(_TRIPLE.sub(r"\1", signatures[0])) < CHUNKS // 2 and size > MIN_BLOCK_SIZE:
         size //= 2
         signatures.insert(0, _signature(text, size))
-    return ":".join([str(size), *map(_condensed, signatures)])
+    steps = pairwise(["", *signatures])
+    return ":".join([str(size), *(_SAME if b and a == b else _condensed(b) for a, b in steps)])
 
 
 def likeness_of(first: str | None, second: str | None) -> float | None:
@@ -137,19 +151,23 @@ def _signature(text: bytes, size: int) -> str:
 
 
 def _condensed(signature: str) -> str:
-    """Hash too long a signature piecewise in its turn, which about halves it each time."""
-    while len(signature) > LONGEST_SIGNATURE:
-        signature = _signature(signature.encode(), 2)
-    return signature
+    """Two signatures within a factor of two in length always keep a level in common."""
+    levels = [signature]
+    while len(levels[-1]) > CHUNKS:
+        levels.append(_signature(levels[-1].encode(), 2))
+    return ",".join(level if len(level) <= LONGEST_SIGNATURE else "" for level in levels)
 
 
-def _signatures(fingerprint: str | None) -> dict[int, str]:
+def _signatures(fingerprint: str | None) -> dict[int, list[str]]:
     parts = _FINGERPRINT.fullmatch(fingerprint or "")
     signatures = parts[2].split(":") if parts else []
-    return {int(parts[1]) << n: signature for n, signature in enumerate(signatures)}
+    signatures = accumulate(signatures, lambda before, own: before if own == _SAME else own)
+    return {int(parts[1]) << n: levels.split(",") for n, levels in enumerate(signatures)}
 
 
-def _compare(first: str, second: str) -> float:
+def _compare(ours: list[str], theirs: list[str]) -> float:
+    """At the finest level that both have."""
+    first, second = next(filter(all, zip(ours, theirs)), ("", ""))
     run = min(COMMON_RUN, 1 + min(len(first), len(second)) // 4)
     if not any(first[start : start + run] in second for start in range(len(first) - run + 1)):
         return 0.0
