@@ -4,14 +4,18 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
 import uuid
+import zlib
 from collections import Counter
+from html.parser import HTMLParser
 
 import pytest
+import zstandard
 
-from tests.llm.support import plan_of, table, with_clashing_columns
-from wardcast.llm import payloads, warc
+from tests.llm.support import plan_of, prose, table, with_clashing_columns
+from wardcast.llm import warc
 from wardcast.llm.payloads import read_payload
 
 PAGE = (
@@ -146,9 +150,81 @@ def test_broken_markup_takes_linear_time(unit):
     assert time.process_time() - start < 10
 
 
-def test_payloads_that_cannot_be_trusted(monkeypatch):
-    monkeypatch.setattr(payloads, "MAX_INFLATED_BYTES", 1_000)
-    assert "limit" in read_payload(gzip.compress(bytes(10**6)), None, "gzip")["error"]
+def texts_and_errors(spark, records: list[bytes], **options) -> dict[str, tuple]:
+    rows = warc.derive_records(table(spark, "record binary", list(zip(records))), **options)
+    found = {(row.refers_to[10:-1], row.warc_type): row.content for row in rows.collect()}
+    return {
+        name: (found.get((name, "conversion")), json.loads(content)["page"].get("error"))
+        for (name, kind), content in found.items()
+        if kind == "metadata"
+    }
+
+
+def test_irregular_responses_give_their_text_or_say_what_is_wrong(spark):
+    text, plain = prose(0, 2_000), "Content-Type: text/plain\r\nContent-Encoding: gzip"
+    bare = record("bare", b"<p>a\r\n\r\nb", content_length=None).replace(b"\r\n", b"\n", 11)
+    records = [
+        bare,
+        record("endless", b"", content_length=None).rstrip(),
+        record("half", gzip.compress(text.encode())[:2_000], plain),
+        record("bomb", gzip.compress(bytes(10**6)), plain),
+        record("chunk", chunked(b"<p>first, second")[:16], "Transfer-Encoding: chunked"),
+        record("xhtml", b'<script src="a.js"/><p>seen<script>hidden</script>'),
+    ]
+    found = texts_and_errors(spark, records, max_inflated_bytes=100_000)
+    half, error = found.pop("half")
+    assert len(half) > 5_000 and text.startswith(half) and "cut off" in error
+    assert found == {
+        "bare": ("a b", None),
+        "endless": (None, "the HTTP header does not end"),
+        "bomb": (None, "the payload inflates beyond the limit"),
+        "chunk": ("first, s", "the chunked payload is cut off"),
+        "xhtml": ("seen", None),
+    }
+
+
+def test_every_coding_and_charset_gives_the_words_that_the_standard_parser_sees(spark):
+    class Words(HTMLParser):
+        text = ""
+
+        def handle_data(self, data):
+            self.text += "" if self.cdata_elem else data
+
+    codings = [
+        ("identity", bytes),
+        ("gzip", lambda data: gzip.compress(data[:99]) + gzip.compress(data[99:])),
+        ("deflate", zlib.compress),
+        ("deflate", lambda data: zlib.compress(data, wbits=-15)),
+        ("zstd, chunked", lambda data: chunked(zstandard.compress(data))),
+    ]
+    shapes = ["<p>{}</p>", "<b title='>'>{} é</b>", "<!-- {} -->", "<style>{}</style>", "{} &amp;"]
+    draw, records, expected = random.Random(0), [], {}
+    for n in range(60):
+        page = " ".join(draw.choice(shapes).format(prose(draw.random(), 40)) for _ in range(30))
+        (coding, pack), charset = codings[n % 5], ["utf-8", "utf-8-sig", "utf-16"][n % 3]
+        records.append(record(str(n), pack(page.encode(charset)), f"Content-Encoding: {coding}"))
+        (parser := Words()).feed(f"{page} ")
+        expected[str(n)] = (parser.text.split(), None)
+    found = texts_and_errors(spark, records)
+    assert {name: (text.split(), error) for name, (text, error) in found.items()} == expected
+
+
+def test_a_damaged_file_is_reported_and_spoils_no_other(spark, tmp_path):
+    members = list(map(gzip.compress, RECORDS[:3]))
+    (tmp_path / "good.warc.gz").write_bytes(members[0])
+    (tmp_path / "bad.warc.gz").write_bytes(members[1] + members[2][:50])
+    rows = warc.read_records(spark, str(tmp_path)).collect()
+    assert {row.record for row in rows if not row.error} == {r[:-4] for r in RECORDS[:2]}
+    assert [row.path.rpartition("/")[2] for row in rows if row.error] == ["bad.warc.gz"]
+
+
+def test_without_a_limit_a_huge_payload_is_converted_whole():
+    packed = zstandard.compress(b"a" * (129 << 20))
+    assert len(read_payload(packed, "text/plain", "zstd")["text"]) == 129 << 20
+
+
+def test_payloads_that_cannot_be_trusted():
+    assert "limit" in read_payload(gzip.compress(bytes(10**6)), None, "gzip", 1_000)["error"]
     assert "unsupported" in read_payload(b"x", None, "br")["error"]
     assert read_payload(b"x", "text/plain; charset=no-such", None) == {"text": "x"}
     assert read_payload(b"+2AA-", "text/plain; charset=utf-7", None) == {"text": "?"}

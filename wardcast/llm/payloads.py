@@ -3,12 +3,13 @@
 Every pattern here runs in linear time, also on markup that never closes its tags.
 """
 
+import codecs
 import html
+import math
 import re
 import zlib
 
-# A payload that inflates beyond this is taken for a decompression bomb.
-MAX_INFLATED_BYTES = 1 << 27
+import zstandard
 
 PAGE = (
     "text string, title string, metas array<struct<name: string, content: string>>, "
@@ -23,7 +24,8 @@ _BLOCKS = (
 _REST_OF_TAG = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+>"""
 
 _HIDDEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|noscript|template)[\s>].*?(?:</\1\s*>|\Z))", re.I | re.S
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|noscript|template)(?![^<>]*/>)[\s>].*?(?:</\1\s*>|\Z))",
+    re.I | re.S,
 )
 _BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS.replace(' ', '|')})(?![\w-]){_REST_OF_TAG}", re.I)
 _TAG = re.compile(rf"<[/!?]?[A-Za-z]{_REST_OF_TAG}")
@@ -34,49 +36,91 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9A-Fa-f]++)[^\n]*+\n")
 
+# Packed data is fed in pieces of this size, so that a limit is noticed before it is far exceeded.
+_FED_AT_ONCE = 1 << 10
+# How a further member of gzip or a further frame of Zstandard begins.
+_MAGIC_NUMBERS = (b"\x1f\x8b", b"\x28\xb5\x2f\xfd")
 
-def read_payload(payload: bytes | None, content_type: str | None, codings: str | None) -> dict:
-    """The fields of :data:`PAGE`; none of them unless the payload is HTML or plain text."""
+
+def read_payload(
+    payload: bytes | None,
+    content_type: str | None,
+    codings: str | None,
+    max_inflated_bytes: float = math.inf,
+) -> dict:
+    """The fields of :data:`PAGE`; none of them unless the payload is HTML or plain text.
+
+    A payload that is cut off gives both the text so far and an error.
+    """
     media_type = (content_type or "text/html").partition(";")[0].strip().lower()
-    if payload is None or media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
+    if payload is None:
+        return {"error": "the HTTP header does not end"}
+    if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
         return {}
+    warning = {}
     try:
-        page = _decode(_unwrap(payload, (codings or "").lower()), content_type or "")
-        return {"text": page} if media_type == "text/plain" else _read_html(page)
-    except (ValueError, zlib.error) as error:
+        for coding in reversed(re.findall(r"[\w-]+", (codings or "").lower())):
+            payload, is_whole = _unwrap(payload, coding, max_inflated_bytes)
+            if not is_whole:
+                warning = {"error": f"the {coding} payload is cut off"}
+        page = _decode(payload, content_type or "")
+        return ({"text": page} if media_type == "text/plain" else _read_html(page)) | warning
+    except (ValueError, zlib.error, zstandard.ZstdError) as error:
         return {"error": str(error)}
 
 
-def _unwrap(payload: bytes, codings: str) -> bytes:
-    for coding in reversed(re.findall(r"[\w-]+", codings)):
-        if coding == "chunked":
-            chunks, position = [], 0
-            while size := _CHUNK_SIZE.match(payload, position):
-                position = min(size.end() + int(size[1], 16), len(payload))
-                chunks.append(payload[size.end() : position])
-                if not chunks[-1]:
-                    break
-            # Some crawlers join the chunks and leave the header in place.
-            payload = b"".join(chunks) if chunks else payload
-        elif coding in ("gzip", "x-gzip", "deflate"):
-            inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            payload = inflater.decompress(payload, MAX_INFLATED_BYTES)
-            if inflater.unconsumed_tail:
-                raise ValueError("the payload inflates beyond the limit")
-        elif coding != "identity":
-            raise ValueError(f"unsupported coding {coding}")
-    return payload
+def _unwrap(payload: bytes, coding: str, limit: float) -> tuple[bytes, bool]:
+    """The payload without one coding, and whether that came to its proper end."""
+    if coding == "identity" or not payload:
+        return payload, True
+    if coding != "chunked":
+        return _inflate(payload, coding, limit)
+    chunks, position = [], 0
+    while size := _CHUNK_SIZE.match(payload, position):
+        if not int(size[1], 16):
+            return b"".join(chunks), True
+        position = min(size.end() + int(size[1], 16), len(payload))
+        chunks.append(payload[size.end() : position])
+    # Some crawlers join the chunks and leave the header in place.
+    return (b"".join(chunks), False) if chunks else (payload, True)
+
+
+def _inflate(payload: bytes, coding: str, limit: float) -> tuple[bytes, bool]:
+    inflated, position, inflater = bytearray(), 0, _inflater(payload, coding)
+    while not inflater.eof and (piece := payload[position : position + _FED_AT_ONCE]):
+        inflated += inflater.decompress(piece)
+        position += len(piece) - len(inflater.unused_data)
+        if len(inflated) > limit:
+            raise ValueError("the payload inflates beyond the limit")
+        if inflater.eof and payload.startswith(_MAGIC_NUMBERS, position):
+            inflater = _inflater(payload, coding)
+    return bytes(inflated), inflater.eof
+
+
+def _inflater(payload: bytes, coding: str):
+    if coding == "zstd":
+        return zstandard.ZstdDecompressor().decompressobj()
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        raise ValueError(f"unsupported coding {coding}")
+    # Some servers send deflate without the header of RFC 1950, which is a multiple of 31.
+    has_header = payload[0] & 15 == 8 and int.from_bytes(payload[:2]) % 31 == 0
+    is_raw = coding == "deflate" and not has_header and not payload.startswith(_MAGIC_NUMBERS)
+    return zlib.decompressobj(-zlib.MAX_WBITS if is_raw else zlib.MAX_WBITS | 32)
 
 
 def _decode(payload: bytes, content_type: str) -> str:
-    """By the charset of the header, or else of the page's first kilobyte, as browsers do."""
+    """By a byte-order mark, the header's charset or the first kilobyte's, as browsers do."""
+    if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return payload.decode("utf-16", "replace")
+    if payload.startswith(codecs.BOM_UTF8):
+        return payload.decode("utf-8-sig", "replace")
     declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024)
     try:
         page = payload.decode(declared[1].decode() if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         page = payload.decode(errors="replace")
     # A few charsets can spell half a surrogate pair, which UTF-8 cannot hold.
-    return page.encode(errors="replace").decode("utf-8-sig")
+    return page.encode(errors="replace").decode()
 
 
 def _read_html(page: str) -> dict:

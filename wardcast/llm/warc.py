@@ -11,14 +11,16 @@ the payload passes through Python.
 
 import gzip
 import io
+import math
 import re
+import zlib
 from collections.abc import Iterator, Mapping
-from itertools import batched
+from itertools import batched, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
 from wardcast.llm.payloads import PAGE, read_payload
@@ -30,25 +32,27 @@ BLANK_LINE = 2 * END_OF_LINE
 _BASE_32 = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:\s*([0-9]{1,10})\s", re.I)
 _RECORDS_PER_BATCH = 64
+_FILE_ROW = pa.struct({"record": pa.binary(), "path": pa.string(), "error": pa.string()})
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One binary ``record`` for each in the plain or gzipped WARC files at ``path``.
+    """One binary ``record``, with its ``path``, for each in some plain or gzipped WARC files.
 
-    A task holds one file as it is stored, and inflates a few records at a time.
+    A task holds one file as it is stored, and inflates a few records at a time. A file whose gzip
+    stream breaks gives the records before that place, and then one row with only the ``error``.
     """
 
     def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
-                for records in batched(_split(content.as_buffer()), _RECORDS_PER_BATCH):
-                    yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
+            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                for rows in batched(_rows_of_file(name, content.as_buffer()), _RECORDS_PER_BATCH):
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _FILE_ROW))
 
     files = spark.read.format("binaryFile").load(path)
-    return files.select("content").mapInArrow(split_files, "record binary")
+    return files.select("path", "content").mapInArrow(split_files, from_arrow_type(_FILE_ROW))
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: float = math.inf) -> DataFrame:
     """A row per derived record, from a table with one whole WARC ``record`` in each row.
 
     ``header`` and ``content`` make up the new record; the other columns repeat what it says.
@@ -57,9 +61,13 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     Null rows, other kinds of record and what is no record give nothing. A repeated response gives
     the same records again. An empty page gives an empty text, and a payload that cannot be read
-    only metadata, with the error. Fields that the response lacks are left out.
+    only metadata, with the error. Fields that the response lacks are left out. An empty table gives
+    no records.
+
+    Payloads of any length are converted whole. To guard against decompression bombs, set
+    ``max_inflated_bytes``; a payload that inflates beyond it then counts as unreadable.
     """
-    responses = _parse_responses(records.select(F.col("record").cast("binary")))
+    responses = _parse_responses(records.select(F.col("record").cast("binary")), max_inflated_bytes)
     inherited = {
         "refers_to": _field("warc", "WARC-Record-ID"),
         "target_uri": _field("warc", "WARC-Target-URI"),
@@ -126,16 +134,18 @@ def record_id(name: Column) -> Column:
     return F.regexp_replace(F.sha2(name, 256), layout, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
-def _parse_responses(records: DataFrame) -> DataFrame:
+def _parse_responses(records: DataFrame, max_inflated_bytes: float) -> DataFrame:
     page_type = to_arrow_type(StructType.fromDDL(PAGE))
 
     @F.arrow_udf(PAGE)
     def read_payloads(payloads: pa.Array, types: pa.Array, codings: pa.Array) -> pa.Array:
         columns = (column.to_pylist() for column in (payloads, types, codings))
-        return pa.array(map(read_payload, *columns), page_type)
+        return pa.array(map(read_payload, *columns, repeat(max_inflated_bytes)), page_type)
 
     is_response = F.col("warc_head").rlike(r"(?is)\AWARC/.*\nWARC-Type:[ \t]*response(?!\S)")
     length = _field("warc", "Content-Length").try_cast("int")
+    block = _body("record", "warc_head", F.coalesce(length, F.length("record")))
+    payload = _body("block", "http_head", F.length("block"))
     is_http = F.startswith(F.col("block"), F.lit(b"HTTP/"))
     codings = (_field("http", f"{kind}-Encoding") for kind in ("Content", "Transfer"))
     content_type = F.when(is_http, _field("http", "Content-Type")).otherwise(
@@ -145,10 +155,10 @@ def _parse_responses(records: DataFrame) -> DataFrame:
         records.withColumn("warc_head", _head("record"))
         .where(is_response)
         .withColumn("warc", _fields("warc_head"))
-        .withColumn("block", _body("record", "warc_head", F.coalesce(length, F.length("record"))))
+        .withColumn("block", F.coalesce(block, F.lit(b"")))
         .withColumn("http_head", F.when(is_http, _head("block")))
         .withColumn("http", _fields("http_head"))
-        .withColumn("payload", F.coalesce(_body("block", "http_head", F.length("block")), "block"))
+        .withColumn("payload", F.when(is_http, payload).otherwise(F.col("block")))
         .select(
             "warc",
             "http",
@@ -162,17 +172,24 @@ def _parse_responses(records: DataFrame) -> DataFrame:
 
 
 def _head(message: str) -> Column:
-    """All before the first blank line. Spark looks for it in the bytes, whatever they encode."""
-    return F.substring_index(F.col(message).cast("string"), BLANK_LINE, 1)
+    """All before the first blank line, whether lines end in CR LF or in LF alone.
+
+    Spark looks for it in the bytes, whatever they encode.
+    """
+    before_crlf = F.substring_index(F.col(message).cast("string"), "\n\r\n", 1)
+    return F.substring_index(before_crlf, "\n\n", 1)
 
 
 def _body(message: str, head: str, length: Column) -> Column:
-    return F.substring(message, F.octet_length(head) + len(BLANK_LINE) + 1, length)
+    """What follows the blank line; null if there is none."""
+    n_head = F.octet_length(head)
+    gap = F.when(F.substring(message, n_head + 2, 1) == F.lit(b"\r"), 3).otherwise(2)
+    return F.when(n_head < F.length(message), F.substring(message, n_head + gap + 1, length))
 
 
 def _fields(head: str) -> Column:
     """The ``name`` and ``value`` of each header line, in order and with repeats."""
-    unfolded = F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " ")
+    unfolded = F.regexp_replace(F.make_valid_utf8(head), r"\r?\n[ \t]+", " ")
     return F.transform(
         F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)")),
         lambda line: F.struct(
@@ -207,6 +224,14 @@ def _metadata() -> Column:
     return F.to_json(F.struct(*(value.alias(name) for name, value in parts.items())))
 
 
+def _rows_of_file(path: str, content: pa.Buffer) -> Iterator[tuple]:
+    try:
+        for record in _split(content):
+            yield record, path, None
+    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+        yield None, path, str(error)
+
+
 def _split(content: pa.Buffer) -> Iterator[bytes]:
     """What lies between records is skipped. A broken gzip stream raises."""
     stream = io.BufferedReader(pa.BufferReader(content))
