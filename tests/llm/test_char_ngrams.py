@@ -1,12 +1,14 @@
+import math
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, peak_bytes, prose
+from tests.llm.support import ODD_TEXTS, documents, peak_bytes, prose
 from wardcast.llm import char_ngrams
-from wardcast.llm.char_ngrams import N_FEATURES, tf_idf
+from wardcast.llm.char_ngrams import N_FEATURES, inverse_document_frequencies, tf_idf
 
 
 def vectors_of(texts: list[str | None]) -> list[tuple]:
@@ -17,6 +19,18 @@ def vectors_of(texts: list[str | None]) -> list[tuple]:
     ]
 
 
+def test_weights_are_those_of_counting_n_grams_by_hand(spark):
+    texts = ["Banana band", "an ÉCLAIR, 12 bananas!", "", "漢字漢字 ban"]
+    plain = ["".join(c if c.isalpha() else " " for c in f"  {t.lower()}  ") for t in texts]
+    counts = [Counter(t[e - n : e + 1] for e in range(2, len(t)) for n in range(3)) for t in plain]
+    holders = Counter(gram for own in counts for gram in own)
+
+    ((rows, _),) = tf_idf(pa.array(texts), inverse_document_frequencies(documents(spark, texts)))
+    for own, found in zip(counts, np.split(rows.values, rows.offsets[1:-1]), strict=True):
+        raw = [(1 + math.log(n)) * (1 + math.log(5 / (1 + holders[g]))) for g, n in own.items()]
+        assert np.sort(found) == pytest.approx(np.sort(raw) / math.hypot(*raw), rel=1e-5)
+
+
 @pytest.mark.parametrize("n_bytes", [2, 7, 100])
 def test_counting_in_pieces_does_not_change_a_vector(monkeypatch, n_bytes):
     texts = [*ODD_TEXTS, prose(0, 200), "1" * 300, "1" * 300 + "a", "a" + "1" * 300]

@@ -19,7 +19,7 @@ from tests.llm.support import (
 )
 from wardcast.llm import language_id, queries
 from wardcast.llm.char_ngrams import N_FEATURES, SparseRows, tf_idf
-from wardcast.llm.language_id import Training
+from wardcast.llm.language_id import Cells, LanguageModel, Training
 
 DOCS = "doc_id long, lang string, text string"
 # Two languages with most syllables in common, so that a few words leave real doubt.
@@ -57,11 +57,12 @@ def test_scores_are_calibrated(spark, model):
 
 def test_updates_match_the_formulas_and_leave_weak_features_at_zero():
     settings, draw = Training(alpha=0.5, beta=1, l1=0.6, l2=0.1), np.random.default_rng(0)
-    state, z, n = np.zeros((2, 3, 12)), np.zeros((3, 12)), np.zeros((3, 12))
+    state, z, n = np.zeros((2, 36)), np.zeros((3, 12)), np.zeros((3, 12))
+    every_cell = Cells(3 * np.arange(13), np.arange(36) % 3, 3)
     for label in draw.integers(0, 3, 30).tolist():
         x = {label: 1.0, 3 + int(draw.integers(9)): 0.2}
         rows = SparseRows(np.array([0, 2]), np.array(list(x)), np.array(list(x.values())))
-        settings.learn(state, rows, np.array([label]))
+        settings.learn(state, every_cell.terms(rows), np.array([label]))
 
         w = np.where(abs(z) <= 0.6, 0, -(z - np.sign(z) * 0.6) / ((1 + n**0.5) / 0.5 + 0.1))
         odds = [math.exp(sum(w[k, i] * value for i, value in x.items())) for k in range(3)]
@@ -70,6 +71,7 @@ def test_updates_match_the_formulas_and_leave_weak_features_at_zero():
                 g = (odds[k] / sum(odds) - (k == label)) * value
                 z[k, i] += g - (math.sqrt(n[k, i] + g * g) - math.sqrt(n[k, i])) / 0.5 * w[k, i]
                 n[k, i] += g * g
+    state = state.reshape(2, 12, 3).transpose(0, 2, 1)
     assert state == pytest.approx(np.array([z, n]))
     assert (np.diag(settings.weights(state)) > 0).all() and not settings.weights(state)[:, 3:].any()
 
@@ -105,7 +107,33 @@ def test_without_examples_everything_is_undetermined(spark):
     assert language_id.identify(documents(spark, ["words"]), blank).first() == (0, "und", 0)
 
 
-def test_a_column_of_ids_is_not_taken_for_languages(spark):
-    docs = spark.range(300).selectExpr("string(id) AS lang", "'a' AS text")
-    with pytest.raises(ValueError, match="different values"):
-        language_id.train(docs)
+def test_three_hundred_languages_are_learned_in_sparse_state(spark):
+    def texts(seeds: range):
+        scripts = {str(n): " ".join(chr(0x4E00 + 3 * n + k) for k in range(5)) for n in range(300)}
+        rows = [(int(n), n, prose(seed, 30, own)) for n, own in scripts.items() for seed in seeds]
+        return table(spark, DOCS, rows)
+
+    many = language_id.train(texts(range(6)))
+    rows = language_id.identify(texts(range(6, 8)), many).collect()
+    assert len(many.languages) == 300 and len(many.weights) < N_FEATURES
+    assert fmean(row.lang_pred == str(row.doc_id) for row in rows) > 0.98
+
+
+def one_weight_model(weight: float) -> LanguageModel:
+    cells = Cells(np.arange(N_FEATURES + 1).clip(max=1), np.array([1]), 2)
+    return LanguageModel(["aa", "bb"], np.ones(N_FEATURES, np.float32), cells, np.array([weight]))
+
+
+def test_of_tied_languages_the_first_by_name_wins():
+    best = one_weight_model(0.0).predict(pa.array(["any words"]))
+    assert best.to_pylist() == [{"lang_pred": "aa", "score": 0.5}]
+
+
+def test_the_temperature_brings_the_odds_to_those_of_the_held_back_examples(spark):
+    vector = {"features": [0], "values": [1.0]}
+    schema = "label long, vector struct<features: array<int>, values: array<float>>"
+    held_back = table(spark, schema, [(int(n < 80), vector) for n in range(100)])
+    smoothed = (80 + 1) / (100 + 2)
+    expected = 5 / math.log(smoothed / (1 - smoothed))
+    found = language_id._temperature(held_back, one_weight_model(5.0))
+    assert found == pytest.approx(expected, rel=0.02)

@@ -37,10 +37,6 @@ class SparseRows(NamedTuple):
     def spread(self, per_row: np.ndarray) -> np.ndarray:
         return np.repeat(per_row, np.diff(self.offsets), axis=0)
 
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        """The product with each row of ``weights``, as one column each."""
-        return np.column_stack([self.row_sums(w[self.features] * self.values) for w in weights])
-
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed IDF of each feature over every ``text``; 0 for a feature that none has."""

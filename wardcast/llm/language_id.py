@@ -4,33 +4,66 @@ The weights are learned by FTRL-Proximal (McMahan et al., 2013), whose elastic-n
 most of them at exactly zero. Shards of the examples are learned in parallel, and their states are
 averaged after each pass. One temperature, fitted on examples that were held back, then turns the
 scores into probabilities (Guo et al., 2017). A prediction sees nothing but the text.
+
+A language has weights only for the n-grams of its own examples. The learner's state thus grows with
+the sample, and not with the number of languages times the number of features.
 """
 
 import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import cut_lists, flat_lists
+from wardcast.llm.arrays import cut_lists, flat_lists, offsets_of, ranges
 from wardcast.llm.char_ngrams import N_FEATURES, SparseRows, inverse_document_frequencies, tf_idf
 from wardcast.llm.tables import unused_name
 from wardcast.operators.skew import top_per_group
 from wardcast.scratch import staged
 
 UNDETERMINED = "und"
-# The learner's state takes 2 MB for each language, in every task.
-MAX_LANGUAGES = 256
 SHARD_EXAMPLES = 1_000
 MINI_BATCH = 16
 HELD_BACK_ONE_IN = 5
 TEMPERATURES = np.geomspace(1 / 32, 32, 201)
 
 
+class Terms(NamedTuple):
+    """The products that add up to some logits: each one's cell, its value, and its flat place."""
+
+    cells: np.ndarray
+    values: np.ndarray
+    places: np.ndarray
+    shape: tuple[int, int]
+
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        products = weights[self.cells] * self.values
+        return np.bincount(self.places, products, math.prod(self.shape)).reshape(self.shape)
+
+
+class Cells(NamedTuple):
+    """Where there are weights: for feature ``f``, in the ``labels`` from ``offsets[f]`` on."""
+
+    offsets: np.ndarray
+    labels: np.ndarray
+    n_languages: int
+
+    def terms(self, rows: SparseRows) -> Terms:
+        starts, n_rows = self.offsets[rows.features], len(rows.offsets) - 1
+        sizes = self.offsets[rows.features + 1] - starts
+        cells, firsts = ranges(starts, sizes), np.arange(n_rows) * self.n_languages
+        places = firsts.repeat(rows.row_sums(sizes)) + self.labels[cells]
+        return Terms(cells, rows.values.repeat(sizes), places, (n_rows, self.n_languages))
+
+    def only(self, is_kept: np.ndarray) -> "Cells":
+        return Cells(offsets_of(is_kept)[self.offsets], self.labels[is_kept], self.n_languages)
+
+
 @dataclass(frozen=True)
 class Training:
     """``per_language`` bounds the distinct texts of a language that the weights are fitted on.
@@ -51,38 +84,35 @@ class Training:
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray) -> None:
-        """Take one step on a mini-batch, touching only the features that it has."""
-        touched, places = np.unique(rows.features, return_inverse=True)
-        pull, squares = own = state[:, :, touched]
+    def learn(self, state: np.ndarray, terms: Terms, labels: np.ndarray) -> None:
+        """Take one step on a mini-batch, touching only the cells of the features that it has."""
+        touched, own_cells = np.unique(terms.cells, return_inverse=True)
+        pull, squares = own = state[:, touched]
         weights = self.weights(own)
-        errors = np.exp(_log_softmax(rows._replace(features=places).dot(weights)))
+        errors = np.exp(_log_softmax(terms._replace(cells=own_cells).logits(weights)))
         errors[np.arange(len(labels)), labels] -= 1
-        gradient = np.array([np.bincount(places, rows.spread(e) * rows.values) for e in errors.T])
+        gradient = np.bincount(own_cells, errors.ravel()[terms.places] * terms.values)
         stiffening = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.alpha
-        state[:, :, touched] = pull + gradient - stiffening * weights, squares + gradient**2
+        state[:, touched] = pull + gradient - stiffening * weights, squares + gradient**2
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per language and a column per useful feature, after one of zeros.
-
-    ``columns`` gives each feature's column.
-    """
+    """``weights`` has one entry for each of the ``cells``, and none of them is zero."""
 
     languages: list[str]
     idf: np.ndarray
-    columns: np.ndarray
+    cells: Cells
     weights: np.ndarray
     temperature: float = 1.0
 
     def logits(self, rows: SparseRows) -> np.ndarray:
-        return rows._replace(features=self.columns[rows.features]).dot(self.weights)
+        return self.cells.terms(rows).logits(self.weights)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         names, scores = [], []
         for rows, has_letter in tf_idf(texts, self.idf):
-            chances = np.exp(_log_softmax(self.logits(rows).astype(float) / self.temperature))
+            chances = np.exp(_log_softmax(self.logits(rows) / self.temperature))
             best = np.array(self.languages, object)[chances.argmax(axis=1)]
             is_known = has_letter & (best != UNDETERMINED)
             names += np.where(is_known, best, UNDETERMINED).tolist()
@@ -99,17 +129,16 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     labelled = docs.select("lang", "text").dropna()
     cut_offs = _cut_offs(labelled, training.per_language)
     languages, idf = list(cut_offs) or [UNDETERMINED], inverse_document_frequencies(labelled)
-    state = np.zeros((2, len(languages), N_FEATURES), np.float32)
     with staged(_examples(labelled, cut_offs, idf)) as examples:
         fitted = examples.where("NOT is_held_back")
+        cells = _observed_cells(fitted, len(languages))
+        state = np.zeros((2, len(cells.labels)), np.float32)
         n_shards = math.ceil(fitted.count() / SHARD_EXAMPLES)
         for number in range(training.passes if n_shards else 0):
-            state = _mixed_pass(fitted, state, training, n_shards, number)
+            state = _mixed_pass(fitted, cells, state, training, n_shards, number)
 
         weights = training.weights(state)
-        is_useful = weights.any(axis=0)
-        sparse = np.cumsum(is_useful) * is_useful, np.pad(weights[:, is_useful], [(0, 0), (1, 0)])
-        model = LanguageModel(languages, idf, *sparse)
+        model = LanguageModel(languages, idf, cells.only(weights != 0), weights[weights != 0])
         return replace(model, temperature=_temperature(examples.where("is_held_back"), model))
 
 
@@ -157,9 +186,7 @@ def _cut_offs(labelled: DataFrame, most: int) -> dict[str, int]:
     far are ranked, however large the language is.
     """
     with staged(labelled.select("lang", _draw()).distinct()) as draws:
-        sizes = draws.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
+        sizes = draws.groupBy("lang").count().collect()
         limits = {lang: min(2**64 * (2 * most + 50) // n, 2**64 - 1) - 2**63 for lang, n in sizes}
         low = draws.where(F.col("draw") <= _by_language(limits))
         lowest = top_per_group(low, ["lang"], ["draw"], most)
@@ -189,17 +216,31 @@ def _examples(labelled: DataFrame, cut_offs: dict[str, int], idf: np.ndarray) ->
     )
 
 
+def _observed_cells(examples: DataFrame, n_languages: int) -> Cells:
+    cell = F.col("feature").cast("long") * n_languages + F.col("label")
+    pairs = examples.select("label", F.explode("vector.features").alias("feature"))
+    features, labels = np.divmod(np.sort(pairs.select(cell).distinct().toArrow()[0]), n_languages)
+    return Cells(features.searchsorted(np.arange(N_FEATURES + 1)), labels.astype("i4"), n_languages)
+
+
 def _mixed_pass(
-    examples: DataFrame, state: np.ndarray, training: Training, n_shards: int, seed: int
+    examples: DataFrame,
+    cells: Cells,
+    state: np.ndarray,
+    training: Training,
+    n_shards: int,
+    seed: int,
 ) -> np.ndarray:
     """Let every shard learn from ``state``, and return the mean of the states that they reach."""
-    shared = examples.sparkSession.sparkContext.broadcast(state)
+    shared = examples.sparkSession.sparkContext.broadcast((cells, state))
 
     def learn_shard(shard: pa.Table) -> pa.Table:
-        own = shared.value.copy()
+        layout, start = shared.value
+        own = start.copy()
         for batch in shard.sort_by("turn").combine_chunks().to_batches(MINI_BATCH):
-            training.learn(own, _from_arrow(batch["vector"]), batch["label"].to_numpy())
-        change = (own - shared.value).ravel()
+            terms = layout.terms(_from_arrow(batch["vector"]))
+            training.learn(own, terms, batch["label"].to_numpy())
+        change = (own - start).ravel()
         return pa.table({"cell": np.flatnonzero(change), "change": change[change != 0]})
 
     turn = F.xxhash64("draw", "label", F.lit(seed))
@@ -220,11 +261,13 @@ def _temperature(held_back: DataFrame, model: LanguageModel) -> float:
     n_examples, n_languages = held_back.count(), len(model.languages)
     if not n_examples:
         return 1.0
-    targets = (np.eye(n_languages) * n_examples + 1) / (n_examples + n_languages)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logits, wanted = model.logits(_from_arrow(batch["vector"])), targets[batch["label"]]
+            parts = (batch["vector"][n : n + MINI_BATCH] for n in range(0, len(batch), MINI_BATCH))
+            logits = np.concatenate([model.logits(_from_arrow(part)) for part in parts])
+            is_true = batch["label"].to_numpy()[:, None] == np.arange(n_languages)
+            wanted = (is_true * n_examples + 1) / (n_examples + n_languages)
             loss = [-(wanted * _log_softmax(logits / t)).sum() for t in TEMPERATURES]
             yield pa.record_batch({"temperature": TEMPERATURES, "loss": loss})
 
