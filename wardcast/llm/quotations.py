@@ -1,33 +1,41 @@
 """Rebuilding conversations from messages that quote each other with ``>``, as e-mails do.
 
 Messages have ``conv_id`` (their thread), ``turn`` (their order in it), ``role`` and ``text``. Each
-paragraph and each line is hashed without its case and spacing: paragraphs survive rewrapping, and
-lines trimming. A quoted passage belongs to the first message of the thread that has it unquoted. A
-message replies to the one that it quotes at the shallowest level; of several, to the most quoted,
-then the latest. If it quotes nothing that is known, it replies to the message before it.
+sentence and each line is hashed without its case and spacing: sentences survive rewrapping, and
+both survive trimming. A quoted passage belongs to the latest earlier message of the thread that has
+it unquoted. Each level is also hashed together with the level that it quotes, which tells apart
+equal answers to different questions. A message replies to the one that it quotes at the shallowest
+level; of several, to the most quoted, then the latest. If it quotes nothing that is known, it
+replies to the message before it.
 
 Only Spark's own functions are used. A thread may be of any size: no step gathers more of its
 messages than one part of the result holds.
 
 A null text is empty. Rows that are equal in all four columns are one message. A null ``conv_id`` is
 a thread like any other, a null ``turn`` comes last, and equal turns are ordered by role and then by
-a hash of the text. Other columns are ignored, and an empty table gives an empty result.
+a hash of the text. Texts of any length are read whole. Other columns are ignored, and an empty
+table gives an empty result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardcast.llm.graphs import chain_positions
 from wardcast.llm.tables import text_or_empty
 from wardcast.operators.numbering import with_sequence
-from wardcast.operators.skew import as_lookup
+from wardcast.operators.skew import as_lookup, left_join_few
 from wardcast.scratch import Relay, materialise
 
 MESSAGES_PER_PART = 256
+# The authors of a passage are searched in stretches of this many messages, however common it is.
+MESSAGES_PER_STRETCH = 4_096
+# A paragraph counts both as lines and as sentences, so half of a rewrapped one is never recognised.
+LEAST_KNOWN_SHARE = 0.25
 
 _KEY = ["conv_id", "turn", "role", "text_hash"]
 # A line such as "On Monday, Sam wrote:" that introduces a quotation.
 _ATTRIBUTION = r"(?md)^.*+(?<=wrote: ?)\n(?=\s*>)"
+_SENTENCE = "[^.!?。！？]++[.!?。！？]*+"
 _SPACES = " \t\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
 _QUOTED_LINE = rf"(?md)^[{_SPACES}]*+>.*+\n?"
 
@@ -38,6 +46,9 @@ def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART)
     The first reply to a message continues its branch. Any other starts a new one, which opens with
     a copy of that message, marked ``is_context``. Otherwise each message appears exactly once, with
     its ``content`` freed of quotations. A long branch comes in parts of ``part_size`` messages.
+
+    No text is lost. Marked paragraphs that mostly have no original in the thread, such as pasted
+    code or words from elsewhere, are returned beside the content as ``unlinked``.
     """
     parsed = materialise(_parse(messages).withColumn("row", F.monotonically_increasing_id()))
     links = Relay(messages.sparkSession).advance(_reply_links, parsed)
@@ -52,7 +63,11 @@ def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART)
     )
     placed = places.unionByName(openings).join(links, "message_id")
     placed = placed.select("key.*", "row", "head", "position", "quote_depth").drop("text_hash")
-    return _assemble(materialise(placed), parsed.select("key.conv_id", "row", "content"), part_size)
+    strays = materialise(links.where(F.size("strays") > 0).select("row", "strays"))
+    unlinked = F.array_join(F.transform("strays", lambda n: F.get("quotes", n)), "\n")
+    said = F.struct("content", unlinked.alias("unlinked")).alias("said")
+    contents = left_join_few(parsed, strays, ["row"]).select("key.conv_id", "row", said)
+    return _assemble(materialise(placed), contents, part_size)
 
 
 def _assemble(placed: DataFrame, contents: DataFrame, part_size: int) -> DataFrame:
@@ -64,7 +79,8 @@ def _assemble(placed: DataFrame, contents: DataFrame, part_size: int) -> DataFra
 
     def as_parts(messages: DataFrame) -> DataFrame:
         is_context = (F.col("position") < 0).alias("is_context")
-        message = F.struct("turn", "role", "content", "quote_depth", is_context).alias("message")
+        fields = ["turn", "role", "said.content", "quote_depth", is_context, "said.unlinked"]
+        message = F.struct(*fields).alias("message")
         in_order = F.sort_array(F.collect_list(F.struct("position", message))).message
         part = F.floor(F.greatest("position", F.lit(0)) / part_size).alias("part")
         parts = messages.groupBy("conv_id", F.col("head").alias("branch_id"), part)
@@ -77,7 +93,7 @@ def _assemble(placed: DataFrame, contents: DataFrame, part_size: int) -> DataFra
         placed.unionByName(contents, allowMissingColumns=True)
         .join(long_threads, is_listed, "left_anti")
         .repartition("conv_id")
-        .withColumn("content", F.max("content").over(Window.partitionBy("conv_id", "row")))
+        .withColumn("said", F.max("said").over(Window.partitionBy("conv_id", "row")))
         .where(F.isnotnull("position"))
     )
     places, texts = (rows.join(long_threads, is_listed, "left_semi") for rows in (placed, contents))
@@ -88,39 +104,61 @@ def _reply_links(parsed: DataFrame) -> DataFrame:
     """Each distinct message's ``key``, ``row`` and ``message_id``, and its ``parent_id``.
 
     ``quote_depth`` is the level at which it quotes that parent, or null if it only follows it.
+    ``strays`` numbers its marked paragraphs that have no original.
     """
-    distinct = parsed.drop("content").dropDuplicates(["key"])
+    distinct = parsed.drop("content", "quotes").dropDuplicates(["key"])
     numbered = with_sequence(distinct, [F.asc_nulls_last(f"key.{n}") for n in _KEY], "message_id")
-    passages = numbered.select("key.conv_id", "message_id", F.inline("passages"))
-    passages = passages.withColumn("passage", F.struct("conv_id", "hash"))
-    # Written out, because Spark cannot split a hot key in a join that reads an aggregation.
-    originals = materialise(
-        passages.where("depth = 0").groupBy("passage").agg(F.min("message_id").alias("source"))
-    )
+    quotes = materialise(_with_sources(numbered))
+    votes = quotes.dropna(subset="source").groupBy("message_id", "source", "depth")
     quoted = (
-        passages.where("depth > 0")
-        .join(originals, "passage")
-        .where("source < message_id")
-        .groupBy("message_id", "source", "depth")
-        .agg(F.sum("n_chars").alias("n_chars"))
+        votes.agg(F.sum("n_chars").alias("n_chars"))
         .groupBy("message_id")
         .agg(F.max(F.struct(-F.col("depth"), "n_chars", "source", "depth")).alias("best"))
     )
+    strays = (
+        quotes.groupBy("message_id", "paragraph")
+        .agg(F.expr("sum(nvl2(source, n_chars, 0)) / sum(n_chars) AS known_share"))
+        .where(F.col("known_share") < LEAST_KNOWN_SHARE)
+        .groupBy("message_id")
+        .agg(F.sort_array(F.collect_list("paragraph")).alias("strays"))
+    )
     before = numbered.selectExpr("message_id + 1 AS message_id", "key AS before")
     follows = F.isnotnull("before") & F.expr("before.conv_id <=> key.conv_id")
     parent = F.coalesce("best.source", F.when(follows, F.col("message_id") - 1))
-    linked = numbered.join(quoted, "message_id", "left").join(before, "message_id", "left")
+    linked = numbered.drop("passages")
+    for more in (quoted, strays, before):
+        linked = linked.join(more, "message_id", "left")
     depth = F.col("best.depth").alias("quote_depth")
-    return linked.select("key", "row", "message_id", parent.alias("parent_id"), depth)
+    return linked.select("key", "row", "message_id", parent.alias("parent_id"), depth, "strays")
+
+
+def _with_sources(messages: DataFrame) -> DataFrame:
+    """The quoted passages, each with the latest earlier message that says it as ``source``."""
+    stretch = F.floor(F.col("message_id") / MESSAGES_PER_STRETCH).alias("stretch")
+    passages = messages.select("key.conv_id", "message_id", stretch, F.inline("passages"))
+    passages = passages.withColumn("passage", F.struct("conv_id", "hash")).drop("conv_id", "hash")
+    author, place = F.when(F.col("depth") == 0, F.col("message_id")), ["passage", "stretch"]
+
+    def earlier(order: str, *group: str) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+
+    carried = F.max(F.max(author)).over(earlier("stretch", "passage")).alias("carried")
+    from_afar = materialise(passages.groupBy(place).agg(carried).dropna(subset="carried"))
+    return (
+        passages.withColumn("near", F.max(author).over(earlier("message_id", *place)))
+        .where("depth > 0")
+        .join(from_afar, place, "left")
+        .selectExpr("message_id", "paragraph", "depth", "n_chars", "nvl(near, carried) AS source")
+    )
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """A row's ``key``, its own ``content``, and its lines and paragraphs as ``passages``."""
+    """A row's ``key``, ``content`` and hashed ``passages``; its marked paragraphs as ``quotes``."""
 
-    def parse(line: Column) -> Column:
+    def parse(line: Column, written: Column) -> Column:
         words = F.ltrim(line, F.lit(">"))
         depth = F.octet_length(line) - F.octet_length(words)
-        return F.struct(depth.alias("depth"), words.alias("words"))
+        return F.struct(depth.alias("depth"), words.alias("words"), written.alias("written"))
 
     def ends_run(step: int) -> Column:
         def is_edge(n: Column) -> Column:
@@ -131,17 +169,11 @@ def _parse(messages: DataFrame) -> DataFrame:
         return F.filter(F.sequence(F.lit(0), F.size("lines") - 1), is_edge)
 
     def paragraph(first: Column, last: Column) -> Column:
-        words = F.array_join(F.slice("lines", first + 1, last - first + 1).words, "")
-        return F.struct(F.get("lines", first).depth.alias("depth"), words.alias("words"))
+        return F.slice("lines", first + 1, last - first + 1)
 
-    def hashed(passage: Column) -> Column:
-        sizes = [F.xxhash64(passage.words).alias("hash"), F.length(passage.words).alias("n_chars")]
-        return F.struct(passage.depth.alias("depth"), *sizes)
+    def quote(lines: Column) -> Column:
+        return F.when(lines[0].depth > 0, F.array_join(lines.written, "\n"))
 
-    texts = F.concat(
-        F.filter("lines", lambda line: line.words != ""),
-        F.zip_with(ends_run(-1), ends_run(1), paragraph),
-    )
     key = F.struct(*_KEY[:-1], F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
     text = F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n"))
     own = F.regexp_replace(F.regexp_replace("tidy", _QUOTED_LINE, ""), r"\n\n\n+", "\n\n")
@@ -150,10 +182,40 @@ def _parse(messages: DataFrame) -> DataFrame:
         bare = F.replace(bare, F.lit(space))
     return (
         messages.select(key, F.regexp_replace(text, _ATTRIBUTION, "").alias("tidy"))
-        .withColumn("lines", F.transform(F.split(bare, "\n"), parse))
+        .withColumn("lines", F.zip_with(F.split(bare, "\n"), F.split("tidy", "\n"), parse))
+        .withColumn("paragraphs", F.zip_with(ends_run(-1), ends_run(1), paragraph))
         .select(
             "key",
             F.btrim(own, F.lit(" \t\n")).alias("content"),
-            F.transform(texts, hashed).alias("passages"),
+            _passages(F.col("paragraphs")).alias("passages"),
+            F.transform("paragraphs", quote).alias("quotes"),
         )
     )
+
+
+def _passages(paragraphs: Column) -> Column:
+    """The hashes of all lines and sentences, and of each level together with the next deeper."""
+
+    def passage(*values: Column) -> Column:
+        names = ["paragraph", "depth", "hash", "n_chars"]
+        return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
+
+    def pieces(lines: Column, number: Column) -> Column:
+        sentences = F.regexp_extract_all(F.array_join(lines.words, ""), F.lit(_SENTENCE), 0)
+        return F.transform(
+            F.array_union(lines.words, sentences),
+            lambda words: passage(number, lines[0].depth, F.xxhash64(words), F.length(words)),
+        )
+
+    def level(depth: Column) -> Column:
+        own = F.filter(paragraphs, lambda lines: lines[0].depth == depth)
+        return F.array_join(F.flatten(own).words, "")
+
+    def exchange(depth: Column) -> Column:
+        # This outweighs the level's lines and sentences together.
+        weight, both = 3 * F.length(level(depth)), F.xxhash64(level(depth), level(depth + 1))
+        return passage(F.lit(None).cast("int"), depth, both, weight)
+
+    depths = F.transform(paragraphs, lambda lines: lines[0].depth)
+    quoting = F.array_intersect(depths, F.transform(depths, lambda depth: depth - 1))
+    return F.concat(F.flatten(F.transform(paragraphs, pieces)), F.transform(quoting, exchange))
