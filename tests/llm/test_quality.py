@@ -14,7 +14,7 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 from wardcast.llm import kneser_ney, queries
 from wardcast.llm.kneser_ney import BEGIN, END, REPEAT, STUCK, symbols_of
 from wardcast.llm.quality import Band, drop_low_quality, score_quality, trusted_documents
@@ -83,6 +83,10 @@ def test_perplexities_match_the_formulas(spark, corpora, models, monkeypatch):
     expected = {key: plain[model].perplexity(text) for key, model, text in rows if model in plain}
     assert found == pytest.approx(expected, rel=1e-5)
     assert "ReusedExchange" in plan_of(scored)
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        in_two_tasks = kneser_ney.perplexities(asked, models)
+        assert in_two_tasks.select(F.spark_partition_id()).distinct().count() == 2
+        assert_same_rows(in_two_tasks, scored)
 
 
 def test_probabilities_after_any_context_add_up_to_one(spark, models):

@@ -122,9 +122,10 @@ def perplexities(texts: DataFrame, models: NgramModels) -> DataFrame:
         result = docs.select(["key", "n_symbols"])
         return result.append_column("perplexity", pa.array(perplexity, from_pandas=True))
 
-    # A task for each block. The asking and the scoring share this one shuffle of the text.
+    # A task takes its blocks one by one. The asking and the scoring share one shuffle of the text.
     blocks, n_blocks = _blocks(texts)
-    blocks = blocks.repartitionById(n_blocks, "block").groupBy("block")
+    n_tasks = min(n_blocks, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = blocks.repartitionById(n_tasks, "block").groupBy("block")
     requests = (
         blocks.applyInArrow(ask, "model long, block int, gram long")
         .groupBy("model", "gram", F.floor(F.col("block") / BLOCKS_PER_REQUEST))
@@ -135,7 +136,7 @@ def perplexities(texts: DataFrame, models: NgramModels) -> DataFrame:
         "model", "explode(blocks) AS block", "gram", "CAST(-ln(probability) AS float) AS surprise"
     )
     schema = StructType([texts.schema["key"]]).add("n_symbols", "long").add("perplexity", "double")
-    answers = answers.repartitionById(n_blocks, "block").groupBy("block")
+    answers = answers.repartitionById(n_tasks, "block").groupBy("block")
     return blocks.cogroup(answers).applyInArrow(score, schema)
 
 

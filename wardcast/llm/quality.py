@@ -57,6 +57,7 @@ def score_quality(
     A null ``lang`` is a language of its own. Where the other fold of a language has no ``trusted``
     text, the perplexity is null and the document is kept. A null, empty or blank text is rejected.
     A perplexity on a limit is within it. Repeated rows get repeated results; no rows give none.
+    Texts of any length are scored whole.
     """
     verdicts = _verdicts(docs, trusted, band, order)
     return verdicts.select("row.doc_id", *verdicts.columns[1:])
