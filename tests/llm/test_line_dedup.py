@@ -1,4 +1,5 @@
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,10 +13,11 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows
-from wardcast.llm import queries, queries_sql
+from wardcast.llm import line_dedup, queries, queries_sql
 from wardcast.llm.line_dedup import build_line_index, remove_repeated_lines, with_lines_removed
 from wardcast.llm.perfect_hash import PerfectHash
 from wardcast.llm.tables import read_table
+from wardcast.operators import skew
 
 COMMON, TOO_SHORT, TOO_RARE = "c" * 40, "é" * 39, "r" * 40
 # Each is an id, a text, and what remains of it.
@@ -57,6 +59,27 @@ def test_a_spread_index_gives_the_same_as_a_broadcast_one(spark, medium_dir):
     assert_same_rows(spread.select("doc_id", "out.*"), local.select("doc_id", "out.*"))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10**6])
+def test_common_and_spread_lines_go_as_a_dictionary_says(spark, monkeypatch, max_broadcast_rows):
+    draw, holders = random.Random(0), defaultdict(set)
+    texts = [[f"{int(draw.paretovariate(0.4)):040d}" for _ in range(n % 7)] for n in range(900)]
+    for doc_id, lines in enumerate(texts):
+        for line in lines:
+            holders[line].add(doc_id)
+    expected = {
+        n: "\n".join(line for line in lines if len(holders[line]) < 5 or n == max(holders[line]))
+        for n, lines in enumerate(texts)
+    }
+
+    monkeypatch.setattr(line_dedup, "COMMONEST_LINES", 30)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    docs = with_clashing_columns(documents(spark, list(map("\n".join, texts))))
+    index = build_line_index(docs, lines_per_shard=50)
+    result = with_lines_removed(docs, index, "out", max_broadcast_lines=0)
+    assert index.commonest.count() == 1 and result.columns == [*docs.columns, "out"]
+    assert {row.doc_id: row.out.text for row in result.collect()} == expected
+
+
 def test_cleaned_documents_keep_their_columns(spark):
     docs = documents(spark, [case[:2] for case in CASES] + [(21, None)])
     docs = with_clashing_columns(docs.withColumn("n_chars", F.length("text").cast("long")))

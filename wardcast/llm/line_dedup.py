@@ -7,30 +7,33 @@ fingerprint, its number of documents and the largest ``doc_id`` among them.
 
 An index of measured, small size is broadcast, and documents are cleaned where they lie. A larger
 one stays spread over the cluster: batches of hashes travel to their shard, and only the numbers of
-the lines to drop come back. Both ways probe the same arrays and give the same result.
+the lines to drop come back, to meet the few documents that have any. Its commonest lines are still
+broadcast, so boilerplate floods no shard. Both ways probe the same arrays, with the same result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import as_bytes, cut_lists, flat_bytes
 from wardcast.llm.perfect_hash import PerfectHash
 from wardcast.llm.tables import unused_name
+from wardcast.operators.skew import left_join_few
 from wardcast.scratch import materialise, staged
 
 LINES_PER_SHARD = 1 << 20
 # A line takes 21 bytes, so a broadcast index stays under 64 MB.
 MAX_BROADCAST_LINES = 3_000_000
-# A very common line sends all its probes to one shard, so each shard is served by several tasks.
-SHARD_COPIES = 13
+# The commonest lines are those with over one in this many of all sightings. So they are no more.
+COMMONEST_LINES = 100_000
 
 # The arrays of a shard, each stored as a binary column.
 _ARRAYS = {
@@ -51,9 +54,13 @@ _PARCEL = pa.struct({"shard": pa.int32(), "copy": pa.int32(), "probes": pa.binar
 
 @dataclass(frozen=True)
 class LineIndex:
-    """``n_lines`` distinct keys of at least ``min_chars`` code points, in ``n_shards`` rows."""
+    """``n_lines`` distinct keys of at least ``min_chars`` code points, in ``n_shards`` rows.
+
+    ``commonest`` has the commonest of them once more, as a single shard.
+    """
 
     shards: DataFrame
+    commonest: DataFrame
     n_shards: int
     n_lines: int
     min_chars: int
@@ -70,9 +77,13 @@ class _Shard(NamedTuple):
         sizes, words, *arrays = (np.frombuffer(row[name], kind) for name, kind in _ARRAYS.items())
         return cls(PerfectHash(sizes, words), *arrays)
 
-    def is_dropped(self, probes: np.ndarray, min_documents: int) -> np.ndarray:
+    def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each probe's slot, and whether that is really its line's."""
         slot = self.function.slots(probes["hash"])
-        is_known = (slot >= 0) & (self.fingerprints[slot] == probes["hash"][:, 1])
+        return slot, (slot >= 0) & (self.fingerprints[slot] == probes["hash"][:, 1])
+
+    def is_dropped(self, probes: np.ndarray, min_documents: int) -> np.ndarray:
+        slot, is_known = self.find(probes)
         is_common = self.counts[slot] >= min_documents
         return is_known & is_common & (self.holders[slot] != probes["doc_id"])
 
@@ -97,11 +108,11 @@ def build_line_index(
         F.count_distinct("doc_id").alias("n_documents"), F.max("doc_id").alias("holder")
     )
     with staged(counted.where("n_documents > 1")) as shared:
-        n_lines = shared.count()
+        n_lines, n_sightings = shared.agg(F.count("*"), F.sum("n_documents")).first()
         n_shards = max(1, math.ceil(n_lines / lines_per_shard))
-        dealt = shared.withColumn("shard", F.pmod("low", F.lit(n_shards)).cast("int"))
-        shards = materialise(dealt.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
-    return LineIndex(shards, n_shards, n_lines, min_chars)
+        commonest = shared.where(F.col("n_documents") > (n_sightings or 0) / COMMONEST_LINES)
+        shards, commonest = _in_shards(shared, n_shards), _in_shards(commonest, 1)
+    return LineIndex(shards, commonest, n_shards, n_lines, min_chars)
 
 
 def with_lines_removed(
@@ -116,21 +127,19 @@ def with_lines_removed(
     Texts are split at newlines; a null or empty one is one empty line. A key that the index has for
     ``min_documents`` or more loses all its lines, except in the largest ``doc_id`` that holds it.
     Rows that share an id count as one document, and so do those without an id, which rank lowest.
-    Every row is returned, repeated ones too.
+    Every row is returned, repeated ones too, and none for an empty table. Texts of any length are
+    read whole.
     """
     if index.n_lines <= max_broadcast_lines:
-        return docs.withColumn(into, _cleaned_in_place(index, min_documents))
-
-    @F.arrow_udf(_CLEANED)
-    def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-        return _without_lines(texts, dropped)
+        clean = _cleaner(_broadcast(index.shards), index.n_shards, index.min_chars, min_documents)
+        return docs.withColumn(into, clean(_key(), "text", F.lit(None).cast("array<int>")))
 
-    name = unused_name(docs, f"{into}_drops")
-    drops = materialise(_drops_from_shards(docs, index, min_documents))
-    key, found = _key(), F.col(name)
-    is_same = (key.doc_id == found.doc_id) & (key.content == found.content)
-    joined = docs.join(drops.select(F.struct("*").alias(name)), is_same, "left")
-    return joined.withColumn(into, without_lines("text", found.lines)).drop(name)
+    key, lines = (unused_name(docs, f"{into}_{part}") for part in ("key", "lines"))
+    commonest = _broadcast(index.commonest)
+    drops = materialise(_drops_from_shards(docs, index, commonest, min_documents)).toDF(key, lines)
+    joined = left_join_few(docs.withColumn(key, _key()), drops, [key])
+    clean = _cleaner(commonest, 1, index.min_chars, min_documents)
+    return joined.withColumn(into, clean(key, "text", lines)).drop(key, lines)
 
 
 def remove_repeated_lines(
@@ -177,35 +186,50 @@ def _build_shard(lines: pa.Table) -> pa.Table:
     return pa.table({"shard": lines["shard"][:1], **packed})
 
 
-def _cleaned_in_place(index: LineIndex, min_documents: int) -> Column:
-    context = index.shards.sparkSession.sparkContext
-    shards = context.broadcast({row.shard: _Shard.from_row(row) for row in index.shards.collect()})
-    n_shards, min_chars = index.n_shards, index.min_chars
+def _in_shards(lines: DataFrame, n_shards: int) -> DataFrame:
+    dealt = lines.withColumn("shard", F.pmod("low", F.lit(n_shards)).cast("int"))
+    return materialise(dealt.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
+
+
+def _broadcast(shards: DataFrame) -> Broadcast:
+    by_number = {row.shard: _Shard.from_row(row) for row in shards.collect()}
+    return shards.sparkSession.sparkContext.broadcast(by_number)
+
+
+def _cleaner(shards: Broadcast, n_shards: int, min_chars: int, min_documents: int) -> Callable:
+    """Drops the lines that the broadcast ``shards`` condemn, and any that are listed besides."""
 
     @F.arrow_udf(_CLEANED)
-    def probe_and_clean(keys: pa.Array, texts: pa.Array) -> pa.Array:
+    def probe_and_clean(keys: pa.Array, texts: pa.Array, listed: pa.Array) -> pa.Array:
         probes, row = _probes(keys, texts, min_chars)
         is_dropped = np.zeros(len(probes), bool)
         for number, own in _positions_by_value(_shard_of(probes, n_shards)):
             if number in shards.value:
                 is_dropped[own] = shards.value[number].is_dropped(probes[own], min_documents)
         offsets = np.searchsorted(row[is_dropped], np.arange(len(texts) + 1))
-        return _without_lines(texts, cut_lists(probes["line"][is_dropped], offsets))
+        both = zip(cut_lists(probes["line"][is_dropped], offsets).to_pylist(), listed.to_pylist())
+        return _without_lines(texts, ({*found, *(more or ())} for found, more in both))
 
-    return probe_and_clean(_key(), "text")
+    return probe_and_clean
 
 
-def _drops_from_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    """``doc_id``, ``content`` and the ``lines`` to drop, for each document that has any."""
+def _drops_from_shards(
+    docs: DataFrame, index: LineIndex, commonest: Broadcast, min_documents: int
+) -> DataFrame:
+    """The key and the lines to drop, other than the ``commonest``, of each document with any."""
     n_shards, min_chars = index.n_shards, index.min_chars
+    # Where shards are few, each is served by several tasks.
+    n_copies = math.ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / n_shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             probes, _ = _probes(batch["key"], batch["text"], min_chars)
+            for shard in commonest.value.values():
+                probes = probes[~shard.find(probes)[1]]
             # The copy depends on the document alone, so a repeated task sends each probe alike.
-            copy = (probes["doc_id"] ^ probes["content"]) % SHARD_COPIES
-            routes = _positions_by_value(_shard_of(probes, n_shards) * SHARD_COPIES + copy)
-            rows = [(*divmod(route, SHARD_COPIES), probes[own].tobytes()) for route, own in routes]
+            copy = (probes["doc_id"] ^ probes["content"]) % n_copies
+            routes = _positions_by_value(_shard_of(probes, n_shards) * n_copies + copy)
+            rows = [(*divmod(route, n_copies), probes[own].tobytes()) for route, own in routes]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, _PARCEL))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,11 +246,11 @@ def _drops_from_shards(docs: DataFrame, index: LineIndex, min_documents: int) ->
                     yield pa.record_batch({name: hits[name].copy() for name in _PROBE.names[1:]})
 
     parcels = _keyed(docs).mapInArrow(send, "shard int, copy int, probes binary")
-    copies = index.shards.withColumn("copy", F.explode(F.lit(list(range(SHARD_COPIES)))))
+    copies = index.shards.withColumn("copy", F.expr(f"explode(sequence(0, {n_copies - 1}))"))
     together = copies.unionByName(parcels, allowMissingColumns=True)
     queued = together.repartition("shard", "copy").sortWithinPartitions("shard", F.isnull("words"))
     hits = queued.mapInArrow(answer, "doc_id long, content long, line int")
-    return hits.groupBy("doc_id", "content").agg(F.collect_set("line").alias("lines"))
+    return hits.groupBy(F.struct("doc_id", "content").alias("key")).agg(F.collect_set("line"))
 
 
 def _probes(keys: pa.StructArray, texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,10 +281,9 @@ def _positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
-def _without_lines(texts: pa.Array, dropped: pa.ListArray) -> pa.StructArray:
+def _without_lines(texts: pa.Array, dropped: Iterable[set[int]]) -> pa.StructArray:
     kept, n_lines, n_dropped = [], [], []
-    for text, numbers in zip(as_bytes(texts).to_pylist(), dropped.to_pylist(), strict=True):
-        gone = set(numbers or ())
+    for text, gone in zip(as_bytes(texts).to_pylist(), dropped, strict=True):
         lines = text.split(b"\n")
         kept.append(b"\n".join(line for n, line in enumerate(lines) if n not in gone))
         n_lines.append(len(lines))
