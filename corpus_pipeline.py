@@ -42,9 +42,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies."""
-    expect_long_rows(spark)
-    return simhash.drop_near_duplicates(docs)
+    """Keep one document of each group of exact or near copies: the one that still has its lines."""
+    return simhash.drop_trimmed_duplicates(docs, read_table(spark, sf_dir, "documents"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,25 +10,44 @@ from wardcast.llm.tables import SCHEMAS
 from wardcast.llm.word_cache import vocabulary_path
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
-    # The documents, junk included, are made up for the test.
-    footer = prose(99, 12)
-    texts = {n: prose(n, 150) + (f"\n{footer}" if n < 6 else "") for n in range(30)}
-    unwanted = {30: "BUY!! NOW!! " * 60, 31: "1984", 32: texts[10], 33: texts[11] + " ", 34: None}
+def packed_texts(spark, folder, texts: dict[int, str | None]) -> dict[int, str]:
+    """Run the pipeline with the first twenty documents labelled as good, and decode its result."""
     rows = [
         {"doc_id": n, "text": text, "lang": "aa", "source": "test", "n_chars": len(text or "")}
-        for n, text in (texts | unwanted).items()
+        for n, text in texts.items()
     ]
-    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
     flags = {"quality": pa.array([1] * 20, pa.int32()), "toxic": pa.array([0] * 20, pa.int32())}
-    pq.write_table(pa.table({"doc_id": range(20), **flags}), tmp_path / "labels.parquet")
+    pq.write_table(pa.table({"doc_id": range(20), **flags}), folder / "labels.parquet")
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    pieces = corpus_pipeline.run(spark, str(folder)).collect()
     decode = Tokenizer.from_file(vocabulary_path(TOKENIZER_FILE)).decode
-    found = {piece.doc_id: decode(piece.token_ids[:-1]) for piece in pieces}
+    return {piece.doc_id: decode(piece.token_ids[:-1]) for piece in pieces}
+
+
+def test_every_stage_takes_effect(spark, tmp_path):
+    # The documents, junk included, are made up for the test.
+    footer = prose(99, 12)
+    texts = {n: prose(n, 150) + (f"\n{footer}" if n < 6 else "") for n in range(30)}
+    unwanted = {30: "BUY!! NOW!! " * 60, 31: "1984", 32: texts[10], 33: texts[11] + " ", 34: None}
+    found = packed_texts(spark, tmp_path, texts | unwanted)
     assert found == texts | {n: prose(n, 150) for n in range(5)}
 
 
+def test_many_copies_leave_one_whole_document_and_no_stub(spark, tmp_path):
+    def lines(seed: int, n_lines: int, n_words: int) -> str:
+        return "\n".join(prose(1_000 * seed + n, n_words) for n in range(n_lines))
+
+    texts = {n: prose(n, 150) for n in range(30)}
+    # Near copies; exact ones with many short lines, which stay; and two groups that are emptied.
+    texts |= {n: f"{lines(1, 12, 20)}\n{prose(n, 8)}" for n in range(30, 38)}
+    texts |= dict.fromkeys(range(40, 46), f"{lines(2, 6, 20)}\n{lines(3, 30, 2)}")
+    texts |= dict.fromkeys(range(50, 56), lines(4, 8, 20))
+    texts |= dict.fromkeys(range(60, 66), lines(5, 8, 20))
+    found = packed_texts(spark, tmp_path, texts)
+    assert found == {n: texts[n] for n in [*range(30), 37, 45, 55, 65]}
+
+
 def test_odd_documents_pass_through_all_stages(spark, odd_text_dir):
     pieces = corpus_pipeline.run(spark, odd_text_dir).collect()
     assert pieces and all(len(piece.token_ids) == piece.length <= 2048 for piece in pieces)

@@ -3,11 +3,12 @@
 Words are what lies between ASCII white space, with A-Z lower-cased. Each run of ``shingle_words``
 of them, repeats included, is hashed; a shorter text is a single shingle. A fingerprint has the bits
 that over half of those hashes have. A text without words, or a null one, has the fingerprint zero
-and is linked like any other.
+and is linked like any other. Texts of any length are read whole.
 
 Only distinct fingerprints are searched, so a group of copies costs no more than one document.
 """
 
+import string
 from itertools import islice, repeat
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from wardcast.llm.arrays import as_bytes
 from wardcast.llm.graphs import connected_components
 from wardcast.llm.pigeonring import Ring, spanning_links
-from wardcast.llm.tables import row_key, unused_name
+from wardcast.llm.tables import row_key, text_or_empty, unused_name
+from wardcast.operators.skew import first_per_key
 from wardcast.scratch import materialise, staged
 
 SEED = 42
@@ -44,14 +46,39 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring())
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring()) -> DataFrame:
     """Exactly one row of each group: that with the smallest id, a null id coming last."""
-    name = unused_name(docs, "key")
-    grouped = _with_first_of_group(docs, shingle_words, ring)
-    firsts = grouped.where("key = first").select(F.col("key").alias(name))
-    firsts = materialise(firsts.groupBy(name).count())
-    kept = docs.withColumn(name, row_key("text")).join(firsts.select(name), name, "left_semi")
-    # Only rows that are repeated whole share a key, and only they call for a second shuffle.
-    has_repeats = firsts.where("count > 1").count() > 0
-    return (kept.dropDuplicates([name]) if has_repeats else kept).drop(name)
+    firsts = _with_first_of_group(docs, shingle_words, ring).where("key = first")
+    return _one_row_each(docs, materialise(firsts.groupBy("key").count()))
+
+
+def drop_trimmed_duplicates(
+    docs: DataFrame,
+    originals: DataFrame,
+    min_kept_share: float = 0.2,
+    shingle_words: int = 3,
+    ring: Ring = Ring(),
+) -> DataFrame:
+    """Like :func:`drop_near_duplicates`, for ``docs`` that have lost the lines that others share.
+
+    That leaves one of many copies whole and the others as stubs, which no longer look like it. So
+    rows are first grouped by their texts in ``originals``, and the one that has lost least stays. A
+    row with under ``min_kept_share`` of its text left was mostly a copy of others, and goes too.
+    The rest are then grouped as they are. A row whose id has no single original counts as whole.
+    """
+    then = _fingerprinted(originals, shingle_words).distinct().groupBy("key.doc_id")
+    then = then.agg(*map(F.expr, ["count(*) n", "max(fingerprint) original", "max(size) whole"]))
+    now = _fingerprinted(docs, shingle_words).groupBy("key", "fingerprint", "size").count()
+    rows = materialise(
+        now.join(materialise(then.where("n = 1")), F.col("key.doc_id") == F.col("doc_id"), "left")
+        .where(F.col("size") >= min_kept_share * F.zeroifnull("whole"))
+        .withColumn("original", F.coalesce("original", "fingerprint"))
+        .selectExpr("key", "fingerprint", "original", "count", "greatest(whole - size, 0) AS lost")
+    )
+    roots = _roots(rows.selectExpr("stack(2, fingerprint, original) AS fingerprint"), ring)
+    for version in ("original", "fingerprint"):
+        rooted = rows.join(roots, F.col(version) == F.col("node"), "left")
+        rooted = rooted.select(*rows.columns, F.coalesce("root", version).alias("root"))
+        rows = materialise(first_per_key(rooted, ["root"], ["lost", "key"]).drop("root"))
+    return _one_row_each(docs, rows)
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
@@ -66,17 +93,35 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
-def _with_first_of_group(docs: DataFrame, shingle_words: int, ring: Ring) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the ``first`` key in its group."""
-
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
         prints = map(fingerprint_of, as_bytes(texts).to_pylist(), repeat(shingle_words))
         return pa.array(prints, pa.int64())
 
-    rows = docs.select(row_key("text").alias("key"), simhash("text").alias("fingerprint"))
-    with staged(rows) as rows, staged(rows.select("fingerprint").distinct()) as distinct:
-        roots = connected_components(spanning_links(distinct, ring))
+    size = F.octet_length(F.btrim(text_or_empty(), F.lit(string.whitespace))).alias("size")
+    return docs.select(row_key("text").alias("key"), simhash("text").alias("fingerprint"), size)
+
+
+def _roots(rows: DataFrame, ring: Ring) -> DataFrame:
+    with staged(rows.select("fingerprint").distinct()) as distinct:
+        return connected_components(spanning_links(distinct, ring))
+
+
+def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is ``chosen``, of the ``count`` that have it."""
+    name = unused_name(docs, "key")
+    keys = chosen.select(F.col("key").alias(name))
+    kept = docs.withColumn(name, row_key("text")).join(keys, name, "left_semi")
+    # Only rows that are repeated whole share a key, and only they call for a second shuffle.
+    has_repeats = chosen.where("count > 1").count() > 0
+    return (kept.dropDuplicates([name]) if has_repeats else kept).drop(name)
+
+
+def _with_first_of_group(docs: DataFrame, shingle_words: int, ring: Ring) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``, and the ``first`` key in its group."""
+    with staged(_fingerprinted(docs, shingle_words).drop("size")) as rows:
+        roots = _roots(rows, ring)
         members = rows.join(roots, F.col("fingerprint") == F.col("node"), "left")
         members = materialise(members.selectExpr(*rows.columns, "nvl(root, fingerprint) AS root"))
     # Both sides of each join are plain files, so that Spark can split a group that is hot.
