@@ -1,5 +1,6 @@
 import hashlib
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,15 @@ def test_one_row_of_each_text_stays_whichever_way_it_goes(spark, counters):
     assert hot == {(29, 32)}
 
 
+def test_groups_of_very_uneven_size_match_a_dictionary(spark):
+    draw, groups = random.Random(0), defaultdict(list)
+    texts = [f"{draw.choice('aAéÉ')}{int(draw.paretovariate(0.7))}" for _ in range(3_000)]
+    for doc_id, text in enumerate(texts):
+        groups[hashlib.sha256(text.replace("A", "a").encode()).hexdigest()].append(doc_id)
+    expected = [(n, ids[-1], len(ids), n == ids[-1], h) for h, ids in groups.items() for n in ids]
+    assert sorted(exact_duplicates(documents(spark, texts), 20).collect()) == sorted(expected)
+
+
 def test_exactly_the_frequent_digests_are_confirmed(spark):
     sizes = {b"a": 300, b"b": 101, b"c": 100, **{b"%d" % n: 1 for n in range(499)}}
     digests = table(spark, "doc_id long, digest binary", list(enumerate(Counter(sizes).elements())))

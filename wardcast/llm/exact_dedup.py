@@ -6,7 +6,7 @@ other digest is on at most ``1 / (counters + 1)`` of the rows, and goes through
 
 Texts are equal if they are identical once A-Z are lower-cased, and a null text is an empty one. Of
 equal texts the row with the largest ``doc_id`` stays; a null id ranks lowest, and of repeated rows
-exactly one stays. An empty table gives an empty result.
+exactly one stays. Texts of any length are hashed whole. An empty table gives an empty result.
 """
 
 import hashlib
