@@ -3,7 +3,6 @@
 import gzip
 
 import pytest
-from pyspark.sql import Observation
 
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -18,6 +17,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from wardcast.operators import constraints
 from wardcast.operators.constraints import STAY_CONSTRAINTS, ConstraintError
 from wardcast.operators.history import with_history_and_label
 from wardcast.plans import features, loading, loading_sql, quality_sql, reports, upkeep
@@ -53,7 +53,7 @@ def test_each_breach_is_counted_under_its_rule(spark):
 
 
 def test_rows_that_a_repeated_task_observed_twice_are_counted_again(spark, monkeypatch):
-    monkeypatch.setattr(Observation, "get", {"n_rows": 2, "faults": [2] * 17})
+    monkeypatch.setattr(constraints, "_observed", lambda *_: [2] * 18)
     stays = frame(spark, [stay(1, "2024-01-01", age=None)])
     assert STAY_CONSTRAINTS.breaches(stays) == {("not_null", "age"): 1}
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.skew import with_keys_in
@@ -16,6 +16,7 @@ MAX_LENGTH = "max_length"
 DUPLICATE_KEY = "duplicate_key"
 STORED_KEY = "stored_key"
 
+_ROW_RULES = "row_rules"
 _REASONS = {NOT_NULL: "missing_{}", MAX_LENGTH: "{}_too_long"}
 
 Breaches = dict[tuple[str, str], int]
@@ -58,9 +59,8 @@ class Constraints:
         single rows are observed as the rows go by on their way to the shuffle of their keys.
         """
         key, checks = list(self.key), self._row_checks()
-        faults = F.array(*(F.expr(f"count_if(NOT ({ok}))") for ok in checks.values()))
-        metrics, seen = [F.count("*").alias("n_rows"), faults.alias("faults")], Observation()
-        keys = rows.observe(seen, *metrics).select(*key, F.lit(1).alias("n"))
+        metrics = [F.count("*"), *(F.expr(f"count_if(NOT ({ok}))") for ok in checks.values())]
+        keys = rows.observe(_ROW_RULES, *metrics).select(*key, F.lit(1).alias("n"))
         key_rules = {DUPLICATE_KEY: "greatest(copies - 1, 0)"}
         if stored is not None:
             keys = keys.union(with_keys_in(stored.select(key), rows, key).select(*key, F.lit(0)))
@@ -68,15 +68,13 @@ class Constraints:
         per_key = keys.groupBy(key).agg(F.expr("sum(n) AS copies"), F.expr("min(n) = 0 is_stored"))
         is_whole = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
         sums = (f"sum({n}) FILTER (WHERE {is_whole})" for n in key_rules.values())
-        ((n_rows, *by_key),) = per_key.selectExpr("sum(copies)", *sums).collect()
+        totals = per_key.selectExpr("sum(copies)", *sums)
+        ((n_rows, *by_key),) = totals.collect()
 
-        if not n_rows:
-            by_row = [0] * len(checks)
-        elif seen.get.get("n_rows") == n_rows:
-            by_row = seen.get["faults"]
-        else:
+        n_observed, *by_row = _observed(totals, _ROW_RULES) if n_rows else [0] * len(metrics)
+        if n_rows and n_observed != n_rows:
             # A task that was run again, after its executor was lost, has been observed twice.
-            by_row = rows.agg(*metrics).first().faults
+            _, *by_row = rows.agg(*metrics).first()
         rules = [*checks, *((rule, ",".join(key)) for rule in key_rules)]
         return {rule: n or 0 for rule, n in zip(rules, [*by_row, *by_key], strict=True)}
 
@@ -103,6 +101,16 @@ class Constraints:
         return checks
 
 
+def _observed(finished: DataFrame, name: str) -> list[int]:
+    """The counts that a query has observed under ``name``.
+
+    An ``Observation`` would fetch them too, but in Spark 4.1 it leaves its session unserialisable.
+    Every MLlib model with a training summary then fails in that session.
+    """
+    row = finished._jdf.queryExecution().observedMetrics().apply(name)
+    return [row.getLong(n) for n in range(row.length())]
+
+
 STAY_CONSTRAINTS = Constraints(
     required=[name for name in STAY.names if name != "discharge_date"],
     key=STAY_KEY,
