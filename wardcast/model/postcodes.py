@@ -25,9 +25,11 @@ FOLDS = 5
 PRIOR_STAYS = 20
 RATE_WITHOUT_EVIDENCE = 0.5
 
+_COUNTS = ["n_stays", "n_readmitted"]
+
 
 def evidence_fold() -> Column:
-    return F.pmod("patient_id", F.lit(FOLDS)).cast("int")
+    return F.expr(f"int(pmod(patient_id, {FOLDS}))")
 
 
 @dataclass(frozen=True)
@@ -45,16 +47,16 @@ class PostcodeEncoding:
     ) -> "PostcodeEncoding":
         """Count the ``labelled`` stays, or rows that stand for ``weight`` stays of one ``fold``."""
         fold = evidence_fold() if fold is None else fold
-
-        def by_fold(amount: Column | int) -> Column:
-            return F.array(*(F.sum(F.when(fold == n, amount).otherwise(0)) for n in range(FOLDS)))
-
         codes = places(F.col("postcode"))
         levels = F.map_from_arrays(F.lit(list(codes)), F.array(*codes.values()))
-        placed = labelled.select("*", F.explode(levels).alias("geo_level", "geo_code"))
-        counts = {"n_stays": by_fold(weight), "n_readmitted": by_fold(F.col(LABEL) * weight)}
-        totals = (count.alias(name) for name, count in counts.items())
-        return cls(placed.groupBy("geo_level", "geo_code").agg(*totals))
+        placed = labelled.select(F.explode(levels), fold, F.lit(weight), F.col(LABEL) * weight)
+
+        def by_fold(count: str) -> Column:
+            sums = (f"sum(if(fold = {n}, {count}, 0))" for n in range(FOLDS))
+            return F.expr(f"array({', '.join(sums)}) AS {count}")
+
+        named = placed.toDF("geo_level", "geo_code", "fold", *_COUNTS)
+        return cls(named.groupBy("geo_level", "geo_code").agg(*map(by_fold, _COUNTS)))
 
     @cached_property
     def n_postcodes(self) -> int:
@@ -66,23 +68,21 @@ class PostcodeEncoding:
 
         ``left_out`` is the fold whose evidence a row must not see, or null if it may see all.
         """
-
-        def visible(counts: str) -> Column:
-            is_visible = (~F.lit(n).eqNullSafe(left_out) for n in range(FOLDS))
-            own = (F.when(shown, F.col(counts)[n]) for n, shown in enumerate(is_visible))
-            return sum(map(F.zeroifnull, own))
-
-        n_stays, n_readmitted, larger = visible("n_stays"), visible("n_readmitted"), None
+        n_stays, n_readmitted = (
+            " + ".join(f"if(left_out <=> {n}, 0, nvl({count}[{n}], 0))" for n in range(FOLDS))
+            for count in _COUNTS
+        )
+        rows, larger = rows.withColumn("left_out", F.lit(left_out)), None
         for level, code in reversed(places(F.col("postcode")).items()):
-            if larger is None:
-                rate = F.coalesce(F.try_divide(n_readmitted, n_stays), F.lit(RATE_WITHOUT_EVIDENCE))
+            if larger:
+                rate = f"({n_readmitted} + {PRIOR_STAYS} * {larger}) / ({n_stays} + {PRIOR_STAYS})"
             else:
-                rate = (n_readmitted + PRIOR_STAYS * F.col(larger)) / (n_stays + PRIOR_STAYS)
-            known = self.evidence.where(F.col("geo_level") == level)
+                rate = f"nvl(try_divide({n_readmitted}, {n_stays}), {RATE_WITHOUT_EVIDENCE}D)"
+            known = self.evidence.where(f"geo_level = '{level}'")
             known = broadcast_if_small(known, self.n_postcodes if larger else 1)
             larger, joined = f"{level}_rate", rows.join(known, code == F.col("geo_code"), "left")
-            rows = joined.select(*rows.columns, rate.alias(larger))
-        return rows
+            rows = joined.selectExpr(f"* EXCEPT ({', '.join(known.columns)})", f"{rate} {larger}")
+        return rows.drop("left_out")
 
     def rates_of_stays(self, stays: DataFrame) -> DataFrame:
         """Each stay's rates: from the other folds if it is discharged, and from all if open."""

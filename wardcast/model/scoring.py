@@ -25,7 +25,10 @@ def train_on_stays(stays: DataFrame, tune: bool = False) -> RiskModel:
 
 def train_with_leaderboard(stays: DataFrame, tune: bool) -> tuple[RiskModel, DataFrame | None]:
     """Like :func:`train_on_stays`, with the leaderboard too if ``tune`` gave one."""
-    examples = training_snapshot(stays)
+    return fit_with_leaderboard(training_snapshot(stays), tune)
+
+
+def fit_with_leaderboard(examples: DataFrame, tune: bool) -> tuple[RiskModel, DataFrame | None]:
     return train_model(examples) if tune else (fit_logistic(examples), None)
 
 

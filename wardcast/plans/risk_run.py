@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from wardcast.model import scoring
 from wardcast.model.explanation import explain_subjects
 from wardcast.model.store import ModelStore
+from wardcast.model.training import require_both_labels
+from wardcast.operators.cohorts import training_snapshot
 from wardcast.operators.feed import fingerprint
 from wardcast.operators.history import subject_features
 from wardcast.operators.reports import rated_open_stays
+from wardcast.operators.sampling import class_sizes
 from wardcast.operators.skew import with_keys_in
 from wardcast.operators.stays import discharged_stays, open_stays
 from wardcast.parallel import together
 from wardcast.policy import AS_OF
-from wardcast.schema import DOUBLE, STAY_ID, STAY_KEY, STRING, columns, no_rows
-from wardcast.scratch import scratch_scope
+from wardcast.schema import DOUBLE, LABEL, STAY_ID, STAY_KEY, STRING, columns, no_rows
+from wardcast.scratch import materialise, scratch_scope
 from wardcast.sources.admissions import (
     merge_messages,
     overwrite_admissions,
@@ -164,13 +167,20 @@ def _current_stays(warehouse: Warehouse, data_dir: str) -> DataFrame:
 def _fresh_scores(warehouse: Warehouse, stays: DataFrame, tune: bool) -> tuple[DataFrame, str]:
     """The open stays scored by a newly trained and saved model, and that model's id.
 
-    If the warehouse has no admissions table yet, ``stays`` become it once training has succeeded.
+    If the warehouse has no admissions table yet, ``stays`` become it once they are known to have
+    both labels. The fit leaves most of the cluster idle, so all else is done meanwhile.
     """
-    model, leaderboard = scoring.train_with_leaderboard(stays, tune)
-    scores, model_id, _ = together(
+    examples, table = materialise(training_snapshot(stays)), warehouse["admissions"]
+    require_both_labels(*class_sizes(examples, LABEL))
+    (model, leaderboard), subjects, _ = together(
         warehouse.spark,
-        lambda: scoring.score_subjects(model, subject_features(stays)),
+        lambda: scoring.fit_with_leaderboard(examples, tune),
+        lambda: materialise(subject_features(stays)),
+        lambda: table.exists() or table.replace(stays),
+    )
+    scores, model_id = together(
+        warehouse.spark,
+        lambda: scoring.score_subjects(model, subjects),
         lambda: ModelStore.of(warehouse).save(model, leaderboard),
-        lambda: warehouse["admissions"].exists() or warehouse["admissions"].replace(stays),
     )
     return scores, model_id

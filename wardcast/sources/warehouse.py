@@ -60,11 +60,11 @@ _BY_PATIENT = (["patient_id"], Partitioning(f"string(pmod(hash(patient_id), {PAT
 _OPEN_OR_MONTH = Partitioning(f"nvl2(discharge_date, {_MONTH}, '{OPEN}')", [_MONTH, f"'{OPEN}'"])
 
 
-def _running_totals(name: str, group: StructType, **measures: DataType) -> dict[str, tuple]:
+def _running_totals(ledger: str, totals: str, group: StructType, **measures: DataType) -> dict:
     others = StructType([field for field in group if field.name not in STAY_KEY])
     return {
-        f"{name}_ledger": (columns(STAY_ID, others, **measures), STAY_KEY, *_BY_PATIENT),
-        f"{name}_totals": (columns(group, **measures), group.names),
+        ledger: (columns(STAY_ID, others, **measures), STAY_KEY, *_BY_PATIENT),
+        totals: (columns(group, **measures), group.names),
     }
 
 
@@ -129,9 +129,16 @@ TABLES = {
         ["postcode", "admission_year"],
     ),
     # Kept current by streams.
-    **_running_totals("census", columns(postcode=STRING), n_open=LONG, n_emergency=LONG),
     **_running_totals(
-        "risk",
+        "census_ledger",
+        "census_by_postcode",
+        columns(postcode=STRING),
+        n_open=LONG,
+        n_emergency=LONG,
+    ),
+    **_running_totals(
+        "risk_ledger",
+        "risk_totals",
         columns(postcode=STRING, scale=INT),
         n_open=LONG,
         n_rescored=LONG,
@@ -139,7 +146,8 @@ TABLES = {
         units=UNITS,
     ),
     **_running_totals(
-        "outcome",
+        "outcome_ledger",
+        "outcome_totals",
         columns(admission_date=DATE, rag=STRING, is_discharged=BOOLEAN),
         n_stays=LONG,
         n_readmitted=LONG,
@@ -154,7 +162,6 @@ TABLES = {
         ),
         ["admission_month", "rag"],
     ),
-    "census_by_postcode": (columns(postcode=STRING, n_open=LONG, n_emergency=LONG), ["postcode"]),
     "readmission_alerts": (
         columns(STAY_ID, previous_admission_date=DATE, days_between=INT),
         STAY_KEY,

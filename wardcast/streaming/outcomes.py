@@ -35,7 +35,7 @@ def track_outcomes(
     """
     private = stream.private
     reported, risks, clock = private["latest_messages"], private["latest_scores"], private["clock"]
-    totals = RunningTotals(private, "outcome")
+    totals = RunningTotals(private["outcome_ledger"], private["outcome_totals"])
 
     def update(batch: DataFrame, tag: str) -> None:
         days = batch.select(F.to_date("sent_at").alias("today")).union(clock.read())

@@ -26,7 +26,7 @@ def report_by_postcode(stream: Stream, scores: DataFrame, stored: DataFrame) ->
     A batch takes its stays' old risks out of the sums and puts the new ones in. Every start brings
     the list of open stays up to date, and keeps the scores received so far.
     """
-    sums = RunningTotals(stream.private, "risk")
+    sums = RunningTotals(stream.private["risk_ledger"], stream.private["risk_totals"])
 
     def counted(stays: DataFrame, is_rescored: Column) -> DataFrame:
         counts = {"n_open": F.lit(True), "n_rescored": is_rescored, "n_risks": F.isnotnull("risk")}

@@ -32,17 +32,18 @@ def upsert_admissions(stream: Stream, messages: DataFrame, warehouse: Warehouse)
 
 def count_by_postcode(stream: Stream, messages: DataFrame, stored: DataFrame) -> None:
     """Keep ``census_by_postcode`` current, by what each batch's own stays add and take away."""
-    census, counts = RunningTotals(stream.private, "census"), stream.warehouse["census_by_postcode"]
+    counts = stream.warehouse["census_by_postcode"]
+    census = RunningTotals(stream.private["census_ledger"], counts)
 
     def counted(stays: DataFrame) -> DataFrame:
         ones = ["1 AS n_open", "int(is_emergency) AS n_emergency"]
         return open_stays(stays).selectExpr(*STAY_KEY, "postcode", *ones)
 
     def update(batch: DataFrame, tag: str) -> None:
-        counts.replace(census.revise(batch, counted(batch), tag), tag)
+        census.revise(batch, counted(batch), tag)
 
     if not counts.exists():
-        counts.replace(census.reset(counted(stored)))
+        census.reset(counted(stored))
     stream.run(latest_messages(messages), "update", update)
 
 

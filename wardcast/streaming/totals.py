@@ -9,20 +9,20 @@ and a revision that changes nothing writes no entry.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.sources.warehouse import Warehouse
+from wardcast.sources.table import Table
 
 # Once a partition of the ledger has had this many appends, its reversed entries are netted out.
 MOST_APPENDS = 32
 
 
 class RunningTotals:
-    """Keeps the table ``<name>_totals`` equal to the sums of ``<name>_ledger`` by its own key.
+    """Keeps ``totals`` equal to the sums of the ``ledger`` by the key of ``totals``.
 
-    The other columns must be whole or decimal numbers, which cancel exactly.
+    Its other columns must be whole or decimal numbers, which cancel exactly.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self._ledger, self._totals = warehouse[f"{name}_ledger"], warehouse[f"{name}_totals"]
+    def __init__(self, ledger: Table, totals: Table):
+        self._ledger, self._totals = ledger, totals
         self._group = self._totals.key
         self._measures = [name for name in self._totals.schema.names if name not in self._group]
 
