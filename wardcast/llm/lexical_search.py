@@ -49,7 +49,7 @@ def search(
     asked = materialise(items.select("query", block, term))
 
     wanted = as_lookup(asked.select("block", "term").distinct())
-    postings = materialise(index.postings.join(wanted, "term"))
+    postings = materialise(index.postings.join(wanted, "term").drop("tf"))
     weight = Bm25.weight(F.sum(F.size("docs")), index.n_docs).alias("weight")
     weights = materialise(postings.groupBy("block", "term").agg(weight).where("weight > 0"))
     weighted = materialise(asked.join(weights, ["block", "term"]))
@@ -95,7 +95,8 @@ def _visit(
         *_MEETING, F.struct("query", "weights", "strata", "least").alias("plan")
     )
     meetings = as_lookup(materialise(routes.select(_MEETING).distinct()))
-    rows = postings.join(meetings, _MEETING, "left_semi").drop("tf", "is_peak")
+    # Spark takes quadratic time to send Python a run of null lists, so they are empty instead.
+    rows = postings.join(meetings, _MEETING, "left_semi").withColumn("doc_ids", F.array())
     rows = rows.unionByName(index.strata.join(meetings, "shard"), allowMissingColumns=True)
     # Postings are small for the work they cause, so adaptive execution would make too few tasks.
     rows, plans = (t.repartition(index.n_tasks, *_MEETING).groupBy(_MEETING) for t in (rows, plans))
