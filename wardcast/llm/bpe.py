@@ -3,7 +3,8 @@
 A text is split into pieces by :data:`~wardcast.llm.word_cache.SPLIT_PATTERN`. Within a piece, the
 two neighbours that together make the token of lowest rank are merged, the leftmost first, until no
 two make a token. A segment tree over the byte positions has that pair at its root, and a merge
-changes three of its leaves, so a piece of n bytes takes O(n log n) steps.
+changes three of its leaves, so a piece of n bytes takes O(n log n) steps. Rows are handled one by
+one, so repeated rows get repeated results and an empty table none.
 """
 
 import base64

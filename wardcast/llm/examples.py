@@ -128,7 +128,8 @@ def pack_documents(
 ) -> DataFrame:
     """The rows of :func:`tokenised_examples`, each with its ``sequence_id`` and ``offset``.
 
-    Without ``with_ids`` only the layout is returned, and no token is shuffled.
+    Without ``with_ids`` only the layout is returned, and no token is shuffled. An empty table gives
+    no pieces.
     """
     pieces = tokenised_examples(docs, tokenizer, end_id, limits, prompt)
     pieces = pieces if with_ids else pieces.drop("token_ids")
