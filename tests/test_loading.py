@@ -17,7 +17,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from wardcast.operators import constraints
+from wardcast.operators import constraints, versions
 from wardcast.operators.constraints import STAY_CONSTRAINTS, ConstraintError
 from wardcast.operators.history import with_history_and_label
 from wardcast.plans import features, loading, loading_sql, quality_sql, reports, upkeep
@@ -252,3 +252,9 @@ def test_versions_from_two_feeds_and_a_stop_equal_a_rebuild(spark, awkward_dir,
         loading.stay_version_history(spark, second, out_dir)
     result = loading.stay_version_history(spark, second, out_dir)
     assert_same_rows(result, run_sql(awkward_dir, loading_sql.STAY_VERSIONS))
+
+
+def test_stays_with_many_messages_get_the_same_versions(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(versions, "MOST_IN_WINDOW", 2)
+    result = loading.stay_version_history(spark, awkward_dir)
+    assert_same_rows(result, run_sql(awkward_dir, loading_sql.STAY_VERSIONS))

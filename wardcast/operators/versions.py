@@ -1,16 +1,19 @@
 """The states that each stay has been through, and what was known about a patient at the time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.stays import has_flag
 from wardcast.operators.feed import SENDING_ORDER, valid_messages
 from wardcast.operators.history import LOOK_BACK_MONTHS
 from wardcast.operators.numbering import with_sequence
-from wardcast.operators.skew import as_lookup, first_per_key
+from wardcast.operators.skew import as_lookup, first_per_key, with_keys_in, without_keys_in
 from wardcast.operators.stays import of_patients, open_stays
 from wardcast.policy import CONDITION_HISTORY_MONTHS, EMERGENCY_COUNT_MONTHS, RECENT_EMERGENCY_DAYS
 from wardcast.schema import CONDITIONS, HISTORY_FEATURES, STAY, STAY_KEY, STAY_VERSIONS
+from wardcast.scratch import materialise
+
+MOST_IN_WINDOW = 100_000
 
 
 def first_versions(stored: DataFrame) -> DataFrame:
@@ -22,11 +25,38 @@ def stay_versions(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """Each state of a stay that differs from the one before: the stored one, then the messages'.
 
     A version holds from its message, ``valid_from`` and ``message_id``, until that of the next one,
-    ``valid_to`` and ``next_message_id``. Nothing limits the messages about one stay, so neighbours
-    are found by numbering all rows and not by a window for each stay.
+    ``valid_to`` and ``next_message_id``. Nothing limits the messages about one stay, so those that
+    have too many for one window are found first and treated apart.
     """
-    reported = valid_messages(messages).select(*SENDING_ORDER, *STAY.names).distinct()
+    reported = valid_messages(messages).select(*SENDING_ORDER, *STAY.names)
     states = reported.unionByName(stored.select(STAY.names), allowMissingColumns=True)
+    crowded = materialise(reported.groupBy(STAY_KEY).count().where(F.col("count") > MOST_IN_WINDOW))
+    if not (n_crowded := crowded.count()):
+        return _versions_by_window(states)
+    ordinary = _versions_by_window(without_keys_in(states, crowded, STAY_KEY, n_crowded))
+    others = with_keys_in(states, crowded, STAY_KEY, n_crowded).distinct()
+    return ordinary.unionByName(_versions_by_numbering(others))
+
+
+def _versions_by_window(states: DataFrame) -> DataFrame:
+    state, in_order = F.struct(*STAY.names), Window.partitionBy(STAY_KEY).orderBy(SENDING_ORDER)
+    is_change = ~state.eqNullSafe(F.lag(state).over(in_order))
+    return (
+        states.withColumn("is_change", is_change)
+        .where("is_change")
+        .select(
+            *STAY.names,
+            F.row_number().over(in_order).alias("version_no"),
+            "message_id",
+            F.col("sent_at").alias("valid_from"),
+            F.lead("sent_at").over(in_order).alias("valid_to"),
+            F.lead("message_id").over(in_order).alias("next_message_id"),
+        )
+    )
+
+
+def _versions_by_numbering(states: DataFrame) -> DataFrame:
+    """Finds neighbours by numbering all rows, so that one stay may span any number of tasks."""
     numbered = with_sequence(states, [*STAY_KEY, *SENDING_ORDER], "step")
     state, key = F.struct(*STAY.names), F.struct(*STAY_KEY)
     before = numbered.select((F.col("step") + 1).alias("step"), state.alias("before"))
