@@ -40,10 +40,11 @@ def track_outcomes(
     def update(batch: DataFrame, tag: str) -> None:
         days = batch.select(F.to_date("sent_at").alias("today")).union(clock.read())
         latest_day = F.greatest(F.max("today"), F.lit(as_of)).alias("today")
+        has_message, has_score = F.isnotnull("sent_at"), F.isnotnull("scored_at")
         sent, scored, today = together(
             stream.warehouse.spark,
-            lambda: keep_latest(reported, batch.where("sent_at IS NOT NULL"), SENDING_ORDER, tag),
-            lambda: keep_latest(risks, batch.where("sent_at IS NULL"), SCORING_ORDER, tag),
+            lambda: keep_latest(reported, batch.where(has_message), SENDING_ORDER, tag),
+            lambda: keep_latest(risks, batch.where(has_score), SCORING_ORDER, tag),
             lambda: clock.replace(days.agg(latest_day), tag).first().today,
         )
         mentioned = sent.select(STAY_KEY).union(scored.select(STAY_KEY))
