@@ -19,7 +19,7 @@ from tests.support import (
     write_tables,
 )
 from wardcast.operators import bloom, history, skew
-from wardcast.operators.cohorts import in_live_postcodes
+from wardcast.operators.cohorts import in_live_postcodes, training_candidates
 from wardcast.operators.constraints import STAY_CONSTRAINTS
 from wardcast.operators.overlaps import without_open_stay
 from wardcast.plans import (
@@ -159,6 +159,13 @@ def test_reports_and_their_views_open_only_the_open_stays(spark, year_dir, out_d
         assert measured(report, "Scan parquet", "numFiles") == 1
 
 
+@pytest.mark.parametrize("operator", [history.subject_features, training_candidates])
+def test_any_filter_for_open_stays_prunes_the_months(spark, year_dir, out_dir, operator):
+    result = operator(read_admissions(spark, out_dir))
+    assert measured(result, "Scan parquet", "numFiles") == 13 + 1
+    assert_same_rows(result, operator(read_admissions(spark, year_dir)))
+
+
 @pytest.mark.parametrize(
     ("job", "parts"),
     [
@@ -244,6 +251,17 @@ def test_a_bloom_filter_keeps_most_rows_out_of_a_large_key_check(spark, monkeypa
     assert shuffled[1] < shuffled[0] - 47_000
 
 
+@pytest.mark.parametrize("most_broadcast", [0, skew.MAX_BROADCAST_ROWS])
+def test_only_patients_in_hospital_have_their_stays_shuffled(spark, monkeypatch, most_broadcast):
+    past = [stay(n, "2024-06-01", "2024-06-02", is_emergency=True) for n in range(5_000)]
+    stays = frame(spark, [*past, *(stay(n, "2024-06-20") for n in range(50))])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    with configured(spark, AS_IF_LARGE):
+        subjects = history.subject_features(stays)
+        assert measured(subjects, "Exchange", "shuffleRecordsWritten") < 300
+    assert tuples(subjects, "patient_id", "emergency_30d") == [(n, 1) for n in range(50)]
+
+
 def test_row_and_key_rules_are_counted_in_one_pass(spark):
     n_read = spark.sparkContext.accumulator(0)
 

@@ -95,7 +95,8 @@ def training_snapshot(
     share = SHORTLIST_FACTOR * per_class / max(stays.count(), 1)
     while True:
         is_low = sample_draw(STAY_KEY, seed) < share
-        examples = discharged_examples(of_patients(stays, stays.where(is_low))).where(is_low)
+        patients = materialise(stays.where(is_low).select("patient_id"))
+        examples = discharged_examples(of_patients(stays, patients)).where(is_low)
         shortlist = materialise(in_live_postcodes(examples, stays))
         if share >= 1 or min(class_sizes(shortlist, LABEL)) >= per_class:
             return cap_per_class(shortlist, LABEL, STAY_KEY, per_class, seed)

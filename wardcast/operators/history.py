@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions import timeline
 from wardcast.functions.stays import has_flag, is_open
-from wardcast.operators.skew import as_lookup
+from wardcast.operators.skew import broadcast_if_small, possible_matches
 from wardcast.operators.stays import open_stays
 from wardcast.policy import CONDITION_HISTORY_MONTHS, EMERGENCY_COUNT_MONTHS, RECENT_EMERGENCY_DAYS
 from wardcast.schema import (
@@ -60,7 +60,7 @@ def with_history_and_label(stays: DataFrame) -> DataFrame:
 
 def subject_features(stays: DataFrame) -> DataFrame:
     """The key and predictors of every open stay: the rows that the model scores."""
-    relevant = _within(stays.where(is_open() | has_flag()), _look_backs(open_stays(stays)))
+    relevant = _bearing_on(open_stays(stays), stays.where(is_open() | has_flag()))
     return open_stays(relevant.withColumns(history_columns())).select(FEATURES.names)
 
 
@@ -72,7 +72,7 @@ def with_history_from(rows: DataFrame, stays: DataFrame) -> DataFrame:
     """
     asked = rows.select(STAY_KEY).distinct()
     flagged = stays.where(has_flag()).select(*STAY_KEY, *FLAGS)
-    known = _within(flagged, as_lookup(_look_backs(asked)))
+    known = _bearing_on(asked, flagged)
     answers = (
         known.unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
         .withColumns(history_columns())
@@ -97,14 +97,13 @@ def changed_features(stored: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def _look_backs(anchors: DataFrame) -> DataFrame:
-    """Per patient, the days that can shape the features of ``anchors``."""
-    return anchors.groupBy(F.col("patient_id").alias("anchor")).agg(
+def _bearing_on(anchors: DataFrame, stays: DataFrame) -> DataFrame:
+    """The ``stays`` that can shape the features of ``anchors``, whose count picks the join."""
+    n_anchors = anchors.count()
+    look_backs = anchors.groupBy(F.col("patient_id").alias("anchor")).agg(
         F.add_months(F.min("admission_date"), -LOOK_BACK_MONTHS).alias("first_day"),
         F.max("admission_date").alias("last_day"),
     )
-
-
-def _within(stays: DataFrame, look_backs: DataFrame) -> DataFrame:
     in_span = F.expr("patient_id = anchor AND admission_date BETWEEN first_day AND last_day")
-    return stays.join(look_backs, in_span, "left_semi")
+    possible = possible_matches(stays, anchors, ["patient_id"], n_anchors)
+    return possible.join(broadcast_if_small(look_backs, n_anchors), in_span, "left_semi")

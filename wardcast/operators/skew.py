@@ -50,10 +50,20 @@ def without_keys_in(
     return _check_keys(rows, other, list(key), n_other, "left_anti")
 
 
+def possible_matches(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], n_other: int
+) -> DataFrame:
+    """Thin out ``rows`` for a join with ``other``, if its ``n_other`` rows cannot be broadcast.
+
+    Every row whose ``key`` occurs there stays, so the join may have any further condition.
+    """
+    return bloom.split_by_filter(rows, other, key, n_other)[0] if _suits_filter(n_other) else rows
+
+
 def left_join_few(rows: DataFrame, side: DataFrame, key: Sequence[str]) -> DataFrame:
     """A left join that few ``rows`` find a match in. Those that cannot are not shuffled."""
     n_side = side.count()
-    if not MAX_BROADCAST_ROWS < n_side <= bloom.MAX_KEYS:
+    if not _suits_filter(n_side):
         return rows.join(_prepared(side, n_side), list(key), "left")
     possible, absent = bloom.split_by_filter(rows, side, key, n_side)
     joined = possible.join(_prepared(side, n_side), list(key), "left")
@@ -70,12 +80,16 @@ def _check_keys(
     def exactly(some: DataFrame) -> DataFrame:
         return some.join(_prepared(keys, n_keys), key, how).select(rows.columns)
 
-    if not MAX_BROADCAST_ROWS < n_keys <= bloom.MAX_KEYS:
+    if not _suits_filter(n_keys):
         return exactly(rows)
     possible, absent = bloom.split_by_filter(rows, other, key, n_keys)
     return exactly(possible) if how == "left_semi" else exactly(possible).union(absent)
 
 
+def _suits_filter(n_keys: int) -> bool:
+    return MAX_BROADCAST_ROWS < n_keys <= bloom.MAX_KEYS
+
+
 def _prepared(side: DataFrame, n_rows: float) -> DataFrame:
     if n_rows <= MAX_BROADCAST_ROWS:
         return F.broadcast(side)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardcast import schema
 from wardcast.operators.stays import open_stays
 from wardcast.sources.text_files import read_text_lines
-from wardcast.sources.warehouse import OPEN, Warehouse
+from wardcast.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
     "admissions": schema.ADMISSIONS,
@@ -32,8 +32,7 @@ def read_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_open_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open ones among :func:`read_admissions`. A written table keeps them in one partition."""
-    table = Warehouse(spark, data_dir)["admissions"]
-    return open_stays(table.read([OPEN]) if table.exists() else read_admissions(spark, data_dir))
+    return open_stays(read_admissions(spark, data_dir))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

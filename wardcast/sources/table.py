@@ -17,7 +17,7 @@ import hashlib
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,10 +49,14 @@ class Commit(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """SQL for a row's partition and, if its key alone does not fix that, for all it may be in."""
+    """SQL for a row's partition and, if its key alone does not fix that, for all it may be in.
+
+    A column can be ``restated`` in terms of ``part``, so that filters on it prune partitions.
+    """
 
     home: str
     places: Sequence[str] = ()
+    restated: Mapping[str, str] = {}
 
 
 class Table:
@@ -101,13 +105,13 @@ class Table:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions; none if the table was never written."""
-        return self._current_rows(parts).select(self.schema.names)
+        return self._own_columns(self._current_rows(parts))
 
     def locate(self, keys: DataFrame, at_home: bool = False) -> tuple[set[str] | None, int]:
         """The partitions in which ``keys`` can lie, and how many rows they have."""
         if not self.partitioning:
             return None, keys.count()
-        home, places = self.partitioning
+        home, places, _ = self.partitioning
         places = [home] if at_home or not places else places
         counts = keys.groupBy(*map(F.expr, places)).count().collect()
         return {part for *parts, _ in counts for part in parts}, sum(n for *_, n in counts)
@@ -269,7 +273,12 @@ class Table:
         return commit.folder / f"part={part}" if self.partitioning else commit.folder
 
     def _written(self, commit: Commit) -> DataFrame:
-        return self._scan([commit.folder]).select(self.schema.names)
+        return self._own_columns(self._scan([commit.folder]))
+
+    def _own_columns(self, scan: DataFrame) -> DataFrame:
+        restated = self.partitioning.restated if self.partitioning else {}
+        names = self.schema.names
+        return scan.selectExpr(*(f"{restated[n]} AS {n}" if n in restated else n for n in names))
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         spark, schema = self.folder.spark, columns(self.schema, commit=STRING, part=STRING)

@@ -56,8 +56,13 @@ _MONTH = _monthly("admission_date").home
 _BY_ADMISSION = (["patient_id"], _monthly("admission_date"))
 _BY_SENDING = (_MESSAGE_KEY, _monthly("sent_at"))
 _BY_PATIENT = (["patient_id"], Partitioning(f"string(pmod(hash(patient_id), {PATIENT_GROUPS}))"))
-# Open stays get a new risk every night, however old they are, so they are filed apart.
-_OPEN_OR_MONTH = Partitioning(f"nvl2(discharge_date, {_MONTH}, '{OPEN}')", [_MONTH, f"'{OPEN}'"])
+# Open stays get a new risk every night, however old they are, so they are filed apart. The fallback
+# date is never taken. It shows Spark that a filter for open stays needs no other partition.
+_OPEN_OR_MONTH = Partitioning(
+    f"nvl2(discharge_date, {_MONTH}, '{OPEN}')",
+    [_MONTH, f"'{OPEN}'"],
+    {"discharge_date": f"if(part = '{OPEN}', NULL, coalesce(discharge_date, DATE '1970-01-01'))"},
+)
 
 
 def _running_totals(ledger: str, totals: str, group: StructType, **measures: DataType) -> dict:
