@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import (
+    add_file,
     assert_same_rows,
     configured,
     frame,
@@ -27,6 +28,7 @@ from wardcast.plans import (
     cohorts_sql,
     features,
     loading,
+    loading_sql,
     outcomes,
     quality,
     reports,
@@ -169,8 +171,8 @@ def test_any_filter_for_open_stays_prunes_the_months(spark, year_dir, out_dir, o
 @pytest.mark.parametrize(
     ("job", "parts"),
     [
-        (loading.merge_admission_feed, {"part=2019-03", "part=open"}),
-        (streams.stream_upsert_admissions, {"part=2019-03", "part=open"}),
+        (loading.merge_admission_feed, {"part=2019-03"}),
+        (streams.stream_upsert_admissions, {"part=2019-03"}),
         (loading.append_admissions, {"part=2019-03"}),
         (loading.write_back_risk, {"part=2019-03"}),
     ],
@@ -194,6 +196,23 @@ def test_an_update_neither_reads_nor_rewrites_other_months(
     assert plan.count("FileScan") == 1 and not re.search("Join|Exchange|Union", plan)
 
 
+def test_a_merge_rewrites_only_what_its_stays_leave_and_enter(spark, year_dir, out_dir):
+    loading.merge_admission_feed(spark, year_dir, out_dir)
+    steps = [
+        (message(20, "2025-01-02", 20, "2019-05-02"), {"open"}),
+        (message(21, "2025-01-03", 13, "2019-07-01", age=71), {"open"}),
+        (message(22, "2025-01-04", 13, "2019-07-01", "2019-07-09"), {"open", "2019-07"}),
+        (message(23, "2025-01-05", 8, "2019-08-01"), {"open", "2019-08"}),
+    ]
+    for arrival, parts in steps:
+        add_file(year_dir, "admission_feed", [arrival])
+        merged = loading.merge_admission_feed(spark, year_dir, out_dir)
+        newest = max(Path(out_dir).glob("admissions/commit=*"))
+        assert {part.name.removeprefix("part=") for part in newest.glob("part=*")} == parts
+    expected = run_sql(year_dir, loading_sql.TABLE_AFTER_MERGE)
+    assert_same_rows(merged.drop("merge_action"), expected.drop_columns("merge_action"))
+
+
 def test_new_risks_touch_only_the_open_stays_partition(spark, awkward_dir, out_dir):
     risk_run.refresh_risk(spark, awkward_dir, out_dir)
     (touched,) = Path(out_dir).glob("admissions/*-upsert*/part=*")

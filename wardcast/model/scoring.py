@@ -11,7 +11,7 @@ from wardcast.operators.constraints import SCORE_CONSTRAINTS
 from wardcast.operators.scores import rescored_stays
 from wardcast.scratch import materialise, scratch_scope
 from wardcast.sources.table import Table
-from wardcast.sources.warehouse import OPEN
+from wardcast.sources.warehouse import OPEN, stay_partition
 
 
 def train_on_stays(stays: DataFrame, tune: bool = False) -> RiskModel:
@@ -43,7 +43,7 @@ def write_risks(admissions: Table, scores: DataFrame, model_id: str, run: str =
     """Store the risks of open stays. The same commit records the model and the ``run``."""
     rescored = rescored_stays(admissions.read([OPEN]), scores)
     with scratch_scope():
-        admissions.upsert(rescored, f"risk.{model_id}.{run}".rstrip("."), in_place=True)
+        admissions.upsert(rescored, f"risk.{model_id}.{run}".rstrip("."), places=[stay_partition()])
 
 
 def has_risks_of(admissions: Table, run: str) -> bool:

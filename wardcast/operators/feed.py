@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.stays import is_open
 from wardcast.functions.timeline import timeline
 from wardcast.operators.constraints import DUPLICATE_KEY, STAY_CONSTRAINTS, STORED_KEY
 from wardcast.operators.skew import first_per_key, last_per_key, with_presence
@@ -55,15 +56,16 @@ def changed_stays(mentioned: DataFrame, latest: DataFrame) -> DataFrame:
     """The rows that the ``latest`` messages insert or update, with ``merge_action`` saying which.
 
     ``mentioned`` has the stored stays with their keys, which keep their risks. A message that
-    repeats what is stored gives no row.
+    repeats what is stored gives no row. ``was_open`` tells how a stay was stored, if it was.
     """
     details = F.struct(*(name for name in STAY.names if name not in STAY_KEY))
-    before = mentioned.select(*STAY_KEY, "risk", details.alias("before"))
+    was_open = is_open().alias("was_open")
+    before = mentioned.select(*STAY_KEY, "risk", details.alias("before"), was_open)
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     return (
         latest.join(before, STAY_KEY, "left")
         .where(~F.col("before").eqNullSafe(details))
-        .select(*ADMISSIONS.names, action.alias("merge_action"))
+        .select(*ADMISSIONS.names, action.alias("merge_action"), "was_open")
     )
 
 

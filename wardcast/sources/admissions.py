@@ -19,7 +19,7 @@ from wardcast.schema import STAY_KEY
 from wardcast.scratch import materialise, scratch_scope, staged
 from wardcast.sources.inputs import read_admissions, trim_postcodes
 from wardcast.sources.table import Table
-from wardcast.sources.warehouse import OPEN, Warehouse
+from wardcast.sources.warehouse import OPEN, Warehouse, stay_partition
 
 log = logging.getLogger(__name__)
 
@@ -89,14 +89,19 @@ def insert_messages(warehouse: Warehouse, messages: DataFrame) -> None:
 
 
 def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None = None) -> DataFrame:
-    """Bring each stay to its latest valid message, and return the rows that this changed."""
+    """Bring each stay to its latest valid message, and return the rows that this changed.
+
+    Only the partitions that such a row leaves or enters are rewritten.
+    """
     table = warehouse["admissions"]
     latest, _ = together(
         warehouse.spark,
         lambda: remember_latest(table, messages, tag),
         lambda: warehouse["quarantined_messages"].append_new(feed.invalid_messages(messages), tag),
     )
-    return table.upsert(feed.changed_stays(table.lookup(latest), latest), tag)
+    changes = feed.changed_stays(table.lookup(latest), latest)
+    places = [stay_partition("nvl(was_open, discharge_date IS NULL)"), stay_partition()]
+    return table.upsert(changes, tag, places=places).drop("was_open")
 
 
 def applied_messages(table: Table) -> Table:
@@ -152,7 +157,7 @@ def vet_scores(warehouse: Warehouse, raw_scores: DataFrame) -> DataFrame:
 
 def store_risks(table: Table, latest: DataFrame) -> None:
     """Give the stays the risks in ``latest``, which has at most one for each."""
-    table.upsert(scores.rescored_stays(table.lookup(latest), latest), in_place=True)
+    table.upsert(scores.rescored_stays(table.lookup(latest), latest), places=[stay_partition()])
 
 
 def write_reports(warehouse: Warehouse) -> None:

@@ -107,12 +107,11 @@ class Table:
         """The current rows, or those of some partitions; none if the table was never written."""
         return self._own_columns(self._current_rows(parts))
 
-    def locate(self, keys: DataFrame, at_home: bool = False) -> tuple[set[str] | None, int]:
+    def locate(self, keys: DataFrame, places: Sequence[str] = ()) -> tuple[set[str] | None, int]:
         """The partitions in which ``keys`` can lie, and how many rows they have."""
         if not self.partitioning:
             return None, keys.count()
-        home, places, _ = self.partitioning
-        places = [home] if at_home or not places else places
+        places = places or self.partitioning.places or [self.partitioning.home]
         counts = keys.groupBy(*map(F.expr, places)).count().collect()
         return {part for *parts, _ in counts for part in parts}, sum(n for *_, n in counts)
 
@@ -160,12 +159,13 @@ class Table:
         rows: DataFrame,
         tag: str | None = None,
         delete: DataFrame | None = None,
-        in_place: bool = False,
+        places: Sequence[str] = (),
     ) -> DataFrame:
         """Replace or add ``rows`` by key and drop the keys in ``delete``. No key may come twice.
 
-        Writes a new version of each partition that can hold one of the keys; ``in_place`` promises
-        that no row changes its partition. Returns ``rows``, which are computed only once.
+        Writes a new version of each partition that can hold one of the keys. To narrow that down,
+        ``places`` gives SQL for those that a row leaves and enters. Returns ``rows``, which are
+        computed only once.
         """
         if not self.key:
             raise ValueError(f"The table {self.folder.path} has no key.")
@@ -173,7 +173,7 @@ class Table:
         if delete is not None:
             change = change.unionByName(delete.select(self.key), allowMissingColumns=True)
         change = materialise(change)
-        parts, n_keys = self.locate(change, in_place)
+        parts, n_keys = self.locate(change, places)
         untouched = without_keys_in(self.read(parts), change, self.key, n_keys)
         rows = change.where("_stays").drop("_stays")
         self._commit(UPSERT, untouched.union(rows.select(self.schema.names)), tag, parts or ())

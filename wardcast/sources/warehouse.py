@@ -51,16 +51,20 @@ def _monthly(column: str) -> Partitioning:
     return Partitioning(f"nvl(left(string({column}), 7), 'undated')")
 
 
+def stay_partition(is_open: str = "discharge_date IS NULL") -> str:
+    """SQL for the partition of ``admissions`` that holds a stay, given whether it ``is_open``."""
+    return f"if({is_open}, '{OPEN}', {_monthly('admission_date').home})"
+
+
 # The order within files and the partitioning. Written tables must be loaded again if these change.
-_MONTH = _monthly("admission_date").home
 _BY_ADMISSION = (["patient_id"], _monthly("admission_date"))
 _BY_SENDING = (_MESSAGE_KEY, _monthly("sent_at"))
 _BY_PATIENT = (["patient_id"], Partitioning(f"string(pmod(hash(patient_id), {PATIENT_GROUPS}))"))
 # Open stays get a new risk every night, however old they are, so they are filed apart. The fallback
 # date is never taken. It shows Spark that a filter for open stays needs no other partition.
 _OPEN_OR_MONTH = Partitioning(
-    f"nvl2(discharge_date, {_MONTH}, '{OPEN}')",
-    [_MONTH, f"'{OPEN}'"],
+    stay_partition(),
+    [stay_partition("false"), stay_partition("true")],
     {"discharge_date": f"if(part = '{OPEN}', NULL, coalesce(discharge_date, DATE '1970-01-01'))"},
 )
 
