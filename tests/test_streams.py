@@ -25,8 +25,10 @@ from wardcast.filesystem import Folder
 from wardcast.model.store import ModelStore
 from wardcast.operators.reports import with_rag
 from wardcast.plans import loading, streams, streams_sql
+from wardcast.sources.inputs import read_stream
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming import totals
+from wardcast.streaming.deliveries import first_messages
 from wardcast.streaming.runner import Pace
 
 ONE_FILE = Pace(files_per_batch=1)
@@ -77,6 +79,19 @@ def test_a_batch_replayed_after_its_writes_lands_nothing_twice(spark, awkward_di
     assert tuples(streams.stream_ingest_admissions(spark, awkward_dir, str(tmp_path))) == landed
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_only_state_store(spark, tmp_path):
+    stuck = message(2**62 + 1, "2025-01-01", 1, "2025-01-01")
+    others = [stuck | {"message_id": 2**62}, stuck | {"age": None}]
+    data_dir = write_tables(tmp_path / "in", admission_feed=[stuck] * 30_000 + others)
+    firsts = first_messages(read_stream(spark, data_dir, "admission_feed", {}))
+    writer = firsts.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    (store,) = query.lastProgress.stateOperators
+    assert store.numRowsTotal == 3
+    assert store.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_streamed_table_equals_the_batch_merge(spark, awkward_dir, out_dir):
     streams.stream_upsert_admissions(spark, awkward_dir, out_dir)
     merged = loading.merge_admission_feed(spark, awkward_dir).drop("merge_action")

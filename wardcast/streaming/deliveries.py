@@ -1,13 +1,14 @@
 """Recognising rows that a stream has delivered before."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.feed import with_checksum
 from wardcast.schema import MESSAGE_IDENTITY
 
-LANES = 64
-
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it. Use in update mode.
@@ -30,8 +31,13 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 def first_messages(messages: DataFrame) -> DataFrame:
     """Like :func:`first_deliveries`, but the state holds only each message's id and checksum.
 
-    Copies are thinned out in several lanes first, so that no task receives all of them.
+    Each Arrow batch passes on one copy of a message, which takes no state. So a flood of copies
+    reaches the message's task thinned out by the size of those batches, 10,000 rows by default.
     """
-    laned = with_checksum(messages).withColumn("lane", F.spark_partition_id() % LANES)
-    thinned = laned.dropDuplicates([*MESSAGE_IDENTITY, "lane"]).drop("lane")
-    return thinned.dropDuplicates(MESSAGE_IDENTITY)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(MESSAGE_IDENTITY).to_pandas().duplicated()))
+
+    checked = with_checksum(messages)
+    return checked.mapInArrow(thin_out, checked.schema).dropDuplicates(MESSAGE_IDENTITY)
