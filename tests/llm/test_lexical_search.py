@@ -6,12 +6,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, configured, tuples
 from wardcast.llm import lexical_search, queries, queries_sql
-from wardcast.llm.lexical_index import Bm25, build_index
+from wardcast.llm.lexical_index import Bm25, LexicalIndex, build_index
 from wardcast.llm.lexical_search import search
 from wardcast.operators import skew
 
@@ -72,6 +73,22 @@ def test_small_shards_and_blocks_without_broadcasts_lose_no_hit(spark, corpus, m
     assert index.postings.where("term = 'only'").agg(F.max(F.size("docs"))).first()[0] < 120
 
 
+def test_a_saved_index_serves_another_session_and_is_not_overwritten(spark, corpus, out_dir):
+    items, other = [(1, "copy rare"), (2, "ta ke")], spark.newSession()
+    index = build_index(documents(spark, corpus), Bm25(12, 75))
+    index.save(out_dir)
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(out_dir)
+    found = search(LexicalIndex.load(other, out_dir), as_queries(other, items), k=3).collect()
+    assert Counter(map(tuple, found)) == rank_everything(corpus, items, 3, 12, 75)
+
+
+def test_an_empty_index_can_be_saved(spark, out_dir):
+    build_index(documents(spark, [None, "?"])).save(out_dir)
+    index = LexicalIndex.load(spark, out_dir)
+    assert index.n_docs == 0 and index.postings.isEmpty() and index.strata.isEmpty()
+
+
 def test_postings_are_grouped_by_normaliser_and_frequency(spark):
     index = build_index(documents(spark, ["a a b", "a b c", "A-a.c", "a " * 11, "?"]))
     postings = index.postings.where("term = 'a'").select("m", "tf", "docs", "is_peak", "impact")

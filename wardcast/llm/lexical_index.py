@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -83,6 +83,22 @@ class LexicalIndex:
     n_docs: int
     n_tasks: int
 
+    def save(self, path: str) -> None:
+        """Keep the index in a new folder, for later applications. Nothing is overwritten."""
+        self.postings.write.parquet(f"{path}/postings")
+        self.strata.write.parquet(f"{path}/strata")
+        # Written last, so that an index which was saved only in part cannot be loaded.
+        sizes = f"SELECT {self.n_docs:d}L AS n_docs, {self.n_tasks:d} AS n_tasks"
+        self.strata.sparkSession.sql(sizes).write.parquet(f"{path}/sizes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LexicalIndex":
+        """A saved index, which is searched without the documents or their BM25 settings."""
+        sizes, postings, strata = (
+            spark.read.parquet(f"{path}/{name}") for name in ("sizes", "postings", "strata")
+        )
+        return cls(postings, strata, *sizes.first())
+
 
 def build_index(
     docs: DataFrame, bm25: Bm25 = Bm25(), terms_per_shard: int = TERMS_PER_SHARD
