@@ -8,11 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_columns_untouched,
+    documents,
+    prose,
+    run_sql,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, configured
 from wardcast.llm import lsh_forest, minhash, queries, queries_sql
 from wardcast.llm.lsh_forest import Forest
-from wardcast.llm.minhash import Resemblance, minhash_groups
+from wardcast.llm.minhash import Resemblance, drop_resembling, minhash_groups
 from wardcast.operators import skew
 
 
@@ -91,6 +98,17 @@ def test_a_large_group_of_near_copies_is_merged_without_comparing_blocks(spark,
     assert sum(n_strays) < 10
 
 
+@pytest.mark.parametrize("most_broadcast", [0, skew.MAX_BROADCAST_ROWS])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, most_broadcast):
+    a, b, c, d = (prose(n, 200) for n in range(4))
+    staying = [(1, a), (2, b), (None, c), (5, d), (6, None), *[(7, " ")] * 2]
+    going = [(2, edited(a, 0, 1)), (None, a), (3, b.upper()), (None, c), (5, d)]
+    docs = with_clashing_columns(documents(spark, going + staying))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    rows = assert_columns_untouched(drop_resembling(docs), docs)
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(staying)
+
+
 def test_a_region_goes_only_as_deep_as_its_crowding_demands():
     labels = ["aax", "aay", "aaz", "bba", "bba", "bba", "bbb", "bbc", "bcc"]
     stems = [int(label[:2], 36) for label in labels]
@@ -110,8 +128,9 @@ def test_signatures_agree_as_independent_draws_would():
     assert forest.miss_chance(0.8) < 2e-5
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert minhash_groups(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("operator", [minhash_groups, drop_resembling])
+def test_an_empty_table_gives_no_rows(spark, operator):
+    assert operator(documents(spark, [])).isEmpty()
 
 
 @pytest.mark.parametrize("make", [lambda: Forest(min_depth=9), lambda: Resemblance(min_percent=0)])

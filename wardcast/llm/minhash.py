@@ -24,7 +24,7 @@ from wardcast.llm.arrays import as_bytes, ranges
 from wardcast.llm.graphs import as_stars, connected_components
 from wardcast.llm.lsh_forest import Forest
 from wardcast.llm.tables import row_key
-from wardcast.operators.skew import with_keys_in
+from wardcast.operators.skew import with_keys_in, without_keys_in
 from wardcast.scratch import materialise
 
 # Texts are compared in blocks of about this many shingles, a text counting as some more.
@@ -74,6 +74,39 @@ def minhash_groups(
     A text without words, or a null one, has no shingles and is linked with nothing. Texts of any
     length are read whole. Repeated rows get repeated results, and an empty table none.
     """
+    rows, rooted = _rooted_sets(docs, resemblance, forest)
+    firsts = materialise(rooted.groupBy("root").agg(F.min("key.doc_id").alias("first")))
+    named = materialise(rooted.join(firsts, "root").select("digest", "first"))
+    return rows.join(named, "digest", "left").selectExpr(
+        "key.doc_id",
+        "size AS n_shingles",
+        "nvl(first, key.doc_id) AS component_id",
+        "component_id <=> key.doc_id AS kept",
+    )
+
+
+def drop_resembling(
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), forest: Forest = Forest()
+) -> DataFrame:
+    """Exactly one row of each of the :func:`minhash_groups`, with all its columns.
+
+    It has the smallest id, a null id coming last, and a hash of the text decides between equal ids.
+    Rows without words are in no group and all stay, also repeated ones.
+    """
+    rows, rooted = _rooted_sets(docs, resemblance, forest)
+    firsts = rooted.groupBy("root").agg(F.min("key").alias("key"), F.lit(True).alias("is_first"))
+    keys = rows.where("size > 0").groupBy("key").count().join(firsts, "key", "left")
+    # Most rows stay. Looking for the others spares those the shuffle.
+    surplus = materialise(keys.where("is_first IS NULL OR count > 1"))
+    keyed = docs.select(row_key("text").alias("key"), F.struct("*").alias("row"))
+    repeated = with_keys_in(keyed, surplus.where("is_first"), ["key"]).dropDuplicates(["key"])
+    return without_keys_in(keyed, surplus, ["key"]).union(repeated).select("row.*")
+
+
+def _rooted_sets(
+    docs: DataFrame, resemblance: Resemblance, forest: Forest
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key``, ``size`` and ``digest``, and each digest's first ``key`` and ``root``."""
     texts = docs.select(row_key("text").alias("key"), "text")
     rows = materialise(_signed(texts, resemblance, forest))
     values = (F.first(name).alias(name) for name in ("size", "signature", "sketch"))
@@ -93,19 +126,11 @@ def minhash_groups(
     merged = connected_components(_links_around_hubs(doubts, texts_of(doubts), resemblance))
 
     # Both sides of each join are plain files, so that Spark can split a group that is hot.
-    rooted = sets.selectExpr("digest", "key.doc_id", "node AS root")
+    rooted = sets.selectExpr("digest", "key", "node AS root")
     for step in (roots, merged):
         joined = rooted.join(step.toDF("root", "above"), "root", "left")
-        rooted = joined.selectExpr("digest", "doc_id", "nvl(above, root) AS root")
-    rooted = materialise(rooted)
-    firsts = materialise(rooted.groupBy("root").agg(F.min("doc_id").alias("first")))
-    named = materialise(rooted.join(firsts, "root").select("digest", "first"))
-    return rows.join(named, "digest", "left").selectExpr(
-        "key.doc_id",
-        "size AS n_shingles",
-        "nvl(first, key.doc_id) AS component_id",
-        "component_id <=> key.doc_id AS kept",
-    )
+        rooted = joined.selectExpr("digest", "key", "nvl(above, root) AS root")
+    return rows, materialise(rooted)
 
 
 def _signed(texts: DataFrame, resemblance: Resemblance, forest: Forest) -> DataFrame:
