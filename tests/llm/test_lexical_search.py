@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, configured, tuples
-from wardcast.llm import lexical_search, queries, queries_sql
+from wardcast.llm import lexical_index, lexical_search, queries, queries_sql
 from wardcast.llm.lexical_index import Bm25, LexicalIndex, build_index
 from wardcast.llm.lexical_search import search
 from wardcast.operators import skew
@@ -100,6 +100,18 @@ def test_postings_are_grouped_by_normaliser_and_frequency(spark):
     assert sorted(index.strata.drop("shard").collect()) == [(64, [0, 1, 2]), (208, [3])]
 
 
+def test_no_step_of_the_build_counts_the_terms_twice(spark, monkeypatch):
+    materialise, n_counts = lexical_index.materialise, []
+
+    def watching(rows):
+        n_counts.append(plan_of(rows).count("ArrowEvalPython"))
+        return materialise(rows)
+
+    monkeypatch.setattr(lexical_index, "materialise", watching)
+    build_index(documents(spark, ["a b"]))
+    assert max(n_counts) == 1
+
+
 def test_strata_that_cannot_reach_the_best_scores_are_not_visited(spark, monkeypatch):
     texts = ["needle " + "hay " * n for n in range(60)] + ["hay"] * 60
     visit, n_visits = lexical_search._visit, []

@@ -34,6 +34,7 @@ SHARDS_PER_TASK = 4
 
 _TERM_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 _FOLD = bytes(byte if byte in _TERM_BYTES else ord(" ") for byte in range(256)).lower()
+_MASK = bytes(ord("x" if byte in _TERM_BYTES else " ") for byte in range(256))
 
 # A row is either a group of postings or, without a term, the ids of a stratum's documents.
 _ROWS = pa.schema(
@@ -111,9 +112,11 @@ def build_index(
 
     @F.arrow_udf("long")
     def count_terms(texts: pa.Array) -> pa.Array:
-        return _split(texts).value_lengths().fill_null(0).cast(pa.int64())
+        masks = (text.translate(_MASK) + b" " for text in as_bytes(texts).to_pylist())
+        return pa.array((mask.count(b"x ") for mask in masks), pa.int64())
 
-    length = count_terms("text").alias("length")
+    # Marked so that Spark does not copy the function into the filter, and count every text twice.
+    length = count_terms.asNondeterministic()("text").alias("length")
     sized = docs.select(F.col("doc_id").cast("long"), "text", length).where("length > 0")
     lengths = materialise(sized.groupBy("length").count())
     size = F.sum(F.col("length") * F.col("count"))
