@@ -276,7 +276,7 @@ def test_only_patients_in_hospital_have_their_stays_shuffled(spark, monkeypatch,
     stays = frame(spark, [*past, *(stay(n, "2024-06-20") for n in range(50))])
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
     with configured(spark, AS_IF_LARGE):
-        subjects = history.subject_features(stays)
+        subjects = history.subject_features(stays, n_open=50)
         assert measured(subjects, "Exchange", "shuffleRecordsWritten") < 300
     assert tuples(subjects, "patient_id", "emergency_30d") == [(n, 1) for n in range(50)]
 

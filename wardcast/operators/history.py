@@ -1,5 +1,7 @@
 """Point-in-time features: what was known about a patient before the day of each admission."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +60,12 @@ def with_history_and_label(stays: DataFrame) -> DataFrame:
     return stays.withColumns({**history_columns(), LABEL: timeline.readmitted()})
 
 
-def subject_features(stays: DataFrame) -> DataFrame:
-    """The key and predictors of every open stay: the rows that the model scores."""
-    relevant = _bearing_on(open_stays(stays), stays.where(is_open() | has_flag()))
+def subject_features(stays: DataFrame, n_open: float = math.inf) -> DataFrame:
+    """The key and predictors of every open stay: the rows that the model scores.
+
+    This runs nothing in advance. Told the number of open stays, it shuffles far fewer others.
+    """
+    relevant = _bearing_on(open_stays(stays), stays.where(is_open() | has_flag()), n_open)
     return open_stays(relevant.withColumns(history_columns())).select(FEATURES.names)
 
 
@@ -72,7 +77,7 @@ def with_history_from(rows: DataFrame, stays: DataFrame) -> DataFrame:
     """
     asked = rows.select(STAY_KEY).distinct()
     flagged = stays.where(has_flag()).select(*STAY_KEY, *FLAGS)
-    known = _bearing_on(asked, flagged)
+    known = _bearing_on(asked, flagged, asked.count())
     answers = (
         known.unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
         .withColumns(history_columns())
@@ -97,9 +102,8 @@ def changed_features(stored: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def _bearing_on(anchors: DataFrame, stays: DataFrame) -> DataFrame:
+def _bearing_on(anchors: DataFrame, stays: DataFrame, n_anchors: float) -> DataFrame:
     """The ``stays`` that can shape the features of ``anchors``, whose count picks the join."""
-    n_anchors = anchors.count()
     look_backs = anchors.groupBy(F.col("patient_id").alias("anchor")).agg(
         F.add_months(F.min("admission_date"), -LOOK_BACK_MONTHS).alias("first_day"),
         F.max("admission_date").alias("last_day"),

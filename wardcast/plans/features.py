@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.operators import feed, history, labels, pairs, versions
-from wardcast.operators.stays import of_patients
+from wardcast.operators.stays import of_patients, open_stays
 from wardcast.policy import AS_OF
 from wardcast.sources.admissions import applied_messages, remember_latest
 from wardcast.sources.inputs import read_admissions, read_feed
@@ -14,7 +14,8 @@ from wardcast.sources.warehouse import Warehouse
 
 def subject_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each open stay by the patient's recent emergencies and conditions."""
-    return history.subject_features(read_admissions(spark, data_dir))
+    stays = read_admissions(spark, data_dir)
+    return history.subject_features(stays, open_stays(stays).count())
 
 
 def stay_history_features(

@@ -175,7 +175,7 @@ def _fresh_scores(warehouse: Warehouse, stays: DataFrame, tune: bool) -> tuple[D
     (model, leaderboard), subjects, _ = together(
         warehouse.spark,
         lambda: scoring.fit_with_leaderboard(examples, tune),
-        lambda: materialise(subject_features(stays)),
+        lambda: materialise(subject_features(stays, open_stays(stays).count())),
         lambda: table.exists() or table.replace(stays),
     )
     scores, model_id = together(
