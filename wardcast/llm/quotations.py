@@ -9,7 +9,7 @@ level; of several, to the most quoted, then the latest. If it quotes nothing tha
 replies to the message before it.
 
 Only Spark's own functions are used. A thread may be of any size: no step gathers more of its
-messages than one part of the result holds.
+messages than one stretch, or one part of the result, holds.
 
 A null text is empty. Rows that are equal in all four columns are one message. A null ``conv_id`` is
 a thread like any other, a null ``turn`` comes last, and equal turns are ordered by role and then by
@@ -33,6 +33,7 @@ MESSAGES_PER_STRETCH = 4_096
 LEAST_KNOWN_SHARE = 0.25
 
 _KEY = ["conv_id", "turn", "role", "text_hash"]
+_MESSAGE = ["message_id", "stretch"]
 # A line such as "On Monday, Sam wrote:" that introduces a quotation.
 _ATTRIBUTION = r"(?md)^.*+(?<=wrote: ?)\n(?=\s*>)"
 _SENTENCE = "[^.!?。！？]++[.!?。！？]*+"
@@ -64,12 +65,26 @@ def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART)
     placed = places.unionByName(openings).join(links, "message_id")
     placed = placed.select("key.*", "row", "head", "position", "quote_depth").drop("text_hash")
     strays = materialise(links.where(F.size("strays") > 0).select("row", "strays"))
-    unlinked = F.array_join(F.transform("strays", lambda n: F.get("quotes", n)), "\n")
-    said = F.struct("content", unlinked.alias("unlinked")).alias("said")
-    contents = left_join_few(parsed, strays, ["row"]).select("key.conv_id", "row", said)
+    contents = left_join_few(parsed, strays, ["row"]).select("key.conv_id", "row", _said())
     return _assemble(materialise(placed), contents, part_size)
 
 
+def _said() -> Column:
+    """A parsed message's own words, and the paragraphs that ``strays`` numbers, as written."""
+
+    def stray_lines(lines: Column) -> Column:
+        spans = F.transform("strays", lambda number: F.get("spans", number))
+        return F.flatten(F.transform(spans, lambda span: F.slice(lines, span.start, span.n_lines)))
+
+    own = F.regexp_replace(F.regexp_replace("tidy", _QUOTED_LINE, ""), r"\n\n\n+", "\n\n")
+    # As the one element of an array, the text is split once and not again for each paragraph.
+    strays = F.flatten(F.transform(F.array(F.split("tidy", "\n")), stray_lines))
+    return F.struct(
+        F.btrim(own, F.lit(" \t\n")).alias("content"),
+        F.when(F.isnotnull("strays"), F.array_join(strays, "\n")).alias("unlinked"),
+    ).alias("said")
+
+
 def _assemble(placed: DataFrame, contents: DataFrame, part_size: int) -> DataFrame:
     """Give each place the content of its ``row``, and list the places of each part in order.
 
@@ -106,59 +121,81 @@ def _reply_links(parsed: DataFrame) -> DataFrame:
     ``quote_depth`` is the level at which it quotes that parent, or null if it only follows it.
     ``strays`` numbers its marked paragraphs that have no original.
     """
-    distinct = parsed.drop("content", "quotes").dropDuplicates(["key"])
+    distinct = parsed.groupBy("key").agg(F.min("row").alias("row"))
     numbered = with_sequence(distinct, [F.asc_nulls_last(f"key.{n}") for n in _KEY], "message_id")
-    quotes = materialise(_with_sources(numbered))
-    votes = quotes.dropna(subset="source").groupBy("message_id", "source", "depth")
-    quoted = (
-        votes.agg(F.sum("n_chars").alias("n_chars"))
-        .groupBy("message_id")
-        .agg(F.max(F.struct(-F.col("depth"), "n_chars", "source", "depth")).alias("best"))
-    )
-    strays = (
-        quotes.groupBy("message_id", "paragraph")
-        .agg(F.expr("sum(nvl2(source, n_chars, 0)) / sum(n_chars) AS known_share"))
-        .where(F.col("known_share") < LEAST_KNOWN_SHARE)
-        .groupBy("message_id")
-        .agg(F.sort_array(F.collect_list("paragraph")).alias("strays"))
-    )
+    quoted = _tallied(_with_sources(parsed, numbered))
     before = numbered.selectExpr("message_id + 1 AS message_id", "key AS before")
     follows = F.isnotnull("before") & F.expr("before.conv_id <=> key.conv_id")
     parent = F.coalesce("best.source", F.when(follows, F.col("message_id") - 1))
-    linked = numbered.drop("passages")
-    for more in (quoted, strays, before):
-        linked = linked.join(more, "message_id", "left")
+    linked = numbered.join(quoted, "message_id", "left").join(before, "message_id", "left")
     depth = F.col("best.depth").alias("quote_depth")
     return linked.select("key", "row", "message_id", parent.alias("parent_id"), depth, "strays")
 
 
-def _with_sources(messages: DataFrame) -> DataFrame:
-    """The quoted passages, each with the latest earlier message that says it as ``source``."""
-    stretch = F.floor(F.col("message_id") / MESSAGES_PER_STRETCH).alias("stretch")
-    passages = messages.select("key.conv_id", "message_id", stretch, F.inline("passages"))
-    passages = passages.withColumn("passage", F.struct("conv_id", "hash")).drop("conv_id", "hash")
-    author, place = F.when(F.col("depth") == 0, F.col("message_id")), ["passage", "stretch"]
+def _with_sources(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The quoted passages, each with the latest earlier message that says it as ``source``.
+
+    A message's passages travel together to its ``stretch``, where they are matched and stay. Only
+    a thread that is cut between stretches needs more: for each passage that one of them quotes,
+    the latest author in those before it comes along as a guest.
+    """
 
     def earlier(order: str, *group: str) -> WindowSpec:
         return Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
 
-    carried = F.max(F.max(author)).over(earlier("stretch", "passage")).alias("carried")
-    from_afar = materialise(passages.groupBy(place).agg(carried).dropna(subset="carried"))
+    def with_passages(messages: DataFrame) -> DataFrame:
+        stretch = F.floor(F.col("message_id") / MESSAGES_PER_STRETCH).alias("stretch")
+        rows = parsed.join(as_lookup(messages.select("row", "message_id")), "row")
+        return rows.select("message_id", stretch, "passages")
+
+    author = F.when(F.col("depth") == 0, F.col("message_id"))
+    first_in_stretch = numbered.where(F.col("message_id") % MESSAGES_PER_STRETCH == 0)
+    cut = as_lookup(first_in_stretch.selectExpr("key.conv_id AS thread").distinct())
+    original = _passage(F.lit(None), F.lit(0), F.col("hash"), F.lit(0))
+    guests = (
+        with_passages(numbered.join(cut, F.expr("key.conv_id <=> thread"), "left_semi"))
+        .select(*_MESSAGE, F.inline("passages"))
+        .groupBy("hash", "stretch")
+        .agg(F.max(author).alias("latest"), F.max("depth").alias("deepest"))
+        .withColumn("message_id", F.max("latest").over(earlier("stretch", "hash")))
+        .where("message_id IS NOT NULL AND deepest > 0")
+        .select(*_MESSAGE, F.array(original).alias("passages"))
+    )
     return (
-        passages.withColumn("near", F.max(author).over(earlier("message_id", *place)))
+        with_passages(numbered)
+        .union(guests)
+        .repartition("stretch")
+        .select(*_MESSAGE, F.inline("passages"))
+        .withColumn("source", F.max(author).over(earlier("message_id", "hash", "stretch")))
         .where("depth > 0")
-        .join(from_afar, place, "left")
-        .selectExpr("message_id", "paragraph", "depth", "n_chars", "nvl(near, carried) AS source")
+    )
+
+
+def _tallied(quotes: DataFrame) -> DataFrame:
+    """Each quoting message's ``best`` source and its ``strays``, found within its stretch."""
+
+    def total(n_chars: str, *group: str) -> Column:
+        return F.sum(F.expr(n_chars)).over(Window.partitionBy(*_MESSAGE, *group))
+
+    vote = F.struct(-F.col("depth"), total("n_chars", "source", "depth"), "source", "depth")
+    known_share = total("nvl2(source, n_chars, 0)", "paragraph") / total("n_chars", "paragraph")
+    return (
+        quotes.groupBy(*_MESSAGE, "paragraph", "depth", "source")
+        .agg(F.sum("n_chars").alias("n_chars"))
+        .withColumn("vote", F.when(F.isnotnull("source"), vote))
+        .withColumn("stray", F.when(known_share < LEAST_KNOWN_SHARE, F.col("paragraph")))
+        .groupBy(_MESSAGE)
+        .agg(F.max("vote").alias("best"), F.sort_array(F.collect_set("stray")).alias("strays"))
     )
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """A row's ``key``, ``content`` and hashed ``passages``; its marked paragraphs as ``quotes``."""
+    """A row's ``key``, ``tidy`` text and hashed ``passages``, and its paragraphs' ``spans``."""
 
-    def parse(line: Column, written: Column) -> Column:
+    def parse(line: Column) -> Column:
         words = F.ltrim(line, F.lit(">"))
         depth = F.octet_length(line) - F.octet_length(words)
-        return F.struct(depth.alias("depth"), words.alias("words"), written.alias("written"))
+        return F.struct(depth.alias("depth"), words.alias("words"))
 
     def ends_run(step: int) -> Column:
         def is_edge(n: Column) -> Column:
@@ -168,53 +205,51 @@ def _parse(messages: DataFrame) -> DataFrame:
 
         return F.filter(F.sequence(F.lit(0), F.size("lines") - 1), is_edge)
 
-    def paragraph(first: Column, last: Column) -> Column:
-        return F.slice("lines", first + 1, last - first + 1)
-
-    def quote(lines: Column) -> Column:
-        return F.when(lines[0].depth > 0, F.array_join(lines.written, "\n"))
+    def span(first: Column, last: Column) -> Column:
+        return F.struct((first + 1).alias("start"), (last - first + 1).alias("n_lines"))
 
     key = F.struct(*_KEY[:-1], F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
     text = F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n"))
-    own = F.regexp_replace(F.regexp_replace("tidy", _QUOTED_LINE, ""), r"\n\n\n+", "\n\n")
+    paragraphs = F.transform("spans", lambda own: F.slice("lines", own.start, own.n_lines))
     bare = F.lower("tidy")
     for space in _SPACES:
         bare = F.replace(bare, F.lit(space))
     return (
         messages.select(key, F.regexp_replace(text, _ATTRIBUTION, "").alias("tidy"))
-        .withColumn("lines", F.zip_with(F.split(bare, "\n"), F.split("tidy", "\n"), parse))
-        .withColumn("paragraphs", F.zip_with(ends_run(-1), ends_run(1), paragraph))
-        .select(
-            "key",
-            F.btrim(own, F.lit(" \t\n")).alias("content"),
-            _passages(F.col("paragraphs")).alias("passages"),
-            F.transform("paragraphs", quote).alias("quotes"),
-        )
+        .withColumn("lines", F.transform(F.split(bare, "\n"), parse))
+        .withColumn("spans", F.zip_with(ends_run(-1), ends_run(1), span))
+        .withColumn("paragraphs", paragraphs)
+        .withColumn("passages", _passages(F.col("key.conv_id"), F.col("paragraphs")))
+        .select("key", "tidy", "spans", "passages")
     )
 
 
-def _passages(paragraphs: Column) -> Column:
-    """The hashes of all lines and sentences, and of each level together with the next deeper."""
+def _passage(paragraph: Column, depth: Column, digest: Column, n_chars: Column) -> Column:
+    number = paragraph.cast("int").alias("paragraph")
+    return F.struct(number, depth.alias("depth"), digest.alias("hash"), n_chars.alias("n_chars"))
+
 
-    def passage(*values: Column) -> Column:
-        names = ["paragraph", "depth", "hash", "n_chars"]
-        return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
+def _passages(thread: Column, paragraphs: Column) -> Column:
+    """The hashes of all lines and sentences, and of each level together with the next deeper.
+
+    The ``thread`` is part of every hash, so that no passage matches one of another thread.
+    """
 
     def pieces(lines: Column, number: Column) -> Column:
+        def hashed(words: Column) -> Column:
+            return _passage(number, lines[0].depth, F.xxhash64(thread, words), F.length(words))
+
         sentences = F.regexp_extract_all(F.array_join(lines.words, ""), F.lit(_SENTENCE), 0)
-        return F.transform(
-            F.array_union(lines.words, sentences),
-            lambda words: passage(number, lines[0].depth, F.xxhash64(words), F.length(words)),
-        )
+        return F.transform(F.array_union(lines.words, sentences), hashed)
 
     def level(depth: Column) -> Column:
         own = F.filter(paragraphs, lambda lines: lines[0].depth == depth)
         return F.array_join(F.flatten(own).words, "")
 
     def exchange(depth: Column) -> Column:
+        both = F.xxhash64(thread, level(depth), level(depth + 1))
         # This outweighs the level's lines and sentences together.
-        weight, both = 3 * F.length(level(depth)), F.xxhash64(level(depth), level(depth + 1))
-        return passage(F.lit(None).cast("int"), depth, both, weight)
+        return _passage(F.lit(None), depth, both, 3 * F.length(level(depth)))
 
     depths = F.transform(paragraphs, lambda lines: lines[0].depth)
     quoting = F.array_intersect(depths, F.transform(depths, lambda depth: depth - 1))
