@@ -196,6 +196,20 @@ def test_an_update_neither_reads_nor_rewrites_other_months(
     assert plan.count("FileScan") == 1 and not re.search("Join|Exchange|Union", plan)
 
 
+def test_repeated_and_overtaken_messages_rewrite_no_partition(spark, year_dir, out_dir):
+    loading.merge_admission_feed(spark, year_dir, out_dir)
+    before = set(Path(out_dir).rglob("part=*"))
+    overtaken = message(20, "2024-12-31", 3, "2019-03-01", "2019-03-02")
+    news = message(21, "2025-01-02", 5, "2019-05-01", "2019-05-02")
+    add_file(year_dir, "admission_feed", [overtaken, news])
+    merged = loading.merge_admission_feed(spark, year_dir, out_dir)
+    # One is in the admissions, and one in the memory of their messages.
+    written = set(Path(out_dir).rglob("part=*")) - before
+    assert [part.name for part in written] == ["part=2019-05"] * 2
+    expected = run_sql(year_dir, loading_sql.TABLE_AFTER_MERGE)
+    assert_same_rows(merged.drop("merge_action"), expected.drop_columns("merge_action"))
+
+
 def test_a_merge_rewrites_only_what_its_stays_leave_and_enter(spark, year_dir, out_dir):
     loading.merge_admission_feed(spark, year_dir, out_dir)
     steps = [

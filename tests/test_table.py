@@ -45,6 +45,14 @@ def test_changes_apply_in_order(table, rows):
     assert tuples(table.read()) == [(9, "e")]
 
 
+def test_rows_that_an_upsert_skips_are_returned_but_not_written(table, rows):
+    table.replace(rows((1, "a"), (2, "a"), (3, "a"), (4, "a")))
+    offered = [(1, "b"), (2, "skip"), (3, None)]
+    returned = table.upsert(rows(*offered), delete=rows((4, None)), unless="value = 'skip'")
+    assert tuples(returned) == offered
+    assert tuples(table.read()) == [(1, "b"), (2, "a"), (3, None)]
+
+
 def test_a_reader_keeps_the_state_that_it_started_with(table, rows):
     table.replace(rows((1, "old")))
     before = table.read()

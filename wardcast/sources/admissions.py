@@ -118,10 +118,13 @@ def remember_latest(table: Table, messages: DataFrame, tag: str | None = None) -
 def keep_latest(table: Table, rows: DataFrame, order: Sequence[str], tag: str | None) -> DataFrame:
     """Store and return the last row by ``order`` for each key in ``rows``.
 
-    It may be one that is stored already, so that a delayed row cannot undo a newer one.
+    It may be one that is stored already, so that a delayed row cannot undo a newer one. Neither
+    such a row nor a repeated one has its partition rewritten.
     """
-    contenders = rows.select(table.schema.names).union(table.lookup(rows))
-    return table.upsert(last_per_key(contenders, table.key, order), tag)
+    arrived = rows.select(*table.schema.names, F.lit(False).alias("is_stored"))
+    stored = table.lookup(rows).withColumn("is_stored", F.lit(True))
+    latest = last_per_key(arrived.union(stored), table.key, order)
+    return table.upsert(latest, tag, unless="is_stored").drop("is_stored")
 
 
 def look_up_stays(table: Table, requests: DataFrame) -> DataFrame:

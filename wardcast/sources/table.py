@@ -160,24 +160,26 @@ class Table:
         tag: str | None = None,
         delete: DataFrame | None = None,
         places: Sequence[str] = (),
+        unless: str = "false",
     ) -> DataFrame:
         """Replace or add ``rows`` by key and drop the keys in ``delete``. No key may come twice.
 
         Writes a new version of each partition that can hold one of the keys. To narrow that down,
-        ``places`` gives SQL for those that a row leaves and enters. Returns ``rows``, which are
-        computed only once.
+        ``places`` gives SQL for those that a row leaves and enters, and ``unless`` for the rows
+        that need not be written. Returns all ``rows``, which are computed only once.
         """
         if not self.key:
             raise ValueError(f"The table {self.folder.path} has no key.")
-        change = rows.selectExpr("*", "true AS _stays")
+        change = rows.selectExpr("*", "true AS _stays", f"{unless} AS _is_skipped")
         if delete is not None:
             change = change.unionByName(delete.select(self.key), allowMissingColumns=True)
         change = materialise(change)
-        parts, n_keys = self.locate(change, places)
-        untouched = without_keys_in(self.read(parts), change, self.key, n_keys)
-        rows = change.where("_stays").drop("_stays")
-        self._commit(UPSERT, untouched.union(rows.select(self.schema.names)), tag, parts or ())
-        return rows
+        due = change.where("_is_skipped IS NOT true")
+        parts, n_keys = self.locate(due, places)
+        untouched = without_keys_in(self.read(parts), due, self.key, n_keys)
+        written = due.where("_stays").select(self.schema.names)
+        self._commit(UPSERT, untouched.union(written), tag, parts or ())
+        return change.where("_stays").drop("_stays", "_is_skipped")
 
     def compact(
         self, most_folders: int = 1, merge: Callable[[DataFrame], DataFrame] | None = None
@@ -227,8 +229,9 @@ class Table:
             rows = rows.sortWithinPartitions(*by, *self.order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(commit.folder.path, partitionBy=by or None)
-        for part in parts:
-            self._folder_of(commit, part).create()
+        if parts:
+            for emptied in set(parts).difference(self._listed_parts(commit)):
+                self._folder_of(commit, emptied).create()
         if audit:
             audit(self._written(commit))
         commit.folder.mark_complete()
@@ -248,10 +251,13 @@ class Table:
     def _is_complete(self, commit: Commit) -> bool:
         """A complete commit never changes, so its partitions are noted and not listed again."""
         if commit.number not in self._parts_of and commit.folder.is_complete():
-            names = commit.folder.names("part=") if self.partitioning else [""]
-            self._parts_of[commit.number] = [name.removeprefix("part=") for name in names]
+            self._parts_of[commit.number] = self._listed_parts(commit)
         return commit.number in self._parts_of
 
+    def _listed_parts(self, commit: Commit) -> list[str]:
+        names = commit.folder.names("part=") if self.partitioning else [""]
+        return [name.removeprefix("part=") for name in names]
+
     def _current(self) -> dict[str, list[Commit]]:
         """For each partition, newest first, its appends and the version that they add to."""
         current = defaultdict(list)
