@@ -112,6 +112,26 @@ def test_no_step_of_the_build_counts_the_terms_twice(spark, monkeypatch):
     assert max(n_counts) == 1
 
 
+def test_tasks_follow_the_work_up_to_the_shuffle_partitions(spark, corpus, monkeypatch):
+    materialise, plans = lexical_index.materialise, []
+
+    def watching(rows):
+        plans.append(plan_of(rows))
+        return materialise(rows)
+
+    def task_counts(partitioning: str) -> set[str]:
+        return set(re.findall(rf"Exchange {partitioning}.*, (\d+)\), REPARTITION", "".join(plans)))
+
+    monkeypatch.setattr(lexical_index, "materialise", watching)
+    monkeypatch.setattr(lexical_search, "materialise", watching)
+    with configured(spark, {"spark.sql.shuffle.partitions": 3}):
+        build_index(documents(spark, corpus), terms_per_shard=500)
+        assert task_counts("shufflepartitionid") == {"3"}
+        # One shard, but many blocks of queries.
+        search(build_index(documents(spark, ["ta"])), as_queries(spark, ["ta"] * 60), block_size=1)
+        assert task_counts("hashpartitioning") == {"3"}
+
+
 def test_strata_that_cannot_reach_the_best_scores_are_not_visited(spark, monkeypatch):
     texts = ["needle " + "hay " * n for n in range(60)] + ["hay"] * 60
     visit, n_visits = lexical_search._visit, []

@@ -82,15 +82,14 @@ class LexicalIndex:
     postings: DataFrame
     strata: DataFrame
     n_docs: int
-    n_tasks: int
 
     def save(self, path: str) -> None:
         """Keep the index in a new folder, for later applications. Nothing is overwritten."""
         self.postings.write.parquet(f"{path}/postings")
         self.strata.write.parquet(f"{path}/strata")
         # Written last, so that an index which was saved only in part cannot be loaded.
-        sizes = f"SELECT {self.n_docs:d}L AS n_docs, {self.n_tasks:d} AS n_tasks"
-        self.strata.sparkSession.sql(sizes).write.parquet(f"{path}/sizes")
+        sizes = self.strata.sparkSession.sql(f"SELECT {self.n_docs:d}L AS n_docs")
+        sizes.write.parquet(f"{path}/sizes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LexicalIndex":
@@ -98,7 +97,7 @@ class LexicalIndex:
         sizes, postings, strata = (
             spark.read.parquet(f"{path}/{name}") for name in ("sizes", "postings", "strata")
         )
-        return cls(postings, strata, *sizes.first())
+        return cls(postings, strata, sizes.first().n_docs)
 
 
 def build_index(
@@ -125,7 +124,7 @@ def build_index(
     # The normalisers average 100, so fewer than the square root of 200 * n_docs are different.
     m, start = bm25.normaliser(n_docs, n_terms), F.sum(size).over(Window.orderBy("m")) - size
     layout = lengths.withColumn("m", m).groupBy("m").agg(size.alias("size"), start.alias("start"))
-    n_tasks = max(1, math.ceil(n_terms / terms_per_shard / SHARDS_PER_TASK))
+    n_tasks = task_count(docs.sparkSession, math.ceil(n_terms / terms_per_shard))
     position = F.col("start") + F.pmod(F.xxhash64("doc_id", "text"), "size")
     shard = F.floor(position / terms_per_shard).cast("int").alias("shard")
     placed = sized.withColumn("m", m).join(as_lookup(materialise(layout)), "m")
@@ -134,7 +133,16 @@ def build_index(
     rows = materialise(shards.applyInArrow(_invert, from_arrow_schema(_ROWS)))
     postings = rows.where("term IS NOT NULL").drop("doc_ids").withColumn("impact", bm25.impact())
     strata = rows.where("term IS NULL").select("shard", "m", "doc_ids")
-    return LexicalIndex(postings, materialise(strata), n_docs, n_tasks)
+    return LexicalIndex(postings, materialise(strata), n_docs)
+
+
+def task_count(spark: SparkSession, n_shards: int) -> int:
+    """The tasks for work on ``n_shards``: no more than the session's shuffle partitions.
+
+    A task takes its shards one by one, so its memory does not depend on how many it gets.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(math.ceil(n_shards / SHARDS_PER_TASK), most))
 
 
 def terms(text: Column | str) -> Column:

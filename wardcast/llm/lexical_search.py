@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardcast.llm.arrays import flat_lists, ranges
-from wardcast.llm.lexical_index import Bm25, LexicalIndex, terms
+from wardcast.llm.lexical_index import Bm25, LexicalIndex, task_count, terms
 from wardcast.operators.skew import as_lookup, top_per_group
 from wardcast.scratch import materialise
 
@@ -94,12 +94,15 @@ def _visit(
     plans = routes.join(weighted.groupBy("query").agg(weights), "query").select(
         *_MEETING, F.struct("query", "weights", "strata", "least").alias("plan")
     )
-    meetings = as_lookup(materialise(routes.select(_MEETING).distinct()))
+    meetings = materialise(routes.select(_MEETING).distinct())
+    n_meetings = meetings.count()
+    meetings = as_lookup(meetings, n_meetings)
     # Spark takes quadratic time to send Python a run of null lists, so they are empty instead.
     rows = postings.join(meetings, _MEETING, "left_semi").withColumn("doc_ids", F.array())
     rows = rows.unionByName(index.strata.join(meetings, "shard"), allowMissingColumns=True)
     # Postings are small for the work they cause, so adaptive execution would make too few tasks.
-    rows, plans = (t.repartition(index.n_tasks, *_MEETING).groupBy(_MEETING) for t in (rows, plans))
+    n_tasks = task_count(rows.sparkSession, n_meetings)
+    rows, plans = (t.repartition(n_tasks, *_MEETING).groupBy(_MEETING) for t in (rows, plans))
     return rows.cogroup(plans).applyInArrow(score, from_arrow_type(_HIT))
 
 
