@@ -36,6 +36,7 @@ from wardcast.plans import (
     streams,
     wards,
 )
+from wardcast.scratch import materialise
 from wardcast.sources.bucketed import save_bucketed
 from wardcast.sources.inputs import read_admissions
 from wardcast.sources.views import open_views
@@ -323,3 +324,16 @@ def test_a_hot_group_is_cut_down_before_it_is_ranked(skewed, plan_of, k, safegua
     hot_ids = [i for i in range(60_000) if i % 3 == 0 or i % 500 == 0]
     assert safeguard in plan_of(top)
     assert tuples(top.where("key = 0"), "rank", "id") == list(enumerate(hot_ids[:k], 1))
+
+
+def test_many_anchors_in_a_small_file_are_not_multiplied_or_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    batch = materialise(frame(spark, [stay(n, "2025-01-10") for n in range(100)]))
+    days = ["2022-12-31", "2023-01-01", "2025-01-31", "2025-02-01"]
+    dated = F.explode(F.lit(days).cast("array<date>")).alias("admission_date")
+    stored = spark.range(200).select(F.col("id").alias("patient_id"), dated)
+    reached = Reach(batch, months_before=24).within(stored)
+    assert "Broadcast" not in plan_of(reached)
+    assert measured(reached, "Exchange", "shuffleRecordsWritten") <= 2 * 100 + 200
+    expected = [(n, admitted) for n in range(100) for admitted in days[1:3]]
+    assert [(n, str(admitted)) for n, admitted in tuples(reached)] == expected

@@ -19,6 +19,14 @@ def broadcast_if_small(lookup: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(lookup) if most_rows <= MAX_BROADCAST_ROWS else lookup
 
 
+def broadcast_or_merge(lookup: DataFrame, n_rows: int) -> DataFrame:
+    """Like :func:`broadcast_if_small`, but many rows are never broadcast.
+
+    Left to itself Spark goes by the size of the files, and a few megabytes hold millions of keys.
+    """
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup.hint("merge")
+
+
 def as_lookup(side: DataFrame, most_rows: float = math.inf) -> DataFrame:
     """Prepare the narrow and usually smaller ``side`` of a join, whose size is not known.
 

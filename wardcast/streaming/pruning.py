@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.stays import MONTH
-from wardcast.operators.skew import broadcast_if_small
+from wardcast.operators.skew import broadcast_or_merge
 from wardcast.policy import READMISSION_DAYS
 from wardcast.sources.table import Table
 
@@ -23,29 +23,37 @@ class Reach:
 
     Each run of months becomes a literal range of dates and of the patients who need it, by which
     Parquet skips files and pages. A back-dated stay thus adds its own months for its own patient,
-    and nothing for the others. What is collected is one row per month.
+    and nothing for the others. What is collected is one row per month, and what is joined is one
+    row per patient and month of the anchors, however far they reach.
     """
 
     def __init__(self, anchors: DataFrame, months_before: int = 0, months_after: int = 0):
-        months = f"explode(sequence({MONTH} - {months_before:d}, {MONTH} + {months_after:d}))"
-        wanted = anchors.selectExpr("patient_id AS anchor", f"{months} AS month").distinct()
-        patients = F.struct(F.min("anchor"), F.max("anchor")).alias("patients")
-        needs = sorted(wanted.groupBy("month").agg(patients, F.count("*").alias("n")).collect())
+        own = anchors.selectExpr("patient_id AS anchor", f"{MONTH} AS month").dropna().distinct()
+        counts = own.groupBy("month").agg(F.min("anchor"), F.max("anchor"), F.count("*")).collect()
+        needs = {}
+        for month, first, last, _ in counts:
+            for needed in range(month - months_before, month + months_after + 1):
+                patients = (first, last, *needs.get(needed, ()))
+                needs[needed] = min(patients), max(patients)
+        self._months = sorted(needs)
 
-        is_few = len({need.patients for need in needs}) <= MOST_PATIENT_RANGES
+        is_few = len(set(needs.values())) <= MOST_PATIENT_RANGES
         runs = defaultdict(list)
-        for place, need in enumerate(needs):
-            runs[need.month - place, need.patients if is_few else None].append(need.month)
+        for place, month in enumerate(self._months):
+            runs[month - place, needs[month] if is_few else None].append(month)
         self._ranges = _any([_range(months, patients) for (_, patients), months in runs.items()])
-        self._wanted = broadcast_if_small(wanted, sum(need.n for need in needs))
+        self._anchors = broadcast_or_merge(own, sum(n for *_, n in counts))
+        span = f"month - {months_before:d} AND month + {months_after:d}"
+        self._is_wanted = F.expr(f"patient_id = anchor AND {MONTH} BETWEEN {span}")
 
     def within(self, stays: DataFrame | Table) -> DataFrame:
         """A table must be filed by month of admission. Its other months are not even listed."""
         if isinstance(stays, Table):
+            month = F.explode(F.lit(self._months).cast("array<int>")).alias("month")
             first_day = "make_date(floor(month / 12), pmod(month, 12) + 1, 1) AS admission_date"
-            stays = stays.read(stays.locate(self._wanted.selectExpr(first_day))[0])
-        is_wanted = F.expr(f"patient_id = anchor AND {MONTH} = month")
-        return stays.where(self._ranges).join(self._wanted, is_wanted, "left_semi")
+            days = stays.folder.spark.range(1).select(month).selectExpr(first_day)
+            stays = stays.read(stays.locate(days)[0])
+        return stays.where(self._ranges).join(self._anchors, self._is_wanted, "left_semi")
 
 
 def _range(months: Sequence[int], patients: tuple[int, int] | None) -> Column:
