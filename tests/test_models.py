@@ -21,7 +21,7 @@ from tests.support import (
     write_tables,
 )
 from wardcast.filesystem import Folder
-from wardcast.model import explanation, odds, validation
+from wardcast.model import explanation, newton, odds, training, validation
 from wardcast.model.encoding import PredictorEncoding, with_vectors
 from wardcast.model.selection import Candidate, grid, successive_halving, train_model, with_folds
 from wardcast.model.store import ModelStore
@@ -410,3 +410,34 @@ def test_the_comparison_of_scorers_does_not_depend_on_the_slices(spark, medium_d
     tables = read_admissions(spark, medium_dir), read_scores(spark, medium_dir)
     expected = run_sql(medium_dir, monitoring_sql.SCORER_COMPARISON)
     assert_same_rows(accuracy.compare_scorers(*tables, risks_per_slice=100), expected)
+
+
+def test_a_large_fit_takes_few_passes_to_the_same_model(
+    spark, model, examples, held_out, out_dir, monkeypatch
+):
+    derivatives, passes = newton._derivatives, []
+
+    def counting(rows, at):
+        passes.append(rows)
+        return derivatives(rows, at)
+
+    def risks(fitted) -> list[float]:
+        return [risk for _, risk in tuples(fitted.score(held_out), "patient_id", "risk")]
+
+    monkeypatch.setattr(newton, "_derivatives", counting)
+    monkeypatch.setattr(training, "MOST_CACHED_PATTERNS", 0)
+    monkeypatch.setattr(training, "STARTING_PATTERNS", 300)
+    store = ModelStore(Folder(spark, out_dir))
+    store.save(fitted := fit_logistic(examples))
+    assert sum(rows is passes[-1] for rows in passes) <= 4
+    assert np.allclose(risks(store.load()), risks(model), atol=1e-3)
+
+    passes.clear()
+    training.fit_logistic_to_patterns(training.to_patterns(examples, PREDICTORS), like=fitted)
+    assert len(passes) == 1
+
+
+def test_a_fit_that_starts_far_off_still_reaches_the_minimum(spark):
+    rows = spark.sql("VALUES (0, 30, 0D), (1, 10, 0D), (0, 10, 1D), (1, 30, 1D)")
+    found = newton.minimise(rows, penalty=0, start=np.array([3.0, 0.0]))
+    assert np.allclose(found, np.log([1 / 3, 9]), atol=1e-5)

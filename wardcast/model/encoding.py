@@ -52,9 +52,14 @@ class PredictorEncoding:
         )
 
 
+def model_inputs() -> list[Column]:
+    """The numbers that a model sees, of rows with the predictors and their postcode's rates."""
+    return [F.expr(number).alias(name) for name, number in _NUMBERS.items()]
+
+
 def with_vectors(rated: DataFrame) -> DataFrame:
     """Add MLlib's ``features`` to rows that have the predictors and their postcode's rates."""
-    return rated.withColumn("features", array_to_vector(F.array(*map(F.expr, _NUMBERS.values()))))
+    return rated.withColumn("features", array_to_vector(F.array(*model_inputs())))
 
 
 def dot_product(weights: Sequence[float]) -> Column:

@@ -4,23 +4,30 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.model.encoding import dot_product, with_vectors
+from wardcast.model import newton
+from wardcast.model.encoding import dot_product, model_inputs, with_vectors
 from wardcast.model.postcodes import PostcodeEncoding, evidence_fold
 from wardcast.operators.skew import broadcast_if_small
 from wardcast.schema import LABEL, PREDICTORS
-from wardcast.scratch import materialise, staged
+from wardcast.scratch import materialise, scratch_scope, staged
 
 WEIGHT, EVIDENCE_FOLD = "weight", "evidence_fold"
 
 # Strength of the ridge penalty in stays: it shrinks what rests on few stays and fades with many.
 PRIOR_STAYS = 10
 MIN_ROWS_PER_TASK = 25_000
+# MLlib caches what it fits. More patterns than this are fitted in a few passes over their files.
+MOST_CACHED_PATTERNS = 500_000
+STARTING_PATTERNS = 100_000
 
 
 class MissingLabelError(ValueError):
@@ -71,23 +78,64 @@ def to_patterns(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return examples.groupBy(*inputs, LABEL, fold).agg(F.count("*").alias(WEIGHT))
 
 
-def fit_logistic_to_patterns(patterns: DataFrame) -> RiskModel:
-    """As :func:`fit_logistic`, for materialised output of :func:`to_patterns`."""
+def fit_logistic_to_patterns(patterns: DataFrame, like: RiskModel | None = None) -> RiskModel:
+    """As :func:`fit_logistic`, for materialised output of :func:`to_patterns`.
+
+    A large fit takes fewer passes if it can start from a model of ``like`` patterns.
+    """
     n_patterns, n_negative, n_positive = count_patterns(patterns)
     require_both_labels(n_negative, n_positive)
     fold = F.col(EVIDENCE_FOLD)
     evidence = PostcodeEncoding.fit(patterns, fold, F.col(WEIGHT)).evidence
     encoding = PostcodeEncoding(materialise(evidence))
+    rated, n_stays = encoding.with_rates(patterns, fold), n_negative + n_positive
+    if n_patterns <= MOST_CACHED_PATTERNS:
+        classifier = _fit_cached(rated, n_patterns, n_stays)
+    else:
+        start = _coefficients(like) if like else _first_guess(patterns, n_patterns, encoding)
+        classifier = _fit_in_passes(rated, start)
+    model = RiskModel(classifier, encoding)
+    return replace(model, effects=materialise(_postcode_effects(model.score(patterns))))
+
+
+def _fit_cached(rated: DataFrame, n_patterns: int, n_stays: int) -> LogisticRegressionModel:
     regression = LogisticRegression(
         labelCol=LABEL,
         weightCol=WEIGHT,
-        regParam=PRIOR_STAYS / (n_negative + n_positive),
+        regParam=PRIOR_STAYS / n_stays,
         standardization=False,
         tol=1e-4,
     )
-    vectors = with_vectors(encoding.with_rates(patterns, fold))
-    model = RiskModel(regression.fit(spread(vectors, n_patterns)), encoding)
-    return replace(model, effects=materialise(_postcode_effects(model.score(patterns))))
+    return regression.fit(spread(with_vectors(rated), n_patterns))
+
+
+def _coefficients(model: RiskModel) -> np.ndarray:
+    return np.append(model.classifier.intercept, model.classifier.coefficients.toArray())
+
+
+def _first_guess(patterns: DataFrame, n_patterns: int, encoding: PostcodeEncoding) -> np.ndarray:
+    """The coefficients for a sample, which is only where the fit to all patterns starts."""
+    is_drawn = F.pmod(F.xxhash64("*"), F.lit(math.ceil(n_patterns / STARTING_PATTERNS))) == 0
+    guess = np.zeros(1 + len(PREDICTORS))
+    with scratch_scope():
+        sample = materialise(patterns.where(is_drawn))
+        n_drawn, n_negative, n_positive = count_patterns(sample)
+        if not (n_negative and n_positive):
+            return guess
+        guess[0] = math.log(n_positive / n_negative)
+        rated = encoding.with_rates(sample, F.col(EVIDENCE_FOLD))
+        rows = materialise(rated.select(LABEL, WEIGHT, *model_inputs()))
+        return newton.minimise(spread(rows, n_drawn), PRIOR_STAYS, guess)
+
+
+def _fit_in_passes(rated: DataFrame, start: np.ndarray) -> LogisticRegressionModel:
+    rows = rated.select(LABEL, WEIGHT, *model_inputs())
+    intercept, *weights = newton.minimise(rows, PRIOR_STAYS, start).tolist()
+    # PySpark has no constructor for a model whose coefficients are known.
+    ml = rated.sparkSession._jvm.org.apache.spark.ml
+    coefficients = _py2java(rated.sparkSession.sparkContext, Vectors.dense(weights))
+    fitted = ml.classification.LogisticRegressionModel("ridge_logistic", coefficients, intercept)
+    return LogisticRegressionModel(fitted)._resetUid(fitted.uid())
 
 
 def _postcode_effects(scored: DataFrame) -> DataFrame:

@@ -36,10 +36,13 @@ def out_of_fold_risk(stays: DataFrame, folds: int = FOLDS, seed: int = SEED) ->
     examples = discharged_examples(stays).withColumn("fold", patient_fold(folds, seed))
     with staged(examples) as rows, staged(to_patterns(rows, ["fold", *PREDICTORS])) as patterns:
 
-        def fit_without(held_out: int) -> RiskModel:
-            return fit_logistic_to_patterns(patterns.where(fold != held_out))
+        def fit_without(held_out: int, like: RiskModel | None = None) -> RiskModel:
+            return fit_logistic_to_patterns(patterns.where(fold != held_out), like)
 
-        models = in_parallel(stays.sparkSession, fit_without, range(folds))
+        # Each loss has one minimum, so starting from another fold's model only saves passes.
+        first = fit_without(0)
+        others = in_parallel(stays.sparkSession, lambda n: fit_without(n, first), range(1, folds))
+        models = [first, *others]
         scored = (model.score(rows.where(fold == own)) for own, model in enumerate(models))
         return materialise(stack_cohorts(*scored).select(*STAY_KEY, "fold", LABEL, "risk"))
 
