@@ -29,7 +29,7 @@ from wardcast.sources.inputs import read_stream
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming import totals
 from wardcast.streaming.deliveries import first_messages
-from wardcast.streaming.runner import Pace
+from wardcast.streaming.runner import Pace, Stream
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -252,3 +252,20 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, ou
         for query in spark.streams.active:
             query.stop()
         job.join()
+
+
+def test_features_are_kept_without_a_python_call_per_patient(spark, tmp_path, monkeypatch, capsys):
+    run = Stream.run
+
+    def explaining(stream, rows, *arguments):
+        rows.explain(extended=True)
+        run(stream, rows, *arguments)
+
+    monkeypatch.setattr(Stream, "run", explaining)
+    stays = [stay(1, "2022-12-20", "2022-12-21", renal=True), stay(1, "2024-12-20")]
+    corrected = message(1, "2025-01-01", 1, "2022-12-20", "2022-12-21", dementia=True)
+    data_dir = write_tables(tmp_path, admissions=stays, admission_feed=[corrected])
+    subjects = streams.stream_subject_features(spark, data_dir)
+    assert tuples(subjects, "history_renal", "history_dementia") == [(0, 1)]
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "PySpark" not in plan

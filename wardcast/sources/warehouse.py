@@ -22,6 +22,7 @@ from wardcast.schema import (
     LONG,
     MESSAGE_IDENTITY,
     RISK_SCORES,
+    STAY,
     STAY_ID,
     STAY_KEY,
     STAY_VERSIONS,
@@ -163,6 +164,7 @@ TABLES = {
         risk=FRACTION,
         squared_error=FRACTION,
     ),
+    "held_stays": (STAY, STAY_KEY),
     "clock": (columns(today=DATE), []),
     "score_outcomes": (
         columns(

@@ -1,104 +1,59 @@
-"""Holding each patient's history in the state store, so that no micro-batch reads a stored stay.
+"""Holding the patients' histories beside a stream, so that no micro-batch reads a stored stay.
 
-The state has the stays that can shape a feature: those that are open or have a flag. None expires,
-since a stay from any year may be reopened, but the calendar allows a patient only one a day. The
-state just remembers. Features are worked out from what it emits, by the same SQL as everywhere.
+A history has two layers: the stored stays that can shape a feature, as they were when the stream
+first started, and over them the latest message about each stay. Both are tables. Nothing expires,
+since a stay from any year may be reopened, but the calendar allows a patient only one a day.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from wardcast.functions.stays import has_flag, is_open
 from wardcast.operators.history import LOOK_BACK_MONTHS, history_columns
-from wardcast.schema import FEATURES, FLAGS
-
-# The messages are reduced to one per stay first, which also thins out a patient id that floods the
-# feed. Spark is wary of such chains because of watermarks, and there is none here.
-CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
-
-_LOOK_BACK_DAYS = 31 * LOOK_BACK_MONTHS
-_HISTORY = "stays array<struct<day: int, flags: int, age: int, postcode: string>>"
-_REVISION = f"patient_id long, since int, closed array<int>, {_HISTORY}"
-
-
-class _Stay(NamedTuple):
-    """Only an open stay has an age and a postcode."""
-
-    day: int
-    flags: int = 0
-    age: int | None = None
-    postcode: str | None = None
-
-    @property
-    def is_open(self) -> bool:
-        return self.age is not None
-
+from wardcast.operators.skew import broadcast_or_merge, possible_matches
+from wardcast.operators.stays import discharged_stays
+from wardcast.schema import FEATURES, STAY, STAY_KEY
+from wardcast.scratch import materialise
 
-class _PatientHistory(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("history", _HISTORY)
 
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
-        self._keep(_Stay(**stay) for stay in initialState.stays)
+def telling_stays(stored: DataFrame) -> DataFrame:
+    """The stays that can shape a feature: those that are open or have a flag."""
+    return stored.where(is_open() | has_flag())
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        (known,) = self._state.get() or ([],)
-        stays = {stay.day: stay for stay in map(_Stay._make, known)}
-        changed, closed = [], []
-        for stay in (_Stay(**row.stay) for row in rows):
-            blank = _Stay(stay.day)
-            before = stays.pop(stay.day, blank)
-            if stay != blank:
-                stays[stay.day] = stay
-            if stay != before:
-                changed.append(stay.day)
-            if before.is_open and not stay.is_open:
-                closed.append(stay.day)
-        if changed:
-            self._keep(stays.values())
-            since = min(changed)
-            recent = [s._asdict() for s in stays.values() if s.day >= since - _LOOK_BACK_DAYS]
-            yield Row(patient_id=key[0], since=since, closed=closed, stays=recent)
 
-    def _keep(self, stays: Iterable[_Stay]) -> None:
-        self._state.update((list(map(tuple, stays)),))
+def revised_histories(batch: DataFrame, held: DataFrame, reported: DataFrame) -> DataFrame:
+    """For each patient in ``batch``, its first day there as ``since`` and the stays that matter.
 
-
-def revised_histories(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """From a stream of each stay's ``latest`` message, a row for each patient whose stays change.
-
-    It has the first changed day as ``since``, the ``stays`` that matter from then on, and the days
-    of those that were ``closed``. ``stored`` is read once, by the query's very first micro-batch.
+    Those are the ``held`` stays, each replaced by its message in ``reported``, and the new ones.
     """
-    telling = stored.where(is_open() | has_flag()).groupBy("patient_id")
-    initial = telling.agg(F.collect_list(_packed()).alias("stays")).groupBy("patient_id")
-    reports = latest.select("patient_id", _packed().alias("stay")).groupBy("patient_id")
-    return reports.transformWithState(_PatientHistory(), _REVISION, "Update", "None", initial)
-
-
-def revised_subjects(histories: DataFrame) -> DataFrame:
-    """The key and predictors of the open stays that the changes bear on."""
-    flags = {name: F.getbit("flags", F.lit(bit)) == 1 for bit, name in enumerate(FLAGS)}
+    revised = materialise(batch.groupBy("patient_id").agg(F.min("admission_date").alias("since")))
+    first_day = F.add_months("since", -LOOK_BACK_MONTHS)
+    extent = F.count("*"), F.min(F.unix_date(first_day)), F.min("patient_id"), F.max("patient_id")
+    n_patients, earliest, *patients = revised.agg(*extent).first()
+
+    def layer(stays: DataFrame, number: int) -> DataFrame:
+        # Parquet skips files and pages by literal bounds.
+        is_recent = F.col("admission_date") >= F.date_from_unix_date(F.lit(earliest))
+        near = stays.where(is_recent & F.col("patient_id").between(*patients))
+        return near.select(*STAY.names, F.lit(number).alias("layer"))
+
+    versions = layer(held, 0).union(layer(reported, 1))
+    in_order = Window.partitionBy("patient_id").orderBy("admission_date", "layer")
     return (
-        histories.select("patient_id", "since", F.inline("stays"))
-        .withColumns({"admission_date": F.date_from_unix_date("day"), **flags})
-        .withColumns(history_columns())
-        .where("age IS NOT NULL AND day >= since")
-        .select(FEATURES.names)
+        possible_matches(versions, revised, ["patient_id"], n_patients)
+        .join(broadcast_or_merge(revised, n_patients), "patient_id")
+        .where(F.col("admission_date") >= first_day)
+        .withColumn("next_day", F.lead("admission_date").over(in_order))
+        .where("next_day IS DISTINCT FROM admission_date")
+        .select(*STAY.names, "since")
     )
 
 
-def closed_stays(histories: DataFrame) -> DataFrame:
-    days = histories.select("patient_id", F.explode("closed").alias("day"))
-    return days.select("patient_id", F.date_from_unix_date("day").alias("admission_date"))
+def revised_subjects(histories: DataFrame) -> DataFrame:
+    """The key and predictors of the open stays that the changes bear on."""
+    described = histories.withColumns(history_columns())
+    return described.where(is_open() & F.expr("admission_date >= since")).select(FEATURES.names)
 
 
-def _packed() -> Column:
-    flags = " + ".join(f"shiftleft(int({name}), {bit})" for bit, name in enumerate(FLAGS))
-    details = (F.when(is_open(), F.col(name)).alias(name) for name in ("age", "postcode"))
-    day = F.unix_date("admission_date").alias("day")
-    return F.struct(day, F.expr(flags).alias("flags"), *details)
+def closed_stays(batch: DataFrame) -> DataFrame:
+    return discharged_stays(batch).select(STAY_KEY)

@@ -48,16 +48,23 @@ def count_by_postcode(stream: Stream, messages: DataFrame, stored: DataFrame) ->
 
 
 def maintain_subject_features(stream: Stream, messages: DataFrame, stored: DataFrame) -> None:
-    """Keep ``subject_features`` current, recomputing only the open stays that a batch bears on."""
+    """Keep ``subject_features`` current, recomputing only the open stays that a batch bears on.
+
+    ``stored`` is read once, at the very first start.
+    """
     subjects = stream.warehouse["subject_features"]
+    held, reported = stream.private["held_stays"], stream.private["latest_messages"]
 
     def update(batch: DataFrame, tag: str) -> None:
-        subjects.upsert(histories.revised_subjects(batch), tag, histories.closed_stays(batch))
+        reported.upsert(batch, tag)
+        revised = histories.revised_histories(batch, held.read(), reported.read())
+        subjects.upsert(histories.revised_subjects(revised), tag, histories.closed_stays(batch))
 
+    if not held.exists():
+        held.replace(histories.telling_stays(stored))
     if not subjects.exists():
-        subjects.replace(subject_features(stored))
-    revisions = histories.revised_histories(latest_messages(messages), stored)
-    stream.run(revisions, "update", update, histories.CHAINED_STATE)
+        subjects.replace(subject_features(held.read(), open_stays(held.read()).count()))
+    stream.run(latest_messages(messages), "update", update)
 
 
 def raise_alerts(stream: Stream, messages: DataFrame, stored: DataFrame) -> None:
