@@ -441,3 +441,21 @@ def test_a_fit_that_starts_far_off_still_reaches_the_minimum(spark):
     rows = spark.sql("VALUES (0, 30, 0D), (1, 10, 0D), (0, 10, 1D), (1, 30, 1D)")
     found = newton.minimise(rows, penalty=0, start=np.array([3.0, 0.0]))
     assert np.allclose(found, np.log([1 / 3, 9]), atol=1e-5)
+
+
+def test_postcodes_are_looked_up_once_for_all_shuffled_versions(
+    model, held_out, monkeypatch, capsys
+):
+    def explaining(scored, group):
+        scored.explain()
+        return accuracy.roc_area(scored, group)
+
+    monkeypatch.setattr(validation, "roc_area", explaining)
+    ranking = validation.permutation_importance(model, held_out, seed=1)
+    per_version, explode, _ = capsys.readouterr().out.partition("Generate explode")
+    assert explode and "Join" not in per_version
+
+    moved = held_out.withColumn("postcode", validation._random_other_row(400, 1)["postcode"])
+    area = roc_area_by_ranks(*zip(*tuples(model.score(moved), LABEL, "risk"), strict=True))
+    found = ranking.where("predictor = 'postcode'").first()
+    assert found.importance != 0 and found.roc_area - found.importance == pytest.approx(area)

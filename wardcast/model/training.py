@@ -48,12 +48,22 @@ class RiskModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Put ``risk``, the probability of readmission, before the columns of ``rows``."""
         rows = rows.drop("risk")
-        scored, classifier = self.encoding.with_rates(rows), self.classifier
+        return self.score_placed(self.place(rows)).select("risk", *rows.columns)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add all that the model knows about each row's postcode."""
+        placed = self.encoding.with_rates(rows).drop("area_rate", "district_rate")
+        if self.effects is None:
+            return placed
+        effects = broadcast_if_small(self.effects, self.encoding.n_postcodes)
+        return placed.join(effects, "postcode", "left")
+
+    def score_placed(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`score`, for rows that come from :meth:`place`. This joins nothing."""
+        scored, classifier = rows, self.classifier
         if isinstance(classifier, LogisticRegressionModel):
             margin = classifier.intercept + dot_product(classifier.coefficients.toArray().tolist())
             if self.effects is not None:
-                effects = broadcast_if_small(self.effects, self.encoding.n_postcodes)
-                scored = scored.join(effects, "postcode", "left")
                 margin += F.zeroifnull("effect")
             risk = 1 / (1 + F.exp(-margin))
         else:

@@ -1,6 +1,7 @@
 """Models fitted on the whole history, and tests of them on stays that they have not seen."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,20 +61,28 @@ def fit_before(stays: DataFrame, year: int) -> tuple[RiskModel, DataFrame]:
 def permutation_importance(model: RiskModel, test: DataFrame, seed: int = SEED) -> DataFrame:
     """The ROC area that ``model`` loses on ``test`` when each predictor in turn is shuffled.
 
-    The intact rows and all sixteen shuffled versions are scored in one pass. There are no rows
-    unless ``test`` has both labels.
+    The intact rows and all sixteen shuffled versions are scored in one pass. A postcode is looked
+    up once, and what is found changes rows with it. There are no rows unless ``test`` has both
+    labels.
     """
-    shuffled = F.col("predictor")
+    examples = test.select(*STAY_KEY, LABEL, *PREDICTORS)
+    placed = model.place(examples)
+    shuffled_in = {name: number for number, name in enumerate(PREDICTORS)}
+    found = [name for name in placed.columns if name not in examples.columns]
+    shuffled_in |= dict.fromkeys(found, shuffled_in.pop("postcode"))
+
+    version, shuffled = F.col("version"), F.col("predictor")
     values = [
-        F.when(shuffled == name, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
-        for name in PREDICTORS
+        F.when(version == number, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
+        for name, number in shuffled_in.items()
     ]
     versions = (
-        test.withColumn("donor", _random_other_row(test.count(), seed))
-        .withColumn("predictor", F.explode(F.lit([None, *PREDICTORS])))
-        .select("predictor", LABEL, *values)
+        placed.withColumn("donor", _random_other_row(test.count(), seed, list(shuffled_in)))
+        .withColumn("version", F.explode(F.lit(list(range(len(PREDICTORS) + 1)))))
+        .select("version", LABEL, *values)
     )
-    areas = roc_area(model.score(versions), ["predictor"])
+    areas = roc_area(model.score_placed(versions), ["version"])
+    areas = areas.withColumn("predictor", F.get(F.lit(PREDICTORS), version))
 
     all_versions = Window.partitionBy()
     intact_area = F.max(F.when(shuffled.isNull(), F.col("roc_area"))).over(all_versions)
@@ -90,8 +99,8 @@ def permutation_importance(model: RiskModel, test: DataFrame, seed: int = SEED)
     )
 
 
-def _random_other_row(n_rows: int, seed: int) -> Column:
-    """The predictors of another row, each row giving its own away exactly once.
+def _random_other_row(n_rows: int, seed: int, names: Sequence[str] = PREDICTORS) -> Column:
+    """The named columns of another row, each row giving its own away exactly once.
 
     Rows are dealt at random into rings and take from their neighbour. Unlike numbering all rows
     twice and joining, that permutation costs one shuffle and no global order.
@@ -99,5 +108,5 @@ def _random_other_row(n_rows: int, seed: int) -> Column:
     draws = Draws(seed, STAY_KEY)
     n_rings = max(math.ceil(n_rows / ROWS_PER_RING), 1)
     ring = Window.partitionBy(draws.below("ring", n_rings)).orderBy(draws.bits("seat"), *STAY_KEY)
-    own = F.struct(*PREDICTORS)
+    own = F.struct(*names)
     return F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
