@@ -1,6 +1,7 @@
 """Models learn real signal, are tested honestly, and agree with plain reimplementations."""
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
+    configured,
     frame,
     roc_area_by_ranks,
     run_sql,
@@ -22,7 +24,8 @@ from tests.support import (
 )
 from wardcast.filesystem import Folder
 from wardcast.model import explanation, newton, odds, training, validation
-from wardcast.model.encoding import PredictorEncoding, with_vectors
+from wardcast.model.encoding import PredictorEncoding, model_inputs, with_vectors
+from wardcast.model.postcodes import evidence_fold
 from wardcast.model.selection import Candidate, grid, successive_halving, train_model, with_folds
 from wardcast.model.store import ModelStore
 from wardcast.model.training import MissingLabelError, fit_logistic
@@ -40,6 +43,7 @@ from wardcast.schema import (
     columns,
     no_rows,
 )
+from wardcast.scratch import materialise
 from wardcast.sources.inputs import read_admissions, read_scores
 from wardcast.sources.warehouse import Warehouse
 
@@ -459,3 +463,15 @@ def test_postcodes_are_looked_up_once_for_all_shuffled_versions(
     area = roc_area_by_ranks(*zip(*tuples(model.score(moved), LABEL, "risk"), strict=True))
     found = ranking.where("predictor = 'postcode'").first()
     assert found.importance != 0 and found.roc_area - found.importance == pytest.approx(area)
+
+
+def test_the_code_that_scores_and_encodes_is_short_enough_to_compile(
+    spark, model, held_out, capsys
+):
+    rows, most_bytes_compiled = materialise(held_out), 8_000
+    encoded = model.encoding.with_rates(rows, evidence_fold()).select(LABEL, *model_inputs())
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        model.score(rows).explain("codegen")
+        encoded.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < most_bytes_compiled

@@ -49,7 +49,11 @@ class PostcodeEncoding:
         fold = evidence_fold() if fold is None else fold
         codes = places(F.col("postcode"))
         levels = F.map_from_arrays(F.lit(list(codes)), F.array(*codes.values()))
-        placed = labelled.select(F.explode(levels), fold, F.lit(weight), F.col(LABEL) * weight)
+        counts = labelled.groupBy("postcode", fold.alias("fold")).agg(
+            F.sum(F.lit(weight)).alias("n_stays"),
+            F.sum(F.col(LABEL) * weight).alias("n_readmitted"),
+        )
+        placed = counts.select(F.explode(levels), "fold", *_COUNTS)
 
         def by_fold(count: str) -> Column:
             sums = (f"sum(if(fold = {n}, {count}, 0))" for n in range(FOLDS))
@@ -68,17 +72,19 @@ class PostcodeEncoding:
 
         ``left_out`` is the fold whose evidence a row must not see, or null if it may see all.
         """
-        n_stays, n_readmitted = (
-            " + ".join(f"if(left_out <=> {n}, 0, nvl({count}[{n}], 0))" for n in range(FOLDS))
-            for count in _COUNTS
-        )
+        # The folds are added up before the join. Done for each row, that makes the generated code
+        # too long for the JVM to compile, and the whole stage is then interpreted.
+        sums = (f"{' + '.join(f'{c}[{n}]' for n in range(FOLDS))} AS all_{c}" for c in _COUNTS)
+        evidence = self.evidence.selectExpr("*", *sums)
+        unseen = "" if left_out is None else " - nvl(get({0}, left_out), 0)"
+        n_stays, n_readmitted = (f"nvl(all_{c}, 0){unseen.format(c)}" for c in _COUNTS)
         rows, larger = rows.withColumn("left_out", F.lit(left_out)), None
         for level, code in reversed(places(F.col("postcode")).items()):
             if larger:
                 rate = f"({n_readmitted} + {PRIOR_STAYS} * {larger}) / ({n_stays} + {PRIOR_STAYS})"
             else:
                 rate = f"nvl(try_divide({n_readmitted}, {n_stays}), {RATE_WITHOUT_EVIDENCE}D)"
-            known = self.evidence.where(f"geo_level = '{level}'")
+            known = evidence.where(f"geo_level = '{level}'")
             known = broadcast_if_small(known, self.n_postcodes if larger else 1)
             larger, joined = f"{level}_rate", rows.join(known, code == F.col("geo_code"), "left")
             rows = joined.selectExpr(f"* EXCEPT ({', '.join(known.columns)})", f"{rate} {larger}")
