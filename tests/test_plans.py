@@ -20,7 +20,7 @@ from tests.support import (
     write_tables,
 )
 from wardcast.operators import bloom, history, skew
-from wardcast.operators.cohorts import in_live_postcodes, training_candidates
+from wardcast.operators.cohorts import in_live_postcodes, training_candidates, training_set
 from wardcast.operators.constraints import STAY_CONSTRAINTS
 from wardcast.operators.overlaps import without_open_stay
 from wardcast.plans import (
@@ -39,7 +39,7 @@ from wardcast.plans import (
 from wardcast.scratch import materialise
 from wardcast.sources.bucketed import save_bucketed
 from wardcast.sources.inputs import read_admissions
-from wardcast.sources.views import open_views
+from wardcast.sources.views import open_views, register_views
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.pruning import Reach
 
@@ -337,3 +337,18 @@ def test_many_anchors_in_a_small_file_are_not_multiplied_or_broadcast(spark, pla
     assert measured(reached, "Exchange", "shuffleRecordsWritten") <= 2 * 100 + 200
     expected = [(n, admitted) for n in range(100) for admitted in days[1:3]]
     assert [(n, str(admitted)) for n, admitted in tuples(reached)] == expected
+
+
+@pytest.mark.parametrize("query", [history.subject_features, training_set])
+def test_a_feature_view_shuffles_few_of_the_stays(spark, query):
+    stays = spark.range(200_000).selectExpr(
+        "id DIV 2 AS patient_id",
+        "date_add(DATE '2024-01-01', int(id % 2)) AS admission_date",
+        "if(id % 1000 = 1, NULL, DATE '2024-01-03') AS discharge_date",
+    )
+    details = frame(spark, [stay(0, "2024-01-01", is_emergency=True)]).drop(*stays.columns)
+    register_views(stays := materialise(stays.crossJoin(details)))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        view = spark.table(query.__name__)
+        assert measured(view, "Exchange", "shuffleRecordsWritten") < 70_000
+    assert_same_rows(view, query(stays))

@@ -23,6 +23,30 @@ def split_by_filter(
     rows: DataFrame, keys: DataFrame, key: Sequence[str], n_keys: int
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose ``key`` may be among the ``n_keys`` keys, and those where it cannot be."""
+    block, bits, test = _layout(key, n_keys)
+    # Equal values of different types have different hashes.
+    alike = keys.select(*(F.col(n).try_cast(kind).alias(n) for n, kind in rows[list(key)].dtypes))
+    blocks = alike.groupBy(F.expr(f"{block} AS _block")).agg(
+        *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    )
+    blocks, is_set = F.broadcast(blocks), F.expr(test)
+    return rows.join(blocks, is_set, "left_semi"), rows.join(blocks, is_set, "left_anti")
+
+
+def filtered_sql(rows: str, keys: str, key: Sequence[str], n_keys: int) -> str:
+    """A query for those of the view ``rows`` whose ``key`` may be in ``keys``, with equal types.
+
+    Nothing is counted first. Fewer keys than ``n_keys`` make a smaller broadcast, since only the
+    blocks in use are rows. More do not make a larger one, but let more rows through.
+    """
+    block, bits, test = _layout(key, n_keys)
+    words = ", ".join(f"bit_or({bit}) AS {word}" for word, bit in bits.items())
+    blocks = f"(SELECT {block} AS _block, {words} FROM {keys} GROUP BY ALL) AS blocks"
+    return f"SELECT /*+ BROADCAST(blocks) */ * FROM {rows} SEMI JOIN {blocks} ON {test}"
+
+
+def _layout(key: Sequence[str], n_keys: int) -> tuple[str, dict[str, str], str]:
+    """SQL for a key's block, for its bit in each word, and for whether a block has them all."""
     n_blocks = min(max(1, math.ceil(n_keys / KEYS_PER_BLOCK)), MAX_BLOCKS)
     names = ", ".join(f"`{name}`" for name in key)
     block = f"pmod(xxhash64({names}), {n_blocks})"
@@ -30,11 +54,5 @@ def split_by_filter(
         f"_word_{n}": f"shiftleft(1L, int(shiftright(xxhash64({names}, 1), {6 * n}) & 63))"
         for n in range(WORDS)
     }
-    # Equal values of different types have different hashes.
-    alike = keys.select(*(F.col(n).try_cast(kind).alias(n) for n, kind in rows[list(key)].dtypes))
-    blocks = alike.groupBy(F.expr(f"{block} AS _block")).agg(
-        *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
-    )
     tests = [f"{block} = _block", *(f"({word} & {bit}) <> 0" for word, bit in bits.items())]
-    blocks, is_set = F.broadcast(blocks), F.expr(" AND ".join(tests))
-    return rows.join(blocks, is_set, "left_semi"), rows.join(blocks, is_set, "left_anti")
+    return block, bits, " AND ".join(tests)

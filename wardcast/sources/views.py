@@ -10,19 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.functions import timeline
 from wardcast.functions.risk import rag_sql, risk_percent_sql
+from wardcast.operators import bloom
+from wardcast.operators.cohorts import SHORTLIST_FACTOR
 from wardcast.operators.history import HISTORY_SQL
 from wardcast.operators.sampling import sample_draw_sql
 from wardcast.policy import TRAINING_ROWS_PER_CLASS
-from wardcast.schema import FEATURES, LABEL, STAY_KEY
+from wardcast.schema import FEATURES, FLAGS, LABEL, STAY_KEY
 from wardcast.sources.inputs import read_admissions
 from wardcast.sources.table import Table
 from wardcast.sources.warehouse import OPEN, Warehouse
 
 STORED_STAYS = "stored_stays"
+# The Bloom filter of the patients in hospital is laid out for this many, which takes 8 MB at most.
+FILTERED_PATIENTS = 5_000_000
 
 _OPEN = "open_stays"
 _FEATURES = ", ".join(FEATURES.names)
 _HISTORY = ", ".join(f"{sql} AS {name}" for name, sql in HISTORY_SQL.items())
+_LABEL = f"{timeline.readmitted_sql()} AS {LABEL}"
+_IS_ELIGIBLE = "discharge_date IS NOT NULL AND postcode IN (SELECT postcode FROM live)"
+_HAS_LOW_DRAW = f"""{sample_draw_sql(STAY_KEY)} < (
+    SELECT {SHORTLIST_FACTOR * TRAINING_ROWS_PER_CLASS} / greatest(count(*), 1) FROM {STORED_STAYS}
+)"""
 
 
 def _rating(risk: str) -> str:
@@ -32,20 +41,33 @@ def _rating(risk: str) -> str:
 VIEWS = {
     "subject_features": f"""
         WITH described AS (
-            SELECT *, {_HISTORY} FROM {STORED_STAYS}
-            WHERE patient_id IN (SELECT patient_id FROM {_OPEN})
+            SELECT *, {_HISTORY}
+            FROM ({bloom.filtered_sql(STORED_STAYS, _OPEN, ["patient_id"], FILTERED_PATIENTS)})
+            WHERE discharge_date IS NULL OR {" OR ".join(FLAGS)}
         )
         SELECT {_FEATURES} FROM described WHERE discharge_date IS NULL
     """,
+    # If the stays with the lowest draws fill both classes, only their patients need be described.
     "training_set": f"""
-        WITH described AS (
-            SELECT *, {_HISTORY}, {timeline.readmitted_sql()} AS {LABEL} FROM {STORED_STAYS}
+        WITH live AS (
+            SELECT /*+ REBALANCE */ DISTINCT postcode FROM {_OPEN}
+        ), shortlist AS (
+            SELECT DISTINCT patient_id AS listed FROM {STORED_STAYS} WHERE {_HAS_LOW_DRAW}
+        ), labelled AS (
+            SELECT /*+ BROADCAST(shortlist) */ *, {_LABEL}
+            FROM {STORED_STAYS} JOIN shortlist ON patient_id = listed
+        ), trial AS (
+            SELECT least(count_if({LABEL} = 0), count_if({LABEL} = 1)) AS n_rarer FROM labelled
+            WHERE {_IS_ELIGIBLE} AND {_HAS_LOW_DRAW}
+        ), described AS (
+            SELECT /*+ BROADCAST(shortlist) */ *, {_HISTORY}, {_LABEL}
+            FROM {STORED_STAYS} LEFT JOIN shortlist ON patient_id = listed
+            WHERE listed IS NOT NULL OR (SELECT n_rarer FROM trial) < {TRAINING_ROWS_PER_CLASS}
         ), queued AS (
             SELECT *, row_number() OVER (
                 PARTITION BY {LABEL} ORDER BY {sample_draw_sql(STAY_KEY)}, {", ".join(STAY_KEY)}
             ) AS place
-            FROM described
-            WHERE discharge_date IS NOT NULL AND postcode IN (SELECT DISTINCT postcode FROM {_OPEN})
+            FROM described WHERE {_IS_ELIGIBLE}
         )
         SELECT {_FEATURES}, {LABEL} FROM queued WHERE place <= {TRAINING_ROWS_PER_CLASS}
     """,
