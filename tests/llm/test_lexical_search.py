@@ -150,3 +150,18 @@ def test_strata_that_cannot_reach_the_best_scores_are_not_visited(spark, monkeyp
 def test_an_empty_table_on_either_side_gives_no_rows(spark, texts, asked):
     found = search(build_index(documents(spark, texts)), as_queries(spark, asked))
     assert found.columns == ["item_id", "rank", "doc_id", "score"] and found.isEmpty()
+
+
+def test_the_text_of_a_task_is_bounded_whatever_the_shuffle_partitions(spark, monkeypatch):
+    materialise, plans = lexical_index.materialise, []
+
+    def watching(rows):
+        plans.append(plan_of(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(lexical_index, "materialise", watching)
+    monkeypatch.setattr(lexical_index, "TERMS_PER_TASK", 100)
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        index = build_index(documents(spark, ["a b c d e"] * 120), terms_per_shard=25)
+    assert re.findall(r"shufflepartitionid.*, (\d+)\), REPARTITION", "".join(plans)) == ["6"]
+    assert index.postings.agg(F.sum(F.size("docs"))).first()[0] == 600

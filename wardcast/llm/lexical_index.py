@@ -31,6 +31,9 @@ from wardcast.scratch import materialise
 
 TERMS_PER_SHARD = 1 << 20
 SHARDS_PER_TASK = 4
+# Spark keeps sending a task's text while Python writes postings back. With tens of megabytes
+# waiting in each direction their socket can stall for good, so a task inverts no more than this.
+TERMS_PER_TASK = SHARDS_PER_TASK * TERMS_PER_SHARD
 
 _TERM_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 _FOLD = bytes(byte if byte in _TERM_BYTES else ord(" ") for byte in range(256)).lower()
@@ -124,7 +127,8 @@ def build_index(
     # The normalisers average 100, so fewer than the square root of 200 * n_docs are different.
     m, start = bm25.normaliser(n_docs, n_terms), F.sum(size).over(Window.orderBy("m")) - size
     layout = lengths.withColumn("m", m).groupBy("m").agg(size.alias("size"), start.alias("start"))
-    n_tasks = task_count(docs.sparkSession, math.ceil(n_terms / terms_per_shard))
+    n_shards, least_tasks = (math.ceil(n_terms / n) for n in (terms_per_shard, TERMS_PER_TASK))
+    n_tasks = max(task_count(docs.sparkSession, n_shards), min(least_tasks, n_shards))
     position = F.col("start") + F.pmod(F.xxhash64("doc_id", "text"), "size")
     shard = F.floor(position / terms_per_shard).cast("int").alias("shard")
     placed = sized.withColumn("m", m).join(as_lookup(materialise(layout)), "m")
