@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.scratch import Relay, materialise
+from wardcast.scratch import Relay, in_few_files, materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return _repeat(edges.where("node <> root").distinct(), _contract, _is_star_forest)
 
 
-def chain_positions(nodes: DataFrame) -> DataFrame:
+def chain_positions(nodes: DataFrame, most_nodes: int | None = None) -> DataFrame:
     """Each ``node``'s ``head`` and ``position`` in its chain, given its ``previous`` one or null.
 
     Pointer jumping doubles the distance covered in each step. No two nodes may follow the same one.
+    Given ``most_nodes``, no step writes more files than that many are worth.
     """
     pointers = nodes.select(
         "node",
@@ -30,7 +31,11 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
         F.isnotnull("previous").cast("long").alias("position"),
         F.isnull("previous").alias("is_final"),
     )
-    jumped = _repeat(pointers, _jump, lambda rows: rows.where("NOT is_final").count() == 0)
+    jumped = _repeat(
+        in_few_files(pointers, most_nodes),
+        lambda rows: in_few_files(_jump(rows), most_nodes),
+        lambda rows: rows.where("NOT is_final").count() == 0,
+    )
     return jumped.drop("is_final")
 
 

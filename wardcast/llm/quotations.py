@@ -24,7 +24,7 @@ from wardcast.llm.graphs import chain_positions
 from wardcast.llm.tables import text_or_empty
 from wardcast.operators.numbering import with_sequence
 from wardcast.operators.skew import as_lookup, left_join_few
-from wardcast.scratch import Relay, materialise
+from wardcast.scratch import Relay, in_few_files, materialise
 
 MESSAGES_PER_PART = 256
 # The authors of a passage are searched in stretches of this many messages, however common it is.
@@ -52,21 +52,28 @@ def build_conversations(messages: DataFrame, part_size: int = MESSAGES_PER_PART)
     code or words from elsewhere, are returned beside the content as ``unlinked``.
     """
     parsed = materialise(_parse(messages).withColumn("row", F.monotonically_increasing_id()))
-    links = Relay(messages.sparkSession).advance(_reply_links, parsed)
+    n_messages = parsed.count()
+
+    def stored(narrow: DataFrame) -> DataFrame:
+        return materialise(in_few_files(narrow, n_messages))
+
+    links = Relay(messages.sparkSession).advance(_reply_links, parsed, n_messages)
     replies = links.where(F.isnotnull("parent_id"))
     continuing = replies.groupBy(F.col("parent_id").alias("previous")).agg(
         F.min("message_id").alias("node")
     )
     nodes = links.selectExpr("message_id AS node").join(continuing, "node", "left")
-    places = chain_positions(nodes).withColumnRenamed("node", "message_id")
+    places = chain_positions(nodes, n_messages).withColumnRenamed("node", "message_id")
     openings = replies.join(places.where("position = 0"), "message_id").selectExpr(
         "parent_id AS message_id", "head", "-1L AS position"
     )
     placed = places.unionByName(openings).join(links, "message_id")
     placed = placed.select("key.*", "row", "head", "position", "quote_depth").drop("text_hash")
-    strays = materialise(links.where(F.size("strays") > 0).select("row", "strays"))
+    strays = stored(links.where(F.size("strays") > 0).select("row", "strays"))
     contents = left_join_few(parsed, strays, ["row"]).select("key.conv_id", "row", _said())
-    return _assemble(materialise(placed), contents, part_size)
+    sizes = parsed.groupBy(F.col("key.conv_id").alias("thread")).count()
+    long_threads = as_lookup(stored(sizes.where(F.col("count") > part_size).drop("count")))
+    return _assemble(stored(placed), contents, long_threads, part_size)
 
 
 def _said() -> Column:
@@ -85,11 +92,13 @@ def _said() -> Column:
     ).alias("said")
 
 
-def _assemble(placed: DataFrame, contents: DataFrame, part_size: int) -> DataFrame:
+def _assemble(
+    placed: DataFrame, contents: DataFrame, long_threads: DataFrame, part_size: int
+) -> DataFrame:
     """Give each place the content of its ``row``, and list the places of each part in order.
 
-    A thread that would fit in one part does both after a single shuffle. Only the text of longer
-    ones moves twice, first to its places and then to its part.
+    A thread that would fit in one part does both after a single shuffle. Only the text of the
+    ``long_threads`` moves twice, first to its places and then to its part.
     """
 
     def as_parts(messages: DataFrame) -> DataFrame:
@@ -101,8 +110,6 @@ def _assemble(placed: DataFrame, contents: DataFrame, part_size: int) -> DataFra
         parts = messages.groupBy("conv_id", F.col("head").alias("branch_id"), part)
         return parts.agg(in_order.alias("messages"))
 
-    sizes = contents.groupBy(F.col("conv_id").alias("thread")).count()
-    long_threads = as_lookup(materialise(sizes.where(F.col("count") > part_size).drop("count")))
     is_listed = F.expr("conv_id <=> thread")
     of_short_threads = (
         placed.unionByName(contents, allowMissingColumns=True)
@@ -115,21 +122,23 @@ def _assemble(placed: DataFrame, contents: DataFrame, part_size: int) -> DataFra
     return as_parts(of_short_threads).union(as_parts(places.join(texts.drop("conv_id"), "row")))
 
 
-def _reply_links(parsed: DataFrame) -> DataFrame:
+def _reply_links(parsed: DataFrame, n_messages: int) -> DataFrame:
     """Each distinct message's ``key``, ``row`` and ``message_id``, and its ``parent_id``.
 
     ``quote_depth`` is the level at which it quotes that parent, or null if it only follows it.
     ``strays`` numbers its marked paragraphs that have no original.
     """
     distinct = parsed.groupBy("key").agg(F.min("row").alias("row"))
-    numbered = with_sequence(distinct, [F.asc_nulls_last(f"key.{n}") for n in _KEY], "message_id")
+    order = [F.asc_nulls_last(f"key.{name}") for name in _KEY]
+    numbered = with_sequence(distinct, order, "message_id", n_messages)
     quoted = _tallied(_with_sources(parsed, numbered))
     before = numbered.selectExpr("message_id + 1 AS message_id", "key AS before")
     follows = F.isnotnull("before") & F.expr("before.conv_id <=> key.conv_id")
     parent = F.coalesce("best.source", F.when(follows, F.col("message_id") - 1))
     linked = numbered.join(quoted, "message_id", "left").join(before, "message_id", "left")
     depth = F.col("best.depth").alias("quote_depth")
-    return linked.select("key", "row", "message_id", parent.alias("parent_id"), depth, "strays")
+    links = linked.select("key", "row", "message_id", parent.alias("parent_id"), depth, "strays")
+    return in_few_files(links, n_messages)
 
 
 def _with_sources(parsed: DataFrame, numbered: DataFrame) -> DataFrame:

@@ -5,20 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.scratch import materialise
+from wardcast.scratch import in_few_files, materialise
 
 
-def with_sequence(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_sequence(
+    rows: DataFrame, order: Sequence[Column | str], name: str, most_rows: int | None = None
+) -> DataFrame:
     """Store ``rows`` and add ``name``, their place from 0 in ``order``. Neighbours then join on it.
 
     The rows are sorted in ranges of equal size, whatever their keys. The window and the broadcast
-    that turn places within a range into overall ones hold one row per range.
+    that turn places within a range into overall ones hold one row per range. Given ``most_rows``,
+    small ranges are stored together.
     """
-    ordered = materialise(
+    ranges = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
+    ordered = materialise(in_few_files(ranges, most_rows))
     n_before = F.sum("n").over(Window.orderBy("_range")) - F.col("n")
     shifts = materialise(
         ordered.groupBy("_range")

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.filesystem import Folder, TemporaryFolder
 
+# A file has a fixed cost in buffers and file system calls, which fewer narrow rows do not repay.
+ROWS_WORTH_A_FILE = 10_000
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -46,6 +49,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     return _round_trip(rows, scratch_folder(rows.sparkSession))
 
 
+def in_few_files(rows: DataFrame, most_rows: int | None) -> DataFrame:
+    """Merge the partitions of narrow ``rows`` if ``most_rows`` are too few to fill a file in each.
+
+    Nothing is shuffled. Many rows, or an unknown number, keep all their partitions.
+    """
+    return rows if most_rows is None else rows.coalesce(most_rows // ROWS_WORTH_A_FILE + 1)
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialise`, but the files are removed when the block ends.
