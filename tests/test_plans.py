@@ -37,6 +37,7 @@ from wardcast.plans import (
     wards,
 )
 from wardcast.scratch import materialise
+from wardcast.sources import admissions, table
 from wardcast.sources.bucketed import save_bucketed
 from wardcast.sources.inputs import read_admissions
 from wardcast.sources.views import open_views, register_views
@@ -296,6 +297,48 @@ def test_only_patients_in_hospital_have_their_stays_shuffled(spark, monkeypatch,
     assert tuples(subjects, "patient_id", "emergency_30d") == [(n, 1) for n in range(50)]
 
 
+@pytest.mark.parametrize(
+    ("update", "column", "value"),
+    [(admissions.merge_messages, "age", 71), (admissions.write_back_risk, "risk", 0.5)],
+)
+def test_a_large_update_shuffles_its_keys_once_to_match_and_once_to_replace(
+    spark, out_dir, monkeypatch, update, column, value
+):
+    warehouse, shuffled = Warehouse(spark, out_dir), []
+    stored, commit = warehouse["admissions"], warehouse["admissions"]._commit
+    stays = stored.replace(frame(spark, [stay(n, "2024-06-01") for n in range(20_000)]))
+    sent = F.lit("2025-01-01").cast("timestamp")
+    stamps = {"message_id": F.col("patient_id"), "sent_at": sent, "scored_at": sent}
+    news = stays.where("patient_id % 10 = 0").withColumns({column: F.lit(value), **stamps})
+
+    def counted(rows: DataFrame) -> DataFrame:
+        if "risk" in rows.columns:
+            shuffled.append(measured(rows, "Exchange", "shuffleRecordsWritten"))
+        return rows
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(table, "materialise", lambda rows: materialise(counted(rows)))
+    stored._commit = lambda kind, rows, *rest: commit(kind, counted(rows), *rest)
+    with configured(spark, AS_IF_LARGE):
+        update(warehouse, news)
+    # Either step has 2,000 rows on each side of its join, and the few that a Bloom filter adds.
+    assert len(shuffled) == 2 and max(shuffled) < 4_200
+    found = tuples(stored.read().select("patient_id", F.col(column).eqNullSafe(value)))
+    assert found == [(n, n % 10 == 0) for n in range(20_000)]
+
+
+@pytest.mark.parametrize(("most_broadcast", "most_filtered"), [(500, 500), (0, 500), (0, 0)])
+def test_dropping_distinct_keys_is_exact_at_any_size(
+    spark, monkeypatch, most_broadcast, most_filtered
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    monkeypatch.setattr(bloom, "MAX_KEYS", most_filtered)
+    rows = spark.range(10_000).selectExpr("id", "nullif(id DIV 2, 0) AS key")
+    other = spark.range(0, 5_000, 10).selectExpr("int(nullif(id, 0)) AS key")
+    kept = skew.without_distinct_keys(rows, other, ["key"], 500)
+    assert tuples(kept) == [(n, n // 2 or None) for n in range(10_000) if n < 2 or n // 2 % 10]
+
+
 def test_row_and_key_rules_are_counted_in_one_pass(spark):
     n_read = spark.sparkContext.accumulator(0)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.risk import is_missing, is_out_of_range, is_storable, rag
-from wardcast.operators.skew import as_lookup, last_per_key, with_presence
+from wardcast.operators.skew import broadcast_or_merge, last_per_key, with_presence
 from wardcast.schema import STAY_KEY
 
 SCORE_KEY = [*STAY_KEY, "scored_at"]
@@ -35,7 +35,7 @@ def rescored_stays(stays: DataFrame, scores: DataFrame) -> DataFrame:
     """The stays whose risk ``scores`` changes, with the new risk. A stay has one score at most."""
     new_risks = scores.select(*STAY_KEY, F.col("risk").alias("new_risk"))
     return (
-        stays.join(as_lookup(new_risks), STAY_KEY)
+        stays.join(broadcast_or_merge(new_risks, new_risks.count()), STAY_KEY)
         .where(~F.col("risk").eqNullSafe(F.col("new_risk")))
         .withColumn("risk", F.col("new_risk"))
         .select(stays.columns)

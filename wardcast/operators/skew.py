@@ -58,6 +58,36 @@ def without_keys_in(
     return _check_keys(rows, other, list(key), n_other, "left_anti")
 
 
+def without_distinct_keys(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], n_stored: int
+) -> DataFrame:
+    """Like :func:`without_keys_in`, for ``stored`` rows in which no key comes twice.
+
+    None can be hot, so many keys are shuffled just once, without being reduced or dealt out first.
+    """
+    keys = broadcast_or_merge(stored.select(*key), n_stored)
+
+    def exactly(some: DataFrame) -> DataFrame:
+        return some.join(keys, list(key), "left_anti").select(rows.columns)
+
+    if not _suits_filter(n_stored):
+        return exactly(rows)
+    possible, absent = bloom.split_by_filter(rows, _in_full_tasks(stored, n_stored), key, n_stored)
+    return exactly(possible).union(absent)
+
+
+def near_distinct_keys(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], n_stored: int
+) -> DataFrame:
+    """The ``rows`` whose ``key`` is among the distinct ones in ``stored``, and perhaps others.
+
+    Neither side's rows are shuffled, which is left to a join that follows.
+    """
+    if n_stored <= MAX_BROADCAST_ROWS:
+        return with_keys_in(rows, stored, key, n_stored)
+    return possible_matches(rows, _in_full_tasks(stored, n_stored), key, n_stored)
+
+
 def possible_matches(
     rows: DataFrame, other: DataFrame, key: Sequence[str], n_other: int
 ) -> DataFrame:
@@ -94,6 +124,11 @@ def _check_keys(
     return exactly(possible) if how == "left_semi" else exactly(possible).union(absent)
 
 
+def _in_full_tasks(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Each task that builds a Bloom filter sends a copy of all its blocks, so few tasks should."""
+    return keys.coalesce(math.ceil(n_keys / ROWS_PER_TASK))
+
+
 def _suits_filter(n_keys: int) -> bool:
     return MAX_BROADCAST_ROWS < n_keys <= bloom.MAX_KEYS
 

@@ -99,7 +99,7 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame, tag: str | None =
         lambda: remember_latest(table, messages, tag),
         lambda: warehouse["quarantined_messages"].append_new(feed.invalid_messages(messages), tag),
     )
-    changes = feed.changed_stays(table.lookup(latest), latest)
+    changes = feed.changed_stays(table.candidates(latest), latest)
     places = [stay_partition("nvl(was_open, discharge_date IS NULL)"), stay_partition()]
     return table.upsert(changes, tag, places=places).drop("was_open")
 
@@ -160,7 +160,7 @@ def vet_scores(warehouse: Warehouse, raw_scores: DataFrame) -> DataFrame:
 
 def store_risks(table: Table, latest: DataFrame) -> None:
     """Give the stays the risks in ``latest``, which has at most one for each."""
-    table.upsert(scores.rescored_stays(table.lookup(latest), latest), places=[stay_partition()])
+    table.upsert(scores.rescored_stays(table.candidates(latest), latest), places=[stay_partition()])
 
 
 def write_reports(warehouse: Warehouse) -> None:

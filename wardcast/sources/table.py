@@ -25,7 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.filesystem import Folder
-from wardcast.operators.skew import with_keys_in, without_keys_in
+from wardcast.operators.skew import (
+    near_distinct_keys,
+    with_keys_in,
+    without_distinct_keys,
+    without_keys_in,
+)
 from wardcast.schema import STRING, columns, no_rows
 from wardcast.scratch import materialise
 from wardcast.session import defaults
@@ -120,13 +125,14 @@ class Table:
 
         Only the partitions in which they can lie are read.
         """
-        if not self.exists():
-            return self.read()
-        parts, n_keys = self.locate(keys)
-        rows, key = self.read(parts), key or self.key
-        if n_keys <= FEW_KEYS and self.order[:1] == key[:1]:
-            rows = rows.where(F.col(key[0]).isin({value for (value,) in keys[key[:1]].collect()}))
-        return with_keys_in(rows, keys, key, n_keys)
+        return self._look_for(keys, key or self.key, with_keys_in)
+
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """What :meth:`lookup` gives and perhaps more, for a join with stored, distinct ``keys``.
+
+        An exact lookup of many keys would shuffle them, only for that join to do so again.
+        """
+        return self._look_for(keys, self.key, near_distinct_keys)
 
     def share(self) -> str:
         """The name of a view by which every session of the application sees each write at once.
@@ -176,7 +182,7 @@ class Table:
         change = materialise(change)
         due = change.where("_is_skipped IS NOT true")
         parts, n_keys = self.locate(due, places)
-        untouched = without_keys_in(self.read(parts), due, self.key, n_keys)
+        untouched = without_distinct_keys(self.read(parts), due, self.key, n_keys)
         written = due.where("_stays").select(self.schema.names)
         self._commit(UPSERT, untouched.union(written), tag, parts or ())
         return change.where("_stays").drop("_stays", "_is_skipped")
@@ -240,6 +246,17 @@ class Table:
             self.share()
         return commit
 
+    def _look_for(
+        self, keys: DataFrame, key: Sequence[str], check: Callable[..., DataFrame]
+    ) -> DataFrame:
+        if not self.exists():
+            return self.read()
+        parts, n_keys = self.locate(keys)
+        rows = self.read(parts)
+        if n_keys <= FEW_KEYS and self.order[:1] == key[:1]:
+            rows = rows.where(F.col(key[0]).isin({value for (value,) in keys[key[:1]].collect()}))
+        return check(rows, keys, key, n_keys)
+
     def _view_name(self) -> str:
         return f"table_{hashlib.sha256(self.folder.location().encode()).hexdigest()}"
 
